@@ -12,6 +12,7 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_TWO_MILLENNIA = 730_485 * 24 * HOUR
 
 
 def to_micros(time: str) -> Column:
@@ -50,5 +51,8 @@ def iso_weekday(time: str) -> Column:
 
 
 def event_time(time: str) -> Column:
-    """The time read as UTC, since watermarks need an instant."""
-    return F.timestamp_micros(to_micros(time))
+    """An instant for watermarks: the same date and time in UTC, 2,000 years on.
+
+    A watermark starts in 1970, and would drop any earlier time as late.
+    """
+    return F.timestamp_micros(to_micros(time) + _TWO_MILLENNIA)

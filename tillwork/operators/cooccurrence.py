@@ -1,93 +1,98 @@
-"""How many baskets hold each two items, without listing the pairs of any basket.
+"""Which items share baskets, without listing the pairs of any basket.
 
-The counts are the product of the sparse basket-by-item matrix with itself. Items are numbered by
-popularity and cut into tiles. A task multiplies its baskets into a dense block per two tiles, and only
-the cells of those blocks are shuffled. Memory and output per block are thus fixed by the tile size,
-whatever the number or size of the baskets.
+Baskets come as rows with an array ``items`` of distinct bigint ids.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import lookup
-from tillwork.operators.ordering import number_rows
+from tillwork.operators.joins import lookup, union_all
 from tillwork.operators.tasks import Batches, map_batches
+from tillwork.sources.scratch import materialize
 
+_ITEMS_PER_CHUNK = 2_000_000
 
-def popularity(members: DataFrame, min_baskets: int = 1) -> DataFrame:
-    """Each ``item`` of distinct (``basket``, ``item``) rows with its ``baskets`` and its ``index`` from 0, commonest first."""
-    counts = members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    return number_rows(counts, [F.desc("baskets"), "item"], "index", after=-1)
 
-
-def shared_baskets(members: DataFrame, min_shared: int = 1, tile_size: int = 2048) -> DataFrame:
+def shared_baskets(baskets: DataFrame, min_shared: int = 1) -> DataFrame:
     """The items ``item_a < item_b`` that have ``min_shared`` or more baskets in common.
 
-    ``members`` holds distinct (``basket``, ``item``) rows. The result also has ``shared``, and each item's
-    own count as ``baskets_a`` and ``baskets_b``.
+    The result also has that number as ``shared``, and each item's own as ``baskets_a`` and ``baskets_b``.
+    The counts are the product of the sparse basket-by-item matrix with itself. Each task multiplies its
+    own baskets, a bounded chunk at a time, and only the cells of those products are shuffled.
     """
-    items = popularity(members, min_shared)
-    strips = (
-        lookup(members, items, "item")
-        .groupBy("basket", F.call_function("div", F.col("index"), F.lit(tile_size)).alias("tile"))
-        .agg(F.collect_list(F.pmod("index", F.lit(tile_size)).cast("int")).alias("slots"))
+    cells = materialize(
+        map_batches(baskets.select("items"), _multiply, "item_a bigint, item_b bigint, shared bigint")
+        .groupBy("item_a", "item_b")
+        .agg(F.sum("shared").alias("shared"))
+        .where(F.col("shared") >= min_shared)
     )
-    factors = strips.selectExpr("tile AS row_tile", "slots AS row_slots", "tile AS col_tile", "slots AS col_slots")
-    if items.count() > tile_size:
-        across = strips.toDF("basket", "row_tile", "row_slots").join(strips.toDF("basket", "col_tile", "col_slots"), "basket")
-        factors = factors.unionByName(across.where(F.col("row_tile") < F.col("col_tile")).drop("basket"))
+    diagonal = cells.where("item_a = item_b").select("item_a", "shared")
+    pairs = lookup(cells.where("item_a < item_b"), diagonal.toDF("item_a", "baskets_a"), "item_a")
+    return lookup(pairs, diagonal.toDF("item_b", "baskets_b"), "item_b")
 
-    cells = map_batches(
-        factors.sortWithinPartitions("row_tile", "col_tile"),
-        lambda batches: _multiply(batches, tile_size),
-        "row bigint, col bigint, shared bigint",
-    )
-    counted = cells.groupBy("row", "col").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
-    for side in ("row", "col"):
-        described = items.select("index", F.struct("item", "baskets")).toDF(side, f"{side}_item")
-        counted = lookup(counted, described, side)
-    first, second = F.least("row_item", "col_item"), F.greatest("row_item", "col_item")
-    return counted.select(
-        first["item"].alias("item_a"),
-        second["item"].alias("item_b"),
-        "shared",
-        first["baskets"].alias("baskets_a"),
-        second["baskets"].alias("baskets_b"),
-    )
 
+def frequent_sets(baskets: DataFrame, min_shared: int) -> DataFrame:
+    """Every set of two or more ``items``, sorted, that ``min_shared`` or more baskets hold, with that number.
 
-def _multiply(batches: Batches, tile_size: int) -> Batches:
-    """Accumulate one block at a time and emit its non-zero cells above the diagonal."""
-    for (row_tile, col_tile), runs in groupby(_runs_of_one_block(batches), itemgetter(0)):
-        block = np.zeros((tile_size, tile_size), np.int64)
-        for _, run in runs:
-            _add_product(block, run["row_slots"], run["col_slots"])
-        rows, cols = np.nonzero(block)
-        cells = pa.record_batch(
-            {"row": rows + row_tile * tile_size, "col": cols + col_tile * tile_size, "shared": block[rows, cols]}
+    A set is grown from its rarest item, one item per pass. Beside each set found so far lies the ``rest``
+    of the baskets that hold it, cut down to the items that can still extend it, with equal rests counted
+    together. MLlib's FP-growth is no option: its trees are as deep as the largest basket, and one basket
+    of a few thousand items overflows the executor's stack.
+    """
+    a_is_rarer = F.col("baskets_a") <= F.col("baskets_b")
+    found = [
+        materialize(
+            shared_baskets(baskets, min_shared).select(
+                F.array(F.when(a_is_rarer, F.col("item_a")).otherwise(F.col("item_b"))).alias("prefix"),
+                F.when(a_is_rarer, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
+                "shared",
+            )
         )
-        yield cells.filter(rows < cols) if row_tile == col_tile else cells
+    ]
+    rests = baskets.selectExpr("explode(items) AS item", "items AS rest").selectExpr(
+        "array(item) AS prefix", "rest", "1 AS shared"
+    )
+    while not found[-1].isEmpty():
+        extensions = found[-1].groupBy("prefix").agg(F.sort_array(F.collect_list("item")).alias("extensions"))
+        rests = materialize(
+            lookup(rests, extensions.where(F.array_size("extensions") > 1), "prefix")
+            .withColumn("rest", F.array_intersect("extensions", "rest"))
+            .groupBy("prefix", "rest")
+            .agg(F.sum("shared").alias("shared"))
+            .selectExpr("*", "posexplode(rest) AS (place, item)")
+            .selectExpr("array_append(prefix, item) AS prefix", "slice(rest, place + 2, size(rest)) AS rest", "shared")
+        )
+        counted = (
+            rests.withColumn("item", F.explode("rest")).groupBy("prefix", "item").agg(F.sum("shared").alias("shared"))
+        )
+        found.append(counted.where(F.col("shared") >= min_shared))
+    return union_all(found).selectExpr("sort_array(array_append(prefix, item)) AS items", "shared")
 
 
-def _runs_of_one_block(batches: Batches) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-    for batch in batches:
-        tiles = np.column_stack([batch["row_tile"].to_numpy(), batch["col_tile"].to_numpy()])
-        cuts = (np.flatnonzero(np.diff(tiles, axis=0).any(axis=1)) + 1).tolist()
-        for start, end in zip([0, *cuts], [*cuts, len(tiles)]):
-            yield tuple(tiles[start].tolist()), batch.slice(start, end - start)
+def _multiply(batches: Batches) -> Batches:
+    """The upper triangle, row by row: an item's row is the histogram of the baskets that hold it."""
+    for baskets in _chunks(batches):
+        members = baskets.flatten().to_numpy()
+        by_item = np.argsort(members)
+        items, starts = np.unique(members[by_item], return_index=True)
+        holders = np.split(baskets.value_parent_indices().to_numpy()[by_item], starts[1:])
+        for item, holding in zip(items, holders):
+            others, counts = (column.to_numpy() for column in baskets.take(holding).flatten().value_counts().flatten())
+            upper = others >= item
+            yield pa.record_batch({"item_a": np.full(upper.sum(), item), "item_b": others[upper], "shared": counts[upper]})
 
 
-def _add_product(block: np.ndarray, row_slots: pa.ListArray, col_slots: pa.ListArray) -> None:
-    """Add to each row of ``block`` the histogram of the items in the baskets that hold that row's item."""
-    slots = row_slots.flatten().to_numpy()
-    owners = np.repeat(np.arange(len(row_slots)), row_slots.value_lengths().to_numpy())
-    by_slot = np.argsort(slots, kind="stable")
-    present, starts = np.unique(slots[by_slot], return_index=True)
-    for slot, holders in zip(present, np.split(owners[by_slot], starts[1:])):
-        block[slot] += np.bincount(col_slots.take(holders).flatten().to_numpy(), minlength=len(block))
+def _chunks(batches: Batches) -> Iterator[pa.ListArray]:
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch["items"])
+        size += len(batch["items"].values)
+        if size >= _ITEMS_PER_CHUNK:
+            yield pa.concat_arrays(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield pa.concat_arrays(gathered)

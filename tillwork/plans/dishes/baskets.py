@@ -1,29 +1,33 @@
 """Dishes that are ordered together. An order's *basket* is its distinct known dishes with a quantity above 0."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.money import ratio
-from tillwork.operators.cooccurrence import shared_baskets
+from tillwork.operators.cooccurrence import frequent_sets, shared_baskets
 from tillwork.operators.joins import lookup
 from tillwork.sources.database import Database, Source, open_database
 from tillwork.sources.scratch import materialize
 
 
-def basket_members(db: Database, orders: DataFrame) -> DataFrame:
-    """The baskets of ``orders``, as distinct rows of ``basket`` (the order) and ``item`` (the dish)."""
-    served = lookup(db.lines.where(F.col("qty") > 0), db.meals, "meal_id", "left_semi")
-    return lookup(served, orders, "order_id", "left_semi").selectExpr("order_id AS basket", "meal_id AS item").distinct()
+def order_baskets(db: Database) -> DataFrame:
+    """Each stored order that has a basket, with its ``order_date`` and sorted ``items``, computed once.
+
+    However many lines an order has, its basket is no longer than the list of dishes.
+    """
+    return materialize(
+        lookup(db.lines.where(F.col("qty") > 0), db.meals, "meal_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_set("meal_id")).alias("items"))
+        .join(db.orders.select("order_id", "order_date"), "order_id")
+    )
 
 
 def meal_pair_affinity(spark: SparkSession, source: Source, min_orders: int = 5) -> DataFrame:
     """Which two dishes share ``min_orders`` or more baskets, and their lift: how many times chance that is."""
-    db = open_database(spark, source)
-    members = materialize(basket_members(db, db.orders))
-    baskets = members.agg(F.count_distinct("basket")).scalar()
-    lift = ratio(F.col("shared").cast("double") * baskets, F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    pairs = shared_baskets(members, min_orders).withColumn("lift", lift)
+    baskets = order_baskets(open_database(spark, source))
+    by_chance = ratio("baskets_a", baskets.groupBy().count().scalar()) * F.col("baskets_b")
+    pairs = shared_baskets(baskets, min_orders).withColumn("lift", ratio("shared", by_chance))
     return pairs.toDF("meal_a", "meal_b", "pair_orders", "orders_a", "orders_b", "lift")
 
 
@@ -33,17 +37,8 @@ def frequent_meal_sets(spark: SparkSession, source: Source, min_orders: int = 10
     Often means in ``min_orders`` baskets and in one of every ``one_in``. A set is ``maximal`` if no
     larger frequent set contains it.
     """
-    db = open_database(spark, source)
-    # A basket is at most as long as the list of dishes.
-    baskets = materialize(basket_members(db, db.orders).groupBy("basket").agg(F.collect_list("item").alias("items")))
-    basket_count = baskets.count()
-    threshold = max(min_orders, -(-basket_count // one_in))
-    # FP-growth rounds its share up to a count, so half a basket less lands exactly on the threshold.
-    share = min(1.0, (threshold - 0.5) / max(basket_count, 1))
-    miner = FPGrowth(minSupport=share, numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")))
-    mined = miner.fit(baskets if basket_count >= threshold else baskets.limit(0)).freqItemsets
-    sets = materialize(mined.where(F.array_size("items") > 1).select(F.sort_array("items").alias("items"), "freq"))
-
+    baskets = order_baskets(open_database(spark, source))
+    sets = materialize(frequent_sets(baskets, max(min_orders, -(-baskets.count() // one_in))))
     contained = (
         sets.select("items", F.explode("items").alias("item"))
         .select(F.array_remove("items", F.col("item")).alias("items"), F.lit(True).alias("contained"))
@@ -52,7 +47,7 @@ def frequent_meal_sets(spark: SparkSession, source: Source, min_orders: int = 10
     return sets.join(contained, "items", "left").select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("meal_ids"),
         F.array_size("items").alias("set_size"),
-        F.col("freq").alias("order_count"),
+        F.col("shared").alias("order_count"),
         F.col("contained").isNull().alias("maximal"),
     )
 

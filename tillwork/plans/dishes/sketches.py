@@ -48,10 +48,12 @@ def approx_heavy_waiter_meals(spark: SparkSession, source: Source, one_in: int =
         F.concat_ws(" ", "waiter", "meal_id").alias("pair"),
         F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"),
     )
-    # Sketches are merged in two tiers, so the last task reads a fixed number of them.
+    # Sketches are merged in two tiers, so the last task reads a fixed number of them. That merge is
+    # grouped because Spark cannot combine no sketches at all.
     summary = (
         lines.groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("sketch"), F.count("*").alias("lines"))
+        .groupBy(F.lit("all").alias("scope"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("lines").alias("lines"))
     )
     ids = F.split("item", " ").cast("array<bigint>")

@@ -10,6 +10,9 @@ from tillwork.plans.orders.pricing import with_price
 from tillwork.sources.database import Source, open_database
 from tillwork.sources.scratch import materialize
 
+# A measure that varies less than this is constant but for rounding, and tells no orders apart.
+_NOISE = 1e-12
+
 
 def segment_orders(spark: SparkSession, source: Source, segments: int = 5, seed: int = 7) -> DataFrame:
     """Group dated orders with a positive gross into kinds of visit by size, price level and time of day.
@@ -26,13 +29,13 @@ def segment_orders(spark: SparkSession, source: Source, segments: int = 5, seed:
         .select("order_id", "portions", "gross", F.hour("order_date").alias("order_hour"))
     )
     measures = [F.log("portions"), F.log(ratio("gross", "portions")), F.col("order_hour")]
-    count, means, spreads = orders.agg(
-        F.count("*"), F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))
-    ).first()
-    if count == 0:
+    means, spreads = orders.agg(F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))).first()
+    standardised = [
+        (measure - mean) / spread for measure, mean, spread in zip(measures, means, spreads) if (spread or 0) > _NOISE
+    ]
+    if not standardised:
         return orders.withColumn("segment", F.lit(0))
 
-    standardised = ((measure - mean) / (spread or 1.0) for measure, mean, spread in zip(measures, means, spreads))
     points = orders.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

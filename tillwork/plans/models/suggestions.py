@@ -16,9 +16,8 @@ from tillwork.operators.cooccurrence import shared_baskets
 from tillwork.operators.joins import lookup
 from tillwork.operators.ordering import number_rows
 from tillwork.operators.tasks import Batches, map_batches
-from tillwork.plans.dishes.baskets import basket_members
+from tillwork.plans.dishes.baskets import order_baskets
 from tillwork.sources.database import Source, open_database
-from tillwork.sources.scratch import materialize
 
 # The matrix of votes among this many dishes takes 16 MiB.
 MAX_BROADCAST_DISHES = 2048
@@ -36,29 +35,22 @@ def recommend_meals(
     """
     db = open_database(spark, source)
     is_past = day_of("order_date") < cutoff
-    hidden = F.col("items")[F.pmod("basket", F.array_size("items")).cast("int")]
-    baskets = (
-        basket_members(db, db.orders.where(~is_past))
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where(F.array_size("items") > 1)
-        .select("basket", hidden.alias("hidden_meal"), F.array_remove("items", hidden).alias("items"))
+    hidden = F.col("items")[F.pmod("order_id", F.array_size("items")).cast("int")]
+    baskets = order_baskets(db)
+    coming = baskets.where(~is_past & (F.array_size("items") > 1)).select(
+        "order_id", hidden.alias("hidden_meal"), F.array_remove("items", hidden).alias("items")
     )
-    history = materialize(basket_members(db, db.orders.where(is_past)))
-    return suggest(baskets, history, db.meals.select("meal_id"), count).select(
-        F.col("basket").alias("order_id"),
-        "hidden_meal",
-        "suggestions",
-        F.array_contains("suggestions", F.col("hidden_meal")).alias("hit"),
+    return suggest(coming, baskets.where(is_past), db.meals.select("meal_id"), count).select(
+        "order_id", "hidden_meal", "suggestions", F.array_contains("suggestions", F.col("hidden_meal")).alias("hit")
     )
 
 
 def suggest(
     baskets: DataFrame, history: DataFrame, dishes: DataFrame, count: int, broadcast_limit: int = MAX_BROADCAST_DISHES
 ) -> DataFrame:
-    """Add ``suggestions`` to rows of ``basket`` and ``items``: the best ``count`` other ``dishes``, best first.
+    """Add ``suggestions`` to rows of ``order_id`` and ``items``: the best ``count`` other ``dishes``, best first.
 
-    ``history`` holds the members of past baskets. Every dish is a candidate. Up to ``broadcast_limit``
+    ``history`` holds past baskets. Every dish is a candidate. Up to ``broadcast_limit``
     dishes the votes are broadcast as a matrix, and beyond that they are joined, with the same result.
     """
     both_ways = F.expr("stack(2, item_a, item_b, baskets_a, item_b, item_a, baskets_b)").alias("voter", "item", "baskets")
@@ -67,7 +59,7 @@ def suggest(
         .select("shared", both_ways)
         .selectExpr("voter", "item", f"shared * 1000000 DIV (baskets + {_PRIOR_BASKETS}) AS votes")
     )
-    seen = history.groupBy("item").agg(F.count("*").alias("baskets"))
+    seen = history.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
     dishes = dishes.toDF("item")
     score = _score_by_matrix if dishes.count() <= broadcast_limit else _score_by_join
     return score(baskets, votes, dishes.join(seen, "item", "left").fillna(0), count)
@@ -101,24 +93,23 @@ def _score_by_matrix(baskets: DataFrame, votes: DataFrame, dishes: DataFrame, co
 
 
 def _score_by_join(baskets: DataFrame, votes: DataFrame, dishes: DataFrame, count: int) -> DataFrame:
-    baskets = materialize(baskets)
     places = number_rows(dishes, [F.desc("baskets"), "item"], "place").select("item", "place")
-    held = baskets.select("basket", F.explode("items").alias("item"))
-    voted = lookup(held.toDF("basket", "voter"), votes, "voter").drop("voter")
+    held = baskets.select("order_id", F.explode("items").alias("item"))
+    voted = lookup(held.toDF("order_id", "voter"), votes, "voter").drop("voter")
     # A dish with no votes can only be chosen if it is among this many of the commonest.
     commonest = F.sequence(F.lit(1).cast("bigint"), F.array_size("items") + count)
-    fillers = lookup(baskets.select("basket", F.explode(commonest).alias("place")), places, "place")
+    fillers = lookup(baskets.select("order_id", F.explode(commonest).alias("place")), places, "place")
     scores = (
-        voted.unionByName(fillers.select("basket", "item", F.lit(0).alias("votes")))
-        .groupBy("basket", "item")
+        voted.unionByName(fillers.select("order_id", "item", F.lit(0).alias("votes")))
+        .groupBy("order_id", "item")
         .agg(F.sum("votes").alias("votes"))
-        .join(held, ["basket", "item"], "left_anti")
+        .join(held, ["order_id", "item"], "left_anti")
     )
     best = (
         lookup(scores, places, "item")
-        .withColumn("choice", F.row_number().over(Window.partitionBy("basket").orderBy(F.desc("votes"), "place")))
+        .withColumn("choice", F.row_number().over(Window.partitionBy("order_id").orderBy(F.desc("votes"), "place")))
         .where(F.col("choice") <= count)
-        .groupBy("basket")
+        .groupBy("order_id")
         .agg(F.sort_array(F.collect_list(F.struct("choice", "item")))["item"].alias("suggestions"))
     )
-    return baskets.join(best, "basket", "left").withColumn("suggestions", F.coalesce("suggestions", F.array()))
+    return baskets.join(best, "order_id", "left").withColumn("suggestions", F.coalesce("suggestions", F.array()))

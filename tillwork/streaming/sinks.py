@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_starting = Lock()
 
 
 def start_batches(
@@ -38,7 +40,7 @@ def start_batches(
             handle((ScratchFolder(out.spark) / "batch").write(batch), batch_id)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (out / "checkpoint").path)
-    with _defaults_in_force(stream.sparkSession, _STREAM_DEFAULTS):
+    with _starting, _defaults_in_force(stream.sparkSession, _STREAM_DEFAULTS):
         return writer.foreachBatch(run).start()
 
 
