@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +14,26 @@ def lookup(
     """Join ``rows`` to a ``table`` that has few rows per key, keeping the key columns of ``rows``.
 
     Spark broadcasts the table if it finds it small enough. Otherwise adaptive execution splits the
-    partition of a hot key, but only in a join that reads both sides straight from a shuffle and whose
-    partitioning nothing above it relies on. A plain join to or below an aggregate on the same key
-    shares that aggregate's shuffle and is never split. A null-safe comparison partitions by an
-    expression of its own, which gives this join its own shuffles wherever it stands.
-
-    Two lookups in a row on the same key would share theirs: join the two tables first instead.
+    partition of a hot key, but only in a join that has both its shuffles to itself. A plain join next
+    to an aggregate or another join on the same key shares theirs, and is never split. So the keys are
+    compared in a form that is tagged for this table, which no neighbour partitions by.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_lookup_{key}" for key in keys}
+    types = dict(table.dtypes)
+    tag = crc32(f"{how} {list(types)}".encode())
     if not match_nulls:
         table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+    def same(key: str) -> str:
+        left, right = f"`{key}`", f"`{aliases[key]}`"
+        if types[key] == "bigint" and not match_nulls:
+            # Staying a single bigint keeps Spark's fastest hash table.
+            return f"({left} ^ {tag}) = ({right} ^ {tag})"
+        return f"{left} <=> {right} AND nvl2({left}, {tag}, 0) = nvl2({right}, {tag}, 0)"
+
+    condition = F.expr(" AND ".join(map(same, keys)))
+    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
 def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:

@@ -82,7 +82,7 @@ def waiter_discount_outliers(
     The z-score treats a waiter's orders as independent draws at the chain's rate.
     """
     db = open_database(spark, source)
-    waiters = (
+    waiters = materialize(
         with_rate(db, db.orders.where(db.rules.is_billed()), "inner")
         .where(F.col("rate").isNotNull())
         .groupBy("waiter")

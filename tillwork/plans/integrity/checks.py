@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillwork.functions.literals import read_literal
 from tillwork.operators.constraints import child_counts, dangling_values, enforce, pooled_counts
 from tillwork.operators.joins import union_all
-from tillwork.plans.loading.keys import omits_key, stored_keys
-from tillwork.plans.loading.staged import gives, literal, per_table, well_formed_rows
+from tillwork.plans.loading.keys import stored_keys
+from tillwork.plans.loading.staged import gives, key_name, literal, per_table, well_formed_rows
 from tillwork.sources.database import Source, open_database
 from tillwork.sources.schema import FOREIGN_KEYS, ID, KEYED_TABLES, STORED_TABLES, Table
 
@@ -15,11 +15,11 @@ from tillwork.sources.schema import FOREIGN_KEYS, ID, KEYED_TABLES, STORED_TABLE
 def primary_key_violations(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """Find the keys that would be null or repeated if the staged rows joined the stored ones."""
     db = open_database(spark, source)
-    text = per_table(KEYED_TABLES, lambda table: literal(table.key))
+    key = key_name(KEYED_TABLES)
     staged = (
         well_formed_rows(db, KEYED_TABLES)
-        .where(~omits_key(KEYED_TABLES))
-        .select("row_no", "target_table", text.alias("text"))
+        .where(gives(key))
+        .select("row_no", "target_table", literal(key).alias("text"))
         .distinct()
         .withColumn("key_value", read_literal(F.col("text"), ID))
         .where(F.col("text").isNull() | F.col("key_value").isNotNull())
@@ -94,12 +94,10 @@ def restrict_referenced(spark: SparkSession, source: Source) -> DataFrame:
 
     def counts_for(parent: Table) -> DataFrame:
         children = union_all(db[key.child].select(key.column).toDF("id") for key in holding if key.parent is parent)
-        return child_counts(db[parent].select(parent.key), children).select(F.lit(parent.name).alias("table"), "*")
+        return child_counts(db[parent].select(parent.key), children).select(F.lit(parent.name).alias("parent_table"), "*")
 
-    parents = {key.parent.name: key.parent for key in holding}.values()
-    return union_all(map(counts_for, parents)).selectExpr(
-        "`table` AS parent_table", "parent_id", "reference_count", "reference_count = 0 AS allowed"
-    )
+    parents = dict.fromkeys(key.parent for key in holding)
+    return union_all(map(counts_for, parents)).withColumn("allowed", F.col("reference_count") == 0)
 
 
 def _repeated() -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwork.operators.joins import lookup, union_all
 from tillwork.plans.loading.loads import load_rows
-from tillwork.plans.loading.staged import targets
+from tillwork.plans.loading.staged import rows_for, targets
 from tillwork.sources.database import Database, Source, open_database
 from tillwork.sources.folders import Folder, Location
 from tillwork.sources.schema import BILLS, LINES, MEALS, TIME_SHEET, Table
@@ -61,7 +61,8 @@ def import_bills(spark: SparkSession, source: Source, out_dir: Location | None =
 
 
 def _import(db: Database, table: Table, out: Folder) -> tuple[DataFrame, DataFrame]:
-    return load_rows(db, db.staged_rows.where(targets(table)), [table], out)
+    judged, accepted = load_rows(db, db.staged_rows.where(targets(table)), [table], out)
+    return judged, rows_for(accepted, table)
 
 
 def _import_with_verdicts(db: Database, table: Table, out: Folder) -> DataFrame:

@@ -2,21 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.joins import union_all
 from tillwork.operators.ordering import number_rows
-from tillwork.plans.loading.staged import gives, per_table, well_formed_rows
+from tillwork.plans.loading.staged import gives, key_name, well_formed_rows
 from tillwork.sources.database import Database, Source, open_database
 from tillwork.sources.schema import KEYED_TABLES, Table
 
 
-def omits_key(tables: Sequence[Table]) -> Column:
-    """Whether a well-formed row for one of the keyed ``tables`` leaves its key out."""
-    return per_table(tables, lambda table: ~gives(table.key))
-
-
 def stored_keys(db: Database, tables: Sequence[Table]) -> DataFrame:
     """The keys of ``tables``, as ``target_table`` and ``key_value``."""
     return union_all(
@@ -47,5 +42,5 @@ def assign_keys(spark: SparkSession, source: Source) -> DataFrame:
     Literals are not checked, so a row that fails later has still used up its id. Gaps are never reused.
     """
     db = open_database(spark, source)
-    rows = well_formed_rows(db, KEYED_TABLES).where(omits_key(KEYED_TABLES)).select("row_no", "target_table")
+    rows = well_formed_rows(db, KEYED_TABLES).where(~gives(key_name(KEYED_TABLES))).select("row_no", "target_table")
     return with_new_ids(rows.distinct(), stored_keys(db, KEYED_TABLES), ["row_no"])

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillwork.operators.claims import granted_claims
 from tillwork.operators.joins import flag_known, lookup, union_all
 from tillwork.operators.mutations import append_rows
-from tillwork.plans.loading.keys import omits_key, stored_keys, with_new_ids
-from tillwork.plans.loading.staged import checked_rows, contested_claims, per_table, targets
+from tillwork.plans.loading.keys import stored_keys, with_new_ids
+from tillwork.plans.loading.staged import KEY_SLOT, checked_rows, contested_claims, rows_for, targets
 from tillwork.plans.orders.audit_log import frauds_after
 from tillwork.plans.orders.billing import closing_effects
 from tillwork.sources.database import Database, Source, open_database
@@ -104,24 +104,24 @@ def _with_keys(db: Database, accepted: DataFrame, tables: Sequence[Table], order
     keyed = [table for table in tables if table.key]
     if not keyed:
         return accepted
-    rows = accepted.withColumn("omits_key", omits_key(keyed).eqNullSafe(True)).drop("cols", "vals")
-    complete = rows.where(~F.col("omits_key"))
-    given = complete.select("target_table", per_table(keyed, lambda table: F.col(table.key)).alias("key_value"))
-    numbered = with_new_ids(rows.where("omits_key"), stored_keys(db, keyed).unionByName(given), order_by)
-    keys = {table.key: F.when(targets(table), F.col("new_id")).otherwise(F.col(table.key)) for table in keyed}
-    return complete.unionByName(numbered.withColumns(keys).drop("new_id"))
+    rows, key = accepted.drop("cols", "vals"), F.col(KEY_SLOT)
+    is_keyed = targets(*keyed)
+    given = rows.where(is_keyed).select("target_table", key.alias("key_value"))
+    numbered = with_new_ids(rows.where(is_keyed & key.isNull()), stored_keys(db, keyed).unionByName(given), order_by)
+    completed = numbered.drop(KEY_SLOT).withColumnRenamed("new_id", KEY_SLOT)
+    return rows.where(~is_keyed | key.isNotNull()).unionByName(completed)
 
 
 def _tables_after(db: Database, accepted: DataFrame, tables: Sequence[Table]) -> dict[str, Rows]:
     """The new state of every table that the accepted rows change."""
     changed: dict[str, Rows] = {}
     if BILLS in tables:
-        new_bills = accepted.where(targets(BILLS) & F.col("order_id").isNotNull()).selectExpr(
+        new_bills = rows_for(accepted, BILLS).selectExpr(
             "order_id", "row_no AS seq", "received_at AS ts", "current_user() AS actor"
         )
         effects = closing_effects(db, new_bills)
         changed["frauds"] = lambda: frauds_after(db, effects.where(F.col("effect") == "audited"))
         changed[ORDERS.name] = effects.select(*ORDERS.columns)
     for table in tables:
-        changed[table.name] = append_rows(changed.get(table.name, db[table]), accepted.where(targets(table)))
+        changed[table.name] = append_rows(changed.get(table.name, db[table]), rows_for(accepted, table))
     return changed

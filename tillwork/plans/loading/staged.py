@@ -1,12 +1,12 @@
 """Reading staged rows: inserts given as a table name, column names and text literals.
 
-Rows for all tables are converted and checked together, in one pass over the feed. A column name has
-the same type in every table, so they fit one wide row whose other columns are null.
+Rows for all tables are converted and checked together, in one pass over the feed. To fit one schema,
+their values lie in *slots* named by type and position: ``bigint_0`` holds the first bigint column of
+whichever table the row is meant for. ``rows_for`` turns them back into the rows of one table.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
+import re
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,24 @@ from tillwork.plans.staff.directory import servers
 from tillwork.sources.database import Database
 from tillwork.sources.schema import FOREIGN_KEYS, ORDERS, Table, column_defaults
 
+KEY_SLOT = "bigint_0"
+
+
+def slot_of(table: Table, column: str) -> str:
+    """The slot that holds ``column`` in rows for ``table``."""
+    data_type = table.columns[column]
+    position = [name for name in table.columns if table.columns[name] == data_type].index(column)
+    return re.sub(r"\W+", "_", f"{data_type} {position}")
+
+
+def rows_for(rows: DataFrame, table: Table) -> DataFrame:
+    """The checked rows that are meant for ``table``, with their values under its column names."""
+    return rows.where(targets(table)).withColumnsRenamed({slot_of(table, name): name for name in table.columns})
+
 
 def targets(*tables: Table) -> Column:
     """Whether the row is meant for one of ``tables``."""
-    return F.col("target_table").isin(*(table.name for table in tables))
+    return F.expr(f"target_table IN ({', '.join(repr(table.name) for table in tables)})")
 
 
 def per_table(tables: Sequence[Table], value: Callable[[Table], Column]) -> Column:
@@ -28,19 +42,24 @@ def per_table(tables: Sequence[Table], value: Callable[[Table], Column]) -> Colu
     return F.coalesce(*(F.when(targets(table), value(table)) for table in tables))
 
 
-def gives(column: str) -> Column:
+def key_name(tables: Sequence[Table]) -> Column:
+    """The name of the key of the row's table, if that is one of the keyed ``tables``."""
+    return _case({table: repr(table.key) for table in tables if table.key})
+
+
+def gives(column: Column | str) -> Column:
     """Whether a well-formed row names ``column``, even if only to make it null."""
     return F.array_contains("cols", column)
 
 
-def literal(column: str) -> Column:
+def literal(column: Column | str) -> Column:
     """The row's literal for ``column``; null if it is omitted."""
-    return F.expr(f"get(vals, CAST(array_position(cols, '{column}') AS INT) - 1)")
+    return F.get("vals", F.array_position("cols", column).cast("int") - 1)
 
 
 def well_formed(tables: Sequence[Table]) -> Column:
     """Whether the row is meant for one of ``tables`` and pairs distinct columns of it with as many literals."""
-    declared = per_table(tables, lambda table: F.split(F.lit(",".join(table.columns)), ","))
+    declared = _case({table: f"array({', '.join(map(repr, table.columns))})" for table in tables})
     sound = (F.array_size(F.array_intersect("cols", declared)) == F.array_size("cols")) & (
         F.array_size("cols") == F.array_size("vals")
     )
@@ -53,33 +72,30 @@ def well_formed_rows(db: Database, tables: Sequence[Table]) -> DataFrame:
 
 
 def checked_rows(db: Database, staged: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Each staged row once, converted and with defaults, and the first ``fault`` that it has on its own.
+    """Each staged row once, with its slots filled, and the first ``fault`` that it has on its own.
 
     That is ``malformed``, ``unreadable``, ``wrong_role``, ``not_null``, ``orphan`` or null. Only stored
     rows serve as parents.
     """
-    types = {name: data_type for table in tables for name, data_type in table.columns.items()}
+    slots = {slot_of(table, name): data_type for table in tables for name, data_type in table.columns.items()}
+    values = {slot: read_literal(F.expr(f"texts[{index}]"), slots[slot]) for index, slot in enumerate(slots)}
+    # Being interpreted, array_compact also cuts the generated code in two parts that the JIT will compile.
+    unreadable = "array_size(array_compact(vals)) > " + " + ".join(f"nvl2({slot}, 1, 0)" for slot in slots)
     rows = (
-        staged.distinct()
-        .withColumns({name: read_literal(literal(name), data_type) for name, data_type in types.items()})
-        .withColumn("unreadable", F.array_size(F.array_compact("vals")) > _count_non_null(list(types)))
-        .withColumns(
-            {
-                name: F.when(targets(table) & ~gives(name), default).otherwise(F.col(name))
-                for table in tables
-                for name, default in column_defaults(table, db.rules, now=F.col("received_at")).items()
-            }
-        )
+        staged.dropDuplicates(["row_no"])
+        .withColumn("texts", F.transform(_slot_tenants(tables, list(slots)), literal))
+        .withColumns(values)
+        .withColumns({"unreadable": F.expr(unreadable), **_slot_defaults(db, tables)})
     )
     fault = (
         F.when(~well_formed(tables), "malformed")
         .when(F.col("unreadable"), "unreadable")
         .when(F.col("wrong_role"), "wrong_role")
-        .when(per_table(tables, _lacks_a_value), "not_null")
+        .when(_lacks_a_value(tables), "not_null")
         .when(F.col("orphan"), "orphan")
     )
     flagged = _flag_orphans(db, _flag_wrong_roles(db, rows, tables), tables)
-    return flagged.select(*staged.columns, *types, fault.alias("fault"))
+    return flagged.select(*staged.columns, *values, fault.alias("fault"))
 
 
 def contested_claims(db: Database, checked: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -89,48 +105,83 @@ def contested_claims(db: Database, checked: DataFrame, tables: Sequence[Table])
     ``first_row`` that gives it.
     """
 
-    def claims_of(table: Table) -> Column:
-        named = (F.concat(F.lit(f"{table.name}.{name}="), F.col(name).cast("string")) for name in table.distinct_columns)
-        return F.array(*named).cast("array<string>")
+    def claim(table: Table, name: str, value: str) -> list[str]:
+        return [f"'{table.name}.{name}=' || {value} AS claim", f"xxhash64('{name}', {value}) AS digest"]
+
+    def claims_of(table: Table) -> str:
+        each = (", ".join(claim(table, name, slot_of(table, name))) for name in table.distinct_columns)
+        return f"array({', '.join(f'struct({fields})' for fields in each)})"
 
     claims = (
         checked.where(F.col("fault").isNull())
-        .select("row_no", "batch_id", F.explode(per_table(tables, claims_of)).alias("claim"))
+        .select("row_no", "batch_id", F.inline(_case({table: claims_of(table) for table in tables if table.key})))
         .dropna(subset=["claim"])
     )
-    stored = (db[table].select(F.explode(claims_of(table)).alias("claim")) for table in tables if table.key)
+    stored = union_all(
+        db[table].selectExpr(*claim(table, name, name)) for table in tables for name in table.distinct_columns
+    )
+    # Sifting by digest first lets a small load scan the stored tables without shuffling them.
+    stored = lookup(stored, claims.select("digest").distinct(), "digest")
     contested = (
-        union_all([claims.select("claim", "row_no"), *stored])
+        union_all([claims, stored])
         .groupBy("claim")
         .agg(F.count("*").alias("uses"), F.count("row_no").alias("staged"), F.min("row_no").alias("first_row"))
         .where((F.col("uses") > 1) & (F.col("staged") > 0))
         .select("claim", "first_row", (F.col("uses") > F.col("staged")).alias("stored"))
     )
-    return lookup(claims, contested, "claim")
+    return lookup(claims.drop("digest"), contested, "claim")
+
+
+def _case(branches: Mapping[Table, str]) -> Column:
+    """The SQL expression that ``branches`` gives for the row's table, or null."""
+    whens = " ".join(f"WHEN '{table.name}' THEN {branch}" for table, branch in branches.items())
+    return F.expr(f"CASE target_table {whens} END")
+
+
+def _slot_tenants(tables: Sequence[Table], slots: Sequence[str]) -> Column:
+    """The column that each slot holds in rows for the row's table, or null, as an array."""
 
+    def tenants(table: Table) -> str:
+        names = {slot_of(table, name): repr(name) for name in table.columns}
+        return f"array({', '.join(names.get(slot, 'NULL') for slot in slots)})"
 
-def _count_non_null(columns: Sequence[str]) -> Column:
-    return F.expr(" + ".join(f"CAST({name} IS NOT NULL AS INT)" for name in columns))
+    return _case({table: tenants(table) for table in tables})
 
 
-def _lacks_a_value(table: Table) -> Column:
-    null_key = gives(table.key) & F.col(table.key).isNull() if table.key else F.lit(False)
-    return reduce(or_, (F.col(name).isNull() for name in table.required), null_key)
+def _slot_defaults(db: Database, tables: Sequence[Table]) -> dict[str, Column]:
+    filled: dict[str, Column] = {}
+    for table in tables:
+        for name, default in column_defaults(table, db.rules, now=F.col("received_at")).items():
+            slot = slot_of(table, name)
+            filled[slot] = F.when(targets(table) & ~gives(name), default).otherwise(filled.get(slot, F.col(slot)))
+    return filled
+
+
+def _lacks_a_value(tables: Sequence[Table]) -> Column:
+    def lacks(table: Table) -> str:
+        null_key = f"array_contains(cols, '{table.key}') AND {KEY_SLOT} IS NULL" if table.key else "false"
+        return " OR ".join([null_key, *(f"{slot_of(table, name)} IS NULL" for name in table.required)])
+
+    return _case({table: lacks(table) for table in tables})
 
 
 def _flag_wrong_roles(db: Database, rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
     if ORDERS not in tables:
         return rows.withColumn("wrong_role", F.lit(False))
-    checked = flag_known(rows, "waiter", servers(db), "may_serve")
+    waited = rows.withColumn("waiter", _case({ORDERS: slot_of(ORDERS, "waiter")}))
+    checked = flag_known(waited, "waiter", servers(db), "may_serve")
     return checked.withColumn("wrong_role", targets(ORDERS) & ~F.col("may_serve"))
 
 
 def _flag_orphans(db: Database, rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """One lookup per parent table serves all its children, since no table points at the same parent twice."""
     keys = [key for key in FOREIGN_KEYS if key.child in tables]
-    orphan = F.lit(False)
-    for name, parent in {key.parent.name: key.parent for key in keys}.items():
-        wanted = F.coalesce(*(F.when(targets(key.child), F.col(key.column)) for key in keys if key.parent is parent))
-        rows = flag_known(rows.withColumn(f"{name}_key", wanted), f"{name}_key", db[parent].select(parent.key), f"in_{name}")
-        orphan |= F.col(f"{name}_key").isNotNull() & ~F.col(f"in_{name}")
-    return rows.withColumn("orphan", orphan)
+    rows = rows.withColumn("orphan", F.lit(False))
+    for parent in dict.fromkeys(key.parent for key in keys):
+        wanted = _case({key.child: slot_of(key.child, key.column) for key in keys if key.parent is parent})
+        rows = (
+            flag_known(rows.withColumn("wanted", wanted), "wanted", db[parent].select(parent.key), "found")
+            .withColumn("orphan", F.expr("orphan OR (wanted IS NOT NULL AND NOT found)"))
+            .drop("wanted", "found")
+        )
+    return rows

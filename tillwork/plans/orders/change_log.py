@@ -25,9 +25,9 @@ from tillwork.sources.scratch import materialize, output_folder
 from tillwork.sources.snapshots import Snapshots
 
 
-def bills_issued_by(db: Database, judged: DataFrame) -> DataFrame:
+def bills_issued_by(db: Database, judged: DataFrame, final_orders: DataFrame) -> DataFrame:
     """The bills of a judged log. No edit applies after a bill, so the card in force then is the final one."""
-    cards = orders_after(db.orders, judged).select("order_id", "discount")
+    cards = final_orders.select("order_id", "discount")
     return issue_bills(db, with_outcome(judged, *ISSUED).select("order_id", "seq", "ts").join(cards, "order_id"))
 
 
@@ -38,11 +38,12 @@ def apply_change_log(spark: SparkSession, source: Source, out_dir: Location | No
     """
     db = open_database(spark, source)
     judged = materialize(judged_log(db))
-    written = output_folder(spark, out_dir).write_tables(
+    out = output_folder(spark, out_dir)
+    orders = out.table("guest_orders").write(orders_after(db.orders, judged))
+    written = out.write_tables(
         {
-            "bills": lambda: append_rows(db.bills, bills_issued_by(db, judged)),
-            "frauds": lambda: frauds_after(db, audited_attempts(db.orders, judged)),
-            "guest_orders": orders_after(db.orders, judged),
+            "bills": lambda: append_rows(db.bills, bills_issued_by(db, judged, orders)),
+            "frauds": lambda: frauds_after(db, audited_attempts(judged, orders)),
             "outcomes": judged.select("seq", "order_id", "op", "outcome"),
         }
     )
@@ -55,7 +56,8 @@ def bills_from_change_log(spark: SparkSession, source: Source, out_dir: Location
     Writes ``bills``. Returns the new ones with the card and the request behind each.
     """
     db = open_database(spark, source)
-    issued = materialize(bills_issued_by(db, materialize(judged_log(db))))
+    judged = materialize(judged_log(db))
+    issued = materialize(bills_issued_by(db, judged, orders_after(db.orders, judged)))
     output_folder(spark, out_dir).table("bills").write(append_rows(db.bills, issued))
     return issued.drop("bill_id")
 

@@ -79,12 +79,13 @@ def judge_commands(db: Database, commands: DataFrame, standing: DataFrame) -> Da
     seq, is_bill = F.col("seq"), F.col("op") == "bill"
     checked = with_validity(db, commands)
     turning_points = (
-        checked.groupBy("order_id")
+        checked.where(db.rules.is_billed())
+        .groupBy("order_id")
         .agg(
             F.min(F.when(is_bill, seq)).alias("first_request"),
-            F.min(F.when(~is_bill & F.col("valid") & db.rules.is_billed(), seq)).alias("closed_by_hand"),
+            F.min(F.when(~is_bill & F.col("valid"), seq)).alias("closed_by_hand"),
         )
-        .join(standing, "order_id")
+        .join(standing, "order_id", "right")
         .select(
             "order_id", "frozen", "closed_by_hand", F.when(~F.col("has_bill"), F.col("first_request")).alias("issued")
         )
@@ -138,6 +139,6 @@ def attempted_rows(commands: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(commands, stored, "order_id").withColumns(attempted).select(*commands.columns)
 
 
-def audited_attempts(orders: DataFrame, judged: DataFrame) -> DataFrame:
-    """The row that each audited command tried to write. A frozen order stays as it froze, so its last state serves."""
-    return attempted_rows(with_outcome(judged, *AUDITED), orders_after(orders, judged))
+def audited_attempts(judged: DataFrame, final_orders: DataFrame) -> DataFrame:
+    """The row that each audited command tried to write. The order was frozen then, so it was as it is now."""
+    return attempted_rows(with_outcome(judged, *AUDITED), final_orders)

@@ -57,5 +57,6 @@ def audit_blocked(spark: SparkSession, source: Source, out_dir: Location | None
     Writes ``frauds`` and returns it.
     """
     db = open_database(spark, source)
-    attempts = audited_attempts(db.orders, materialize(judged_edits(db)))
+    judged = materialize(judged_edits(db))
+    attempts = audited_attempts(judged, orders_after(db.orders, judged))
     return output_folder(spark, out_dir).table("frauds").write(frauds_after(db, attempts))

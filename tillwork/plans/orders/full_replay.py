@@ -25,7 +25,6 @@ from tillwork.plans.orders.commands import (
     with_outcome,
     with_validity,
 )
-from tillwork.plans.orders.pricing import line_counts
 from tillwork.plans.orders.succession import (
     BILLED,
     FROZEN,
@@ -69,21 +68,22 @@ def replay_all_commands(spark: SparkSession, source: Source, out_dir: Location |
     reached = materialize(judge_commands(whole, _readdress(db, commands, succeeded, born), standing))
     # The guard sees a renumbering as an edit, but deletes pass it by.
     judged = reached.where(F.col("op") != "delete")
-    new_bills = materialize(bills_issued_by(whole, judged))
-    attempts = audited_attempts(whole.orders, judged).withColumn(
+    orders = materialize(orders_after(whole.orders, judged))
+    new_bills = materialize(bills_issued_by(whole, judged, orders))
+    attempts = audited_attempts(judged, orders).withColumn(
         "order_id", F.when(F.col("op") == "rekey", F.col("new_order_id")).otherwise(F.col("named_id"))
     )
 
     output_folder(spark, out_dir).write_tables(
         {
             "frauds": lambda: frauds_after(db, attempts),
-            "guest_orders": _relocate(orders_after(whole.orders, judged), moves, deleted),
+            "guest_orders": _relocate(orders, moves, deleted),
             "orders_details": _relocate(db.lines, moves.where(is_stored), deleted.where(is_stored)),
             "bills": append_rows(db.bills, change_keys(new_bills, moves, "order_id")),
             "outcomes": _outcomes(inserts, reached, succeeded),
         }
     )
-    summary = _summarize(whole.replace(bills=append_rows(whole.bills, new_bills)), judged)
+    summary = _summarize(whole.replace(guest_orders=orders, bills=append_rows(whole.bills, new_bills)), judged)
     return change_keys(delete_keys(summary, deleted, "order_id"), moves, "order_id")
 
 
@@ -176,9 +176,8 @@ def _summarize(db: Database, judged: DataFrame) -> DataFrame:
     )
     audited = with_outcome(judged, *AUDITED).groupBy("order_id").agg(F.count("*").alias("audit_count"))
     return (
-        orders_after(db.orders, judged)
-        .withColumn("original_id", F.col("order_id"))
-        .join(line_counts(db, db.orders, "line_count"), "order_id", "left")
+        db.orders.withColumn("original_id", F.col("order_id"))
+        .join(db.lines.groupBy("order_id").agg(F.count("*").alias("line_count")), "order_id", "left")
         .join(billed, "order_id", "left")
         .join(audited, "order_id", "left")
         .fillna(0, ["line_count", "bill_count", "audit_count"])

@@ -33,7 +33,8 @@ class ClosingArchive:
         """Replace one day, or all days, with the report as it stands now."""
         number = 1 + max((int(name.partition("_")[0]) for name in self._folder.names()), default=0)
         edition = self._folder / f"{number:06d}_{day or _ALL_DAYS}"
-        edition.write(closing_report(db, day), partition_by=["bill_day"])
+        # Rebalancing makes one file of a quiet day and spreads a busy one over as many tasks as it needs.
+        edition.publish(closing_report(db, day).hint("rebalance", "bill_day").write.partitionBy("bill_day").parquet)
 
     def read(self) -> DataFrame:
         """The current rows of all days. A filter on ``bill_day`` reads only that day's files."""

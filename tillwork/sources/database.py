@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwork.rules import ENGLISH, Rules
 from tillwork.sources import schema
@@ -29,6 +31,12 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return conform(spark.range(1).selectExpr(*(f"NULL AS {name}" for name in table.columns)).limit(0), table)
 
 
+@lru_cache(maxsize=256)
+def _file_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
+    """The columns that the files really have. Finding them takes a Spark job, so it is done once per version."""
+    return spark.read.parquet(path).schema
+
+
 def _rows_of(table: Table) -> property:
     return property(lambda db: db[table], doc=f"The rows of ``{table.name}``.")
 
@@ -72,7 +80,7 @@ class Database:
         def load(table: Table) -> DataFrame:
             for folder in reversed(folders):
                 if (stored := Folder(spark, folder).table(table.name)).exists():
-                    return stored.read()
+                    return stored.read(_file_schema(spark, stored.path, stored.modified_at()))
             if table is schema.FRAUDS:
                 return empty_table(spark, table)
             raise SchemaError(f"no {table.name}.parquet in {', '.join(map(str, folders))}")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from functools import partial
+from functools import cached_property, partial
 from os import PathLike
 from uuid import uuid4
 
@@ -45,48 +45,46 @@ class Folder:
         return self / f"{name}.parquet"
 
     def exists(self) -> bool:
-        file_system, path = self._locate()
+        file_system, path = self._hadoop
         return file_system.exists(path)
 
+    def modified_at(self) -> int:
+        file_system, path = self._hadoop
+        return file_system.getFileStatus(path).getModificationTime()
+
     def names(self) -> list[str]:
         """The entries of the folder, without hidden and unfinished ones."""
-        file_system, path = self._locate()
+        file_system, path = self._hadoop
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def create(self) -> Folder:
-        file_system, path = self._locate()
+        file_system, path = self._hadoop
         file_system.mkdirs(path)
         return self
 
     def rename(self, target: Folder) -> None:
-        file_system, path = self._locate()
-        if target.exists() or not file_system.rename(path, target._locate()[1]):
+        file_system, path = self._hadoop
+        if target.exists() or not file_system.rename(path, target._hadoop[1]):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def publish(self, save: Callable[[str], None]) -> None:
         """Have ``save`` fill a hidden folder, then reveal it here. Does nothing if this path exists."""
         if self.exists():
             return
-        file_system, path = self._locate()
+        file_system, path = self._hadoop
         draft = Folder(self.spark, file_system.makeQualified(path).getParent().toString()) / f"_draft-{uuid4().hex}"
         save(draft.path)
         draft.rename(self)
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Publish ``rows`` here as Parquet and return them as stored.
-
-        Partitioned rows are rebalanced first: a small partition becomes one file, and a large one is
-        spread over as many tasks as it needs.
-        """
-        balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-        self.publish(balanced.write.partitionBy(*partition_by).parquet)
-        return self.read(rows.schema).select(*rows.columns)
+        """Publish ``rows`` here as Parquet and return them as stored, with partition columns last."""
+        self.publish(rows.write.partitionBy(*partition_by).parquet)
+        return self.read(rows.schema)
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path)
+    def read(self, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def write_tables(self, tables: Mapping[str, Rows]) -> dict[str, DataFrame]:
         """Write independent tables side by side and return them as stored.
@@ -101,6 +99,7 @@ class Folder:
         written = run_together(self.spark, *(partial(write, name, rows) for name, rows in tables.items()))
         return dict(zip(tables, written))
 
-    def _locate(self):
+    @cached_property
+    def _hadoop(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

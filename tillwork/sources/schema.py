@@ -17,7 +17,7 @@ RATE = "decimal(5,4)"
 BILL_AMOUNT = "decimal(28,6)"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """One table. ``parents`` maps a column to the table whose key it holds."""
 

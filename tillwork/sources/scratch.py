@@ -19,14 +19,14 @@ class ScratchFolder(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_folder(spark)}/tillwork-{uuid4().hex}")
-        file_system, path = self._locate()
+        file_system, path = self._hadoop
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
         if (scope := _scope.get()) is not None:
             scope.append(self)
 
     def discard(self) -> None:
-        file_system, path = self._locate()
+        file_system, path = self._hadoop
         file_system.cancelDeleteOnExit(path)
         file_system.delete(path, True)
 

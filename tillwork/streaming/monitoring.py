@@ -91,9 +91,10 @@ def start_landing(out: Folder, changes: DataFrame) -> StreamingQuery:
 
     def land(arrived: DataFrame, batch_id: int) -> None:
         marked = arrived.withColumns({"change_day": day_of("ts"), "reason": reason})
+        usable = marked.where(F.col("reason").isNull()).hint("rebalance", "change_day")
         run_together(
             out.spark,
-            partial(LANDED.append, out, marked.where(F.col("reason").isNull()), batch_id),
+            partial(LANDED.append, out, usable, batch_id),
             partial(QUARANTINED.append, out, marked.where(F.col("reason").isNotNull()), batch_id),
         )
 

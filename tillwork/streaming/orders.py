@@ -56,7 +56,8 @@ def start_billing(db: Database, out: Folder, changes: DataFrame) -> StreamingQue
 
     def bill(requests: DataFrame, batch_id: int) -> None:
         so_far = db.replace(bills=append_rows(db.bills, NEW_BILLS.read(out, before=batch_id)))
-        issued = NEW_BILLS.append(out, issue_bills(so_far, orders_due(so_far, requests)), batch_id)
+        NEW_BILLS.append(out, issue_bills(so_far, orders_due(so_far, requests)), batch_id)
+        issued = NEW_BILLS.read_batches(out, [batch_id])
         closed = db.orders.join(issued, "order_id", "left_semi").withColumn("status", F.lit(db.rules.billed_status))
         rejected = answer_requests(db, requests, issued).where(F.col("outcome") != "issued")
         run_together(
@@ -86,13 +87,13 @@ def start_order_guard(db: Database, out: Folder, changes: DataFrame) -> Streamin
         timed = lookup(arrived, orders.select("order_id", "last_seq"), "order_id", "left")
         judged = materialize(judge_commands(db, decode_commands(db, timed.where(~is_late)), standing_of(db, orders)))
         progress = judged.groupBy("order_id").agg(F.max("seq").alias("last_seq"))
-        state = order_state_after(orders.drop("last_seq"), judged).join(progress, "order_id")
+        state = order_state_after(orders.drop("last_seq"), judged)
         run_together(
             db.spark,
             partial(OUTCOMES.append, out, judged, batch_id),
-            partial(AUDIT_LOG.append, out, as_audit_entries(db, audited_attempts(orders, judged)), batch_id),
+            partial(AUDIT_LOG.append, out, as_audit_entries(db, audited_attempts(judged, state)), batch_id),
             partial(LATE_COMMANDS.append, out, timed.where(is_late), batch_id),
-            partial(ORDER_STATE.upsert, out, state, batch_id),
+            partial(ORDER_STATE.upsert, out, state.join(progress, "order_id"), batch_id),
         )
 
     return start_batches(without_copies(changes.where(F.col("op").isin("update", "bill"))), out, guard)

@@ -52,10 +52,10 @@ class AppendTable:
     schema: str
     partition_by: Sequence[str] = ()
 
-    def append(self, out: Folder, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Publish the declared columns of ``rows`` as the batch's part, and return that part as stored."""
-        part = out.table(self.name) / f"batch={batch_id}"
-        return part.write(rows.to(StructType.fromDDL(self.schema)), self.partition_by)
+    def append(self, out: Folder, rows: DataFrame, batch_id: int) -> None:
+        """Publish the declared columns of ``rows`` as the batch's part."""
+        writer = rows.to(StructType.fromDDL(self.schema)).write.partitionBy(*self.partition_by)
+        (out.table(self.name) / f"batch={batch_id}").publish(writer.parquet)
 
     def read(self, out: Folder, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches ``before`` the given one, which is what a retry must start from."""
