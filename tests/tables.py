@@ -102,5 +102,5 @@ def written(spark: SparkSession, folder: Path, name: str) -> DataFrame:
 
 def load_tables(folder: Path) -> Tables:
     """The tables of an input folder as Python rows."""
-    names = TABLES.keys() - {FRAUDS.name}
-    return {name: [tuple(row.values()) for row in pq.read_table(folder / f"{name}.parquet").to_pylist()] for name in names}
+    tables = {name: pq.read_table(folder / f"{name}.parquet") for name in TABLES.keys() - {FRAUDS.name}}
+    return {name: [tuple(row.values()) for row in table.to_pylist()] for name, table in tables.items()}

@@ -61,8 +61,7 @@ def test_a_quantile_keeps_digits_that_a_double_would_lose(spark):
 
 @pytest.mark.parametrize("one_in", [200, 2000])
 def test_heavy_combinations_are_all_found_and_light_ones_are_not(spark, folder, one_in):
-    truth = exact("SELECT waiter, meal_id, count(*) FROM orders_details JOIN guest_orders USING (order_id) GROUP BY ALL", folder)
-    counts = {row[:2]: row[2] for row in truth}
+    counts = Counter(exact("SELECT waiter, meal_id FROM orders_details JOIN guest_orders USING (order_id)", folder))
     threshold = sum(counts.values()) / one_in
     found = {row[:2]: row[2] for row in rows_of(approx_heavy_waiter_meals(spark, folder, one_in))}
     assert found.keys() >= {pair for pair, lines in counts.items() if lines >= threshold} != set()

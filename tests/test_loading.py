@@ -49,7 +49,8 @@ def test_a_load_stopped_halfway_appends_nothing_twice(spark, awkward_dir, tmp_pa
         load_staged_rows(spark, awkward_dir, tmp_path)
     verdicts = rows_of(load_staged_rows(spark, awkward_dir, tmp_path))
     assert len({verdict for _, _, verdict in verdicts}) == 7
-    assert_tables_grew(spark, awkward_dir, tmp_path, Counter(name for _, name, verdict in verdicts if verdict == "accepted"))
+    accepted = Counter(name for _, name, verdict in verdicts if verdict == "accepted")
+    assert_tables_grew(spark, awkward_dir, tmp_path, accepted)
     quarantined = bag_of(written(spark, tmp_path, "quarantine"), "row_no", "target_table", "verdict")
     assert quarantined == Counter(row for row in verdicts if row[2] != "accepted")
 
@@ -62,7 +63,8 @@ def test_strict_load_matches_loading_batch_by_batch(spark, awkward_dir, data_roo
     assert bag_of(load_batches_all_or_nothing(spark, folder, tmp_path)) == expected
 
     before, after = Database.from_folders(spark, folder), Database.from_folders(spark, tmp_path)
-    assert sum(after[table].count() - before[table].count() for table in STORED_TABLES) == sum(row[4] for row in expected)
+    growth = sum(after[table].count() - before[table].count() for table in STORED_TABLES)
+    assert growth == sum(rows_written for *_, rows_written in expected)
     refused = {(batch_id,): size for batch_id, size, committed, _, _ in expected if not committed}
     assert bag_of(written(spark, tmp_path, "refused_batches"), "batch_id") == refused
 
@@ -72,7 +74,8 @@ def test_a_refused_batch_leaves_its_names_to_later_ones(spark, tmp_path):
     rows = [staged(row_no, "meals", batch, meal_name=name, meal_cost="1") for row_no, (batch, name) in enumerate(names)]
     fates = load_batches_all_or_nothing(spark, bistro(spark, staged_rows=rows), tmp_path).orderBy("batch_id")
     assert rows_of(fates, "committed", "first_faulty_row") == [(True, None), (False, 1), (True, None), (False, 5)]
-    assert sorted(rows_of(written(spark, tmp_path, "meals"), "meal_id", "meal_name"))[2:] == [(3, "A"), (4, "B"), (5, "C")]
+    meals = dict(rows_of(written(spark, tmp_path, "meals"), "meal_id", "meal_name"))
+    assert meals == {1: "Soup", 2: "Tea", 3: "A", 4: "B", 5: "C"}
 
 
 def test_imported_bills_take_defaults_and_close_their_orders(spark, tmp_path):

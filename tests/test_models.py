@@ -95,14 +95,16 @@ def test_predicted_stays_ignore_the_orders_own_bills(spark, db):
     for minutes in (5, 200):
         delay = F.expr(f"make_dt_interval(0, 0, if(order_date < '2024-03-01', abs(bill_id), {minutes}))")
         bills = dated.withColumn("date_paid", F.col("order_date") + delay)
-        predictions.append(dict(rows_of(predict_time_to_bill(spark, db.replace(bills=bills)), "order_id", "predicted_seconds")))
+        predicted = predict_time_to_bill(spark, db.replace(bills=bills))
+        predictions.append(dict(rows_of(predicted, "order_id", "predicted_seconds")))
     assert predictions[0] == pytest.approx(predictions[1]) and min(predictions[0].values()) >= 0
 
 
 def test_tampered_orders_score_higher(spark, sample):
     result = score_tampering_risk(spark, sample).toArrow().to_pandas()
     labels = run_sql(
-        """SELECT order_id, EXISTS (SELECT 1 FROM order_changes c WHERE op = 'update' AND c.order_id = o.order_id) AS hit
+        """SELECT order_id,
+                  EXISTS (SELECT 1 FROM order_changes c WHERE op = 'update' AND c.order_id = o.order_id) AS hit
            FROM guest_orders o WHERE status = 'billed' AND order_date >= '2024-03-01'""",
         sample,
     ).to_pandas()
@@ -119,7 +121,8 @@ def test_risk_ignores_commands_on_the_scored_orders(spark, db):
 
 def test_segments_are_compact_and_settled(spark, sample):
     result = segment_orders(spark, sample).toArrow().to_pandas()
-    points = np.column_stack([np.log(result.portions), np.log(result.gross.astype(float) / result.portions), result.order_hour])
+    price_level = result.gross.astype(float) / result.portions
+    points = np.column_stack([np.log(result.portions), np.log(price_level), result.order_hour])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(result.segment) == set(range(5))
     centres = np.array([points[result.segment == segment].mean(axis=0) for segment in range(5)])

@@ -62,23 +62,26 @@ def test_ranges_cover_the_keys_evenly_despite_an_outlier(frame):
     keys = frame(zip([*range(299), 2**62 + 1]), "key")
     first, second, last = range_ends(keys, F.col("key"), 3)
     assert (first, second, last) == (pytest.approx(100, abs=3), pytest.approx(200, abs=3), 2**62 + 1)
+    assert len(range_ends(keys, F.least("key", F.lit(100)), 3)) == 3
     assert range_ends(keys.limit(0), F.col("key"), 3) == []
 
 
 @pytest.mark.parametrize("within", [[], ["group"]])
 def test_scans_equal_plain_windows(frame, random, within):
-    rows = frame([(skewed_group(random), at, random.choice([None, -3, 1, at])) for at in range(400)], "group", "at", "x")
+    values = [(skewed_group(random), at, random.choice([None, -3, 1, at])) for at in range(400)]
+    rows = frame(values, "group", "at", "x")
     scan = OrderedScan(["at"], within)
     scanned = scan.after(scan.before(scan.slice(rows), sum=total("x"), max=highest("x")), min=lowest("x"))
     window = Window.partitionBy(*within).orderBy("at")
     earlier, later = window.rowsBetween(Window.unboundedPreceding, -1), window.rowsBetween(1, Window.unboundedFollowing)
-    expected = rows.select("at", F.coalesce(F.sum("x").over(earlier), F.lit(0)), F.max("x").over(earlier), F.min("x").over(later))
+    earlier_sum = F.coalesce(F.sum("x").over(earlier), F.lit(0))
+    expected = rows.select("at", earlier_sum, F.max("x").over(earlier), F.min("x").over(later))
     assert bag_of(scanned, "at", "sum", "max", "min") == bag_of(expected)
 
 
 @pytest.mark.parametrize("direction", [F.asc_nulls_last, F.desc_nulls_first])
 def test_ranks_equal_a_plain_window(frame, random, direction):
-    amounts = [None, *map(Decimal, ["-1000000", "-999999.999999", "-0.5", "0", "0.000001", "0.9", "1", "1000000", "1e20"])]
+    amounts = [None, *map(Decimal, "-1000000 -999999.999999 -0.5 0 0.000001 0.9 1 1000000 1e20".split())]
     rows = frame([(skewed_group(random), random.choice(amounts)) for _ in range(200)], "group", "amount")
     expected = rows.withColumn("rank", F.rank().over(Window.partitionBy("group").orderBy(direction("amount"))))
     assert bag_of(with_rank(rows, amount_levels("amount"), "rank", direction, ["group"])) == bag_of(expected)

@@ -90,7 +90,9 @@ def test_renumberings_in_sequence(scattered, awkward, awkward_dir, tmp_path):
     moved = rekey_orders_in_sequence(scattered, awkward_dir, tmp_path)
     till = Till(awkward, ["rekey"])
     assert bag_of(moved) == Counter(
-        (order.first_id, order_id, order.moves, len(order.lines)) for order_id, order in till.orders.items() if order.moves
+        (order.first_id, order_id, order.moves, len(order.lines))
+        for order_id, order in till.orders.items()
+        if order.moves
     )
     assert_wrote(scattered, tmp_path, till, "guest_orders", "orders_details")
 

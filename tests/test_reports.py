@@ -9,7 +9,7 @@ from tests.compare import assert_same_table, run_sql
 from tests.tables import BISTRO, NOON, bag_of, bistro, command, rows_of, save_tables, written
 from tillwork import RUSSIAN, Database
 from tillwork.jobs import equivalent_sql
-from tillwork.plans.fraud.messages import recover_attempts
+from tillwork.plans.fraud.messages import recover_audit_log
 from tillwork.plans.listings.bills import bills_by_amount, bills_by_date
 from tillwork.plans.orders.admission import admit_orders
 from tillwork.plans.orders.billing import make_bills
@@ -27,7 +27,8 @@ BILLED = {"guest_orders": [(7, 1, NOON, 2, "billed")], "bills": [(1, 7, Decimal(
 
 def test_a_second_helping_shows_once_but_is_billed(spark):
     db = bistro(spark, orders_details=[(7, 1, 2)] * 2, order_changes=[command(1, "bill")])
-    assert rows_of(open_orders(spark, db)) == [(7, NOON, "Stone Ada May", "10.00 % discount on card silver", "Soup", 2, 180)]
+    label = "10.00 % discount on card silver"
+    assert rows_of(open_orders(spark, db)) == [(7, NOON, "Stone Ada May", label, "Soup", 2, 180)]
     assert rows_of(make_bills(spark, db)) == [(1, 7, "issued", 1, 360, NOON)]
 
 
@@ -86,9 +87,9 @@ def test_sorted_extracts_keep_their_order(spark, awkward_dir, job):
 
 def test_from_edits_to_the_audit_table_and_back(spark, tmp_path):
     log = [command(1, "update", discount=3), command(2, "bill"), command(3, "update", discount=None, status="")]
-    source, out = save_tables(tmp_path / "in", {**BISTRO, "order_changes": [*log, command(4, "update")]}), tmp_path / "out"
-    apply_change_log(spark, source, out)
-    after = Database.from_folders(spark, source, out)
+    source = save_tables(tmp_path / "in", {**BISTRO, "order_changes": [*log, command(4, "update")]})
+    apply_change_log(spark, source, tmp_path / "out")
+    after = Database.from_folders(spark, source, tmp_path / "out")
     assert rows_of(close_orders(spark, after, DAY), "net", "day_revenue") == [(170, 170)]
     assert sorted(rows_of(staff_fraud(spark, after, pending=False), "action_text")) == [
         ('Attempt to change a closed order (7,1,"2024-01-05 12:00:00",,"")',),
@@ -98,12 +99,13 @@ def test_from_edits_to_the_audit_table_and_back(spark, tmp_path):
     # Messages corrupted on purpose for the test.
     corrupt = [None, "Attempt to change a closed order (7,x,,,open)", "Attempt to change a frozen order (7,1,,,open)"]
     messages = after.frauds.union(bistro(spark, frauds=[(9, "till", NOON, text) for text in corrupt]).frauds)
-    recovered = recover_attempts(after, messages, out).orderBy("fraud_id")
+    recovered = recover_audit_log(spark, after.replace(frauds=messages), tmp_path / "parsed").orderBy("fraud_id")
     assert rows_of(recovered, "order_date", "discount", "status", "changed_cols") == [
         (NOON, None, "", "discount,status"),
         (NOON, 3, "billed", ""),
     ]
-    assert {text for (text,) in rows_of(written(spark, out, "unparsed_messages"), "action_text")} == set(corrupt)
+    unparsed = written(spark, tmp_path / "parsed", "unparsed_messages")
+    assert {row.action_text for row in unparsed.collect()} == set(corrupt)
 
 
 def test_views_give_the_reports_and_store_nothing(spark, awkward_dir):
@@ -149,7 +151,8 @@ def test_the_printed_menu_is_in_russian_alphabetical_order(spark, tmp_path):
         meals=[(-index, name, Decimal(1)) for index, name in enumerate(names)],
         menu_level2=[(index, 1, -index, "") for index in range(len(names))],
     )
-    assert rows_of(export_menu_localized(spark, db, tmp_path), "category", "meal_name") == [("", name) for name in names]
-    lines = [line for part in sorted((tmp_path / "menu.csv").glob("*.csv")) for line in part.read_text("utf-8").splitlines()]
+    exported = export_menu_localized(spark, db, tmp_path)
+    assert rows_of(exported, "category", "meal_name") == [("", name) for name in names]
+    lines = "".join(part.read_text("utf-8") for part in sorted(tmp_path.glob("menu.csv/*.csv"))).splitlines()
     assert lines[0] == "Название меню,Категория,Название блюда,Цена блюда,sort_pos"
     assert (lines[1], lines[-1]) == ('Lunch,"",ежевика,1.00,1', 'Lunch,"",,1.00,7')

@@ -82,8 +82,8 @@ def _multiply(batches: Batches) -> Batches:
         holders = np.split(baskets.value_parent_indices().to_numpy()[by_item], starts[1:])
         for item, holding in zip(items, holders):
             others, counts = (column.to_numpy() for column in baskets.take(holding).flatten().value_counts().flatten())
-            upper = others >= item
-            yield pa.record_batch({"item_a": np.full(upper.sum(), item), "item_b": others[upper], "shared": counts[upper]})
+            row = pa.record_batch({"item_a": np.full_like(others, item), "item_b": others, "shared": counts})
+            yield row.filter(others >= item)
 
 
 def _chunks(batches: Batches) -> Iterator[pa.ListArray]:

@@ -19,21 +19,20 @@ def lookup(
     compared in a form that is tagged for this table, which no neighbour partitions by.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    aliases = [f"_lookup_{key}" for key in keys]
     types = dict(table.dtypes)
     tag = crc32(f"{how} {list(types)}".encode())
-    if not match_nulls:
-        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
 
-    def same(key: str) -> str:
-        left, right = f"`{key}`", f"`{aliases[key]}`"
-        if types[key] == "bigint" and not match_nulls:
+    def tagged(names: Sequence[str]) -> str:
+        if [types[key] for key in keys] == ["bigint"] and not match_nulls:
             # Staying a single bigint keeps Spark's fastest hash table.
-            return f"({left} ^ {tag}) = ({right} ^ {tag})"
-        return f"{left} <=> {right} AND nvl2({left}, {tag}, 0) = nvl2({right}, {tag}, 0)"
+            return f"(`{names[0]}` ^ {tag})"
+        return f"struct({', '.join(f'`{name}` AS `{key}`' for name, key in zip(names, keys))}, {tag})"
 
-    condition = F.expr(" AND ".join(map(same, keys)))
-    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    if not match_nulls:
+        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    renamed = table.withColumnsRenamed(dict(zip(keys, aliases)))
+    return rows.join(renamed, F.expr(f"{tagged(keys)} = {tagged(aliases)}"), how).drop(*aliases)
 
 
 def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:

@@ -31,6 +31,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str, af
         .withColumns({_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         .withColumn("_after", F.lit(after))
     )
+    # One row per slice is collected. The shifts go back as one JSON literal, however many there are.
     slices = placed.groupBy(_SLICE).agg(F.count("*"), F.min("_place")).collect()
     shifts = [0] * (1 + max((row[_SLICE] for row in slices), default=0))
     next_number = 1
@@ -44,11 +45,14 @@ def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str, af
 def range_ends(rows: DataFrame, key: Column, count: int) -> list[int]:
     """The inclusive ends of ``count`` consecutive, similarly full ranges of an integer ``key``.
 
-    There are fewer if the key has fewer values, and none if there are no rows.
+    There are fewer if the key takes too few values, and none if there are no rows.
     """
-    shares = [step / count for step in range(1, count + 1)]
-    cuts, last = rows.agg(F.percentile_approx(key, shares, 1000), F.max(key)).first()
-    return [] if last is None else sorted({cut for cut in cuts[:-1] if cut < last} | {last})
+    shares = [step / (10 * count) for step in range(1, 10 * count)]
+    quantiles, last = rows.agg(F.percentile_approx(key, shares, 1000), F.max(key)).first()
+    if last is None:
+        return []
+    cuts = sorted({cut for cut in quantiles if cut < last} | {last})
+    return sorted({cuts[(len(cuts) * step - 1) // count] for step in range(1, count + 1)})
 
 
 class Fold(NamedTuple):

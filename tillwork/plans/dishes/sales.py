@@ -31,6 +31,7 @@ def top_meals_per_category(spark: SparkSession, source: Source, places: int = 3)
         F.col("month_start").isNotNull() & (F.col("portions") > 0)
     )
     contest = ["month_start", "menu_l1_id", "category"]
+    # A contest has at most one row per dish, and Spark keeps only each task's leaders for the shuffle.
     place = F.rank().over(Window.partitionBy(*contest).orderBy(F.desc("portions")))
     return (
         monthly.join(_listings(db).dropna(subset=["category"]).distinct(), "meal_id")
@@ -50,7 +51,8 @@ def meal_abc_classes(spark: SparkSession, source: Source, a_percent: int = 80, b
     return (
         lookup(sellers, scan.after(levels, better=total("tied")), "gross")
         .withColumn("overall", sellers.agg(F.sum("gross")).scalar())
-        .select("meal_id", "gross", ratio(better, overall).alias("share_before"), abc_class.otherwise("C").alias("abc_class"))
+        .withColumns({"share_before": ratio(better, overall), "abc_class": abc_class.otherwise("C")})
+        .select("meal_id", "gross", "share_before", "abc_class")
     )
 
 

@@ -27,7 +27,7 @@ def approx_orders_per_meal(
         .groupBy("meal_id", "month_start")
         .agg(F.hll_sketch_agg("order_id", precision).alias("sketch"), F.count("*").alias("line_count"))
     )
-    monthly = output_folder(spark, out_dir).table("meal_order_sketches").write(sketches)
+    monthly = output_folder(spark, out_dir, approx_orders_per_meal).table("meal_order_sketches").write(sketches)
     overall = monthly.groupBy("meal_id").agg(
         F.hll_union_agg("sketch").alias("sketch"), F.sum("line_count").alias("line_count")
     )

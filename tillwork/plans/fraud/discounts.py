@@ -20,11 +20,12 @@ def discount_raised_before_bill(spark: SparkSession, source: Source, within_minu
     """
     db = open_database(spark, source)
     requests = first_requests(bill_requests(db)).selectExpr("order_id", "seq AS bill_seq", "ts AS bill_ts")
+    change = F.struct("seq", "ts", "actor", F.col("discount").alias("card"), "bill_seq", "bill_ts")
     last_changes = (
         lookup(_card_changes(db), requests, "order_id")
         .where(F.col("seq") < F.col("bill_seq"))
         .groupBy("order_id")
-        .agg(F.max(F.struct("seq", "ts", "actor", F.col("discount").alias("card"), "bill_seq", "bill_ts")).alias("last"))
+        .agg(F.max(change).alias("last"))
         .select("order_id", "last.*")
         .where((to_micros("bill_ts") - to_micros("ts")).between(0, within_minutes * MINUTE))
     )

@@ -1,28 +1,35 @@
 """Reading attempted rows back out of audit text, the only form in which the audit table keeps them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.row_text import text_to_fields
 from tillwork.operators.joins import lookup
 from tillwork.plans.orders.audit_log import audit_text
-from tillwork.sources.database import Database
+from tillwork.sources.database import Database, Source, open_database
 from tillwork.sources.folders import Location
 from tillwork.sources.schema import ORDERS
 from tillwork.sources.scratch import materialize, output_folder
 
 
+def recover_audit_log(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+    """Turn the audit table into typed attempts, with the columns that each one tried to change.
+
+    Writes ``unparsed_messages``.
+    """
+    db = open_database(spark, source)
+    return recover_attempts(db, db.frauds, out_dir)
+
+
 def recover_attempts(db: Database, messages: DataFrame, out_dir: Location | None = None) -> DataFrame:
-    """Replace the ``action_text`` of ``messages``, such as the audit table, by the order row that it holds.
+    """Replace the ``action_text`` of each of ``messages`` by the order row that it holds.
 
     ``changed_cols`` names the fields that differ from the stored order, and is null if there is no such
     order. A message that is not exactly what its recovered row would be logged as is set aside in
     ``unparsed_messages``.
     """
     body = F.substr("action_text", F.lit(len(db.rules.audit_prefix) + 1))
-    typed = {
-        name: F.col("fields")[index].try_cast(data_type) for index, (name, data_type) in enumerate(ORDERS.columns.items())
-    }
+    typed = {name: F.col("fields")[index].try_cast(ORDERS.columns[name]) for index, name in enumerate(ORDERS.columns)}
     recovered = materialize(
         messages.withColumn("fields", text_to_fields(body, len(typed)))
         .withColumns(typed)
@@ -30,7 +37,7 @@ def recover_attempts(db: Database, messages: DataFrame, out_dir: Location | None
         .drop("fields")
     )
     unparsed = recovered.where(~F.col("parses")).select(*messages.columns)
-    output_folder(db.spark, out_dir).table("unparsed_messages").write(unparsed)
+    output_folder(db.spark, out_dir, recover_attempts).table("unparsed_messages").write(unparsed)
 
     def if_changed(name: str) -> Column:
         return F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name)

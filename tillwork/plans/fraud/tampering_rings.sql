@@ -1,5 +1,8 @@
 WITH RECURSIVE links AS (
-    SELECT actor, stored_waiter AS waiter FROM ${edits_of_billed_orders} GROUP BY ALL HAVING count(DISTINCT order_id) > 1
+    SELECT actor, stored_waiter AS waiter
+    FROM ${edits_of_billed_orders}
+    GROUP BY ALL
+    HAVING count(DISTINCT order_id) > 1
 ), reached (waiter, actor) AS (
     SELECT waiter, actor FROM links
     UNION

@@ -94,7 +94,8 @@ def restrict_referenced(spark: SparkSession, source: Source) -> DataFrame:
 
     def counts_for(parent: Table) -> DataFrame:
         children = union_all(db[key.child].select(key.column).toDF("id") for key in holding if key.parent is parent)
-        return child_counts(db[parent].select(parent.key), children).select(F.lit(parent.name).alias("parent_table"), "*")
+        counts = child_counts(db[parent].select(parent.key), children)
+        return counts.select(F.lit(parent.name).alias("parent_table"), "*")
 
     parents = dict.fromkeys(key.parent for key in holding)
     return union_all(map(counts_for, parents)).withColumn("allowed", F.col("reference_count") == 0)

@@ -53,9 +53,7 @@ def orders_by_report(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(db.orders, reports, "status", "left").groupBy("report").agg(F.count("*").alias("order_count"))
 
 
-def open_order_snapshot(
-    spark: SparkSession, source: Source, as_of: datetime = datetime(2024, 5, 1)
-) -> DataFrame:
+def open_order_snapshot(spark: SparkSession, source: Source, as_of: datetime = datetime(2024, 5, 1)) -> DataFrame:
     """The open orders, all stamped with one wall-clock time, and how long each has been open by then."""
     db = open_database(spark, source)
     return (
@@ -95,7 +93,7 @@ def orders_with_waiter_revenue(spark: SparkSession, source: Source) -> DataFrame
 def pending_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The feed's new orders with their defaults filled in, before any check."""
     db = open_database(spark, source)
-    return with_defaults(db, read_commands(db, "insert")).select("seq", *EDITABLE)
+    return with_defaults(db, read_commands(db, "insert")).select("seq", *EDITABLE).distinct()
 
 
 def orders_after_admission(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,31 +7,39 @@ from pyspark.sql import functions as F
 
 from tillwork.operators.joins import union_all
 from tillwork.sources.database import Database, Source, open_database
-from tillwork.sources.folders import Location
+from tillwork.sources.folders import Folder, Location
 from tillwork.sources.schema import FRAUDS, STORED_TABLES, Table
 from tillwork.sources.scratch import output_folder
 
 _TABLES = (*STORED_TABLES, FRAUDS)
 
 
+def create_tables(db: Database, out: Folder, namespace: str) -> list[str]:
+    """Write into ``out``, and enter into ``namespace``, the tables that it lacks. Returns their names."""
+    catalog = db.spark.catalog
+    location = out.path.replace("\\", "\\\\").replace("'", "\\'")
+    db.spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'", args={"name": namespace})
+    missing = [table for table in _TABLES if not catalog.tableExists(f"{namespace}.{table.name}")]
+    written = out.write_tables({table.name: db[table] for table in missing})
+    for name, rows in written.items():
+        catalog.createTable(f"{namespace}.{name}", out.table(name).path, "parquet", rows.schema)
+    return list(written)
+
+
 def create_database(
     spark: SparkSession, source: Source, out_dir: Location | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Copy the ten stored tables and an audit table into one namespace, leaving existing tables alone.
 
-    Running it again creates only what is missing. Without a ``namespace``, one is named after the
-    output folder. Returns the rows and nulls in every column of the created tables.
+    The set-up runs a second time to confirm that nothing is left to create. Without a ``namespace``, one
+    is named after the output folder. Returns the rows and nulls in every column of the tables.
     """
     db = open_database(spark, source)
-    out = output_folder(spark, out_dir)
+    out = output_folder(spark, out_dir, create_database).absolute()
     namespace = namespace or f"dining_{uuid5(NAMESPACE_URL, out.path).hex}"
-    location = out.path.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'", args={"name": namespace})
-
-    missing = [table for table in _TABLES if not spark.catalog.tableExists(f"{namespace}.{table.name}")]
-    for name, rows in out.write_tables({table.name: db[table] for table in missing}).items():
-        spark.catalog.createTable(f"{namespace}.{name}", out.table(name).path, "parquet", rows.schema)
-
+    create_tables(db, out, namespace)
+    if lost := create_tables(db, out, namespace):
+        raise RuntimeError(f"the catalog did not keep {', '.join(lost)}")
     created = Database.from_catalog(spark, namespace)
     return union_all(_profile(table, created[table]) for table in _TABLES)
 

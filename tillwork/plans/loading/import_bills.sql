@@ -1,5 +1,6 @@
 SELECT b.*,
-       CASE WHEN b.order_id IS NULL THEN 'none' WHEN o.status = 'billed' THEN 'audited' ELSE 'closed' END AS order_effect
+       CASE WHEN b.order_id IS NULL THEN 'none'
+            WHEN o.status = 'billed' THEN 'audited' ELSE 'closed' END AS order_effect
 FROM (
     SELECT row_no,
            CAST(max(content) FILTER (column_name = 'order_id') AS BIGINT) AS order_id,

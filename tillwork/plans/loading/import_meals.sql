@@ -13,7 +13,8 @@ WITH judged AS (
 SELECT row_no, verdict,
        CASE WHEN verdict = 'accepted' THEN coalesce(
            given_id,
-           (SELECT coalesce(max(meal_id), 0) FROM ids) + row_number() OVER (PARTITION BY verdict, given_id ORDER BY row_no)
+           (SELECT coalesce(max(meal_id), 0) FROM ids)
+           + row_number() OVER (PARTITION BY verdict, given_id ORDER BY row_no)
        ) END AS meal_id,
        meal_name, meal_cost
 FROM judged

@@ -17,7 +17,8 @@ def import_time_sheet(spark: SparkSession, source: Source, out_dir: Location | N
 
     Returns each row's verdict, with the converted shift if it was accepted.
     """
-    return _import_with_verdicts(open_database(spark, source), TIME_SHEET, output_folder(spark, out_dir))
+    db, out = open_database(spark, source), output_folder(spark, out_dir, import_time_sheet)
+    return _import_with_verdicts(db, TIME_SHEET, out)
 
 
 def import_meals(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
@@ -25,7 +26,8 @@ def import_meals(spark: SparkSession, source: Source, out_dir: Location | None =
 
     Returns each row's verdict, with the stored dish if it was accepted.
     """
-    return _import_with_verdicts(open_database(spark, source), MEALS, output_folder(spark, out_dir))
+    db, out = open_database(spark, source), output_folder(spark, out_dir, import_meals)
+    return _import_with_verdicts(db, MEALS, out)
 
 
 def import_order_lines(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
@@ -33,7 +35,7 @@ def import_order_lines(spark: SparkSession, source: Source, out_dir: Location |
 
     Returns, for each order that received a line, what was added and what it holds now.
     """
-    db, out = open_database(spark, source), output_folder(spark, out_dir)
+    db, out = open_database(spark, source), output_folder(spark, out_dir, import_order_lines)
     _, accepted = _import(db, LINES, out)
     added = accepted.groupBy("order_id").agg(F.count("*").alias("lines_added"))
     return (
@@ -53,7 +55,7 @@ def import_bills(spark: SparkSession, source: Source, out_dir: Location | None =
     Also writes ``guest_orders`` and ``frauds``. Returns the accepted bills and their effect on the order.
     """
     db = open_database(spark, source)
-    _, accepted = _import(db, BILLS, output_folder(spark, out_dir))
+    _, accepted = _import(db, BILLS, output_folder(spark, out_dir, import_bills))
     effect = F.when(F.col("order_id").isNull(), "none").when(db.rules.is_billed(), "audited").otherwise("closed")
     return lookup(accepted, db.orders.select("order_id", "status"), "order_id", "left").select(
         "row_no", "order_id", "paid_amount", "date_paid", effect.alias("order_effect")

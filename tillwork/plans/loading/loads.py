@@ -43,7 +43,7 @@ def load_staged_rows(spark: SparkSession, source: Source, out_dir: Location | No
     order. Writes the ten tables, ``frauds`` and ``quarantine``. Returns each row's verdict.
     """
     db = open_database(spark, source)
-    judged, _ = load_rows(db, db.staged_rows, STORED_TABLES, output_folder(spark, out_dir))
+    judged, _ = load_rows(db, db.staged_rows, STORED_TABLES, output_folder(spark, out_dir, load_staged_rows))
     return judged.select("row_no", "target_table", "verdict")
 
 
@@ -62,7 +62,7 @@ def load_batches_all_or_nothing(spark: SparkSession, source: Source, out_dir: Lo
     committed = lookup(checked, refusals, "batch_id", "left_anti").where(F.col("fault").isNull())
     accepted = _with_keys(db, committed, STORED_TABLES, ["batch_id", "row_no"])
     refused = lookup(checked.select(*STAGED_ROWS.columns), refusals, "batch_id")
-    output_folder(spark, out_dir).write_tables(
+    output_folder(spark, out_dir, load_batches_all_or_nothing).write_tables(
         {**_tables_after(db, accepted, STORED_TABLES), "refused_batches": refused}
     )
 
@@ -88,11 +88,8 @@ def _faulty_rows(db: Database, checked: DataFrame) -> DataFrame:
     repeats = lookup(claims, batch_claims, ["batch_id", "claim"]).where(
         F.col("stored") | (F.col("row_no") > F.col("first_in_batch"))
     )
-    hopeless = materialize(
-        union_all(rows.select("batch_id", "row_no") for rows in (checked.where(F.col("fault") != "wrong_role"), repeats))
-        .groupBy("batch_id")
-        .agg(F.min("row_no").alias("row_no"))
-    )
+    unsound = union_all([checked.where(F.col("fault") != "wrong_role"), repeats])
+    hopeless = materialize(unsound.groupBy("batch_id").agg(F.min("row_no").alias("row_no")))
 
     contenders = lookup(batch_claims, hopeless, "batch_id", "left_anti").withColumnRenamed("batch_id", "claimant")
     too_late = lookup(claims, granted_claims(contenders), "claim").where(F.col("claimant") < F.col("batch_id"))

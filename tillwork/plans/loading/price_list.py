@@ -21,8 +21,8 @@ def upsert_price_list(spark: SparkSession, source: Source, out_dir: Location | N
     db = open_database(spark, source)
     listed = materialize(
         well_formed_rows(db, [MEALS])
-        .select("row_no", literal("meal_name").alias("meal_name"), read_literal(literal("meal_cost"), PRICE).alias("price"))
-        .dropna()
+        .withColumns({"meal_name": literal("meal_name"), "price": read_literal(literal("meal_cost"), PRICE)})
+        .dropna(subset=["meal_name", "price"])
         .groupBy("meal_name")
         .agg(F.max("row_no").alias("row_no"), F.max_by("price", "row_no").alias("price"))
     )
@@ -38,5 +38,5 @@ def upsert_price_list(spark: SparkSession, source: Source, out_dir: Location | N
         "meal_id", "meal_name", "price AS meal_cost", "'inserted' AS action"
     )
     merged = union_all([repriced, inserted])
-    output_folder(spark, out_dir).table(MEALS.name).write(merged.select(*MEALS.columns))
+    output_folder(spark, out_dir, upsert_price_list).table(MEALS.name).write(merged.select(*MEALS.columns))
     return merged

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.times import day_of
@@ -35,38 +35,38 @@ def forecast_meal_demand(
         .agg(F.sum("qty").alias("actual"))
     )
     weekday = F.pmod("offset", F.lit(7))
+    forecasts = _weekday_forecasts(daily.where(F.col("offset") < 0).withColumn("weekday", weekday))
     return (
         db.meals.select("meal_id", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset"))
-        .withColumn("weekday", weekday)
+        .withColumns({"weekday": weekday, "forecast_day": F.date_add(F.lit(first_day), "offset")})
         .join(daily, ["meal_id", "offset"], "left")
-        .join(_weekday_forecasts(daily.where(F.col("offset") < 0).withColumn("weekday", weekday)), ["meal_id", "weekday"], "left")
+        .join(forecasts, ["meal_id", "weekday"], "left")
         .fillna(0)
-        .select("meal_id", F.date_add(F.lit(first_day), "offset").alias("forecast_day"), "actual", "baseline", "forecast")
+        .select("meal_id", "forecast_day", "actual", "baseline", "forecast")
     )
 
 
 def _weekday_forecasts(history: DataFrame) -> DataFrame:
     """The ``forecast`` and ``baseline`` for all seven weekdays of each dish that has ever sold."""
     weeks_ago = F.floor((-1 - F.col("offset")) / 7)
-    weighted = F.col("actual") * F.pow(F.lit(_WEEKLY_DECAY), weeks_ago)
-    last_week = F.when(weeks_ago == 0, F.col("actual")).otherwise(0)
-
-    def by_weekday(value):
-        return F.array(*(F.sum(F.when(F.col("weekday") == day, value).otherwise(0)) for day in range(7)))
-
+    # Decimal weights add up the same in any order, which makes the forecast repeatable to the last digit.
+    weighted = F.col("actual") * F.pow(F.lit(_WEEKLY_DECAY), weeks_ago).cast("decimal(7,6)")
+    pattern = _by_weekday(weighted).cast("array<double>")
+    demand = [F.sum(weighted).cast("double").alias("sold"), pattern.alias("pattern")]
     weeks = (1 - F.pow(F.lit(_WEEKLY_DECAY), F.max(weeks_ago) + 1)) / (1 - _WEEKLY_DECAY)
-    chain = history.agg(F.struct(by_weekday(weighted).alias("pattern"), F.sum(weighted).alias("sold"), weeks.alias("weeks")))
-    chain_share = F.try_divide(F.col("chain.pattern")[F.col("weekday")], "chain.sold")
-    share = (F.col("sold_on_day") + _PATTERN_PORTIONS * chain_share) / (F.col("sold") + _PATTERN_PORTIONS)
+
+    weekday, sold = F.col("weekday"), F.col("sold")
+    chain_share = F.try_divide(F.col("chain.pattern")[weekday], "chain.sold")
+    share = (F.col("pattern")[weekday] + _PATTERN_PORTIONS * chain_share) / (sold + _PATTERN_PORTIONS)
     return (
         history.groupBy("meal_id")
-        .agg(by_weekday(weighted).alias("pattern"), F.sum(weighted).alias("sold"), by_weekday(last_week).alias("last_week"))
-        .select("*", F.posexplode("pattern").alias("weekday", "sold_on_day"))
-        .withColumn("chain", chain.scalar())
-        .select(
-            "meal_id",
-            "weekday",
-            F.col("last_week")[F.col("weekday")].alias("baseline"),
-            (F.col("sold") / F.col("chain.weeks") * share).alias("forecast"),
-        )
+        .agg(*demand, _by_weekday(F.when(weeks_ago == 0, F.col("actual")).otherwise(0)).alias("last_week"))
+        .select("*", F.posexplode("last_week").alias("weekday", "baseline"))
+        .withColumn("chain", history.agg(F.struct(*demand, weeks.alias("weeks"))).scalar())
+        .select("meal_id", "weekday", "baseline", (sold / F.col("chain.weeks") * share).alias("forecast"))
     )
+
+
+def _by_weekday(value: Column) -> Column:
+    """The seven sums of ``value``, as an array."""
+    return F.array(*(F.sum(F.when(F.col("weekday") == day, value).otherwise(0)) for day in range(7)))

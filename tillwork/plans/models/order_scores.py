@@ -93,9 +93,8 @@ def _with_traits(db: Database, orders: DataFrame, cutoff: date) -> DataFrame:
     return (
         orders.join(sizes, "order_id", "left")
         .fillna(0, ["lines", "portions"])
-        .withColumns(
-            {"hour": F.hour("order_date"), "weekday": iso_weekday("order_date"), "is_past": day_of("order_date") < cutoff}
-        )
+        .withColumns({"hour": F.hour("order_date"), "weekday": iso_weekday("order_date")})
+        .withColumn("is_past", day_of("order_date") < cutoff)
     )
 
 

@@ -53,10 +53,10 @@ def suggest(
     ``history`` holds past baskets. Every dish is a candidate. Up to ``broadcast_limit``
     dishes the votes are broadcast as a matrix, and beyond that they are joined, with the same result.
     """
-    both_ways = F.expr("stack(2, item_a, item_b, baskets_a, item_b, item_a, baskets_b)").alias("voter", "item", "baskets")
+    both_ways = F.expr("stack(2, item_a, item_b, baskets_a, item_b, item_a, baskets_b)")
     votes = (
         shared_baskets(history)
-        .select("shared", both_ways)
+        .select("shared", both_ways.alias("voter", "item", "baskets"))
         .selectExpr("voter", "item", f"shared * 1000000 DIV (baskets + {_PRIOR_BASKETS}) AS votes")
     )
     seen = history.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
@@ -66,7 +66,9 @@ def suggest(
 
 
 def _score_by_matrix(baskets: DataFrame, votes: DataFrame, dishes: DataFrame, count: int) -> DataFrame:
-    ids = np.array([dish.item for dish in sorted(dishes.collect(), key=lambda dish: (-dish.baskets, dish.item))], np.int64)
+    """Collect the votes, whose number the caller has bounded, and sum their rows for each basket."""
+    commonest_first = sorted(dishes.collect(), key=lambda dish: (-dish.baskets, dish.item))
+    ids = np.array([dish.item for dish in commonest_first], np.int64)
     by_id = np.argsort(ids)
 
     def places_of(items: np.ndarray) -> np.ndarray:
@@ -78,6 +80,7 @@ def _score_by_matrix(baskets: DataFrame, votes: DataFrame, dishes: DataFrame, co
     shared_matrix = baskets.sparkSession.sparkContext.broadcast(matrix)
 
     def best_for(held: np.ndarray) -> np.ndarray:
+        # One number sorts by votes and then by place, and leaves the place as its remainder.
         penalty = np.arange(len(ids)) - shared_matrix.value[held].sum(axis=0, dtype=np.int64) * len(ids)
         candidates = np.delete(penalty, held)
         best = np.partition(candidates, count)[:count] if len(candidates) > count else candidates

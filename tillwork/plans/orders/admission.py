@@ -40,7 +40,7 @@ def judge_new_orders(db: Database, inserts: DataFrame) -> DataFrame:
 
 def numbered_new_orders(db: Database) -> DataFrame:
     """The feed's inserts, judged and numbered in ``seq`` order. A rejected order uses up its id too."""
-    judged = judge_new_orders(db, read_commands(db, "insert"))
+    judged = judge_new_orders(db, read_commands(db, "insert")).distinct()
     numbered = number_rows(judged, ["seq"], "order_id", highest_key(db.orders, "order_id"))
     return numbered.select("seq", *ORDERS.columns, "outcome")
 
@@ -52,7 +52,7 @@ def admit_orders(spark: SparkSession, source: Source, out_dir: Location | None =
     """
     db = open_database(spark, source)
     judged = numbered_new_orders(db)
-    output_folder(spark, out_dir).write_tables(
+    output_folder(spark, out_dir, admit_orders).write_tables(
         {
             "guest_orders": append_rows(db.orders, with_outcome(judged, "admitted")),
             "rejected_orders": judged.where(F.col("outcome") != "admitted"),

@@ -1,12 +1,13 @@
 """Issuing bills. An order gets one bill, which stores its net total and freezes it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.joins import lookup
 from tillwork.operators.mutations import append_rows
 from tillwork.operators.ordering import highest_key, number_rows
 from tillwork.plans.orders.audit_log import frauds_after
+from tillwork.plans.orders.commands import with_has_bill
 from tillwork.plans.orders.pricing import lines_of, price_orders
 from tillwork.plans.staff.directory import employee_names
 from tillwork.sources.database import Database, Source, open_database
@@ -27,11 +28,14 @@ def first_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def orders_due(db: Database, requests: DataFrame) -> DataFrame:
-    """The stored orders that are requested and have no bill yet, each with its first request."""
-    return first_requests(requests).join(db.bills.select("order_id").distinct(), "order_id", "left_anti").join(
-        db.orders, "order_id"
-    )
+def requested_orders(db: Database, requests: DataFrame) -> DataFrame:
+    """The stored orders that ``requests`` name, each with its first request and ``has_bill``, computed once."""
+    return materialize(with_has_bill(db, first_requests(requests).join(db.orders, "order_id")))
+
+
+def orders_due(requested: DataFrame) -> DataFrame:
+    """The requested orders that get a bill: those with none yet, whatever their status."""
+    return requested.where(~F.col("has_bill"))
 
 
 def issue_bills(db: Database, due: DataFrame) -> DataFrame:
@@ -43,9 +47,9 @@ def issue_bills(db: Database, due: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(db: Database, requests: DataFrame, issued: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, requested: DataFrame, issued: DataFrame) -> DataFrame:
     """Each request once, with its outcome (``no_order``, ``duplicate`` or ``issued``) and its bill, if any."""
-    answers = db.orders.select("order_id", F.lit(True).alias("stored")).join(
+    answers = requested.select("order_id", F.lit(True).alias("stored")).join(
         issued.withColumnRenamed("seq", "issued_seq"), "order_id", "left"
     )
     is_issued = F.col("seq") == F.col("issued_seq")
@@ -72,9 +76,9 @@ def closing_effects(db: Database, new_bills: DataFrame) -> DataFrame:
     )
 
 
-def bills_by_waiter(db: Database, bills: DataFrame, *carried: Column | str) -> DataFrame:
-    """The bills of stored orders, each with its order's ``waiter`` and any other ``carried`` order columns."""
-    return lookup(bills, db.orders.select("order_id", "waiter", *carried), "order_id")
+def bills_by_waiter(db: Database, bills: DataFrame) -> DataFrame:
+    """The bills of stored orders, each with its order's ``waiter``."""
+    return lookup(bills, db.orders.select("order_id", "waiter"), "order_id")
 
 
 def make_bills(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
@@ -85,9 +89,10 @@ def make_bills(spark: SparkSession, source: Source, out_dir: Location | None = N
     """
     db = open_database(spark, source)
     requests = bill_requests(db)
-    answered = materialize(answer_requests(db, requests, issue_bills(db, orders_due(db, requests))))
+    requested = requested_orders(db, requests)
+    answered = materialize(answer_requests(requests, requested, issue_bills(db, orders_due(requested))))
     is_issued = F.col("outcome") == "issued"
-    output_folder(spark, out_dir).write_tables(
+    output_folder(spark, out_dir, make_bills).write_tables(
         {
             "bills": append_rows(db.bills, answered.where(is_issued)),
             "rejected_requests": answered.where(~is_issued).select("seq", "order_id", "outcome"),
@@ -102,9 +107,9 @@ def close_billed_orders(spark: SparkSession, source: Source, out_dir: Location |
     Writes ``guest_orders`` and ``frauds``. Returns every order with the effect on it.
     """
     db = open_database(spark, source)
-    due = materialize(orders_due(db, bill_requests(db)))
+    due = orders_due(requested_orders(db, bill_requests(db)))
     effects = closing_effects(db, due.select("order_id", "actor", "ts"))
-    output_folder(spark, out_dir).write_tables(
+    output_folder(spark, out_dir, close_billed_orders).write_tables(
         {
             "guest_orders": effects.select(*ORDERS.columns),
             "frauds": lambda: frauds_after(db, due.where(db.rules.is_billed())),
@@ -119,8 +124,8 @@ def bill_and_rate_staff(spark: SparkSession, source: Source, out_dir: Location |
     Writes ``bills``, ``guest_orders`` and ``frauds``, and reports from the written tables.
     """
     db = open_database(spark, source)
-    due = materialize(orders_due(db, bill_requests(db)))
-    written = output_folder(spark, out_dir).write_tables(
+    due = orders_due(requested_orders(db, bill_requests(db)))
+    written = output_folder(spark, out_dir, bill_and_rate_staff).write_tables(
         {
             "bills": lambda: append_rows(db.bills, issue_bills(db, due)),
             "guest_orders": closing_effects(db, due.select("order_id")).select(*ORDERS.columns),

@@ -1,5 +1,6 @@
 SELECT seq, order_id, outcome,
-       if(outcome = 'deleted', (SELECT count(*) FROM orders_details l WHERE l.order_id = j.order_id), 0) AS lines_removed
+       if(outcome = 'deleted', (SELECT count(*) FROM orders_details l WHERE l.order_id = j.order_id), 0)
+           AS lines_removed
 FROM (
     SELECT seq, order_id,
            CASE WHEN NOT EXISTS (SELECT 1 FROM guest_orders o WHERE o.order_id = c.order_id) THEN 'no_order'

@@ -23,7 +23,7 @@ def cascade_delete(spark: SparkSession, source: Source, out_dir: Location | None
     requested = commands.groupBy("order_id").agg(F.min("seq").alias("first_seq"))
     targets = materialize(with_has_bill(db, requested.join(db.orders, "order_id", "left_semi")))
     deleted = targets.where(~F.col("has_bill"))
-    output_folder(spark, out_dir).write_tables(
+    output_folder(spark, out_dir, cascade_delete).write_tables(
         {
             "guest_orders": delete_keys(db.orders, deleted, "order_id"),
             "orders_details": delete_keys(db.lines, deleted, "order_id"),
@@ -66,7 +66,7 @@ def cascade_rekey(spark: SparkSession, source: Source, out_dir: Location | None
         .select("order_id", "new_order_id")
     )
     attempts = targets.where(F.col("obstacle") == "blocked").withColumn("order_id", F.col("new_order_id"))
-    output_folder(spark, out_dir).write_tables(
+    output_folder(spark, out_dir, cascade_rekey).write_tables(
         {
             "frauds": lambda: frauds_after(db, attempts),
             "guest_orders": change_keys(db.orders, moves, "order_id"),

@@ -38,7 +38,7 @@ def apply_change_log(spark: SparkSession, source: Source, out_dir: Location | No
     """
     db = open_database(spark, source)
     judged = materialize(judged_log(db))
-    out = output_folder(spark, out_dir)
+    out = output_folder(spark, out_dir, apply_change_log)
     orders = out.table("guest_orders").write(orders_after(db.orders, judged))
     written = out.write_tables(
         {
@@ -58,7 +58,7 @@ def bills_from_change_log(spark: SparkSession, source: Source, out_dir: Location
     db = open_database(spark, source)
     judged = materialize(judged_log(db))
     issued = materialize(bills_issued_by(db, judged, orders_after(db.orders, judged)))
-    output_folder(spark, out_dir).table("bills").write(append_rows(db.bills, issued))
+    output_folder(spark, out_dir, bills_from_change_log).table("bills").write(append_rows(db.bills, issued))
     return issued.drop("bill_id")
 
 
@@ -70,8 +70,8 @@ def apply_changes_in_increments(
     Each run starts from the last state under ``order_state`` and skips what that includes, so the job
     resumes after a stop and picks up a log that has grown. Returns the current orders with ``has_bill``.
     """
-    db = open_database(spark, source)
-    state = Snapshots(output_folder(spark, out_dir) / "order_state", with_has_bill(db, db.orders))
+    db, out = open_database(spark, source), output_folder(spark, out_dir, apply_changes_in_increments)
+    state = Snapshots(out / "order_state", initial=with_has_bill(db, db.orders))
     log = db.changes.where(F.col("op").isin("update", "bill"))
 
     def merge(orders: DataFrame, changes: DataFrame) -> DataFrame:

@@ -44,8 +44,8 @@ def decode_commands(db: Database, changes: DataFrame) -> DataFrame:
 
 
 def read_commands(db: Database, *ops: str) -> DataFrame:
-    """The decoded commands of the given kinds, each once however often the feed delivered it."""
-    return decode_commands(db, db.changes.where(F.col("op").isin(*ops))).distinct()
+    """The feed's decoded commands of the given kinds, each as often as it was delivered."""
+    return decode_commands(db, db.changes.where(F.col("op").isin(*ops)))
 
 
 def with_validity(db: Database, commands: DataFrame) -> DataFrame:
@@ -75,17 +75,18 @@ def judge_commands(db: Database, commands: DataFrame, standing: DataFrame) -> Da
       frozen without one, and otherwise ``issued``, which freezes it.
     * An edit is ``blocked`` if the order is frozen, even one that is invalid or would change nothing.
       Otherwise it is ``invalid`` or ``applied``.
+
+    Copies of a command all get the same outcome.
     """
     seq, is_bill = F.col("seq"), F.col("op") == "bill"
     checked = with_validity(db, commands)
     turning_points = (
-        checked.where(db.rules.is_billed())
-        .groupBy("order_id")
+        checked.groupBy("order_id")
         .agg(
             F.min(F.when(is_bill, seq)).alias("first_request"),
-            F.min(F.when(~is_bill & F.col("valid"), seq)).alias("closed_by_hand"),
+            F.min(F.when(~is_bill & F.col("valid") & db.rules.is_billed(), seq)).alias("closed_by_hand"),
         )
-        .join(standing, "order_id", "right")
+        .join(standing, "order_id")
         .select(
             "order_id", "frozen", "closed_by_hand", F.when(~F.col("has_bill"), F.col("first_request")).alias("issued")
         )
@@ -104,14 +105,15 @@ def judge_commands(db: Database, commands: DataFrame, standing: DataFrame) -> Da
 
 
 def judged_edits(db: Database) -> DataFrame:
-    """The feed's edits with their outcomes, leaving bill requests aside."""
+    """Each of the feed's edits once, with its outcome, leaving bill requests aside."""
     standing = standing_of(db, db.orders.withColumn("has_bill", F.lit(False)))
-    return judge_commands(db, read_commands(db, "update"), standing)
+    return judge_commands(db, read_commands(db, "update"), standing).distinct()
 
 
 def judged_log(db: Database) -> DataFrame:
-    """The feed's edits and bill requests with their outcomes."""
-    return judge_commands(db, read_commands(db, "update", "bill"), standing_of(db, with_has_bill(db, db.orders)))
+    """Each of the feed's edits and bill requests once, with its outcome."""
+    standing = standing_of(db, with_has_bill(db, db.orders))
+    return judge_commands(db, read_commands(db, "update", "bill"), standing).distinct()
 
 
 def with_outcome(judged: DataFrame, *outcomes: str) -> DataFrame:

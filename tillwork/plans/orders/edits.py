@@ -8,9 +8,9 @@ from tillwork.plans.orders.audit_log import frauds_after
 from tillwork.plans.orders.commands import (
     EDITABLE,
     audited_attempts,
-    decode_commands,
     judged_edits,
     orders_after,
+    read_commands,
     with_outcome,
 )
 from tillwork.sources.database import Source, open_database
@@ -24,13 +24,10 @@ def keyed_update(spark: SparkSession, source: Source, out_dir: Location | None =
     Writes ``guest_orders``. Returns the merged orders and whether each one ``changed``.
     """
     db = open_database(spark, source)
-    corrections = decode_commands(db, db.changes.where(F.col("op") == "update"))
-    merged = update_by_key(db.orders, corrections, "order_id", EDITABLE)
-    written = output_folder(spark, out_dir).table("guest_orders").write(merged)
-    stored = db.orders.select("order_id", F.struct(*EDITABLE).alias("stored"))
-    return written.join(stored, "order_id").select(
-        *written.columns, (F.struct(*EDITABLE) != F.col("stored")).alias("changed")
-    )
+    values = F.struct(*EDITABLE)
+    merged = update_by_key(db.orders.withColumn("stored", values), read_commands(db, "update"), "order_id", EDITABLE)
+    output_folder(spark, out_dir, keyed_update).table("guest_orders").write(merged.drop("stored"))
+    return merged.withColumn("changed", values != F.col("stored")).drop("stored")
 
 
 def guard_updates(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
@@ -40,7 +37,7 @@ def guard_updates(spark: SparkSession, source: Source, out_dir: Location | None
     """
     db = open_database(spark, source)
     judged = materialize(judged_edits(db))
-    written = output_folder(spark, out_dir).write_tables(
+    written = output_folder(spark, out_dir, guard_updates).write_tables(
         {
             "guest_orders": orders_after(db.orders, judged),
             "refused_updates": with_outcome(judged, "blocked", "invalid").drop("op", "new_order_id"),
@@ -59,4 +56,4 @@ def audit_blocked(spark: SparkSession, source: Source, out_dir: Location | None
     db = open_database(spark, source)
     judged = materialize(judged_edits(db))
     attempts = audited_attempts(judged, orders_after(db.orders, judged))
-    return output_folder(spark, out_dir).table("frauds").write(frauds_after(db, attempts))
+    return output_folder(spark, out_dir, audit_blocked).table("frauds").write(frauds_after(db, attempts))

@@ -51,7 +51,7 @@ def replay_all_commands(spark: SparkSession, source: Source, out_dir: Location |
     orders with the id each began under, its lines, its bills and the audited attempts on it.
     """
     db = open_database(spark, source)
-    commands = materialize(read_commands(db, "update", "bill", "delete", "rekey"))
+    commands = materialize(read_commands(db, "update", "bill", "delete", "rekey").distinct())
     inserts, succeeded = _settle_ids(db, commands, numbered_new_orders(db))
     born = with_outcome(inserts, "admitted")
     moves = materialize(final_ids(succeeded).select("order_id", "final_id"))
@@ -74,7 +74,7 @@ def replay_all_commands(spark: SparkSession, source: Source, out_dir: Location |
         "order_id", F.when(F.col("op") == "rekey", F.col("new_order_id")).otherwise(F.col("named_id"))
     )
 
-    output_folder(spark, out_dir).write_tables(
+    output_folder(spark, out_dir, replay_all_commands).write_tables(
         {
             "frauds": lambda: frauds_after(db, attempts),
             "guest_orders": _relocate(orders, moves, deleted),

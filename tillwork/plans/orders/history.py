@@ -32,7 +32,7 @@ def order_version_history(spark: SparkSession, source: Source, out_dir: Location
     )
     first_changes = changes.groupBy("order_id").agg(F.min("seq").alias("to_seq"))
     stored = db.orders.join(first_changes, "order_id", "left").withColumn("version_no", F.lit(0))
-    return output_folder(spark, out_dir).table("order_history").write(union_all([later, stored]))
+    return output_folder(spark, out_dir, order_version_history).table("order_history").write(union_all([later, stored]))
 
 
 def versions_at(history: DataFrame, seq: int) -> DataFrame:

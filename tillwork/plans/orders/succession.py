@@ -85,7 +85,7 @@ def rekey_orders_in_sequence(spark: SparkSession, source: Source, out_dir: Locat
     db = open_database(spark, source)
     moved = materialize(final_ids(settle_steps(db, renumbering_steps(db))))
     mapping = moved.select("order_id", "final_id")
-    output_folder(spark, out_dir).write_tables(
+    output_folder(spark, out_dir, rekey_orders_in_sequence).write_tables(
         {
             "guest_orders": change_keys(db.orders, mapping, "order_id"),
             "orders_details": change_keys(db.lines, mapping, "order_id"),

@@ -57,6 +57,6 @@ def close_orders_backfill(
 
     Returns the whole archive.
     """
-    archive = ClosingArchive(output_folder(spark, out_dir) / "closing_reports")
+    archive = ClosingArchive(output_folder(spark, out_dir, close_orders_backfill) / "closing_reports")
     archive.rebuild(open_database(spark, source), day)
     return archive.read()

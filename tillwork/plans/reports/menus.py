@@ -13,10 +13,10 @@ from tillwork.sources.folders import Location
 from tillwork.sources.scratch import output_folder
 
 
-def menu(spark: SparkSession, source: Source, collation: str | None = None) -> DataFrame:
+def menu(spark: SparkSession, source: Source, collation: str = "UTF8_BINARY") -> DataFrame:
     """Every placed dish with its menu, category and current price, sorted by the three names.
 
-    Names sort by code point, or under a Spark ``collation`` such as ``ru``, with nulls last. ``sort_pos``
+    Names sort by code point, or under another Spark ``collation`` such as ``ru``, with nulls last. ``sort_pos``
     records the order for consumers that lose it.
     """
     db = open_database(spark, source)
@@ -24,7 +24,7 @@ def menu(spark: SparkSession, source: Source, collation: str | None = None) -> D
     entries = lookup(lookup(placements, db.menus, "menu_l1_id"), db.meals, "meal_id").selectExpr(
         "menu_l1_name AS menu_name", "category", "meal_name", "meal_cost AS price"
     )
-    levels = [F.collate(name, collation) if collation else F.col(name) for name in ("menu_name", "category", "meal_name")]
+    levels = [F.collate(F.col(name), collation) for name in ("menu_name", "category", "meal_name")]
     return with_rank(entries, levels, "sort_pos").orderBy("sort_pos")
 
 
@@ -35,7 +35,7 @@ def export_menu_localized(spark: SparkSession, source: Source, out_dir: Location
     """
     rows = menu(spark, source, collation="ru")
     printed = rows.withColumnsRenamed(RUSSIAN_HEADINGS["menu"])
-    target = output_folder(spark, out_dir) / "menu.csv"
+    target = output_folder(spark, out_dir, export_menu_localized) / "menu.csv"
     write_csv(printed, target)
     return read_csv(target, printed.schema).toDF(*rows.columns).orderBy("sort_pos")
 

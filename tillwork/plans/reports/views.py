@@ -31,11 +31,14 @@ _ORDERS_BY_TITLE = """
 """
 
 
-def register_views(db: Database, day: date, headings: Mapping[str, dict[str, str]] | None = None) -> None:
+def register_views(
+    db: Database, day: date, headings: Mapping[str, dict[str, str]] | None = None, pending: bool = True
+) -> None:
     """Make the tables and the seven reports queryable by name in this session, replacing earlier views.
 
     The views store nothing. ``day`` is the day of ``close_orders``, and ``headings`` renames the columns
-    of each report.
+    of each report. Turn ``pending`` off if the command feed has been applied, so that ``staff_fraud``
+    shows the audit table alone.
     """
     reports = {
         "menu": menu(db.spark, db),
@@ -44,7 +47,7 @@ def register_views(db: Database, day: date, headings: Mapping[str, dict[str, str
         "discounts_view": discounts_view(db.spark, db),
         "employee_sheet": employee_sheet(db.spark, db),
         "staff_rating": staff_rating(db.spark, db),
-        "staff_fraud": fraud_report(with_pending_attempts(db, judged_log(db))),
+        "staff_fraud": fraud_report(with_pending_attempts(db, judged_log(db)) if pending else db.frauds),
     }
     for name, rows in reports.items():
         rows.withColumnsRenamed((headings or {}).get(name, {})).createOrReplaceTempView(name)

@@ -58,10 +58,10 @@ def sample_bills_for_audit(spark: SparkSession, source: Source, interval: int =
     db = open_database(spark, source)
     scan = OrderedScan(["bill_id"])
     bills = scan.slice(db.bills.where(F.col("paid_amount") > 0).select("bill_id", "paid_amount"))
-    reached_after, reached_before = (F.call_function("div", F.col(name), F.lit(interval)) for name in ("running_total", "earlier"))
+    hits = F.expr(f"running_total DIV {interval:d} - earlier DIV {interval:d}")
     return (
         scan.before(bills, earlier=total("paid_amount"))
         .withColumn("running_total", F.col("earlier") + F.col("paid_amount"))
-        .select("bill_id", "paid_amount", "running_total", (reached_after - reached_before).alias("hits"))
+        .select("bill_id", "paid_amount", "running_total", hits.alias("hits"))
         .where(F.col("hits") > 0)
     )

@@ -38,7 +38,7 @@ def priced_order_lines(spark: SparkSession, source: Source, out_dir: Location |
         net_of(F.col("order_gross"), rate).alias("order_net"),
         month_of("order_date").alias("order_month"),
     )
-    table = output_folder(spark, out_dir).table("priced_lines")
+    table = output_folder(spark, out_dir, priced_order_lines).table("priced_lines")
     return table.write(priced, partition_by=["order_month"]).drop("order_month")
 
 
@@ -70,7 +70,7 @@ def order_receipts(spark: SparkSession, source: Source, out_dir: Location | None
         "rate",
         net_of(F.col("total_gross"), F.col("rate")).alias("amount_due"),
     )
-    return output_folder(spark, out_dir).table("receipts").write(receipts)
+    return output_folder(spark, out_dir, order_receipts).table("receipts").write(receipts)
 
 
 def discount_cost_by_card(spark: SparkSession, source: Source) -> DataFrame:

@@ -22,7 +22,7 @@ def bill_revenue_shares(spark: SparkSession, source: Source) -> DataFrame:
     revenue = F.sum("paid_amount")
     dated = db.bills.withColumn("bill_day", day_of("date_paid"))
     bills = lookup(dated, db.orders.select("order_id", "waiter"), "order_id", "left")
-    by_waiter = bills_by_waiter(db, db.bills).groupBy("waiter").agg(revenue.alias("waiter_revenue"))
+    by_waiter = bills.groupBy("waiter").agg(revenue.alias("waiter_revenue"))
     by_day = dated.groupBy("bill_day").agg(revenue.alias("day_revenue"))
     return lookup(lookup(bills, by_waiter, "waiter", "left"), by_day, "bill_day", "left").select(
         "bill_id",
@@ -130,7 +130,8 @@ def refresh_waiter_revenue(
             F.col("date_paid").alias("last_paid"),
         )
 
-    summary = Snapshots(output_folder(spark, out_dir) / "waiter_revenue", summarize(as_summary_rows(db.bills.limit(0))))
+    out = output_folder(spark, out_dir, refresh_waiter_revenue)
+    summary = Snapshots(out / "waiter_revenue", initial=summarize(as_summary_rows(db.bills.limit(0))))
     for through in range_ends(db.bills, F.col("bill_id"), runs):
         summary.advance(db.bills, "bill_id", through, lambda last, bills: summarize(last, as_summary_rows(bills)))
     return summary.current()

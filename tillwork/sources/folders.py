@@ -8,6 +8,7 @@ system that renames folders atomically, as Spark's own streaming checkpoints do.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 Location = str | PathLike
 Rows = DataFrame | Callable[[], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
@@ -44,6 +47,11 @@ class Folder:
         """Where the table ``name`` lies in this folder. Inputs and outputs share this layout."""
         return self / f"{name}.parquet"
 
+    def absolute(self) -> Folder:
+        """This folder under its full URI."""
+        file_system, path = self._hadoop
+        return Folder(self.spark, file_system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         file_system, path = self._hadoop
         return file_system.exists(path)
@@ -72,9 +80,9 @@ class Folder:
     def publish(self, save: Callable[[str], None]) -> None:
         """Have ``save`` fill a hidden folder, then reveal it here. Does nothing if this path exists."""
         if self.exists():
+            _log.warning("keeping %s as an earlier run wrote it", self.path)
             return
-        file_system, path = self._hadoop
-        draft = Folder(self.spark, file_system.makeQualified(path).getParent().toString()) / f"_draft-{uuid4().hex}"
+        draft = Folder(self.spark, self.absolute().path.rpartition("/")[0]) / f"_draft-{uuid4().hex}"
         save(draft.path)
         draft.rename(self)
 

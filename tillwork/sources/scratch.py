@@ -1,7 +1,7 @@
 """Shared scratch space for intermediate tables, so that they survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -39,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()
 
@@ -68,6 +68,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table.read(rows.schema)
 
 
-def output_folder(spark: SparkSession, out_dir: Location | None) -> Folder:
-    """Where a job writes its tables: ``out_dir``, or scratch space for a trial run without one."""
-    return ScratchFolder(spark) if out_dir is None else Folder(spark, out_dir)
+def output_folder(spark: SparkSession, out_dir: Location | None, job: Callable) -> Folder:
+    """Where ``job`` writes its tables: ``out_dir``, or scratch space for a trial run without one.
+
+    A job takes the tables that it finds there for its own finished work. So it marks the folder as its
+    own, and refuses one that holds anything else, such as its input or another job's output.
+    """
+    if out_dir is None:
+        return ScratchFolder(spark)
+    folder = Folder(spark, out_dir)
+    mark = folder / f"_output_of_{job.__name__}"
+    if folder.names() and not mark.exists():
+        raise FileExistsError(f"{folder.path} is neither empty nor an earlier output of {job.__name__}")
+    mark.create()
+    return folder

@@ -40,8 +40,8 @@ def start_fraud_alerts(db: Database, out: Folder, changes: DataFrame) -> Streami
     def count(edits: DataFrame, batch_id: int) -> None:
         attempts = (
             attempts_among(db, edits)
-            .withColumn("window", F.window("ts", "30 minutes", "10 minutes"))
-            .selectExpr("actor", "window.start AS window_start", "1 AS attempt_count", "ts AS first_ts", "ts AS last_ts")
+            .withColumn("window_start", F.window("ts", "30 minutes", "10 minutes")["start"])
+            .selectExpr("actor", "window_start", "1 AS attempt_count", "ts AS first_ts", "ts AS last_ts")
         )
         ATTEMPT_WINDOWS.accumulate(out, attempts, batch_id, attempt_count=F.sum, first_ts=F.min, last_ts=F.max)
 
@@ -103,21 +103,21 @@ def start_landing(out: Folder, changes: DataFrame) -> StreamingQuery:
 
 def stream_fraud_alerts(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Play the command feed through the live alerts. Returns each half hour with three attempts by one account."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir)
+    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_fraud_alerts)
     play_back(db.changes, CHANGES, F.col("seq"), out, partial(start_fraud_alerts, db, out))
     return fraud_alerts(out)
 
 
 def stream_edits_after_bill(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Play the command feed in order of time. Returns each bill request with every edit in the hour after it."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir)
+    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_edits_after_bill)
     play_back(db.changes, CHANGES, to_micros("ts"), out, partial(start_edits_after_bill, out))
     return EDITS_AFTER_BILL.read(out)
 
 
 def stream_land_changes(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Land the command feed as a table without copies. Returns what was written, counted by day and kind."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir)
+    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_land_changes)
     play_back(db.changes, CHANGES, F.col("seq"), out, partial(start_landing, out))
     return (
         union_all([LANDED.read(out), QUARANTINED.read(out)])

@@ -10,7 +10,7 @@ from tillwork.operators.joins import lookup, union_all
 from tillwork.operators.mutations import append_rows
 from tillwork.plans.orders.admission import judge_new_orders
 from tillwork.plans.orders.audit_log import as_audit_entries
-from tillwork.plans.orders.billing import answer_requests, issue_bills, orders_due
+from tillwork.plans.orders.billing import answer_requests, issue_bills, orders_due, requested_orders
 from tillwork.plans.orders.commands import (
     audited_attempts,
     decode_commands,
@@ -56,10 +56,11 @@ def start_billing(db: Database, out: Folder, changes: DataFrame) -> StreamingQue
 
     def bill(requests: DataFrame, batch_id: int) -> None:
         so_far = db.replace(bills=append_rows(db.bills, NEW_BILLS.read(out, before=batch_id)))
-        NEW_BILLS.append(out, issue_bills(so_far, orders_due(so_far, requests)), batch_id)
+        requested = requested_orders(_narrowed_to(so_far, requests), requests)
+        NEW_BILLS.append(out, issue_bills(so_far, orders_due(requested)), batch_id)
         issued = NEW_BILLS.read_batches(out, [batch_id])
-        closed = db.orders.join(issued, "order_id", "left_semi").withColumn("status", F.lit(db.rules.billed_status))
-        rejected = answer_requests(db, requests, issued).where(F.col("outcome") != "issued")
+        closed = orders_due(requested).withColumn("status", F.lit(db.rules.billed_status))
+        rejected = answer_requests(requests, requested, issued).where(F.col("outcome") != "issued")
         run_together(
             db.spark,
             partial(CLOSED_ORDERS.append, out, closed, batch_id),
@@ -78,10 +79,10 @@ def start_order_guard(db: Database, out: Folder, changes: DataFrame) -> Streamin
     """
 
     def guard(arrived: DataFrame, batch_id: int) -> None:
-        touched = arrived.select("order_id").distinct()
-        known = ORDER_STATE.read(out, before=batch_id).join(touched, "order_id", "left_semi")
-        fresh = db.orders.join(touched.join(known, "order_id", "left_anti"), "order_id", "left_semi")
-        orders = materialize(union_all([known, with_has_bill(db, fresh)]))
+        stored = _narrowed_to(db, arrived)
+        known = _of_orders_in(ORDER_STATE.read(out, before=batch_id), arrived)
+        fresh = with_has_bill(stored, stored.orders).join(known, "order_id", "left_anti")
+        orders = materialize(union_all([known, fresh]))
 
         is_late = (F.col("seq") < F.col("last_seq")).eqNullSafe(True)
         timed = lookup(arrived, orders.select("order_id", "last_seq"), "order_id", "left")
@@ -101,20 +102,32 @@ def start_order_guard(db: Database, out: Folder, changes: DataFrame) -> Streamin
 
 def stream_admit_orders(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Play the command feed through live admission. Returns every new order with its outcome."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir)
+    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_admit_orders)
     play_back(db.changes, CHANGES, F.col("seq"), out, partial(start_admission, db, out))
     return NEW_ORDERS.read(out)
 
 
 def stream_billing(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Play the command feed through live billing. Returns the new bills."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir)
+    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_billing)
     play_back(db.changes, CHANGES, F.col("seq"), out, partial(start_billing, db, out))
     return NEW_BILLS.read(out)
 
 
 def stream_order_guard(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Play the command feed through the live guard. Returns the outcome of every edit and bill request."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir)
+    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_order_guard)
     play_back(db.changes, CHANGES, F.col("seq"), out, partial(start_order_guard, db, out))
     return OUTCOMES.read(out)
+
+
+def _narrowed_to(db: Database, commands: DataFrame) -> Database:
+    """The database with only the orders and bills that a micro-batch names.
+
+    A small batch is broadcast, so that the stored tables are scanned for it but not shuffled.
+    """
+    return db.replace(guest_orders=_of_orders_in(db.orders, commands), bills=_of_orders_in(db.bills, commands))
+
+
+def _of_orders_in(rows: DataFrame, commands: DataFrame) -> DataFrame:
+    return lookup(rows, commands.select("order_id").distinct(), "order_id", "left_semi")

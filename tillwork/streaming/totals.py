@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwork.functions.money import AMOUNT, GROSS, line_gross, net_of
 from tillwork.functions.times import day_of
+from tillwork.operators.joins import lookup
 from tillwork.plans.orders.billing import bills_by_waiter
 from tillwork.plans.orders.pricing import with_price, with_rate
 from tillwork.plans.reports.staff import rank_by_revenue
@@ -55,12 +56,8 @@ def start_open_order_totals(db: Database, out: Folder, lines: DataFrame) -> Stre
     rates = with_rate(db, db.orders.where(db.rules.is_open()), "left").select("order_id", "rate")
 
     def add(arrived: DataFrame, batch_id: int) -> None:
-        rung_up = (
-            with_price(db, arrived)
-            .groupBy("order_id")
-            .agg(F.count("*").alias("line_count"), F.sum(line_gross()).alias("gross"))
-            .join(rates, "order_id")
-            .withColumn("net", net_of(F.col("gross"), F.col("rate")))
+        rung_up = with_price(db, lookup(arrived, rates, "order_id")).withColumns(
+            {"line_count": F.lit(1), "gross": line_gross(), "net": net_of(line_gross(), F.col("rate"))}
         )
         OPEN_TOTALS.accumulate(out, rung_up, batch_id, line_count=F.sum, gross=F.sum, net=F.sum)
 
@@ -69,20 +66,20 @@ def start_open_order_totals(db: Database, out: Folder, lines: DataFrame) -> Stre
 
 def stream_daily_revenue(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Play the bills through the live daily totals. Returns the billed total of each calendar day."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir)
+    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_daily_revenue)
     play_back(db.bills, BILLS, F.col("bill_id"), out, partial(start_daily_revenue, out))
     return DAILY_REVENUE.read(out)
 
 
 def stream_staff_rating(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Play the bills through the live totals per waiter. Returns the staff rating that they give."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir)
+    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_staff_rating)
     play_back(db.bills, BILLS, F.col("bill_id"), out, partial(start_waiter_revenue, db, out))
     return rank_by_revenue(employee_names(db).join(WAITER_REVENUE.read(out), "employee_id"))
 
 
 def stream_open_order_totals(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Play the order lines through the live totals. Returns the running total of every open order."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir)
+    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_open_order_totals)
     play_back(db.lines, LINES, F.hash(*LINES.columns), out, partial(start_open_order_totals, db, out))
     return OPEN_TOTALS.read(out)
