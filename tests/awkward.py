@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from random import Random
 
-from tests.tables import Tables
+from tests.tables import BISTRO, NOON, Tables, command
 from tillwork.sources.schema import STORED_TABLES
 
 HUGE = 2**53 + 1
@@ -142,3 +142,21 @@ class _Maker(Random):
             return self.choice(_SPELLINGS[kind])
         number = self.randrange(145, 165) if name == table.key else self.randrange(30 if name == "order_id" else 8)
         return self.choice([f"{number}"] * 12 + [f"+0{number}", f" {number} ", "3", str(2**63)])
+
+
+def musical_chairs(seed: int) -> Tables:
+    """A few orders whose ids change hands all the time, among them ids that inserts are about to be given."""
+    random, last_id, log = Random(seed), 6, []
+    for seq in range(500):
+        op = random.choices(["rekey", "insert", "update", "delete", "bill"], [50, 17, 20, 9, 4])[0]
+        last_id += op == "insert"
+        old_id, new_id = (last_id + random.randrange(-6, 5) for _ in range(2))
+        status = random.choices(["open", "billed"], [9, 1])[0]
+        log.append(command(seq, op, old_id, to=new_id, waiter=random.choice([1, 1, 1, 3, 99]), status=status))
+    return {
+        **BISTRO,
+        "guest_orders": [(order_id, 1, NOON, 2, "open") for order_id in (1, 3, 4, 6)],
+        "orders_details": [(order_id, 1, order_id) for order_id in range(40)],
+        "bills": [(1, 5, Decimal(1), NOON), (2, 9, Decimal(1), NOON)],
+        "order_changes": log,
+    }

@@ -5,9 +5,10 @@ from itertools import count
 
 import pytest
 
+from tests.awkward import musical_chairs
 from tests.interruptions import stopped_at
 from tests.one_by_one import Till
-from tests.tables import NOON, bag_of, bistro, command, load_tables, rows_of, written
+from tests.tables import NOON, bag_of, bistro, command, load_tables, rows_of, save_tables, written
 from tillwork import Database
 from tillwork.plans.orders.admission import admit_orders
 from tillwork.plans.orders.billing import bill_and_rate_staff, close_billed_orders, make_bills
@@ -73,13 +74,14 @@ def test_increments_resume_after_a_stop_and_follow_a_growing_log(spark, awkward,
         assert bag_of(orders.drop("has_bill")) == Till(awkward, ["update", "bill"]).tables()["guest_orders"]
 
 
-@pytest.mark.parametrize("tables", ["awkward", "sample"])
+@pytest.mark.parametrize("tables", ["awkward", "sample", "chairs"])
 def test_full_replay(scattered, awkward_dir, data_root, tmp_path, tables):
     scattered.conf.set("spark.sql.shuffle.partitions", "3")
-    folder = awkward_dir if tables == "awkward" else data_root / "sf0.01"
-    summary = replay_all_commands(scattered, folder, tmp_path)
+    chairs = save_tables(tmp_path / "chairs", musical_chairs(seed=1))
+    folder = {"awkward": awkward_dir, "sample": data_root / "sf0.01", "chairs": chairs}[tables]
+    summary = replay_all_commands(scattered, folder, tmp_path / "out")
     till = Till(load_tables(folder))
-    assert_wrote(scattered, tmp_path, till, *till.tables())
+    assert_wrote(scattered, tmp_path / "out", till, *till.tables())
     assert bag_of(summary, "order_id", "original_id", "status", "line_count", "bill_count", "audit_count") == Counter(
         (order_id, order.first_id, order.values["status"], len(order.lines), len(order.amounts), order.audits)
         for order_id, order in till.orders.items()

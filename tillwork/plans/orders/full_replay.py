@@ -69,7 +69,7 @@ def replay_all_commands(spark: SparkSession, source: Source, out_dir: Location |
     # The guard sees a renumbering as an edit, but deletes pass it by.
     judged = reached.where(F.col("op") != "delete")
     orders = materialize(orders_after(whole.orders, judged))
-    new_bills = materialize(bills_issued_by(whole, judged, orders))
+    new_bills = materialize(bills_issued_by(whole.replace(bills=db.bills), judged, orders))
     attempts = audited_attempts(judged, orders).withColumn(
         "order_id", F.when(F.col("op") == "rekey", F.col("new_order_id")).otherwise(F.col("named_id"))
     )
