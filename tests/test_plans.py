@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwork import Database
 from tillwork.operators.joins import lookup
 from tillwork.operators.ordering import OrderedScan, total
+from tillwork.operators.ranking import amount_levels, sorted_with_rank
 from tillwork.plans.loading.staged import checked_rows
 from tillwork.plans.orders.commands import judged_log
 from tillwork.plans.reports.archive import close_orders_backfill
@@ -18,6 +19,7 @@ from tillwork.plans.reports.orders import close_orders, open_orders
 from tillwork.plans.revenue.reconciliation import bill_reconciliation
 from tillwork.plans.revenue.takings import bill_revenue_shares
 from tillwork.sources.schema import STORED_TABLES
+from tillwork.streaming.feeds import with_fewer_copies
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
@@ -57,6 +59,16 @@ def test_a_scan_spreads_a_hot_group_over_tasks(lopsided):
     assert largest_task_share(scan.before(scan.slice(lopsided), earlier=total("id"))) < 0.2
 
 
+def test_a_ranked_report_spreads_a_large_tie_over_tasks(lopsided):
+    assert largest_task_share(sorted_with_rank(lopsided, amount_levels("key"), "place")) < 0.2
+
+
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(lopsided):
+    thinned = with_fewer_copies(lopsided.selectExpr("key AS seq"))
+    assert "Exchange" not in plan_of(thinned)
+    assert (thinned.where("seq = 0").count(), thinned.where("seq > 0").count()) == (16, 20_000)
+
+
 def test_the_closing_report_reads_only_its_day_of_bills(spark, awkward_dir):
     bill_scans = re.findall(r"bills\.parquet\]\nPushedFilters: (.*)", plan_of(close_orders(spark, awkward_dir)))
     assert bill_scans and all("GreaterThanOrEqual(date_paid" in pushed for pushed in bill_scans)

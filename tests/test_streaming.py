@@ -116,7 +116,7 @@ def test_landing_drops_copies_however_late_and_stores_by_day(out, deliver):
 
 
 def test_requests_pair_across_batches_and_are_forgotten_when_too_old(out, deliver):
-    start = partial(monitoring.start_edits_after_bill, out)
+    start = partial(monitoring.start_edits_after_bill, out, salts=3)
     hour, tick = timedelta(hours=1), timedelta(microseconds=1)
     requests = [command(100 + order_id, "bill", order_id) for order_id in range(20)]
     edits = [command(seq, "update", ts=NOON + gap) for seq, gap in enumerate([timedelta(0), tick, hour, hour + tick])]

@@ -44,6 +44,13 @@ def with_rank(
     return ranked.withColumn(name, F.col("_earlier") + 1).drop("_earlier", *path)
 
 
+def sorted_with_rank(
+    rows: DataFrame, levels: Sequence[Column], name: str, direction: Direction = F.asc_nulls_last
+) -> DataFrame:
+    """``with_rank``, with the rows in that order. Breaking ties by task keeps a large tie spread out."""
+    return with_rank(rows, levels, name, direction).orderBy(name, F.spark_partition_id())
+
+
 def _count_earlier(counts: DataFrame, within: list[str], path: list[str], direction: Direction) -> DataFrame:
     *coarser, level = path
     parent = within + coarser

@@ -10,7 +10,7 @@ from tillwork.functions.times import seconds_between
 from tillwork.operators.joins import lookup
 from tillwork.operators.mutations import append_rows
 from tillwork.plans.orders.admission import numbered_new_orders, with_defaults
-from tillwork.plans.orders.billing import bills_by_waiter
+from tillwork.plans.orders.billing import revenue_by_waiter
 from tillwork.plans.orders.commands import EDITABLE, read_commands, with_outcome
 from tillwork.plans.reports.staff import employee_sheet
 from tillwork.sources.database import Source, open_database
@@ -86,7 +86,7 @@ def orders_with_waiter_title(spark: SparkSession, source: Source) -> DataFrame:
 def orders_with_waiter_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Every order beside all that its waiter has ever billed."""
     db = open_database(spark, source)
-    revenue = bills_by_waiter(db, db.bills).groupBy("waiter").agg(F.sum("paid_amount").alias("waiter_revenue"))
+    revenue = revenue_by_waiter(db).toDF("waiter", "waiter_revenue")
     return lookup(db.orders.select("order_id", "waiter"), revenue, "waiter", "left")
 
 

@@ -81,6 +81,12 @@ def bills_by_waiter(db: Database, bills: DataFrame) -> DataFrame:
     return lookup(bills, db.orders.select("order_id", "waiter"), "order_id")
 
 
+def revenue_by_waiter(db: Database) -> DataFrame:
+    """The all-time ``revenue`` of each waiter who has a bill, by ``employee_id``, known or not."""
+    bills = bills_by_waiter(db, db.bills)
+    return bills.groupBy(F.col("waiter").alias("employee_id")).agg(F.sum("paid_amount").alias("revenue"))
+
+
 def make_bills(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Store the exact net total of each requested order as its one bill.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.labels import percent
 from tillwork.operators.joins import lookup
-from tillwork.operators.ranking import with_rank
+from tillwork.operators.ranking import sorted_with_rank
 from tillwork.plans.reports.headings import RUSSIAN_HEADINGS
 from tillwork.sources.csv_files import read_csv, write_csv
 from tillwork.sources.database import Source, open_database
@@ -25,7 +25,7 @@ def menu(spark: SparkSession, source: Source, collation: str = "UTF8_BINARY") ->
         "menu_l1_name AS menu_name", "category", "meal_name", "meal_cost AS price"
     )
     levels = [F.collate(F.col(name), collation) for name in ("menu_name", "category", "meal_name")]
-    return with_rank(entries, levels, "sort_pos").orderBy("sort_pos")
+    return sorted_with_rank(entries, levels, "sort_pos")
 
 
 def export_menu_localized(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:

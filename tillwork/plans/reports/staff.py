@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.mutations import append_rows
-from tillwork.operators.ranking import amount_levels, time_levels, with_rank
+from tillwork.operators.ranking import amount_levels, sorted_with_rank, time_levels
 from tillwork.plans.orders.audit_log import as_audit_entries
-from tillwork.plans.orders.billing import bills_by_waiter
+from tillwork.plans.orders.billing import revenue_by_waiter
 from tillwork.plans.orders.commands import audited_attempts, judged_log, orders_after
 from tillwork.plans.staff.directory import employee_names, positioned_staff
 from tillwork.sources.database import Database, Source, open_database
@@ -21,17 +21,13 @@ def employee_sheet(spark: SparkSession, source: Source) -> DataFrame:
 def staff_rating(spark: SparkSession, source: Source) -> DataFrame:
     """All-time billed revenue per waiter, highest first. Namesakes with equal revenue show once."""
     db = open_database(spark, source)
-    revenue = (
-        bills_by_waiter(db, db.bills)
-        .groupBy(F.col("waiter").alias("employee_id"))
-        .agg(F.sum("paid_amount").alias("revenue"))
-    )
-    return rank_by_revenue(revenue.join(employee_names(db), "employee_id").select("revenue", "full_name").distinct())
+    named = revenue_by_waiter(db).join(employee_names(db), "employee_id")
+    return rank_by_revenue(named.select("revenue", "full_name").distinct())
 
 
 def rank_by_revenue(rows: DataFrame) -> DataFrame:
     """Sort by ``revenue``, highest first after the nulls, and record the order in ``sort_pos``."""
-    return with_rank(rows, amount_levels("revenue"), "sort_pos", F.desc_nulls_first).orderBy("sort_pos")
+    return sorted_with_rank(rows, amount_levels("revenue"), "sort_pos", F.desc_nulls_first)
 
 
 def staff_fraud(spark: SparkSession, source: Source, pending: bool = True) -> DataFrame:
@@ -54,4 +50,4 @@ def with_pending_attempts(db: Database, judged: DataFrame) -> DataFrame:
 def fraud_report(frauds: DataFrame) -> DataFrame:
     """Rows of the audit table under the report's names and in its order."""
     entries = frauds.selectExpr("date_action AS action_time", "fraud_user AS actor", "action_text")
-    return with_rank(entries, time_levels("action_time"), "sort_pos").orderBy("sort_pos")
+    return sorted_with_rank(entries, time_levels("action_time"), "sort_pos")

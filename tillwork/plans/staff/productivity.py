@@ -7,7 +7,7 @@ from tillwork.functions.money import GROSS, ratio
 from tillwork.functions.times import month_of
 from tillwork.operators.intervals import disjoint_parts
 from tillwork.operators.joins import lookup
-from tillwork.plans.orders.billing import bills_by_waiter
+from tillwork.plans.orders.billing import revenue_by_waiter
 from tillwork.plans.staff.directory import positioned_staff
 from tillwork.plans.staff.shifts import minutes_covered, usable_shifts
 from tillwork.sources.database import Source, open_database
@@ -42,9 +42,7 @@ def revenue_per_hour_worked(spark: SparkSession, source: Source) -> DataFrame:
         .agg(minutes_covered().alias("worked_minutes"))
     )
     return (
-        bills_by_waiter(db, db.bills)
-        .groupBy(F.col("waiter").alias("employee_id"))
-        .agg(F.sum("paid_amount").alias("revenue"))
+        revenue_by_waiter(db)
         .join(db.employees, "employee_id", "left_semi")
         .join(worked, "employee_id", "left")
         .fillna(0, ["worked_minutes"])

@@ -2,25 +2,39 @@
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwork.operators.ordering import range_ends
+from tillwork.operators.tasks import Batches, map_batches
+from tillwork.session import settings_in_force
 from tillwork.sources.folders import Folder
 from tillwork.sources.schema import Table
 
 Starter = Callable[[DataFrame], StreamingQuery]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_ROWS_PER_PARTITION = 20_000
+
 
 def read_feed(inbox: Folder, table: Table, **options: str) -> DataFrame:
     """The Parquet files that arrive anywhere under ``inbox``, as a stream under the schema of ``table``."""
     return inbox.spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, **options).parquet(inbox.path)
 
 
+def with_fewer_copies(changes: DataFrame) -> DataFrame:
+    """Drop the copies of a command that lie close together, with no shuffle and no state.
+
+    Streaming deduplication has no map-side step, so a flood of one command would otherwise reach a single task.
+    """
+    return map_batches(changes, _first_of_each_seq, changes.schema.toDDL())
+
+
 def without_copies(changes: DataFrame) -> DataFrame:
     """Each command once. A copy may come any time later, so every ``seq`` stays in the state store."""
-    return changes.dropDuplicates(["seq"])
+    return with_fewer_copies(changes).dropDuplicates(["seq"])
 
 
 def play_back(rows: DataFrame, table: Table, order: Column, out: Folder, start: Starter, pieces: int = 3) -> None:
@@ -35,7 +49,10 @@ def play_back(rows: DataFrame, table: Table, order: Column, out: Folder, start:
 
     waiting, inbox = out / "waiting", (out / "inbox").create()
     waiting.publish(cut)
-    query = start(read_feed(inbox, table))
+    # A stream keeps the partitions that it first starts with, and each costs a state store, however empty.
+    partitions = min(int(out.spark.conf.get(_PARTITIONS)), 1 + rows.count() // _MIN_ROWS_PER_PARTITION)
+    with settings_in_force(out.spark, {_PARTITIONS: str(partitions)}):
+        query = start(read_feed(inbox, table))
     try:
         query.processAllAvailable()
         for name in waiting.names():
@@ -43,3 +60,8 @@ def play_back(rows: DataFrame, table: Table, order: Column, out: Folder, start:
             query.processAllAvailable()
     finally:
         query.stop()
+
+
+def _first_of_each_seq(batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch.take(np.unique(batch["seq"].to_numpy(), return_index=True)[1])

@@ -13,7 +13,7 @@ from tillwork.sources.database import Database, Source, open_database
 from tillwork.sources.folders import Folder, Location, run_together
 from tillwork.sources.schema import CHANGES
 from tillwork.sources.scratch import output_folder
-from tillwork.streaming.feeds import play_back, without_copies
+from tillwork.streaming.feeds import play_back, with_fewer_copies, without_copies
 from tillwork.streaming.sinks import AppendTable, UpsertTable, start_batches
 
 ATTEMPT_WINDOWS = UpsertTable(
@@ -54,23 +54,25 @@ def fraud_alerts(out: Folder, min_attempts: int = 3) -> DataFrame:
     return ATTEMPT_WINDOWS.read(out).where(F.col("attempt_count") >= min_attempts)
 
 
-def start_edits_after_bill(out: Folder, changes: DataFrame, lateness: str = "1 day") -> StreamingQuery:
+def start_edits_after_bill(out: Folder, changes: DataFrame, lateness: str = "1 day", salts: int = 8) -> StreamingQuery:
     """Pair bill requests with the edits of the same order in the hour after. Writes ``edits_after_bill``.
 
     Commands may lag the newest by ``lateness``. Those too old to pair with such a one are forgotten.
+    The edits of a busy order are spread by clock hour and, within the hour, over ``salts`` keys, at the
+    price of keeping each request under all of them.
     """
+    relevant = changes.where(F.col("op").isin("bill", "update") & F.col("order_id").isNotNull())
     commands = (
-        changes.where(F.col("op").isin("bill", "update") & F.col("order_id").isNotNull())
-        .select("seq", "ts", "actor", "op", "order_id", event_time("ts").alias("at"))
+        with_fewer_copies(relevant.select("seq", "ts", "actor", "op", "order_id"))
+        .withColumn("at", event_time("ts"))
         .withWatermark("at", lateness)
     )
-    # The clock hour is part of the join key, which spreads an order that stays busy over many keys.
-    hour = whole(to_micros("ts"), HOUR)
     requests, edits = (commands.where(F.col("op") == op).dropDuplicates(["seq", "at"]) for op in ("bill", "update"))
-    requests = requests.withColumn("hour", F.explode(F.array(hour, hour + 1)))
-    pairs = edits.withColumn("hour", hour).join(
+    first_cell = whole(to_micros("ts"), HOUR) * salts
+    requests = requests.withColumn("cell", F.explode(F.sequence(first_cell, first_cell + 2 * salts - 1)))
+    pairs = edits.withColumn("cell", first_cell + F.pmod(F.hash("seq"), F.lit(salts))).join(
         requests.toDF(*(f"bill_{name}" for name in requests.columns)),
-        F.expr("order_id = bill_order_id AND hour = bill_hour AND at > bill_at AND at <= bill_at + INTERVAL 1 HOUR"),
+        F.expr("order_id = bill_order_id AND cell = bill_cell AND at > bill_at AND at <= bill_at + INTERVAL 1 HOUR"),
     )
     found = pairs.select(
         "bill_seq",
@@ -91,7 +93,9 @@ def start_landing(out: Folder, changes: DataFrame) -> StreamingQuery:
 
     def land(arrived: DataFrame, batch_id: int) -> None:
         marked = arrived.withColumns({"change_day": day_of("ts"), "reason": reason})
-        usable = marked.where(F.col("reason").isNull()).hint("rebalance", "change_day")
+        # Ranges make one file of a quiet day and spread a busy one over many writers.
+        writers = out.spark.sparkContext.defaultParallelism
+        usable = marked.where(F.col("reason").isNull()).repartitionByRange(writers, "change_day", "seq")
         run_together(
             out.spark,
             partial(LANDED.append, out, usable, batch_id),
@@ -111,7 +115,8 @@ def stream_fraud_alerts(spark: SparkSession, source: Source, out_dir: Location |
 def stream_edits_after_bill(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Play the command feed in order of time. Returns each bill request with every edit in the hour after it."""
     db, out = open_database(spark, source), output_folder(spark, out_dir, stream_edits_after_bill)
-    play_back(db.changes, CHANGES, to_micros("ts"), out, partial(start_edits_after_bill, out))
+    # A piece of the history spans many hours, which spreads a busy order without any salt.
+    play_back(db.changes, CHANGES, to_micros("ts"), out, partial(start_edits_after_bill, out, salts=1))
     return EDITS_AFTER_BILL.read(out)
 
 

@@ -1,16 +1,15 @@
 """Exactly-once output: each micro-batch is published whole under its own id, so a retry adds nothing."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwork.operators.joins import union_all
+from tillwork.session import settings_in_force
 from tillwork.sources.folders import Folder
 from tillwork.sources.scratch import ScratchFolder, scratch_scope
 
@@ -22,7 +21,6 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-_starting = Lock()
 
 
 def start_batches(
@@ -40,7 +38,7 @@ def start_batches(
             handle((ScratchFolder(out.spark) / "batch").write(batch), batch_id)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (out / "checkpoint").path)
-    with _starting, _defaults_in_force(stream.sparkSession, _STREAM_DEFAULTS):
+    with settings_in_force(stream.sparkSession, _STREAM_DEFAULTS, override=False):
         return writer.foreachBatch(run).start()
 
 
@@ -114,16 +112,3 @@ class UpsertTable:
 
     def _is_snapshot(self, batch_id: int) -> bool:
         return batch_id % self.snapshot_every == 0
-
-
-@contextmanager
-def _defaults_in_force(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made, just long enough for a starting query to copy them."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
