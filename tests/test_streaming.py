@@ -116,7 +116,7 @@ def test_landing_drops_copies_however_late_and_stores_by_day(out, deliver):
 
 
 def test_requests_pair_across_batches_and_are_forgotten_when_too_old(out, deliver):
-    start = partial(monitoring.start_edits_after_bill, out, salts=3)
+    start = partial(monitoring.start_edits_after_bill, out)
     hour, tick = timedelta(hours=1), timedelta(microseconds=1)
     requests = [command(100 + order_id, "bill", order_id) for order_id in range(20)]
     edits = [command(seq, "update", ts=NOON + gap) for seq, gap in enumerate([timedelta(0), tick, hour, hour + tick])]
@@ -129,6 +129,14 @@ def test_requests_pair_across_batches_and_are_forgotten_when_too_old(out, delive
     assert 0 < sum(operator.numRowsTotal for operator in progress.stateOperators) < len(requests)
 
 
+def test_a_busy_order_is_salted_without_losing_or_doubling_pairs(spark):
+    edits = [command(seq, "update", ts=NOON + timedelta(seconds=2 * seq)) for seq in range(1, 2000)]
+    db = bistro(spark, order_changes=[command(0, "bill"), command(-1, "bill", 8), *edits])
+    assert monitoring.busiest_orders(db.changes) == [7]
+    pairs = monitoring.stream_edits_after_bill(spark, db)
+    assert sorted(rows_of(pairs, "bill_seq", "update_seq")) == [(0, seq) for seq in range(1, 1801)]
+
+
 def test_keyed_tables_are_read_from_their_last_snapshot(spark, out):
     latest = UpsertTable("latest", "key bigint, value bigint", ["key"], snapshot_every=2)
     summed = UpsertTable("summed", "key bigint, value bigint", ["key"], snapshot_every=2)

@@ -1,5 +1,6 @@
 """Watching the command feed for abuse, and keeping a clean copy of it."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ LANDED = AppendTable("landed_changes", f"{CHANGES.ddl}, change_day date", partit
 QUARANTINED = AppendTable("quarantined_changes", f"{CHANGES.ddl}, change_day date, reason string")
 
 _KNOWN_OPS = ("insert", "update", "bill", "delete", "rekey")
+_SALTS = 64
 
 
 def start_fraud_alerts(db: Database, out: Folder, changes: DataFrame) -> StreamingQuery:
@@ -54,12 +56,21 @@ def fraud_alerts(out: Folder, min_attempts: int = 3) -> DataFrame:
     return ATTEMPT_WINDOWS.read(out).where(F.col("attempt_count") >= min_attempts)
 
 
-def start_edits_after_bill(out: Folder, changes: DataFrame, lateness: str = "1 day", salts: int = 8) -> StreamingQuery:
+def busiest_orders(changes: DataFrame) -> list[int]:
+    """The orders that drew over 1,000 commands, and over a 500th of all, in one clock hour: fewer than 500."""
+    threshold = F.greatest(changes.groupBy().count().scalar() / 500, F.lit(1000))
+    hourly = changes.dropna(subset=["order_id"]).groupBy("order_id", whole(to_micros("ts"), HOUR)).count()
+    return sorted({row.order_id for row in hourly.where(F.col("count") > threshold).collect()})
+
+
+def start_edits_after_bill(
+    out: Folder, changes: DataFrame, lateness: str = "1 day", busy_orders: Sequence[int] = ()
+) -> StreamingQuery:
     """Pair bill requests with the edits of the same order in the hour after. Writes ``edits_after_bill``.
 
     Commands may lag the newest by ``lateness``. Those too old to pair with such a one are forgotten.
-    The edits of a busy order are spread by clock hour and, within the hour, over ``salts`` keys, at the
-    price of keeping each request under all of them.
+    The join is keyed by order and clock hour. The edits of ``busy_orders`` are salted as well, and their
+    requests kept under every salt, so that list must stay the same for the life of a checkpoint.
     """
     relevant = changes.where(F.col("op").isin("bill", "update") & F.col("order_id").isNotNull())
     commands = (
@@ -68,9 +79,10 @@ def start_edits_after_bill(out: Folder, changes: DataFrame, lateness: str = "1 d
         .withWatermark("at", lateness)
     )
     requests, edits = (commands.where(F.col("op") == op).dropDuplicates(["seq", "at"]) for op in ("bill", "update"))
+    salts = F.when(F.col("order_id").isin(list(busy_orders)), _SALTS).otherwise(1)
     first_cell = whole(to_micros("ts"), HOUR) * salts
     requests = requests.withColumn("cell", F.explode(F.sequence(first_cell, first_cell + 2 * salts - 1)))
-    pairs = edits.withColumn("cell", first_cell + F.pmod(F.hash("seq"), F.lit(salts))).join(
+    pairs = edits.withColumn("cell", first_cell + F.pmod(F.hash("seq"), salts)).join(
         requests.toDF(*(f"bill_{name}" for name in requests.columns)),
         F.expr("order_id = bill_order_id AND cell = bill_cell AND at > bill_at AND at <= bill_at + INTERVAL 1 HOUR"),
     )
@@ -115,8 +127,8 @@ def stream_fraud_alerts(spark: SparkSession, source: Source, out_dir: Location |
 def stream_edits_after_bill(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Play the command feed in order of time. Returns each bill request with every edit in the hour after it."""
     db, out = open_database(spark, source), output_folder(spark, out_dir, stream_edits_after_bill)
-    # A piece of the history spans many hours, which spreads a busy order without any salt.
-    play_back(db.changes, CHANGES, to_micros("ts"), out, partial(start_edits_after_bill, out, salts=1))
+    start = partial(start_edits_after_bill, out, busy_orders=busiest_orders(db.changes))
+    play_back(db.changes, CHANGES, to_micros("ts"), out, start)
     return EDITS_AFTER_BILL.read(out)
 
 
