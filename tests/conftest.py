@@ -21,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "2m",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -8,15 +8,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.tables import BISTRO, command, rows_of, save_tables
+from tests.tables import BISTRO, NOON, bistro, command, rows_of, save_tables, written
 from tillwork import Database
 from tillwork.cli import build_parser, main
+from tillwork.plans.loading.imports import import_meals
 from tillwork.plans.orders.admission import admit_orders
+from tillwork.plans.orders.change_log import apply_change_log
 from tillwork.plans.orders.edits import keyed_update
 from tillwork.sources.csv_files import read_csv, write_csv
 from tillwork.sources.database import SchemaError
 from tillwork.sources.folders import Folder
 from tillwork.sources.scratch import materialize, scratch_scope, shared_folder
+from tillwork.sources.statements import as_commands, as_staged_rows
 
 
 def test_a_missing_table_or_column_is_an_error(spark, tmp_path):
@@ -46,6 +49,26 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert rows_of(read_csv(target, rows.schema).orderBy("place")) == rows_of(rows)
 
 
+def test_one_off_writes_pass_through_the_rules(spark, tmp_path):
+    cards = spark.sql("VALUES (1, 7, 3), (3, 7, 1) AS cards (seq, order_id, discount)")
+    edit = as_commands(cards, "update", actor="eve")
+    bill = as_commands(spark.sql("SELECT 2 AS seq, 7 AS order_id"), "bill", NOON)
+    apply_change_log(spark, bistro(spark).replace(order_changes=edit.union(bill)), tmp_path)
+    assert rows_of(written(spark, tmp_path, "bills")) == [(1, 7, 170, NOON)]
+    assert rows_of(written(spark, tmp_path, "frauds"), "fraud_user") == [("eve",)]
+
+    dishes = spark.sql("VALUES (1, 'Pie', 4.5), (2, 'Soup', 1) AS dishes (row_no, meal_name, meal_cost)")
+    imported = import_meals(spark, bistro(spark).replace(staged_rows=as_staged_rows(dishes, "meals")))
+    assert sorted(rows_of(imported)) == [(1, "accepted", 3, "Pie", 4.5), (2, "duplicate", None, None, None)]
+
+
+def test_a_job_refuses_its_own_folder_once_the_input_has_changed(spark, tmp_path):
+    keyed_update(spark, save_tables(tmp_path / "in", BISTRO), tmp_path / "out")
+    grown = save_tables(tmp_path / "in", {**BISTRO, "order_changes": [command(1, "update", discount=3)]})
+    with pytest.raises(FileExistsError):
+        keyed_update(spark, grown, tmp_path / "out")
+
+
 def test_a_job_refuses_a_folder_that_holds_other_tables(spark, tmp_path):
     source = save_tables(tmp_path / "in", BISTRO)
     keyed_update(spark, source, tmp_path / "out")

@@ -1,6 +1,7 @@
 """Streams under restarts, redelivery and disorder. Their results on orderly input are checked against SQL."""
 
 from datetime import timedelta
+from decimal import Decimal
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -96,6 +97,15 @@ def test_the_guard_keeps_its_locks_over_restarts_and_sets_late_commands_aside(sp
     ]
 
 
+def test_each_run_takes_only_what_is_new_in_the_inbox(spark, out, tmp_path):
+    inbox = tmp_path / "bills"
+    inbox.mkdir()
+    for bill_id, revenue in ((1, 5), (2, 10)):
+        pq.write_table(to_arrow("bills", [(bill_id, None, Decimal(5), NOON)]), inbox / f"{bill_id}.parquet")
+        days = totals.stream_daily_revenue(spark, bistro(spark), out.path, inbox)
+        assert rows_of(days) == [(NOON.date(), bill_id, revenue)]
+
+
 def test_alerts_do_not_depend_on_the_order_of_arrival(spark, awkward, awkward_dir, out, deliver):
     start = partial(monitoring.start_fraud_alerts, Database.from_folders(spark, awkward_dir), out)
     shuffled = awkward["order_changes"]

@@ -6,7 +6,7 @@ tasks walk side by side. A task decides what no earlier range can affect and lea
 next pass. The claims of one claimant may span tasks: their findings are added up afterwards.
 """
 
-from itertools import batched, groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -64,5 +64,5 @@ def _count_free_claims(batches: Batches) -> Batches:
 
     rows = (row for batch in batches for row in batch.to_pylist())
     turns = (take_turn(*key, list(group)) for key, group in groupby(rows, itemgetter("claimant", "wanted")))
-    for chunk in batched(turns, _ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(chunk))
+    while chunk := list(islice(turns, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,14 +32,14 @@ def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str, af
         .withColumns({_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         .withColumn("_after", F.lit(after))
     )
-    # One row per slice is collected. The shifts go back as one JSON literal, however many there are.
+    # One row per slice is collected, so no more than there are shuffle partitions.
     slices = placed.groupBy(_SLICE).agg(F.count("*"), F.min("_place")).collect()
-    shifts = [0] * (1 + max((row[_SLICE] for row in slices), default=0))
+    shifts = np.zeros(1 + max((row[_SLICE] for row in slices), default=0), np.int64)
     next_number = 1
     for index, size, first_place in sorted(slices):
         shifts[index] = next_number - first_place
         next_number += size
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col(_SLICE)]
+    shift = F.lit(shifts)[F.col(_SLICE)]
     return placed.withColumn(name, F.col("_place") + shift + F.col("_after")).drop(_SLICE, "_place", "_after")
 
 

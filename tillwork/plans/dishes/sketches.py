@@ -7,7 +7,7 @@ from tillwork.functions.times import month_of
 from tillwork.operators.joins import lookup, union_all
 from tillwork.sources.database import Source, open_database
 from tillwork.sources.folders import Location
-from tillwork.sources.scratch import output_folder
+from tillwork.sources.runs import open_run
 
 _MERGE_GROUPS = 256
 
@@ -20,14 +20,14 @@ def approx_orders_per_meal(
     Writes ``meal_order_sketches``, a HyperLogLog sketch of ``2 ** precision`` registers per dish and
     month, and answers from those alone. The standard error at precision 13 is about 1%.
     """
-    db = open_database(spark, source)
+    db, out = open_run(approx_orders_per_meal, spark, source, out_dir)
     dated = db.orders.select("order_id", month_of("order_date").alias("month_start")).where("month_start IS NOT NULL")
     sketches = (
         lookup(db.lines.where(F.col("qty") > 0), dated, "order_id")
         .groupBy("meal_id", "month_start")
         .agg(F.hll_sketch_agg("order_id", precision).alias("sketch"), F.count("*").alias("line_count"))
     )
-    monthly = output_folder(spark, out_dir, approx_orders_per_meal).table("meal_order_sketches").write(sketches)
+    monthly = out.table("meal_order_sketches").write(sketches)
     overall = monthly.groupBy("meal_id").agg(
         F.hll_union_agg("sketch").alias("sketch"), F.sum("line_count").alias("line_count")
     )

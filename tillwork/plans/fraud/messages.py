@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillwork.functions.row_text import text_to_fields
 from tillwork.operators.joins import lookup
 from tillwork.plans.orders.audit_log import audit_text
-from tillwork.sources.database import Database, Source, open_database
-from tillwork.sources.folders import Location
+from tillwork.sources.database import Database, Source
+from tillwork.sources.folders import Folder, Location
+from tillwork.sources.runs import open_run
 from tillwork.sources.schema import ORDERS
-from tillwork.sources.scratch import materialize, output_folder
+from tillwork.sources.scratch import materialize
 
 
 def recover_audit_log(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
@@ -17,11 +18,11 @@ def recover_audit_log(spark: SparkSession, source: Source, out_dir: Location | N
 
     Writes ``unparsed_messages``.
     """
-    db = open_database(spark, source)
-    return recover_attempts(db, db.frauds, out_dir)
+    db, out = open_run(recover_audit_log, spark, source, out_dir)
+    return recover_attempts(db, db.frauds, out)
 
 
-def recover_attempts(db: Database, messages: DataFrame, out_dir: Location | None = None) -> DataFrame:
+def recover_attempts(db: Database, messages: DataFrame, out: Folder) -> DataFrame:
     """Replace the ``action_text`` of each of ``messages`` by the order row that it holds.
 
     ``changed_cols`` names the fields that differ from the stored order, and is null if there is no such
@@ -37,7 +38,7 @@ def recover_attempts(db: Database, messages: DataFrame, out_dir: Location | None
         .drop("fields")
     )
     unparsed = recovered.where(~F.col("parses")).select(*messages.columns)
-    output_folder(db.spark, out_dir, recover_attempts).table("unparsed_messages").write(unparsed)
+    out.table("unparsed_messages").write(unparsed)
 
     def if_changed(name: str) -> Column:
         return F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name)

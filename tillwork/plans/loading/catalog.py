@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.joins import union_all
-from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location
+from tillwork.sources.runs import open_run
 from tillwork.sources.schema import FRAUDS, STORED_TABLES, Table
-from tillwork.sources.scratch import output_folder
 
 _TABLES = (*STORED_TABLES, FRAUDS)
 
 
 def create_tables(db: Database, out: Folder, namespace: str) -> list[str]:
     """Write into ``out``, and enter into ``namespace``, the tables that it lacks. Returns their names."""
-    catalog = db.spark.catalog
+    catalog, out = db.spark.catalog, out.absolute()
     location = out.path.replace("\\", "\\\\").replace("'", "\\'")
     db.spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'", args={"name": namespace})
     missing = [table for table in _TABLES if not catalog.tableExists(f"{namespace}.{table.name}")]
@@ -34,9 +34,8 @@ def create_database(
     The set-up runs a second time to confirm that nothing is left to create. Without a ``namespace``, one
     is named after the output folder. Returns the rows and nulls in every column of the tables.
     """
-    db = open_database(spark, source)
-    out = output_folder(spark, out_dir, create_database).absolute()
-    namespace = namespace or f"dining_{uuid5(NAMESPACE_URL, out.path).hex}"
+    db, out = open_run(create_database, spark, source, out_dir, incremental=True)
+    namespace = namespace or f"dining_{uuid5(NAMESPACE_URL, out.absolute().path).hex}"
     create_tables(db, out, namespace)
     if lost := create_tables(db, out, namespace):
         raise RuntimeError(f"the catalog did not keep {', '.join(lost)}")

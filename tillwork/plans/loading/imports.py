@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillwork.operators.joins import lookup, union_all
 from tillwork.plans.loading.loads import load_rows
 from tillwork.plans.loading.staged import rows_for, targets
-from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location
+from tillwork.sources.runs import open_run
 from tillwork.sources.schema import BILLS, LINES, MEALS, TIME_SHEET, Table
-from tillwork.sources.scratch import output_folder
 
 
 def import_time_sheet(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
@@ -17,7 +17,7 @@ def import_time_sheet(spark: SparkSession, source: Source, out_dir: Location | N
 
     Returns each row's verdict, with the converted shift if it was accepted.
     """
-    db, out = open_database(spark, source), output_folder(spark, out_dir, import_time_sheet)
+    db, out = open_run(import_time_sheet, spark, source, out_dir)
     return _import_with_verdicts(db, TIME_SHEET, out)
 
 
@@ -26,7 +26,7 @@ def import_meals(spark: SparkSession, source: Source, out_dir: Location | None =
 
     Returns each row's verdict, with the stored dish if it was accepted.
     """
-    db, out = open_database(spark, source), output_folder(spark, out_dir, import_meals)
+    db, out = open_run(import_meals, spark, source, out_dir)
     return _import_with_verdicts(db, MEALS, out)
 
 
@@ -35,7 +35,7 @@ def import_order_lines(spark: SparkSession, source: Source, out_dir: Location |
 
     Returns, for each order that received a line, what was added and what it holds now.
     """
-    db, out = open_database(spark, source), output_folder(spark, out_dir, import_order_lines)
+    db, out = open_run(import_order_lines, spark, source, out_dir)
     _, accepted = _import(db, LINES, out)
     added = accepted.groupBy("order_id").agg(F.count("*").alias("lines_added"))
     return (
@@ -54,8 +54,8 @@ def import_bills(spark: SparkSession, source: Source, out_dir: Location | None =
 
     Also writes ``guest_orders`` and ``frauds``. Returns the accepted bills and their effect on the order.
     """
-    db = open_database(spark, source)
-    _, accepted = _import(db, BILLS, output_folder(spark, out_dir, import_bills))
+    db, out = open_run(import_bills, spark, source, out_dir)
+    _, accepted = _import(db, BILLS, out)
     effect = F.when(F.col("order_id").isNull(), "none").when(db.rules.is_billed(), "audited").otherwise("closed")
     return lookup(accepted, db.orders.select("order_id", "status"), "order_id", "left").select(
         "row_no", "order_id", "paid_amount", "date_paid", effect.alias("order_effect")

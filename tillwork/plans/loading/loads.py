@@ -12,10 +12,11 @@ from tillwork.plans.loading.keys import stored_keys, with_new_ids
 from tillwork.plans.loading.staged import KEY_SLOT, checked_rows, contested_claims, rows_for, targets
 from tillwork.plans.orders.audit_log import frauds_after
 from tillwork.plans.orders.billing import closing_effects
-from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location, Rows
+from tillwork.sources.runs import open_run
 from tillwork.sources.schema import BILLS, ORDERS, STAGED_ROWS, STORED_TABLES, Table
-from tillwork.sources.scratch import materialize, output_folder
+from tillwork.sources.scratch import materialize
 
 
 def load_rows(db: Database, staged: DataFrame, tables: Sequence[Table], out: Folder) -> tuple[DataFrame, DataFrame]:
@@ -42,8 +43,8 @@ def load_staged_rows(spark: SparkSession, source: Source, out_dir: Location | No
     are checked. Of two rows with the same key or unique value the first wins. A new bill closes its
     order. Writes the ten tables, ``frauds`` and ``quarantine``. Returns each row's verdict.
     """
-    db = open_database(spark, source)
-    judged, _ = load_rows(db, db.staged_rows, STORED_TABLES, output_folder(spark, out_dir, load_staged_rows))
+    db, out = open_run(load_staged_rows, spark, source, out_dir)
+    judged, _ = load_rows(db, db.staged_rows, STORED_TABLES, out)
     return judged.select("row_no", "target_table", "verdict")
 
 
@@ -54,7 +55,7 @@ def load_batches_all_or_nothing(spark: SparkSession, source: Source, out_dir: Lo
     so a later batch may use them. Writes the ten tables, ``frauds`` and, whole for resubmission,
     ``refused_batches``. Returns each batch's fate.
     """
-    db = open_database(spark, source)
+    db, out = open_run(load_batches_all_or_nothing, spark, source, out_dir)
     checked = materialize(checked_rows(db, db.staged_rows, STORED_TABLES))
     refusals = materialize(
         _faulty_rows(db, checked).groupBy("batch_id").agg(F.min("row_no").alias("first_faulty_row"))
@@ -62,7 +63,7 @@ def load_batches_all_or_nothing(spark: SparkSession, source: Source, out_dir: Lo
     committed = lookup(checked, refusals, "batch_id", "left_anti").where(F.col("fault").isNull())
     accepted = _with_keys(db, committed, STORED_TABLES, ["batch_id", "row_no"])
     refused = lookup(checked.select(*STAGED_ROWS.columns), refusals, "batch_id")
-    output_folder(spark, out_dir, load_batches_all_or_nothing).write_tables(
+    out.write_tables(
         {**_tables_after(db, accepted, STORED_TABLES), "refused_batches": refused}
     )
 

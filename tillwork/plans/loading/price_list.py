@@ -7,10 +7,11 @@ from tillwork.functions.literals import read_literal
 from tillwork.operators.joins import lookup, union_all
 from tillwork.operators.ordering import highest_key, number_rows
 from tillwork.plans.loading.staged import literal, well_formed_rows
-from tillwork.sources.database import Source, open_database
+from tillwork.sources.database import Source
 from tillwork.sources.folders import Location
+from tillwork.sources.runs import open_run
 from tillwork.sources.schema import MEALS, PRICE
-from tillwork.sources.scratch import materialize, output_folder
+from tillwork.sources.scratch import materialize
 
 
 def upsert_price_list(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
@@ -18,7 +19,7 @@ def upsert_price_list(spark: SparkSession, source: Source, out_dir: Location | N
 
     The last listed price of a name wins. Writes ``meals``, and returns it with each dish's old price.
     """
-    db = open_database(spark, source)
+    db, out = open_run(upsert_price_list, spark, source, out_dir)
     listed = materialize(
         well_formed_rows(db, [MEALS])
         .withColumns({"meal_name": literal("meal_name"), "price": read_literal(literal("meal_cost"), PRICE)})
@@ -38,5 +39,5 @@ def upsert_price_list(spark: SparkSession, source: Source, out_dir: Location | N
         "meal_id", "meal_name", "price AS meal_cost", "'inserted' AS action"
     )
     merged = union_all([repriced, inserted])
-    output_folder(spark, out_dir, upsert_price_list).table(MEALS.name).write(merged.select(*MEALS.columns))
+    out.table(MEALS.name).write(merged.select(*MEALS.columns))
     return merged

@@ -8,10 +8,10 @@ from tillwork.operators.mutations import append_rows, assigns
 from tillwork.operators.ordering import highest_key, number_rows
 from tillwork.plans.orders.commands import EDITABLE, read_commands, with_outcome
 from tillwork.plans.staff.directory import servers
-from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
+from tillwork.sources.runs import open_run
 from tillwork.sources.schema import ORDERS, column_defaults
-from tillwork.sources.scratch import output_folder
 
 
 def with_defaults(db: Database, inserts: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ def admit_orders(spark: SparkSession, source: Source, out_dir: Location | None =
 
     Writes ``guest_orders`` and ``rejected_orders``. Returns every new order with its outcome.
     """
-    db = open_database(spark, source)
+    db, out = open_run(admit_orders, spark, source, out_dir)
     judged = numbered_new_orders(db)
-    output_folder(spark, out_dir, admit_orders).write_tables(
+    out.write_tables(
         {
             "guest_orders": append_rows(db.orders, with_outcome(judged, "admitted")),
             "rejected_orders": judged.where(F.col("outcome") != "admitted"),

@@ -10,10 +10,11 @@ from tillwork.plans.orders.audit_log import frauds_after
 from tillwork.plans.orders.commands import with_has_bill
 from tillwork.plans.orders.pricing import lines_of, price_orders
 from tillwork.plans.staff.directory import employee_names
-from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
+from tillwork.sources.runs import open_run
 from tillwork.sources.schema import BILL_AMOUNT, ORDERS
-from tillwork.sources.scratch import materialize, output_folder
+from tillwork.sources.scratch import materialize
 
 
 def bill_requests(db: Database) -> DataFrame:
@@ -93,12 +94,12 @@ def make_bills(spark: SparkSession, source: Source, out_dir: Location | None = N
     An order with no priced line or no known rate gets a bill with a null amount. Writes ``bills`` and
     ``rejected_requests``. Returns every request with its outcome.
     """
-    db = open_database(spark, source)
+    db, out = open_run(make_bills, spark, source, out_dir)
     requests = bill_requests(db)
     requested = requested_orders(db, requests)
     answered = materialize(answer_requests(requests, requested, issue_bills(db, orders_due(requested))))
     is_issued = F.col("outcome") == "issued"
-    output_folder(spark, out_dir, make_bills).write_tables(
+    out.write_tables(
         {
             "bills": append_rows(db.bills, answered.where(is_issued)),
             "rejected_requests": answered.where(~is_issued).select("seq", "order_id", "outcome"),
@@ -112,10 +113,10 @@ def close_billed_orders(spark: SparkSession, source: Source, out_dir: Location |
 
     Writes ``guest_orders`` and ``frauds``. Returns every order with the effect on it.
     """
-    db = open_database(spark, source)
+    db, out = open_run(close_billed_orders, spark, source, out_dir)
     due = orders_due(requested_orders(db, bill_requests(db)))
     effects = closing_effects(db, due.select("order_id", "actor", "ts"))
-    output_folder(spark, out_dir, close_billed_orders).write_tables(
+    out.write_tables(
         {
             "guest_orders": effects.select(*ORDERS.columns),
             "frauds": lambda: frauds_after(db, due.where(db.rules.is_billed())),
@@ -129,9 +130,9 @@ def bill_and_rate_staff(spark: SparkSession, source: Source, out_dir: Location |
 
     Writes ``bills``, ``guest_orders`` and ``frauds``, and reports from the written tables.
     """
-    db = open_database(spark, source)
+    db, out = open_run(bill_and_rate_staff, spark, source, out_dir)
     due = orders_due(requested_orders(db, bill_requests(db)))
-    written = output_folder(spark, out_dir, bill_and_rate_staff).write_tables(
+    written = out.write_tables(
         {
             "bills": lambda: append_rows(db.bills, issue_bills(db, due)),
             "guest_orders": closing_effects(db, due.select("order_id")).select(*ORDERS.columns),

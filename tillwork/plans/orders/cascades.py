@@ -8,9 +8,10 @@ from tillwork.operators.mutations import change_keys, delete_keys
 from tillwork.plans.orders.audit_log import frauds_after
 from tillwork.plans.orders.commands import with_has_bill
 from tillwork.plans.orders.pricing import line_counts
-from tillwork.sources.database import Source, open_database
+from tillwork.sources.database import Source
 from tillwork.sources.folders import Location
-from tillwork.sources.scratch import materialize, output_folder
+from tillwork.sources.runs import open_run
+from tillwork.sources.scratch import materialize
 
 
 def cascade_delete(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
@@ -18,12 +19,12 @@ def cascade_delete(spark: SparkSession, source: Source, out_dir: Location | None
 
     Writes ``guest_orders`` and ``orders_details``. Returns each command's outcome and the lines it removed.
     """
-    db = open_database(spark, source)
+    db, out = open_run(cascade_delete, spark, source, out_dir)
     commands = db.changes.where(F.col("op") == "delete").select("seq", "order_id")
     requested = commands.groupBy("order_id").agg(F.min("seq").alias("first_seq"))
     targets = materialize(with_has_bill(db, requested.join(db.orders, "order_id", "left_semi")))
     deleted = targets.where(~F.col("has_bill"))
-    output_folder(spark, out_dir, cascade_delete).write_tables(
+    out.write_tables(
         {
             "guest_orders": delete_keys(db.orders, deleted, "order_id"),
             "orders_details": delete_keys(db.lines, deleted, "order_id"),
@@ -47,7 +48,7 @@ def cascade_rekey(spark: SparkSession, source: Source, out_dir: Location | None
     stored stays taken even if its order moves away. Writes ``guest_orders``, ``orders_details`` and
     ``frauds``. Returns each command's outcome and the lines it moved.
     """
-    db = open_database(spark, source)
+    db, out = open_run(cascade_rekey, spark, source, out_dir)
     commands = db.changes.where(F.col("op") == "rekey")
     first = F.min(F.struct("seq", "new_order_id", "ts", "actor"))
     requested = commands.groupBy("order_id").agg(first.alias("first")).select("order_id", "first.*")
@@ -66,7 +67,7 @@ def cascade_rekey(spark: SparkSession, source: Source, out_dir: Location | None
         .select("order_id", "new_order_id")
     )
     attempts = targets.where(F.col("obstacle") == "blocked").withColumn("order_id", F.col("new_order_id"))
-    output_folder(spark, out_dir, cascade_rekey).write_tables(
+    out.write_tables(
         {
             "frauds": lambda: frauds_after(db, attempts),
             "guest_orders": change_keys(db.orders, moves, "order_id"),

@@ -19,9 +19,10 @@ from tillwork.plans.orders.commands import (
     with_has_bill,
     with_outcome,
 )
-from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
-from tillwork.sources.scratch import materialize, output_folder
+from tillwork.sources.runs import open_run
+from tillwork.sources.scratch import materialize
 from tillwork.sources.snapshots import Snapshots
 
 
@@ -36,9 +37,8 @@ def apply_change_log(spark: SparkSession, source: Source, out_dir: Location | No
 
     Writes ``guest_orders``, ``bills``, ``frauds`` and ``outcomes``, and returns the outcomes.
     """
-    db = open_database(spark, source)
+    db, out = open_run(apply_change_log, spark, source, out_dir)
     judged = materialize(judged_log(db))
-    out = output_folder(spark, out_dir, apply_change_log)
     orders = out.table("guest_orders").write(orders_after(db.orders, judged))
     written = out.write_tables(
         {
@@ -55,10 +55,10 @@ def bills_from_change_log(spark: SparkSession, source: Source, out_dir: Location
 
     Writes ``bills``. Returns the new ones with the card and the request behind each.
     """
-    db = open_database(spark, source)
+    db, out = open_run(bills_from_change_log, spark, source, out_dir)
     judged = materialize(judged_log(db))
     issued = materialize(bills_issued_by(db, judged, orders_after(db.orders, judged)))
-    output_folder(spark, out_dir, bills_from_change_log).table("bills").write(append_rows(db.bills, issued))
+    out.table("bills").write(append_rows(db.bills, issued))
     return issued.drop("bill_id")
 
 
@@ -70,7 +70,7 @@ def apply_changes_in_increments(
     Each run starts from the last state under ``order_state`` and skips what that includes, so the job
     resumes after a stop and picks up a log that has grown. Returns the current orders with ``has_bill``.
     """
-    db, out = open_database(spark, source), output_folder(spark, out_dir, apply_changes_in_increments)
+    db, out = open_run(apply_changes_in_increments, spark, source, out_dir, incremental=True)
     state = Snapshots(out / "order_state", initial=with_has_bill(db, db.orders))
     log = db.changes.where(F.col("op").isin("update", "bill"))
 

@@ -13,9 +13,10 @@ from tillwork.plans.orders.commands import (
     read_commands,
     with_outcome,
 )
-from tillwork.sources.database import Source, open_database
+from tillwork.sources.database import Source
 from tillwork.sources.folders import Location
-from tillwork.sources.scratch import materialize, output_folder
+from tillwork.sources.runs import open_run
+from tillwork.sources.scratch import materialize
 
 
 def keyed_update(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
@@ -23,10 +24,10 @@ def keyed_update(spark: SparkSession, source: Source, out_dir: Location | None =
 
     Writes ``guest_orders``. Returns the merged orders and whether each one ``changed``.
     """
-    db = open_database(spark, source)
+    db, out = open_run(keyed_update, spark, source, out_dir)
     values = F.struct(*EDITABLE)
     merged = update_by_key(db.orders.withColumn("stored", values), read_commands(db, "update"), "order_id", EDITABLE)
-    output_folder(spark, out_dir, keyed_update).table("guest_orders").write(merged.drop("stored"))
+    out.table("guest_orders").write(merged.drop("stored"))
     return merged.withColumn("changed", values != F.col("stored")).drop("stored")
 
 
@@ -35,9 +36,9 @@ def guard_updates(spark: SparkSession, source: Source, out_dir: Location | None
 
     Writes ``guest_orders`` and ``refused_updates``. Returns the final orders with their edits counted by outcome.
     """
-    db = open_database(spark, source)
+    db, out = open_run(guard_updates, spark, source, out_dir)
     judged = materialize(judged_edits(db))
-    written = output_folder(spark, out_dir, guard_updates).write_tables(
+    written = out.write_tables(
         {
             "guest_orders": orders_after(db.orders, judged),
             "refused_updates": with_outcome(judged, "blocked", "invalid").drop("op", "new_order_id"),
@@ -53,7 +54,7 @@ def audit_blocked(spark: SparkSession, source: Source, out_dir: Location | None
 
     Writes ``frauds`` and returns it.
     """
-    db = open_database(spark, source)
+    db, out = open_run(audit_blocked, spark, source, out_dir)
     judged = materialize(judged_edits(db))
     attempts = audited_attempts(judged, orders_after(db.orders, judged))
-    return output_folder(spark, out_dir, audit_blocked).table("frauds").write(frauds_after(db, attempts))
+    return out.table("frauds").write(frauds_after(db, attempts))

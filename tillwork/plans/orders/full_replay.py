@@ -35,9 +35,10 @@ from tillwork.plans.orders.succession import (
     renumbering_steps,
     settle_steps,
 )
-from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
-from tillwork.sources.scratch import materialize, output_folder
+from tillwork.sources.runs import open_run
+from tillwork.sources.scratch import materialize
 
 
 def replay_all_commands(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
@@ -50,7 +51,7 @@ def replay_all_commands(spark: SparkSession, source: Source, out_dir: Location |
     Writes ``guest_orders``, ``orders_details``, ``bills``, ``frauds`` and ``outcomes``. Returns the final
     orders with the id each began under, its lines, its bills and the audited attempts on it.
     """
-    db = open_database(spark, source)
+    db, out = open_run(replay_all_commands, spark, source, out_dir)
     commands = materialize(read_commands(db, "update", "bill", "delete", "rekey").distinct())
     inserts, succeeded = _settle_ids(db, commands, numbered_new_orders(db))
     born = with_outcome(inserts, "admitted")
@@ -74,7 +75,7 @@ def replay_all_commands(spark: SparkSession, source: Source, out_dir: Location |
         "order_id", F.when(F.col("op") == "rekey", F.col("new_order_id")).otherwise(F.col("named_id"))
     )
 
-    output_folder(spark, out_dir, replay_all_commands).write_tables(
+    out.write_tables(
         {
             "frauds": lambda: frauds_after(db, attempts),
             "guest_orders": _relocate(orders, moves, deleted),

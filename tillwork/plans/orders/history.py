@@ -7,9 +7,10 @@ from tillwork.operators.joins import lookup, union_all
 from tillwork.operators.mutations import assigns
 from tillwork.operators.ordering import OrderedScan, highest, lowest, total
 from tillwork.plans.orders.commands import EDITABLE, EFFECTIVE, judged_log, with_outcome
-from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
-from tillwork.sources.scratch import materialize, output_folder
+from tillwork.sources.runs import open_run
+from tillwork.sources.scratch import materialize
 
 _BY_ORDER = OrderedScan(["seq"], within=["order_id"])
 
@@ -20,7 +21,7 @@ def order_version_history(spark: SparkSession, source: Source, out_dir: Location
     Version 0 is the stored row. Each command that changes a value starts the next, which holds from
     ``from_seq`` until just before ``to_seq``. Writes ``order_history`` and returns it.
     """
-    db = open_database(spark, source)
+    db, out = open_run(order_version_history, spark, source, out_dir)
     changes = materialize(_changed_states(db))
     counted = _BY_ORDER.before(changes, earlier=total(F.lit(1)))
     later = _BY_ORDER.after(counted, to_seq=lowest("seq")).select(
@@ -32,7 +33,7 @@ def order_version_history(spark: SparkSession, source: Source, out_dir: Location
     )
     first_changes = changes.groupBy("order_id").agg(F.min("seq").alias("to_seq"))
     stored = db.orders.join(first_changes, "order_id", "left").withColumn("version_no", F.lit(0))
-    return output_folder(spark, out_dir, order_version_history).table("order_history").write(union_all([later, stored]))
+    return out.table("order_history").write(union_all([later, stored]))
 
 
 def versions_at(history: DataFrame, seq: int) -> DataFrame:

@@ -16,9 +16,10 @@ from tillwork.operators.mutations import change_keys, update_by_key
 from tillwork.operators.tasks import Batches, map_batches
 from tillwork.plans.orders.commands import with_has_bill
 from tillwork.plans.orders.pricing import line_counts
-from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
-from tillwork.sources.scratch import materialize, output_folder
+from tillwork.sources.runs import open_run
+from tillwork.sources.scratch import materialize
 
 # The state of an id. A frozen order can no longer move, and one with a bill cannot be deleted either.
 MOVABLE, FROZEN, BILLED, VACANT = range(4)
@@ -82,10 +83,10 @@ def rekey_orders_in_sequence(spark: SparkSession, source: Source, out_dir: Locat
 
     Writes ``guest_orders`` and ``orders_details`` under the final ids. Returns the orders that moved.
     """
-    db = open_database(spark, source)
+    db, out = open_run(rekey_orders_in_sequence, spark, source, out_dir)
     moved = materialize(final_ids(settle_steps(db, renumbering_steps(db))))
     mapping = moved.select("order_id", "final_id")
-    output_folder(spark, out_dir, rekey_orders_in_sequence).write_tables(
+    out.write_tables(
         {
             "guest_orders": change_keys(db.orders, mapping, "order_id"),
             "orders_details": change_keys(db.lines, mapping, "order_id"),

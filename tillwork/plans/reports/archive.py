@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillwork.functions.money import AMOUNT, GROSS
 from tillwork.operators.joins import union_all
 from tillwork.plans.reports.orders import closing_report
-from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location
-from tillwork.sources.scratch import output_folder
+from tillwork.sources.runs import open_run
 
 _ALL_DAYS = "all"
 _SCHEMA = (
@@ -57,6 +57,7 @@ def close_orders_backfill(
 
     Returns the whole archive.
     """
-    archive = ClosingArchive(output_folder(spark, out_dir, close_orders_backfill) / "closing_reports")
-    archive.rebuild(open_database(spark, source), day)
+    db, out = open_run(close_orders_backfill, spark, source, out_dir, incremental=True)
+    archive = ClosingArchive(out / "closing_reports")
+    archive.rebuild(db, day)
     return archive.read()

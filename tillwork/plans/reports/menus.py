@@ -10,7 +10,7 @@ from tillwork.plans.reports.headings import RUSSIAN_HEADINGS
 from tillwork.sources.csv_files import read_csv, write_csv
 from tillwork.sources.database import Source, open_database
 from tillwork.sources.folders import Location
-from tillwork.sources.scratch import output_folder
+from tillwork.sources.runs import open_run
 
 
 def menu(spark: SparkSession, source: Source, collation: str = "UTF8_BINARY") -> DataFrame:
@@ -33,9 +33,10 @@ def export_menu_localized(spark: SparkSession, source: Source, out_dir: Location
 
     Returns the export as read back, under the English column names.
     """
-    rows = menu(spark, source, collation="ru")
+    db, out = open_run(export_menu_localized, spark, source, out_dir)
+    rows = menu(spark, db, collation="ru")
     printed = rows.withColumnsRenamed(RUSSIAN_HEADINGS["menu"])
-    target = output_folder(spark, out_dir, export_menu_localized) / "menu.csv"
+    target = out / "menu.csv"
     write_csv(printed, target)
     return read_csv(target, printed.schema).toDF(*rows.columns).orderBy("sort_pos")
 

@@ -12,7 +12,7 @@ from tillwork.plans.orders.billing import bill_requests
 from tillwork.plans.orders.pricing import lines_of, order_gross, price_orders, with_price, with_rate
 from tillwork.sources.database import Source, open_database
 from tillwork.sources.folders import Location
-from tillwork.sources.scratch import output_folder
+from tillwork.sources.runs import open_run
 
 
 def priced_order_lines(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def priced_order_lines(spark: SparkSession, source: Source, out_dir: Location |
     Lines need a known order, dish and card. Writes ``priced_lines``, partitioned by ``order_month`` with
     undated orders in the null partition, and returns it.
     """
-    db = open_database(spark, source)
+    db, out = open_run(priced_order_lines, spark, source, out_dir)
     gross, rate = F.col("gross"), F.col("rate")
     orders = with_rate(db, db.orders, "inner").join(order_gross(db, db.lines), "order_id")
     orders = orders.select("order_id", "order_date", "waiter", "rate", gross.alias("order_gross"))
@@ -38,7 +38,7 @@ def priced_order_lines(spark: SparkSession, source: Source, out_dir: Location |
         net_of(F.col("order_gross"), rate).alias("order_net"),
         month_of("order_date").alias("order_month"),
     )
-    table = output_folder(spark, out_dir, priced_order_lines).table("priced_lines")
+    table = out.table("priced_lines")
     return table.write(priced, partition_by=["order_month"]).drop("order_month")
 
 
@@ -48,7 +48,7 @@ def order_receipts(spark: SparkSession, source: Source, out_dir: Location | None
     Lines are summed per dish first, so no receipt is longer than the list of dishes. Writes ``receipts``
     and returns it.
     """
-    db = open_database(spark, source)
+    db, out = open_run(order_receipts, spark, source, out_dir)
     requested = bill_requests(db).select("order_id").distinct()
     portions = (
         lines_of(db, requested).dropna(subset=["qty"]).groupBy("order_id", "meal_id").agg(F.sum("qty").alias("qty"))
@@ -70,7 +70,7 @@ def order_receipts(spark: SparkSession, source: Source, out_dir: Location | None
         "rate",
         net_of(F.col("total_gross"), F.col("rate")).alias("amount_due"),
     )
-    return output_folder(spark, out_dir, order_receipts).table("receipts").write(receipts)
+    return out.table("receipts").write(receipts)
 
 
 def discount_cost_by_card(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,8 @@ from tillwork.plans.orders.billing import bills_by_waiter
 from tillwork.plans.staff.directory import employee_names
 from tillwork.sources.database import Database, Source, open_database
 from tillwork.sources.folders import Location
-from tillwork.sources.scratch import materialize, output_folder
+from tillwork.sources.runs import open_run
+from tillwork.sources.scratch import materialize
 from tillwork.sources.snapshots import Snapshots
 
 
@@ -112,7 +113,7 @@ def refresh_waiter_revenue(
     Bills are taken in ``runs`` consecutive ranges of ``bill_id``. Each run starts from the last summary
     under ``waiter_revenue`` and skips the bills that it includes. Returns the current summary.
     """
-    db = open_database(spark, source)
+    db, out = open_run(refresh_waiter_revenue, spark, source, out_dir, incremental=True)
 
     def summarize(*parts: DataFrame) -> DataFrame:
         return union_all(parts).groupBy("waiter", "month_start").agg(
@@ -130,7 +131,6 @@ def refresh_waiter_revenue(
             F.col("date_paid").alias("last_paid"),
         )
 
-    out = output_folder(spark, out_dir, refresh_waiter_revenue)
     summary = Snapshots(out / "waiter_revenue", initial=summarize(as_summary_rows(db.bills.limit(0))))
     for through in range_ends(db.bills, F.col("bill_id"), runs):
         summary.advance(db.bills, "bill_id", through, lambda last, bills: summarize(last, as_summary_rows(bills)))

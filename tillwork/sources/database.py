@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -58,10 +59,17 @@ class Database:
     changes = _rows_of(schema.CHANGES)
     staged_rows = _rows_of(schema.STAGED_ROWS)
 
-    def __init__(self, spark: SparkSession, load: Callable[[Table], DataFrame], rules: Rules = ENGLISH):
+    def __init__(
+        self,
+        spark: SparkSession,
+        load: Callable[[Table], DataFrame],
+        rules: Rules = ENGLISH,
+        folders: Sequence[Location] = (),
+    ):
         self.spark = spark
         self.rules = rules
         self._load = load
+        self._folders = folders
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
@@ -85,7 +93,7 @@ class Database:
                 return empty_table(spark, table)
             raise SchemaError(f"no {table.name}.parquet in {', '.join(map(str, folders))}")
 
-        return cls(spark, load, rules)
+        return cls(spark, load, rules, folders)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str, rules: Rules = ENGLISH) -> Database:
@@ -101,9 +109,17 @@ class Database:
         """This database with some tables swapped, by table name."""
         if unknown := sorted(set(tables) - set(schema.TABLES)):
             raise SchemaError(f"no such table(s): {', '.join(unknown)}")
-        return Database(
-            self.spark, lambda table: tables[table.name] if table.name in tables else self[table], self.rules
-        )
+
+        def load(table: Table) -> DataFrame:
+            return tables[table.name] if table.name in tables else self[table]
+
+        return Database(self.spark, load, self.rules, self._folders)
+
+    def version(self) -> str:
+        """A digest of the rules and of the size of each table file. It cannot see into catalogs or DataFrames."""
+        stored = (Folder(self.spark, folder).table(name) for folder in self._folders for name in schema.TABLES)
+        sizes = [table.size() if table.exists() else None for table in stored]
+        return sha256(repr((self.rules, sizes)).encode()).hexdigest()[:16]
 
 
 Source = Location | Database

@@ -26,7 +26,7 @@ Rows = DataFrame | Callable[[], DataFrame]
 _log = logging.getLogger(__name__)
 
 
-def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
@@ -60,6 +60,11 @@ class Folder:
         file_system, path = self._hadoop
         return file_system.getFileStatus(path).getModificationTime()
 
+    def size(self) -> int:
+        """The bytes in all files at or under this path."""
+        file_system, path = self._hadoop
+        return file_system.getContentSummary(path).getLength()
+
     def names(self) -> list[str]:
         """The entries of the folder, without hidden and unfinished ones."""
         file_system, path = self._hadoop

@@ -1,6 +1,6 @@
 """The order rules and running totals as Structured Streaming jobs.
 
 Each ``start_*`` function runs a job on any streaming DataFrame, keeping its checkpoint and tables in
-an output folder, and resumes from there after a stop. Each ``stream_*`` function backfills: it plays a
-stored table through that job in pieces and returns what was written.
+an output folder, and resumes from there after a stop. Each ``stream_*`` function runs that job over
+the files that are new in ``inbox``, or else over the stored table, and returns what has been written.
 """

@@ -1,6 +1,6 @@
 """Streams of arriving files, and stored tables played back as such streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwork.operators.ordering import range_ends
 from tillwork.operators.tasks import Batches, map_batches
 from tillwork.session import settings_in_force
-from tillwork.sources.folders import Folder
+from tillwork.sources.database import Database
+from tillwork.sources.folders import Folder, Location
 from tillwork.sources.schema import Table
 
 Starter = Callable[[DataFrame], StreamingQuery]
 
+_BACKFILL_PIECES = 3
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_ROWS_PER_PARTITION = 20_000
 
@@ -37,26 +39,34 @@ def without_copies(changes: DataFrame) -> DataFrame:
     return with_fewer_copies(changes).dropDuplicates(["seq"])
 
 
-def play_back(rows: DataFrame, table: Table, order: Column, out: Folder, start: Starter, pieces: int = 3) -> None:
-    """Feed ``rows`` to the job that ``start`` begins, one micro-batch per range of the integer ``order``.
+def catch_up(start: Starter, db: Database, table: Table, order: Column, out: Folder, inbox: Location | None) -> None:
+    """Run the job that ``start`` begins over the files that are new in ``inbox``, and stop it.
 
-    Pieces wait in the output folder until they are delivered, so a stopped playback continues where it was.
+    With no inbox it backfills from the stored ``table`` instead, one micro-batch per range of the integer
+    ``order``. The pieces wait in the output folder until they are delivered, so that resumes too.
     """
+    if inbox is not None:
+        _process(start(read_feed(Folder(db.spark, inbox), table)), deliveries=[])
+        return
+    rows, waiting, delivered = db[table], out / "waiting", (out / "delivered").create()
+    waiting.publish(lambda path: _cut(rows, order).write.partitionBy("piece").parquet(path))
+    # A stream keeps the partitions that it first starts with, and each costs a state store, however empty.
+    partitions = min(int(db.spark.conf.get(_PARTITIONS)), 1 + rows.count() // _MIN_ROWS_PER_PARTITION)
+    with settings_in_force(db.spark, {_PARTITIONS: str(partitions)}):
+        query = start(read_feed(delivered, table))
+    _process(query, [(waiting / name, delivered / name) for name in waiting.names()])
 
-    def cut(path: str) -> None:
-        piece = sum(((order > end).cast("int") for end in range_ends(rows, order, pieces)), F.lit(0))
-        rows.withColumn("piece", F.format_string("%06d", piece)).write.partitionBy("piece").parquet(path)
 
-    waiting, inbox = out / "waiting", (out / "inbox").create()
-    waiting.publish(cut)
-    # A stream keeps the partitions that it first starts with, and each costs a state store, however empty.
-    partitions = min(int(out.spark.conf.get(_PARTITIONS)), 1 + rows.count() // _MIN_ROWS_PER_PARTITION)
-    with settings_in_force(out.spark, {_PARTITIONS: str(partitions)}):
-        query = start(read_feed(inbox, table))
+def _cut(rows: DataFrame, order: Column) -> DataFrame:
+    piece = sum(((order > end).cast("int") for end in range_ends(rows, order, _BACKFILL_PIECES)), F.lit(0))
+    return rows.withColumn("piece", piece)
+
+
+def _process(query: StreamingQuery, deliveries: Sequence[tuple[Folder, Folder]]) -> None:
     try:
         query.processAllAvailable()
-        for name in waiting.names():
-            (waiting / name).rename(inbox / name)
+        for piece, destination in deliveries:
+            piece.rename(destination)
             query.processAllAvailable()
     finally:
         query.stop()

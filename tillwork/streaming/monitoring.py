@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwork.functions.times import HOUR, day_of, event_time, seconds_between, to_micros, whole
 from tillwork.operators.joins import union_all
 from tillwork.plans.fraud.attempts import attempts_among
-from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location, run_together
+from tillwork.sources.runs import open_run
 from tillwork.sources.schema import CHANGES
-from tillwork.sources.scratch import output_folder
-from tillwork.streaming.feeds import play_back, with_fewer_copies, without_copies
+from tillwork.streaming.feeds import catch_up, with_fewer_copies, without_copies
 from tillwork.streaming.sinks import AppendTable, UpsertTable, start_batches
 
 ATTEMPT_WINDOWS = UpsertTable(
@@ -117,25 +117,31 @@ def start_landing(out: Folder, changes: DataFrame) -> StreamingQuery:
     return start_batches(without_copies(changes), out, land)
 
 
-def stream_fraud_alerts(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
-    """Play the command feed through the live alerts. Returns each half hour with three attempts by one account."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_fraud_alerts)
-    play_back(db.changes, CHANGES, F.col("seq"), out, partial(start_fraud_alerts, db, out))
+def stream_fraud_alerts(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, inbox: Location | None = None
+) -> DataFrame:
+    """Run the command feed through the live alerts. Returns each half hour with three attempts by one account."""
+    db, out = open_run(stream_fraud_alerts, spark, source, out_dir, incremental=inbox is not None)
+    catch_up(partial(start_fraud_alerts, db, out), db, CHANGES, F.col("seq"), out, inbox)
     return fraud_alerts(out)
 
 
-def stream_edits_after_bill(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
-    """Play the command feed in order of time. Returns each bill request with every edit in the hour after it."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_edits_after_bill)
+def stream_edits_after_bill(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, inbox: Location | None = None
+) -> DataFrame:
+    """Run the command feed through the live pairing. Returns each bill request with the next hour's edits."""
+    db, out = open_run(stream_edits_after_bill, spark, source, out_dir, incremental=inbox is not None)
     start = partial(start_edits_after_bill, out, busy_orders=busiest_orders(db.changes))
-    play_back(db.changes, CHANGES, to_micros("ts"), out, start)
+    catch_up(start, db, CHANGES, to_micros("ts"), out, inbox)
     return EDITS_AFTER_BILL.read(out)
 
 
-def stream_land_changes(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def stream_land_changes(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, inbox: Location | None = None
+) -> DataFrame:
     """Land the command feed as a table without copies. Returns what was written, counted by day and kind."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_land_changes)
-    play_back(db.changes, CHANGES, F.col("seq"), out, partial(start_landing, out))
+    db, out = open_run(stream_land_changes, spark, source, out_dir, incremental=inbox is not None)
+    catch_up(partial(start_landing, out), db, CHANGES, F.col("seq"), out, inbox)
     return (
         union_all([LANDED.read(out), QUARANTINED.read(out)])
         .groupBy("change_day", "op")

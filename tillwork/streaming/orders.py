@@ -19,11 +19,12 @@ from tillwork.plans.orders.commands import (
     standing_of,
     with_has_bill,
 )
-from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location, run_together
+from tillwork.sources.runs import open_run
 from tillwork.sources.schema import BILL_AMOUNT, CHANGES, ORDERS
-from tillwork.sources.scratch import materialize, output_folder
-from tillwork.streaming.feeds import play_back, without_copies
+from tillwork.sources.scratch import materialize
+from tillwork.streaming.feeds import catch_up, without_copies
 from tillwork.streaming.sinks import AppendTable, UpsertTable, start_batches
 
 NEW_ORDERS = AppendTable(
@@ -100,24 +101,30 @@ def start_order_guard(db: Database, out: Folder, changes: DataFrame) -> Streamin
     return start_batches(without_copies(changes.where(F.col("op").isin("update", "bill"))), out, guard)
 
 
-def stream_admit_orders(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
-    """Play the command feed through live admission. Returns every new order with its outcome."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_admit_orders)
-    play_back(db.changes, CHANGES, F.col("seq"), out, partial(start_admission, db, out))
+def stream_admit_orders(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, inbox: Location | None = None
+) -> DataFrame:
+    """Run the command feed through live admission. Returns every new order with its outcome."""
+    db, out = open_run(stream_admit_orders, spark, source, out_dir, incremental=inbox is not None)
+    catch_up(partial(start_admission, db, out), db, CHANGES, F.col("seq"), out, inbox)
     return NEW_ORDERS.read(out)
 
 
-def stream_billing(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
-    """Play the command feed through live billing. Returns the new bills."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_billing)
-    play_back(db.changes, CHANGES, F.col("seq"), out, partial(start_billing, db, out))
+def stream_billing(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, inbox: Location | None = None
+) -> DataFrame:
+    """Run the command feed through live billing. Returns the new bills."""
+    db, out = open_run(stream_billing, spark, source, out_dir, incremental=inbox is not None)
+    catch_up(partial(start_billing, db, out), db, CHANGES, F.col("seq"), out, inbox)
     return NEW_BILLS.read(out)
 
 
-def stream_order_guard(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
-    """Play the command feed through the live guard. Returns the outcome of every edit and bill request."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_order_guard)
-    play_back(db.changes, CHANGES, F.col("seq"), out, partial(start_order_guard, db, out))
+def stream_order_guard(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, inbox: Location | None = None
+) -> DataFrame:
+    """Run the command feed through the live guard. Returns the outcome of every edit and bill request."""
+    db, out = open_run(stream_order_guard, spark, source, out_dir, incremental=inbox is not None)
+    catch_up(partial(start_order_guard, db, out), db, CHANGES, F.col("seq"), out, inbox)
     return OUTCOMES.read(out)
 
 

@@ -13,11 +13,11 @@ from tillwork.plans.orders.billing import bills_by_waiter
 from tillwork.plans.orders.pricing import with_price, with_rate
 from tillwork.plans.reports.staff import rank_by_revenue
 from tillwork.plans.staff.directory import employee_names
-from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location
+from tillwork.sources.runs import open_run
 from tillwork.sources.schema import BILLS, LINES
-from tillwork.sources.scratch import output_folder
-from tillwork.streaming.feeds import play_back
+from tillwork.streaming.feeds import catch_up
 from tillwork.streaming.sinks import UpsertTable, start_batches
 
 DAILY_REVENUE = UpsertTable("daily_revenue", f"bill_day date, bill_count bigint, revenue {AMOUNT}", key=["bill_day"])
@@ -64,22 +64,28 @@ def start_open_order_totals(db: Database, out: Folder, lines: DataFrame) -> Stre
     return start_batches(lines.where(F.col("qty").isNotNull()), out, add)
 
 
-def stream_daily_revenue(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
-    """Play the bills through the live daily totals. Returns the billed total of each calendar day."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_daily_revenue)
-    play_back(db.bills, BILLS, F.col("bill_id"), out, partial(start_daily_revenue, out))
+def stream_daily_revenue(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, inbox: Location | None = None
+) -> DataFrame:
+    """Run the bills through the live daily totals. Returns the billed total of each calendar day."""
+    db, out = open_run(stream_daily_revenue, spark, source, out_dir, incremental=inbox is not None)
+    catch_up(partial(start_daily_revenue, out), db, BILLS, F.col("bill_id"), out, inbox)
     return DAILY_REVENUE.read(out)
 
 
-def stream_staff_rating(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
-    """Play the bills through the live totals per waiter. Returns the staff rating that they give."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_staff_rating)
-    play_back(db.bills, BILLS, F.col("bill_id"), out, partial(start_waiter_revenue, db, out))
+def stream_staff_rating(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, inbox: Location | None = None
+) -> DataFrame:
+    """Run the bills through the live totals per waiter. Returns the staff rating that they give."""
+    db, out = open_run(stream_staff_rating, spark, source, out_dir, incremental=inbox is not None)
+    catch_up(partial(start_waiter_revenue, db, out), db, BILLS, F.col("bill_id"), out, inbox)
     return rank_by_revenue(employee_names(db).join(WAITER_REVENUE.read(out), "employee_id"))
 
 
-def stream_open_order_totals(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
-    """Play the order lines through the live totals. Returns the running total of every open order."""
-    db, out = open_database(spark, source), output_folder(spark, out_dir, stream_open_order_totals)
-    play_back(db.lines, LINES, F.hash(*LINES.columns), out, partial(start_open_order_totals, db, out))
+def stream_open_order_totals(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, inbox: Location | None = None
+) -> DataFrame:
+    """Run the order lines through the live totals. Returns the running total of every open order."""
+    db, out = open_run(stream_open_order_totals, spark, source, out_dir, incremental=inbox is not None)
+    catch_up(partial(start_open_order_totals, db, out), db, LINES, F.hash(*LINES.columns), out, inbox)
     return OPEN_TOTALS.read(out)
