@@ -21,7 +21,7 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_ROWS_PER_PARTITION = 20_000
 
 
-def read_feed(inbox: Folder, table: Table, **options: str) -> DataFrame:
+def read_feed(inbox: Folder, table: Table, **options: str | int) -> DataFrame:
     """The Parquet files that arrive anywhere under ``inbox``, as a stream under the schema of ``table``."""
     return inbox.spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, **options).parquet(inbox.path)
 
