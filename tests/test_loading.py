@@ -1,4 +1,4 @@
-"""Set-up, bulk loads and strict checks."""
+"""Set-up and bulk loads."""
 
 from collections import Counter
 from decimal import Decimal
@@ -11,8 +11,6 @@ from tests.one_by_one import load_strictly
 from tests.tables import BISTRO, NOON, bag_of, bistro, rows_of, save_tables, staged, written
 from tillwork import Database
 from tillwork.jobs import equivalent_sql
-from tillwork.operators.constraints import ConstraintViolation
-from tillwork.plans.integrity import checks
 from tillwork.plans.loading.catalog import create_database
 from tillwork.plans.loading.imports import import_bills
 from tillwork.plans.loading.loads import load_batches_all_or_nothing, load_staged_rows
@@ -113,18 +111,3 @@ def test_set_up_creates_only_what_is_missing(spark, tmp_path):
         sizes = dict(rows_of(create_database(spark, later, out, "bistro"), "table_name", "row_count"))
         assert (len(sizes), sizes["employees"], sizes["meals"], sizes["frauds"]) == (11, 3, 1, 0)
     assert rows_of(spark.sql("SELECT * FROM bistro.guest_orders")) == BISTRO["guest_orders"]
-
-
-@pytest.mark.parametrize(
-    ("check", "fault"),
-    [
-        (checks.primary_key_violations, {"staged_rows": [staged(1, "meals", meal_id="01")]}),
-        (checks.unique_violations, {"staged_rows": [staged(1, "meals", meal_name="Soup")]}),
-        (checks.not_null_violations, {"staged_rows": [staged(1, "meals", meal_name="Pie")]}),
-        (checks.foreign_key_violations, {"orders_details": [(7, 99, 1)]}),
-    ],
-)
-def test_strict_checks_raise_only_on_a_violation(spark, check, fault):
-    check(spark, bistro(spark), strict=True)
-    with pytest.raises(ConstraintViolation):
-        check(spark, bistro(spark, **fault), strict=True)

@@ -59,10 +59,11 @@ def meal_abc_classes(spark: SparkSession, source: Source, a_percent: int = 80, b
 def menu_coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Find dishes that are ordered but on no menu, menu dishes that nobody orders, and dishes that are neither."""
     db = open_database(spark, source)
+    served = db.lines.where(F.col("qty") > 0).select("order_id", "meal_id").distinct()
     demand = (
-        lookup(db.lines.where(F.col("qty") > 0), db.orders.select("order_id", "order_date"), "order_id")
+        lookup(served, db.orders.select("order_id", "order_date"), "order_id")
         .groupBy("meal_id")
-        .agg(F.count_distinct("order_id").alias("order_count"), F.max("order_date").alias("last_ordered"))
+        .agg(F.count("*").alias("order_count"), F.max("order_date").alias("last_ordered"))
     )
     listed, ordered = F.col("listed"), F.col("order_count") > 0
     gap = F.when(ordered, "ordered_off_menu").when(listed, "never_ordered").otherwise("unused")

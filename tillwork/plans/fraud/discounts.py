@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.functions.money import discount_of, ratio
+from tillwork.functions.money import discount_of, net_of, ratio
 from tillwork.functions.times import MINUTE, seconds_between, to_micros
 from tillwork.operators.joins import lookup
 from tillwork.plans.fraud.attempts import attempts_among
 from tillwork.plans.orders.billing import bill_requests, first_requests
-from tillwork.plans.orders.pricing import lines_of, order_gross, with_rate
+from tillwork.plans.orders.pricing import lines_of, order_gross, price_orders, with_rate
 from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.schema import RATE
 from tillwork.sources.scratch import materialize
 
 
@@ -75,6 +76,32 @@ def blocked_discount_value(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def bills_under_another_card(spark: SparkSession, source: Source) -> DataFrame:
+    """Find bills that come to exactly their order's total under a card other than the one it carries.
+
+    That is the trace of a card swapped behind the guard's back. The ``shortfall`` is what the bill lacks
+    against the stored card, and is null if that has no rate.
+    """
+    db = open_database(spark, source)
+    gross, paid, billed_rate = F.col("gross"), F.col("paid_amount"), F.col("billed_rate")
+    rates = db.discounts.groupBy(F.col("discount_sum").alias("billed_rate")).agg(F.count("*").alias("matching_cards"))
+    # Solving for the rate makes this an equi-join; multiplying back removes the rounding.
+    explained = (
+        lookup(db.bills, price_orders(db, db.orders, db.lines), "order_id")
+        .withColumn("billed_rate", (1 - ratio(paid, gross)).try_cast(RATE))
+        .where((net_of(gross, billed_rate) == paid) & ~billed_rate.eqNullSafe(F.col("rate")))
+    )
+    return lookup(explained, rates, "billed_rate").select(
+        "bill_id",
+        "order_id",
+        "waiter",
+        F.col("rate").alias("stored_rate"),
+        "billed_rate",
+        "matching_cards",
+        (F.col("net") - paid).alias("shortfall"),
+    )
+
+
 def waiter_discount_outliers(
     spark: SparkSession, source: Source, min_orders: int = 30, min_z_score: float = 3.0
 ) -> DataFrame:
