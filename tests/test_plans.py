@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork import Database
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import flag_known, lookup
 from tillwork.operators.ordering import OrderedScan, total
 from tillwork.operators.ranking import amount_levels, sorted_with_rank
 from tillwork.plans.loading.staged import checked_rows
@@ -54,6 +54,12 @@ def test_lookups_split_a_hot_key_where_plain_joins_do_not(lopsided, key_type):
     assert largest_task_share(lookup(lookup(rows, sizes, "key"), firsts, "key")) < 0.1
 
 
+def test_null_keys_spread_by_row_id_and_match_nothing(lopsided):
+    lopsided.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    flagged = flag_known(lopsided.replace(0, None, "key"), "key", lopsided.select("id"), "known", row_id="id")
+    assert largest_task_share(flagged) < 0.1 and flagged.where("known").count() == 20_000
+
+
 def test_a_scan_spreads_a_hot_group_over_tasks(lopsided):
     scan = OrderedScan(["id"], within=["key"])
     assert largest_task_share(scan.before(scan.slice(lopsided), earlier=total("id"))) < 0.2

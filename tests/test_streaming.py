@@ -74,11 +74,12 @@ def test_a_retried_batch_neither_doubles_nor_rejects_its_own_bills(spark, awkwar
     bills = orders.stream_billing(spark, awkward_dir, out.path)
     assert_same_table(bills, run_sql(equivalent_sql("stream_billing"), awkward_dir))
 
-    outcomes = Till(awkward, ["bill"]).outcomes
-    rejected = {(seq, order_id, outcome): 1 for seq, order_id, _, outcome in outcomes if "issued" not in outcome}
-    closed = {(order_id, "billed"): 1 for _, order_id, _, outcome in outcomes if "issued" in outcome}
+    till = Till(awkward, ["bill"])
+    rejected = {(seq, order_id, outcome): 1 for seq, order_id, _, outcome in till.outcomes if "issued" not in outcome}
+    closed = {(order_id, "billed"): 1 for _, order_id, _, outcome in till.outcomes if "issued" in outcome}
     assert bag_of(orders.REJECTED_REQUESTS.read(out)) == rejected
     assert bag_of(orders.CLOSED_ORDERS.read(out), "order_id", "status") == closed
+    assert [row[1:] for row in sorted(rows_of(orders.AUDIT_LOG.read(out)))] == [row[1:] for row in till.frauds]
 
 
 def test_the_guard_keeps_its_locks_over_restarts_and_sets_late_commands_aside(spark, out, deliver):
@@ -142,7 +143,7 @@ def test_requests_pair_across_batches_and_are_forgotten_when_too_old(out, delive
 def test_a_busy_order_is_salted_without_losing_or_doubling_pairs(spark):
     edits = [command(seq, "update", ts=NOON + timedelta(seconds=2 * seq)) for seq in range(1, 2000)]
     db = bistro(spark, order_changes=[command(0, "bill"), command(-1, "bill", 8), *edits])
-    assert monitoring.busiest_orders(db.changes) == [7]
+    assert rows_of(monitoring.busiest_orders(db.changes)) == [(7,)]
     pairs = monitoring.stream_edits_after_bill(spark, db)
     assert sorted(rows_of(pairs, "bill_seq", "update_seq")) == [(0, seq) for seq in range(1, 1801)]
 

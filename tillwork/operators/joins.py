@@ -35,10 +35,15 @@ def lookup(
     return rows.join(renamed, F.expr(f"{tagged(keys)} = {tagged(aliases)}"), how).drop(*aliases)
 
 
-def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``column`` holds one of ``keys``, a single column of distinct values."""
-    marked = lookup(rows, keys.toDF(column).withColumn(flag, F.lit(True)), column, "left")
-    return marked.withColumn(flag, F.col(flag).isNotNull())
+def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str, row_id: str | None = None) -> DataFrame:
+    """Add ``flag``: whether ``column`` holds one of ``keys``, a single column of distinct values.
+
+    Where the column is mostly null, name a ``row_id``. Null rows then travel by that id instead of all
+    meeting in one partition.
+    """
+    probing = rows.withColumn("_probe", F.coalesce(column, row_id) if row_id else F.col(column))
+    marked = lookup(probing, keys.toDF("_probe").withColumn(flag, F.lit(True)), "_probe", "left")
+    return marked.withColumn(flag, F.expr(f"`{flag}` IS NOT NULL AND `{column}` IS NOT NULL")).drop("_probe")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

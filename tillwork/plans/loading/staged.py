@@ -169,7 +169,7 @@ def _flag_wrong_roles(db: Database, rows: DataFrame, tables: Sequence[Table]) ->
     if ORDERS not in tables:
         return rows.withColumn("wrong_role", F.lit(False))
     waited = rows.withColumn("waiter", _case({ORDERS: slot_of(ORDERS, "waiter")}))
-    checked = flag_known(waited, "waiter", servers(db), "may_serve")
+    checked = flag_known(waited, "waiter", servers(db), "may_serve", row_id="row_no")
     return checked.withColumn("wrong_role", targets(ORDERS) & ~F.col("may_serve"))
 
 
@@ -179,8 +179,9 @@ def _flag_orphans(db: Database, rows: DataFrame, tables: Sequence[Table]) -> Dat
     rows = rows.withColumn("orphan", F.lit(False))
     for parent in dict.fromkeys(key.parent for key in keys):
         wanted = _case({key.child: slot_of(key.child, key.column) for key in keys if key.parent is parent})
+        parent_keys = db[parent].select(parent.key)
         rows = (
-            flag_known(rows.withColumn("wanted", wanted), "wanted", db[parent].select(parent.key), "found")
+            flag_known(rows.withColumn("wanted", wanted), "wanted", parent_keys, "found", row_id="row_no")
             .withColumn("orphan", F.expr("orphan OR (wanted IS NOT NULL AND NOT found)"))
             .drop("wanted", "found")
         )

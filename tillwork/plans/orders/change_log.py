@@ -67,8 +67,9 @@ def apply_changes_in_increments(
 ) -> DataFrame:
     """Keep the orders current by applying the log in ``runs`` consecutive ranges of ``seq``.
 
-    Each run starts from the last state under ``order_state`` and skips what that includes, so the job
-    resumes after a stop and picks up a log that has grown. Returns the current orders with ``has_bill``.
+    Each run starts from the last state under ``order_state`` and takes only commands beyond its ``seq``,
+    so the job resumes after a stop and picks up a log that has grown. A command that arrives later with
+    a lower ``seq`` needs a fresh replay. Returns the current orders with ``has_bill``.
     """
     db, out = open_run(apply_changes_in_increments, spark, source, out_dir, incremental=True)
     state = Snapshots(out / "order_state", initial=with_has_bill(db, db.orders))

@@ -50,8 +50,8 @@ def read_commands(db: Database, *ops: str) -> DataFrame:
 
 def with_validity(db: Database, commands: DataFrame) -> DataFrame:
     """Add ``valid``: an assigned waiter must be an employee, and an assigned card known or null."""
-    checked = flag_known(commands, "waiter", db.employees.select("employee_id"), "known_waiter")
-    checked = flag_known(checked, "discount", db.discounts.select("discount_id"), "known_card")
+    checked = flag_known(commands, "waiter", db.employees.select("employee_id"), "known_waiter", row_id="seq")
+    checked = flag_known(checked, "discount", db.discounts.select("discount_id"), "known_card", row_id="seq")
     valid = (~assigns("waiter") | F.col("known_waiter")) & (F.col("discount").isNull() | F.col("known_card"))
     return checked.withColumn("valid", valid).drop("known_waiter", "known_card")
 

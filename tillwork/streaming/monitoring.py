@@ -56,11 +56,11 @@ def fraud_alerts(out: Folder, min_attempts: int = 3) -> DataFrame:
     return ATTEMPT_WINDOWS.read(out).where(F.col("attempt_count") >= min_attempts)
 
 
-def busiest_orders(changes: DataFrame) -> list[int]:
+def busiest_orders(changes: DataFrame) -> DataFrame:
     """The orders that drew over 1,000 commands, and over a 500th of all, in one clock hour: fewer than 500."""
     threshold = F.greatest(changes.groupBy().count().scalar() / 500, F.lit(1000))
     hourly = changes.dropna(subset=["order_id"]).groupBy("order_id", whole(to_micros("ts"), HOUR)).count()
-    return sorted({row.order_id for row in hourly.where(F.col("count") > threshold).collect()})
+    return hourly.where(F.col("count") > threshold).select("order_id").distinct()
 
 
 def start_edits_after_bill(
@@ -131,7 +131,9 @@ def stream_edits_after_bill(
 ) -> DataFrame:
     """Run the command feed through the live pairing. Returns each bill request with the next hour's edits."""
     db, out = open_run(stream_edits_after_bill, spark, source, out_dir, incremental=inbox is not None)
-    start = partial(start_edits_after_bill, out, busy_orders=busiest_orders(db.changes))
+    # The list is written by the first run, so that later ones salt the same orders.
+    busy = out.table("busy_orders").write(busiest_orders(db.changes))
+    start = partial(start_edits_after_bill, out, busy_orders=[row.order_id for row in busy.collect()])
     catch_up(start, db, CHANGES, to_micros("ts"), out, inbox)
     return EDITS_AFTER_BILL.read(out)
 

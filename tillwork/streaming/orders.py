@@ -53,19 +53,25 @@ def start_admission(db: Database, out: Folder, changes: DataFrame) -> StreamingQ
 
 
 def start_billing(db: Database, out: Folder, changes: DataFrame) -> StreamingQuery:
-    """Bill and close each requested order once. Writes ``new_bills``, ``closed_orders`` and ``rejected_requests``."""
+    """Bill and close each requested order once.
+
+    Writes ``new_bills``, ``closed_orders``, ``rejected_requests`` and, for orders that were frozen
+    already, ``audit_log``.
+    """
 
     def bill(requests: DataFrame, batch_id: int) -> None:
         so_far = db.replace(bills=append_rows(db.bills, NEW_BILLS.read(out, before=batch_id)))
         requested = requested_orders(_narrowed_to(so_far, requests), requests)
-        NEW_BILLS.append(out, issue_bills(so_far, orders_due(requested)), batch_id)
+        due = orders_due(requested)
+        NEW_BILLS.append(out, issue_bills(so_far, due), batch_id)
         issued = NEW_BILLS.read_batches(out, [batch_id])
-        closed = orders_due(requested).withColumn("status", F.lit(db.rules.billed_status))
+        closed = due.withColumn("status", F.lit(db.rules.billed_status))
         rejected = answer_requests(requests, requested, issued).where(F.col("outcome") != "issued")
         run_together(
             db.spark,
             partial(CLOSED_ORDERS.append, out, closed, batch_id),
             partial(REJECTED_REQUESTS.append, out, rejected, batch_id),
+            partial(AUDIT_LOG.append, out, as_audit_entries(db, due.where(db.rules.is_billed())), batch_id),
         )
 
     requests = changes.where(F.col("op") == "bill").select("seq", "ts", "actor", "order_id")
