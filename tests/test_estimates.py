@@ -18,18 +18,12 @@ def folder(request, awkward_dir, data_root):
     return awkward_dir if request.param == "awkward" else data_root / request.param
 
 
-def exact(sql: str, folder) -> list[tuple]:
-    return [tuple(row.values()) for row in run_sql(sql, folder).to_pylist()]
+def exact(name: str, folder) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(equivalent_sql(name), folder).to_pylist()]
 
 
 def test_distinct_orders_are_estimated_closely(spark, folder, tmp_path):
-    truth = exact(
-        """SELECT meal_id, CAST(date_trunc('month', order_date) AS DATE) AS period, count(DISTINCT order_id), count(*)
-           FROM orders_details JOIN guest_orders USING (order_id)
-           WHERE qty > 0 AND order_date IS NOT NULL
-           GROUP BY meal_id, ROLLUP (period)""",
-        folder,
-    )
+    truth = exact("exact_orders_per_meal", folder)
     estimates = {row[:2]: row[2:] for row in rows_of(approx_orders_per_meal(spark, folder, tmp_path))}
     assert {key: lines for key, (_, lines) in estimates.items()} == {row[:2]: row[3] for row in truth}
     errors = [(abs(estimates[row[:2]][0] - row[2]), row[2]) for row in truth]
@@ -38,13 +32,7 @@ def test_distinct_orders_are_estimated_closely(spark, folder, tmp_path):
 
 
 def test_quantiles_are_real_bills_near_their_rank(spark, folder):
-    amounts = dict(
-        exact(
-            """SELECT CAST(date_trunc('month', date_paid) AS DATE) AS period, list(paid_amount ORDER BY paid_amount)
-               FROM bills WHERE paid_amount IS NOT NULL AND date_paid IS NOT NULL GROUP BY ROLLUP (period)""",
-            folder,
-        )
-    )
+    amounts = dict(exact("sorted_bill_amounts", folder))
     estimates = rows_of(approx_bill_quantiles(spark, folder))
     assert {month: size for month, size, *_ in estimates} == {month: len(bills) for month, bills in amounts.items()}
     for month, size, *quantiles in estimates:
@@ -61,7 +49,7 @@ def test_a_quantile_keeps_digits_that_a_double_would_lose(spark):
 
 @pytest.mark.parametrize("one_in", [200, 2000])
 def test_heavy_combinations_are_all_found_and_light_ones_are_not(spark, folder, one_in):
-    counts = Counter(exact("SELECT waiter, meal_id FROM orders_details JOIN guest_orders USING (order_id)", folder))
+    counts = {row[:2]: row[2] for row in exact("exact_waiter_meal_lines", folder)}
     threshold = sum(counts.values()) / one_in
     found = {row[:2]: row[2] for row in rows_of(approx_heavy_waiter_meals(spark, folder, one_in))}
     assert found.keys() >= {pair for pair, lines in counts.items() if lines >= threshold} != set()
@@ -70,7 +58,7 @@ def test_heavy_combinations_are_all_found_and_light_ones_are_not(spark, folder,
 
 def test_frequent_sets_equal_an_exhaustive_search(spark, folder):
     holders = defaultdict(set)
-    for order_id, _, meal_id in exact(equivalent_sql("order_baskets"), folder):
+    for order_id, _, meal_id in exact("order_baskets", folder):
         holders[meal_id].add(order_id)
     everyone = set().union(*holders.values())
     threshold = max(3, -(-len(everyone) // 500))

@@ -17,19 +17,6 @@ from tillwork.plans.loading.loads import load_batches_all_or_nothing, load_stage
 from tillwork.plans.loading.price_list import upsert_price_list
 from tillwork.sources.schema import STORED_TABLES
 
-_ROWS_WITH_CLAIMS = f"""
-    SELECT row_no, s.batch_id, verdict,
-           list(table_name || role || content) FILTER (role IN ('key', 'unique') AND content IS NOT NULL) AS claims
-    FROM (SELECT DISTINCT row_no, batch_id FROM staged_rows) s
-    JOIN ({equivalent_sql("load_staged_rows")}) USING (row_no)
-    LEFT JOIN ({equivalent_sql("staged_cells")}) USING (row_no)
-    GROUP BY ALL
-"""
-_STORED_CLAIMS = f"""
-    SELECT table_name || 'key' || key_value AS claim FROM ({equivalent_sql("stored_key_values")})
-    UNION SELECT table_name || 'unique' || content FROM ({equivalent_sql("stored_unique_values")})
-"""
-
 
 def assert_tables_grew(spark, source, out, added: Counter) -> None:
     """Each table gained the given number of rows, and its keys are still distinct and non-null."""
@@ -56,8 +43,8 @@ def test_a_load_stopped_halfway_appends_nothing_twice(spark, awkward_dir, tmp_pa
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
 def test_strict_load_matches_loading_batch_by_batch(spark, awkward_dir, data_root, tmp_path, tables):
     folder = awkward_dir if tables == "awkward" else data_root / "sf0.01"
-    stored = set(run_sql(_STORED_CLAIMS, folder)["claim"].to_pylist())
-    expected = load_strictly(run_sql(_ROWS_WITH_CLAIMS, folder).to_pylist(), stored)
+    stored = set(run_sql(equivalent_sql("stored_claims"), folder)["claim"].to_pylist())
+    expected = load_strictly(run_sql(equivalent_sql("staged_row_claims"), folder).to_pylist(), stored)
     assert bag_of(load_batches_all_or_nothing(spark, folder, tmp_path)) == expected
 
     before, after = Database.from_folders(spark, folder), Database.from_folders(spark, tmp_path)

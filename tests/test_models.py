@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.compare import run_sql
+from tests.compare import assert_same_table, run_sql
 from tests.tables import NOON, bistro, rows_of
 from tillwork import Database
 from tillwork.jobs import equivalent_sql
@@ -30,16 +32,27 @@ def db(spark, awkward_dir):
     return Database.from_folders(spark, awkward_dir)
 
 
+def checked(result: DataFrame, facts: str, folder) -> pd.DataFrame:
+    """``result``, once the columns that do not depend on the model have been compared with SQL."""
+    actual, expected = result.toArrow(), run_sql(equivalent_sql(facts), folder)
+    assert_same_table(actual.select(expected.column_names), expected)
+    return actual.to_pandas()
+
+
+@pytest.mark.parametrize(
+    ("job", "facts"),
+    [
+        (forecast_meal_demand, "actual_and_baseline_portions"),
+        (score_tampering_risk, "tampered_orders"),
+        (segment_orders, "order_measures"),
+    ],
+)
+def test_every_awkward_row_gets_an_estimate(spark, awkward_dir, job, facts):
+    assert np.isfinite(checked(job(spark, awkward_dir), facts, awkward_dir).iloc[:, -1]).all()
+
+
 def test_the_forecast_beats_repeating_last_week(spark, sample):
-    result = forecast_meal_demand(spark, sample).toArrow().to_pandas()
-    portions = run_sql(
-        """SELECT sum(qty) FILTER (order_date >= '2024-04-03' AND order_date < '2024-05-01') AS actual,
-                  4 * sum(qty) FILTER (order_date >= '2024-03-27' AND order_date < '2024-04-03') AS baseline,
-                  28 * (SELECT count(*) FROM meals) AS size
-           FROM orders_details JOIN guest_orders USING (order_id) JOIN meals USING (meal_id) WHERE qty > 0""",
-        sample,
-    ).to_pylist()
-    assert portions == [{"actual": sum(result.actual), "baseline": sum(result.baseline), "size": len(result)}]
+    result = checked(forecast_meal_demand(spark, sample), "actual_and_baseline_portions", sample)
     assert ((result.forecast - result.actual) ** 2).sum() < 0.8 * ((result.baseline - result.actual) ** 2).sum()
 
 
@@ -81,7 +94,7 @@ def test_suggestions_are_the_same_without_a_broadcast(db):
 
 
 def test_predicted_stays_beat_the_median(spark, sample):
-    visits = run_sql(f"SELECT * FROM ({equivalent_sql('order_visits')}) WHERE wait <= 21600", sample).to_pandas()
+    visits = run_sql(equivalent_sql("order_visits"), sample).to_pandas().query("wait <= 21600")
     past, coming = visits[visits.order_date < CUTOFF], visits[visits.order_date >= CUTOFF]
     result = predict_time_to_bill(spark, sample).toArrow().to_pandas()
     assert sorted(zip(result.order_id, result.actual_seconds)) == sorted(zip(coming.order_id, coming.wait))
@@ -101,14 +114,7 @@ def test_predicted_stays_ignore_the_orders_own_bills(spark, db):
 
 
 def test_tampered_orders_score_higher(spark, sample):
-    result = score_tampering_risk(spark, sample).toArrow().to_pandas()
-    labels = run_sql(
-        """SELECT order_id,
-                  EXISTS (SELECT 1 FROM order_changes c WHERE op = 'update' AND c.order_id = o.order_id) AS hit
-           FROM guest_orders o WHERE status = 'billed' AND order_date >= '2024-03-01'""",
-        sample,
-    ).to_pandas()
-    assert sorted(zip(result.order_id, result.tampered)) == sorted(zip(labels.order_id, labels.hit))
+    result = checked(score_tampering_risk(spark, sample), "tampered_orders", sample)
     gaps = np.subtract.outer(result.risk[result.tampered].to_numpy(), result.risk[~result.tampered].to_numpy())
     assert result.risk.between(0, 1).all() and (np.sign(gaps).mean() + 1) / 2 > 0.65
 
@@ -120,7 +126,7 @@ def test_risk_ignores_commands_on_the_scored_orders(spark, db):
 
 
 def test_segments_are_compact_and_settled(spark, sample):
-    result = segment_orders(spark, sample).toArrow().to_pandas()
+    result = checked(segment_orders(spark, sample), "order_measures", sample)
     price_level = result.gross.astype(float) / result.portions
     points = np.column_stack([np.log(result.portions), np.log(price_level), result.order_hour])
     points = (points - points.mean(axis=0)) / points.std(axis=0)

@@ -15,7 +15,7 @@ from tillwork.operators.ranking import amount_levels, sorted_with_rank
 from tillwork.plans.loading.staged import checked_rows
 from tillwork.plans.orders.commands import judged_log
 from tillwork.plans.reports.archive import close_orders_backfill
-from tillwork.plans.reports.orders import close_orders, open_orders
+from tillwork.plans.reports.orders import CLOSING_DAY, close_orders, closing_report, open_orders
 from tillwork.plans.revenue.reconciliation import bill_reconciliation
 from tillwork.plans.revenue.takings import bill_revenue_shares
 from tillwork.sources.schema import STORED_TABLES
@@ -76,7 +76,8 @@ def test_a_flood_of_copies_is_thinned_before_any_shuffle(lopsided):
 
 
 def test_the_closing_report_reads_only_its_day_of_bills(spark, awkward_dir):
-    bill_scans = re.findall(r"bills\.parquet\]\nPushedFilters: (.*)", plan_of(close_orders(spark, awkward_dir)))
+    plan = plan_of(closing_report(Database.from_folders(spark, awkward_dir), CLOSING_DAY))
+    bill_scans = re.findall(r"bills\.parquet\]\nPushedFilters: (.*)", plan)
     assert bill_scans and all("GreaterThanOrEqual(date_paid" in pushed for pushed in bill_scans)
 
 

@@ -55,10 +55,11 @@ def _count_earlier(counts: DataFrame, within: list[str], path: list[str], direct
     *coarser, level = path
     parent = within + coarser
     siblings = Window.partitionBy(*parent).orderBy(direction(level)).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = counts.select(*parent, level, (F.sum("_rows").over(siblings) - F.col("_rows")).alias("_earlier"))
+    earlier = counts.withColumn("_earlier", F.sum("_rows").over(siblings) - F.col("_rows"))
     if not coarser:
-        return earlier
-    parent_counts = counts.groupBy(*parent).agg(F.sum("_rows").alias("_rows"))
+        return earlier.drop("_rows")
+    # Taking the totals from the window's result reuses its shuffle.
+    parent_counts = earlier.groupBy(*parent).agg(F.max(F.col("_earlier") + F.col("_rows")).alias("_rows"))
     above = _count_earlier(parent_counts, within, coarser, direction).withColumnRenamed("_earlier", "_above")
     return lookup(earlier, above, parent, match_nulls=True).select(
         *parent, level, (F.col("_earlier") + F.col("_above")).alias("_earlier")

@@ -62,18 +62,25 @@ def set_menu_matches(spark: SparkSession, source: Source, min_size: int = 3, max
     lunch = ["menu_l1", "set_name"]
     placed = db.placements.selectExpr("menu_l1", "menu_l2_name AS set_name", "meal AS meal_id").dropna().distinct()
     sizes = placed.groupBy(*lunch).agg(F.count("*").alias("set_size"))
-    courses = lookup(placed, sizes.where(F.col("set_size").between(min_size, max_size)), lunch)
-    portions = (
-        lookup(db.lines, courses.select("meal_id").distinct(), "meal_id", "left_semi")
+    lunches = (
+        lookup(placed, sizes.where(F.col("set_size").between(min_size, max_size)), lunch)
+        .groupBy(*lunch)
+        .agg(F.collect_list("meal_id").alias("courses"), F.max("meal_id").alias("meal_id"))
+    )
+    trays = (
+        lookup(db.lines, lunches.select(F.explode("courses").alias("meal_id")).distinct(), "meal_id")
         .groupBy("order_id", "meal_id")
         .agg(F.sum("qty").alias("portions"))
         .where(F.col("portions") > 0)
+        .groupBy("order_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("meal_id", "portions"))).alias("tray"))
+        .where(F.size("tray") >= min_size)
+        .join(db.orders, "order_id", "left_semi")
     )
+    # A set is looked up by one of its dishes, and the others are then checked within the order's own row.
+    portions = F.transform("courses", lambda course: F.coalesce(F.try_element_at("tray", course), F.lit(0)))
     return (
-        lookup(portions, courses, "meal_id")
-        .groupBy("order_id", *lunch, F.col("set_size").cast("int").alias("set_size"))
-        .agg(F.count("*").alias("courses"), F.min("portions").alias("full_sets"))
-        .where(F.col("courses") == F.col("set_size"))
-        .join(db.orders, "order_id", "left_semi")
-        .drop("courses")
+        lookup(trays.withColumn("meal_id", F.explode(F.map_keys("tray"))), lunches, "meal_id")
+        .select("order_id", *lunch, F.array_size("courses").alias("set_size"), F.array_min(portions).alias("full_sets"))
+        .where(F.col("full_sets") > 0)
     )

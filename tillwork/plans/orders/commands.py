@@ -144,3 +144,9 @@ def attempted_rows(commands: DataFrame, orders: DataFrame) -> DataFrame:
 def audited_attempts(judged: DataFrame, final_orders: DataFrame) -> DataFrame:
     """The row that each audited command tried to write. The order was frozen then, so it was as it is now."""
     return attempted_rows(with_outcome(judged, *AUDITED), final_orders)
+
+
+def attempts_on_stored_orders(db: Database, judged: DataFrame) -> DataFrame:
+    """``audited_attempts`` where the final orders are not at hand. Only the audited ones are worked out."""
+    audited = with_outcome(judged, *AUDITED).select("order_id").distinct()
+    return audited_attempts(judged, orders_after(db.orders.join(audited, "order_id"), judged))

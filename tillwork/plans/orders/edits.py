@@ -7,7 +7,7 @@ from tillwork.operators.mutations import update_by_key
 from tillwork.plans.orders.audit_log import frauds_after
 from tillwork.plans.orders.commands import (
     EDITABLE,
-    audited_attempts,
+    attempts_on_stored_orders,
     judged_edits,
     orders_after,
     read_commands,
@@ -55,6 +55,5 @@ def audit_blocked(spark: SparkSession, source: Source, out_dir: Location | None
     Writes ``frauds`` and returns it.
     """
     db, out = open_run(audit_blocked, spark, source, out_dir)
-    judged = materialize(judged_edits(db))
-    attempts = audited_attempts(judged, orders_after(db.orders, judged))
+    attempts = attempts_on_stored_orders(db, materialize(judged_edits(db)))
     return out.table("frauds").write(frauds_after(db, attempts))

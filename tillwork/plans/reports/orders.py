@@ -15,6 +15,7 @@ from tillwork.operators.joins import flag_known, lookup
 from tillwork.plans.orders.pricing import lines_of, order_gross, with_rate
 from tillwork.plans.staff.directory import positioned_staff
 from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.scratch import materialize
 
 # The day reported when none is given. Jobs never read the clock, so that a rerun gives the same rows.
 CLOSING_DAY = date(2024, 4, 26)
@@ -43,18 +44,21 @@ def close_orders(spark: SparkSession, source: Source, day: date = CLOSING_DAY) -
     Totals are worked out at current prices, while the revenue sums all of the day's bills as stored, so
     the two need not agree.
     """
-    return closing_report(open_database(spark, source), day).drop("bill_day")
+    db = open_database(spark, source)
+    # Once Spark knows how few the day's bills are, it can pick out their orders and lines without a shuffle.
+    days_bills = materialize(db.bills.where(day_of("date_paid") == day))
+    return closing_report(db.replace(bills=days_bills), day).drop("bill_day")
 
 
 def closing_report(db: Database, day: date | None) -> DataFrame:
     """The closing report of one day, or of all days, with the ``bill_day`` in front."""
     bills = db.bills.withColumn("bill_day", day_of("date_paid"))
     bills = bills.where(F.col("bill_day").isNotNull() if day is None else F.col("bill_day") == day)
-    billed_on = bills.groupBy("order_id", "bill_day").count()
+    billed_on = bills.select("order_id", "bill_day").distinct()
     takings = bills.groupBy("bill_day").agg(F.sum("paid_amount").alias("day_revenue"))
 
     totals = order_gross(db, db.lines if day is None else lines_of(db, billed_on))
-    orders = db.orders.where(db.rules.is_billed()).join(totals, "order_id").join(billed_on, "order_id")
+    orders = db.orders.where(db.rules.is_billed()).join(billed_on, "order_id").join(totals, "order_id")
     gross, rate = F.col("gross"), F.col("rate")
     return lookup(with_rate(db, _with_waiter_name(db, orders), "inner"), takings, "bill_day").select(
         "bill_day",

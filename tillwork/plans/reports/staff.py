@@ -7,7 +7,7 @@ from tillwork.operators.mutations import append_rows
 from tillwork.operators.ranking import amount_levels, sorted_with_rank, time_levels
 from tillwork.plans.orders.audit_log import as_audit_entries
 from tillwork.plans.orders.billing import revenue_by_waiter
-from tillwork.plans.orders.commands import audited_attempts, judged_log, orders_after
+from tillwork.plans.orders.commands import attempts_on_stored_orders, judged_log
 from tillwork.plans.staff.directory import employee_names, positioned_staff
 from tillwork.sources.database import Database, Source, open_database
 from tillwork.sources.scratch import materialize
@@ -43,8 +43,7 @@ def staff_fraud(spark: SparkSession, source: Source, pending: bool = True) -> Da
 
 def with_pending_attempts(db: Database, judged: DataFrame) -> DataFrame:
     """The audit table plus the audited commands of ``judged``, which have no id yet."""
-    attempts = audited_attempts(judged, orders_after(db.orders, judged))
-    return append_rows(db.frauds, as_audit_entries(db, attempts))
+    return append_rows(db.frauds, as_audit_entries(db, attempts_on_stored_orders(db, judged)))
 
 
 def fraud_report(frauds: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.plans.orders.commands import judged_log
 from tillwork.plans.reports.menus import discounts_view, menu
-from tillwork.plans.reports.orders import CLOSING_DAY, close_orders, open_orders
+from tillwork.plans.reports.orders import CLOSING_DAY, closing_report, open_orders
 from tillwork.plans.reports.staff import employee_sheet, fraud_report, staff_rating, with_pending_attempts
 from tillwork.sources.database import Database, Source, open_database
 from tillwork.sources.schema import FRAUDS, STORED_TABLES
@@ -43,7 +43,7 @@ def register_views(
     reports = {
         "menu": menu(db.spark, db),
         "open_orders": open_orders(db.spark, db),
-        "close_orders": close_orders(db.spark, db, day),
+        "close_orders": closing_report(db, day).drop("bill_day"),
         "discounts_view": discounts_view(db.spark, db),
         "employee_sheet": employee_sheet(db.spark, db),
         "staff_rating": staff_rating(db.spark, db),

@@ -25,7 +25,9 @@ def priced_order_lines(spark: SparkSession, source: Source, out_dir: Location |
     gross, rate = F.col("gross"), F.col("rate")
     orders = with_rate(db, db.orders, "inner").join(order_gross(db, db.lines), "order_id")
     orders = orders.select("order_id", "order_date", "waiter", "rate", gross.alias("order_gross"))
-    priced = lookup(with_price(db, db.lines), orders, "order_id").select(
+    lines = with_price(db, lookup(db.lines, orders, "order_id")).withColumn("order_month", month_of("order_date"))
+    # The writer needs each task's rows by month, and they sort faster before the wide decimals are added.
+    priced = lines.sortWithinPartitions("order_month").select(
         "order_id",
         day_of("order_date").alias("order_day"),
         "waiter",
@@ -36,10 +38,9 @@ def priced_order_lines(spark: SparkSession, source: Source, out_dir: Location |
         net_of(line_gross(), rate).alias("net"),
         "order_gross",
         net_of(F.col("order_gross"), rate).alias("order_net"),
-        month_of("order_date").alias("order_month"),
+        "order_month",
     )
-    table = out.table("priced_lines")
-    return table.write(priced, partition_by=["order_month"]).drop("order_month")
+    return out.table("priced_lines").write(priced, partition_by=["order_month"]).drop("order_month")
 
 
 def order_receipts(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
