@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame
 Batches = Iterator[pa.RecordBatch]
 
 
-def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """Run ``step`` over each partition. Its code travels with the task, so executors need no copy of this package."""
+def portable(step: Callable) -> Callable:
+    """``step``, set up so that its code travels with the task. Executors then need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
-    return rows.mapInArrow(step, schema)
+    return step
+
+
+def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Run ``step`` over each partition."""
+    return rows.mapInArrow(portable(step), schema)
