@@ -7,7 +7,7 @@ of steps grows with the logarithm of a component's size rather than with its dia
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup
 from tillwork.sources.scratch import materialize
 
 
@@ -31,10 +31,12 @@ def _all_stars(links: DataFrame) -> bool:
 
 def _relink_higher_neighbours(links: DataFrame) -> DataFrame:
     lowest = links.groupBy(F.col("node").alias("id")).agg(F.min("root").alias("lowest")).toDF("root", "lowest")
-    return lookup(links, lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    informed = isolated_lookup(links, lowest, "root", "left")
+    return informed.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _relink_lower_neighbours(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     relinked = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return lookup(links, lowest, "node").select(relinked.alias("node"), F.col("lowest").alias("root")).distinct()
+    informed = isolated_lookup(links, lowest, "node")
+    return informed.select(relinked.alias("node"), F.col("lowest").alias("root")).distinct()

@@ -11,28 +11,23 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has few rows per key, keeping the key columns of ``rows``.
+    """A plain join of ``rows`` to a ``table`` that has few rows per key, keeping the key columns of ``rows``.
 
     Spark broadcasts the table if it finds it small enough. Otherwise adaptive execution splits the
-    partition of a hot key, but only in a join that has both its shuffles to itself. A plain join next
-    to an aggregate or another join on the same key shares theirs, and is never split. So the keys are
-    compared in a form that is tagged for this table, which no neighbour partitions by.
+    partition of a hot key, as long as the join shuffles both sides itself.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    aliases = [f"_lookup_{key}" for key in keys]
-    types = dict(table.dtypes)
-    tag = crc32(f"{how} {list(types)}".encode())
+    return _join(rows, table, on, how, match_nulls, isolated=False)
 
-    def tagged(names: Sequence[str]) -> str:
-        if [types[key] for key in keys] == ["bigint"] and not match_nulls:
-            # Staying a single bigint keeps Spark's fastest hash table.
-            return f"(`{names[0]}` ^ {tag})"
-        return f"struct({', '.join(f'`{name}` AS `{key}`' for name, key in zip(names, keys))}, {tag})"
 
-    if not match_nulls:
-        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    renamed = table.withColumnsRenamed(dict(zip(keys, aliases)))
-    return rows.join(renamed, F.expr(f"{tagged(keys)} = {tagged(aliases)}"), how).drop(*aliases)
+def isolated_lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", match_nulls: bool = False
+) -> DataFrame:
+    """``lookup`` for a key that may be hot, where one side has just been aggregated or joined by that key.
+
+    A plain join would share that side's shuffle, and Spark never splits such a join. So the keys are also
+    compared in a form that is tagged for this table, which no neighbour partitions by.
+    """
+    return _join(rows, table, on, how, match_nulls, isolated=True)
 
 
 def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str, row_id: str | None = None) -> DataFrame:
@@ -42,10 +37,21 @@ def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str, row_id:
     meeting in one partition.
     """
     probing = rows.withColumn("_probe", F.coalesce(column, row_id) if row_id else F.col(column))
-    marked = lookup(probing, keys.toDF("_probe").withColumn(flag, F.lit(True)), "_probe", "left")
+    marked = isolated_lookup(probing, keys.toDF("_probe").withColumn(flag, F.lit(True)), "_probe", "left")
     return marked.withColumn(flag, F.expr(f"`{flag}` IS NOT NULL AND `{column}` IS NOT NULL")).drop("_probe")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str, match_nulls: bool, isolated: bool
+) -> DataFrame:
+    aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    tests = [f"`{key}` {'<=>' if match_nulls else '='} `{alias}`" for key, alias in aliases.items()]
+    if isolated:
+        tag, (key, alias) = crc32(f"{how} {table.columns}".encode()), next(iter(aliases.items()))
+        tests.append(f"struct(`{key}` AS key, {tag}) = struct(`{alias}` AS key, {tag})")
+    return rows.join(table.withColumnsRenamed(aliases), F.expr(" AND ".join(tests)), how).drop(*aliases.values())

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup
 
 
 def assigns(column: str) -> Column:
@@ -45,10 +45,10 @@ def update_by_key(
 
 def delete_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """``table`` without the rows whose ``key`` is among ``keys``. Rows with a null key stay."""
-    return lookup(table, keys.select(key), key, "left_anti")
+    return isolated_lookup(table, keys.select(key), key, "left_anti")
 
 
 def change_keys(table: DataFrame, mapping: DataFrame, key: str) -> DataFrame:
     """Replace ``key`` under ``mapping``: two columns, distinct old values and their non-null new ones."""
-    mapped = lookup(table, mapping.toDF(key, "_new_key"), key, "left")
+    mapped = isolated_lookup(table, mapping.toDF(key, "_new_key"), key, "left")
     return mapped.withColumn(key, F.coalesce("_new_key", key)).drop("_new_key")
