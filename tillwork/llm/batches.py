@@ -24,7 +24,7 @@ _CLOSERS = list(b"\"')]")
 def apply_in_slices(
     column: Column | str, step: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_SIZE
 ) -> Column:
-    """``step`` as a column expression. It sees about ``size`` bytes or list items at a time, which bounds its memory."""
+    """``step`` as a column expression. To bound its memory, it sees about ``size`` bytes or items at a time."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

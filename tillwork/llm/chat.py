@@ -141,7 +141,8 @@ def read_turns(text: Column, template: ChatTemplate = INSTRUCT) -> Column:
     """The ``role`` and original ``text`` of each turn in a formatted text."""
     before, between, after = template.unlisted
     unlisted = Marks(before, after)
-    forms = (f"{re.escape(marks.opening)}.*?{re.escape(marks.closing)}" for marks in (*template.marks.values(), unlisted))
+    all_marks = (*template.marks.values(), unlisted)
+    forms = (f"{re.escape(marks.opening)}.*?{re.escape(marks.closing)}" for marks in all_marks)
 
     def inside(turn: Column, marks: Marks) -> Column:
         return F.substring(turn, len(marks.opening) + 1, F.length(turn) - len(marks.opening + marks.closing))
@@ -171,7 +172,8 @@ def _verdicts(placed: DataFrame, template: ChatTemplate) -> DataFrame:
 
     def take_turn(run: Column, turn: Column) -> Column:
         state = template.next_state(run.state, turn.role)
-        return _struct({"state": state, "bad_turn": F.coalesce(run.bad_turn, F.when(state == _REJECTED, turn.position))})
+        bad_turn = F.coalesce(run.bad_turn, F.when(state == _REJECTED, turn.position))
+        return _struct({"state": state, "bad_turn": bad_turn})
 
     def take_part(run: Column, part: Column) -> Column:
         return F.when(run.state == _REJECTED, run).otherwise(part.runs[run.state])

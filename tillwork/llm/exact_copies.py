@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.llm.rows import attach, keep_rows, over_bytes, row_key, uniform, whole_text
-from tillwork.operators.joins import lookup, union_all
+from tillwork.operators.joins import isolated_lookup, union_all
 from tillwork.sources.scratch import materialize
 
 BLOCK_BYTES = 1024
@@ -52,7 +52,7 @@ def _verdicts(docs: DataFrame, block_bytes: int) -> DataFrame:
     groups = identities.groupBy("level", "name").agg(
         F.max("key.doc_id").alias("keep_id"), F.sum("rows").alias("group_size")
     )
-    return lookup(identities, groups, ["level", "name"]).withColumn("kept", F.expr("key.doc_id <=> keep_id"))
+    return isolated_lookup(identities, groups, ["level", "name"]).withColumn("kept", F.expr("key.doc_id <=> keep_id"))
 
 
 def _blocks(docs: DataFrame, size: int) -> DataFrame:
@@ -87,6 +87,7 @@ def _name_by_sorting(items: DataFrame) -> DataFrame:
     routed = marked.withColumns(
         {"content": F.when(unnamed, F.col("content")), "spread": F.when(~unnamed, F.xxhash64("key", "position"))}
     )
-    placed = routed.repartition("content", "spread").sortWithinPartitions("content", "spread").withColumn("place", place)
-    first_place = F.min("place").over(Window.partitionBy("content", "spread"))
+    together = ("content", "spread")
+    placed = routed.repartition(*together).sortWithinPartitions(*together).withColumn("place", place)
+    first_place = F.min("place").over(Window.partitionBy(*together))
     return materialize(placed.select("key", "rows", "last", "position", F.coalesce("name", first_place).alias("name")))

@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillwork.llm.batches import Sentences, Words, apply_in_slices, code_points, map_characters, owners, totals
 from tillwork.llm.rows import training_sample
@@ -37,7 +36,8 @@ def train_quality(examples: DataFrame, label: str = "quality", max_rows: int = 1
     table = measured.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
     labels = table["label"].to_numpy().astype(int)
     stands_for = table["class_size"].to_numpy() / np.bincount(labels)[labels]
-    return fit_rule_ensemble({name: table[name].to_numpy() for name in STATISTICS}, labels, stands_for / stands_for.sum())
+    features = {name: table[name].to_numpy() for name in STATISTICS}
+    return fit_rule_ensemble(features, labels, stands_for / stands_for.sum())
 
 
 def quality_score(text: Column | str, model: RuleEnsemble) -> Column:

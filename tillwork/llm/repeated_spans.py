@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from tillwork.llm.batches import Sentences, Words, apply_in_slices, as_lists
 from tillwork.llm.rows import attach, over_bytes, row_key, spare_name, whole_text
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup
 from tillwork.sources.scratch import materialize
 
 
-def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, span_words: tuple[int, int] = (20, 25)) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, span_sentences: int = 3, span_words: tuple[int, int] = (20, 25)
+) -> DataFrame:
     """Take out of ``text`` every sentence that lies in a span which came before, and add what that removed.
 
     A span starts at every sentence and holds ``span_sentences`` of them. ``span_words`` evens out their
@@ -35,10 +37,10 @@ def remove_repeated_spans(docs: DataFrame, span_sentences: int = 3, span_words:
     keyed = docs.select(row_key().alias("key"), "text")
     spans = materialize(keyed.select("key", F.inline(found)))
     shared = spans.groupBy("hash").count().where("count > 1").select("hash")
-    repeated = materialize(lookup(spans, shared, "hash", "left_semi"))
+    repeated = materialize(isolated_lookup(spans, shared, "hash", "left_semi"))
     place = F.struct("key", "start")
     firsts = repeated.groupBy("hash").agg(F.min(place).alias("first"))
-    later = lookup(repeated, firsts, "hash").where(place != F.col("first"))
+    later = isolated_lookup(repeated, firsts, "hash").where(place != F.col("first"))
     # A row has no more cuts than sentences, so its list is bounded by its own text.
     name = spare_name(docs)
     cuts = later.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(name))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup
 from tillwork.sources.scratch import materialize
 
 
@@ -40,7 +40,7 @@ def attach(docs: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
     """Add the columns of ``facts``, whose first column holds distinct values of ``key``; null where none matches."""
     name, added = spare_name(docs) + "key", facts.columns[1:]
     keyed = docs.withColumn(name, key).drop(*added)
-    return lookup(keyed, facts.toDF(name, *added), name, "left", match_nulls=True).drop(name)
+    return isolated_lookup(keyed, facts.toDF(name, *added), name, "left", match_nulls=True).drop(name)
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def training_sample(examples: DataFrame, label: str, max_rows: int) -> DataFrame
     """
     labelled = examples.select("doc_id", F.col(label).alias("label"), whole_text().alias("text")).dropna()
     ids = labelled.drop("text")
-    sized = lookup(ids, ids.groupBy("label").agg(F.count("*").alias("class_size")), "label")
+    sized = isolated_lookup(ids, ids.groupBy("label").agg(F.count("*").alias("class_size")), "label")
     chosen = materialize(sized.orderBy(uniform("doc_id") * F.col("class_size"), "doc_id", "label").limit(max_rows))
     # The semi join moves below any join that made the examples, so no other text is shuffled.
     texts = labelled.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")

@@ -111,8 +111,8 @@ def _boosted_paths(features: Features, labels: np.ndarray, trees: int, depth: in
         nodes: list[tuple[Rule, np.ndarray]] = [((), np.arange(len(labels)))]
         while nodes:
             path, rows = nodes.pop()
-            seen = rows[drawn[rows]]
-            splits = [(*_best_split(features[name][seen], residuals[seen]), name) for name in names if len(path) < depth]
+            seen, usable = rows[drawn[rows]], names if len(path) < depth else []
+            splits = [(*_best_split(features[name][seen], residuals[seen]), name) for name in usable]
             gain, threshold, name = max(splits, default=(0, 0, ""))
             if gain < 1e-9:
                 residuals[rows] -= _LEARNING_RATE * residuals[rows].mean()

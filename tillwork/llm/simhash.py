@@ -13,7 +13,7 @@ from tillwork.llm.batches import apply_in_slices
 from tillwork.llm.hamming import spanning_links
 from tillwork.llm.rows import keep_rows, row_key
 from tillwork.operators.components import lowest_connected
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup, lookup
 from tillwork.sources.scratch import materialize
 
 _SEED = 42
@@ -50,7 +50,7 @@ def _with_first_rows(docs: DataFrame, shingle_words: int, max_distance: int) ->
     links = spanning_links(materialize(rows.select("fingerprint").distinct()), max_distance)
     rooted = lookup(rows, lowest_connected(links).toDF("fingerprint", "root"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    return lookup(rooted, rooted.groupBy("root").agg(F.min("key").alias("first")), "root")
+    return isolated_lookup(rooted, rooted.groupBy("root").agg(F.min("key").alias("first")), "root")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

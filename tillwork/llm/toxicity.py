@@ -45,7 +45,8 @@ class ToxicityModel:
         to_blame = (log_odds == worst[sentences.texts]) & (log_odds > self.bias) & (scores[sentences.texts] >= 0.5)
         found = np.flatnonzero((log_odds >= 0) | to_blame)
         quoted = [str(words.data[sentences.starts[at] : sentences.ends[at]], "utf-8").rstrip() for at in found]
-        fields = [found - sentences.bounds[sentences.texts[found]], sigmoid(log_odds[found]), pa.array(quoted, "string")]
+        numbers = found - sentences.bounds[sentences.texts[found]]
+        fields = [numbers, sigmoid(log_odds[found]), pa.array(quoted, pa.string())]
         offending = pa.StructArray.from_arrays(fields, ["sentence", "score", "text"])
         by_text = as_lists(offending, np.searchsorted(found, sentences.bounds))
         return pa.StructArray.from_arrays([scores, by_text], ["score", "offending"])

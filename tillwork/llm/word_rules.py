@@ -66,7 +66,8 @@ class WordRules:
         together = _BETWEEN_CHUNKS.join(pc.if_else(unusual, "", chunks).to_numpy(False))
         apart = map(self._split_unusual, chunks.filter(unusual).to_pylist())
         normal = zip(unusual.tolist(), self._normalised(together).split(_BETWEEN_CHUNKS))
-        return pa.array((next(apart) if odd else self._word.findall(chunk) for odd, chunk in normal), pa.list_(pa.string()))
+        words = (next(apart) if odd else self._word.findall(chunk) for odd, chunk in normal)
+        return pa.array(words, pa.list_(pa.string()))
 
     def _normalised(self, text: str) -> str:
         for step in self._steps:
