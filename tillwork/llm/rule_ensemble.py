@@ -59,9 +59,13 @@ def fit_rule_ensemble(
     """
     if len(np.unique(labels)) < 2:
         return RuleEnsemble(float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))), {})
-    rules = sorted(set(_boosted_paths(features, labels, trees, depth)))
-    design = np.column_stack([_holds(rule, features) for rule in rules])
-    # Of two rules that cover the same rows, the one with fewer conditions is cheaper.
+    # Of the rules that divide the rows in the same way, only the shortest is a candidate.
+    by_division: dict[bytes, Rule] = {}
+    for rule in sorted(_boosted_paths(features, labels, trees, depth), key=len):
+        covered = _holds(rule, features)
+        by_division.setdefault(np.packbits(covered ^ covered[0]).tobytes(), rule)
+    rules = list(by_division.values())
+    design = np.array([_holds(rule, features) for rule in rules], bool).reshape(-1, len(labels)).T
     costs = penalty * np.sqrt([len(rule) for rule in rules])
     intercept, weights = lasso_logistic(design, labels, shares, costs)
     return RuleEnsemble(intercept, {rule: float(weight) for rule, weight in zip(rules, weights) if weight})

@@ -22,12 +22,14 @@ from tillwork.operators.tasks import Batches, map_batches
 
 _STEM_LENGTHS = range(3, 9)
 _LEAST_LIFT = 3
-_STEPS = 600
+# A log likelihood ratio that about one stem in a million reaches by chance.
+_CLEAR_EVIDENCE = 13
+_STEPS = 400
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A learned lexicon. A stem is the start of a lower-cased word, or all of it if it ends in a space."""
+    """A learned lexicon. A stem is the start of a longer word, in lower case, or a whole word and a space."""
 
     stems: pa.Array
     weights: np.ndarray
@@ -53,19 +55,23 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    examples: DataFrame, label: str = "toxic", max_rows: int = 8_000, max_stems: int = 4_096, penalty: float = 0.2
+    examples: DataFrame, label: str = "toxic", max_rows: int = 8_000, max_stems: int = 4_096, penalty: float = 0.3
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` documents whose ``label`` is 1 for toxic and 0 for clean.
 
     Spark picks the ``max_stems`` stems that are most typical of toxic documents and finds the sentences
     that hold them. Only those positions are collected for the fit. Without toxic examples, nothing is toxic.
+
+    ``penalty`` keeps chance stems out. Those with clear evidence pay none, or an insult that the examples
+    only show beside other insults would be explained away.
     """
     sample = training_sample(examples, label, max_rows).withColumn("label", F.col("label").cast("int"))
-    stems = _suspect_stems(sample, max_stems)
+    stems, evidence = _suspect_stems(sample, max_stems)
     shape = "struct<sentences: bigint, hits: array<struct<sentence: bigint, stem: int>>>"
     bags = sample.withColumn("bag", apply_in_slices("text", partial(_bags, stems=stems), shape))
     table = bags.select("doc_id", "label", "class_size", "bag.*").toArrow()
-    weights, bias = _fit_noisy_or(table.sort_by([("doc_id", "ascending"), ("label", "ascending")]), len(stems), penalty)
+    table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    weights, bias = _fit_noisy_or(table, penalty * (evidence < _CLEAR_EVIDENCE))
     return ToxicityModel(stems.filter(weights > 0), weights[weights > 0], bias)
 
 
@@ -82,11 +88,10 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _stems(words: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """The stems of each length, with the word that each is from. Punctuation divides a word into several."""
     runs = pc.split_pattern_regex(pc.utf8_lower(words.cast(pa.string())), r"[^\pL\pM\pN]+")
-    closed, word_of = pc.binary_join_element_wise(runs.values, "", " "), owners(runs.offsets.to_numpy())
-    lengths = pc.utf8_length(closed).to_numpy()
+    word_of, lengths = owners(runs.offsets.to_numpy()), pc.utf8_length(runs.values).to_numpy()
     for length in _STEM_LENGTHS:
-        yield pc.utf8_slice_codeunits(closed.filter(lengths >= length), 0, length), word_of[lengths >= length]
-    yield closed.filter(lengths > _STEM_LENGTHS[-1]), word_of[lengths > _STEM_LENGTHS[-1]]
+        yield pc.utf8_slice_codeunits(runs.values.filter(lengths > length), 0, length), word_of[lengths > length]
+    yield pc.binary_join_element_wise(runs.values.filter(lengths > 0), "", " "), word_of[lengths > 0]
 
 
 def _hits(words: Words, sentences: Sentences, stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -113,8 +118,8 @@ def _count_stems(batches: Batches) -> Batches:
                 yield pa.record_batch({"stem": stems, "toxic": counts * label, "clean": counts * (1 - label)})
 
 
-def _suspect_stems(sample: DataFrame, max_stems: int) -> pa.Array:
-    """The stems that several toxic documents use, and far more of them than clean ones, by likelihood ratio."""
+def _suspect_stems(sample: DataFrame, max_stems: int) -> tuple[pa.Array, np.ndarray]:
+    """The stems that several toxic documents use, and far more of them than clean ones, and the evidence."""
     all_toxic, all_clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     prior, toxic, clean = (all_toxic + 1) / (all_toxic + all_clean + 2), F.col("toxic"), F.col("clean")
     counts = map_batches(sample.select("text", "label"), _count_stems, "stem string, toxic bigint, clean bigint")
@@ -122,7 +127,9 @@ def _suspect_stems(sample: DataFrame, max_stems: int) -> pa.Array:
     share = (toxic + prior) / (toxic + clean + 1)
     evidence = toxic * F.log(share / prior) + clean * F.log((1 - share) / (1 - prior))
     suspects = counts.where((toxic > 1) & (toxic * all_clean >= _LEAST_LIFT * clean * all_toxic))
-    return pa.array([row.stem for row in suspects.orderBy(-evidence, "stem").limit(max_stems).collect()], pa.string())
+    best = suspects.select("stem", evidence.alias("evidence")).orderBy(F.desc("evidence"), "stem").limit(max_stems)
+    table = best.toArrow()
+    return table["stem"].combine_chunks(), table["evidence"].to_numpy()
 
 
 def _bags(texts: pa.Array, stems: pa.Array) -> pa.StructArray:
@@ -135,8 +142,8 @@ def _bags(texts: pa.Array, stems: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([np.diff(sentences.bounds), by_text], ["sentences", "hits"])
 
 
-def _fit_noisy_or(bags: pa.Table, stems: int, penalty: float) -> tuple[np.ndarray, float]:
-    """Minimise the documents' log loss plus ``penalty`` times the weights, none negative, by Adam."""
+def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+    """Minimise the documents' log loss plus ``penalties @ weights``, with no weight negative, by Adam."""
     labels, sizes, hits = bags["label"].to_numpy(), bags["sentences"].to_numpy(), bags["hits"].combine_chunks()
     importance = bags["class_size"].to_numpy() / np.bincount(labels)[labels]
     importance = importance * len(labels) / max(importance.sum(), 1)
@@ -152,12 +159,12 @@ def _fit_noisy_or(bags: pa.Table, stems: int, penalty: float) -> tuple[np.ndarra
         by_bag = importance * np.where(labels == 1, -1 / np.expm1(np.clip(hazard, 1e-30, 30)), 1)
         by_sentence = by_bag[bag_of] * sigmoid(log_odds)
         by_bias = by_sentence.sum() + by_bag @ plain * sigmoid(bias)
-        return np.append(np.bincount(stem_of, by_sentence[sentence_of], stems) + penalty, by_bias)
+        return np.append(np.bincount(stem_of, by_sentence[sentence_of], len(weights)) + penalties, by_bias)
 
-    values, mean, square = np.append(np.zeros(stems), -12.0), 0.0, 0.0
+    values, mean, square = np.append(np.zeros(len(penalties)), -12.0), 0.0, 0.0
     for step in range(1, _STEPS + 1):
         slope = gradient(values[:-1], values[-1])
         mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
-        values -= 0.5 * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-8)
+        values -= 0.5 * (1 - step / _STEPS) * mean / (np.sqrt(square) + 0.01)
         values[:-1] = np.maximum(values[:-1], 0)
     return values[:-1], float(values[-1])
