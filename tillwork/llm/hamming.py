@@ -9,7 +9,6 @@ disjoint sets of bits, a pair within k bits agrees on at least one, and shares t
 A cell that is too large is dealt out again by its remaining bits. No link is lost, and no cell stays large.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
@@ -18,25 +17,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.llm.contraction import MEMBERSHIP, local_groups, merge_groups, whole_runs
 from tillwork.operators.joins import lookup, union_all
 from tillwork.operators.tasks import Batches, map_batches
 from tillwork.sources.scratch import materialize
 
-CELL_ROWS = 256
+CELL_ROWS = 2048
 # Rows of the Walsh-Hadamard matrix. They are all 32 bits apart, so their distances are uncorrelated.
 PIVOTS = np.array([sum((row & bit).bit_count() % 2 << bit for bit in range(64)) for row in range(32)], np.uint64)
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int, cell_rows: int = CELL_ROWS) -> DataFrame:
-    """Pairs of fingerprints that connect exactly what all pairs within ``max_distance`` bits would connect.
+def hamming_components(fingerprints: DataFrame, max_distance: int, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Each ``fingerprint`` that has another within ``max_distance`` bits, and the ``root`` that names its component.
 
-    ``fingerprints`` has one column of distinct, non-null bigints. A cell gives fewer pairs than it has rows.
+    ``fingerprints`` has one column of distinct, non-null bigints. No pair leaves the task that finds it.
     """
     if not 0 <= max_distance < 64 or cell_rows < 1 << max_distance:
         raise ValueError("max_distance must be from 0 to 63, and cell_rows at least 2 ** max_distance")
     cells = deal_into_cells(fingerprints.toDF("fingerprint"), max_distance, cell_rows)
     step = partial(_link_cells, max_distance=max_distance)
-    return map_batches(cells.repartition("cell").sortWithinPartitions("cell"), step, "a bigint, b bigint")
+    memberships = map_batches(cells.repartition("cell").sortWithinPartitions("cell"), step, MEMBERSHIP)
+    return merge_groups(memberships).toDF("fingerprint", "root")
 
 
 def deal_into_cells(fingerprints: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
@@ -48,7 +49,7 @@ def deal_into_cells(fingerprints: DataFrame, max_distance: int, cell_rows: int)
         dealt = crowded.withColumn("mask", F.explode(finer[F.col("mask")]))
         dealt = dealt.withColumn("cell", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
         full = materialize(dealt.groupBy("cell", "mask").count().where(F.col("count") > cell_rows))
-        masks = [row.mask for row in full.select("mask").distinct().collect()]
+        masks = full.agg(F.collect_set("mask")).first()[0]
         if not masks:
             return union_all([*settled, dealt]).select("cell", "fingerprint")
         settled.append(lookup(dealt, full.select("cell"), "cell", "left_anti"))
@@ -82,27 +83,6 @@ def _finer(mask: int, max_distance: int) -> np.ndarray:
 
 
 def _link_cells(batches: Batches, max_distance: int) -> Batches:
-    for cells, fingerprints in _whole_cells(batches):
-        roots = _roots(len(cells), close_pairs(cells, fingerprints.view(np.uint64), max_distance))
-        linked = roots != np.arange(len(roots))
-        yield pa.record_batch({"a": fingerprints[linked], "b": fingerprints[roots[linked]]})
-
-
-def _whole_cells(batches: Batches) -> Iterator[np.ndarray]:
-    """Sorted batches, recut so that no cell is divided."""
-    held = np.empty((2, 0), np.int64)
-    for batch in filter(len, batches):
-        rows = np.hstack([held, np.stack([column.to_numpy() for column in batch.columns])])
-        whole, held = np.hsplit(rows, [np.searchsorted(rows[0], rows[0, -1])])
-        yield whole
-    yield held
-
-
-def _roots(size: int, pairs: np.ndarray) -> np.ndarray:
-    """For each position, the lowest one that ``pairs`` connect it to."""
-    roots = np.arange(size)
-    while ((ends := roots[pairs])[0] != ends[1]).any():
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
+    for cells, fingerprints in whole_runs(batches):
+        pairs = close_pairs(cells, fingerprints.view(np.uint64), max_distance)
+        yield pa.record_batch(local_groups(fingerprints[pairs]))

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm.batches import apply_in_slices
-from tillwork.llm.hamming import spanning_links
+from tillwork.llm.hamming import hamming_components
 from tillwork.llm.rows import keep_rows, row_key
-from tillwork.operators.components import lowest_connected
 from tillwork.operators.joins import isolated_lookup, lookup
 from tillwork.sources.scratch import materialize
 
@@ -47,8 +46,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 def _with_first_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     rows = materialize(docs.select(row_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")))
     # However many rows share a fingerprint, it enters the search once.
-    links = spanning_links(materialize(rows.select("fingerprint").distinct()), max_distance)
-    rooted = lookup(rows, lowest_connected(links).toDF("fingerprint", "root"), "fingerprint", "left")
+    components = hamming_components(materialize(rows.select("fingerprint").distinct()), max_distance)
+    rooted = lookup(rows, materialize(components), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     return isolated_lookup(rooted, rooted.groupBy("root").agg(F.min("key").alias("first")), "root")
 
