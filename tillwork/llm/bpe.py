@@ -9,10 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from tillwork.llm.batches import SLICE_SIZE, apply_in_slices, as_lists, bounds_of, utf8_bytes
+from tillwork.llm.batches import apply_in_slices, as_lists, bounds_of, slices, utf8_bytes
 from tillwork.llm.merge_tree import Merges, merge_words
 from tillwork.llm.word_rules import BYTE_OF, WordRules, chunks
 
+_BYTES_AT_ONCE = 8 << 20
+_IDS_AT_ONCE = 1 << 18
+
 
 class Vocabulary:
     """A byte-level BPE vocabulary from a ``tokenizer.json`` file, with or without a mark for word ends.
@@ -77,7 +80,7 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The string of a special token inside a text becomes that token.
     """
-    ids = apply_in_slices("text", lambda texts: vocabulary.encode(texts), "array<int>", 2 * SLICE_SIZE)
+    ids = apply_in_slices("text", lambda texts: vocabulary.encode(texts), "array<int>", _BYTES_AT_ONCE)
     return docs.withColumn("token_ids", ids)
 
 
@@ -86,7 +89,18 @@ def detokenize(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     If the vocabulary has no decoder, that is its tokens as they are written, with a space between them.
     """
-    return apply_in_slices(token_ids, lambda ids: vocabulary.decode(ids), "string", SLICE_SIZE // 16)
+    return apply_in_slices(token_ids, lambda ids: vocabulary.decode(ids), "string", _IDS_AT_ONCE)
+
+
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's ``token_ids`` and what they are ``decoded`` to, from one Python worker instead of two."""
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = vocabulary.encode(texts)
+        decoded = pa.concat_arrays(list(map(vocabulary.decode, slices(ids, _IDS_AT_ONCE))))
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+    return apply_in_slices(text, there_and_back, "struct<token_ids: array<int>, decoded: string>", _BYTES_AT_ONCE)
 
 
 def _concatenate(lists: pa.ListArray, bounds: pa.Array) -> pa.ListArray:

@@ -5,7 +5,7 @@ the lesser of its children. So the root names the leftmost pair of the lowest ra
 leaves, and a word of n symbols takes O(n log n). Words of one tree height take their steps together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -13,6 +13,7 @@ from tillwork.llm.batches import bounds_of
 
 _GONE = -1
 _NO_RANK = (1 << 31) - 1
+_SLOTS_AT_ONCE = 1 << 16
 
 
 class Merges:
@@ -56,9 +57,7 @@ class MinTrees:
 def merge_words(symbols: np.ndarray, bounds: np.ndarray, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
     """Merge within each word until no pair has a rank. Returns the tokens that are left, and their bounds."""
     symbols, lengths = symbols.copy(), np.diff(bounds)
-    widths = 1 << np.frexp(lengths)[1]
-    for width in np.unique(widths[lengths > 1]):
-        words = np.flatnonzero(widths == width)
+    for width, words in _by_width(lengths):
         filled = np.arange(width) < lengths[words, None]
         places = (bounds[words, None] + np.arange(width))[filled]
         grid = np.full(filled.shape, _GONE, np.int64)
@@ -69,6 +68,15 @@ def merge_words(symbols: np.ndarray, bounds: np.ndarray, merges: Merges) -> tupl
     return symbols[left], bounds_of(left)[bounds]
 
 
+def _by_width(lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The words, a few at a time, by the next power of two above their length."""
+    widths = 1 << np.frexp(lengths)[1]
+    for width in np.unique(widths[lengths > 1]).tolist():
+        words, at_once = np.flatnonzero(widths == width), max(_SLOTS_AT_ONCE // width, 1)
+        for start in range(0, len(words), at_once):
+            yield width, words[start : start + at_once]
+
+
 def _merge_rows(grid: np.ndarray, merges: Merges) -> None:
     """Merge in place. Each row ends in an unused slot, which stands for the gap on both sides of its word."""
     symbols, width = grid.ravel(), grid.shape[1]

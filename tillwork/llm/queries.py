@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.llm.bpe import Vocabulary, detokenize, tokenize
+from tillwork.llm.bpe import Vocabulary, round_trip
 from tillwork.llm.exact_copies import mark_exact_copies
 from tillwork.llm.language import train_languages, with_language
 from tillwork.llm.mixing import source_sizes, source_targets, with_copies, with_repeating_weights, word_count
@@ -36,12 +36,13 @@ WINDOW same AS (PARTITION BY coalesce(text, ''))
 
 def token_digests(spark: SparkSession, folder: Location, tokenizer_dir: Location | None = None) -> DataFrame:
     """Encode and decode every text. Gives the number of tokens and the SHA-256 of the ids and the decoded text."""
-    vocabulary = production_vocabulary(tokenizer_dir)
-    return tokenize(read_table(spark, folder, "documents"), vocabulary).select(
+    both = round_trip("text", production_vocabulary(tokenizer_dir))
+    encoded = read_table(spark, folder, "documents").select("doc_id", both.alias("both")).select("doc_id", "both.*")
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(detokenize("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
