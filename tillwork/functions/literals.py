@@ -13,6 +13,11 @@ _SPELLINGS = {
 }
 
 
+def sql_text(text: str) -> str:
+    """``text`` as a literal of Spark SQL, for statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def read_literal(text: Column, data_type: str) -> Column:
     """The value that ``text`` spells, or null if it is misspelt, out of range or an impossible time.
 

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 _SPECIAL = r'\s,()"\\'
 # Possessive quantifiers keep the matcher from recursing, whatever the length of a field.
 _FIELD = rf'("(?:[^"\\]++|""|\\\\)*+"|[^{_SPECIAL}]*+)'
+# How a field spells a value of each type other than text.
+_SPELLINGS = {
+    "bigint": r"[+-]?[0-9]+",
+    "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?",
+}
 
 
 def row_to_text(fields: Sequence[Column]) -> Column:
@@ -26,6 +31,13 @@ def text_to_fields(text: Column, count: int) -> Column:
     return F.when(well_formed, F.transform(fields, _text_to_field))
 
 
+def read_field(field: Column, data_type: str) -> Column:
+    """The value in one field of ``text_to_fields``; null if it is misspelt, out of range or an impossible time."""
+    if data_type == "string":
+        return field
+    return F.when(field.rlike(rf"\A{_SPELLINGS[data_type]}\z"), field.try_cast(data_type))
+
+
 def _field_to_text(field: Column) -> Column:
     text = field.cast("string")
     quoted = F.concat(F.lit('"'), F.regexp_replace(text, r'(["\\])', "$1$1"), F.lit('"'))

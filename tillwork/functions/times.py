@@ -12,7 +12,6 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_TWO_MILLENNIA = 730_485 * 24 * HOUR
 
 
 def to_micros(time: str) -> Column:
@@ -48,11 +47,3 @@ def month_of(time: str) -> Column:
 def iso_weekday(time: str) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(day_of(time)) + 1
-
-
-def event_time(time: str) -> Column:
-    """An instant for watermarks: the same date and time in UTC, 2,000 years on.
-
-    A watermark starts in 1970, and would drop any earlier time as late.
-    """
-    return F.timestamp_micros(to_micros(time) + _TWO_MILLENNIA)

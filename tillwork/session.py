@@ -1,11 +1,11 @@
 """A Spark session with the settings that the jobs are designed for."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from threading import RLock
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -19,8 +19,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_changing_settings = RLock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``, which sets it."""
@@ -28,18 +26,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def settings_in_force(spark: SparkSession, settings: Mapping[str, str], override: bool = True) -> Iterator[None]:
-    """Apply ``settings`` for the length of the block. Without ``override``, the user's own choices stand."""
-    with _changing_settings:
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in previous.items():
-                spark.conf.set(name, settings[name] if override or value is None else value)
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+def prefer_split_joins(spark: SparkSession) -> None:
+    """Have Spark split a hot key's join even where the next step must then shuffle again, unless the user has chosen.
+
+    Joins and aggregates on one key thus share a shuffle as long as no key is hot.
+    """
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, "true")

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, reduce
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwork.rules import ENGLISH, Rules
+from tillwork.session import prefer_split_joins
 from tillwork.sources import schema
+from tillwork.sources.batch_tables import finished_batches
 from tillwork.sources.folders import Folder, Location
+from tillwork.sources.live_tables import with_streamed_rows
 from tillwork.sources.schema import Table
 
 
@@ -38,6 +42,13 @@ def _file_schema(spark: SparkSession, path: str, modified_at: int) -> StructType
     return spark.read.parquet(path).schema
 
 
+def _folder_version(folder: Folder) -> tuple:
+    """The finished batches, and a digest of the path, length and modification time of each table's files."""
+    paths = [table.path for table in map(folder.table, schema.TABLES) if table.exists()]
+    files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return finished_batches(folder), *files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+
+
 def _rows_of(table: Table) -> property:
     return property(lambda db: db[table], doc=f"The rows of ``{table.name}``.")
 
@@ -56,6 +67,7 @@ class Database:
     lines = _rows_of(schema.LINES)
     bills = _rows_of(schema.BILLS)
     frauds = _rows_of(schema.FRAUDS)
+    outcomes = _rows_of(schema.OUTCOMES)
     changes = _rows_of(schema.CHANGES)
     staged_rows = _rows_of(schema.STAGED_ROWS)
 
@@ -64,12 +76,13 @@ class Database:
         spark: SparkSession,
         load: Callable[[Table], DataFrame],
         rules: Rules = ENGLISH,
-        folders: Sequence[Location] = (),
+        identify: Callable[[], tuple | None] = lambda: None,
     ):
+        prefer_split_joins(spark)
         self.spark = spark
         self.rules = rules
         self._load = load
-        self._folders = folders
+        self._identify = identify
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
@@ -81,19 +94,15 @@ class Database:
     def from_folders(cls, spark: SparkSession, *folders: Location, rules: Rules = ENGLISH) -> Database:
         """Read each table from ``<table>.parquet`` in the last of ``folders`` that has it.
 
-        Listing a job's output folder after its input thus gives the database after that job. The audit
-        table is empty until a job has written it.
+        Listing the output folder of a job or a stream after its input thus gives the database after it.
         """
 
-        def load(table: Table) -> DataFrame:
-            for folder in reversed(folders):
-                if (stored := Folder(spark, folder).table(table.name)).exists():
-                    return stored.read(_file_schema(spark, stored.path, stored.modified_at()))
-            if table is schema.FRAUDS:
-                return empty_table(spark, table)
-            raise SchemaError(f"no {table.name}.parquet in {', '.join(map(str, folders))}")
+        def missing(table: Table) -> DataFrame:
+            if table in schema.INPUT_TABLES:
+                raise SchemaError(f"no {table.name}.parquet in {', '.join(map(str, folders))}")
+            return empty_table(spark, table)
 
-        return cls(spark, load, rules, folders)
+        return reduce(cls.after, folders, cls(spark, missing, rules, identify=tuple))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str, rules: Rules = ENGLISH) -> Database:
@@ -113,13 +122,39 @@ class Database:
         def load(table: Table) -> DataFrame:
             return tables[table.name] if table.name in tables else self[table]
 
-        return Database(self.spark, load, self.rules, self._folders)
+        return Database(self.spark, load, self.rules)
+
+    def restricted(self, restrict: Callable[[Table, DataFrame], DataFrame]) -> Database:
+        """This database with each table passed through ``restrict`` when it is opened."""
+        return Database(self.spark, lambda table: restrict(table, self[table]), self.rules)
+
+    def after(self, location: Location) -> Database:
+        """This database with what a job or a stream has written into ``location``.
+
+        A whole table there replaces the earlier one, except that outcomes add up, and streamed rows go on top.
+        """
+        folder = Folder(self.spark, location)
+
+        def load(table: Table) -> DataFrame:
+            if not (stored := folder.table(table.name)).exists():
+                return with_streamed_rows(self[table], table, folder)
+            rows = conform(stored.read(_file_schema(self.spark, stored.path, stored.modified_at())), table)
+            return with_streamed_rows(self.outcomes.union(rows) if table is schema.OUTCOMES else rows, table, folder)
+
+        def identify() -> tuple | None:
+            earlier = self._identify()
+            return None if earlier is None else (*earlier, _folder_version(folder))
+
+        return Database(self.spark, load, self.rules, identify)
+
+    def with_run_id(self, run_id: str) -> Database:
+        """This database under a name that stands for its present contents, so that a stopped job can resume on it."""
+        return Database(self.spark, self.__getitem__, self.rules, lambda: (run_id,))
 
-    def version(self) -> str:
-        """A digest of the rules and of the size of each table file. It cannot see into catalogs or DataFrames."""
-        stored = (Folder(self.spark, folder).table(name) for folder in self._folders for name in schema.TABLES)
-        sizes = [table.size() if table.exists() else None for table in stored]
-        return sha256(repr((self.rules, sizes)).encode()).hexdigest()[:16]
+    def version(self) -> str | None:
+        """A digest of the rules and of the files or the run id. DataFrames and catalogs alone have none."""
+        identity = self._identify()
+        return None if identity is None else sha256(repr((self.rules, identity)).encode()).hexdigest()[:16]
 
 
 Source = Location | Database

@@ -60,11 +60,6 @@ class Folder:
         file_system, path = self._hadoop
         return file_system.getFileStatus(path).getModificationTime()
 
-    def size(self) -> int:
-        """The bytes in all files at or under this path."""
-        file_system, path = self._hadoop
-        return file_system.getContentSummary(path).getLength()
-
     def names(self) -> list[str]:
         """The entries of the folder, without hidden and unfinished ones."""
         file_system, path = self._hadoop

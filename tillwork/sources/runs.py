@@ -1,6 +1,7 @@
 """Opening the input and the output of a job that writes tables."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -15,16 +16,21 @@ def open_run(
     """The database that ``job`` reads and the folder it writes: ``out_dir``, or scratch space for a trial run.
 
     A job takes the tables that it finds in its folder for its own finished work. So the folder is marked
-    with the job and the version of its input, and one that holds anything else is refused. An
-    ``incremental`` job keeps track of its input by itself, and may come back when that has grown.
+    with the job and the version of its input, and one that holds anything else is refused. Input that has
+    no version cannot be recognised, so it needs a new folder. An ``incremental`` job keeps track of its
+    input by itself, and may come back when that has grown.
     """
     db = open_database(spark, source)
     if out_dir is None:
         return db, ScratchFolder(spark)
     out = Folder(spark, out_dir)
-    run = job.__name__ if incremental else f"{job.__name__}-{db.version()}"
     owners = (out / "_run").names()
+    if incremental and [owner.partition("-")[0] for owner in owners] == [job.__name__]:
+        return db, out
+    version = db.version()
+    run = f"{job.__name__}-{version or uuid4().hex}"
     if owners != [run] and (owners or out.names()):
-        raise FileExistsError(f"{out.path} is neither new nor the output of {job.__name__} on this same input")
+        advice = "" if version else "; to resume on DataFrames or a catalog, name their contents with with_run_id"
+        raise FileExistsError(f"{out.path} is neither new nor the output of {job.__name__} on this same input{advice}")
     (out / "_run" / run).create()
     return db, out

@@ -116,6 +116,9 @@ FRAUDS = Table(
     {"fraud_id": ID, "fraud_user": TEXT, "date_action": TIME, "action_text": TEXT},
     key="fraud_id",
 )
+FRAUDS_ARCHIVE = Table("frauds_archive", FRAUDS.columns, key=FRAUDS.key)
+# The commands that have been applied. Like the audit table, it is empty until a job writes it.
+OUTCOMES = Table("outcomes", {"seq": ID, "order_id": ID, "op": TEXT, "outcome": TEXT})
 
 # The two feeds hold writes that have not been applied yet. Both are delivered at least once.
 CHANGES = Table(
@@ -148,7 +151,8 @@ STAGED_ROWS = Table(
 
 STORED_TABLES = (POSITIONS, EMPLOYEES, TIME_SHEET, MENUS, MEALS, PLACEMENTS, DISCOUNTS, ORDERS, LINES, BILLS)
 KEYED_TABLES = tuple(table for table in STORED_TABLES if table.key)
-TABLES = {table.name: table for table in (*STORED_TABLES, FRAUDS, CHANGES, STAGED_ROWS)}
+INPUT_TABLES = (*STORED_TABLES, FRAUDS_ARCHIVE, CHANGES, STAGED_ROWS)
+TABLES = {table.name: table for table in (*INPUT_TABLES, FRAUDS, OUTCOMES)}
 FOREIGN_KEYS = tuple(
     ForeignKey(child, column, TABLES[parent], column in child.cascading)
     for child in STORED_TABLES
