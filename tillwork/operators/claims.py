@@ -1,68 +1,24 @@
 """First come, first served, for claimants that get all they ask for or nothing.
 
 A claimant wins unless an earlier *winner* claims one of the same things, so a refusal can let a later
-claimant through, and so on down a chain. Claims are cut into consecutive ranges of claimants that
-tasks walk side by side. A task decides what no earlier range can affect and leaves the rest for the
-next pass. The claims of one claimant may span tasks: their findings are added up afterwards.
+claimant through, and so on down a chain. The claims of one claimant may span many tasks.
 """
 
-from itertools import groupby, islice
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwork.operators.joins import lookup, union_all
-from tillwork.operators.tasks import Batches, map_batches
+from tillwork.operators.sequences import settle
 from tillwork.sources.scratch import materialize
 
-_ROWS_PER_BATCH = 10_000
-
-
-def granted_claims(claims: DataFrame) -> DataFrame:
-    """The claims of the winners, out of distinct rows of ``claimant`` (a bigint, lowest first) and ``claim`` (text)."""
-    pending = materialize(claims.select("claimant", "claim"))
-    granted = [pending.limit(0)]
-    while not pending.isEmpty():
-        won = materialize(lookup(pending, _sure_winners(pending), "claimant", "left_semi"))
-        granted.append(won)
-        decided = lookup(pending, won.select("claim"), "claim", "left_semi").select("claimant").distinct()
-        pending = materialize(lookup(pending, decided, "claimant", "left_anti"))
-    return union_all(granted)
+_FREE, _TAKEN = range(2)
 
 
-def _sure_winners(pending: DataFrame) -> DataFrame:
-    sizes = pending.groupBy("claimant").agg(F.count("*").alias("wanted"))
-    firsts = pending.groupBy("claim").agg(F.min("claimant").alias("first"))
-    ranges = (
-        lookup(lookup(pending, firsts, "claim"), sizes, "claimant")
-        .repartitionByRange("claimant", "claim")
-        .sortWithinPartitions("claimant")
+def as_needs(claims: DataFrame) -> DataFrame:
+    """Each claim as a need to find its thing free, which then leaves it taken."""
+    return claims.selectExpr(
+        "claimant AS step", "claim AS thing", f"{_FREE} AS initial", f"{1 << _FREE} AS accepts", f"{_TAKEN} AS leaves"
     )
-    return (
-        map_batches(ranges, _count_free_claims, "claimant bigint, wanted bigint, free bigint")
-        .groupBy("claimant", "wanted")
-        .agg(F.sum("free").alias("free"))
-        .where(F.col("free") == F.col("wanted"))
-        .select("claimant")
-    )
-
-
-def _count_free_claims(batches: Batches) -> Batches:
-    """Count, for each claimant in one range, the claims that are certainly free when its turn comes."""
-    status: dict[str, str] = {}
 
-    def take_turn(claimant: int, wanted: int, rows: list[dict]) -> dict:
-        found = [status.get(row["claim"], "free" if row["first"] == claimant else "doubtful") for row in rows]
-        if "taken" in found:
-            left = found
-        else:
-            left = ["taken" if found.count("free") == wanted else "doubtful"] * len(rows)
-        status.update(zip((row["claim"] for row in rows), left))
-        return {"claimant": claimant, "wanted": wanted, "free": found.count("free")}
 
-    rows = (row for batch in batches for row in batch.to_pylist())
-    turns = (take_turn(*key, list(group)) for key, group in groupby(rows, itemgetter("claimant", "wanted")))
-    while chunk := list(islice(turns, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk)
+def granted_claims(claims: DataFrame) -> DataFrame:
+    """The claims of the winners, out of distinct rows of ``claimant`` (a bigint, lowest first) and ``claim`` (text)."""
+    return settle(materialize(as_needs(claims))).succeeded.selectExpr("step AS claimant", "thing AS claim")

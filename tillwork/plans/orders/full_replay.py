@@ -8,7 +8,7 @@ judges edits and bill requests exactly as if no id had ever changed.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import flag_known, lookup, union_all
+from tillwork.operators.joins import flag_known, isolated_lookup, lookup, union_all
 from tillwork.operators.mutations import append_rows, change_keys, delete_keys
 from tillwork.operators.ordering import OrderedScan, highest, highest_key
 from tillwork.plans.orders.admission import numbered_new_orders
@@ -31,7 +31,7 @@ from tillwork.plans.orders.succession import (
     MOVABLE,
     VACANT,
     final_ids,
-    id_changes,
+    newly_held_ids,
     renumbering_steps,
     settle_steps,
 )
@@ -46,7 +46,8 @@ def replay_all_commands(spark: SparkSession, source: Source, out_dir: Location |
 
     Each command sees the effect of all earlier ones: a new order can be edited and billed, a freed id
     can be taken again, and an insert fails if a renumbering took its id first. Stored lines and bills
-    that belong to no stored order are left as they are and count for none.
+    that belong to no stored order count for none. If an order ends under their id, they are set aside in
+    ``dangling_lines`` and ``dangling_bills``.
 
     Writes ``guest_orders``, ``orders_details``, ``bills``, ``frauds`` and ``outcomes``. Returns the final
     orders with the id each began under, its lines, its bills and the audited attempts on it.
@@ -75,12 +76,15 @@ def replay_all_commands(spark: SparkSession, source: Source, out_dir: Location |
         "order_id", F.when(F.col("op") == "rekey", F.col("new_order_id")).otherwise(F.col("named_id"))
     )
 
+    taken_over = newly_held_ids(db, out.table("guest_orders").write(_relocate(orders, moves, deleted)))
+    lines, bills = (delete_keys(rows, taken_over, "order_id") for rows in (db.lines, db.bills))
     out.write_tables(
         {
             "frauds": lambda: frauds_after(db, attempts),
-            "guest_orders": _relocate(orders, moves, deleted),
-            "orders_details": _relocate(db.lines, moves.where(is_stored), deleted.where(is_stored)),
-            "bills": append_rows(db.bills, change_keys(new_bills, moves, "order_id")),
+            "orders_details": _relocate(lines, moves.where(is_stored), deleted.where(is_stored)),
+            "bills": append_rows(bills, change_keys(new_bills, moves, "order_id")),
+            "dangling_lines": lookup(db.lines, taken_over, "order_id", "left_semi"),
+            "dangling_bills": lookup(db.bills, taken_over, "order_id", "left_semi"),
             "outcomes": _outcomes(inserts, reached, succeeded),
         }
     )
@@ -99,7 +103,7 @@ def _settle_ids(db: Database, commands: DataFrame, inserts: DataFrame) -> tuple[
 
     freezes = (op == "update") & F.col("valid") & db.rules.is_billed()
     in_place = (
-        with_validity(db, lookup(commands, contested, "order_id", "left_semi"))
+        with_validity(db, isolated_lookup(commands, contested, "order_id", "left_semi"))
         .where(op.isin("bill", "delete") | freezes)
         .select(
             "seq",
@@ -114,7 +118,7 @@ def _settle_ids(db: Database, commands: DataFrame, inserts: DataFrame) -> tuple[
         F.lit(FROZEN).alias("needs_below"),
         F.when(db.rules.is_billed(), FROZEN).otherwise(MOVABLE).alias("arrives"),
     )
-    succeeded = settle_steps(db, union_all([renumbering_steps(db), in_place, arrivals]))
+    succeeded = materialize(settle_steps(db, union_all([renumbering_steps(db), in_place, arrivals])))
 
     turned_away = arrivals.join(succeeded, "seq", "left_anti").select("seq")
     outcome = F.when(F.col("turned_away"), "taken").otherwise(F.col("outcome"))
@@ -124,9 +128,10 @@ def _settle_ids(db: Database, commands: DataFrame, inserts: DataFrame) -> tuple[
 
 def _readdress(db: Database, commands: DataFrame, succeeded: DataFrame, born: DataFrame) -> DataFrame:
     """Keep each command's id as ``named_id``, and set ``order_id`` to the order that held it then, if any."""
+    ends = F.expr("stack(2, from_id, NULL, to_id, holder)").alias("named_id", "holder")
     tenures = union_all(
         [
-            id_changes(succeeded.where(F.col("leaves") == VACANT)).selectExpr("id AS named_id", "seq", "holder"),
+            succeeded.where(F.col("leaves") == VACANT).select("seq", ends).dropna(subset=["named_id"]),
             born.selectExpr("order_id AS named_id", "seq", "order_id AS holder"),
         ]
     ).select("named_id", "seq", F.struct("seq", "holder").alias("tenure"))
@@ -148,7 +153,7 @@ def _relocate(rows: DataFrame, moves: DataFrame, deleted: DataFrame) -> DataFram
     """``rows`` under their order's final id, without those of deleted orders."""
     fates = moves.join(deleted.withColumn("gone", F.lit(True)), "order_id", "full")
     return (
-        lookup(rows, fates, "order_id", "left")
+        isolated_lookup(rows, fates, "order_id", "left")
         .where(F.col("gone").isNull())
         .withColumn("order_id", F.coalesce("final_id", "order_id"))
         .select(*rows.columns)

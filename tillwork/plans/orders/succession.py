@@ -1,21 +1,14 @@
-"""Which order holds which id while commands free and take ids one after another.
+"""Which order holds which id while commands free and take ids one after another."""
 
-Whether a renumbering succeeds depends on every earlier one that touched either of its ids, and no
-aggregate can state that. So the log is cut into consecutive ranges that tasks replay side by side,
-each from the same known state. A task settles a step unless an earlier range may have changed one of
-its ids, and leaves it for the next pass otherwise. The first range always settles whole, and passes
-are needed only as often as a chain of dependent steps crosses from one range into another.
-"""
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import lookup, union_all
-from tillwork.operators.mutations import change_keys, update_by_key
-from tillwork.operators.tasks import Batches, map_batches
+from tillwork.operators.chains import follow_chains
+from tillwork.operators.joins import isolated_lookup
+from tillwork.operators.mutations import change_keys, delete_keys
+from tillwork.operators.sequences import settle
 from tillwork.plans.orders.commands import with_has_bill
-from tillwork.plans.orders.pricing import line_counts
+from tillwork.plans.orders.pricing import line_counts, lines_of
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
@@ -32,31 +25,22 @@ def settle_steps(db: Database, steps: DataFrame) -> DataFrame:
     id in state ``leaves``. It also needs ``to_id`` to be vacant, and puts the order there in state
     ``arrives``. A new order has no ``from_id``, and a step that moves nothing has no ``to_id``.
     """
-    pending = materialize(steps.select("seq", "from_id", "needs_below", "leaves", "to_id", "arrives"))
+    steps = materialize(steps.select("seq", "from_id", "needs_below", "leaves", "to_id", "arrives"))
+    met = settle(materialize(needs_of(db, steps))).succeeded
+    # An order was put at an id by the last step that succeeded there, or else it began under that id.
+    origin = F.max_by(F.struct(F.when(F.col("departs"), F.col("provider")), "thing"), "departs")
+    links = met.groupBy("step").agg(origin.alias("origin")).select("step", "origin.*").toDF("node", "parent", "value")
+    return steps.join(follow_chains(links, lambda own, above: above).toDF("seq", "holder"), "seq")
+
+
+def needs_of(db: Database, steps: DataFrame) -> DataFrame:
+    """What each step needs of the id that it ``departs`` from and of the one that it goes to."""
+    origin, target = "true, from_id, shiftleft(1, needs_below) - 1, leaves", f"false, to_id, {1 << VACANT}, arrives"
+    ends = F.expr(f"stack(2, {origin}, {target})")
+    needs = steps.select(F.col("seq").alias("step"), ends.alias("departs", "thing", "accepts", "leaves"))
     state = F.when(F.col("has_bill"), BILLED).when(db.rules.is_billed(), FROZEN).otherwise(MOVABLE)
-    ids = with_has_bill(db, db.orders).select(
-        F.col("order_id").alias("id"), F.col("order_id").alias("holder"), state.alias("state")
-    )
-    succeeded = []
-    while True:
-        ids = materialize(_ids_in_play(pending, ids))
-        replayed = materialize(_replay_ranges(pending, ids))
-        succeeded.append(replayed.where("succeeds").drop("succeeds"))
-        pending = replayed.where(F.col("succeeds").isNull()).drop("succeeds", "holder")
-        if pending.isEmpty():
-            return union_all(succeeded)
-        changes = id_changes(succeeded[-1]).withColumns({"sets_holder": F.lit(True), "sets_state": F.lit(True)})
-        ids = update_by_key(ids.drop("first_change"), changes, "id", ["holder", "state"])
-
-
-def id_changes(succeeded: DataFrame) -> DataFrame:
-    """What each successful step left behind at each of its ids: ``id``, ``seq``, ``state`` and ``holder``."""
-    ends = F.expr("stack(2, from_id, leaves, to_id, arrives)").alias("id", "state")
-    return (
-        succeeded.select("seq", "holder", ends)
-        .where(F.col("id").isNotNull())
-        .withColumn("holder", F.when(F.col("state") != VACANT, F.col("holder")))
-    )
+    stored = with_has_bill(db, db.orders).select(F.col("order_id").alias("thing"), state.alias("initial"))
+    return isolated_lookup(needs.dropna(subset=["thing"]), stored, "thing", "left").fillna(VACANT, ["initial"])
 
 
 def renumbering_steps(db: Database) -> DataFrame:
@@ -78,18 +62,26 @@ def final_ids(succeeded: DataFrame) -> DataFrame:
     )
 
 
+def newly_held_ids(db: Database, final_orders: DataFrame) -> DataFrame:
+    """The ids of ``final_orders`` that no stored order has. What dangles under one is not its new holder's."""
+    return materialize(final_orders.select("order_id").join(db.orders, "order_id", "left_anti"))
+
+
 def rekey_orders_in_sequence(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Follow orders and their lines through successive renumberings, each of which frees or takes an id.
 
-    Writes ``guest_orders`` and ``orders_details`` under the final ids. Returns the orders that moved.
+    Writes ``guest_orders`` and ``orders_details`` under the final ids. Lines that dangled under an id to
+    which an order has moved go to ``dangling_lines`` instead. Returns the orders that moved.
     """
     db, out = open_run(rekey_orders_in_sequence, spark, source, out_dir)
     moved = materialize(final_ids(settle_steps(db, renumbering_steps(db))))
     mapping = moved.select("order_id", "final_id")
+    taken_over = newly_held_ids(db, moved.selectExpr("final_id AS order_id"))
     out.write_tables(
         {
             "guest_orders": change_keys(db.orders, mapping, "order_id"),
-            "orders_details": change_keys(db.lines, mapping, "order_id"),
+            "orders_details": change_keys(delete_keys(db.lines, taken_over, "order_id"), mapping, "order_id"),
+            "dangling_lines": lines_of(db, taken_over),
         }
     )
     return (
@@ -97,64 +89,3 @@ def rekey_orders_in_sequence(spark: SparkSession, source: Source, out_dir: Locat
         .fillna(0, ["line_count"])
         .withColumnRenamed("order_id", "original_id")
     )
-
-
-def _ids_in_play(pending: DataFrame, ids: DataFrame) -> DataFrame:
-    """The state of each id that a pending step names, and the first such step that could change it."""
-    needs = F.expr(f"stack(2, from_id, needs_below, to_id, {VACANT})").alias("id", "need")
-    seq, need, state = F.col("seq"), F.col("need"), F.col("state")
-    first_change = (
-        F.when(state == VACANT, F.col("takes_vacant"))
-        .when(state == MOVABLE, F.col("takes_movable"))
-        .when(state == FROZEN, F.col("takes_frozen"))
-    )
-    return (
-        pending.select("seq", needs)
-        .where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(
-            F.min(F.when(need == VACANT, seq)).alias("takes_vacant"),
-            F.min(F.when(need != VACANT, seq)).alias("takes_movable"),
-            F.min(F.when(need == BILLED, seq)).alias("takes_frozen"),
-        )
-        .join(ids, "id", "left")
-        .fillna(VACANT, ["state"])
-        .select("id", "holder", "state", first_change.alias("first_change"))
-    )
-
-
-def _replay_ranges(pending: DataFrame, ids: DataFrame) -> DataFrame:
-    """Add ``holder`` and ``succeeds``, which is null for a step that has to wait for an earlier range."""
-    informed = pending
-    for end in ("from", "to"):
-        known = ids.select(F.col("id").alias(f"{end}_id"), F.struct("holder", "state", "first_change").alias(end))
-        informed = lookup(informed, known, f"{end}_id", "left")
-    ranges = informed.repartitionByRange("seq").sortWithinPartitions("seq")
-    return map_batches(ranges, _replay_range, f"{pending.schema.toDDL()}, holder bigint, succeeds boolean")
-
-
-def _replay_range(batches: Batches) -> Batches:
-    """Replay one range of steps. ``seen`` maps an id to its holder and state, or to None while in doubt."""
-    seen: dict[int, tuple[int | None, int] | None] = {}
-
-    def current(step: dict, end: str) -> tuple[int | None, int] | None:
-        known = step[end]
-        untouched = known["first_change"] is None or known["first_change"] >= step["seq"]
-        return seen.setdefault(step[f"{end}_id"], (known["holder"], known["state"]) if untouched else None)
-
-    def run(step: dict) -> tuple[int | None, bool | None]:
-        origin = (step["to_id"], MOVABLE) if step["from_id"] is None else current(step, "from")
-        target = (None, VACANT) if step["to_id"] is None else current(step, "to")
-        if (origin and origin[1] >= step["needs_below"]) or (target and target[1] != VACANT):
-            return None, False
-        if origin is None or target is None:
-            seen[step["from_id"]] = seen[step["to_id"]] = None
-            return None, None
-        seen[step["from_id"]] = (origin[0], step["leaves"])
-        seen[step["to_id"]] = (origin[0], step["arrives"])
-        return origin[0], True
-
-    for batch in batches:
-        holders, verdicts = zip(*map(run, batch.to_pylist()))
-        steps = batch.drop_columns(["from", "to"]).append_column("holder", pa.array(holders, pa.int64()))
-        yield steps.append_column("succeeds", pa.array(verdicts, pa.bool_()))
