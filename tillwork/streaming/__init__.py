@@ -1,6 +1,9 @@
 """The order rules and running totals as Structured Streaming jobs.
 
-Each ``start_*`` function runs a job on any streaming DataFrame, keeping its checkpoint and tables in
-an output folder, and resumes from there after a stop. Each ``stream_*`` function runs that job over
-the files that are new in ``inbox``, or else over the stored table, and returns what has been written.
+Each ``live_*`` function gives a ``LiveJob``, which can be started on any streaming DataFrame. It keeps its
+checkpoint and tables in an output folder, and resumes from there after a stop. Each ``stream_*`` function
+runs that job over the stored table, once, and then over the files that are new in ``inbox``, and returns
+what has been written.
+
+What a job remembers lies in its tables and not in a state store, so a row may come any time late.
 """

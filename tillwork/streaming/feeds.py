@@ -1,65 +1,48 @@
 """Streams of arriving files, and stored tables played back as such streams."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwork.operators.ordering import range_ends
-from tillwork.operators.tasks import Batches, map_batches
-from tillwork.session import settings_in_force
-from tillwork.sources.database import Database
 from tillwork.sources.folders import Folder, Location
 from tillwork.sources.schema import Table
+from tillwork.streaming.sinks import LiveJob
 
-Starter = Callable[[DataFrame], StreamingQuery]
-
-_BACKFILL_PIECES = 3
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_MIN_ROWS_PER_PARTITION = 20_000
+HISTORY_PIECES_SETTING = "spark.tillwork.historyPieces"
+BATCH_BYTES_SETTING = "spark.tillwork.maxBytesPerTrigger"
 
 
 def read_feed(inbox: Folder, table: Table, **options: str | int) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``inbox``, as a stream under the schema of ``table``."""
-    return inbox.spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, **options).parquet(inbox.path)
+    """The Parquet files that arrive anywhere under ``inbox``, however old, as a stream of rows of ``table``."""
+    reader = inbox.spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.options(**options).parquet(inbox.path)
 
 
-def with_fewer_copies(changes: DataFrame) -> DataFrame:
-    """Drop the copies of a command that lie close together, with no shuffle and no state.
+def catch_up(job: LiveJob, history: DataFrame, order: Column, inbox: Location | None) -> None:
+    """Run ``job`` over the stored ``history``, unless it has had that, then over what is new in ``inbox``, and stop.
 
-    Streaming deduplication has no map-side step, so a flood of one command would otherwise reach a single task.
-    """
-    return map_batches(changes, _first_of_each_seq, changes.schema.toDDL())
-
-
-def without_copies(changes: DataFrame) -> DataFrame:
-    """Each command once. A copy may come any time later, so every ``seq`` stays in the state store."""
-    return with_fewer_copies(changes).dropDuplicates(["seq"])
-
-
-def catch_up(start: Starter, db: Database, table: Table, order: Column, out: Folder, inbox: Location | None) -> None:
-    """Run the job that ``start`` begins over the files that are new in ``inbox``, and stop it.
-
-    With no inbox it backfills from the stored ``table`` instead, one micro-batch per range of the integer
-    ``order``. The pieces wait in the output folder until they are delivered, so that resumes too.
+    The history comes as one micro-batch per range of the integer ``order``. Two settings say how many
+    ranges there are, and how many bytes of the inbox make a batch.
     """
+    settings = job.out.spark.conf
+    if job.sources() in ([], ["history"]):
+        # The pieces wait in the output folder until they are delivered, so this resumes after a stop too.
+        waiting, delivered = job.out / "waiting", (job.out / "delivered").create()
+        pieces = int(settings.get(HISTORY_PIECES_SETTING, "3"))
+        waiting.publish(lambda path: _cut(job.select(history), order, pieces).write.partitionBy("piece").parquet(path))
+        query = job.start(read_feed(delivered, job.table), "history")
+        _process(query, [(waiting / name, delivered / name) for name in waiting.names()])
     if inbox is not None:
-        _process(start(read_feed(Folder(db.spark, inbox), table)), deliveries=[])
-        return
-    rows, waiting, delivered = db[table], out / "waiting", (out / "delivered").create()
-    waiting.publish(lambda path: _cut(rows, order).write.partitionBy("piece").parquet(path))
-    # A stream keeps the partitions that it first starts with, and each costs a state store, however empty.
-    partitions = min(int(db.spark.conf.get(_PARTITIONS)), 1 + rows.count() // _MIN_ROWS_PER_PARTITION)
-    with settings_in_force(db.spark, {_PARTITIONS: str(partitions)}):
-        query = start(read_feed(delivered, table))
-    _process(query, [(waiting / name, delivered / name) for name in waiting.names()])
+        batch_bytes = settings.get(BATCH_BYTES_SETTING, str(16 << 30))
+        _process(job.start(read_feed(Folder(job.out.spark, inbox), job.table, maxBytesPerTrigger=batch_bytes)), [])
 
 
-def _cut(rows: DataFrame, order: Column) -> DataFrame:
-    piece = sum(((order > end).cast("int") for end in range_ends(rows, order, _BACKFILL_PIECES)), F.lit(0))
-    return rows.withColumn("piece", piece)
+def _cut(rows: DataFrame, order: Column, pieces: int) -> DataFrame:
+    ends = F.lit(range_ends(rows, order, pieces)).cast("array<bigint>")
+    return rows.withColumn("piece", F.lpad(F.size(F.filter(ends, lambda end: order > end)).cast("string"), 6, "0"))
 
 
 def _process(query: StreamingQuery, deliveries: Sequence[tuple[Folder, Folder]]) -> None:
@@ -70,8 +53,3 @@ def _process(query: StreamingQuery, deliveries: Sequence[tuple[Folder, Folder]])
             query.processAllAvailable()
     finally:
         query.stop()
-
-
-def _first_of_each_seq(batches: Batches) -> Batches:
-    for batch in batches:
-        yield batch.take(np.unique(batch["seq"].to_numpy(), return_index=True)[1])

@@ -1,54 +1,61 @@
 """Watching the command feed for abuse, and keeping a clean copy of it."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tillwork.functions.times import HOUR, day_of, event_time, seconds_between, to_micros, whole
-from tillwork.operators.joins import union_all
+from tillwork.functions.times import HOUR, SECOND, day_of, to_micros, whole
+from tillwork.operators.joins import isolated_lookup, union_all
+from tillwork.operators.pruning import near_values_of
 from tillwork.plans.fraud.attempts import attempts_among
+from tillwork.sources.batch_tables import AppendTable, KeyedTable
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location, run_together
 from tillwork.sources.runs import open_run
 from tillwork.sources.schema import CHANGES
-from tillwork.streaming.feeds import catch_up, with_fewer_copies, without_copies
-from tillwork.streaming.sinks import AppendTable, UpsertTable, start_batches
+from tillwork.sources.scratch import materialize
+from tillwork.streaming.feeds import catch_up
+from tillwork.streaming.orders import LATE_COMMANDS
+from tillwork.streaming.sinks import LiveJob, command_job
 
-ATTEMPT_WINDOWS = UpsertTable(
+ATTEMPT_WINDOWS = KeyedTable(
     "attempt_windows",
     "actor string, window_start timestamp_ntz, attempt_count bigint, first_ts timestamp_ntz, last_ts timestamp_ntz",
-    key=["actor", "window_start"],
+    key=["window_start", "actor"],
 )
 EDITS_AFTER_BILL = AppendTable(
     "edits_after_bill",
     "bill_seq bigint, update_seq bigint, order_id bigint, actor string, same_actor boolean, seconds_after bigint",
 )
+RECENT_COMMANDS = KeyedTable(
+    "recent_commands",
+    "hour bigint, seq bigint, at bigint, order_id bigint, op string, actor string",
+    key=["hour", "seq"],
+)
 LANDED = AppendTable("landed_changes", f"{CHANGES.ddl}, change_day date", partition_by=["change_day"])
 QUARANTINED = AppendTable("quarantined_changes", f"{CHANGES.ddl}, change_day date, reason string")
 
+_HORIZON = AppendTable("horizon", "horizon bigint")
 _KNOWN_OPS = ("insert", "update", "bill", "delete", "rekey")
-_SALTS = 64
+_PAIRS_PER_SALT = 100_000
 
 
-def start_fraud_alerts(db: Database, out: Folder, changes: DataFrame) -> StreamingQuery:
+def live_fraud_alerts(db: Database, out: Folder) -> LiveJob:
     """Count each account's edits of billed orders in half-hour windows that start every ten minutes.
 
     Writes ``attempt_windows``, from which ``fraud_alerts`` reads. A late attempt still joins its windows.
     """
 
-    def count(edits: DataFrame, batch_id: int) -> None:
+    def count(edits: DataFrame, batch: int) -> None:
         attempts = (
-            attempts_among(db, edits)
+            attempts_among(db.replace(guest_orders=db.orders.where(near_values_of(edits, "order_id"))), edits)
             .withColumn("window_start", F.window("ts", "30 minutes", "10 minutes")["start"])
             .selectExpr("actor", "window_start", "1 AS attempt_count", "ts AS first_ts", "ts AS last_ts")
         )
-        ATTEMPT_WINDOWS.accumulate(out, attempts, batch_id, attempt_count=F.sum, first_ts=F.min, last_ts=F.max)
+        ATTEMPT_WINDOWS.accumulate(out, attempts, batch, attempt_count=F.sum, first_ts=F.min, last_ts=F.max)
 
-    edits = changes.where(F.col("op") == "update").select("seq", "ts", "actor", "op", "order_id")
-    return start_batches(without_copies(edits), out, count)
+    return command_job(out, count, "update", columns=("seq", "ts", "actor", "op", "order_id"))
 
 
 def fraud_alerts(out: Folder, min_attempts: int = 3) -> DataFrame:
@@ -56,65 +63,91 @@ def fraud_alerts(out: Folder, min_attempts: int = 3) -> DataFrame:
     return ATTEMPT_WINDOWS.read(out).where(F.col("attempt_count") >= min_attempts)
 
 
-def busiest_orders(changes: DataFrame) -> DataFrame:
-    """The orders that drew over 1,000 commands, and over a 500th of all, in one clock hour: fewer than 500."""
-    threshold = F.greatest(changes.groupBy().count().scalar() / 500, F.lit(1000))
-    hourly = changes.dropna(subset=["order_id"]).groupBy("order_id", whole(to_micros("ts"), HOUR)).count()
-    return hourly.where(F.col("count") > threshold).select("order_id").distinct()
+def live_edits_after_bill(out: Folder, lateness_days: int = 60) -> LiveJob:
+    """Pair bill requests with the edits of the same order in the hour after. Writes ``edits_after_bill``.
 
+    A command is paired if it lags the newest of the earlier batches by no more than ``lateness_days``.
+    An older one goes to ``late_commands``, since its partners may have been forgotten.
+    """
 
-def start_edits_after_bill(
-    out: Folder, changes: DataFrame, lateness: str = "1 day", busy_orders: Sequence[int] = ()
-) -> StreamingQuery:
-    """Pair bill requests with the edits of the same order in the hour after. Writes ``edits_after_bill``.
+    def pair(commands: DataFrame, batch: int) -> None:
+        at = F.col("at")
+        timed = commands.dropna(subset=["order_id"]).withColumn("at", to_micros("ts"))
+        timed = timed.withColumn("hour", whole(at, HOUR))
+        earlier = _HORIZON.read_batches(out, [batch - 1] if batch else [])
+        horizon = F.lit(earlier.first().horizon if batch else None)
+        is_late = (at < horizon).eqNullSafe(True)
+        fresh = RECENT_COMMANDS.upsert(out, timed.where(~is_late), batch, keep=~(at + HOUR < horizon).eqNullSafe(True))
+
+        hours = fresh.select(F.explode(F.expr("sequence(hour - 1, hour + 1)")).alias("hour"))
+        recent = RECENT_COMMANDS.read(out, batch).where(near_values_of(hours, "hour"))
+        in_reach = materialize(union_all([fresh.withColumn("is_new", F.lit(True)), recent]).fillna(False, ["is_new"]))
+        moved = earlier.union(timed.select(at - lateness_days * 24 * HOUR)).agg(F.max("horizon").alias("horizon"))
+        run_together(
+            out.spark,
+            partial(EDITS_AFTER_BILL.append, out, new_pairs(in_reach), batch),
+            partial(LATE_COMMANDS.append, out, timed.where(is_late), batch),
+            partial(_HORIZON.append, out, moved, batch),
+        )
+
+    return command_job(out, pair, "bill", "update")
 
-    Commands may lag the newest by ``lateness``. Those too old to pair with such a one are forgotten.
-    The join is keyed by order and clock hour. The edits of ``busy_orders`` are salted as well, and their
-    requests kept under every salt, so that list must stay the same for the life of a checkpoint.
+
+def new_pairs(commands: DataFrame, pairs_per_salt: int = _PAIRS_PER_SALT) -> DataFrame:
+    """Each request with the edits of its order in the following hour, where one of the two ``is_new``.
+
+    They meet by order and by the edit's clock hour. Each such cell gets as many salts as its work calls
+    for, counted in this very batch, so an order is spread over tasks from the moment that it gets busy.
     """
-    relevant = changes.where(F.col("op").isin("bill", "update") & F.col("order_id").isNotNull())
-    commands = (
-        with_fewer_copies(relevant.select("seq", "ts", "actor", "op", "order_id"))
-        .withColumn("at", event_time("ts"))
-        .withWatermark("at", lateness)
+    cell = ["order_id", "hour", "is_new"]
+    edits = commands.where("op = 'update'")
+    requests = (
+        commands.where("op = 'bill'")
+        .withColumn("hour", F.explode(F.expr("array(hour, hour + 1)")))
+        .withColumn("is_new", F.explode(F.expr("if(is_new, array(true, false), array(true))")))
     )
-    requests, edits = (commands.where(F.col("op") == op).dropDuplicates(["seq", "at"]) for op in ("bill", "update"))
-    salts = F.when(F.col("order_id").isin(list(busy_orders)), _SALTS).otherwise(1)
-    first_cell = whole(to_micros("ts"), HOUR) * salts
-    requests = requests.withColumn("cell", F.explode(F.sequence(first_cell, first_cell + 2 * salts - 1)))
-    pairs = edits.withColumn("cell", first_cell + F.pmod(F.hash("seq"), salts)).join(
-        requests.toDF(*(f"bill_{name}" for name in requests.columns)),
-        F.expr("order_id = bill_order_id AND cell = bill_cell AND at > bill_at AND at <= bill_at + INTERVAL 1 HOUR"),
+    edit_count, request_count = (F.count_if(F.col("op") == op) for op in ("update", "bill"))
+    needed = F.least(edit_count, F.ceil(edit_count / pairs_per_salt * request_count))
+    salts = edits.unionByName(requests).groupBy(*cell).agg(needed.alias("salts")).where("salts > 0")
+    edits = isolated_lookup(edits, salts, cell).withColumn("salt", F.pmod(F.xxhash64("seq"), "salts"))
+    requests = isolated_lookup(requests, salts, cell).selectExpr(
+        *cell, "explode(sequence(0, salts - 1)) AS salt", "seq AS bill_seq", "at AS bill_at", "actor AS bill_actor"
     )
-    found = pairs.select(
-        "bill_seq",
-        F.col("seq").alias("update_seq"),
-        "order_id",
-        "actor",
-        (F.col("actor") == F.col("bill_actor")).alias("same_actor"),
-        seconds_between("bill_ts", "ts").alias("seconds_after"),
+    gap = F.col("at") - F.col("bill_at")
+    # Naming a number of partitions keeps them apart: their input is small, but the pairs are many.
+    spread = edits.repartition(commands.sparkSession.sparkContext.defaultParallelism, *cell, "salt")
+    return (
+        spread.join(requests, [*cell, "salt"])
+        .where(gap.between(1, HOUR))
+        .select(
+            "bill_seq",
+            F.col("seq").alias("update_seq"),
+            "order_id",
+            "actor",
+            (F.col("actor") == F.col("bill_actor")).alias("same_actor"),
+            whole(gap, SECOND).alias("seconds_after"),
+        )
     )
-    return start_batches(found, out, partial(EDITS_AFTER_BILL.append, out))
 
 
-def start_landing(out: Folder, changes: DataFrame) -> StreamingQuery:
+def live_landing(out: Folder) -> LiveJob:
     """Store each command once: by day in ``landed_changes``, or with a reason in ``quarantined_changes``."""
     reason = F.when(~F.col("op").isin(*_KNOWN_OPS), "unknown_op").when(
         (F.col("op") != "insert") & F.col("order_id").isNull(), "no_order_id"
     )
 
-    def land(arrived: DataFrame, batch_id: int) -> None:
+    def land(arrived: DataFrame, batch: int) -> None:
         marked = arrived.withColumns({"change_day": day_of("ts"), "reason": reason})
         # Ranges make one file of a quiet day and spread a busy one over many writers.
         writers = out.spark.sparkContext.defaultParallelism
         usable = marked.where(F.col("reason").isNull()).repartitionByRange(writers, "change_day", "seq")
         run_together(
             out.spark,
-            partial(LANDED.append, out, usable, batch_id),
-            partial(QUARANTINED.append, out, marked.where(F.col("reason").isNotNull()), batch_id),
+            partial(LANDED.append, out, usable, batch),
+            partial(QUARANTINED.append, out, marked.where(F.col("reason").isNotNull()), batch),
         )
 
-    return start_batches(without_copies(changes), out, land)
+    return command_job(out, land)
 
 
 def stream_fraud_alerts(
@@ -122,19 +155,23 @@ def stream_fraud_alerts(
 ) -> DataFrame:
     """Run the command feed through the live alerts. Returns each half hour with three attempts by one account."""
     db, out = open_run(stream_fraud_alerts, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(partial(start_fraud_alerts, db, out), db, CHANGES, F.col("seq"), out, inbox)
+    catch_up(live_fraud_alerts(db, out), db.changes, F.col("seq"), inbox)
     return fraud_alerts(out)
 
 
 def stream_edits_after_bill(
-    spark: SparkSession, source: Source, out_dir: Location | None = None, inbox: Location | None = None
+    spark: SparkSession,
+    source: Source,
+    out_dir: Location | None = None,
+    inbox: Location | None = None,
+    lateness_days: int = 60,
 ) -> DataFrame:
-    """Run the command feed through the live pairing. Returns each bill request with the next hour's edits."""
+    """Run the command feed through the live pairing. Returns each bill request with the next hour's edits.
+
+    Commands that come more than ``lateness_days`` behind the newest are kept in ``late_commands``.
+    """
     db, out = open_run(stream_edits_after_bill, spark, source, out_dir, incremental=inbox is not None)
-    # The list is written by the first run, so that later ones salt the same orders.
-    busy = out.table("busy_orders").write(busiest_orders(db.changes))
-    start = partial(start_edits_after_bill, out, busy_orders=[row.order_id for row in busy.collect()])
-    catch_up(start, db, CHANGES, to_micros("ts"), out, inbox)
+    catch_up(live_edits_after_bill(out, lateness_days), db.changes, to_micros("ts"), inbox)
     return EDITS_AFTER_BILL.read(out)
 
 
@@ -143,7 +180,7 @@ def stream_land_changes(
 ) -> DataFrame:
     """Land the command feed as a table without copies. Returns what was written, counted by day and kind."""
     db, out = open_run(stream_land_changes, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(partial(start_landing, out), db, CHANGES, F.col("seq"), out, inbox)
+    catch_up(live_landing(out), db.changes, F.col("seq"), inbox)
     return (
         union_all([LANDED.read(out), QUARANTINED.read(out)])
         .groupBy("change_day", "op")

@@ -1,110 +1,130 @@
-"""The order rules, applied as commands arrive. Each micro-batch goes through the batch form of its rule."""
+"""The order rules, applied as commands arrive. Each micro-batch goes through the batch form of its rule.
 
+``Database.from_folders`` adds what these jobs write to the stored tables, so every report shows it.
+"""
+
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tillwork.operators.joins import lookup, union_all
-from tillwork.operators.mutations import append_rows
+from tillwork.functions.times import day_of
+from tillwork.operators.joins import isolated_lookup, lookup, union_all
+from tillwork.operators.ordering import highest_key
+from tillwork.operators.pruning import near_values_of
 from tillwork.plans.orders.admission import judge_new_orders
-from tillwork.plans.orders.audit_log import as_audit_entries
-from tillwork.plans.orders.billing import answer_requests, issue_bills, orders_due, requested_orders
+from tillwork.plans.orders.audit_log import numbered_audit_entries
+from tillwork.plans.orders.billing import answer_requests, first_requests, issue_bills, orders_due
+from tillwork.plans.orders.change_log import bills_issued_by
 from tillwork.plans.orders.commands import (
+    AUDITED,
     audited_attempts,
     decode_commands,
     judge_commands,
     order_state_after,
     standing_of,
     with_has_bill,
+    with_outcome,
 )
+from tillwork.sources.batch_tables import AppendTable
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location, run_together
+from tillwork.sources.live_tables import AUDIT_LOG, COMMAND_OUTCOMES, NEW_BILLS, ORDER_STATE
 from tillwork.sources.runs import open_run
-from tillwork.sources.schema import BILL_AMOUNT, CHANGES, ORDERS
+from tillwork.sources.schema import BILLS, CHANGES, FRAUDS, ORDERS, Table
 from tillwork.sources.scratch import materialize
-from tillwork.streaming.feeds import catch_up, without_copies
-from tillwork.streaming.sinks import AppendTable, UpsertTable, start_batches
+from tillwork.streaming.feeds import catch_up
+from tillwork.streaming.sinks import LiveJob, command_job
+from tillwork.streaming.totals import DAILY_REVENUE, add_to_daily_revenue, revenue_by_day
 
 NEW_ORDERS = AppendTable(
     "new_orders",
     "seq bigint, waiter bigint, order_date timestamp_ntz, discount bigint, status string, outcome string",
     partition_by=["outcome"],
 )
-NEW_BILLS = AppendTable(
-    "new_bills", f"order_id bigint, seq bigint, bill_id bigint, paid_amount {BILL_AMOUNT}, date_paid timestamp_ntz"
-)
-CLOSED_ORDERS = AppendTable("closed_orders", ORDERS.ddl)
 REJECTED_REQUESTS = AppendTable("rejected_requests", "seq bigint, order_id bigint, outcome string")
-OUTCOMES = AppendTable("outcomes", "seq bigint, order_id bigint, outcome string")
-AUDIT_LOG = AppendTable("audit_log", "seq bigint, fraud_user string, date_action timestamp_ntz, action_text string")
 LATE_COMMANDS = AppendTable("late_commands", CHANGES.ddl)
-ORDER_STATE = UpsertTable("order_state", f"{ORDERS.ddl}, has_bill boolean, last_seq bigint", key=["order_id"])
+_LAST_IDS = {table: AppendTable(f"last_{table.key}", f"{table.key} bigint") for table in (BILLS, FRAUDS)}
 
 
-def start_admission(db: Database, out: Folder, changes: DataFrame) -> StreamingQuery:
+def live_admission(db: Database, out: Folder) -> LiveJob:
     """Check the waiter's role on each new order. Writes ``new_orders``, with a partition per outcome."""
 
-    def admit(inserts: DataFrame, batch_id: int) -> None:
-        NEW_ORDERS.append(out, judge_new_orders(db, decode_commands(db, inserts)), batch_id)
+    def admit(inserts: DataFrame, batch: int) -> None:
+        NEW_ORDERS.append(out, judge_new_orders(db, decode_commands(db, inserts)), batch)
 
-    return start_batches(without_copies(changes.where(F.col("op") == "insert")), out, admit)
+    return command_job(out, admit, "insert")
 
 
-def start_billing(db: Database, out: Folder, changes: DataFrame) -> StreamingQuery:
+def live_billing(db: Database, out: Folder) -> LiveJob:
     """Bill and close each requested order once.
 
-    Writes ``new_bills``, ``closed_orders``, ``rejected_requests`` and, for orders that were frozen
-    already, ``audit_log``.
+    Writes ``new_bills``, the ``order_state`` of the closed orders, ``rejected_requests`` and, for orders
+    that were frozen already, ``audit_log``.
     """
 
-    def bill(requests: DataFrame, batch_id: int) -> None:
-        so_far = db.replace(bills=append_rows(db.bills, NEW_BILLS.read(out, before=batch_id)))
-        requested = requested_orders(_narrowed_to(so_far, requests), requests)
+    def bill(requests: DataFrame, batch: int) -> None:
+        near = _near_orders_of(db, requests)
+        requested = materialize(first_requests(requests).join(_current_orders(near, out, requests, batch), "order_id"))
         due = orders_due(requested)
-        NEW_BILLS.append(out, issue_bills(so_far, due), batch_id)
-        issued = NEW_BILLS.read_batches(out, [batch_id])
-        closed = due.withColumn("status", F.lit(db.rules.billed_status))
+        issued = _record_bills(db, out, partial(issue_bills, near, due), batch)
+        closed = {"status": F.lit(db.rules.billed_status), "has_bill": F.lit(True), "last_seq": F.col("seq")}
         rejected = answer_requests(requests, requested, issued).where(F.col("outcome") != "issued")
         run_together(
             db.spark,
-            partial(CLOSED_ORDERS.append, out, closed, batch_id),
-            partial(REJECTED_REQUESTS.append, out, rejected, batch_id),
-            partial(AUDIT_LOG.append, out, as_audit_entries(db, due.where(db.rules.is_billed())), batch_id),
+            partial(ORDER_STATE.upsert, out, due.withColumns(closed), batch),
+            partial(REJECTED_REQUESTS.append, out, rejected, batch),
+            partial(_record_attempts, db, out, due.where(db.rules.is_billed()), batch),
         )
 
-    requests = changes.where(F.col("op") == "bill").select("seq", "ts", "actor", "order_id")
-    return start_batches(without_copies(requests), out, bill)
+    return command_job(out, bill, "bill", columns=("seq", "ts", "actor", "op", "order_id"))
 
 
-def start_order_guard(db: Database, out: Folder, changes: DataFrame) -> StreamingQuery:
+def live_order_guard(db: Database, out: Folder, billing: bool = False) -> LiveJob:
     """Judge each edit and bill request against the orders as the stream has left them.
 
-    Writes ``outcomes``, ``audit_log`` and the ``order_state`` of every order touched so far. A command
-    that arrives after a later one of its order is not applied, but kept in ``late_commands``.
+    Writes ``command_outcomes``, ``audit_log`` and the ``order_state`` of every order touched so far, and
+    with ``billing`` also ``new_bills`` and ``daily_revenue``. A command that arrives after a later one of
+    its order is not applied, but kept in ``late_commands``.
     """
 
-    def guard(arrived: DataFrame, batch_id: int) -> None:
-        stored = _narrowed_to(db, arrived)
-        known = _of_orders_in(ORDER_STATE.read(out, before=batch_id), arrived)
-        fresh = with_has_bill(stored, stored.orders).join(known, "order_id", "left_anti")
-        orders = materialize(union_all([known, fresh]))
-
+    def guard(arrived: DataFrame, batch: int) -> None:
+        near = _near_orders_of(db, arrived)
+        orders = materialize(_current_orders(near, out, arrived, batch))
         is_late = (F.col("seq") < F.col("last_seq")).eqNullSafe(True)
         timed = lookup(arrived, orders.select("order_id", "last_seq"), "order_id", "left")
         judged = materialize(judge_commands(db, decode_commands(db, timed.where(~is_late)), standing_of(db, orders)))
         progress = judged.groupBy("order_id").agg(F.max("seq").alias("last_seq"))
-        state = order_state_after(orders.drop("last_seq"), judged)
-        run_together(
+        changed = order_state_after(orders.drop("last_seq"), judged).join(progress, "order_id")
+        state, *_ = run_together(
             db.spark,
-            partial(OUTCOMES.append, out, judged, batch_id),
-            partial(AUDIT_LOG.append, out, as_audit_entries(db, audited_attempts(judged, state)), batch_id),
-            partial(LATE_COMMANDS.append, out, timed.where(is_late), batch_id),
-            partial(ORDER_STATE.upsert, out, state.join(progress, "order_id"), batch_id),
+            partial(ORDER_STATE.upsert, out, changed, batch),
+            partial(COMMAND_OUTCOMES.append, out, judged, batch),
+            partial(LATE_COMMANDS.append, out, timed.where(is_late), batch),
         )
 
-    return start_batches(without_copies(changes.where(F.col("op").isin("update", "bill"))), out, guard)
+        def bill() -> None:
+            issued = _record_bills(db, out, partial(bills_issued_by, near, judged, state), batch)
+            add_to_daily_revenue(out, issued, batch)
+
+        audit = partial(_record_attempts, db, out, audited_attempts(judged, state), batch)
+        run_together(db.spark, *([audit, bill] if billing else [audit]))
+
+    return command_job(out, guard, "update", "bill")
+
+
+def live_books(db: Database, out: Folder) -> LiveJob:
+    """Keep the orders, bills, audit log and daily revenue current, on top of the stored history.
+
+    The first run takes that history into ``out``, with orders and bills sorted by order, so that a batch
+    finds its own among few row groups.
+    """
+    if not out.table(DAILY_REVENUE.name).names():
+        out.write_tables({table.name: db[table].orderBy("order_id", table.key) for table in (ORDERS, BILLS)})
+        DAILY_REVENUE.seed(out, revenue_by_day(out.table(BILLS.name).read(BILLS.ddl)))
+    taken_in = {table.name: out.table(table.name).read(table.ddl) for table in (ORDERS, BILLS)}
+    return live_order_guard(db.replace(**taken_in), out, billing=True)
 
 
 def stream_admit_orders(
@@ -112,7 +132,7 @@ def stream_admit_orders(
 ) -> DataFrame:
     """Run the command feed through live admission. Returns every new order with its outcome."""
     db, out = open_run(stream_admit_orders, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(partial(start_admission, db, out), db, CHANGES, F.col("seq"), out, inbox)
+    catch_up(live_admission(db, out), db.changes, F.col("seq"), inbox)
     return NEW_ORDERS.read(out)
 
 
@@ -121,7 +141,7 @@ def stream_billing(
 ) -> DataFrame:
     """Run the command feed through live billing. Returns the new bills."""
     db, out = open_run(stream_billing, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(partial(start_billing, db, out), db, CHANGES, F.col("seq"), out, inbox)
+    catch_up(live_billing(db, out), db.changes, F.col("seq"), inbox)
     return NEW_BILLS.read(out)
 
 
@@ -130,17 +150,64 @@ def stream_order_guard(
 ) -> DataFrame:
     """Run the command feed through the live guard. Returns the outcome of every edit and bill request."""
     db, out = open_run(stream_order_guard, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(partial(start_order_guard, db, out), db, CHANGES, F.col("seq"), out, inbox)
-    return OUTCOMES.read(out)
+    catch_up(live_order_guard(db, out), db.changes, F.col("seq"), inbox)
+    return COMMAND_OUTCOMES.read(out).drop("op")
 
 
-def _narrowed_to(db: Database, commands: DataFrame) -> Database:
-    """The database with only the orders and bills that a micro-batch names.
+def stream_live_reports(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, inbox: Location | None = None
+) -> DataFrame:
+    """Keep the books current from the command feed. Any report over the input and ``out_dir`` then shows them.
 
-    A small batch is broadcast, so that the stored tables are scanned for it but not shuffled.
+    Returns, for each day and each order's present waiter, the stored and new bills, their revenue and the
+    audited attempts. Undated bills have a null day, and those of no known order a null waiter.
     """
-    return db.replace(guest_orders=_of_orders_in(db.orders, commands), bills=_of_orders_in(db.bills, commands))
+    db, out = open_run(stream_live_reports, spark, source, out_dir, incremental=inbox is not None)
+    catch_up(live_books(db, out), db.changes, F.col("seq"), inbox)
+    attempts = AUDIT_LOG.read(out).join(with_outcome(COMMAND_OUTCOMES.read(out), *AUDITED), "seq")
+    entries = {
+        "stored_bills": out.table(BILLS.name).read(BILLS.ddl),
+        "new_bills": NEW_BILLS.read(out),
+        "audited_attempts": attempts.selectExpr("order_id", "date_action AS date_paid"),
+    }
+    journal = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in entries.items())
+    counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in entries)
+    return (
+        lookup(journal, db.after(out.path).orders.select("order_id", "waiter"), "order_id", "left")
+        .groupBy(day_of("date_paid").alias("report_day"), "waiter")
+        .agg(*counts, F.sum("paid_amount").alias("revenue"))
+    )
+
+
+def _near_orders_of(db: Database, commands: DataFrame) -> Database:
+    """The database with its large tables cut down, in the scan, to the ranges of orders that a batch names."""
+    is_near = near_values_of(commands, "order_id")
+    return db.restricted(lambda table, rows: rows.where(is_near) if "order_id" in table.columns else rows)
+
+
+def _current_orders(db: Database, out: Folder, commands: DataFrame, batch: int) -> DataFrame:
+    """The orders that ``commands`` name, as earlier batches have left them or else as they are stored."""
+    named = commands.select("order_id").distinct()
+    orders, bills = (isolated_lookup(rows, named, "order_id", "left_semi") for rows in (db.orders, db.bills))
+    known = ORDER_STATE.read_keys(out, commands, batch)
+    return union_all([known, with_has_bill(db.replace(bills=bills), orders).join(known, "order_id", "left_anti")])
 
 
-def _of_orders_in(rows: DataFrame, commands: DataFrame) -> DataFrame:
-    return lookup(rows, commands.select("order_id").distinct(), "order_id", "left_semi")
+def _record_bills(db: Database, out: Folder, issue: Callable[[Column], DataFrame], batch: int) -> DataFrame:
+    return _with_next_ids(db, out, BILLS, batch, lambda after: NEW_BILLS.upsert(out, issue(after), batch))
+
+
+def _record_attempts(db: Database, out: Folder, attempts: DataFrame, batch: int) -> DataFrame:
+    entries = partial(numbered_audit_entries, db, attempts)
+    return _with_next_ids(db, out, FRAUDS, batch, lambda after: AUDIT_LOG.append(out, entries(after), batch))
+
+
+def _with_next_ids(
+    db: Database, out: Folder, table: Table, batch: int, write: Callable[[Column], DataFrame]
+) -> DataFrame:
+    """Have ``write`` number its rows from the last id on, and note the new last one for the next batch."""
+    notes = _LAST_IDS[table]
+    last = notes.read_batches(out, [batch - 1]) if batch else db[table].select(table.key)
+    written = write(highest_key(last, table.key))
+    notes.append(out, last.union(written.select(table.key)).agg(F.max(table.key).alias(table.key)), batch)
+    return written

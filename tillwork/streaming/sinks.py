@@ -1,114 +1,80 @@
-"""Exactly-once output: each micro-batch is published whole under its own id, so a retry adds nothing."""
+"""Running a handler exactly once for every micro-batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tillwork.operators.joins import union_all
-from tillwork.session import settings_in_force
-from tillwork.sources.folders import Folder
+from tillwork.sources.batch_tables import KeyedTable, finished_batches
+from tillwork.sources.folders import Folder, run_together
+from tillwork.sources.schema import CHANGES, Table
 from tillwork.sources.scratch import ScratchFolder, scratch_scope
 
-# State lives on disk rather than on the heap, and is evicted with the next data instead of by an empty batch.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+Handler = Callable[[DataFrame, int], object]
 
-
-def start_batches(
-    stream: DataFrame, out: Folder, handle: Callable[[DataFrame, int], object], mode: str = "append"
-) -> StreamingQuery:
-    """Call ``handle(rows, batch_id)`` for every micro-batch of ``stream``.
-
-    The batch is stored first and read back in the ordinary session. So the stream's state advances even
-    if a retried handler has nothing left to write, and the handler's joins get adaptive execution and
-    its skew handling, which a stateful stream does not have.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            handle((ScratchFolder(out.spark) / "batch").write(batch), batch_id)
-
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (out / "checkpoint").path)
-    with settings_in_force(stream.sparkSession, _STREAM_DEFAULTS, override=False):
-        return writer.foreachBatch(run).start()
+SEEN_COMMANDS = KeyedTable("seen_commands", "seq bigint", key=["seq"])
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A table that grows by one folder, ``batch=<id>``, per micro-batch."""
-
-    name: str
-    schema: str
-    partition_by: Sequence[str] = ()
-
-    def append(self, out: Folder, rows: DataFrame, batch_id: int) -> None:
-        """Publish the declared columns of ``rows`` as the batch's part."""
-        writer = rows.to(StructType.fromDDL(self.schema)).write.partitionBy(*self.partition_by)
-        (out.table(self.name) / f"batch={batch_id}").publish(writer.parquet)
-
-    def read(self, out: Folder, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches ``before`` the given one, which is what a retry must start from."""
-        return self.read_batches(out, self.batch_ids(out, before)).drop("batch")
-
-    def batch_ids(self, out: Folder, before: int | None) -> list[int]:
-        ids = (int(name.removeprefix("batch=")) for name in out.table(self.name).names())
-        return [batch_id for batch_id in ids if before is None or batch_id < before]
+class LiveJob:
+    """A job that calls ``handle(rows, batch)`` with what it needs to ``select`` from a stream of ``table``."""
+
+    out: Folder
+    table: Table
+    select: Callable[[DataFrame], DataFrame]
+    handle: Handler
+
+    def start(self, stream: DataFrame, source: str = "live") -> StreamingQuery:
+        """Start or resume on ``stream``. Under a new ``source`` name, a stream takes over from the last one."""
+        first, checkpoint = self._checkpoint(source)
+
+        def run(rows: DataFrame, number: int) -> None:
+            batch = first + number
+            if not (self.out / "_finished" / str(batch)).exists():
+                (self.out / "_begun" / str(batch)).create()
+                with scratch_scope():
+                    self.handle(rows, batch)
+                (self.out / "_finished" / str(batch)).create()
+
+        return self.select(stream).writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(run).start()
+
+    def sources(self) -> list[str]:
+        """The names of the streams that have fed this output, oldest first."""
+        return [name.split("-", 2)[2] for name in (self.out / "checkpoints").names()]
+
+    def _checkpoint(self, source: str) -> tuple[int, Folder]:
+        """The number of the source's first batch, and its checkpoint."""
+        checkpoints, sources = self.out / "checkpoints", self.sources()
+        if source in sources[:-1]:
+            raise ValueError(f"{sources[-1]} has taken over from {source} in {self.out.path}")
+        if source not in sources:
+            first = finished_batches(self.out)
+            if (self.out / "_begun" / str(first)).exists():
+                raise ValueError(f"{sources[-1]} must finish its batch in {self.out.path} before {source} takes over")
+            (checkpoints / f"{len(sources):04}-{first}-{source}").create()
+        name = checkpoints.names()[-1]
+        return int(name.split("-")[1]), checkpoints / name
+
+
+def command_job(out: Folder, handle: Handler, *ops: str, columns: tuple[str, ...] = tuple(CHANGES.columns)) -> LiveJob:
+    """A job that handles each command of the given kinds, or of all, once, however late a copy of it comes.
+
+    A batch is checked against the ``seq`` values of earlier ones, of which only the nearby ranges are read.
+    """
 
-    def read_batches(self, out: Folder, batch_ids: Sequence[int]) -> DataFrame:
-        table = out.table(self.name).create()
-        reader = out.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", table.path)
-        return reader.parquet(*((table / f"batch={batch_id}").path for batch_id in batch_ids))
+    def select(changes: DataFrame) -> DataFrame:
+        return (changes.where(F.col("op").isin(*ops)) if ops else changes).select(*columns)
 
+    def handle_unseen(arrived: DataFrame, batch: int) -> None:
+        unseen = arrived.distinct().join(SEEN_COMMANDS.read_keys(out, arrived, batch), "seq", "left_anti")
+        commands = stored_batch(out, unseen)
+        run_together(out.spark, lambda: SEEN_COMMANDS.upsert(out, commands, batch), lambda: handle(commands, batch))
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """A keyed table of which each micro-batch writes only the rows that it changed.
+    return LiveJob(out, CHANGES, select, handle_unseen)
 
-    Every ``snapshot_every`` batches the whole table is written instead, and readers start from there.
-    """
 
-    name: str
-    schema: str
-    key: Sequence[str]
-    snapshot_every: int = 32
-
-    def read(self, out: Folder, before: int | None = None) -> DataFrame:
-        """The latest row of each key, now or as it stood ``before`` the given batch."""
-        batch_ids = self._versions.batch_ids(out, before)
-        last_snapshot = max(filter(self._is_snapshot, batch_ids), default=0)
-        versions = self._versions.read_batches(out, [batch_id for batch_id in batch_ids if batch_id >= last_snapshot])
-        values = [name for name in versions.columns if name not in (*self.key, "batch")]
-        return versions.groupBy(*self.key).agg(*(F.max_by(name, "batch").alias(name) for name in values))
-
-    def upsert(self, out: Folder, rows: DataFrame, batch_id: int) -> None:
-        """Replace or add ``rows``, which have distinct, non-null keys."""
-        if batch_id and self._is_snapshot(batch_id):
-            rows = union_all([rows, self.read(out, batch_id).join(rows, list(self.key), "left_anti")])
-        self._versions.append(out, rows, batch_id)
-
-    def accumulate(
-        self, out: Folder, rows: DataFrame, batch_id: int, **aggregates: Callable[[str], Column]
-    ) -> None:
-        """Fold ``rows`` into the table, combining each named column with the stored one by its aggregate."""
-        merged = (
-            union_all([rows.withColumn("touched", F.lit(True)), self.read(out, batch_id)])
-            .groupBy(*self.key)
-            .agg(F.max("touched").alias("touched"), *(fold(name).alias(name) for name, fold in aggregates.items()))
-        )
-        self._versions.append(out, merged if self._is_snapshot(batch_id) else merged.where("touched"), batch_id)
-
-    @property
-    def _versions(self) -> AppendTable:
-        return AppendTable(self.name, self.schema)
-
-    def _is_snapshot(self, batch_id: int) -> bool:
-        return batch_id % self.snapshot_every == 0
+def stored_batch(out: Folder, rows: DataFrame) -> DataFrame:
+    """``rows`` written once and read back in the job's own session, so that Spark knows how few they are."""
+    return (ScratchFolder(out.spark) / "batch").write(rows)

@@ -4,64 +4,75 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillwork.functions.money import AMOUNT, GROSS, line_gross, net_of
 from tillwork.functions.times import day_of
 from tillwork.operators.joins import lookup
-from tillwork.plans.orders.billing import bills_by_waiter
+from tillwork.operators.pruning import near_values_of
 from tillwork.plans.orders.pricing import with_price, with_rate
 from tillwork.plans.reports.staff import rank_by_revenue
 from tillwork.plans.staff.directory import employee_names
+from tillwork.sources.batch_tables import KeyedTable
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location
 from tillwork.sources.runs import open_run
 from tillwork.sources.schema import BILLS, LINES
 from tillwork.streaming.feeds import catch_up
-from tillwork.streaming.sinks import UpsertTable, start_batches
+from tillwork.streaming.sinks import LiveJob, stored_batch
 
-DAILY_REVENUE = UpsertTable("daily_revenue", f"bill_day date, bill_count bigint, revenue {AMOUNT}", key=["bill_day"])
-WAITER_REVENUE = UpsertTable(
+DAILY_REVENUE = KeyedTable(
+    "daily_revenue", f"bill_day date, bill_count bigint, revenue {AMOUNT}", key=["bill_day"], small=True
+)
+WAITER_REVENUE = KeyedTable(
     "waiter_revenue", f"employee_id bigint, bill_count bigint, revenue {AMOUNT}", key=["employee_id"]
 )
-OPEN_TOTALS = UpsertTable(
+OPEN_TOTALS = KeyedTable(
     "open_order_totals", f"order_id bigint, line_count bigint, gross {GROSS}, net {AMOUNT}", key=["order_id"]
 )
 
 
-def start_daily_revenue(out: Folder, bills: DataFrame) -> StreamingQuery:
-    """Keep ``daily_revenue`` current. The state is one row per day, so no watermark has to drop late bills."""
-    totals = (
-        bills.where(F.col("date_paid").isNotNull())
-        .groupBy(day_of("date_paid").alias("bill_day"))
-        .agg(F.count("*").alias("bill_count"), F.sum("paid_amount").alias("revenue"))
-    )
-    return start_batches(totals, out, partial(DAILY_REVENUE.upsert, out), mode="update")
+def revenue_by_day(bills: DataFrame) -> DataFrame:
+    """The ``bill_count`` and ``revenue`` of each calendar day that has a bill."""
+    days = bills.dropna(subset=["date_paid"]).groupBy(day_of("date_paid").alias("bill_day"))
+    return days.agg(F.count("*").alias("bill_count"), F.sum("paid_amount").alias("revenue"))
+
+
+def add_to_daily_revenue(out: Folder, bills: DataFrame, batch: int) -> None:
+    DAILY_REVENUE.accumulate(out, revenue_by_day(bills), batch, bill_count=F.sum, revenue=F.sum)
+
+
+def live_daily_revenue(out: Folder) -> LiveJob:
+    """Keep ``daily_revenue`` current."""
 
+    def select(bills: DataFrame) -> DataFrame:
+        return bills.select("bill_id", "paid_amount", "date_paid")
 
-def start_waiter_revenue(db: Database, out: Folder, bills: DataFrame) -> StreamingQuery:
+    return LiveJob(out, BILLS, select, partial(add_to_daily_revenue, out))
+
+
+def live_waiter_revenue(db: Database, out: Folder) -> LiveJob:
     """Keep ``waiter_revenue`` current."""
 
-    def add(arrived: DataFrame, batch_id: int) -> None:
-        earned = bills_by_waiter(db, arrived).selectExpr(
+    def add(arrived: DataFrame, batch: int) -> None:
+        earned = _with_orders(stored_batch(out, arrived), db.orders.select("order_id", "waiter")).selectExpr(
             "waiter AS employee_id", "1 AS bill_count", "paid_amount AS revenue"
         )
-        WAITER_REVENUE.accumulate(out, earned, batch_id, bill_count=F.sum, revenue=F.sum)
+        WAITER_REVENUE.accumulate(out, earned, batch, bill_count=F.sum, revenue=F.sum)
 
-    return start_batches(bills.select("order_id", "paid_amount"), out, add)
+    return LiveJob(out, BILLS, lambda bills: bills.drop("date_paid"), add)
 
 
-def start_open_order_totals(db: Database, out: Folder, lines: DataFrame) -> StreamingQuery:
+def live_open_order_totals(db: Database, out: Folder) -> LiveJob:
     """Keep ``open_order_totals`` current. Equal lines are separate helpings, and negative ones subtract."""
-    rates = with_rate(db, db.orders.where(db.rules.is_open()), "left").select("order_id", "rate")
+    cards = db.orders.where(db.rules.is_open()).select("order_id", "discount")
 
-    def add(arrived: DataFrame, batch_id: int) -> None:
-        rung_up = with_price(db, lookup(arrived, rates, "order_id")).withColumns(
+    def add(arrived: DataFrame, batch: int) -> None:
+        rung_up = with_price(db, with_rate(db, _with_orders(stored_batch(out, arrived), cards), "left")).withColumns(
             {"line_count": F.lit(1), "gross": line_gross(), "net": net_of(line_gross(), F.col("rate"))}
         )
-        OPEN_TOTALS.accumulate(out, rung_up, batch_id, line_count=F.sum, gross=F.sum, net=F.sum)
+        OPEN_TOTALS.accumulate(out, rung_up, batch, line_count=F.sum, gross=F.sum, net=F.sum)
 
-    return start_batches(lines.where(F.col("qty").isNotNull()), out, add)
+    return LiveJob(out, LINES, lambda lines: lines.dropna(subset=["qty"]), add)
 
 
 def stream_daily_revenue(
@@ -69,7 +80,7 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Run the bills through the live daily totals. Returns the billed total of each calendar day."""
     db, out = open_run(stream_daily_revenue, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(partial(start_daily_revenue, out), db, BILLS, F.col("bill_id"), out, inbox)
+    catch_up(live_daily_revenue(out), db.bills, F.col("bill_id"), inbox)
     return DAILY_REVENUE.read(out)
 
 
@@ -78,7 +89,7 @@ def stream_staff_rating(
 ) -> DataFrame:
     """Run the bills through the live totals per waiter. Returns the staff rating that they give."""
     db, out = open_run(stream_staff_rating, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(partial(start_waiter_revenue, db, out), db, BILLS, F.col("bill_id"), out, inbox)
+    catch_up(live_waiter_revenue(db, out), db.bills, F.col("bill_id"), inbox)
     return rank_by_revenue(employee_names(db).join(WAITER_REVENUE.read(out), "employee_id"))
 
 
@@ -87,5 +98,9 @@ def stream_open_order_totals(
 ) -> DataFrame:
     """Run the order lines through the live totals. Returns the running total of every open order."""
     db, out = open_run(stream_open_order_totals, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(partial(start_open_order_totals, db, out), db, LINES, F.hash(*LINES.columns), out, inbox)
+    catch_up(live_open_order_totals(db, out), db.lines, F.hash(*LINES.columns), inbox)
     return OPEN_TOTALS.read(out)
+
+
+def _with_orders(arrived: DataFrame, orders: DataFrame) -> DataFrame:
+    return lookup(arrived, orders.where(near_values_of(arrived, "order_id")), "order_id")
