@@ -1,9 +1,8 @@
 """Ranks over a whole table, as a lazy plan that can stand behind a view.
 
-The sort order is given as levels from coarse to fine, such as day, second and time. The rows before a
-given one are those of earlier days, plus those of earlier seconds of its day, plus those of earlier
-times in its second. Each term is a window over counts that sees only the distinct values under one
-coarser value, so its size depends on the levels and not on the number of rows.
+Rows are counted per distinct key, and a running sum of the counts gives the rank, so a tie of any size is
+one row of the window. Where the keys are many, a ``band`` such as the minute of a time splits that sum in
+two: the rows of earlier bands, and the earlier rows within the band.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,56 +10,55 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.functions.times import SECOND, day_of, to_micros, whole
-from tillwork.operators.joins import lookup
+from tillwork.functions.times import MINUTE, to_micros, whole
+from tillwork.operators.joins import isolated_lookup
 
 Direction = Callable[[str], Column]
 
 
-def time_levels(time: str) -> list[Column]:
-    """Levels for a timestamp: no window sees more than a million values."""
-    return [day_of(time), whole(to_micros(time), SECOND), F.col(time)]
+def time_band(time: str) -> Column:
+    """The minute of a timestamp."""
+    return whole(to_micros(time), MINUTE)
 
 
-def amount_levels(amount: str) -> list[Column]:
-    """Levels for money with up to six decimals: millions, whole units and the amount itself."""
-    units = F.floor(amount)
-    return [units - F.pmod(units, F.lit(1_000_000)), units, F.col(amount)]
+def amount_band(amount: str) -> Column:
+    """The thousand in which an amount lies."""
+    return F.floor(amount, F.lit(-3))
 
 
 def with_rank(
     rows: DataFrame,
-    levels: Sequence[Column],
+    keys: Sequence[Column],
     name: str,
     direction: Direction = F.asc_nulls_last,
+    band: Column | None = None,
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name``: 1 plus the number of rows of the group that sort strictly earlier, so ties share it."""
-    path = [f"_level_{depth}" for depth in range(len(levels))]
-    leveled = rows.withColumns(dict(zip(path, levels)))
-    counts = leveled.groupBy(*within, *path).agg(F.count("*").alias("_rows"))
-    earlier = _count_earlier(counts, list(within), path, direction)
-    ranked = lookup(leveled, earlier, [*within, *path], match_nulls=True)
-    return ranked.withColumn(name, F.col("_earlier") + 1).drop("_earlier", *path)
+    bands = {} if band is None else {"_band": band}
+    sort_keys = {f"_key_{place}": key for place, key in enumerate(keys)}
+    keyed, group = rows.withColumns(bands | sort_keys), [*within, *bands]
+
+    def rows_before(partition: Sequence[str], order: Sequence[str]) -> Column:
+        return F.sum("_rows").over(Window.partitionBy(*partition).orderBy(*map(direction, order))) - F.col("_rows")
+
+    counts = keyed.groupBy(*group, *sort_keys).agg(F.count("*").alias("_rows"))
+    ranks = counts.withColumn(name, rows_before(group, sort_keys) + 1)
+    if bands:
+        sizes = counts.groupBy(*group).agg(F.sum("_rows").alias("_rows"))
+        offsets = sizes.select(*group, rows_before(within, bands).alias("_offset"))
+        ranks = isolated_lookup(ranks, offsets, group, match_nulls=True)
+        ranks = ranks.withColumn(name, F.col(name) + F.col("_offset"))
+    path = [*group, *sort_keys]
+    return isolated_lookup(keyed, ranks.select(*path, name), path, match_nulls=True).drop(*bands, *sort_keys)
 
 
 def sorted_with_rank(
-    rows: DataFrame, levels: Sequence[Column], name: str, direction: Direction = F.asc_nulls_last
+    rows: DataFrame,
+    keys: Sequence[Column],
+    name: str,
+    direction: Direction = F.asc_nulls_last,
+    band: Column | None = None,
 ) -> DataFrame:
     """``with_rank``, with the rows in that order. Breaking ties by task keeps a large tie spread out."""
-    return with_rank(rows, levels, name, direction).orderBy(name, F.spark_partition_id())
-
-
-def _count_earlier(counts: DataFrame, within: list[str], path: list[str], direction: Direction) -> DataFrame:
-    *coarser, level = path
-    parent = within + coarser
-    siblings = Window.partitionBy(*parent).orderBy(direction(level)).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = counts.withColumn("_earlier", F.sum("_rows").over(siblings) - F.col("_rows"))
-    if not coarser:
-        return earlier.drop("_rows")
-    # Taking the totals from the window's result reuses its shuffle.
-    parent_counts = earlier.groupBy(*parent).agg(F.max(F.col("_earlier") + F.col("_rows")).alias("_rows"))
-    above = _count_earlier(parent_counts, within, coarser, direction).withColumnRenamed("_earlier", "_above")
-    return lookup(earlier, above, parent, match_nulls=True).select(
-        *parent, level, (F.col("_earlier") + F.col("_above")).alias("_earlier")
-    )
+    return with_rank(rows, keys, name, direction, band).orderBy(name, F.spark_partition_id())

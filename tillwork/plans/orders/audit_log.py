@@ -23,9 +23,12 @@ def as_audit_entries(db: Database, attempts: DataFrame) -> DataFrame:
     )
 
 
+def numbered_audit_entries(db: Database, attempts: DataFrame, after: Column) -> DataFrame:
+    """``as_audit_entries``, with ids that go on ``after`` the given one in ``seq`` order."""
+    narrow = attempts.select("seq", "ts", "actor", *ORDERS.columns)
+    return as_audit_entries(db, number_rows(narrow, ["seq"], "fraud_id", after))
+
+
 def frauds_after(db: Database, attempts: DataFrame) -> DataFrame:
-    """The audit table with ``attempts`` logged in ``seq`` order."""
-    numbered = number_rows(
-        attempts.select("seq", "ts", "actor", *ORDERS.columns), ["seq"], "fraud_id", highest_key(db.frauds, "fraud_id")
-    )
-    return append_rows(db.frauds, as_audit_entries(db, numbered))
+    """The audit table with ``attempts`` logged."""
+    return append_rows(db.frauds, numbered_audit_entries(db, attempts, highest_key(db.frauds, "fraud_id")))

@@ -1,9 +1,9 @@
 """Issuing bills. An order gets one bill, which stores its net total and freezes it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup, lookup
 from tillwork.operators.mutations import append_rows
 from tillwork.operators.ordering import highest_key, number_rows
 from tillwork.plans.orders.audit_log import frauds_after
@@ -39,10 +39,13 @@ def orders_due(requested: DataFrame) -> DataFrame:
     return requested.where(~F.col("has_bill"))
 
 
-def issue_bills(db: Database, due: DataFrame) -> DataFrame:
-    """One bill per order of ``due``, priced under its ``discount``, dated ``ts`` and numbered by ``seq``."""
+def issue_bills(db: Database, due: DataFrame, after: Column | None = None) -> DataFrame:
+    """One bill per order of ``due``, priced under its ``discount``, dated ``ts`` and numbered by ``seq``.
+
+    The numbers go on ``after`` the given one, or else after the highest stored one.
+    """
     requested = due.select("order_id", "seq", "discount", F.col("ts").alias("date_paid"))
-    numbered = number_rows(requested, ["seq"], "bill_id", highest_key(db.bills, "bill_id"))
+    numbered = number_rows(requested, ["seq"], "bill_id", highest_key(db.bills, "bill_id") if after is None else after)
     return price_orders(db, numbered, lines_of(db, numbered)).select(
         "order_id", "seq", "bill_id", "discount", F.col("net").cast(BILL_AMOUNT).alias("paid_amount"), "date_paid"
     )
@@ -54,7 +57,7 @@ def answer_requests(requests: DataFrame, requested: DataFrame, issued: DataFrame
         issued.withColumnRenamed("seq", "issued_seq"), "order_id", "left"
     )
     is_issued = F.col("seq") == F.col("issued_seq")
-    return lookup(requests.select("seq", "order_id").distinct(), answers, "order_id", "left").select(
+    return isolated_lookup(requests.select("seq", "order_id").distinct(), answers, "order_id", "left").select(
         "seq",
         "order_id",
         F.when(is_issued, "issued").when(F.col("stored"), "duplicate").otherwise("no_order").alias("outcome"),

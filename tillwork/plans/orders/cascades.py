@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup
 from tillwork.operators.mutations import change_keys, delete_keys
 from tillwork.plans.orders.audit_log import frauds_after
 from tillwork.plans.orders.commands import with_has_bill
@@ -33,7 +33,7 @@ def cascade_delete(spark: SparkSession, source: Source, out_dir: Location | None
 
     deletes = ~F.col("has_bill") & (F.col("seq") == F.col("first_seq"))
     counted = targets.join(line_counts(db, deleted, "lines"), "order_id", "left")
-    return lookup(commands.distinct(), counted, "order_id", "left").select(
+    return isolated_lookup(commands.distinct(), counted, "order_id", "left").select(
         "seq",
         "order_id",
         F.when(deletes, "deleted").when(F.col("has_bill"), "refused").otherwise("no_order").alias("outcome"),
@@ -82,7 +82,8 @@ def cascade_rekey(spark: SparkSession, source: Source, out_dir: Location | None
     )
     is_first = F.col("seq") == F.col("first_seq")
     outcome = F.when(is_first, F.coalesce("obstacle", "success", F.lit("taken"))).when(~is_first, "repeated")
-    return lookup(commands.select("seq", "order_id", "new_order_id").distinct(), verdicts, "order_id", "left").select(
+    each_once = commands.select("seq", "order_id", "new_order_id").distinct()
+    return isolated_lookup(each_once, verdicts, "order_id", "left").select(
         "seq",
         "order_id",
         "new_order_id",

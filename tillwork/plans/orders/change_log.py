@@ -1,6 +1,6 @@
 """Replaying the tills' log of edits and bill requests, at once or run by run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.mutations import append_rows
@@ -15,6 +15,7 @@ from tillwork.plans.orders.commands import (
     judged_log,
     order_state_after,
     orders_after,
+    outcomes_of,
     standing_of,
     with_has_bill,
     with_outcome,
@@ -26,10 +27,10 @@ from tillwork.sources.scratch import materialize
 from tillwork.sources.snapshots import Snapshots
 
 
-def bills_issued_by(db: Database, judged: DataFrame, final_orders: DataFrame) -> DataFrame:
+def bills_issued_by(db: Database, judged: DataFrame, final_orders: DataFrame, after: Column | None = None) -> DataFrame:
     """The bills of a judged log. No edit applies after a bill, so the card in force then is the final one."""
-    cards = final_orders.select("order_id", "discount")
-    return issue_bills(db, with_outcome(judged, *ISSUED).select("order_id", "seq", "ts").join(cards, "order_id"))
+    requests = with_outcome(judged, *ISSUED).select("order_id", "seq", "ts")
+    return issue_bills(db, requests.join(final_orders.select("order_id", "discount"), "order_id"), after)
 
 
 def apply_change_log(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
@@ -44,7 +45,7 @@ def apply_change_log(spark: SparkSession, source: Source, out_dir: Location | No
         {
             "bills": lambda: append_rows(db.bills, bills_issued_by(db, judged, orders)),
             "frauds": lambda: frauds_after(db, audited_attempts(judged, orders)),
-            "outcomes": judged.select("seq", "order_id", "op", "outcome"),
+            "outcomes": outcomes_of(judged),
         }
     )
     return written["outcomes"]
@@ -76,7 +77,6 @@ def apply_changes_in_increments(
     log = db.changes.where(F.col("op").isin("update", "bill"))
 
     def merge(orders: DataFrame, changes: DataFrame) -> DataFrame:
-        # Copies of a command get one outcome and write the same values, so they need not be removed.
         return order_state_after(orders, judge_commands(db, decode_commands(db, changes), standing_of(db, orders)))
 
     for through in range_ends(log, F.col("seq"), runs):

@@ -9,9 +9,10 @@ millions of commands is reduced in parallel like any other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import flag_known, lookup
+from tillwork.operators.joins import flag_known, isolated_lookup
 from tillwork.operators.mutations import assigns, update_by_key
 from tillwork.sources.database import Database
+from tillwork.sources.schema import OUTCOMES
 
 EDITABLE = ("waiter", "order_date", "discount", "status")
 
@@ -68,18 +69,18 @@ def standing_of(db: Database, orders: DataFrame) -> DataFrame:
 
 
 def judge_commands(db: Database, commands: DataFrame, standing: DataFrame) -> DataFrame:
-    """Add each command's ``outcome``, as if they ran one by one in ``seq`` order from ``standing``.
+    """Each command once, with its ``outcome``, as if they ran one by one in ``seq`` order from ``standing``.
 
     * ``no_order``: the order is null or unknown.
     * A bill request is a ``duplicate`` if the order has a bill, ``issued_audited`` if the order was
       frozen without one, and otherwise ``issued``, which freezes it.
     * An edit is ``blocked`` if the order is frozen, even one that is invalid or would change nothing.
       Otherwise it is ``invalid`` or ``applied``.
-
-    Copies of a command all get the same outcome.
     """
     seq, is_bill = F.col("seq"), F.col("op") == "bill"
-    checked = with_validity(db, commands)
+    # Packed into one value, the checked commands are the same for both their readers, which then share one scan.
+    whole = F.any_value(F.struct(*commands.columns, "valid"))
+    checked = with_validity(db, commands).groupBy("seq").agg(whole.alias("command")).select("command.*")
     turning_points = (
         checked.groupBy("order_id")
         .agg(
@@ -101,19 +102,20 @@ def judge_commands(db: Database, commands: DataFrame, standing: DataFrame) -> Da
         .when(F.col("valid"), "applied")
         .otherwise("invalid")
     )
-    return lookup(checked, turning_points, "order_id", "left").select(*commands.columns, outcome.alias("outcome"))
+    placed = isolated_lookup(checked, turning_points, "order_id", "left")
+    return placed.select(*commands.columns, outcome.alias("outcome"))
 
 
 def judged_edits(db: Database) -> DataFrame:
     """Each of the feed's edits once, with its outcome, leaving bill requests aside."""
     standing = standing_of(db, db.orders.withColumn("has_bill", F.lit(False)))
-    return judge_commands(db, read_commands(db, "update"), standing).distinct()
+    return judge_commands(db, read_commands(db, "update"), standing)
 
 
 def judged_log(db: Database) -> DataFrame:
     """Each of the feed's edits and bill requests once, with its outcome."""
     standing = standing_of(db, with_has_bill(db, db.orders))
-    return judge_commands(db, read_commands(db, "update", "bill"), standing).distinct()
+    return judge_commands(db, read_commands(db, "update", "bill"), standing)
 
 
 def with_outcome(judged: DataFrame, *outcomes: str) -> DataFrame:
@@ -121,6 +123,11 @@ def with_outcome(judged: DataFrame, *outcomes: str) -> DataFrame:
     return judged.where(F.col("outcome").isin(*outcomes))
 
 
+def outcomes_of(judged: DataFrame) -> DataFrame:
+    """The rows by which a job records, in ``outcomes``, the commands that it has applied."""
+    return judged.select(*OUTCOMES.columns)
+
+
 def orders_after(orders: DataFrame, judged: DataFrame) -> DataFrame:
     """``orders`` once the commands that took effect are merged in."""
     return update_by_key(orders, with_outcome(judged, *EFFECTIVE), "order_id", EDITABLE)
@@ -138,7 +145,7 @@ def attempted_rows(commands: DataFrame, orders: DataFrame) -> DataFrame:
     """Fill in the columns that each command leaves alone from its order: the row it tried to write."""
     stored = orders.select("order_id", *(F.col(name).alias(f"stored_{name}") for name in EDITABLE))
     attempted = {name: F.when(assigns(name), F.col(name)).otherwise(F.col(f"stored_{name}")) for name in EDITABLE}
-    return lookup(commands, stored, "order_id").withColumns(attempted).select(*commands.columns)
+    return isolated_lookup(commands, stored, "order_id").withColumns(attempted).select(*commands.columns)
 
 
 def audited_attempts(judged: DataFrame, final_orders: DataFrame) -> DataFrame:

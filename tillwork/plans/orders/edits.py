@@ -10,6 +10,7 @@ from tillwork.plans.orders.commands import (
     attempts_on_stored_orders,
     judged_edits,
     orders_after,
+    outcomes_of,
     read_commands,
     with_outcome,
 )
@@ -34,7 +35,8 @@ def keyed_update(spark: SparkSession, source: Source, out_dir: Location | None =
 def guard_updates(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Apply edits in order, discarding invalid ones and every edit of an order that is already billed.
 
-    Writes ``guest_orders`` and ``refused_updates``. Returns the final orders with their edits counted by outcome.
+    Writes ``guest_orders``, ``refused_updates`` and the ``outcomes`` of all edits but the blocked ones, which
+    have yet to be audited. Returns the final orders with their edits counted by outcome.
     """
     db, out = open_run(guard_updates, spark, source, out_dir)
     judged = materialize(judged_edits(db))
@@ -42,6 +44,7 @@ def guard_updates(spark: SparkSession, source: Source, out_dir: Location | None
         {
             "guest_orders": orders_after(db.orders, judged),
             "refused_updates": with_outcome(judged, "blocked", "invalid").drop("op", "new_order_id"),
+            "outcomes": outcomes_of(judged.where(F.col("outcome") != "blocked")),
         }
     )
     counts = {f"{outcome}_count": F.col("outcome") == outcome for outcome in ("applied", "blocked", "invalid")}
@@ -52,8 +55,12 @@ def guard_updates(spark: SparkSession, source: Source, out_dir: Location | None
 def audit_blocked(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Log every edit of a billed order: who tried it, when, and the whole row they attempted.
 
-    Writes ``frauds`` and returns it.
+    Writes ``frauds``, which it returns, and the ``outcomes`` of the edits that it has logged.
     """
     db, out = open_run(audit_blocked, spark, source, out_dir)
-    attempts = attempts_on_stored_orders(db, materialize(judged_edits(db)))
-    return out.table("frauds").write(frauds_after(db, attempts))
+    judged = materialize(judged_edits(db))
+    tables = {
+        "frauds": lambda: frauds_after(db, attempts_on_stored_orders(db, judged)),
+        "outcomes": outcomes_of(with_outcome(judged, "blocked")),
+    }
+    return out.write_tables(tables)["frauds"]

@@ -24,8 +24,8 @@ def menu(spark: SparkSession, source: Source, collation: str = "UTF8_BINARY") ->
     entries = lookup(lookup(placements, db.menus, "menu_l1_id"), db.meals, "meal_id").selectExpr(
         "menu_l1_name AS menu_name", "category", "meal_name", "meal_cost AS price"
     )
-    levels = [F.collate(F.col(name), collation) for name in ("menu_name", "category", "meal_name")]
-    return sorted_with_rank(entries, levels, "sort_pos")
+    names = [F.collate(F.col(name), collation) for name in ("menu_name", "category", "meal_name")]
+    return sorted_with_rank(entries, names, "sort_pos")
 
 
 def export_menu_localized(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:

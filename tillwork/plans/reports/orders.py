@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tillwork.functions.labels import percent
 from tillwork.functions.money import discount_of, line_gross, net_of
 from tillwork.functions.times import day_of
-from tillwork.operators.joins import flag_known, lookup
+from tillwork.operators.joins import flag_known, isolated_lookup, lookup
 from tillwork.plans.orders.pricing import lines_of, order_gross, with_rate
 from tillwork.plans.staff.directory import positioned_staff
 from tillwork.sources.database import Database, Source, open_database
 from tillwork.sources.scratch import materialize
 
-# The day reported when none is given. Jobs never read the clock, so that a rerun gives the same rows.
+# The day reported when a caller in Python gives none. It is not read from the clock, so a rerun gives the same rows.
 CLOSING_DAY = date(2024, 4, 26)
 
 
@@ -60,7 +60,7 @@ def closing_report(db: Database, day: date | None) -> DataFrame:
     totals = order_gross(db, db.lines if day is None else lines_of(db, billed_on))
     orders = db.orders.where(db.rules.is_billed()).join(billed_on, "order_id").join(totals, "order_id")
     gross, rate = F.col("gross"), F.col("rate")
-    return lookup(with_rate(db, _with_waiter_name(db, orders), "inner"), takings, "bill_day").select(
+    return isolated_lookup(with_rate(db, _with_waiter_name(db, orders), "inner"), takings, "bill_day").select(
         "bill_day",
         "order_id",
         "order_date",

@@ -1,15 +1,18 @@
 """Reports on people: the directory, the rating and the fraud log."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.operators.mutations import append_rows
-from tillwork.operators.ranking import amount_levels, sorted_with_rank, time_levels
-from tillwork.plans.orders.audit_log import as_audit_entries
+from tillwork.operators.joins import union_all
+from tillwork.operators.ranking import amount_band, sorted_with_rank, time_band
+from tillwork.plans.orders.audit_log import audit_text
 from tillwork.plans.orders.billing import revenue_by_waiter
-from tillwork.plans.orders.commands import attempts_on_stored_orders, judged_log
+from tillwork.plans.orders.commands import AUDITED, EFFECTIVE, attempts_on_stored_orders, judged_log, with_outcome
 from tillwork.plans.staff.directory import employee_names, positioned_staff
 from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.schema import ORDERS
 from tillwork.sources.scratch import materialize
 
 
@@ -27,26 +30,32 @@ def staff_rating(spark: SparkSession, source: Source) -> DataFrame:
 
 def rank_by_revenue(rows: DataFrame) -> DataFrame:
     """Sort by ``revenue``, highest first after the nulls, and record the order in ``sort_pos``."""
-    return sorted_with_rank(rows, amount_levels("revenue"), "sort_pos", F.desc_nulls_first)
+    return sorted_with_rank(rows, [F.col("revenue")], "sort_pos", F.desc_nulls_first, amount_band("revenue"))
 
 
 def staff_fraud(spark: SparkSession, source: Source, pending: bool = True) -> DataFrame:
     """Every attempt to change a billed order, oldest first.
 
-    That is the audit table plus, if ``pending``, what applying the command feed would add to it.
+    That is the audit table plus, if ``pending``, what the feed's commands would add to it that no job has
+    applied yet.
     """
     db = open_database(spark, source)
-    if not pending:
-        return fraud_report(db.frauds)
-    return fraud_report(materialize(with_pending_attempts(db, materialize(judged_log(db)))))
+    return fraud_report(db, materialize(pending_attempts(db, materialize)) if pending else None)
 
 
-def with_pending_attempts(db: Database, judged: DataFrame) -> DataFrame:
-    """The audit table plus the audited commands of ``judged``, which have no id yet."""
-    return append_rows(db.frauds, as_audit_entries(db, attempts_on_stored_orders(db, judged)))
+def pending_attempts(db: Database, store: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The rows that commands without a recorded outcome will try to write. ``store`` may keep the judged commands."""
+    unapplied = db.replace(order_changes=db.changes.join(db.outcomes, "seq", "left_anti"))
+    judged = store(with_outcome(judged_log(unapplied), *EFFECTIVE, *AUDITED))
+    return attempts_on_stored_orders(db, judged).select("ts", "actor", *ORDERS.columns)
 
 
-def fraud_report(frauds: DataFrame) -> DataFrame:
-    """Rows of the audit table under the report's names and in its order."""
-    entries = frauds.selectExpr("date_action AS action_time", "fraud_user AS actor", "action_text")
-    return sorted_with_rank(entries, time_levels("action_time"), "sort_pos")
+def fraud_report(db: Database, attempts: DataFrame | None) -> DataFrame:
+    """The audit table and ``attempts``, whose text is spelled out last, under the report's names and in its order."""
+    entries = db.frauds.selectExpr("date_action AS ts", "fraud_user AS actor", "action_text")
+    text = F.col("action_text")
+    if attempts is not None:
+        entries = union_all([entries, attempts])
+        text = F.when(F.isnull("order_id"), text).otherwise(audit_text(db.rules))
+    ranked = sorted_with_rank(entries, [F.col("ts")], "sort_pos", band=time_band("ts"))
+    return ranked.select(F.col("ts").alias("action_time"), "actor", text.alias("action_text"), "sort_pos")

@@ -1,14 +1,13 @@
-"""The reports as SQL views."""
+"""The reports as SQL views of one session, over tables of any origin."""
 
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.plans.orders.commands import judged_log
 from tillwork.plans.reports.menus import discounts_view, menu
 from tillwork.plans.reports.orders import CLOSING_DAY, closing_report, open_orders
-from tillwork.plans.reports.staff import employee_sheet, fraud_report, staff_rating, with_pending_attempts
+from tillwork.plans.reports.staff import employee_sheet, fraud_report, pending_attempts, staff_rating
 from tillwork.sources.database import Database, Source, open_database
 from tillwork.sources.schema import FRAUDS, STORED_TABLES
 
@@ -37,8 +36,7 @@ def register_views(
     """Make the tables and the seven reports queryable by name in this session, replacing earlier views.
 
     The views store nothing. ``day`` is the day of ``close_orders``, and ``headings`` renames the columns
-    of each report. Turn ``pending`` off if the command feed has been applied, so that ``staff_fraud``
-    shows the audit table alone.
+    of each report. Without ``pending``, ``staff_fraud`` shows the audit table alone and needs no feed.
     """
     reports = {
         "menu": menu(db.spark, db),
@@ -47,7 +45,7 @@ def register_views(
         "discounts_view": discounts_view(db.spark, db),
         "employee_sheet": employee_sheet(db.spark, db),
         "staff_rating": staff_rating(db.spark, db),
-        "staff_fraud": fraud_report(with_pending_attempts(db, judged_log(db)) if pending else db.frauds),
+        "staff_fraud": fraud_report(db, pending_attempts(db) if pending else None),
     }
     for name, rows in reports.items():
         rows.withColumnsRenamed((headings or {}).get(name, {})).createOrReplaceTempView(name)
