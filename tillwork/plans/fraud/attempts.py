@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.times import MINUTE, to_micros, whole
 from tillwork.operators.components import lowest_connected
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup, lookup
 from tillwork.sources.database import Database, Source, open_database
 from tillwork.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def blocked_attempt_bursts(spark: SparkSession, source: Source, gap_minutes: int
         .select("actor", "cell", F.count_if("opens").over(in_time).alias("burst"))
     )
     return (
-        lookup(attempts, bursts, ["actor", "cell"])
+        isolated_lookup(attempts, bursts, ["actor", "cell"])
         .groupBy("actor", "burst")
         .agg(
             F.min("ts").alias("first_ts"),
@@ -68,7 +68,7 @@ def tampering_rings(spark: SparkSession, source: Source) -> DataFrame:
     )
     # An account is represented by its lowest waiter, which leaves a graph of waiters alone.
     actors = links.groupBy("actor").agg(F.min("waiter").alias("anchor"), F.count("*").alias("links"))
-    roots = lowest_connected(lookup(links, actors, "actor").select("waiter", "anchor")).toDF("waiter", "root")
+    roots = lowest_connected(isolated_lookup(links, actors, "actor").select("waiter", "anchor")).toDF("waiter", "root")
     anchored = actors.groupBy(F.col("anchor").alias("waiter")).agg(
         F.count("*").alias("actors"), F.sum("links").alias("links")
     )
@@ -87,4 +87,4 @@ def tampering_rings(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("links").alias("link_count"),
         )
     )
-    return lookup(members, rings, "ring_id")
+    return isolated_lookup(members, rings, "ring_id")

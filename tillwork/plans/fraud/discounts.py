@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.money import discount_of, net_of, ratio
 from tillwork.functions.times import MINUTE, seconds_between, to_micros
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup
 from tillwork.plans.fraud.attempts import attempts_among
 from tillwork.plans.orders.billing import bill_requests, first_requests
 from tillwork.plans.orders.pricing import lines_of, order_gross, price_orders, with_rate
@@ -23,7 +23,7 @@ def discount_raised_before_bill(spark: SparkSession, source: Source, within_minu
     requests = first_requests(bill_requests(db)).selectExpr("order_id", "seq AS bill_seq", "ts AS bill_ts")
     change = F.struct("seq", "ts", "actor", F.col("discount").alias("card"), "bill_seq", "bill_ts")
     last_changes = (
-        lookup(_card_changes(db), requests, "order_id")
+        isolated_lookup(_card_changes(db), requests, "order_id")
         .where(F.col("seq") < F.col("bill_seq"))
         .groupBy("order_id")
         .agg(F.max(change).alias("last"))
@@ -64,9 +64,9 @@ def blocked_discount_value(spark: SparkSession, source: Source) -> DataFrame:
     )
     # Voided lines can make an order's gross negative, and then the lowest rate is the costly one.
     values = (discount_of(F.col("gross"), F.col(name)) for name in ("least_extra", "most_extra"))
-    grosses = order_gross(db, lines_of(db, tried.select("order_id").distinct()).dropna(subset=["qty"]))
+    grosses = order_gross(db, lines_of(db, materialize(tried.select("order_id").distinct())).dropna(subset=["qty"]))
     return (
-        lookup(tried, grosses, "order_id")
+        isolated_lookup(tried, grosses, "order_id")
         .groupBy("actor")
         .agg(
             F.sum("attempts").alias("attempt_count"),
@@ -87,11 +87,11 @@ def bills_under_another_card(spark: SparkSession, source: Source) -> DataFrame:
     rates = db.discounts.groupBy(F.col("discount_sum").alias("billed_rate")).agg(F.count("*").alias("matching_cards"))
     # Solving for the rate makes this an equi-join; multiplying back removes the rounding.
     explained = (
-        lookup(db.bills, price_orders(db, db.orders, db.lines), "order_id")
+        isolated_lookup(db.bills, price_orders(db, db.orders, db.lines), "order_id")
         .withColumn("billed_rate", (1 - ratio(paid, gross)).try_cast(RATE))
         .where((net_of(gross, billed_rate) == paid) & ~billed_rate.eqNullSafe(F.col("rate")))
     )
-    return lookup(explained, rates, "billed_rate").select(
+    return isolated_lookup(explained, rates, "billed_rate").select(
         "bill_id",
         "order_id",
         "waiter",

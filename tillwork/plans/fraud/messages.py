@@ -1,52 +1,79 @@
 """Reading attempted rows back out of audit text, the only form in which the audit table keeps them."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.functions.row_text import text_to_fields
+from tillwork.functions.row_text import read_field, text_to_fields
 from tillwork.operators.joins import lookup
-from tillwork.plans.orders.audit_log import audit_text
+from tillwork.rules import Rules
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location
 from tillwork.sources.runs import open_run
-from tillwork.sources.schema import ORDERS
+from tillwork.sources.schema import FRAUDS, FRAUDS_ARCHIVE, ORDERS
 from tillwork.sources.scratch import materialize
 
 
-def recover_audit_log(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
-    """Turn the audit table into typed attempts, with the columns that each one tried to change.
+def recover_audit_log(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, archive: bool = True
+) -> DataFrame:
+    """Turn the archived audit rows, or else the current audit table, into typed attempts.
 
-    Writes ``unparsed_messages``.
+    Writes ``attempts``, and the other rows with their text to ``unparsed_messages``. Returns every row
+    with its verdict and, if it parsed, the order row that it holds.
     """
     db, out = open_run(recover_audit_log, spark, source, out_dir)
-    return recover_attempts(db, db.frauds, out)
+    judged = materialize(parse_messages(db.rules, db[FRAUDS_ARCHIVE if archive else FRAUDS]))
+    out.write_tables({"attempts": _parsed(judged), "unparsed_messages": _unparsed(judged)})
+    return judged.drop("action_text")
+
+
+def parse_messages(rules: Rules, messages: DataFrame) -> DataFrame:
+    """Add a ``verdict`` on each ``action_text``, and the columns of the order in it if it is ``parsed``.
+
+    Otherwise it is ``other_text`` if it lacks the audit phrase, ``malformed`` if the rest is not a row of
+    five fields, and ``unreadable`` if a field does not spell a value of its type. Nothing is trimmed.
+    """
+    text, fields = F.col("action_text"), F.col("fields")
+    values = {name: read_field(fields[place], kind) for place, (name, kind) in enumerate(ORDERS.columns.items())}
+    misspelt = (fields[place].isNotNull() & F.isnull(name) for place, name in enumerate(values))
+    verdict = (
+        F.when(~text.startswith(rules.audit_prefix).eqNullSafe(True), "other_text")
+        .when(fields.isNull(), "malformed")
+        .when(reduce(or_, misspelt), "unreadable")
+        .otherwise("parsed")
+    )
+    shown = (F.when(F.col("verdict") == "parsed", F.col(name)).alias(name) for name in values)
+    return (
+        messages.withColumn("fields", text_to_fields(F.substr(text, F.lit(len(rules.audit_prefix) + 1)), len(values)))
+        .withColumns(values)
+        .withColumn("verdict", verdict)
+        .select(*messages.columns, "verdict", *shown)
+    )
 
 
 def recover_attempts(db: Database, messages: DataFrame, out: Folder) -> DataFrame:
     """Replace the ``action_text`` of each of ``messages`` by the order row that it holds.
 
     ``changed_cols`` names the fields that differ from the stored order, and is null if there is no such
-    order. A message that is not exactly what its recovered row would be logged as is set aside in
-    ``unparsed_messages``.
+    order. A message that does not parse is set aside in ``unparsed_messages``.
     """
-    body = F.substr("action_text", F.lit(len(db.rules.audit_prefix) + 1))
-    typed = {name: F.col("fields")[index].try_cast(ORDERS.columns[name]) for index, name in enumerate(ORDERS.columns)}
-    recovered = materialize(
-        messages.withColumn("fields", text_to_fields(body, len(typed)))
-        .withColumns(typed)
-        .withColumn("parses", audit_text(db.rules).eqNullSafe(F.col("action_text")))
-        .drop("fields")
-    )
-    unparsed = recovered.where(~F.col("parses")).select(*messages.columns)
-    out.table("unparsed_messages").write(unparsed)
+    judged = materialize(parse_messages(db.rules, messages))
+    out.table("unparsed_messages").write(_unparsed(judged))
 
     def if_changed(name: str) -> Column:
         return F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name)
 
     stored = db.orders.select("order_id", F.struct(*ORDERS.columns).alias("stored"))
     changed = F.when(F.col("stored").isNotNull(), F.concat_ws(",", *map(if_changed, ORDERS.columns)))
-    return (
-        lookup(recovered.where("parses"), stored, "order_id", "left")
-        .withColumn("changed_cols", changed)
-        .drop("action_text", "parses", "stored")
-    )
+    return lookup(_parsed(judged), stored, "order_id", "left").withColumn("changed_cols", changed).drop("stored")
+
+
+def _parsed(judged: DataFrame) -> DataFrame:
+    return judged.where("verdict = 'parsed'").drop("action_text", "verdict")
+
+
+def _unparsed(judged: DataFrame) -> DataFrame:
+    return judged.where("verdict != 'parsed'").drop(*ORDERS.columns)

@@ -1,10 +1,12 @@
 """Setting up the tables in a catalog namespace, where SQL users can find them."""
 
+from collections.abc import Sequence
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwork.functions.literals import sql_text
 from tillwork.operators.joins import union_all
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location
@@ -14,12 +16,17 @@ from tillwork.sources.schema import FRAUDS, STORED_TABLES, Table
 _TABLES = (*STORED_TABLES, FRAUDS)
 
 
-def create_tables(db: Database, out: Folder, namespace: str) -> list[str]:
+def default_namespace(out: Folder) -> str:
+    """A namespace that is named after the folder of its tables."""
+    return f"dining_{uuid5(NAMESPACE_URL, out.absolute().path).hex}"
+
+
+def create_tables(db: Database, out: Folder, namespace: str, tables: Sequence[Table] = _TABLES) -> list[str]:
     """Write into ``out``, and enter into ``namespace``, the tables that it lacks. Returns their names."""
     catalog, out = db.spark.catalog, out.absolute()
-    location = out.path.replace("\\", "\\\\").replace("'", "\\'")
-    db.spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'", args={"name": namespace})
-    missing = [table for table in _TABLES if not catalog.tableExists(f"{namespace}.{table.name}")]
+    create = f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {sql_text(out.path)}"
+    db.spark.sql(create, args={"name": namespace})
+    missing = [table for table in tables if not catalog.tableExists(f"{namespace}.{table.name}")]
     written = out.write_tables({table.name: db[table] for table in missing})
     for name, rows in written.items():
         catalog.createTable(f"{namespace}.{name}", out.table(name).path, "parquet", rows.schema)
@@ -35,7 +42,7 @@ def create_database(
     is named after the output folder. Returns the rows and nulls in every column of the tables.
     """
     db, out = open_run(create_database, spark, source, out_dir, incremental=True)
-    namespace = namespace or f"dining_{uuid5(NAMESPACE_URL, out.absolute().path).hex}"
+    namespace = namespace or default_namespace(out)
     create_tables(db, out, namespace)
     if lost := create_tables(db, out, namespace):
         raise RuntimeError(f"the catalog did not keep {', '.join(lost)}")
