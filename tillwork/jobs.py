@@ -36,10 +36,14 @@ def all_jobs() -> dict[str, Job]:
 def equivalent_sql(name: str) -> str:
     """DuckDB SQL that states, independently of the Spark code, what ``name`` returns by default.
 
-    It lies in ``<name>.sql`` beside the job. There, ``${other}`` stands for ``other.sql`` as a subquery.
+    It lies in ``<name>.sql`` beside the job.
     """
-    text = sql_files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{equivalent_sql(used[1])})", text)
+    return with_subqueries(sql_files()[name].read_text(encoding="utf-8"))
+
+
+def with_subqueries(sql: str) -> str:
+    """``sql`` with each ``${name}`` replaced by the package's SQL of that name."""
+    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{equivalent_sql(used[1])})", sql)
 
 
 @cache

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import lookup, union_all
+from tillwork.operators.joins import isolated_lookup, lookup, union_all
 from tillwork.operators.tasks import Batches, map_batches
 from tillwork.sources.scratch import materialize
 
@@ -35,6 +35,14 @@ def shared_baskets(baskets: DataFrame, min_shared: int = 1) -> DataFrame:
     return lookup(pairs, diagonal.toDF("item_b", "baskets_b"), "item_b")
 
 
+def without_rare_items(baskets: DataFrame, key: str, min_shared: int) -> DataFrame:
+    """The baskets, known by ``key``, cut down to the items that ``min_shared`` or more of them hold."""
+    held = baskets.select(key, F.explode("items").alias("item"))
+    frequent = materialize(held.groupBy("item").count().where(F.col("count") >= min_shared))
+    kept = lookup(held, frequent, "item", "left_semi")
+    return materialize(kept.groupBy(key).agg(F.collect_list("item").alias("items")).where(F.array_size("items") > 1))
+
+
 def frequent_sets(baskets: DataFrame, min_shared: int) -> DataFrame:
     """Every set of two or more ``items``, sorted, that ``min_shared`` or more baskets hold, with that number.
 
@@ -59,7 +67,7 @@ def frequent_sets(baskets: DataFrame, min_shared: int) -> DataFrame:
     while not found[-1].isEmpty():
         extensions = found[-1].groupBy("prefix").agg(F.sort_array(F.collect_list("item")).alias("extensions"))
         rests = materialize(
-            lookup(rests, extensions.where(F.array_size("extensions") > 1), "prefix")
+            isolated_lookup(rests, extensions.where(F.array_size("extensions") > 1), "prefix")
             .withColumn("rest", F.array_intersect("extensions", "rest"))
             .groupBy("prefix", "rest")
             .agg(F.sum("shared").alias("shared"))

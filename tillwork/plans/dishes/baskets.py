@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.money import ratio
-from tillwork.operators.cooccurrence import frequent_sets, shared_baskets
-from tillwork.operators.joins import lookup
+from tillwork.operators.cooccurrence import frequent_sets, shared_baskets, without_rare_items
+from tillwork.operators.joins import isolated_lookup, lookup
 from tillwork.sources.database import Database, Source, open_database
 from tillwork.sources.scratch import materialize
 
@@ -38,7 +38,8 @@ def frequent_meal_sets(spark: SparkSession, source: Source, min_orders: int = 10
     larger frequent set contains it.
     """
     baskets = order_baskets(open_database(spark, source))
-    sets = materialize(frequent_sets(baskets, max(min_orders, -(-baskets.count() // one_in))))
+    often = max(min_orders, -(-baskets.count() // one_in))
+    sets = materialize(frequent_sets(without_rare_items(baskets, "order_id", often), often))
     contained = (
         sets.select("items", F.explode("items").alias("item"))
         .select(F.array_remove("items", F.col("item")).alias("items"), F.lit(True).alias("contained"))
@@ -63,12 +64,12 @@ def set_menu_matches(spark: SparkSession, source: Source, min_size: int = 3, max
     placed = db.placements.selectExpr("menu_l1", "menu_l2_name AS set_name", "meal AS meal_id").dropna().distinct()
     sizes = placed.groupBy(*lunch).agg(F.count("*").alias("set_size"))
     lunches = (
-        lookup(placed, sizes.where(F.col("set_size").between(min_size, max_size)), lunch)
+        isolated_lookup(placed, sizes.where(F.col("set_size").between(min_size, max_size)), lunch)
         .groupBy(*lunch)
         .agg(F.collect_list("meal_id").alias("courses"), F.max("meal_id").alias("meal_id"))
     )
     trays = (
-        lookup(db.lines, lunches.select(F.explode("courses").alias("meal_id")).distinct(), "meal_id")
+        isolated_lookup(db.lines, lunches.select(F.explode("courses").alias("meal_id")).distinct(), "meal_id")
         .groupBy("order_id", "meal_id")
         .agg(F.sum("qty").alias("portions"))
         .where(F.col("portions") > 0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.money import GROSS, line_gross, ratio
 from tillwork.functions.times import month_of
-from tillwork.operators.joins import flag_known, lookup
+from tillwork.operators.joins import flag_known, isolated_lookup, lookup
 from tillwork.operators.ordering import OrderedScan, total
 from tillwork.plans.orders.pricing import with_price
 from tillwork.sources.database import Database, Source, open_database
@@ -18,7 +18,7 @@ def menu_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     scopes = F.expr("stack(3, 'category', menu_l1_id, category, 'menu', menu_l1_id, NULL, 'total', NULL, NULL)")
     covered = _listings(db).select("meal_id", scopes.alias("grain", "menu_l1_id", "category")).distinct()
     return (
-        lookup(covered, _sold(db), "meal_id")
+        isolated_lookup(covered, _sold(db), "meal_id")
         .groupBy("grain", "menu_l1_id", "category")
         .agg(F.count("*").alias("meal_count"), F.sum("portions").alias("portions"), F.sum("gross").alias("gross"))
     )
@@ -49,7 +49,7 @@ def meal_abc_classes(spark: SparkSession, source: Source, a_percent: int = 80, b
     better, overall = F.col("better"), F.col("overall")
     abc_class = F.when(better * 100 < overall * a_percent, "A").when(better * 100 < overall * b_percent, "B")
     return (
-        lookup(sellers, scan.after(levels, better=total("tied")), "gross")
+        isolated_lookup(sellers, scan.after(levels, better=total("tied")), "gross")
         .withColumn("overall", sellers.agg(F.sum("gross")).scalar())
         .withColumns({"share_before": ratio(better, overall), "abc_class": abc_class.otherwise("C")})
         .select("meal_id", "gross", "share_before", "abc_class")

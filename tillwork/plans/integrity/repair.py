@@ -5,7 +5,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import flag_known, lookup, union_all
+from tillwork.operators.joins import flag_known, isolated_lookup, union_all
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
@@ -49,5 +49,5 @@ def _with_violation(db: Database, table: Table) -> DataFrame:
         rows = note(checked, column, "orphan", f"{column} IS NOT NULL AND NOT known")
     for column in table.unique:
         keepers = rows.where("broken IS NULL").groupBy(column).agg(F.min(table.key).alias("keeper"))
-        rows = note(lookup(rows, keepers, column, "left"), column, "duplicate", f"{table.key} > keeper")
+        rows = note(isolated_lookup(rows, keepers, column, "left"), column, "duplicate", f"{table.key} > keeper")
     return rows

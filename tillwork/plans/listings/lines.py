@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.money import GROSS, discount_of, line_gross, net_of
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup, lookup
 from tillwork.plans.orders.pricing import order_gross, with_price, with_rate
 from tillwork.plans.staff.directory import employee_names
 from tillwork.sources.database import Source, open_database
@@ -33,7 +33,7 @@ def lines_with_order_portions(spark: SparkSession, source: Source) -> DataFrame:
     """Every line beside the portions of its whole order. Lines with no order form one group."""
     lines = open_database(spark, source).lines
     portions = lines.groupBy("order_id").agg(F.sum("qty").alias("order_portions"))
-    return lookup(lines, portions, "order_id", match_nulls=True)
+    return isolated_lookup(lines, portions, "order_id", match_nulls=True)
 
 
 def billed_line_details(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,7 +42,7 @@ def billed_line_details(spark: SparkSession, source: Source) -> DataFrame:
     first_bills = db.bills.groupBy("order_id").agg(F.min("bill_id").alias("bill_id"))
     orders = lookup(db.orders.join(first_bills, "order_id"), employee_names(db).toDF("waiter", "waiter_name"), "waiter")
     orders = lookup(orders, db.discounts.withColumnRenamed("discount_id", "discount"), "discount")
-    return lookup(lookup(db.lines, orders, "order_id"), db.meals, "meal_id").select(
+    return lookup(isolated_lookup(db.lines, orders, "order_id"), db.meals, "meal_id").select(
         "bill_id", "order_id", "waiter_name", "discount_name", "meal_name", "qty"
     )
 

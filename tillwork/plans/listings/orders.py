@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.row_text import row_to_text
 from tillwork.functions.times import seconds_between
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup, lookup
 from tillwork.operators.mutations import append_rows
 from tillwork.plans.orders.admission import numbered_new_orders, with_defaults
 from tillwork.plans.orders.billing import revenue_by_waiter
@@ -53,12 +53,16 @@ def orders_by_report(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(db.orders, reports, "status", "left").groupBy("report").agg(F.count("*").alias("order_count"))
 
 
-def open_order_snapshot(spark: SparkSession, source: Source, as_of: datetime = datetime(2024, 5, 1)) -> DataFrame:
-    """The open orders, all stamped with one wall-clock time, and how long each has been open by then."""
+def open_order_snapshot(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
+    """The open orders, all stamped with one wall-clock time, and how long each has been open by then.
+
+    The time is ``as_of``, or else the session's clock when the query runs.
+    """
     db = open_database(spark, source)
+    stamp = F.localtimestamp() if as_of is None else F.lit(as_of.isoformat()).cast(TIME)
     return (
         db.orders.where(db.rules.is_open())
-        .select("order_id", "order_date", F.lit(as_of.isoformat()).cast(TIME).alias("as_of"))
+        .select("order_id", "order_date", stamp.alias("as_of"))
         .withColumn("seconds_open", seconds_between("order_date", "as_of"))
     )
 
@@ -87,7 +91,7 @@ def orders_with_waiter_revenue(spark: SparkSession, source: Source) -> DataFrame
     """Every order beside all that its waiter has ever billed."""
     db = open_database(spark, source)
     revenue = revenue_by_waiter(db).toDF("waiter", "waiter_revenue")
-    return lookup(db.orders.select("order_id", "waiter"), revenue, "waiter", "left")
+    return isolated_lookup(db.orders.select("order_id", "waiter"), revenue, "waiter", "left")
 
 
 def pending_orders(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import lookup, union_all
+from tillwork.operators.joins import isolated_lookup, lookup, union_all
 from tillwork.plans.loading.loads import load_rows
 from tillwork.plans.loading.staged import rows_for, targets
 from tillwork.sources.database import Database, Source
@@ -39,7 +39,7 @@ def import_order_lines(spark: SparkSession, source: Source, out_dir: Location |
     _, accepted = _import(db, LINES, out)
     added = accepted.groupBy("order_id").agg(F.count("*").alias("lines_added"))
     return (
-        lookup(out.table(LINES.name).read(LINES.ddl), added, "order_id", match_nulls=True)
+        isolated_lookup(out.table(LINES.name).read(LINES.ddl), added, "order_id", match_nulls=True)
         .groupBy("order_id", "lines_added")
         .agg(
             F.count("*").alias("line_count"),

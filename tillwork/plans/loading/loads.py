@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.claims import granted_claims
-from tillwork.operators.joins import flag_known, lookup, union_all
+from tillwork.operators.joins import flag_known, isolated_lookup, lookup, union_all
 from tillwork.operators.mutations import append_rows
 from tillwork.plans.loading.keys import stored_keys, with_new_ids
 from tillwork.plans.loading.staged import KEY_SLOT, checked_rows, contested_claims, rows_for, targets
@@ -86,14 +86,14 @@ def _faulty_rows(db: Database, checked: DataFrame) -> DataFrame:
     """The rows that refuse their batch: by a fault of their own, or by a value that is taken."""
     claims = materialize(contested_claims(db, checked, STORED_TABLES))
     batch_claims = claims.groupBy("batch_id", "claim").agg(F.min("row_no").alias("first_in_batch"))
-    repeats = lookup(claims, batch_claims, ["batch_id", "claim"]).where(
+    repeats = isolated_lookup(claims, batch_claims, ["batch_id", "claim"]).where(
         F.col("stored") | (F.col("row_no") > F.col("first_in_batch"))
     )
     unsound = union_all([checked.where(F.col("fault") != "wrong_role"), repeats])
     hopeless = materialize(unsound.groupBy("batch_id").agg(F.min("row_no").alias("row_no")))
 
     contenders = lookup(batch_claims, hopeless, "batch_id", "left_anti").withColumnRenamed("batch_id", "claimant")
-    too_late = lookup(claims, granted_claims(contenders), "claim").where(F.col("claimant") < F.col("batch_id"))
+    too_late = isolated_lookup(claims, granted_claims(contenders), "claim").where(F.col("claimant") < F.col("batch_id"))
     return hopeless.unionByName(too_late.select("batch_id", "row_no"))
 
 

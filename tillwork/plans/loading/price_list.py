@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.literals import read_literal
-from tillwork.operators.joins import lookup, union_all
+from tillwork.operators.joins import isolated_lookup, union_all
 from tillwork.operators.ordering import highest_key, number_rows
 from tillwork.plans.loading.staged import literal, well_formed_rows
 from tillwork.sources.database import Source
@@ -27,7 +27,7 @@ def upsert_price_list(spark: SparkSession, source: Source, out_dir: Location | N
         .groupBy("meal_name")
         .agg(F.max("row_no").alias("row_no"), F.max_by("price", "row_no").alias("price"))
     )
-    repriced = lookup(db.meals, listed, "meal_name", "left").select(
+    repriced = isolated_lookup(db.meals, listed, "meal_name", "left").select(
         "meal_id",
         "meal_name",
         F.coalesce("price", "meal_cost").alias("meal_cost"),

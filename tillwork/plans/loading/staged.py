@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.literals import read_literal
-from tillwork.operators.joins import flag_known, lookup, union_all
+from tillwork.operators.joins import flag_known, isolated_lookup, union_all
 from tillwork.plans.staff.directory import servers
 from tillwork.sources.database import Database
 from tillwork.sources.schema import FOREIGN_KEYS, ORDERS, Table, column_defaults
@@ -121,7 +121,7 @@ def contested_claims(db: Database, checked: DataFrame, tables: Sequence[Table])
         db[table].selectExpr(*claim(table, name, name)) for table in tables for name in table.distinct_columns
     )
     # Sifting by digest first lets a small load scan the stored tables without shuffling them.
-    stored = lookup(stored, claims.select("digest").distinct(), "digest")
+    stored = isolated_lookup(stored, claims.select("digest").distinct(), "digest")
     contested = (
         union_all([claims, stored])
         .groupBy("claim")
@@ -129,7 +129,7 @@ def contested_claims(db: Database, checked: DataFrame, tables: Sequence[Table])
         .where((F.col("uses") > 1) & (F.col("staged") > 0))
         .select("claim", "first_row", (F.col("uses") > F.col("staged")).alias("stored"))
     )
-    return lookup(claims.drop("digest"), contested, "claim")
+    return isolated_lookup(claims.drop("digest"), contested, "claim")
 
 
 def _case(branches: Mapping[Table, str]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.times import day_of, iso_weekday
-from tillwork.operators.joins import flag_known, lookup
+from tillwork.operators.joins import flag_known, isolated_lookup
 from tillwork.plans.revenue.visits import visits
 from tillwork.sources.database import Database, Source, open_database
 from tillwork.sources.scratch import materialize
@@ -79,7 +79,7 @@ def score_tampering_risk(spark: SparkSession, source: Source, cutoff: date = dat
     for index, trait in enumerate(traits):
         weights = evidence.where(F.col("trait") == index).select(F.col("value").alias(trait), "evidence")
         scored = (
-            lookup(scored, weights, trait, "left", match_nulls=True)
+            isolated_lookup(scored, weights, trait, "left", match_nulls=True)
             .withColumn("log_odds", F.col("log_odds") + F.coalesce("evidence", F.lit(0.0)))
             .drop("evidence")
         )

@@ -1,26 +1,22 @@
 """Suggesting further dishes for an order.
 
-Each dish in the order votes for every other dish with the share of its past baskets that held that one
-too. Votes are whole numbers, so they add up the same in any order, and ties go to the commoner dish.
+Each dish in the order votes for its strongest neighbours, with the share of its past baskets that held the
+neighbour too. Votes are whole numbers, so they add up the same in any order, and ties go to the commoner dish.
 """
 
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.times import day_of
 from tillwork.operators.cooccurrence import shared_baskets
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import lookup, union_all
 from tillwork.operators.ordering import number_rows
-from tillwork.operators.tasks import Batches, map_batches
 from tillwork.plans.dishes.baskets import order_baskets
 from tillwork.sources.database import Source, open_database
+from tillwork.sources.scratch import materialize
 
-# The matrix of votes among this many dishes takes 16 MiB.
-MAX_BROADCAST_DISHES = 2048
 # Damps the votes of dishes that have been seen in only a few baskets.
 _PRIOR_BASKETS = 5
 
@@ -45,74 +41,39 @@ def recommend_meals(
     )
 
 
-def suggest(
-    baskets: DataFrame, history: DataFrame, dishes: DataFrame, count: int, broadcast_limit: int = MAX_BROADCAST_DISHES
-) -> DataFrame:
-    """Add ``suggestions`` to rows of ``order_id`` and ``items``: the best ``count`` other ``dishes``, best first.
-
-    ``history`` holds past baskets. Every dish is a candidate. Up to ``broadcast_limit``
-    dishes the votes are broadcast as a matrix, and beyond that they are joined, with the same result.
-    """
+def strongest_neighbours(history: DataFrame, neighbours: int) -> DataFrame:
+    """The model, from all baskets of ``history``: the ``votes`` of each ``voter`` for its best ``neighbours``."""
     both_ways = F.expr("stack(2, item_a, item_b, baskets_a, item_b, item_a, baskets_b)")
-    votes = (
+    strength = F.row_number().over(Window.partitionBy("voter").orderBy(F.desc("shared"), "item"))
+    return materialize(
         shared_baskets(history)
         .select("shared", both_ways.alias("voter", "item", "baskets"))
+        .withColumn("strength", strength)
+        .where(F.col("strength") <= neighbours)
         .selectExpr("voter", "item", f"shared * 1000000 DIV (baskets + {_PRIOR_BASKETS}) AS votes")
     )
-    seen = history.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
-    dishes = dishes.toDF("item")
-    score = _score_by_matrix if dishes.count() <= broadcast_limit else _score_by_join
-    return score(baskets, votes, dishes.join(seen, "item", "left").fillna(0), count)
-
-
-def _score_by_matrix(baskets: DataFrame, votes: DataFrame, dishes: DataFrame, count: int) -> DataFrame:
-    """Collect the votes, whose number the caller has bounded, and sum their rows for each basket."""
-    commonest_first = sorted(dishes.collect(), key=lambda dish: (-dish.baskets, dish.item))
-    ids = np.array([dish.item for dish in commonest_first], np.int64)
-    by_id = np.argsort(ids)
-
-    def places_of(items: np.ndarray) -> np.ndarray:
-        return by_id[np.searchsorted(ids, items, sorter=by_id)]
 
-    cells = votes.toArrow()
-    matrix = np.zeros((len(ids), len(ids)), np.int32)
-    matrix[places_of(cells["voter"].to_numpy()), places_of(cells["item"].to_numpy())] = cells["votes"].to_numpy()
-    shared_matrix = baskets.sparkSession.sparkContext.broadcast(matrix)
-
-    def best_for(held: np.ndarray) -> np.ndarray:
-        # One number sorts by votes and then by place, and leaves the place as its remainder.
-        penalty = np.arange(len(ids)) - shared_matrix.value[held].sum(axis=0, dtype=np.int64) * len(ids)
-        candidates = np.delete(penalty, held)
-        best = np.partition(candidates, count)[:count] if len(candidates) > count else candidates
-        return ids[np.sort(best) % len(ids)]
-
-    def add_suggestions(batches: Batches) -> Batches:
-        for batch in batches:
-            ends = np.cumsum(batch["items"].value_lengths().to_numpy())
-            held = np.split(places_of(batch["items"].flatten().to_numpy()), ends[:-1])
-            yield batch.append_column("suggestions", pa.array(map(best_for, held), pa.list_(pa.int64())))
-
-    return map_batches(baskets, add_suggestions, f"{baskets.schema.toDDL()}, suggestions array<bigint>")
 
+def suggest(baskets: DataFrame, history: DataFrame, dishes: DataFrame, count: int, neighbours: int = 24) -> DataFrame:
+    """Add ``suggestions`` to rows of ``order_id`` and ``items``: the best ``count`` other ``dishes``, best first.
 
-def _score_by_join(baskets: DataFrame, votes: DataFrame, dishes: DataFrame, count: int) -> DataFrame:
-    places = number_rows(dishes, [F.desc("baskets"), "item"], "place").select("item", "place")
+    A basket's work grows with its own size and with ``neighbours``, but not with the number of dishes.
+    """
+    seen = history.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
+    counted = dishes.toDF("item").join(seen, "item", "left").fillna(0)
+    places = number_rows(counted, [F.desc("baskets"), "item"], "place").select("item", "place")
     held = baskets.select("order_id", F.explode("items").alias("item"))
-    voted = lookup(held.toDF("order_id", "voter"), votes, "voter").drop("voter")
+    voted = lookup(held.toDF("order_id", "voter"), strongest_neighbours(history, neighbours), "voter")
     # A dish with no votes can only be chosen if it is among this many of the commonest.
     commonest = F.sequence(F.lit(1).cast("bigint"), F.array_size("items") + count)
     fillers = lookup(baskets.select("order_id", F.explode(commonest).alias("place")), places, "place")
     scores = (
-        voted.unionByName(fillers.select("order_id", "item", F.lit(0).alias("votes")))
+        union_all([voted, fillers.withColumn("votes", F.lit(0)), held.withColumn("is_held", F.lit(True))])
+        .repartition("order_id")
         .groupBy("order_id", "item")
-        .agg(F.sum("votes").alias("votes"))
-        .join(held, ["order_id", "item"], "left_anti")
-    )
-    best = (
-        lookup(scores, places, "item")
-        .withColumn("choice", F.row_number().over(Window.partitionBy("order_id").orderBy(F.desc("votes"), "place")))
-        .where(F.col("choice") <= count)
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list(F.struct("choice", "item")))["item"].alias("suggestions"))
+        .agg(F.sum("votes").alias("votes"), F.max("is_held").alias("is_held"))
+        .where(F.isnull("is_held"))
     )
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "place", "item")))["item"]
+    best = lookup(scores, places, "item").groupBy("order_id").agg(F.slice(in_order, 1, count).alias("suggestions"))
     return baskets.join(best, "order_id", "left").withColumn("suggestions", F.coalesce("suggestions", F.array()))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup
 from tillwork.operators.ordering import OrderedScan, total
 from tillwork.plans.orders.pricing import price_orders
 from tillwork.sources.database import Source, open_database
@@ -21,7 +21,7 @@ def bill_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     )
     prices = price_orders(db, db.orders, db.lines).selectExpr("order_id", "net AS repriced")
     return (
-        lookup(db.bills, prices, "order_id")
+        isolated_lookup(db.bills, prices, "order_id")
         .where(~paid.eqNullSafe(repriced))
         .select("bill_id", "order_id", paid, repriced, (paid - repriced).alias("difference"), finding.alias("finding"))
     )

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.money import GROSS, discount_of, line_gross, net_of
 from tillwork.functions.times import day_of, month_of
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup, lookup
 from tillwork.plans.orders.billing import bill_requests
 from tillwork.plans.orders.pricing import lines_of, order_gross, price_orders, with_price, with_rate
 from tillwork.sources.database import Source, open_database
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
+from tillwork.sources.scratch import materialize
 
 
 def priced_order_lines(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
@@ -25,7 +26,8 @@ def priced_order_lines(spark: SparkSession, source: Source, out_dir: Location |
     gross, rate = F.col("gross"), F.col("rate")
     orders = with_rate(db, db.orders, "inner").join(order_gross(db, db.lines), "order_id")
     orders = orders.select("order_id", "order_date", "waiter", "rate", gross.alias("order_gross"))
-    lines = with_price(db, lookup(db.lines, orders, "order_id")).withColumn("order_month", month_of("order_date"))
+    lines = with_price(db, isolated_lookup(db.lines, orders, "order_id"))
+    lines = lines.withColumn("order_month", month_of("order_date"))
     # The writer needs each task's rows by month, and they sort faster before the wide decimals are added.
     priced = lines.sortWithinPartitions("order_month").select(
         "order_id",
@@ -50,7 +52,7 @@ def order_receipts(spark: SparkSession, source: Source, out_dir: Location | None
     and returns it.
     """
     db, out = open_run(order_receipts, spark, source, out_dir)
-    requested = bill_requests(db).select("order_id").distinct()
+    requested = materialize(bill_requests(db).select("order_id").distinct())
     portions = (
         lines_of(db, requested).dropna(subset=["qty"]).groupBy("order_id", "meal_id").agg(F.sum("qty").alias("qty"))
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.money import ratio
 from tillwork.functions.times import day_of, month_of
-from tillwork.operators.joins import lookup, union_all
+from tillwork.operators.joins import isolated_lookup, lookup, union_all
 from tillwork.operators.ordering import range_ends
-from tillwork.operators.ranking import amount_levels, with_rank
+from tillwork.operators.ranking import amount_band, with_rank
 from tillwork.plans.orders.billing import bills_by_waiter
 from tillwork.plans.staff.directory import employee_names
 from tillwork.sources.database import Database, Source, open_database
@@ -25,7 +25,7 @@ def bill_revenue_shares(spark: SparkSession, source: Source) -> DataFrame:
     bills = lookup(dated, db.orders.select("order_id", "waiter"), "order_id", "left")
     by_waiter = bills.groupBy("waiter").agg(revenue.alias("waiter_revenue"))
     by_day = dated.groupBy("bill_day").agg(revenue.alias("day_revenue"))
-    return lookup(lookup(bills, by_waiter, "waiter", "left"), by_day, "bill_day", "left").select(
+    return isolated_lookup(isolated_lookup(bills, by_waiter, "waiter", "left"), by_day, "bill_day", "left").select(
         "bill_id",
         "paid_amount",
         "waiter",
@@ -94,7 +94,7 @@ def top_waiters_by_month(spark: SparkSession, source: Source, places: int = 10)
         .agg(F.sum("paid_amount").alias("revenue"))
     )
     named = materialize(lookup(monthly, employee_names(db), "employee_id"))
-    placed = materialize(with_rank(named, amount_levels("revenue"), "place", F.desc, within=["month_start"]))
+    placed = materialize(with_rank(named, [F.col("revenue")], "place", F.desc, amount_band("revenue"), ["month_start"]))
     month_before = placed.select(
         F.add_months("month_start", 1).alias("month_start"), "employee_id", F.col("place").alias("previous_place")
     )
@@ -157,7 +157,7 @@ def approx_bill_quantiles(spark: SparkSession, source: Source, accuracy: int = 2
         for index, name in enumerate(shares)
     )
     return (
-        lookup(amounts, estimates, "month_start", match_nulls=True)
+        isolated_lookup(amounts, estimates, "month_start", match_nulls=True)
         .groupBy("month_start")
         .agg(F.count("*").alias("bill_count"), *exact)
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.times import day_of, iso_weekday, seconds_between
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup
 from tillwork.operators.ordering import OrderedScan, total
 from tillwork.sources.database import Database, Source, open_database
 
@@ -65,4 +65,4 @@ def time_to_bill_percentiles(spark: SparkSession, source: Source) -> DataFrame:
         for percent in (50, 90, 99)
     )
     cumulative = scan.before(histogram, shorter=total("orders"))
-    return lookup(cumulative, sizes, slot).groupBy(*slot, "order_count").agg(*percentiles)
+    return isolated_lookup(cumulative, sizes, slot).groupBy(*slot, "order_count").agg(*percentiles)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.money import GROSS, ratio
 from tillwork.functions.times import month_of
 from tillwork.operators.intervals import disjoint_parts
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup, lookup
 from tillwork.plans.orders.billing import revenue_by_waiter
 from tillwork.plans.staff.directory import positioned_staff
 from tillwork.plans.staff.shifts import minutes_covered, usable_shifts
@@ -28,7 +28,7 @@ def labour_cost_by_month(spark: SparkSession, source: Source) -> DataFrame:
     revenue = db.bills.groupBy(month_of("date_paid").alias("month_start")).agg(
         F.sum("paid_amount").alias("month_revenue")
     )
-    return lookup(payroll, revenue, "month_start", "left").withColumn(
+    return isolated_lookup(payroll, revenue, "month_start", "left").withColumn(
         "cost_share", ratio("salary_cost", "month_revenue")
     )
 
