@@ -67,8 +67,19 @@ class _Maker(Random):
             "bills": [self.bill(3 * i - 20) for i in range(90)],
             "order_changes": self.repeat([self.change(7 * i - 100) for i in range(900)]),
             "staged_rows": self.repeat([self.staged_row(i - 10) for i in range(900)]),
+            "frauds_archive": [(i, self.choice(_TEXTS), self.maybe(NOON), self.audit_text()) for i in range(400)],
         }
 
+    def audit_text(self):
+        ids = ["7", "-1", "+007", '"3"', ""] * 8 + [str(2**63), '""', '" 1"', "1.0", "1e2", "١"]
+        times = ['"2024-03-10 02:30:00"', '"0001-01-01 00:00:00.250"', ""] * 5 + ["2024-03-10", '"2024-01-01 1:00:00"']
+        times += [f'"{time}"' for time in ("2023-02-29 10:00:00", "2023-01-01 24:00:00", "0000-01-01 01:00:00")]
+        times += ['"2023-01-01 23:59:60"', '"2023-01-01 10:00:00.1234567"']
+        statuses = ["billed", "", '""', '"a ""b"", (c)\\\\\n"'] * 4 + ["a b", '"a"b"', '"a\\b"', "a,b"]
+        fields = ",".join(self.choice(pool) for pool in (ids, ids, times, ids, statuses))
+        text = f"Attempt to change a closed order ({fields})"
+        return self.choice([text] * 12 + [None, text[:-1], text + "\n", " " + text, text[:33]])
+
     def maybe(self, value):
         return None if self.random() < 0.08 else value
 

@@ -7,17 +7,24 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from tillwork.sources.schema import CHANGES, STAGED_ROWS, STORED_TABLES
+from tillwork.jobs import equivalent_sql, with_subqueries
+from tillwork.sources.schema import INPUT_TABLES
 
 
 def run_sql(sql: str, folder: Path | str) -> pa.Table:
     """Run DuckDB SQL in this process over the tables of ``folder``."""
     with duckdb.connect() as connection:
-        for table in (*STORED_TABLES, CHANGES, STAGED_ROWS):
+        for table in INPUT_TABLES:
             connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM '{folder}/{table.name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
 
+def expected_table(name: str, folder: Path | str) -> pa.Table:
+    """The result of the SQL called ``name``: a file of the tests' own, or the equivalent of a job."""
+    own = Path(__file__).with_name("sql") / f"{name}.sql"
+    return run_sql(with_subqueries(own.read_text("utf-8")) if own.exists() else equivalent_sql(name), folder)
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Require the same columns, types and rows in any order. Only doubles may differ, by rounding."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual

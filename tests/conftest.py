@@ -19,7 +19,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
+            # On tables this small, the optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+            ),
             "spark.buffer.pageSize": "2m",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

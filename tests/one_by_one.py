@@ -46,7 +46,7 @@ class Till:
         self.orders = {row[0]: Order(row[0], dict(zip(_FIELDS, row[1:]))) for row in tables["guest_orders"]}
         self.last_order_id = max(self.orders, default=0)
         self.stray_lines = [line for line in tables["orders_details"] if line[0] not in self.orders]
-        self.bills = list(tables["bills"])
+        self.stored_ids, self.stored_bills, self.bills = set(self.orders), tables["bills"], list(tables["bills"])
         self.frauds, self.outcomes = [], []
         for order_id, *line in tables["orders_details"]:
             if order_id in self.orders:
@@ -68,10 +68,15 @@ class Till:
 
     def tables(self) -> dict[str, Counter]:
         lines = [(order_id, *line) for order_id, order in self.orders.items() for line in order.lines]
+        taken_over = self.orders.keys() - self.stored_ids
+        dangling_lines = Counter(line for line in self.stray_lines if line[0] in taken_over)
+        dangling_bills = Counter(bill for bill in self.stored_bills if bill[1] in taken_over)
         return {
             "guest_orders": Counter((order_id, *order.values.values()) for order_id, order in self.orders.items()),
-            "orders_details": Counter(lines + self.stray_lines),
-            "bills": Counter(self.bills),
+            "orders_details": Counter(lines + self.stray_lines) - dangling_lines,
+            "bills": Counter(self.bills) - dangling_bills,
+            "dangling_lines": dangling_lines,
+            "dangling_bills": dangling_bills,
             "frauds": Counter(self.frauds),
             "outcomes": Counter(self.outcomes),
         }

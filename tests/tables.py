@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork import ENGLISH, Database, Rules
-from tillwork.sources.schema import BILL_AMOUNT, FRAUDS, PRICE, RATE, TABLES
+from tillwork.sources.schema import BILL_AMOUNT, INPUT_TABLES, PRICE, RATE, TABLES
 
 Tables = dict[str, list[tuple]]
 
@@ -70,7 +70,7 @@ def to_arrow(name: str, rows: Iterable[Sequence]) -> pa.Table:
 def save_tables(folder: Path, tables: Tables) -> Path:
     """Write an input folder in which the tables not given are empty."""
     folder.mkdir(exist_ok=True)
-    for name in (TABLES.keys() - {FRAUDS.name}) | tables.keys():
+    for name in {table.name for table in INPUT_TABLES} | tables.keys():
         pq.write_table(to_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
     return folder
 
@@ -102,5 +102,5 @@ def written(spark: SparkSession, folder: Path, name: str) -> DataFrame:
 
 def load_tables(folder: Path) -> Tables:
     """The tables of an input folder as Python rows."""
-    tables = {name: pq.read_table(folder / f"{name}.parquet") for name in TABLES.keys() - {FRAUDS.name}}
+    tables = {table.name: pq.read_table(folder / f"{table.name}.parquet") for table in INPUT_TABLES}
     return {name: [tuple(row.values()) for row in table.to_pylist()] for name, table in tables.items()}

@@ -5,9 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from tests.compare import run_sql
+from tests.compare import expected_table
 from tests.tables import NOON, bag_of, bistro, rows_of, written
-from tillwork.jobs import equivalent_sql
 from tillwork.plans.dishes.baskets import frequent_meal_sets
 from tillwork.plans.dishes.sketches import approx_heavy_waiter_meals, approx_orders_per_meal
 from tillwork.plans.revenue.takings import approx_bill_quantiles
@@ -19,7 +18,7 @@ def folder(request, awkward_dir, data_root):
 
 
 def exact(name: str, folder) -> list[tuple]:
-    return [tuple(row.values()) for row in run_sql(equivalent_sql(name), folder).to_pylist()]
+    return [tuple(row.values()) for row in expected_table(name, folder).to_pylist()]
 
 
 def test_distinct_orders_are_estimated_closely(spark, folder, tmp_path):

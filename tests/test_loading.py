@@ -5,12 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from tests.compare import run_sql
+from tests.compare import expected_table
 from tests.interruptions import stopped_at
 from tests.one_by_one import load_strictly
 from tests.tables import BISTRO, NOON, bag_of, bistro, rows_of, save_tables, staged, written
 from tillwork import Database
-from tillwork.jobs import equivalent_sql
 from tillwork.plans.loading.catalog import create_database
 from tillwork.plans.loading.imports import import_bills
 from tillwork.plans.loading.loads import load_batches_all_or_nothing, load_staged_rows
@@ -43,8 +42,8 @@ def test_a_load_stopped_halfway_appends_nothing_twice(spark, awkward_dir, tmp_pa
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
 def test_strict_load_matches_loading_batch_by_batch(spark, awkward_dir, data_root, tmp_path, tables):
     folder = awkward_dir if tables == "awkward" else data_root / "sf0.01"
-    stored = set(run_sql(equivalent_sql("stored_claims"), folder)["claim"].to_pylist())
-    expected = load_strictly(run_sql(equivalent_sql("staged_row_claims"), folder).to_pylist(), stored)
+    stored = set(expected_table("stored_claims", folder)["claim"].to_pylist())
+    expected = load_strictly(expected_table("staged_row_claims", folder).to_pylist(), stored)
     assert bag_of(load_batches_all_or_nothing(spark, folder, tmp_path)) == expected
 
     before, after = Database.from_folders(spark, folder), Database.from_folders(spark, tmp_path)

@@ -9,11 +9,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, expected_table
 from tests.tables import NOON, bistro, rows_of
 from tillwork import Database
-from tillwork.jobs import equivalent_sql
-from tillwork.plans.dishes.baskets import order_baskets
 from tillwork.plans.models.demand import forecast_meal_demand
 from tillwork.plans.models.order_scores import predict_time_to_bill, score_tampering_risk
 from tillwork.plans.models.segments import segment_orders
@@ -34,7 +32,7 @@ def db(spark, awkward_dir):
 
 def checked(result: DataFrame, facts: str, folder) -> pd.DataFrame:
     """``result``, once the columns that do not depend on the model have been compared with SQL."""
-    actual, expected = result.toArrow(), run_sql(equivalent_sql(facts), folder)
+    actual, expected = result.toArrow(), expected_table(facts, folder)
     assert_same_table(actual.select(expected.column_names), expected)
     return actual.to_pandas()
 
@@ -65,7 +63,7 @@ def test_the_forecast_ignores_the_days_it_forecasts(spark, db):
 
 def test_suggestions_beat_the_best_sellers(spark, sample):
     sold, baskets = Counter(), defaultdict(list)
-    for row in run_sql(equivalent_sql("order_baskets"), sample).drop_null().to_pylist():
+    for row in expected_table("order_baskets", sample).drop_null().to_pylist():
         if row["order_date"] < CUTOFF:
             sold[row["meal_id"]] += 1
         else:
@@ -83,18 +81,15 @@ def test_suggestions_beat_the_best_sellers(spark, sample):
     assert sum(row[3] for row in result) > 2 * naive_hits
 
 
-def test_suggestions_are_the_same_without_a_broadcast(db):
-    baskets = order_baskets(db)
-    history = baskets.where("order_id BETWEEN 2 AND 20")
-    by_matrix, by_join = (
-        dict(rows_of(suggest(baskets, history, db.meals.select("meal_id"), 10, limit), "order_id", "suggestions"))
-        for limit in (100, 0)
-    )
-    assert by_matrix == by_join and {0, 10} <= set(map(len, by_join.values()))
+def test_suggestions_go_by_votes_and_then_by_popularity(spark):
+    history = spark.sql("VALUES array(1L, 2), array(1, 2), array(1, 3), array(4), array(4), array(4) AS past (items)")
+    baskets = spark.sql("VALUES (1, array(1L)), (2, array(5)), (3, array(1, 2, 3, 4, 5)) AS now (order_id, items)")
+    suggested = suggest(baskets, history, spark.range(1, 6), count=3, neighbours=1)
+    assert dict(rows_of(suggested, "order_id", "suggestions")) == {1: [2, 4, 3], 2: [1, 4, 2], 3: []}
 
 
 def test_predicted_stays_beat_the_median(spark, sample):
-    visits = run_sql(equivalent_sql("order_visits"), sample).to_pandas().query("wait <= 21600")
+    visits = expected_table("order_visits", sample).to_pandas().query("wait <= 21600")
     past, coming = visits[visits.order_date < CUTOFF], visits[visits.order_date >= CUTOFF]
     result = predict_time_to_bill(spark, sample).toArrow().to_pandas()
     assert sorted(zip(result.order_id, result.actual_seconds)) == sorted(zip(coming.order_id, coming.wait))

@@ -11,14 +11,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.tables import bag_of, rows_of
-from tillwork.operators.claims import granted_claims
+from tillwork.operators.claims import as_needs
 from tillwork.operators.components import lowest_connected
 from tillwork.operators.cooccurrence import shared_baskets
 from tillwork.operators.intervals import disjoint_parts, merge_intervals, uncovered_points
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup, lookup
 from tillwork.operators.mutations import append_rows
 from tillwork.operators.ordering import OrderedScan, highest, lowest, number_rows, range_ends, total
-from tillwork.operators.ranking import amount_levels, with_rank
+from tillwork.operators.ranking import amount_band, with_rank
+from tillwork.operators.sequences import settle
 
 
 @pytest.fixture
@@ -38,11 +39,12 @@ def skewed_group(random: Random) -> int | None:
     return random.choice([1, 1, 1, 1, 2, 3, None])
 
 
-def test_lookup_matches_null_keys_only_on_request(frame):
+@pytest.mark.parametrize("join", [lookup, isolated_lookup])
+def test_lookups_match_null_keys_only_on_request(frame, join):
     rows, table = frame([(1,), (None,), (2,)], "key"), frame([(1, "one"), (None, "none")], "key", "word")
-    assert bag_of(lookup(rows, table, "key", "left")) == Counter([(1, "one"), (None, None), (2, None)])
-    assert bag_of(lookup(rows, table, "key", "left_anti")) == Counter([(None,), (2,)])
-    assert bag_of(lookup(rows, table, "key", match_nulls=True)) == Counter([(1, "one"), (None, "none")])
+    assert bag_of(join(rows, table, "key", "left")) == Counter([(1, "one"), (None, None), (2, None)])
+    assert bag_of(join(rows, table, "key", "left_anti")) == Counter([(None,), (2,)])
+    assert bag_of(join(rows, table, "key", match_nulls=True)) == Counter([(1, "one"), (None, "none")])
 
 
 def test_defaults_fill_omitted_columns_but_not_nulls(frame):
@@ -84,7 +86,8 @@ def test_ranks_equal_a_plain_window(frame, random, direction):
     amounts = [None, *map(Decimal, "-1000000 -999999.999999 -0.5 0 0.000001 0.9 1 1000000 1e20".split())]
     rows = frame([(skewed_group(random), random.choice(amounts)) for _ in range(200)], "group", "amount")
     expected = rows.withColumn("rank", F.rank().over(Window.partitionBy("group").orderBy(direction("amount"))))
-    assert bag_of(with_rank(rows, amount_levels("amount"), "rank", direction, ["group"])) == bag_of(expected)
+    for band in (amount_band("amount"), None):
+        assert bag_of(with_rank(rows, [F.col("amount")], "rank", direction, band, ["group"])) == bag_of(expected)
 
 
 def test_interval_operators_agree_with_the_covered_points(frame, random):
@@ -130,7 +133,8 @@ def test_claims_go_to_the_earliest_claimant_that_gets_everything(frame, random):
         if not wanted & owners.keys():
             owners |= dict.fromkeys(wanted, claimant)
     claims = frame([(claimant, claim) for claimant, wanted in wishes.items() for claim in wanted], "claimant", "claim")
-    assert bag_of(granted_claims(claims), "claim", "claimant") == Counter(owners.items())
+    granted, passes = settle(as_needs(claims))
+    assert bag_of(granted, "thing", "step") == Counter(owners.items()) and passes <= 3
 
 
 def test_shared_baskets_equal_counting_every_pair(frame, random):

@@ -1,7 +1,10 @@
 """The tables that the order jobs write, against the rules applied one command at a time."""
 
 from collections import Counter
-from itertools import count
+from decimal import Decimal
+from itertools import count, pairwise
+from math import log2
+from unittest.mock import patch
 
 import pytest
 
@@ -10,6 +13,8 @@ from tests.interruptions import stopped_at
 from tests.one_by_one import Till
 from tests.tables import NOON, bag_of, bistro, command, load_tables, rows_of, save_tables, written
 from tillwork import Database
+from tillwork.operators import chains
+from tillwork.operators.sequences import settle
 from tillwork.plans.orders.admission import admit_orders
 from tillwork.plans.orders.billing import bill_and_rate_staff, close_billed_orders, make_bills
 from tillwork.plans.orders.cascades import cascade_delete, cascade_rekey
@@ -17,7 +22,7 @@ from tillwork.plans.orders.change_log import apply_change_log, apply_changes_in_
 from tillwork.plans.orders.edits import audit_blocked, guard_updates, keyed_update
 from tillwork.plans.orders.full_replay import replay_all_commands
 from tillwork.plans.orders.history import order_version_history, versions_at
-from tillwork.plans.orders.succession import rekey_orders_in_sequence
+from tillwork.plans.orders.succession import needs_of, rekey_orders_in_sequence, renumbering_steps
 from tillwork.sources.schema import ORDERS
 
 _SET_ASIDE = {
@@ -96,13 +101,36 @@ def test_renumberings_in_sequence(scattered, awkward, awkward_dir, tmp_path):
         for order_id, order in till.orders.items()
         if order.moves
     )
-    assert_wrote(scattered, tmp_path, till, "guest_orders", "orders_details")
-
-
-def test_a_long_chain_of_renumberings_can_end_where_it_began(spark):
-    ids = [7, *range(1000, 13_000), 7]
-    chain = [command(seq, "rekey", old, to=new) for seq, (old, new) in enumerate(zip(ids, ids[1:]))]
-    assert rows_of(rekey_orders_in_sequence(spark, bistro(spark, order_changes=chain))) == [(7, 7, len(chain), 1)]
+    assert_wrote(scattered, tmp_path, till, "guest_orders", "orders_details", "dangling_lines")
+
+
+@pytest.mark.parametrize("partitions", [4, 16])
+def test_a_long_chain_of_renumberings_takes_few_passes_and_can_end_where_it_began(scattered, partitions):
+    scattered.conf.set("spark.sql.shuffle.partitions", partitions)
+    hops = pairwise([7, *range(1000, 13_000), 7])
+    chain = [command(seq, "rekey", old, to=new) for seq, (old, new) in enumerate(hops)]
+    db = bistro(scattered, order_changes=chain)
+    with patch.object(chains, "materialize", wraps=chains.materialize) as doublings:
+        assert rows_of(rekey_orders_in_sequence(scattered, db)) == [(7, 7, len(chain), 1)]
+    assert settle(needs_of(db, renumbering_steps(db))).passes + doublings.call_count <= log2(len(chain)) + 2
+
+
+def test_a_refusal_runs_down_a_chain_of_freed_ids_in_one_pass(scattered):
+    orders = [(order_id, 1, NOON, 1, "billed" if order_id == 20 else "open") for order_id in range(1, 120)]
+    db = bistro(scattered, guest_orders=orders, order_changes=[command(i, "rekey", i, to=i - 1) for i in range(1, 120)])
+    succeeded, passes = settle(needs_of(db, renumbering_steps(db)))
+    assert {row.step for row in succeeded.collect()} == set(range(1, 20)) and passes == 1
+
+
+def test_an_order_does_not_inherit_what_dangles_under_its_new_id(spark, tmp_path):
+    log = [command(1, "rekey", 7, to=50), command(2, "bill", 50)]
+    stray_bill = (1, 50, Decimal(9), NOON)
+    db = bistro(spark, orders_details=[(7, 1, 2), (50, 2, 1), (51, 2, 1)], bills=[stray_bill], order_changes=log)
+    assert rows_of(replay_all_commands(spark, db, tmp_path), "order_id", "line_count", "bill_count") == [(50, 1, 1)]
+    assert sorted(rows_of(written(spark, tmp_path, "orders_details"))) == [(50, 1, 2), (51, 2, 1)]
+    assert rows_of(written(spark, tmp_path, "bills")) == [(2, 50, 180, NOON)]
+    assert rows_of(written(spark, tmp_path, "dangling_lines")) == [(50, 2, 1)]
+    assert rows_of(written(spark, tmp_path, "dangling_bills")) == [stray_bill]
 
 
 def test_one_mapping_moves_lines_and_audits_frozen_orders(spark, tmp_path):

@@ -1,36 +1,24 @@
 """The shape of the plans: what small tables cannot show, but large ones depend on."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.shapes import largest_task_share, plan_of
 from tillwork import Database
-from tillwork.operators.joins import flag_known, lookup
+from tillwork.operators.joins import flag_known, isolated_lookup, lookup
 from tillwork.operators.ordering import OrderedScan, total
-from tillwork.operators.ranking import amount_levels, sorted_with_rank
+from tillwork.operators.ranking import amount_band, sorted_with_rank
 from tillwork.plans.loading.staged import checked_rows
 from tillwork.plans.orders.commands import judged_log
 from tillwork.plans.reports.archive import close_orders_backfill
 from tillwork.plans.reports.orders import CLOSING_DAY, close_orders, closing_report, open_orders
 from tillwork.plans.revenue.reconciliation import bill_reconciliation
 from tillwork.plans.revenue.takings import bill_revenue_shares
+from tillwork.session import prefer_split_joins
 from tillwork.sources.schema import STORED_TABLES
-from tillwork.streaming.feeds import with_fewer_copies
-
-
-def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
-def largest_task_share(rows: DataFrame) -> float:
-    tasks = rows.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"]
-    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
 @pytest.fixture
@@ -47,11 +35,11 @@ def lopsided(scattered) -> DataFrame:
 
 
 @pytest.mark.parametrize("key_type", ["bigint", "string"])
-def test_lookups_split_a_hot_key_where_plain_joins_do_not(lopsided, key_type):
+def test_isolated_lookups_split_a_hot_key_where_plain_joins_do_not(lopsided, key_type):
     rows = lopsided.withColumn("key", F.col("key").cast(key_type))
     sizes, firsts = rows.groupBy("key").count(), rows.groupBy("key").agg(F.min("id").alias("first"))
     assert largest_task_share(rows.join(sizes, "key").join(firsts, "key")) >= 0.5
-    assert largest_task_share(lookup(lookup(rows, sizes, "key"), firsts, "key")) < 0.1
+    assert largest_task_share(isolated_lookup(isolated_lookup(rows, sizes, "key"), firsts, "key")) < 0.1
 
 
 def test_null_keys_spread_by_row_id_and_match_nothing(lopsided):
@@ -66,13 +54,29 @@ def test_a_scan_spreads_a_hot_group_over_tasks(lopsided):
 
 
 def test_a_ranked_report_spreads_a_large_tie_over_tasks(lopsided):
-    assert largest_task_share(sorted_with_rank(lopsided, amount_levels("key"), "place")) < 0.2
+    assert largest_task_share(sorted_with_rank(lopsided, [F.col("key")], "place", band=amount_band("key"))) < 0.2
+
+
+def test_a_plain_lookup_is_split_although_an_aggregate_on_its_key_follows(lopsided):
+    prefer_split_joins(lopsided.sparkSession)
+    table = lopsided.selectExpr("id + 0 AS key", "id AS weight")
+    sums = lookup(lopsided, table, "key").groupBy("key").sum("id", "weight")
+    sums.toArrow()
+    assert "skew=true" in plan_of(sums)
+
+
+def test_a_filter_on_one_order_reaches_both_scans(spark, awkward_dir):
+    db = Database.from_folders(spark, awkward_dir)
+    for joined in (open_orders(spark, db), isolated_lookup(db.lines, db.orders, "order_id")):
+        pushed = dict(re.findall(r"(\w+)\.parquet\]\nPushedFilters: (.*)", plan_of(joined.where("order_id = 1"))))
+        assert all("EqualTo(order_id,1)" in pushed[table] for table in ("guest_orders", "orders_details"))
 
 
-def test_a_flood_of_copies_is_thinned_before_any_shuffle(lopsided):
-    thinned = with_fewer_copies(lopsided.selectExpr("key AS seq"))
-    assert "Exchange" not in plan_of(thinned)
-    assert (thinned.where("seq = 0").count(), thinned.where("seq > 0").count()) == (16, 20_000)
+def test_judging_the_log_scans_the_feed_once(spark, awkward_dir):
+    judged = judged_log(Database.from_folders(spark, awkward_dir))
+    judged.toArrow()
+    final_plan = plan_of(judged, "simple").partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[seq#", final_plan)) == 1
 
 
 def test_the_closing_report_reads_only_its_day_of_bills(spark, awkward_dir):

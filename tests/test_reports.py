@@ -5,17 +5,19 @@ from decimal import Decimal
 
 import pytest
 
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, expected_table
 from tests.tables import BISTRO, NOON, bag_of, bistro, command, rows_of, save_tables, written
 from tillwork import RUSSIAN, Database
-from tillwork.jobs import equivalent_sql
 from tillwork.plans.fraud.messages import recover_audit_log
 from tillwork.plans.listings.bills import bills_by_amount, bills_by_date
+from tillwork.plans.listings.orders import commands_by_account, open_order_snapshot
 from tillwork.plans.orders.admission import admit_orders
 from tillwork.plans.orders.billing import make_bills
 from tillwork.plans.orders.change_log import apply_change_log
+from tillwork.plans.orders.edits import audit_blocked
 from tillwork.plans.reports.archive import close_orders_backfill
 from tillwork.plans.reports.headings import RUSSIAN_HEADINGS
+from tillwork.plans.reports.lasting import REPORT_AMOUNTS, append_audit_rows, install_reports, set_business_day
 from tillwork.plans.reports.menus import export_menu_localized
 from tillwork.plans.reports.orders import CLOSING_DAY, close_orders, open_orders
 from tillwork.plans.reports.staff import employee_sheet, staff_fraud, staff_rating
@@ -81,7 +83,7 @@ def test_the_rating_puts_nulls_first_and_merges_equal_namesakes(spark):
 
 @pytest.mark.parametrize("job", [bills_by_date, bills_by_amount])
 def test_sorted_extracts_keep_their_order(spark, awkward_dir, job):
-    expected = run_sql(equivalent_sql(job.__name__), awkward_dir)["bill_id"].to_pylist()
+    expected = expected_table(job.__name__, awkward_dir)["bill_id"].to_pylist()
     assert [row.bill_id for row in job(spark, awkward_dir).collect()] == expected
 
 
@@ -91,7 +93,7 @@ def test_from_edits_to_the_audit_table_and_back(spark, tmp_path):
     apply_change_log(spark, source, tmp_path / "out")
     after = Database.from_folders(spark, source, tmp_path / "out")
     assert rows_of(close_orders(spark, after, DAY), "net", "day_revenue") == [(170, 170)]
-    assert sorted(rows_of(staff_fraud(spark, after, pending=False), "action_text")) == [
+    assert sorted(rows_of(staff_fraud(spark, after), "action_text")) == [
         ('Attempt to change a closed order (7,1,"2024-01-05 12:00:00",,"")',),
         ('Attempt to change a closed order (7,1,"2024-01-05 12:00:00",3,billed)',),
     ]
@@ -99,13 +101,49 @@ def test_from_edits_to_the_audit_table_and_back(spark, tmp_path):
     # Messages corrupted on purpose for the test.
     corrupt = [None, "Attempt to change a closed order (7,x,,,open)", "Attempt to change a frozen order (7,1,,,open)"]
     messages = after.frauds.union(bistro(spark, frauds=[(9, "till", NOON, text) for text in corrupt]).frauds)
-    recovered = recover_audit_log(spark, after.replace(frauds=messages), tmp_path / "parsed").orderBy("fraud_id")
-    assert rows_of(recovered, "order_date", "discount", "status", "changed_cols") == [
-        (NOON, None, "", "discount,status"),
-        (NOON, 3, "billed", ""),
-    ]
-    unparsed = written(spark, tmp_path / "parsed", "unparsed_messages")
-    assert {row.action_text for row in unparsed.collect()} == set(corrupt)
+    recover_audit_log(spark, after.replace(frauds=messages), tmp_path / "parsed", archive=False)
+    attempts = written(spark, tmp_path / "parsed", "attempts").orderBy("fraud_id")
+    assert rows_of(attempts, "order_date", "discount", "status") == [(NOON, None, ""), (NOON, 3, "billed")]
+    unparsed = rows_of(written(spark, tmp_path / "parsed", "unparsed_messages"), "action_text", "verdict")
+    assert dict(unparsed) == dict(zip(corrupt, ["other_text", "unreadable", "other_text"]))
+
+
+@pytest.mark.parametrize("job", [apply_change_log, audit_blocked])
+def test_applying_the_feed_adds_nothing_to_the_fraud_report(spark, data_root, tmp_path, job):
+    session, source = spark.newSession(), data_root / "sf0.01"
+    job(session, source, tmp_path)
+    after = Database.from_folders(session, source, tmp_path)
+    register_views(after, DAY)
+    expected = expected_table("staff_fraud", source)
+    compared = expected.column_names if job is apply_change_log else ["action_time", "actor", "sort_pos"]
+    for report in (staff_fraud(session, after), session.table("staff_fraud")):
+        assert_same_table(report.select(compared), expected.select(compared))
+
+
+def test_a_snapshot_takes_the_given_time_or_else_the_clock(spark, awkward_dir):
+    may_day = open_order_snapshot(spark, awkward_dir, datetime(2024, 5, 1))
+    assert_same_table(may_day, expected_table("open_orders_on_may_day", awkward_dir))
+    before = spark.sql("SELECT localtimestamp()").first()[0]
+    assert before <= open_order_snapshot(spark, bistro(spark)).first().as_of < before + timedelta(minutes=10)
+
+
+def test_a_command_without_an_account_counts_for_the_user_of_the_session(spark):
+    db = bistro(spark, order_changes=[command(1, "bill", actor=None), command(2, "bill", actor="eve")])
+    user = spark.sql("SELECT current_user()").first()[0]
+    assert bag_of(commands_by_account(spark, db)) == {(user, "bill", 1): 1, ("eve", "bill", 1): 1}
+
+
+def test_installed_reports_outlive_their_session_and_follow_tables_and_day(spark, awkward_dir, tmp_path):
+    installer, reader = spark.newSession(), spark.newSession()
+    apply_change_log(installer, awkward_dir, tmp_path / "applied")
+    install_reports(installer, awkward_dir, DAY, tmp_path / "tables", "chain")
+    for _ in range(2):
+        append_audit_rows("chain", written(installer, tmp_path / "applied", "frauds"))
+    install_reports(installer, bistro(installer), DAY, tmp_path / "tables", "chain")
+    set_business_day(installer, "chain", CLOSING_DAY)
+    for name in REPORT_AMOUNTS:
+        assert reader.catalog.getTable(f"chain.{name}").tableType == "VIEW"
+        assert_same_table(reader.table(f"chain.{name}"), expected_table(name, awkward_dir))
 
 
 def test_views_give_the_reports_and_store_nothing(spark, awkward_dir):
@@ -115,7 +153,7 @@ def test_views_give_the_reports_and_store_nothing(spark, awkward_dir):
     for name in RUSSIAN_HEADINGS:
         view = session.sql(f"SELECT * FROM {name}")
         assert all(str(awkward_dir) in path for path in view.inputFiles())
-        assert_same_table(view, run_sql(equivalent_sql(name), awkward_dir))
+        assert_same_table(view, expected_table(name, awkward_dir))
 
 
 def test_a_russian_database_under_russian_headings(spark):

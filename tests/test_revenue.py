@@ -2,11 +2,10 @@
 
 from itertools import count
 
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, expected_table
 from tests.interruptions import stopped_at
 from tests.tables import NOON, bistro, command, rows_of, written
 from tillwork import Database
-from tillwork.jobs import equivalent_sql
 from tillwork.plans.revenue.sales import order_receipts, priced_order_lines
 from tillwork.plans.revenue.takings import refresh_waiter_revenue
 
@@ -18,7 +17,7 @@ def test_the_summary_counts_no_bill_twice_across_stops_and_new_bills(spark, awkw
         refresh_waiter_revenue(spark, db.replace(bills=db.bills.where("bill_id < 100")), tmp_path)
     for _ in range(2):
         summary = refresh_waiter_revenue(spark, db, tmp_path)
-        assert_same_table(summary, run_sql(equivalent_sql("refresh_waiter_revenue"), awkward_dir))
+        assert_same_table(summary, expected_table("refresh_waiter_revenue", awkward_dir))
 
 
 def test_priced_lines_are_stored_by_month_with_undated_ones_apart(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Inputs, outputs, scratch space and the command line."""
 
+from decimal import Decimal
 from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
@@ -8,16 +9,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.tables import BISTRO, NOON, bistro, command, rows_of, save_tables, written
+from tests.interruptions import stopped_at
+from tests.tables import BISTRO, NOON, bistro, command, rows_of, save_tables, to_arrow, written
 from tillwork import Database
 from tillwork.cli import build_parser, main
+from tillwork.plans.loading.catalog import create_tables
 from tillwork.plans.loading.imports import import_meals
 from tillwork.plans.orders.admission import admit_orders
+from tillwork.plans.orders.billing import make_bills
 from tillwork.plans.orders.change_log import apply_change_log
 from tillwork.plans.orders.edits import keyed_update
 from tillwork.sources.csv_files import read_csv, write_csv
 from tillwork.sources.database import SchemaError
 from tillwork.sources.folders import Folder
+from tillwork.sources.schema import CHANGES, ORDERS
 from tillwork.sources.scratch import materialize, scratch_scope, shared_folder
 from tillwork.sources.statements import as_commands, as_staged_rows
 
@@ -69,6 +74,33 @@ def test_a_job_refuses_its_own_folder_once_the_input_has_changed(spark, tmp_path
         keyed_update(spark, grown, tmp_path / "out")
 
 
+def test_a_change_that_keeps_the_size_of_the_file_is_noticed(spark, tmp_path):
+    source = save_tables(tmp_path / "in", {**BISTRO, "order_changes": [command(1, "bill")]})
+    make_bills(spark, source, tmp_path / "out")
+    size = (source / "meals.parquet").stat().st_size
+    pq.write_table(to_arrow("meals", [(1, "Soup", Decimal(150)), BISTRO["meals"][1]]), source / "meals.parquet")
+    assert (source / "meals.parquet").stat().st_size == size
+    with pytest.raises(FileExistsError):
+        make_bills(spark, source, tmp_path / "out")
+
+
+def test_frames_and_catalog_tables_need_a_new_folder_or_a_run_id(spark, tmp_path):
+    db = bistro(spark, order_changes=[command(1, "update", discount=3)])
+    create_tables(db, Folder(spark, tmp_path / "tables"), "versioned", [ORDERS, CHANGES])
+    for name, source in {"frames": db, "catalog": Database.from_catalog(spark, "versioned")}.items():
+        keyed_update(spark, source, tmp_path / name)
+        with pytest.raises(FileExistsError, match="with_run_id"):
+            keyed_update(spark, source, tmp_path / name)
+
+    with stopped_at(lambda path: True):
+        keyed_update(spark, db.with_run_id("monday"), tmp_path / "named")
+    keyed_update(spark, db.with_run_id("monday"), tmp_path / "named")
+    assert rows_of(written(spark, tmp_path / "named", "guest_orders"), "discount") == [(3,)]
+    for other in (db.with_run_id("tuesday"), db.with_run_id("monday").replace(order_changes=db.changes.limit(0))):
+        with pytest.raises(FileExistsError):
+            keyed_update(spark, other, tmp_path / "named")
+
+
 def test_a_job_refuses_a_folder_that_holds_other_tables(spark, tmp_path):
     source = save_tables(tmp_path / "in", BISTRO)
     keyed_update(spark, source, tmp_path / "out")
@@ -102,5 +134,12 @@ def test_jobs_chain_on_the_command_line(spark, tmp_path, capsys, monkeypatch):
     assert rows_of(spark.read.parquet(f"{tmp_path}/report"), "order_id", "net", "day_revenue") == [(7, 180, 180)]
 
 
+@pytest.mark.parametrize("job", ["close_orders", "open_order_aging", "recommend_meals", "install_reports"])
+def test_the_command_line_assumes_no_date(job, capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([job, "tables"])
+    assert "required" in capsys.readouterr().err
+
+
 def test_the_help_describes_every_job():
     assert "The staff directory" in " ".join(build_parser().format_help().split())

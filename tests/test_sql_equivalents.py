@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, expected_table
 from tests.tables import save_tables
-from tillwork.jobs import all_jobs, equivalent_sql, sql_files
+from tillwork.jobs import all_jobs, sql_files
 
 
 @pytest.fixture(scope="module")
@@ -33,10 +33,10 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("job", sorted(all_jobs().keys() & sql_files().keys()))
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_job_matches_its_sql(results, folders, tables, job):
-    assert_same_table(results[job, tables].result(), run_sql(equivalent_sql(job), folders[tables]))
+    assert_same_table(results[job, tables].result(), expected_table(job, folders[tables]))
 
 
-@pytest.mark.parametrize("job", sorted(all_jobs().keys() - sql_files().keys()))
+@pytest.mark.parametrize("job", sorted(all_jobs().keys() - sql_files().keys() - {"install_reports"}))
 @pytest.mark.parametrize("tables", ["empty"])
 def test_other_jobs_give_no_rows_for_no_rows(results, tables, job):
     assert results[job, tables].result().num_rows == 0

@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 from decimal import Decimal
-from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -10,17 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, expected_table
 from tests.interruptions import stopped_at
 from tests.one_by_one import Till
-from tests.tables import NOON, bag_of, bistro, command, rows_of, to_arrow
+from tests.shapes import largest_task_share, plan_of
+from tests.tables import BISTRO, NOON, bag_of, bistro, command, rows_of, save_tables, to_arrow
 from tillwork import Database
-from tillwork.jobs import equivalent_sql
+from tillwork.plans.reports.orders import close_orders, open_orders
+from tillwork.plans.reports.staff import staff_fraud, staff_rating
+from tillwork.sources.batch_tables import KeyedTable
 from tillwork.sources.folders import Folder
-from tillwork.sources.schema import CHANGES
+from tillwork.sources.live_tables import AUDIT_LOG, COMMAND_OUTCOMES, ORDER_STATE
+from tillwork.sources.schema import CHANGES, TABLES
 from tillwork.streaming import monitoring, orders, totals
-from tillwork.streaming.feeds import Starter, read_feed
-from tillwork.streaming.sinks import UpsertTable
+from tillwork.streaming.feeds import read_feed
+from tillwork.streaming.sinks import LiveJob
 
 
 @pytest.fixture
@@ -29,22 +32,33 @@ def out(spark, tmp_path) -> Folder:
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
-    """Drop commands into an inbox, then start the job afresh, let it catch up and stop it."""
-    inbox, numbers = Folder(spark, tmp_path / "inbox").create(), count()
+def inbox(tmp_path) -> Path:
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"
 
-    def run(start: Starter, commands: list[tuple]):
-        pq.write_table(to_arrow(CHANGES.name, commands), f"{inbox.path}/{next(numbers)}.parquet")
-        query = start(read_feed(inbox, CHANGES))
+
+@pytest.fixture
+def deliver(spark, inbox):
+    """Drop commands into the inbox, then start the job afresh, let it catch up and stop it."""
+    numbers = count()
+
+    def run(job: LiveJob, commands: list[tuple]) -> None:
+        pq.write_table(to_arrow(CHANGES.name, commands), inbox / f"{next(numbers)}.parquet")
+        query = job.start(read_feed(Folder(spark, inbox), CHANGES))
         try:
             query.processAllAvailable()
-            return query.lastProgress
+            assert not query.lastProgress.stateOperators
         finally:
             query.stop()
 
     return run
 
 
+def assert_holds(db: Database, till: Till, *names: str) -> None:
+    for name in names:
+        assert bag_of(db[TABLES[name]]) == till.tables()[name], name
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
@@ -58,104 +72,153 @@ def deliver(spark, tmp_path):
 def test_a_stream_resumes_after_a_stop(spark, awkward_dir, out, job, table):
     with stopped_at(lambda path: path.endswith(f"{table}.parquet/batch=1")):
         job(spark, awkward_dir, out.path)
-    assert_same_table(job(spark, awkward_dir, out.path), run_sql(equivalent_sql(job.__name__), awkward_dir))
+    assert_same_table(job(spark, awkward_dir, out.path), expected_table(job.__name__, awkward_dir))
 
 
 @pytest.mark.parametrize("job", [totals.stream_daily_revenue, monitoring.stream_fraud_alerts])
 def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, awkward_dir, out, job):
     with stopped_at(lambda path: path.endswith("batch=1"), published=True):
         job(spark, awkward_dir, out.path)
-    assert_same_table(job(spark, awkward_dir, out.path), run_sql(equivalent_sql(job.__name__), awkward_dir))
+    assert_same_table(job(spark, awkward_dir, out.path), expected_table(job.__name__, awkward_dir))
 
 
 def test_a_retried_batch_neither_doubles_nor_rejects_its_own_bills(spark, awkward, awkward_dir, out):
     with stopped_at(lambda path: path.endswith("rejected_requests.parquet/batch=1")):
         orders.stream_billing(spark, awkward_dir, out.path)
     bills = orders.stream_billing(spark, awkward_dir, out.path)
-    assert_same_table(bills, run_sql(equivalent_sql("stream_billing"), awkward_dir))
+    assert_same_table(bills, expected_table("stream_billing", awkward_dir))
 
     till = Till(awkward, ["bill"])
     rejected = {(seq, order_id, outcome): 1 for seq, order_id, _, outcome in till.outcomes if "issued" not in outcome}
-    closed = {(order_id, "billed"): 1 for _, order_id, _, outcome in till.outcomes if "issued" in outcome}
     assert bag_of(orders.REJECTED_REQUESTS.read(out)) == rejected
-    assert bag_of(orders.CLOSED_ORDERS.read(out), "order_id", "status") == closed
-    assert [row[1:] for row in sorted(rows_of(orders.AUDIT_LOG.read(out)))] == [row[1:] for row in till.frauds]
+    assert_holds(Database.from_folders(spark, awkward_dir, out.path), till, "guest_orders", "bills", "frauds")
+
+
+def test_the_live_books_equal_a_replay_despite_a_stop(spark, awkward, awkward_dir, out):
+    with stopped_at(lambda path: path.endswith("daily_revenue.parquet/batch=1")):
+        orders.stream_live_reports(spark, awkward_dir, out.path)
+    orders.stream_live_reports(spark, awkward_dir, out.path)
+    after = Database.from_folders(spark, awkward_dir, out.path)
+    assert_holds(after, Till(awkward, ["update", "bill"]), "guest_orders", "bills", "frauds", "outcomes")
+    assert bag_of(totals.DAILY_REVENUE.read(out)) == bag_of(totals.revenue_by_day(after.bills))
+
+
+def test_a_streamed_bill_shows_in_the_reports_once(spark, out, inbox, tmp_path):
+    history = {"bills": [(4, None, Decimal(5), NOON)], "order_changes": [command(1, "update", discount=3)]}
+    source = save_tables(tmp_path / "in", BISTRO | history)
+    arrivals = [*history["order_changes"], command(2, "bill"), command(3, "update", discount=1)]
+    pq.write_table(to_arrow(CHANGES.name, arrivals * 2), inbox / "new.parquet")
+    journal = orders.stream_live_reports(spark, source, out.path, inbox)
+
+    after = Database.from_folders(spark, source, out.path)
+    assert bag_of(journal.drop("report_day")) == {(None, 1, 0, 0, 5): 1, (1, 0, 1, 1, 170): 1}
+    assert rows_of(close_orders(spark, after, NOON.date()), "order_id", "net", "day_revenue") == [(7, 170, 175)]
+    assert rows_of(staff_rating(spark, after)) == [(170, "Stone Ada May", 1)]
+    assert open_orders(spark, after).isEmpty() and staff_fraud(spark, after).count() == 1
+
+
+def test_copies_in_later_pieces_admit_and_bill_nothing_twice(spark, out, deliver):
+    db = bistro(spark, guest_orders=[(7, 1, NOON, 2, "open"), (8, 1, NOON, 1, "open")])
+    first, second = [command(5, "insert", waiter=1), command(6, "bill")], [command(1, "insert"), command(2, "bill", 8)]
+    for job in (orders.live_admission(db, out / "admission"), orders.live_billing(db, out / "billing")):
+        deliver(job, first)
+    for job in (orders.live_admission(db, out / "admission"), orders.live_billing(db, out / "billing")):
+        deliver(job, [*first, *second, command(9, "bill")])
+
+    admitted = orders.NEW_ORDERS.read(out / "admission")
+    assert sorted(rows_of(admitted, "seq", "outcome")) == [(1, "wrong_role"), (5, "admitted")]
+    assert sorted(rows_of(db.after((out / "billing").path).bills)) == [(1, 7, 180, NOON), (2, 8, None, NOON)]
+    assert rows_of(orders.REJECTED_REQUESTS.read(out / "billing")) == [(9, 7, "duplicate")]
 
 
 def test_the_guard_keeps_its_locks_over_restarts_and_sets_late_commands_aside(spark, out, deliver):
-    start = partial(orders.start_order_guard, bistro(spark), out)
+    job = orders.live_order_guard(bistro(spark), out)
     edit, bill = command(10, "update", discount=3), command(20, "bill")
-    deliver(start, [bill, edit])
-    deliver(start, [command(30, "update", actor="eve", waiter=2), edit, command(15, "update", discount=1)])
-    deliver(start, [bill, command(40, "bill"), command(15, "update", discount=1)])
+    deliver(job, [bill, edit])
+    deliver(job, [command(30, "update", actor="eve", waiter=2), edit, command(15, "update", discount=1)])
+    deliver(job, [bill, command(40, "bill"), command(15, "update", discount=1)])
 
-    outcomes = dict(rows_of(orders.OUTCOMES.read(out), "seq", "outcome"))
+    outcomes = dict(rows_of(COMMAND_OUTCOMES.read(out), "seq", "outcome"))
     assert outcomes == {10: "applied", 20: "issued", 30: "blocked", 40: "duplicate"}
     assert rows_of(orders.LATE_COMMANDS.read(out), "seq") == [(15,)]
-    assert rows_of(orders.ORDER_STATE.read(out)) == [(7, 1, NOON, 3, "billed", True, 40)]
-    assert rows_of(orders.AUDIT_LOG.read(out)) == [
-        (30, "eve", NOON, 'Attempt to change a closed order (7,2,"2024-01-05 12:00:00",3,billed)')
+    assert rows_of(ORDER_STATE.read(out)) == [(7, 1, NOON, 3, "billed", True, 40)]
+    assert rows_of(AUDIT_LOG.read(out)) == [
+        (1, "eve", NOON, 'Attempt to change a closed order (7,2,"2024-01-05 12:00:00",3,billed)', 30)
     ]
 
 
-def test_each_run_takes_only_what_is_new_in_the_inbox(spark, out, tmp_path):
-    inbox = tmp_path / "bills"
-    inbox.mkdir()
-    for bill_id, revenue in ((1, 5), (2, 10)):
+def test_live_arrivals_add_to_the_stored_history(spark, out, inbox):
+    db = bistro(spark, bills=[(1, 7, Decimal(180), NOON)])
+    assert rows_of(totals.stream_daily_revenue(spark, db, out.path)) == [(NOON.date(), 1, 180)]
+    for bill_id, revenue in ((2, 185), (3, 190)):
         pq.write_table(to_arrow("bills", [(bill_id, None, Decimal(5), NOON)]), inbox / f"{bill_id}.parquet")
-        days = totals.stream_daily_revenue(spark, bistro(spark), out.path, inbox)
-        assert rows_of(days) == [(NOON.date(), bill_id, revenue)]
+        assert rows_of(totals.stream_daily_revenue(spark, db, out.path, inbox)) == [(NOON.date(), bill_id, revenue)]
+    assert rows_of(totals.stream_daily_revenue(spark, db, inbox=inbox)) == [(NOON.date(), 3, 190)]
+
+
+def test_a_source_cannot_take_over_a_half_written_batch(spark, out, inbox):
+    with stopped_at(lambda path: path.endswith("batch=0"), published=True):
+        totals.stream_daily_revenue(spark, bistro(spark, bills=[(1, 7, Decimal(180), NOON)]), out.path)
+    with pytest.raises(ValueError, match="history must finish"):
+        totals.live_daily_revenue(out).start(read_feed(Folder(spark, inbox), TABLES["bills"]))
 
 
 def test_alerts_do_not_depend_on_the_order_of_arrival(spark, awkward, awkward_dir, out, deliver):
-    start = partial(monitoring.start_fraud_alerts, Database.from_folders(spark, awkward_dir), out)
+    job = monitoring.live_fraud_alerts(Database.from_folders(spark, awkward_dir), out)
     shuffled = awkward["order_changes"]
     for piece in (shuffled[:400], shuffled[300:800], shuffled[700:]):
-        deliver(start, piece)
-    assert_same_table(monitoring.fraud_alerts(out), run_sql(equivalent_sql("stream_fraud_alerts"), awkward_dir))
+        deliver(job, piece)
+    assert_same_table(monitoring.fraud_alerts(out), expected_table("stream_fraud_alerts", awkward_dir))
 
 
 def test_landing_drops_copies_however_late_and_stores_by_day(out, deliver):
-    start = partial(monitoring.start_landing, out)
     old, new = command(1, "update", discount=None), command(9, "bill", ts=NOON + timedelta(days=400))
-    deliver(start, [old, new, command(2, "reprint")])
-    deliver(start, [old, command(2, "reprint"), command(3, "bill", None)])
+    deliver(monitoring.live_landing(out), [old, new, command(2, "reprint")])
+    deliver(monitoring.live_landing(out), [old, command(2, "reprint"), command(3, "bill", None)])
 
     assert sorted(rows_of(monitoring.LANDED.read(out), *CHANGES.columns)) == [old, new]
     assert dict(rows_of(monitoring.QUARANTINED.read(out), "seq", "reason")) == {2: "unknown_op", 3: "no_order_id"}
     assert len(list(Path(out.path).glob("landed_changes.parquet/*/change_day=2024-01-05"))) == 1
 
 
-def test_requests_pair_across_batches_and_are_forgotten_when_too_old(out, deliver):
-    start = partial(monitoring.start_edits_after_bill, out)
-    hour, tick = timedelta(hours=1), timedelta(microseconds=1)
-    requests = [command(100 + order_id, "bill", order_id) for order_id in range(20)]
+def test_a_late_command_is_paired_or_else_kept_as_late(out, deliver):
+    job = monitoring.live_edits_after_bill(out, lateness_days=30)
+    hour, tick, week = timedelta(hours=1), timedelta(microseconds=1), timedelta(weeks=1)
     edits = [command(seq, "update", ts=NOON + gap) for seq, gap in enumerate([timedelta(0), tick, hour, hour + tick])]
-    deliver(start, requests)
-    deliver(start, [*requests, *edits, command(500, "bill", ts=NOON + 100 * hour)])
-    progress = deliver(start, [*edits, command(501, "bill", ts=NOON + 101 * hour)])
-
-    pairs = monitoring.EDITS_AFTER_BILL.read(out)
-    assert sorted(rows_of(pairs, "bill_seq", "update_seq", "seconds_after")) == [(107, 1, 0), (107, 2, 3600)]
-    assert 0 < sum(operator.numRowsTotal for operator in progress.stateOperators) < len(requests)
-
-
-def test_a_busy_order_is_salted_without_losing_or_doubling_pairs(spark):
-    edits = [command(seq, "update", ts=NOON + timedelta(seconds=2 * seq)) for seq in range(1, 2000)]
-    db = bistro(spark, order_changes=[command(0, "bill"), command(-1, "bill", 8), *edits])
-    assert rows_of(monitoring.busiest_orders(db.changes)) == [(7,)]
-    pairs = monitoring.stream_edits_after_bill(spark, db)
-    assert sorted(rows_of(pairs, "bill_seq", "update_seq")) == [(0, seq) for seq in range(1, 1801)]
-
-
-def test_keyed_tables_are_read_from_their_last_snapshot(spark, out):
-    latest = UpsertTable("latest", "key bigint, value bigint", ["key"], snapshot_every=2)
-    summed = UpsertTable("summed", "key bigint, value bigint", ["key"], snapshot_every=2)
-    for batch_id in range(4):
-        rows = spark.sql(f"VALUES ({batch_id}, 1), (99, {batch_id}) AS batch (key, value)")
-        latest.upsert(out, rows, batch_id)
-        summed.accumulate(out, rows, batch_id, value=F.sum)
-    assert dict(rows_of(latest.read(out))) == {0: 1, 1: 1, 2: 1, 3: 1, 99: 3}
-    assert dict(rows_of(summed.read(out))) == {0: 1, 1: 1, 2: 1, 3: 1, 99: 6}
+    waiting_for_its_request = command(50, "update", 8, ts=NOON + hour)
+    deliver(job, [command(100, "bill"), waiting_for_its_request, command(101, "bill", ts=NOON + 3 * week)])
+    deliver(job, [*edits, command(100, "bill"), command(102, "bill", 8), command(103, "bill", ts=NOON + 9 * week)])
+    deliver(job, [*edits, command(60, "update", ts=NOON + tick)])
+
+    pairs = rows_of(monitoring.EDITS_AFTER_BILL.read(out), "bill_seq", "update_seq", "seconds_after")
+    assert sorted(pairs) == [(100, 1, 0), (100, 2, 3600), (102, 50, 3600)]
+    assert rows_of(orders.LATE_COMMANDS.read(out), "seq") == [(60,)]
+
+
+def test_an_order_is_spread_over_tasks_in_the_batch_in_which_it_gets_busy(scattered):
+    scattered.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kinds = ("if(id < 5, 'bill', 'update') AS op", "true AS is_new", "'till' AS actor")
+    commands = scattered.range(2005).selectExpr("0 AS hour", "id AS seq", "id AS at", "7 AS order_id", *kinds)
+    pairs = monitoring.new_pairs(commands, pairs_per_salt=100)
+    assert largest_task_share(pairs) < 0.3
+    assert bag_of(pairs, "bill_seq", "update_seq") == {(bill, edit): 1 for bill in range(5) for edit in range(5, 2005)}
+
+
+def test_keyed_tables_are_compacted_and_read_by_key_range(spark, out):
+    summed = KeyedTable("summed", "key bigint, value bigint", ["key"], fan_in=2)
+    for batch in range(5):
+        rows = spark.sql(f"VALUES ({batch}L, 1), (99, {batch}) AS batch (key, value)")
+        summed.accumulate(out, rows, batch, value=F.sum)
+    assert dict(rows_of(summed.read(out, before=5))) == {0: 1, 1: 1, 2: 1, 3: 1, 4: 1, 99: 10}
     assert dict(rows_of(summed.read(out, before=2))) == {0: 1, 1: 1, 99: 1}
-    assert {path.split("/")[-2] for path in latest.read(out).inputFiles()} == {"batch=2", "batch=3"}
+    assert {path.split("/")[-2] for path in summed.read(out, before=5).inputFiles()} == {"batches=0-3", "batch=4"}
+
+    touched = summed.read_keys(out, spark.sql("VALUES 1L, 98L, NULL AS batch (key)"), before=5)
+    assert rows_of(touched) == [(1, 1)] and "And(GreaterThanOrEqual(key,1),LessThanOrEqual(key,1))" in plan_of(touched)
+
+
+def test_compaction_forgets_what_need_not_be_kept(spark, out):
+    recent = KeyedTable("recent", "key bigint", ["key"], fan_in=2)
+    for batch in range(2):
+        recent.upsert(out, spark.sql(f"SELECT {batch} AS key"), batch, keep=F.col("key") > 0)
+    assert rows_of(recent.read(out, before=2)) == [(1,)]
