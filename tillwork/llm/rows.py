@@ -47,7 +47,7 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``row_key`` in ``keys``. Both steps share one shuffle of the texts."""
     key = spare_name(docs)
     # Rows with one key may still differ in other columns, so those decide, and a rerun picks the same row.
-    others = [docs[index] for index, name in enumerate(docs.columns) if name != "text"]
+    others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
     place = F.row_number().over(Window.partitionBy(key).orderBy(F.struct(*others).cast("string")))
     single = docs.withColumn(key, row_key()).withColumn(f"{key}place", place).where(F.col(f"{key}place") == 1)
     return single.join(keys.toDF(key), key, "left_semi").drop(key, f"{key}place")
