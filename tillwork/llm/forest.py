@@ -7,25 +7,26 @@ the largest inner product is then the smallest distance.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from io import BytesIO
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 
 from tillwork.llm.batches import bounds_of
 
 _PROBES = 96
+_SCORES_AT_ONCE = 1 << 23
 
 
 @dataclass
 class Forest:
     """Trees over distinct ``vectors``, each of which stands for the ascending ``ids`` within its ``id_bounds``.
 
-    Node 1 is a tree's root, and node n has the children 2n and 2n + 1. ``order`` lists each tree's vectors
-    leaf by leaf. A search opens ``leaf_budget`` leaves.
+    Node 1 is a tree's root, and node n has the children 2n and 2n + 1. ``members`` has a row for each leaf
+    of each tree; a leaf that is one short repeats its last vector. A search opens ``leaf_budget`` leaves.
     """
 
     ids: np.ndarray
@@ -33,65 +34,61 @@ class Forest:
     vectors: np.ndarray
     directions: np.ndarray
     thresholds: np.ndarray
-    order: np.ndarray
+    members: np.ndarray
     leaf_budget: int = 1
 
     @classmethod
     def grow(cls, ids: np.ndarray, vectors: np.ndarray, trees: int, leaf_size: int) -> Forest:
         """Index every vector. The result does not depend on the order of the rows."""
-        vectors, place, copies = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
-        scaled = vectors / np.abs(vectors).max()
+        as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+        _, firsts, place, copies = np.unique(as_bytes, return_index=True, return_inverse=True, return_counts=True)
+        scaled = (vectors[firsts] / np.abs(vectors).max()).astype(np.float32)
         squares = np.square(scaled).sum(axis=1)
         points = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
-        random, depth = np.random.default_rng(0), ((len(vectors) - 1) // leaf_size).bit_length()
-        directions, thresholds, order = map(np.array, zip(*(_grow_tree(points, depth, random) for _ in range(trees))))
-        ids = ids[np.lexsort((ids, place.ravel()))]
-        return cls(ids, bounds_of(copies), vectors, directions[..., :-1].copy(), thresholds, order)
+        random, depth = np.random.default_rng(0), ((len(points) - 1) // leaf_size).bit_length()
+        directions, thresholds, leaves = map(np.array, zip(*(_grow_tree(points, depth, random) for _ in range(trees))))
+        ids, members = ids[np.lexsort((ids, place))], np.vstack(leaves)
+        return cls(ids, bounds_of(copies), vectors[firsts], directions[..., :-1].copy(), thresholds, members)
 
     def calibrate(self, neighbours: int, recall: float) -> None:
         """Set the budget at which some of the shard's own vectors find this share of their true neighbours."""
-        size, leaves_needed = len(self.vectors), [1]
-        for probe in np.random.default_rng(0).permutation(size)[:_PROBES]:
-            nearest = np.argsort(-self.vectors @ _unit(self.vectors[probe]))
-            missing = np.isin(np.arange(size), nearest[nearest != probe][:neighbours])
+        leaves_needed = [1]
+        for probe in np.random.default_rng(0).permutation(len(self.vectors))[:_PROBES]:
+            nearest = np.argsort(self.vectors @ -_unit(self.vectors[probe]))
+            missing = set(nearest[nearest != probe][:neighbours].tolist())
             for opened, leaf in enumerate(self.leaves(self.vectors[probe]), 1):
-                leaves_needed += [opened] * np.count_nonzero(missing[leaf])
-                missing[leaf] = False
-                if not missing.any():
+                found = missing.intersection(self.members[leaf].tolist())
+                leaves_needed += [opened] * len(found)
+                if not (missing := missing - found):
                     break
         self.leaf_budget = int(np.quantile(leaves_needed, recall, method="higher"))
 
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
+    def leaves(self, query: np.ndarray) -> Iterator[int]:
         """The leaves of all trees from one priority queue, by the summed squares of the margins crossed to them."""
         margins = (self.directions @ _unit(query) - self.thresholds).tolist()
-        first_leaf, size = self.thresholds.shape[1], len(self.vectors)
+        per_tree = self.thresholds.shape[1]
         queue = [(0.0, tree, 1) for tree in range(len(margins))]
         while queue:
-            cost, tree, node = heapq.heappop(queue)
-            while node < first_leaf:
+            cost, tree, node = heappop(queue)
+            while node < per_tree:
                 margin = margins[tree][node]
                 node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            leaf = node - first_leaf
-            yield self.order[tree, leaf * size // first_leaf : (leaf + 1) * size // first_leaf]
-
-    def search(self, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact inner products of the ``count`` best candidates, best first and ties to the smaller id."""
-        seen = np.zeros(len(self.vectors), bool)
-        for opened, leaf in enumerate(self.leaves(query), 1):
-            seen[leaf] = True
-            if opened >= self.leaf_budget and np.count_nonzero(seen) >= min(count, len(seen)):
-                break
-        candidates = np.flatnonzero(seen)
-        # Unlike a matrix product, this rounds a row alike wherever it stands, so copies tie across shards.
-        scores = np.einsum("ij,j->i", self.vectors.take(candidates, axis=0), query)
-        if len(scores) > count:
-            good = scores >= np.partition(scores, -count)[-count]
-            candidates, scores = candidates[good], scores[good]
-        copies = [self.ids[self.id_bounds[place] : self.id_bounds[place + 1]][:count] for place in candidates]
-        ids, scores = np.concatenate(copies), np.repeat(scores, list(map(len, copies)))
-        best = np.lexsort((ids, -scores))[:count]
-        return ids[best], scores[best]
+                heappush(queue, (cost + margin * margin, tree, node ^ 1))
+            yield (tree - 1) * per_tree + node
+
+    def search(self, queries: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query the ids and exact inner products of its ``count`` best candidates, ties to the smaller id."""
+        trees, per_tree = self.thresholds.shape
+        # Among this many leaves, those of some tree hold ``count`` different vectors.
+        enough = trees * ((count - 1) // (len(self.vectors) // per_tree)) + 1
+        budget = int(max(self.leaf_budget, enough))
+        at_once = max(_SCORES_AT_ONCE // (budget * self.members.shape[1]), 1)
+        vectors = self.vectors.astype(np.float64)
+        for start in range(0, len(queries), at_once):
+            some = queries[start : start + at_once].astype(np.float64)
+            opened = np.array([list(islice(self.leaves(query), budget)) for query in some])
+            for query, leaves, scores in zip(some, opened, self._score_leaves(vectors, some, opened)):
+                yield self._best(vectors, query, self.members[leaves].ravel(), scores, count)
 
     def to_bytes(self) -> bytes:
         np.savez(buffer := BytesIO(), **vars(self))
@@ -101,25 +98,48 @@ class Forest:
     def from_bytes(cls, data: bytes) -> Forest:
         return cls(**np.load(BytesIO(data), allow_pickle=False))
 
+    def _score_leaves(self, vectors: np.ndarray, queries: np.ndarray, opened: np.ndarray) -> np.ndarray:
+        """Each query's products with the members of its leaves. A leaf is fetched once for all that opened it."""
+        scores, by_leaf = np.empty((opened.size, self.members.shape[1])), np.argsort(opened, axis=None)
+        leaves, starts = np.unique(opened.ravel()[by_leaf], return_index=True)
+        for leaf, visits in zip(leaves, np.split(by_leaf, starts[1:])):
+            scores[visits] = queries[visits // opened.shape[1]] @ vectors.take(self.members[leaf], axis=0).T
+        return scores.reshape(len(queries), -1)
+
+    def _best(
+        self, vectors: np.ndarray, query: np.ndarray, candidates: np.ndarray, scores: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        # A vector comes at most twice per tree, so the best ones are among this many of the highest scores.
+        shortlisted = min(2 * count * len(self.thresholds), len(scores))
+        candidates = np.flatnonzero(np.bincount(candidates[scores >= np.partition(scores, -shortlisted)[-shortlisted]]))
+        # Unlike a matrix product, this rounds a row alike wherever it stands, so copies tie across shards.
+        scores = np.einsum("ij,j->i", vectors.take(candidates, axis=0), query)
+        top = np.lexsort((self.ids[self.id_bounds[candidates]], -scores))[:count]
+        copies = [self.ids[self.id_bounds[place] : self.id_bounds[place + 1]][:count] for place in candidates[top]]
+        ids, scores = np.concatenate(copies), np.repeat(scores[top], list(map(len, copies)))
+        best = np.lexsort((ids, -scores))[:count]
+        return ids[best], scores[best]
+
 
 def _grow_tree(points: np.ndarray, depth: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
-    directions, thresholds = np.zeros((1 << depth, points.shape[1])), np.zeros(1 << depth)
-    order = np.arange(len(points), dtype=np.int32)
+    directions, thresholds = np.zeros((1 << depth, points.shape[1]), np.float32), np.zeros(1 << depth, np.float32)
+    order, cuts = np.arange(len(points), dtype=np.int32), np.arange((1 << depth) + 1) * len(points) >> depth
     for level in range(depth):
-        cuts = np.arange((1 << level) + 1) * len(points) >> level
-        for node, (start, end) in enumerate(pairwise(cuts), 1 << level):
+        stride = 1 << (depth - level)
+        spans = zip(pairwise(cuts[::stride]), cuts[stride // 2 :: stride])
+        for node, ((start, end), middle) in enumerate(spans, 1 << level):
             members = points.take(order[start:end], axis=0)
             # The line through two random members is a random direction that follows the spread of the data.
             one, other = members[random.choice(len(members), 2, replace=False)]
             directions[node] = _unit(one - other)
-            projections = members @ directions[node]
-            middle = ((2 * (node - (1 << level)) + 1) * len(points) >> (level + 1)) - start
-            split = np.argpartition(projections, (middle - 1, middle))
-            thresholds[node] = projections[split[middle - 1 : middle + 1]].mean()
+            projections, beside_cut = members @ directions[node], [middle - start - 1, middle - start]
+            split = np.argpartition(projections, beside_cut)
+            thresholds[node] = projections[split[beside_cut]].mean()
             order[start:end] = order[start:end][split]
-    return directions, thresholds, order
+    places = np.minimum(cuts[:-1, None] + np.arange(np.diff(cuts).max()), cuts[1:, None] - 1)
+    return directions, thresholds, order[places]
 
 
 def _unit(vector: np.ndarray) -> np.ndarray:
-    scaled = vector / (np.abs(vector).max() or 1)
+    scaled = (vector / (np.abs(vector).max() or 1)).astype(np.float32)
     return scaled / (np.linalg.norm(scaled) or 1)

@@ -24,25 +24,26 @@ def build_index(
     vectors: DataFrame,
     neighbours: int = 20,
     recall: float = 0.96,
-    trees: int = 32,
+    trees: int = 16,
     leaf_size: int = 128,
     shard_rows: int = 16_384,
 ) -> DataFrame:
     """One row per ``dimensions`` and ``shard``, with its ``forest``. Write it out to keep it.
 
     Every usable vector is indexed. Each shard measures, against brute force on 96 of its own vectors,
-    how many leaves a search must open to find the share ``recall`` of so many ``neighbours``. A task holds
-    about ``shard_rows`` vectors, so lower that for very long ones.
+    how many leaves a search must open to find the share ``recall`` of its part of so many ``neighbours``.
+    A task holds about ``shard_rows`` vectors, so lower that for very long ones.
     """
     if leaf_size < 2:
         raise ValueError("leaf_size must be at least 2")
+    shards = max(ceil(vectors.count() / shard_rows), 1)
 
     def grow(key: tuple, shard: pa.Table) -> pa.Table:
         forest = Forest.grow(*_arrays(shard), trees, leaf_size)
-        forest.calibrate(neighbours, recall)
+        forest.calibrate(min(ceil(neighbours / shards) + 2, neighbours), recall)
         return pa.table({"dimensions": [key[0]], "shard": [key[1]], "forest": [forest.to_bytes()]})
 
-    sharded = usable_vectors(vectors).withColumn("shard", _dealt(ceil(vectors.count() / shard_rows)))
+    sharded = usable_vectors(vectors).withColumn("shard", _dealt(shards))
     schema = "dimensions int, shard int, forest binary"
     return materialize(sharded.groupBy("dimensions", "shard").applyInArrow(portable(grow), schema))
 
@@ -61,8 +62,8 @@ def search_index(
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(shard) and len(block):
             forest = Forest.from_bytes(shard["forest"][0].as_py())
-            for query_id, query in zip(*_arrays(block)):
-                ids, scores = forest.search(query, neighbours + skip_own_id)
+            query_ids, vectors = _arrays(block)
+            for query_id, (ids, scores) in zip(query_ids, forest.search(vectors, neighbours + skip_own_id)):
                 found.append((np.full(len(ids), query_id), ids, scores))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
@@ -88,9 +89,9 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def _dealt(hands: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(max(hands, 1))).cast("int")
+    return F.pmod(F.xxhash64("vec_id"), F.lit(hands)).cast("int")
 
 
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)
+    return rows["vec_id"].to_numpy(), values.reshape(len(rows), -1)
