@@ -4,6 +4,7 @@ from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,7 +14,11 @@ from tests.tables import bag_of
 from tillwork.sources.scratch import materialize
 
 
-def test_every_stage_works_on_what_the_one_before_kept(spark, sample):
+def test_every_stage_works_on_what_the_one_before_kept(spark, sample, sample_docs, tmp_path):
+    # Near copies made up for the test: they differ from their originals in white space only.
+    planted = [row | {"doc_id": -row["doc_id"] - 1, "text": row["text"] + "\n"} for row in sample_docs[:20]]
+    pq.write_table(pa.Table.from_pylist(sample_docs + planted), tmp_path / "documents.parquet")
+    pq.write_table(pq.read_table(sample / "labels.parquet"), tmp_path / "labels.parquet")
     stages = []
 
     def record(docs):
@@ -22,7 +27,7 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, sample):
         return written
 
     with patch.object(corpus_pipeline, "materialize", record):
-        corpus_pipeline.run(spark, str(sample))
+        corpus_pipeline.run(spark, str(tmp_path))
     good, distinct, unlike, mixed, encoded = stages
     assert all(list(stage) == pq.read_schema(sample / "documents.parquet").names for stage in stages[:-1])
     labels = pq.read_table(sample / "labels.parquet").to_pandas()

@@ -26,7 +26,7 @@ def merge_groups(memberships: DataFrame) -> DataFrame:
     levels = []
     for level in count(1):
         by_node = memberships.repartition("node").sortWithinPartitions("node", "group")
-        contracted = materialize(map_batches(by_node, partial(_contract, level=level), f"{MEMBERSHIP}, final boolean"))
+        contracted = materialize(map_batches(by_node, partial(_shrink, level=level), f"{MEMBERSHIP}, final boolean"))
         levels.append(contracted.where("final").drop("final"))
         memberships = contracted.where("NOT final").drop("final")
         if memberships.isEmpty():
@@ -59,7 +59,7 @@ def whole_runs(batches: Batches) -> Iterator[np.ndarray]:
     yield held
 
 
-def _contract(batches: Batches, level: int) -> Batches:
+def _shrink(batches: Batches, level: int) -> Batches:
     """One final group for each node, and the memberships of the groups that share a node."""
     for nodes, groups in whole_runs(batches):
         distinct, firsts, places = np.unique(nodes, return_index=True, return_inverse=True)
