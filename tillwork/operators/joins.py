@@ -31,13 +31,15 @@ def isolated_lookup(
 
 
 def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str, row_id: str | None = None) -> DataFrame:
-    """Add ``flag``: whether ``column`` holds one of ``keys``, a single column of distinct values.
+    """Add ``flag``: whether ``column`` holds one of ``keys``, a single column of distinct ids.
 
     Where the column is mostly null, name a ``row_id``. Null rows then travel by that id instead of all
     meeting in one partition.
     """
-    probing = rows.withColumn("_probe", F.coalesce(column, row_id) if row_id else F.col(column))
-    marked = isolated_lookup(probing, keys.toDF("_probe").withColumn(flag, F.lit(True)), "_probe", "left")
+    # Tagging the ids isolates the join's shuffles, and a single bigint keeps Spark's fastest hash table.
+    tag = crc32(flag.encode())
+    probing = rows.withColumn("_probe", (F.coalesce(column, row_id) if row_id else F.col(column)).bitwiseXOR(tag))
+    marked = lookup(probing, keys.toDF("id").selectExpr(f"id ^ {tag} AS _probe", f"true AS `{flag}`"), "_probe", "left")
     return marked.withColumn(flag, F.expr(f"`{flag}` IS NOT NULL AND `{column}` IS NOT NULL")).drop("_probe")
 
 

@@ -23,6 +23,10 @@ class SchemaError(ValueError):
     """An input lacks a declared table or column."""
 
 
+class MissingTable(SchemaError):
+    """None of the input folders has a table that a job needs."""
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """The declared columns of ``table``, in order and under their types. A missing one is an error."""
     found = set(rows.columns)
@@ -90,6 +94,13 @@ class Database:
             self._opened[table.name] = conform(self._load(table), table)
         return self._opened[table.name]
 
+    def has(self, table: Table) -> bool:
+        try:
+            self[table]
+        except MissingTable:
+            return False
+        return True
+
     @classmethod
     def from_folders(cls, spark: SparkSession, *folders: Location, rules: Rules = ENGLISH) -> Database:
         """Read each table from ``<table>.parquet`` in the last of ``folders`` that has it.
@@ -99,7 +110,7 @@ class Database:
 
         def missing(table: Table) -> DataFrame:
             if table in schema.INPUT_TABLES:
-                raise SchemaError(f"no {table.name}.parquet in {', '.join(map(str, folders))}")
+                raise MissingTable(f"no {table.name}.parquet in {', '.join(map(str, folders))}")
             return empty_table(spark, table)
 
         return reduce(cls.after, folders, cls(spark, missing, rules, identify=tuple))

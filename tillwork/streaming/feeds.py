@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwork.operators.ordering import range_ends
+from tillwork.sources.database import Database
 from tillwork.sources.folders import Folder, Location
 from tillwork.sources.schema import Table
 from tillwork.streaming.sinks import LiveJob
@@ -21,18 +22,18 @@ def read_feed(inbox: Folder, table: Table, **options: str | int) -> DataFrame:
     return reader.options(**options).parquet(inbox.path)
 
 
-def catch_up(job: LiveJob, history: DataFrame, order: Column, inbox: Location | None) -> None:
-    """Run ``job`` over the stored ``history``, unless it has had that, then over what is new in ``inbox``, and stop.
+def catch_up(job: LiveJob, db: Database, order: Column, inbox: Location | None) -> None:
+    """Run ``job`` over its stored table, unless it has had that, then over what is new in ``inbox``, and stop.
 
-    The history comes as one micro-batch per range of the integer ``order``. Two settings say how many
-    ranges there are, and how many bytes of the inbox make a batch.
+    The stored table, which a job with an inbox may lack, comes as one micro-batch per range of the integer
+    ``order``. Two settings say how many ranges there are, and how many bytes of the inbox make a batch.
     """
     settings = job.out.spark.conf
-    if job.sources() in ([], ["history"]):
+    if job.sources() in ([], ["history"]) and (inbox is None or db.has(job.table)):
         # The pieces wait in the output folder until they are delivered, so this resumes after a stop too.
         waiting, delivered = job.out / "waiting", (job.out / "delivered").create()
-        pieces = int(settings.get(HISTORY_PIECES_SETTING, "3"))
-        waiting.publish(lambda path: _cut(job.select(history), order, pieces).write.partitionBy("piece").parquet(path))
+        history, pieces = job.select(db[job.table]), int(settings.get(HISTORY_PIECES_SETTING, "3"))
+        waiting.publish(lambda path: _cut(history, order, pieces).write.partitionBy("piece").parquet(path))
         query = job.start(read_feed(delivered, job.table), "history")
         _process(query, [(waiting / name, delivered / name) for name in waiting.names()])
     if inbox is not None:

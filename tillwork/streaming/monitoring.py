@@ -155,7 +155,7 @@ def stream_fraud_alerts(
 ) -> DataFrame:
     """Run the command feed through the live alerts. Returns each half hour with three attempts by one account."""
     db, out = open_run(stream_fraud_alerts, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(live_fraud_alerts(db, out), db.changes, F.col("seq"), inbox)
+    catch_up(live_fraud_alerts(db, out), db, F.col("seq"), inbox)
     return fraud_alerts(out)
 
 
@@ -171,7 +171,7 @@ def stream_edits_after_bill(
     Commands that come more than ``lateness_days`` behind the newest are kept in ``late_commands``.
     """
     db, out = open_run(stream_edits_after_bill, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(live_edits_after_bill(out, lateness_days), db.changes, to_micros("ts"), inbox)
+    catch_up(live_edits_after_bill(out, lateness_days), db, to_micros("ts"), inbox)
     return EDITS_AFTER_BILL.read(out)
 
 
@@ -180,7 +180,7 @@ def stream_land_changes(
 ) -> DataFrame:
     """Land the command feed as a table without copies. Returns what was written, counted by day and kind."""
     db, out = open_run(stream_land_changes, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(live_landing(out), db.changes, F.col("seq"), inbox)
+    catch_up(live_landing(out), db, F.col("seq"), inbox)
     return (
         union_all([LANDED.read(out), QUARANTINED.read(out)])
         .groupBy("change_day", "op")

@@ -132,7 +132,7 @@ def stream_admit_orders(
 ) -> DataFrame:
     """Run the command feed through live admission. Returns every new order with its outcome."""
     db, out = open_run(stream_admit_orders, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(live_admission(db, out), db.changes, F.col("seq"), inbox)
+    catch_up(live_admission(db, out), db, F.col("seq"), inbox)
     return NEW_ORDERS.read(out)
 
 
@@ -141,7 +141,7 @@ def stream_billing(
 ) -> DataFrame:
     """Run the command feed through live billing. Returns the new bills."""
     db, out = open_run(stream_billing, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(live_billing(db, out), db.changes, F.col("seq"), inbox)
+    catch_up(live_billing(db, out), db, F.col("seq"), inbox)
     return NEW_BILLS.read(out)
 
 
@@ -150,7 +150,7 @@ def stream_order_guard(
 ) -> DataFrame:
     """Run the command feed through the live guard. Returns the outcome of every edit and bill request."""
     db, out = open_run(stream_order_guard, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(live_order_guard(db, out), db.changes, F.col("seq"), inbox)
+    catch_up(live_order_guard(db, out), db, F.col("seq"), inbox)
     return COMMAND_OUTCOMES.read(out).drop("op")
 
 
@@ -163,7 +163,7 @@ def stream_live_reports(
     audited attempts. Undated bills have a null day, and those of no known order a null waiter.
     """
     db, out = open_run(stream_live_reports, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(live_books(db, out), db.changes, F.col("seq"), inbox)
+    catch_up(live_books(db, out), db, F.col("seq"), inbox)
     attempts = AUDIT_LOG.read(out).join(with_outcome(COMMAND_OUTCOMES.read(out), *AUDITED), "seq")
     entries = {
         "stored_bills": out.table(BILLS.name).read(BILLS.ddl),

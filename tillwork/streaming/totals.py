@@ -80,7 +80,7 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Run the bills through the live daily totals. Returns the billed total of each calendar day."""
     db, out = open_run(stream_daily_revenue, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(live_daily_revenue(out), db.bills, F.col("bill_id"), inbox)
+    catch_up(live_daily_revenue(out), db, F.col("bill_id"), inbox)
     return DAILY_REVENUE.read(out)
 
 
@@ -89,7 +89,7 @@ def stream_staff_rating(
 ) -> DataFrame:
     """Run the bills through the live totals per waiter. Returns the staff rating that they give."""
     db, out = open_run(stream_staff_rating, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(live_waiter_revenue(db, out), db.bills, F.col("bill_id"), inbox)
+    catch_up(live_waiter_revenue(db, out), db, F.col("bill_id"), inbox)
     return rank_by_revenue(employee_names(db).join(WAITER_REVENUE.read(out), "employee_id"))
 
 
@@ -98,7 +98,7 @@ def stream_open_order_totals(
 ) -> DataFrame:
     """Run the order lines through the live totals. Returns the running total of every open order."""
     db, out = open_run(stream_open_order_totals, spark, source, out_dir, incremental=inbox is not None)
-    catch_up(live_open_order_totals(db, out), db.lines, F.hash(*LINES.columns), inbox)
+    catch_up(live_open_order_totals(db, out), db, F.hash(*LINES.columns), inbox)
     return OPEN_TOTALS.read(out)
 
 
