@@ -10,6 +10,7 @@ import xxhash
 
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents
 from tests.tables import bag_of, rows_of
+from tillwork.llm.contraction import merge_groups
 from tillwork.llm.hamming import close_pairs, deal_into_cells, hamming_components
 from tillwork.llm.queries import near_copy_components
 from tillwork.llm.simhash import drop_near_copies, near_copy_groups, simhash
@@ -73,6 +74,13 @@ def test_components_are_whole_across_batches_and_tasks(scattered, crowd):
     assert len(roots) == len(dict(roots)) and list(map(names.index, names)) == lowest_reachable(all_links(crowd, 2))
 
 
+def test_two_long_paths_contract_over_several_levels(scattered):
+    scattered.conf.set("spark.sql.shuffle.partitions", "2")
+    steps = scattered.range(300).where("id != 149").selectExpr("explode(array(id, id + 1)) AS node", "id AS group")
+    groups = [group for _, group in sorted(rows_of(merge_groups(steps, task_links=60)))]
+    assert list(map(groups.index, groups)) == [0] * 150 + [150] * 151
+
+
 def test_odd_rows(odd_docs, no_docs):
     kept = [ODD_ROWS[0], *ODD_ROWS[3:6], *ODD_ROWS[7:]]
     assert bag_of(drop_near_copies(odd_docs)) == Counter((*row, *CLASHING) for row in kept)

@@ -2,7 +2,8 @@
 
 Each task merges the links that it holds into groups, and names each group after one of its members. A node
 that lies in the groups of several tasks links those groups, which gives the much smaller graph of the next
-level. A task reports a node once however many links it has, so a hub crowds no task.
+level. A task reports a node once however many links it has, so a hub crowds no task. The levels end when
+what is left of the graph fits into one task.
 """
 
 from collections.abc import Iterator
@@ -19,9 +20,10 @@ from tillwork.operators.tasks import Batches, map_batches
 from tillwork.sources.scratch import materialize
 
 MEMBERSHIP = "node bigint, group bigint"
+TASK_LINKS = 1 << 20
 
 
-def merge_groups(memberships: DataFrame) -> DataFrame:
+def merge_groups(memberships: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """Each ``node`` once, under one ``group`` for all that overlapping groups of ``memberships`` connect it to."""
     levels = []
     for level in count(1):
@@ -29,8 +31,9 @@ def merge_groups(memberships: DataFrame) -> DataFrame:
         contracted = materialize(map_batches(by_node, partial(_shrink, level=level), f"{MEMBERSHIP}, final boolean"))
         levels.append(contracted.where("final").drop("final"))
         memberships = contracted.where("NOT final").drop("final")
-        if memberships.isEmpty():
-            return reduce(_rename_groups, reversed(levels))
+        if memberships.count() <= task_links:
+            top = materialize(map_batches(memberships.coalesce(1), _merge_all, MEMBERSHIP))
+            return reduce(_rename_groups, reversed(levels), top)
 
 
 def local_groups(links: np.ndarray, level: int = 0) -> dict[str, np.ndarray]:
@@ -53,7 +56,7 @@ def whole_runs(batches: Batches) -> Iterator[np.ndarray]:
     """Batches of two bigint columns, sorted by the first, recut so that equal values of it stay together."""
     held = np.empty((2, 0), np.int64)
     for batch in filter(len, batches):
-        rows = np.hstack([held, np.stack([column.to_numpy() for column in batch.columns])])
+        rows = np.hstack([held, _columns(batch)])
         whole, held = np.hsplit(rows, [np.searchsorted(rows[0], batch[0][0].as_py())])
         yield whole
     yield held
@@ -69,6 +72,14 @@ def _shrink(batches: Batches, level: int) -> Batches:
         yield pa.record_batch({**above, "final": np.full(len(above["node"]), False)})
 
 
+def _merge_all(batches: Batches) -> Batches:
+    yield pa.record_batch(local_groups(np.hstack([np.empty((2, 0), np.int64), *map(_columns, batches)])))
+
+
+def _columns(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack([column.to_numpy() for column in batch.columns])
+
+
 def _rename_groups(above: DataFrame, below: DataFrame) -> DataFrame:
     renamed = lookup(below, above.toDF("group", "renamed"), "group", "left")
     return renamed.select("node", F.coalesce("renamed", "group").alias("group"))
