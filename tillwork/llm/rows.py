@@ -49,8 +49,10 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     # Rows with one key may still differ in other columns, so those decide, and a rerun picks the same row.
     others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
     place = F.row_number().over(Window.partitionBy(key).orderBy(F.struct(*others).cast("string")))
-    single = docs.withColumn(key, row_key()).withColumn(f"{key}place", place).where(F.col(f"{key}place") == 1)
-    return single.join(keys.toDF(key), key, "left_semi").drop(key, f"{key}place")
+    # The join keeps the window's partitions only if it casts no key. A semi join would move below the window.
+    keyed = docs.withColumn(key, row_key().cast(keys.schema[0].dataType))
+    single = keyed.withColumn(f"{key}place", place).where(F.col(f"{key}place") == 1)
+    return single.join(keys.toDF(key).distinct(), key).drop(key, f"{key}place")
 
 
 def training_sample(examples: DataFrame, label: str, max_rows: int) -> DataFrame:
