@@ -61,7 +61,8 @@ def training_sample(examples: DataFrame, label: str, max_rows: int) -> DataFrame
     Rows are drawn by a hash of their id, about equally from each class as far as it has rows. Those with
     a null id or label are left out, and an id counts once per label.
     """
-    labelled = examples.select("doc_id", F.col(label).alias("label"), whole_text().alias("text")).dropna()
+    labelled = examples.select("doc_id", F.col(label).alias("label"), whole_text().alias("text"))
+    labelled = labelled.dropna(subset="doc_id").dropna(subset="label")
     ids = labelled.drop("text")
     sized = isolated_lookup(ids, ids.groupBy("label").agg(F.count("*").alias("class_size")), "label")
     chosen = materialize(sized.orderBy(uniform("doc_id") * F.col("class_size"), "doc_id", "label").limit(max_rows))
