@@ -37,9 +37,11 @@ def test_verdicts_reach_the_texts_in_one_shuffle(unbroadcast, text_shuffles, dro
     assert sorted(row.text for row in kept.collect()) == [f"text {number}" for number in range(5)]
 
 
-def test_a_training_sample_is_drawn_without_moving_texts(unbroadcast, text_shuffles, sample, monkeypatch):
+def test_a_training_sample_moves_only_its_own_texts(unbroadcast, text_shuffles, sample, monkeypatch, capsys):
     written = []
     monkeypatch.setattr(rows, "materialize", lambda frame: written.append(frame) or materialize(frame))
     examples = read_table(unbroadcast, sample, "documents").join(read_table(unbroadcast, sample, "labels"), "doc_id")
     assert rows.training_sample(examples, "quality", max_rows=20).count() == 20
     assert text_shuffles(written[0]) == 0
+    written[1].explain()
+    assert re.search(r"Filter .*INSET.*\n.*FileScan parquet \[doc_id#\w+,text#", capsys.readouterr().out)

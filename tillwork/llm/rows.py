@@ -66,8 +66,9 @@ def training_sample(examples: DataFrame, label: str, max_rows: int) -> DataFrame
     ids = labelled.drop("text")
     sized = isolated_lookup(ids, ids.groupBy("label").agg(F.count("*").alias("class_size")), "label")
     chosen = materialize(sized.orderBy(uniform("doc_id") * F.col("class_size"), "doc_id", "label").limit(max_rows))
-    # The semi join moves below any join that made the examples, so no other text is shuffled.
-    texts = labelled.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
+    # A filter moves below any join that made the examples, so no other text is shuffled.
+    digests = ", ".join(f"{digest}L" for (digest,) in chosen.select(F.xxhash64("doc_id")).collect())
+    texts = labelled.where(f"xxhash64(doc_id) IN ({digests or 'NULL'})")
     once = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     return materialize(once.join(F.broadcast(chosen.distinct()), ["doc_id", "label"]))
 
