@@ -24,7 +24,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
                 "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
             ),
             "spark.buffer.pageSize": "2m",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(folder / "shared"),
