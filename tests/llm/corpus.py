@@ -1,11 +1,15 @@
 """Small corpora. All texts are made up for the tests."""
 
 from collections.abc import Iterable
+from pathlib import Path
 from random import Random
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwork.jobs import equivalent_sql
+
 # Extra columns, named like those that the operators use inside or return.
 CLASHING = ("key", "name", "rate", "count", "size", "hash", "place", "_spare", "_lookup__sparekey", "odd.name")
 
@@ -39,3 +43,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple], extra: Iterable[str] =
     schema = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(["text", "source", *extra], pa.string())})
     filled = [dict(zip(schema.names, row)) | {name: name for name in extra} for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(filled, schema))
+
+
+def stated_result(name: str, folder: Path) -> pa.Table:
+    """What the SQL called ``name`` gives in DuckDB, over the documents and labels in ``folder``."""
+    with duckdb.connect() as connection:
+        for table in folder.glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+        return connection.sql(equivalent_sql(name)).to_arrow_table()

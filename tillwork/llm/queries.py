@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.llm.bpe import Vocabulary, round_trip
+from tillwork.llm.divergence import audit_sources
 from tillwork.llm.exact_copies import mark_exact_copies
+from tillwork.llm.filter_audit import audit_filters, heuristic_filters, text_facts
 from tillwork.llm.language import train_languages, with_language
 from tillwork.llm.mixing import source_sizes, source_targets, with_copies, with_repeating_weights, word_count
 from tillwork.llm.neighbours import build_index, search_index
@@ -20,10 +22,14 @@ from tillwork.llm.repeated_spans import remove_repeated_spans
 from tillwork.llm.rows import whole_text
 from tillwork.llm.rule_ensemble import RuleEnsemble
 from tillwork.llm.simhash import near_copy_groups
+from tillwork.llm.token_counts import TokenCounter, with_token_counts
 from tillwork.llm.toxicity import train_toxicity, with_toxicity
+from tillwork.operators.joins import isolated_lookup
 from tillwork.sources.folders import Location
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+COUNTING_VOCABULARY_FILE = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
 SOURCE_WEIGHTS = (5, 2, 1)
 
 EXACT_COPY_GROUPS_SQL = """
@@ -103,13 +109,34 @@ def nearest_embeddings(spark: SparkSession, folder: Location) -> DataFrame:
     return search_index(build_index(vectors, neighbours=20), vectors.where("vec_id % 20 = 0"), neighbours=20)
 
 
+def token_lengths(spark: SparkSession, folder: Location, tokenizer_dir: Location | None = None) -> DataFrame:
+    """The bytes and tokens of every text, and whether it has more than ``TOKEN_LIMIT`` tokens."""
+    counter = TokenCounter(_tokenizer_file(tokenizer_dir, COUNTING_VOCABULARY_FILE))
+    counted = with_token_counts(read_table(spark, folder, "documents"), counter)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def source_divergences(spark: SparkSession, folder: Location) -> DataFrame:
+    """For each source of each language, how far the others lie from it, and the ten terms that set it apart."""
+    return audit_sources(read_table(spark, folder, "documents"), min_documents=10, top_terms=10)
+
+
+def filter_interactions(spark: SparkSession, folder: Location) -> DataFrame:
+    """What five heuristic filters remove from each source in each order, and how much of it is good or toxic."""
+    facts = text_facts(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    marks = (F.bool_or(F.col(label) == 1).alias(label) for label in ("quality", "toxic"))
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(*marks)
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_filters(isolated_lookup(facts, labels, "doc_id", "left"), heuristic_filters(), losses)
+
+
 def read_table(spark: SparkSession, folder: Location, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def production_vocabulary(tokenizer_dir: Location | None = None) -> Vocabulary:
     """The vocabulary in ``tokenizer_dir``, or else in the folder that the variable TOKENIZER_DIR names."""
-    return Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return Vocabulary(_tokenizer_file(tokenizer_dir, VOCABULARY_FILE))
 
 
 def production_targets(docs: DataFrame) -> DataFrame:
@@ -123,6 +150,10 @@ def quality_model(spark: SparkSession, folder: Location) -> RuleEnsemble:
     return train_quality(_labelled(spark, folder, "quality").where(~_held_out_for_quality()))
 
 
+def _tokenizer_file(tokenizer_dir: Location | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _labelled(spark: SparkSession, folder: Location, label: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").select("doc_id", label)
     return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
