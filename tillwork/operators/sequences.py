@@ -1,7 +1,9 @@
 """Which steps of a sequence succeed, when each one needs things to be as the earlier ones left them.
 
-No aggregate can state that, but a guess at all verdicts can be checked in parallel, and only the true
-verdicts pass. So all steps are first guessed to succeed, and each pass improves the guess in two ways:
+Most steps share their things with no other, or need a state that nothing can have brought about, and two
+aggregates decide those. For the rest, a guess at all verdicts can be checked in parallel, and only the true
+verdicts pass. They are first guessed to succeed. After each check, the steps before the first wrong guess are
+settled and leave, and the guess for the others is improved in one of two ways:
 
 * Consecutive ranges of steps are replayed side by side, each from the state that the guess gives it. The
   ranges are cut once, and one more of them is right after each pass, so there are no more passes than ranges.
@@ -9,7 +11,7 @@ verdicts pass. So all steps are first guessed to succeed, and each pass improves
   chain at once, however many ranges it crosses.
 """
 
-from itertools import count, pairwise
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.chains import follow_chains
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import isolated_lookup, lookup, union_all
 from tillwork.operators.ordering import OrderedScan, highest
 from tillwork.operators.tasks import portable
 from tillwork.sources.scratch import materialize
@@ -40,27 +42,59 @@ def settle(needs: DataFrame) -> Settlement:
     its things in a state whose bit is set in ``accepts``, and then it ``leaves`` each in the given one.
     The result adds ``provider``: the last earlier step that succeeded on the thing, if any.
     """
-    columns = needs.columns
-    ranged = needs.repartitionByRange("step", "thing").withColumn("range", F.spark_partition_id())
-    sliced = _BY_THING.slice(ranged)
-    checked, verdicts = _check(sliced.withColumn("guess", F.lit(True)))
+    columns, sifted = [*needs.columns, "provider"], _sift(needs)
+    succeeded, contested = [sifted.where("alone").select(*columns)], sifted.where("NOT alone")
+    if contested.isEmpty():
+        return Settlement(succeeded[0], 0)
+    ranged = contested.repartitionByRange("step", "thing").withColumn("range", F.spark_partition_id())
+    guessed = _BY_THING.slice(ranged).withColumns({"guess": F.lit(True), "found": F.col("initial")})
     for attempt in count():
-        if verdicts.where(F.col("guess") != (F.col("unmet") == 0)).isEmpty():
-            return Settlement(checked.where("guess").select(*columns, "provider"), (attempt + 1) // 2)
-        guesses = _along_chains(checked, verdicts) if attempt % 2 else _within_ranges(checked, verdicts)
-        checked, verdicts = _check(lookup(sliced, materialize(guesses), "step"))
+        checked = _check(guessed)
+        first_wrong = _verdicts(checked).where("guess != (unmet = 0)").agg(F.min("step")).first()[0]
+        is_open = (F.col("step") >= F.lit(first_wrong)).eqNullSafe(True)
+        succeeded.append(checked.where(~is_open & F.col("guess")).select(*columns))
+        if first_wrong is None:
+            return Settlement(union_all(succeeded), (attempt + 1) // 2)
+        rest = checked.where(is_open)
+        guesses = (_along_chains if attempt % 2 else _within_ranges)(rest, _verdicts(rest))
+        settled_provider = F.when(F.col("provider") < first_wrong, F.col("provider"))
+        guessed = lookup(rest.withColumn("provider", settled_provider).drop("guess"), materialize(guesses), "step")
 
 
 def _met(state: str) -> Column:
     return F.getbit("accepts", state) == 1
 
 
-def _check(guessed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The needs with the state that each ``found`` under the guess, and each step with its ``unmet`` needs."""
-    last = highest(F.when(F.col("guess"), F.struct("step", "leaves")))
-    found = {"provider": F.col("last.step"), "found": F.coalesce("last.leaves", "initial")}
-    checked = materialize(_BY_THING.before(guessed, last=last).withColumns(found).drop("last"))
-    return checked, checked.groupBy("step", "guess").agg(F.count_if(~_met("found")).alias("unmet"))
+def _sift(needs: DataFrame) -> DataFrame:
+    """Drop the steps that must fail, and mark those that succeed ``alone``, whatever the others do.
+
+    A thing keeps its initial state at least until the first step that accepts it, so all before that one fail.
+    """
+    step = F.col("step")
+    uses = needs.groupBy("thing").agg(F.min(F.when(_met("initial"), step)).alias("opener"), F.max(step).alias("last"))
+    prospects = (
+        isolated_lookup(needs.select("step", "thing"), uses, "thing")
+        .groupBy("step")
+        .agg(F.expr("every((step >= opener) <=> true) AS possible"), F.expr("every(opener = last) AS alone"))
+    )
+    possible = isolated_lookup(needs, prospects.where("possible").drop("possible"), "step")
+    return materialize(possible.withColumn("provider", F.lit(None).cast("bigint")))
+
+
+def _check(guessed: DataFrame) -> DataFrame:
+    """The needs with the state that each ``found`` under the guess, and its ``provider``.
+
+    A need that comes with a provider has it from a settled step, and hands it on if its own step fails.
+    """
+    settled = F.when(F.isnotnull("provider"), F.expr("named_struct('step', provider, 'leaves', found)"))
+    last = highest(F.when(F.col("guess"), F.struct("step", "leaves")).otherwise(settled))
+    latest = F.greatest("last", settled)
+    found = {"provider": latest["step"], "found": F.coalesce(latest["leaves"], "initial")}
+    return materialize(_BY_THING.before(guessed, last=last).withColumns(found).drop("last"))
+
+
+def _verdicts(checked: DataFrame) -> DataFrame:
+    return checked.groupBy("step", "guess").agg(F.count_if(~_met("found")).alias("unmet"))
 
 
 def _within_ranges(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -82,13 +116,14 @@ def _replay_range(needs: pa.Table) -> pa.Table:
     met, met_elsewhere = unmet_here == 0, unmet_here == unmet[starts]
     shares = np.logical_or.reduceat(np.bincount(thing)[thing] > 1, starts)
 
-    state = found[np.unique(thing, return_index=True)[1]]
-    spans = list(pairwise([*starts, len(step)]))
-    for index in np.flatnonzero(shares):
-        own = slice(*spans[index])
-        met[index] = (accepts[own] >> state[thing[own]] & 1).all()
+    state = found[np.unique(thing, return_index=True)[1]].tolist()
+    thing, accepts, leaves, ends = thing.tolist(), accepts.tolist(), leaves.tolist(), [*starts.tolist(), len(step)]
+    for index in np.flatnonzero(shares).tolist():
+        own = range(ends[index], ends[index + 1])
+        met[index] = all(accepts[need] >> state[thing[need]] & 1 for need in own)
         if met[index] and met_elsewhere[index]:
-            state[thing[own]] = leaves[own]
+            for need in own:
+                state[thing[need]] = leaves[need]
     return pa.table({"step": steps, "guess": met})
 
 
