@@ -52,7 +52,7 @@ def _add_job_options(command: ArgumentParser, job: Job) -> None:
         reading = {"action": BooleanOptionalAction} if kind is bool else {"type": _READERS.get(kind, kind)}
         flag = f"--{parameter.name.replace('_', '-')}"
         # A date that suits one set of tables would silently mislead on another, so it must be given.
-        if kind is date and parameter.default is not None:
+        if kind in _READERS and parameter.default is not None:
             command.add_argument(flag, required=True, help="as YYYY-MM-DD", **reading)
         else:
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)

@@ -18,6 +18,11 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_name(name: str) -> str:
+    """A dotted ``name`` as an identifier of Spark SQL."""
+    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+
+
 def read_literal(text: Column, data_type: str) -> Column:
     """The value that ``text`` spells, or null if it is misspelt, out of range or an impossible time.
 

@@ -43,6 +43,11 @@ def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str, row_id:
     return marked.withColumn(flag, F.expr(f"`{flag}` IS NOT NULL AND `{column}` IS NOT NULL")).drop("_probe")
 
 
+def broadcast_if_few(table: DataFrame, max_rows: int) -> DataFrame:
+    """Have a join broadcast ``table``, a stored one of fixed-width columns, if it counts ``max_rows`` or fewer."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

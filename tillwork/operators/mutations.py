@@ -52,3 +52,10 @@ def change_keys(table: DataFrame, mapping: DataFrame, key: str) -> DataFrame:
     """Replace ``key`` under ``mapping``: two columns, distinct old values and their non-null new ones."""
     mapped = isolated_lookup(table, mapping.toDF(key, "_new_key"), key, "left")
     return mapped.withColumn(key, F.coalesce("_new_key", key)).drop("_new_key")
+
+
+def move_keys(table: DataFrame, moves: DataFrame, key: str) -> DataFrame:
+    """``change_keys``, except that rows whose new value is null are deleted."""
+    marked = moves.toDF(key, "_new_key").withColumn("_deleted", F.isnull("_new_key"))
+    kept = isolated_lookup(table, marked, key, "left").where("_deleted IS NOT TRUE")
+    return kept.withColumn(key, F.coalesce("_new_key", key)).drop("_new_key", "_deleted")

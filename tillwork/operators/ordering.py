@@ -79,6 +79,21 @@ def lowest(value: Column | str) -> Fold:
     return Fold(value, F.min, F.least)
 
 
+def trailing(rows: DataFrame, place: str, size: int, block_rows: int = 10_000, **folds: Fold) -> DataFrame:
+    """Add one column per fold, over the last ``size`` rows up to each. Rows with too few before them are left out.
+
+    ``place`` holds positive numbers without gaps. The rows are cut into blocks, and each is also given the end
+    of the one before, so no task sees more than a block.
+    """
+    length = max(block_rows, size)
+    reached = f"sequence(`{place}` div {length}, (`{place}` + {size - 1}) div {length})"
+    blocks = rows.withColumn("_block", F.explode(F.expr(reached)))
+    window = Window.partitionBy("_block").orderBy(place).rowsBetween(1 - size, Window.currentRow)
+    results = {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
+    whole = blocks.withColumns({**results, "_seen": F.count("*").over(window)}).where(F.col("_seen") == size)
+    return whole.drop("_block", "_seen")
+
+
 @dataclass(frozen=True)
 class OrderedScan:
     """Running aggregates along ``order_by``, ascending and without ties, for each group of ``within``.

@@ -70,11 +70,11 @@ class KeyedTable:
         return self._latest(self._versions(out, finished_batches(out) if before is None else before)).drop("version")
 
     def read_keys(self, out: Folder, rows: DataFrame, before: int) -> DataFrame:
-        """``read`` for the keys that ``rows`` have. No other key gets into a shuffle with its values."""
-        versions = self._versions(out, before)
+        """``read`` for the keys, or their first columns, that ``rows`` have. No other key gets into a shuffle."""
+        versions, given = self._versions(out, before), [name for name in self.key if name in rows.columns]
         if not self.small and versions.inputFiles():
             versions = versions.where(near_values_of(rows, self.key[0]))
-        touched = isolated_lookup(versions, rows.select(*self.key).distinct(), self.key, "left_semi")
+        touched = isolated_lookup(versions, rows.select(*given).distinct(), given, "left_semi")
         return self._latest(touched).drop("version")
 
     def upsert(self, out: Folder, rows: DataFrame, batch: int, keep: Column | None = None) -> DataFrame:

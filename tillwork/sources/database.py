@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwork.operators.joins import union_all
 from tillwork.rules import ENGLISH, Rules
 from tillwork.session import prefer_split_joins
 from tillwork.sources import schema
 from tillwork.sources.batch_tables import finished_batches
 from tillwork.sources.folders import Folder, Location
 from tillwork.sources.live_tables import with_streamed_rows
+from tillwork.sources.patches import FILE, PATCH, apply_patch, with_file
 from tillwork.sources.schema import Table
 
 
@@ -27,12 +29,13 @@ class MissingTable(SchemaError):
     """None of the input folders has a table that a job needs."""
 
 
-def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """The declared columns of ``table``, in order and under their types. A missing one is an error."""
+def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
+    """The declared columns of ``table``, in order and under their types, then ``extra``. A missing one is an error."""
     found = set(rows.columns)
     if missing := [name for name in table.columns if name not in found]:
         raise SchemaError(f"{table.name} lacks the column(s) {', '.join(missing)}")
-    return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.columns.items()))
+    typed = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.columns.items())
+    return rows.selectExpr(*typed, *extra)
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -48,17 +51,25 @@ def _file_schema(spark: SparkSession, path: str, modified_at: int) -> StructType
 
 def _folder_version(folder: Folder) -> tuple:
     """The finished batches, and a digest of the path, length and modification time of each table's files."""
-    paths = [table.path for table in map(folder.table, schema.TABLES) if table.exists()]
+    paths = [table.path for table in (*map(folder.table, schema.TABLES), folder / PATCH) if table.exists()]
     files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return finished_batches(folder), *files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
 
 
+def feed_mark(folder: Folder, feed: Table) -> Folder:
+    """The entry by which an output folder says that its tables follow ``feed``."""
+    return folder / "_feed" / feed.name
+
+
 def _rows_of(table: Table) -> property:
     return property(lambda db: db[table], doc=f"The rows of ``{table.name}``.")
 
 
 class Database:
-    """A chain's tables and the rules they follow. Each table is opened when a job first asks for it."""
+    """A chain's tables, and the rules and the command ``feed`` that they follow.
+
+    Each table is opened when a job first asks for it.
+    """
 
     positions = _rows_of(schema.POSITIONS)
     employees = _rows_of(schema.EMPLOYEES)
@@ -72,7 +83,10 @@ class Database:
     bills = _rows_of(schema.BILLS)
     frauds = _rows_of(schema.FRAUDS)
     outcomes = _rows_of(schema.OUTCOMES)
-    changes = _rows_of(schema.CHANGES)
+    id_counters = _rows_of(schema.ID_COUNTERS)
+    origins = _rows_of(schema.ORIGINS)
+    archived_revenue = _rows_of(schema.ARCHIVED_REVENUE)
+    changes = property(lambda db: db[db.feed], doc="The commands of the feed, whether applied or not.")
     staged_rows = _rows_of(schema.STAGED_ROWS)
 
     def __init__(
@@ -81,11 +95,15 @@ class Database:
         load: Callable[[Table], DataFrame],
         rules: Rules = ENGLISH,
         identify: Callable[[], tuple | None] = lambda: None,
+        feed: Table = schema.CHANGES,
+        locate: Callable[[Table], DataFrame] | None = None,
     ):
         prefer_split_joins(spark)
         self.spark = spark
         self.rules = rules
+        self.feed = feed
         self._load = load
+        self._locate = locate
         self._identify = identify
         self._opened: dict[str, DataFrame] = {}
 
@@ -94,6 +112,10 @@ class Database:
             self._opened[table.name] = conform(self._load(table), table)
         return self._opened[table.name]
 
+    def located(self, table: Table) -> DataFrame:
+        """The rows of ``table`` with the ``FILE`` that each lies in, for a job that writes a patch."""
+        return self._locate(table) if self._locate else self[table].withColumn(FILE, F.lit(""))
+
     def has(self, table: Table) -> bool:
         try:
             self[table]
@@ -133,34 +155,50 @@ class Database:
         def load(table: Table) -> DataFrame:
             return tables[table.name] if table.name in tables else self[table]
 
-        return Database(self.spark, load, self.rules)
+        def locate(table: Table) -> DataFrame:
+            return (Database(self.spark, load) if table.name in tables else self).located(table)
+
+        feed = schema.CHANGES if schema.CHANGES.name in tables else self.feed
+        return Database(self.spark, load, self.rules, feed=feed, locate=locate)
 
     def restricted(self, restrict: Callable[[Table, DataFrame], DataFrame]) -> Database:
         """This database with each table passed through ``restrict`` when it is opened."""
-        return Database(self.spark, lambda table: restrict(table, self[table]), self.rules)
+        return Database(self.spark, lambda table: restrict(table, self[table]), self.rules, feed=self.feed)
+
+    def following(self, feed: Table) -> Database:
+        """This database with ``feed`` as its commands. Outcomes name commands by ``seq``, so keep to one feed."""
+        return Database(self.spark, self.__getitem__, self.rules, self._identify, feed, self._locate)
 
     def after(self, location: Location) -> Database:
         """This database with what a job or a stream has written into ``location``.
 
-        A whole table there replaces the earlier one, except that outcomes add up, and streamed rows go on top.
+        A whole table there replaces the earlier one, except that outcomes add up. A patch replaces some of its
+        files, and streamed rows go on top.
         """
         folder = Folder(self.spark, location)
 
-        def load(table: Table) -> DataFrame:
+        def whole(table: Table, located: bool) -> DataFrame:
             if not (stored := folder.table(table.name)).exists():
-                return with_streamed_rows(self[table], table, folder)
-            rows = conform(stored.read(_file_schema(self.spark, stored.path, stored.modified_at())), table)
-            return with_streamed_rows(self.outcomes.union(rows) if table is schema.OUTCOMES else rows, table, folder)
+                return self.located(table) if located else self[table]
+            scan = stored.read(_file_schema(self.spark, stored.path, stored.modified_at()))
+            rows = conform(with_file(scan, table), table, FILE) if located else conform(scan, table)
+            return union_all([rows, self.outcomes.join(rows, "seq", "left_anti")]) if table is schema.OUTCOMES else rows
+
+        def load(table: Table, located: bool = False) -> DataFrame:
+            patch = (folder / PATCH).table(table.name)
+            rows = apply_patch(whole(table, True), table, patch) if patch.exists() else whole(table, located)
+            return with_streamed_rows(rows, table, folder)
 
         def identify() -> tuple | None:
             earlier = self._identify()
             return None if earlier is None else (*earlier, _folder_version(folder))
 
-        return Database(self.spark, load, self.rules, identify)
+        feed = schema.COMMANDS if feed_mark(folder, schema.COMMANDS).exists() else self.feed
+        return Database(self.spark, load, self.rules, identify, feed, lambda table: load(table, True).fillna("", FILE))
 
     def with_run_id(self, run_id: str) -> Database:
         """This database under a name that stands for its present contents, so that a stopped job can resume on it."""
-        return Database(self.spark, self.__getitem__, self.rules, lambda: (run_id,))
+        return Database(self.spark, self.__getitem__, self.rules, lambda: (run_id,), self.feed, self._locate)
 
     def version(self) -> str | None:
         """A digest of the rules and of the files or the run id. DataFrames and catalogs alone have none."""

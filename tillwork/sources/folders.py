@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from contextvars import copy_context
 from functools import cached_property, partial
 from os import PathLike
@@ -33,6 +34,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
+def built(rows: Rows) -> DataFrame:
+    return rows if isinstance(rows, DataFrame) else rows()
+
+
 class Folder:
     """A path on any file system that Spark can reach."""
 
@@ -77,6 +82,17 @@ class Folder:
         if target.exists() or not file_system.rename(path, target._hadoop[1]):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def write_text(self, text: str) -> None:
+        """Make this path a small file. It must not exist yet."""
+        file_system, path = self._hadoop
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        file_system, path = self._hadoop
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
     def publish(self, save: Callable[[str], None]) -> None:
         """Have ``save`` fill a hidden folder, then reveal it here. Does nothing if this path exists."""
         if self.exists():
@@ -94,15 +110,16 @@ class Folder:
     def read(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def write_tables(self, tables: Mapping[str, Rows]) -> dict[str, DataFrame]:
-        """Write independent tables side by side and return them as stored.
+    def write_tables(self, tables: Mapping[str, Rows], partition_by: Sequence[str] = ()) -> dict[str, DataFrame]:
+        """Write independent tables side by side, by those of ``partition_by`` that each has, and return them as stored.
 
         Give a function instead of a DataFrame where building the rows already runs Spark jobs, so
         that those overlap with the other writes too.
         """
 
         def write(name: str, rows: Rows) -> DataFrame:
-            return self.table(name).write(rows if isinstance(rows, DataFrame) else rows())
+            frame = built(rows)
+            return self.table(name).write(frame, [column for column in partition_by if column in frame.columns])
 
         written = run_together(self.spark, *(partial(write, name, rows) for name, rows in tables.items()))
         return dict(zip(tables, written))

@@ -1,28 +1,66 @@
 """What the order streams write, and how it adds to the stored tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwork.operators.mutations import append_rows
+from tillwork.operators.mutations import append_rows, delete_keys, move_keys
 from tillwork.sources.batch_tables import AppendTable, KeyedTable
 from tillwork.sources.folders import Folder
-from tillwork.sources.schema import BILL_AMOUNT, BILLS, FRAUDS, ORDERS, OUTCOMES, Table
+from tillwork.sources.schema import BILL_AMOUNT, BILLS, FRAUDS, ID_COUNTERS, LINES, ORDERS, ORIGINS, OUTCOMES, Table
 
+NEW_ORDERS = AppendTable("new_orders", f"seq bigint, {ORDERS.ddl}, outcome string", partition_by=["outcome"])
 NEW_BILLS = KeyedTable(
     "new_bills",
     f"order_id bigint, seq bigint, bill_id bigint, paid_amount {BILL_AMOUNT}, date_paid timestamp_ntz",
     key=["order_id"],
 )
 ORDER_STATE = KeyedTable("order_state", f"{ORDERS.ddl}, has_bill boolean, last_seq bigint", key=["order_id"])
+# Like ORDER_STATE where ids change hands: the order that now has each touched id, unless it is no longer ``held``.
+ID_STATE = KeyedTable(
+    "id_state",
+    f"{ORDER_STATE.schema}, held boolean, first_id bigint, opened_seq bigint, audited_count bigint",
+    key=["order_id"],
+)
+# Whether the lines that are stored under ``stored_id`` now belong under ``order_id``. No line is ever copied.
+LINE_HOMES = KeyedTable("line_homes", "order_id bigint, stored_id bigint, belong boolean", ["order_id", "stored_id"])
 AUDIT_LOG = AppendTable("audit_log", f"{FRAUDS.ddl}, seq bigint")
 COMMAND_OUTCOMES = AppendTable("command_outcomes", OUTCOMES.ddl)
-
-_STREAMED = {BILLS: NEW_BILLS, ORDERS: ORDER_STATE, FRAUDS: AUDIT_LOG, OUTCOMES: COMMAND_OUTCOMES}
+LAST_IDS = {table: AppendTable(f"last_{table.key}", f"{table.key} bigint") for table in (ORDERS, BILLS, FRAUDS)}
 
 
 def with_streamed_rows(stored: DataFrame, table: Table, folder: Folder) -> DataFrame:
     """The ``stored`` rows of ``table`` after what a stream has written for it into ``folder``, if anything."""
-    streamed = _STREAMED.get(table)
-    if streamed is None or not folder.table(streamed.name).exists():
-        return stored
-    rows = streamed.read(folder)
-    return append_rows(stored.join(rows, ORDERS.key, "left_anti") if table is ORDERS else stored, rows)
+    for streamed, lay_over in _OVERLAYS.get(table, []):
+        if folder.table(streamed.name).exists():
+            stored = lay_over(stored, streamed.read(folder))
+    return stored
+
+
+def _adding(*columns: str, where: str = "true") -> Callable[[DataFrame, DataFrame], DataFrame]:
+    return lambda stored, rows: append_rows(stored, rows.where(where).selectExpr("*", *columns))
+
+
+def _replacing(where: str = "true") -> Callable[[DataFrame, DataFrame], DataFrame]:
+    return lambda stored, rows: append_rows(delete_keys(stored, rows, "order_id"), rows.where(where))
+
+
+def _rehoming(lines: DataFrame, homes: DataFrame) -> DataFrame:
+    home = F.max(F.when(F.col("belong"), F.col("order_id")))
+    return move_keys(lines, homes.groupBy("stored_id").agg(home), "order_id")
+
+
+_OVERLAYS = {
+    ORDERS: [
+        (NEW_ORDERS, _adding(where="outcome = 'admitted'")),
+        (ORDER_STATE, _replacing()),
+        (ID_STATE, _replacing(where="held")),
+    ],
+    ORIGINS: [(ID_STATE, _replacing(where="held"))],
+    LINES: [(LINE_HOMES, _rehoming)],
+    BILLS: [(NEW_BILLS, _adding())],
+    FRAUDS: [(AUDIT_LOG, _adding())],
+    OUTCOMES: [(NEW_ORDERS, _adding("'insert' AS op")), (COMMAND_OUTCOMES, _adding())],
+    ID_COUNTERS: [(LAST_IDS[ORDERS], _adding(f"'{ORDERS.name}' AS table_name", "order_id AS last_id"))],
+}

@@ -2,35 +2,46 @@
 
 from collections.abc import Callable
 from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import SparkSession
 
-from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.database import Database, Source, feed_mark, open_database
 from tillwork.sources.folders import Folder, Location
+from tillwork.sources.schema import CHANGES
 from tillwork.sources.scratch import ScratchFolder
 
 
 def open_run(
-    job: Callable, spark: SparkSession, source: Source, out_dir: Location | None, incremental: bool = False
+    job: Callable,
+    spark: SparkSession,
+    source: Source,
+    out_dir: Location | None,
+    incremental: bool = False,
+    options: tuple = (),
 ) -> tuple[Database, Folder]:
     """The database that ``job`` reads and the folder it writes: ``out_dir``, or scratch space for a trial run.
 
     A job takes the tables that it finds in its folder for its own finished work. So the folder is marked
-    with the job and the version of its input, and one that holds anything else is refused. Input that has
-    no version cannot be recognised, so it needs a new folder. An ``incremental`` job keeps track of its
-    input by itself, and may come back when that has grown.
+    with the job, the version of its input and the ``options`` that shape its output, and one that holds
+    anything else is refused. Input that has no version cannot be recognised, so it needs a new folder. An
+    ``incremental`` job keeps track of its input by itself, and may come back when that has grown.
     """
     db = open_database(spark, source)
     if out_dir is None:
         return db, ScratchFolder(spark)
     out = Folder(spark, out_dir)
+    name = f"{job.__name__}+{crc32(repr(options).encode()):x}" if options else job.__name__
     owners = (out / "_run").names()
-    if incremental and [owner.partition("-")[0] for owner in owners] == [job.__name__]:
+    if incremental and [owner.partition("-")[0] for owner in owners] == [name]:
         return db, out
     version = db.version()
-    run = f"{job.__name__}-{version or uuid4().hex}"
+    run = f"{name}-{version or uuid4().hex}"
     if owners != [run] and (owners or out.names()):
+        same = "this same input and options" if options else "this same input"
         advice = "" if version else "; to resume on DataFrames or a catalog, name their contents with with_run_id"
-        raise FileExistsError(f"{out.path} is neither new nor the output of {job.__name__} on this same input{advice}")
+        raise FileExistsError(f"{out.path} is neither new nor the output of {job.__name__} on {same}{advice}")
+    if db.feed is not CHANGES:
+        feed_mark(out, db.feed).create()
     (out / "_run" / run).create()
     return db, out

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwork.functions.money import AMOUNT
 from tillwork.rules import Rules
 
 ID = "bigint"
@@ -117,10 +118,14 @@ FRAUDS = Table(
     key="fraud_id",
 )
 FRAUDS_ARCHIVE = Table("frauds_archive", FRAUDS.columns, key=FRAUDS.key)
-# The commands that have been applied. Like the audit table, it is empty until a job writes it.
+
+# What jobs note for later ones. Like the audit table, each is empty until a job writes it.
 OUTCOMES = Table("outcomes", {"seq": ID, "order_id": ID, "op": TEXT, "outcome": TEXT})
+ID_COUNTERS = Table("id_counters", {"table_name": TEXT, "last_id": ID})
+ORIGINS = Table("order_origins", {"order_id": ID, "first_id": ID, "opened_seq": ID, "audited_count": "bigint"})
+ARCHIVED_REVENUE = Table("archived_revenue", {"waiter": ID, "bill_count": "bigint", "revenue": AMOUNT})
 
-# The two feeds hold writes that have not been applied yet. Both are delivered at least once.
+# The feeds hold writes that have not been applied yet. All are delivered at least once.
 CHANGES = Table(
     "order_changes",
     {
@@ -137,6 +142,8 @@ CHANGES = Table(
         "new_order_id": ID,
     },
 )
+# A fuller feed, followed instead of the one above, in which an insert may bring its own id.
+COMMANDS = Table("order_commands", CHANGES.columns)
 STAGED_ROWS = Table(
     "staged_rows",
     {
@@ -151,8 +158,8 @@ STAGED_ROWS = Table(
 
 STORED_TABLES = (POSITIONS, EMPLOYEES, TIME_SHEET, MENUS, MEALS, PLACEMENTS, DISCOUNTS, ORDERS, LINES, BILLS)
 KEYED_TABLES = tuple(table for table in STORED_TABLES if table.key)
-INPUT_TABLES = (*STORED_TABLES, FRAUDS_ARCHIVE, CHANGES, STAGED_ROWS)
-TABLES = {table.name: table for table in (*INPUT_TABLES, FRAUDS, OUTCOMES)}
+INPUT_TABLES = (*STORED_TABLES, FRAUDS_ARCHIVE, CHANGES, COMMANDS, STAGED_ROWS)
+TABLES = {table.name: table for table in (*INPUT_TABLES, FRAUDS, OUTCOMES, ID_COUNTERS, ORIGINS, ARCHIVED_REVENUE)}
 FOREIGN_KEYS = tuple(
     ForeignKey(child, column, TABLES[parent], column in child.cascading)
     for child in STORED_TABLES
