@@ -37,7 +37,13 @@ _SPELLINGS = {
 
 
 def awkward_tables(seed: int) -> Tables:
-    return _Maker(seed).tables()
+    tables = _Maker(seed).tables()
+    return {**tables, "order_commands": _with_drawn_ids(tables["order_changes"])}
+
+
+def _with_drawn_ids(changes: list[tuple]) -> list[tuple]:
+    """The same commands for the feed in which an insert's id counts, with every other insert bringing none."""
+    return [(*row[:3], None, *row[4:]) if row[4] == "insert" and row[0] % 2 else row for row in changes]
 
 
 class _Maker(Random):
@@ -170,4 +176,5 @@ def musical_chairs(seed: int) -> Tables:
         "orders_details": [(order_id, 1, order_id) for order_id in range(40)],
         "bills": [(1, 5, Decimal(1), NOON), (2, 9, Decimal(1), NOON)],
         "order_changes": log,
+        "order_commands": _with_drawn_ids(log),
     }

@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import datetime
+from decimal import Decimal
 
-from tests.tables import Tables
-from tillwork.sources.schema import CHANGES
+from tests.tables import Tables, bag_of
+from tillwork import Database
+from tillwork.sources.schema import CHANGES, TABLES
 
 _FIELDS = ("waiter", "order_date", "discount", "status")
 
@@ -29,69 +31,89 @@ def as_text(values: Collection) -> str:
 class Order:
     first_id: int
     values: dict
+    opened_seq: int | None = None
     lines: list = field(default_factory=list)
     amounts: list = field(default_factory=list)
+    new_bill: tuple = (None, None, None)
     moves: int = 0
     audits: int = 0
 
+    @property
+    def paid(self) -> Decimal | None:
+        known = [amount for amount in self.amounts if amount is not None]
+        return sum(known) if known else None
+
 
 class Till:
-    """The tables after the feed's commands of the given kinds."""
+    """The tables after the commands of the given kinds, or of all, in ``feed``.
+
+    An order acquires what dangles under an id that it takes, unless the till is told to ``set_aside`` such rows.
+    """
 
-    def __init__(self, tables: Tables, ops: Collection[str] = ("insert", "update", "bill", "delete", "rekey")):
+    def __init__(self, tables: Tables, ops: Collection[str] = (), feed: str = "order_changes", set_aside: bool = False):
         titles = {row[0]: row[1] for row in tables["positions"]}
         self.titles = {row[0]: titles.get(row[4]) for row in tables["employees"]}
         self.rates = {row[0]: row[1] for row in tables["discounts"]}
         self.prices = {row[0]: row[2] for row in tables["meals"]}
-        self.orders = {row[0]: Order(row[0], dict(zip(_FIELDS, row[1:]))) for row in tables["guest_orders"]}
-        self.last_order_id = max(self.orders, default=0)
-        self.stray_lines = [line for line in tables["orders_details"] if line[0] not in self.orders]
-        self.stored_ids, self.stored_bills, self.bills = set(self.orders), tables["bills"], list(tables["bills"])
-        self.frauds, self.outcomes = [], []
+        self.bills, self.frauds, self.outcomes, self.trace = list(tables.get("bills", [])), [], [], []
+        self.stray_lines, self.stray_amounts = defaultdict(list), defaultdict(list)
+        self.orders, self.set_aside = {}, False
         for order_id, *line in tables["orders_details"]:
-            if order_id in self.orders:
-                self.orders[order_id].lines.append(line)
+            self.stray_lines[order_id].append(line)
         for _, order_id, amount, _ in self.bills:
-            if order_id in self.orders:
-                self.orders[order_id].amounts.append(amount)
+            self.stray_amounts[order_id].append(amount)
+        for order_id, *values in tables["guest_orders"]:
+            self.place(Order(order_id, dict(zip(_FIELDS, values))), order_id)
+        self.last_order_id, self.set_aside = max(self.orders, default=0), set_aside
+        self.last_bill_id = max((bill[0] for bill in self.bills), default=0)
 
-        for _, row in sorted({row[0]: row for row in tables["order_changes"] if row[4] in ops}.items()):
+        for seq, row in sorted({row[0]: row for row in tables[feed] if not ops or row[4] in ops}.items()):
             command = dict(zip(CHANGES.columns, row))
             command["assigned"] = {name: command[name] for name in _FIELDS if name in (command["set_cols"] or [])}
-            if command["op"] == "insert":
-                outcome = self.insert(command)
+            op, order = command["op"], None
+            if op == "insert":
+                outcome = self.insert(command, may_bring_id=feed == "order_commands")
+                order = self.orders[command["order_id"]] if outcome == "admitted" else None
+            elif op not in ("update", "bill", "delete", "rekey"):
+                outcome = "ignored"
             elif order := self.orders.get(command["order_id"]):
-                outcome = getattr(self, command["op"])(command, order)
+                outcome = getattr(self, op)(command, order)
             else:
                 outcome = "no_order"
-            self.outcomes.append((command["seq"], command["order_id"], command["op"], outcome))
+            self.outcomes.append((seq, command["order_id"], op, outcome))
+            stored_id = order.first_id if order and order.opened_seq is None else None
+            amount = order.amounts[0] if outcome.startswith("issued") else None
+            self.trace.append((seq, op, command["order_id"], outcome, stored_id, order and order.opened_seq, amount))
 
     def tables(self) -> dict[str, Counter]:
-        lines = [(order_id, *line) for order_id, order in self.orders.items() for line in order.lines]
-        taken_over = self.orders.keys() - self.stored_ids
-        dangling_lines = Counter(line for line in self.stray_lines if line[0] in taken_over)
-        dangling_bills = Counter(bill for bill in self.stored_bills if bill[1] in taken_over)
+        lines = Counter((order_id, *line) for order_id, order in self.orders.items() for line in order.lines)
+        strays = [(order_id, *line) for order_id, lines in self.stray_lines.items() for line in lines]
         return {
             "guest_orders": Counter((order_id, *order.values.values()) for order_id, order in self.orders.items()),
-            "orders_details": Counter(lines + self.stray_lines) - dangling_lines,
-            "bills": Counter(self.bills) - dangling_bills,
-            "dangling_lines": dangling_lines,
-            "dangling_bills": dangling_bills,
+            "orders_details": lines + Counter(line for line in strays if line[0] not in self.orders),
+            "dangling_lines": Counter(line for line in strays if line[0] in self.orders),
+            "bills": Counter(self.bills),
             "frauds": Counter(self.frauds),
             "outcomes": Counter(self.outcomes),
         }
 
-    def insert(self, command: dict) -> str:
-        self.last_order_id += 1
-        order_id = command["order_id"] = self.last_order_id
+    def place(self, order: Order, order_id: int) -> None:
+        self.orders[order_id] = order
+        if not self.set_aside:
+            order.lines += self.stray_lines.pop(order_id, [])
+            order.amounts += self.stray_amounts.pop(order_id, [])
+
+    def insert(self, command: dict, may_bring_id: bool) -> str:
+        if command["order_id"] is None or not may_bring_id:
+            command["order_id"] = self.last_order_id = self.last_order_id + 1
         values = {"waiter": None, "order_date": command["ts"], "discount": 1, "status": "open"} | command["assigned"]
         if self.titles.get(values["waiter"]) not in ("waiter", "administrator"):
             return "wrong_role"
+        if command["order_id"] in self.orders:
+            return "taken"
         if values["discount"] not in (None, *self.rates):
             return "unknown_discount"
-        if order_id in self.orders:
-            return "taken"
-        self.orders[order_id] = Order(order_id, values)
+        self.place(Order(command["order_id"], values, command["seq"]), command["order_id"])
         return "admitted"
 
     def update(self, command: dict, order: Order) -> str:
@@ -111,8 +133,9 @@ class Till:
         rate = self.rates.get(order.values["discount"])
         grosses = [self.prices[meal] * qty for meal, qty in order.lines if meal in self.prices and qty is not None]
         order.amounts.append(sum(grosses) * (1 - rate) if grosses and rate is not None else None)
-        bill_id = 1 + max((bill[0] for bill in self.bills), default=0)
-        self.bills.append((bill_id, command["order_id"], order.amounts[0], command["ts"]))
+        self.last_bill_id += 1
+        self.bills.append((self.last_bill_id, command["order_id"], order.amounts[0], command["ts"]))
+        order.new_bill = (self.last_bill_id, order.amounts[0], command["ts"])
         if self.stops(command, order, command["order_id"], {}):
             return "issued_audited"
         order.values["status"] = "billed"
@@ -128,9 +151,15 @@ class Till:
         new_id = command["new_order_id"]
         if self.stops(command, order, new_id, {}):
             return "blocked"
-        if order.amounts or new_id is None or new_id in self.orders:
+        if new_id is None:
+            return "null_key"
+        if new_id == command["order_id"]:
+            return "unchanged"
+        if order.amounts:
             return "refused"
-        self.orders[new_id] = self.orders.pop(command["order_id"])
+        if new_id in self.orders:
+            return "taken"
+        self.place(self.orders.pop(command["order_id"]), new_id)
         order.moves += 1
         return "moved"
 
@@ -144,6 +173,12 @@ class Till:
         return True
 
 
+def assert_holds(db: Database, till: Till, *names: str) -> None:
+    expected = till.tables()
+    for name in names:
+        assert bag_of(db[TABLES[name]]) == expected[name], name
+
+
 def load_strictly(rows: list[dict], stored: set) -> Counter:
     """Each batch's fate, from rows that have a ``verdict`` of their own and a list of ``claims``."""
     batches = defaultdict(list)

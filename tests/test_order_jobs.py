@@ -23,7 +23,7 @@ from tillwork.plans.orders.edits import audit_blocked, guard_updates, keyed_upda
 from tillwork.plans.orders.full_replay import replay_all_commands
 from tillwork.plans.orders.history import order_version_history, versions_at
 from tillwork.plans.orders.succession import needs_of, rekey_orders_in_sequence, renumbering_steps
-from tillwork.sources.schema import ORDERS
+from tillwork.sources.schema import ORDERS, OUTCOMES
 
 _SET_ASIDE = {
     "rejected_orders": ("wrong_role", "unknown_discount"),
@@ -35,20 +35,21 @@ _SET_ASIDE = {
 def assert_wrote(spark, folder, till: Till, *names: str) -> None:
     expected = till.tables()
     for name in names:
-        assert bag_of(written(spark, folder, name)) == expected[name], name
+        columns = OUTCOMES.columns if name == OUTCOMES.name else ()
+        assert bag_of(written(spark, folder, name), *columns) == expected[name], name
 
 
 @pytest.mark.parametrize(
     ("job", "ops", "tables", "rejects"),
     [
-        (admit_orders, ["insert"], ["guest_orders"], "rejected_orders"),
-        (make_bills, ["bill"], ["bills"], "rejected_requests"),
+        (admit_orders, ["insert"], ["guest_orders", "outcomes"], "rejected_orders"),
+        (make_bills, ["bill"], ["bills", "outcomes"], "rejected_requests"),
         (close_billed_orders, ["bill"], ["guest_orders", "frauds"], None),
-        (bill_and_rate_staff, ["bill"], ["guest_orders", "bills", "frauds"], None),
+        (bill_and_rate_staff, ["bill"], ["guest_orders", "bills", "frauds", "outcomes"], None),
         (guard_updates, ["update"], ["guest_orders"], "refused_updates"),
         (audit_blocked, ["update"], ["frauds"], None),
         (bills_from_change_log, ["update", "bill"], ["bills"], None),
-        (cascade_delete, ["delete"], ["guest_orders", "orders_details"], None),
+        (cascade_delete, ["delete"], ["guest_orders", "orders_details", "outcomes"], None),
     ],
 )
 def test_written_tables(spark, awkward, awkward_dir, tmp_path, job, ops, tables, rejects):
@@ -86,16 +87,16 @@ def test_full_replay(scattered, awkward_dir, data_root, tmp_path, tables):
     folder = {"awkward": awkward_dir, "sample": data_root / "sf0.01", "chairs": chairs}[tables]
     summary = replay_all_commands(scattered, folder, tmp_path / "out")
     till = Till(load_tables(folder))
-    assert_wrote(scattered, tmp_path / "out", till, *till.tables())
-    assert bag_of(summary, "order_id", "original_id", "status", "line_count", "bill_count", "audit_count") == Counter(
-        (order_id, order.first_id, order.values["status"], len(order.lines), len(order.amounts), order.audits)
-        for order_id, order in till.orders.items()
+    assert_wrote(scattered, tmp_path / "out", till, "guest_orders", "orders_details", "bills", "frauds", "outcomes")
+    assert bag_of(summary) == Counter(
+        (id_, order.first_id, *order.values.values(), len(order.lines), len(order.amounts), order.paid, order.audits)
+        for id_, order in till.orders.items()
     )
 
 
 def test_renumberings_in_sequence(scattered, awkward, awkward_dir, tmp_path):
     moved = rekey_orders_in_sequence(scattered, awkward_dir, tmp_path)
-    till = Till(awkward, ["rekey"])
+    till = Till(awkward, ["rekey"], set_aside=True)
     assert bag_of(moved) == Counter(
         (order.first_id, order_id, order.moves, len(order.lines))
         for order_id, order in till.orders.items()
@@ -122,15 +123,15 @@ def test_a_refusal_runs_down_a_chain_of_freed_ids_in_one_pass(scattered):
     assert {row.step for row in succeeded.collect()} == set(range(1, 20)) and passes == 1
 
 
-def test_an_order_does_not_inherit_what_dangles_under_its_new_id(spark, tmp_path):
-    log = [command(1, "rekey", 7, to=50), command(2, "bill", 50)]
+def test_an_order_acquires_what_dangles_under_its_new_id_and_is_held_by_the_bill(spark, tmp_path):
+    log = [command(1, "rekey", 7, to=50), command(2, "bill", 50), command(3, "rekey", 50, to=51)]
     stray_bill = (1, 50, Decimal(9), NOON)
     db = bistro(spark, orders_details=[(7, 1, 2), (50, 2, 1), (51, 2, 1)], bills=[stray_bill], order_changes=log)
-    assert rows_of(replay_all_commands(spark, db, tmp_path), "order_id", "line_count", "bill_count") == [(50, 1, 1)]
-    assert sorted(rows_of(written(spark, tmp_path, "orders_details"))) == [(50, 1, 2), (51, 2, 1)]
-    assert rows_of(written(spark, tmp_path, "bills")) == [(2, 50, 180, NOON)]
-    assert rows_of(written(spark, tmp_path, "dangling_lines")) == [(50, 2, 1)]
-    assert rows_of(written(spark, tmp_path, "dangling_bills")) == [stray_bill]
+    assert rows_of(replay_all_commands(spark, db, tmp_path)) == [(50, 7, 1, NOON, 2, "open", 2, 1, 9, 0)]
+    assert sorted(rows_of(written(spark, tmp_path, "orders_details"))) == [(50, 1, 2), (50, 2, 1), (51, 2, 1)]
+    assert rows_of(written(spark, tmp_path, "bills")) == [stray_bill]
+    outcomes = written(spark, tmp_path, "outcomes")
+    assert dict(rows_of(outcomes, "seq", "outcome")) == {1: "moved", 2: "duplicate", 3: "refused"}
 
 
 def test_one_mapping_moves_lines_and_audits_frozen_orders(spark, tmp_path):

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwork.operators.joins import flag_known
 from tillwork.operators.mutations import append_rows, assigns
-from tillwork.operators.ordering import highest_key, number_rows
-from tillwork.plans.orders.commands import EDITABLE, read_commands, with_outcome
+from tillwork.operators.ordering import number_rows
+from tillwork.plans.orders.commands import EDITABLE, outcomes_of, read_commands, with_outcome
 from tillwork.plans.staff.directory import servers
+from tillwork.sources.counters import as_counter_rows, counters_after, last_used_id
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
@@ -22,8 +23,8 @@ def with_defaults(db: Database, inserts: DataFrame) -> DataFrame:
     )
 
 
-def judge_new_orders(db: Database, inserts: DataFrame) -> DataFrame:
-    """Decoded inserts with their defaults filled in and an ``outcome``.
+def judge_new_orders(db: Database, inserts: DataFrame, *kept: str) -> DataFrame:
+    """The ``seq``, the ``kept`` columns and the values of decoded inserts, defaults included, and an ``outcome``.
 
     It is ``wrong_role`` unless the waiter may take orders, ``unknown_discount`` for a card that does
     not exist, and otherwise ``admitted``.
@@ -35,20 +36,21 @@ def judge_new_orders(db: Database, inserts: DataFrame) -> DataFrame:
         .when(F.col("discount").isNotNull() & ~F.col("known_card"), "unknown_discount")
         .otherwise("admitted")
     )
-    return checked.select("seq", *EDITABLE, outcome.alias("outcome"))
+    return checked.select("seq", *kept, *EDITABLE, outcome.alias("outcome"))
 
 
 def numbered_new_orders(db: Database) -> DataFrame:
-    """The feed's inserts, judged and numbered in ``seq`` order. A rejected order uses up its id too."""
+    """The pending inserts, judged and numbered in ``seq`` order. A rejected order uses up its id too."""
     judged = judge_new_orders(db, read_commands(db, "insert")).distinct()
-    numbered = number_rows(judged, ["seq"], "order_id", highest_key(db.orders, "order_id"))
+    numbered = number_rows(judged, ["seq"], "order_id", last_used_id(db, ORDERS))
     return numbered.select("seq", *ORDERS.columns, "outcome")
 
 
 def admit_orders(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Give new orders their defaults and ids, and keep those taken by someone who may take orders.
 
-    Writes ``guest_orders`` and ``rejected_orders``. Returns every new order with its outcome.
+    Writes ``guest_orders``, ``rejected_orders``, ``outcomes`` and ``id_counters``. Returns every new order with
+    its outcome.
     """
     db, out = open_run(admit_orders, spark, source, out_dir)
     judged = numbered_new_orders(db)
@@ -56,6 +58,8 @@ def admit_orders(spark: SparkSession, source: Source, out_dir: Location | None =
         {
             "guest_orders": append_rows(db.orders, with_outcome(judged, "admitted")),
             "rejected_orders": judged.where(F.col("outcome") != "admitted"),
+            "outcomes": outcomes_of(judged.withColumn("op", F.lit("insert"))),
+            "id_counters": counters_after(db, as_counter_rows(ORDERS, judged)),
         }
     )
     return judged

@@ -29,6 +29,11 @@ def numbered_audit_entries(db: Database, attempts: DataFrame, after: Column) ->
     return as_audit_entries(db, number_rows(narrow, ["seq"], "fraud_id", after))
 
 
+def new_frauds(db: Database, attempts: DataFrame) -> DataFrame:
+    """The rows that ``attempts`` add to the audit table."""
+    return numbered_audit_entries(db, attempts, highest_key(db.frauds, "fraud_id"))
+
+
 def frauds_after(db: Database, attempts: DataFrame) -> DataFrame:
     """The audit table with ``attempts`` logged."""
-    return append_rows(db.frauds, numbered_audit_entries(db, attempts, highest_key(db.frauds, "fraud_id")))
+    return append_rows(db.frauds, new_frauds(db, attempts))

@@ -7,13 +7,14 @@ from tillwork.operators.joins import isolated_lookup, lookup
 from tillwork.operators.mutations import append_rows
 from tillwork.operators.ordering import highest_key, number_rows
 from tillwork.plans.orders.audit_log import frauds_after
-from tillwork.plans.orders.commands import with_has_bill
+from tillwork.plans.orders.commands import pending_changes, with_has_bill
 from tillwork.plans.orders.pricing import lines_of, price_orders
 from tillwork.plans.staff.directory import employee_names
+from tillwork.sources.counters import last_used_id
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
-from tillwork.sources.schema import BILL_AMOUNT, ORDERS
+from tillwork.sources.schema import BILL_AMOUNT, BILLS, ORDERS
 from tillwork.sources.scratch import materialize
 
 
@@ -22,6 +23,12 @@ def bill_requests(db: Database) -> DataFrame:
     return db.changes.where(F.col("op") == "bill").select("seq", "ts", "actor", "order_id")
 
 
+def pending_requests(db: Database) -> DataFrame:
+    """The bill requests that no job has answered. One whose order was only ``closed`` still waits for its bill."""
+    answered = db.replace(outcomes=db.outcomes.where(F.col("outcome") != "closed"))
+    return pending_changes(answered, "bill").select("seq", "ts", "actor", "order_id")
+
+
 def first_requests(requests: DataFrame) -> DataFrame:
     """The request with the lowest ``seq`` of each order."""
     return requests.groupBy("order_id").agg(
@@ -45,7 +52,7 @@ def issue_bills(db: Database, due: DataFrame, after: Column | None = None) -> Da
     The numbers go on ``after`` the given one, or else after the highest stored one.
     """
     requested = due.select("order_id", "seq", "discount", F.col("ts").alias("date_paid"))
-    numbered = number_rows(requested, ["seq"], "bill_id", highest_key(db.bills, "bill_id") if after is None else after)
+    numbered = number_rows(requested, ["seq"], "bill_id", last_used_id(db, BILLS) if after is None else after)
     return price_orders(db, numbered, lines_of(db, numbered)).select(
         "order_id", "seq", "bill_id", "discount", F.col("net").cast(BILL_AMOUNT).alias("paid_amount"), "date_paid"
     )
@@ -65,6 +72,24 @@ def answer_requests(requests: DataFrame, requested: DataFrame, issued: DataFrame
     )
 
 
+def frozen_before(db: Database, due: DataFrame) -> DataFrame:
+    """The orders of ``due`` whose bill is audited: those that are frozen, and not by this very request."""
+    return due.where(db.rules.is_billed()).join(db.outcomes, "seq", "left_anti")
+
+
+def request_outcomes(db: Database, requests: DataFrame, requested: DataFrame) -> DataFrame:
+    """The rows by which a billing job records ``requests`` in ``outcomes``."""
+    closed = db.outcomes.select("seq", F.lit(True).alias("closed_by_it"))
+    first = F.when(db.rules.is_billed() & F.isnull("closed_by_it"), "issued_audited").otherwise("issued")
+    answers = requested.join(closed, "seq", "left").select(
+        "order_id", F.when(~F.col("has_bill"), F.col("seq")).alias("issued_seq"), first.alias("first")
+    )
+    outcome = F.when(F.col("seq") == F.col("issued_seq"), F.col("first")).when(F.isnotnull("first"), "duplicate")
+    return isolated_lookup(requests.select("seq", "order_id").distinct(), answers, "order_id", "left").select(
+        "seq", "order_id", F.lit("bill").alias("op"), outcome.otherwise("no_order").alias("outcome")
+    )
+
+
 def closing_effects(db: Database, new_bills: DataFrame) -> DataFrame:
     """Every stored order after ``new_bills``, beside its ``old_status``, its bill's columns and the ``effect``.
 
@@ -80,25 +105,32 @@ def closing_effects(db: Database, new_bills: DataFrame) -> DataFrame:
     )
 
 
+def bill_totals(bills: DataFrame, *keys: str) -> DataFrame:
+    """The ``bill_count`` and ``paid_total`` of each order id among ``bills``, and of any further ``keys``."""
+    groups = bills.groupBy("order_id", *keys)
+    return groups.agg(F.count("*").alias("bill_count"), F.sum("paid_amount").alias("paid_total"))
+
+
 def bills_by_waiter(db: Database, bills: DataFrame) -> DataFrame:
     """The bills of stored orders, each with its order's ``waiter``."""
     return lookup(bills, db.orders.select("order_id", "waiter"), "order_id")
 
 
 def revenue_by_waiter(db: Database) -> DataFrame:
-    """The all-time ``revenue`` of each waiter who has a bill, by ``employee_id``, known or not."""
-    bills = bills_by_waiter(db, db.bills)
+    """The all-time ``revenue`` of each waiter who has a live or archived bill, by ``employee_id``, known or not."""
+    live = bills_by_waiter(db, db.bills).select("waiter", "paid_amount")
+    bills = live.union(db.archived_revenue.select("waiter", "revenue"))
     return bills.groupBy(F.col("waiter").alias("employee_id")).agg(F.sum("paid_amount").alias("revenue"))
 
 
 def make_bills(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Store the exact net total of each requested order as its one bill.
 
-    An order with no priced line or no known rate gets a bill with a null amount. Writes ``bills`` and
-    ``rejected_requests``. Returns every request with its outcome.
+    An order with no priced line or no known rate gets a bill with a null amount. Writes ``bills``,
+    ``rejected_requests`` and ``outcomes``. Returns every request with its outcome.
     """
     db, out = open_run(make_bills, spark, source, out_dir)
-    requests = bill_requests(db)
+    requests = pending_requests(db)
     requested = requested_orders(db, requests)
     answered = materialize(answer_requests(requests, requested, issue_bills(db, orders_due(requested))))
     is_issued = F.col("outcome") == "issued"
@@ -106,6 +138,7 @@ def make_bills(spark: SparkSession, source: Source, out_dir: Location | None = N
         {
             "bills": append_rows(db.bills, answered.where(is_issued)),
             "rejected_requests": answered.where(~is_issued).select("seq", "order_id", "outcome"),
+            "outcomes": request_outcomes(db, requests, requested),
         }
     )
     return answered
@@ -114,15 +147,17 @@ def make_bills(spark: SparkSession, source: Source, out_dir: Location | None = N
 def close_billed_orders(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Set the billed status on every order that gets a bill, and audit those that were frozen already.
 
-    Writes ``guest_orders`` and ``frauds``. Returns every order with the effect on it.
+    Writes ``guest_orders``, ``frauds`` and ``outcomes``, where the requests are ``closed`` until a job issues
+    their bills. Returns every order with the effect on it.
     """
     db, out = open_run(close_billed_orders, spark, source, out_dir)
-    due = orders_due(requested_orders(db, bill_requests(db)))
+    due = orders_due(requested_orders(db, pending_requests(db))).join(db.outcomes, "seq", "left_anti")
     effects = closing_effects(db, due.select("order_id", "actor", "ts"))
     out.write_tables(
         {
             "guest_orders": effects.select(*ORDERS.columns),
-            "frauds": lambda: frauds_after(db, due.where(db.rules.is_billed())),
+            "frauds": lambda: frauds_after(db, frozen_before(db, due)),
+            "outcomes": due.selectExpr("seq", "order_id", "'bill' AS op", "'closed' AS outcome"),
         }
     )
     return effects.selectExpr("order_id", "old_status", "status", "effect", "actor AS closed_by", "ts AS closed_at")
@@ -131,15 +166,18 @@ def close_billed_orders(spark: SparkSession, source: Source, out_dir: Location |
 def bill_and_rate_staff(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Bill and close the requested orders, then report how much each waiter has billed.
 
-    Writes ``bills``, ``guest_orders`` and ``frauds``, and reports from the written tables.
+    Writes ``bills``, ``guest_orders``, ``frauds`` and ``outcomes``, and reports from the written tables.
     """
     db, out = open_run(bill_and_rate_staff, spark, source, out_dir)
-    due = orders_due(requested_orders(db, bill_requests(db)))
+    requests = pending_requests(db)
+    requested = requested_orders(db, requests)
+    due = orders_due(requested)
     written = out.write_tables(
         {
             "bills": lambda: append_rows(db.bills, issue_bills(db, due)),
             "guest_orders": closing_effects(db, due.select("order_id")).select(*ORDERS.columns),
-            "frauds": lambda: frauds_after(db, due.where(db.rules.is_billed())),
+            "frauds": lambda: frauds_after(db, frozen_before(db, due)),
+            "outcomes": request_outcomes(db, requests, requested),
         }
     )
     after = db.replace(**written)

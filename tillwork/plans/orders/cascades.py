@@ -1,13 +1,16 @@
 """Deleting and renumbering orders. Lines follow their order, while a bill holds it in place."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.joins import isolated_lookup
 from tillwork.operators.mutations import change_keys, delete_keys
 from tillwork.plans.orders.audit_log import frauds_after
-from tillwork.plans.orders.commands import with_has_bill
+from tillwork.plans.orders.commands import pending_changes, with_has_bill, with_lateness
 from tillwork.plans.orders.pricing import line_counts
+from tillwork.plans.orders.succession import origins_after
 from tillwork.sources.database import Source
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
@@ -17,43 +20,43 @@ from tillwork.sources.scratch import materialize
 def cascade_delete(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Delete orders together with their lines, refusing those that have a bill.
 
-    Writes ``guest_orders`` and ``orders_details``. Returns each command's outcome and the lines it removed.
+    Writes ``guest_orders``, ``orders_details`` and ``outcomes``. Returns each command's outcome and the lines it
+    removed.
     """
     db, out = open_run(cascade_delete, spark, source, out_dir)
-    commands = db.changes.where(F.col("op") == "delete").select("seq", "order_id")
+    commands = pending_changes(db, "delete").select("seq", "order_id")
     requested = commands.groupBy("order_id").agg(F.min("seq").alias("first_seq"))
     targets = materialize(with_has_bill(db, requested.join(db.orders, "order_id", "left_semi")))
     deleted = targets.where(~F.col("has_bill"))
-    out.write_tables(
-        {
-            "guest_orders": delete_keys(db.orders, deleted, "order_id"),
-            "orders_details": delete_keys(db.lines, deleted, "order_id"),
-        }
-    )
 
     deletes = ~F.col("has_bill") & (F.col("seq") == F.col("first_seq"))
     counted = targets.join(line_counts(db, deleted, "lines"), "order_id", "left")
-    return isolated_lookup(commands.distinct(), counted, "order_id", "left").select(
+    outcomes = isolated_lookup(commands.distinct(), counted, "order_id", "left").select(
         "seq",
         "order_id",
+        F.lit("delete").alias("op"),
         F.when(deletes, "deleted").when(F.col("has_bill"), "refused").otherwise("no_order").alias("outcome"),
         F.coalesce(F.when(deletes, F.col("lines")), F.lit(0)).alias("lines_removed"),
     )
+    remove = partial(delete_keys, keys=deleted, key="order_id")
+    tables = {"guest_orders": remove(db.orders), "orders_details": remove(db.lines), **origins_after(db, remove)}
+    return out.write_tables({**tables, "outcomes": outcomes})["outcomes"].drop("op")
 
 
 def cascade_rekey(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Renumber orders by one mapping and move their lines along, keeping order ids distinct.
 
     All commands are judged against the stored tables: only an order's first counts, and an id that is
-    stored stays taken even if its order moves away. Writes ``guest_orders``, ``orders_details`` and
-    ``frauds``. Returns each command's outcome and the lines it moved.
+    stored stays taken even if its order moves away. Writes ``guest_orders``, ``orders_details``,
+    ``frauds`` and ``outcomes``. Returns each command's outcome and the lines it moved.
     """
     db, out = open_run(cascade_rekey, spark, source, out_dir)
-    commands = db.changes.where(F.col("op") == "rekey")
-    first = F.min(F.struct("seq", "new_order_id", "ts", "actor"))
+    commands = with_lateness(db, pending_changes(db, "rekey"))
+    first = F.min(F.struct("seq", "new_order_id", "ts", "actor", "late"))
     requested = commands.groupBy("order_id").agg(first.alias("first")).select("order_id", "first.*")
     obstacle = (
-        F.when(db.rules.is_billed(), "blocked")
+        F.when(F.col("late"), "late")
+        .when(db.rules.is_billed(), "blocked")
         .when(F.col("new_order_id").isNull(), "null_key")
         .when(F.col("new_order_id") == F.col("order_id"), "unchanged")
         .when(F.col("has_bill"), "refused")
@@ -67,13 +70,6 @@ def cascade_rekey(spark: SparkSession, source: Source, out_dir: Location | None
         .select("order_id", "new_order_id")
     )
     attempts = targets.where(F.col("obstacle") == "blocked").withColumn("order_id", F.col("new_order_id"))
-    out.write_tables(
-        {
-            "frauds": lambda: frauds_after(db, attempts),
-            "guest_orders": change_keys(db.orders, moves, "order_id"),
-            "orders_details": change_keys(db.lines, moves, "order_id"),
-        }
-    )
 
     verdicts = (
         targets.select("order_id", F.col("seq").alias("first_seq"), "obstacle")
@@ -83,10 +79,15 @@ def cascade_rekey(spark: SparkSession, source: Source, out_dir: Location | None
     is_first = F.col("seq") == F.col("first_seq")
     outcome = F.when(is_first, F.coalesce("obstacle", "success", F.lit("taken"))).when(~is_first, "repeated")
     each_once = commands.select("seq", "order_id", "new_order_id").distinct()
-    return isolated_lookup(each_once, verdicts, "order_id", "left").select(
+    outcomes = isolated_lookup(each_once, verdicts, "order_id", "left").select(
         "seq",
         "order_id",
+        F.lit("rekey").alias("op"),
         "new_order_id",
         outcome.otherwise("no_order").alias("outcome"),
         F.coalesce(F.when(is_first, F.col("lines")), F.lit(0)).alias("lines_moved"),
     )
+    move = partial(change_keys, mapping=moves, key="order_id")
+    tables = {"guest_orders": move(db.orders), "orders_details": move(db.lines), **origins_after(db, move)}
+    written = out.write_tables({**tables, "frauds": lambda: frauds_after(db, attempts), "outcomes": outcomes})
+    return written["outcomes"].drop("op")

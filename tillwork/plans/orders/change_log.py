@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwork.operators.joins import isolated_lookup
 from tillwork.operators.mutations import append_rows
 from tillwork.operators.ordering import range_ends
-from tillwork.plans.orders.audit_log import frauds_after
-from tillwork.plans.orders.billing import issue_bills
+from tillwork.operators.pruning import near_values_of
+from tillwork.plans.orders.audit_log import frauds_after, new_frauds
+from tillwork.plans.orders.billing import bill_totals, issue_bills
 from tillwork.plans.orders.commands import (
+    EFFECTIVE,
     ISSUED,
     audited_attempts,
     decode_commands,
@@ -16,13 +19,17 @@ from tillwork.plans.orders.commands import (
     order_state_after,
     orders_after,
     outcomes_of,
+    pending_changes,
     standing_of,
     with_has_bill,
     with_outcome,
 )
+from tillwork.sources.changes import Change, write_changes
+from tillwork.sources.counters import last_used_id
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
+from tillwork.sources.schema import BILLS, FRAUDS, ORDERS, OUTCOMES
 from tillwork.sources.scratch import materialize
 from tillwork.sources.snapshots import Snapshots
 
@@ -33,6 +40,12 @@ def bills_issued_by(db: Database, judged: DataFrame, final_orders: DataFrame, af
     return issue_bills(db, requests.join(final_orders.select("order_id", "discount"), "order_id"), after)
 
 
+def near_orders_of(db: Database, commands: DataFrame) -> Database:
+    """The database with its orders, lines and bills cut down, in the scan, to the id ranges that ``commands`` name."""
+    is_near = near_values_of(commands, "order_id")
+    return db.restricted(lambda table, rows: rows.where(is_near) if "order_id" in table.columns else rows)
+
+
 def apply_change_log(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Replay edits and bill requests in ``seq`` order under all the order rules.
 
@@ -51,6 +64,33 @@ def apply_change_log(spark: SparkSession, source: Source, out_dir: Location | No
     return written["outcomes"]
 
 
+def patch_from_change_log(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+    """Replay edits and bill requests like ``apply_change_log``, reading and writing in proportion to the log.
+
+    Only the files of ``guest_orders`` that hold a changed order are written anew. With the new bills, audit
+    rows and outcomes they form one ``patch``, which appears at once and is read by listing ``out_dir`` after
+    the input. ``compact_tables`` lays tables out so that few files are touched. Returns, from the patched
+    tables, each order that a command changed, with its bills.
+    """
+    db, out = open_run(patch_from_change_log, spark, source, out_dir)
+    commands = materialize(decode_commands(db, pending_changes(db, "update", "bill")))
+    near = near_orders_of(db, commands)
+    named = materialize(with_has_bill(near, near.orders.join(commands.select("order_id").distinct(), "order_id")))
+    judged = materialize(judge_commands(near, commands, standing_of(db, named)))
+    orders = materialize(orders_after(named, judged))
+    changed = with_outcome(judged, *EFFECTIVE).select("order_id").distinct()
+    changes = {
+        ORDERS: Change(keys=changed, edit=lambda rows: orders_after(rows, judged)),
+        BILLS: Change(lambda: bills_issued_by(near, judged, orders, last_used_id(db, BILLS))),
+        FRAUDS: Change(lambda: new_frauds(db, audited_attempts(judged, orders))),
+        OUTCOMES: Change(judged),
+    }
+    write_changes(db, out, changes, patch=True)
+    after = db.after(out.path)
+    totals = bill_totals(isolated_lookup(after.bills, changed, "order_id", "left_semi"))
+    return after.orders.join(changed, "order_id").join(totals, "order_id", "left").fillna(0, ["bill_count"])
+
+
 def bills_from_change_log(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Bill each order under the discount card that was in force when the bill was requested.
 
@@ -74,7 +114,7 @@ def apply_changes_in_increments(
     """
     db, out = open_run(apply_changes_in_increments, spark, source, out_dir, incremental=True)
     state = Snapshots(out / "order_state", initial=with_has_bill(db, db.orders))
-    log = db.changes.where(F.col("op").isin("update", "bill"))
+    log = pending_changes(db, "update", "bill")
 
     def merge(orders: DataFrame, changes: DataFrame) -> DataFrame:
         return order_state_after(orders, judge_commands(db, decode_commands(db, changes), standing_of(db, orders)))

@@ -4,6 +4,8 @@ An order freezes once and for good: at its first bill, or at the first valid edi
 status. Both moments are minima over the order's commands, and every outcome follows from comparing a
 command's ``seq`` with them. So a log is replayed by an aggregate and a join, and an order that draws
 millions of commands is reduced in parallel like any other.
+
+A job records the commands that it has dealt with in ``outcomes``, and no later job reads them again.
 """
 
 from pyspark.sql import DataFrame
@@ -19,6 +21,8 @@ EDITABLE = ("waiter", "order_date", "discount", "status")
 EFFECTIVE = ("applied", "issued")
 ISSUED = ("issued", "issued_audited")
 AUDITED = ("blocked", "issued_audited")
+# The outcomes that change which order holds an id, or what that order says.
+ALTERING = (*EFFECTIVE, "closed", "admitted", "moved", "deleted")
 
 
 def decode_commands(db: Database, changes: DataFrame) -> DataFrame:
@@ -44,9 +48,15 @@ def decode_commands(db: Database, changes: DataFrame) -> DataFrame:
     )
 
 
+def pending_changes(db: Database, *ops: str) -> DataFrame:
+    """The feed's rows of the given kinds, or of all, that have no recorded outcome, copies included."""
+    changes = db.changes.where(F.col("op").isin(*ops)) if ops else db.changes
+    return changes.join(db.outcomes, "seq", "left_anti")
+
+
 def read_commands(db: Database, *ops: str) -> DataFrame:
-    """The feed's decoded commands of the given kinds, each as often as it was delivered."""
-    return decode_commands(db, db.changes.where(F.col("op").isin(*ops)))
+    """The pending commands of the given kinds, decoded, each as often as it was delivered."""
+    return decode_commands(db, pending_changes(db, *ops))
 
 
 def with_validity(db: Database, commands: DataFrame) -> DataFrame:
@@ -57,6 +67,23 @@ def with_validity(db: Database, commands: DataFrame) -> DataFrame:
     return checked.withColumn("valid", valid).drop("known_waiter", "known_card")
 
 
+def with_lateness(db: Database, commands: DataFrame) -> DataFrame:
+    """Add ``late``: whether this is an edit or renumbering whose order a later command altered in an earlier run.
+
+    Applying it now would undo that command, or pass for an attempt on an order that was open when it was sent.
+    """
+    altered = with_outcome(db.outcomes, *ALTERING).groupBy("order_id").agg(F.max("seq").alias("altered_at"))
+    late = (F.col("op").isin("update", "rekey") & (F.col("seq") < F.col("altered_at"))).eqNullSafe(True)
+    return isolated_lookup(commands, altered, "order_id", "left").withColumn("late", late).drop("altered_at")
+
+
+def check_commands(db: Database, commands: DataFrame) -> DataFrame:
+    """Each command once, with ``valid`` and ``late``."""
+    checked = with_lateness(db, with_validity(db, commands))
+    # Packed into one value, the checked commands are the same for all their readers, which then share one scan.
+    return checked.groupBy("seq").agg(F.any_value(F.struct(*checked.columns)).alias("command")).select("command.*")
+
+
 def with_has_bill(db: Database, orders: DataFrame) -> DataFrame:
     """Add ``has_bill``. It is independent of the status, which can be set by hand."""
     billed = db.bills.groupBy("order_id").agg(F.lit(True).alias("has_bill"))
@@ -75,17 +102,19 @@ def judge_commands(db: Database, commands: DataFrame, standing: DataFrame) -> Da
     * A bill request is a ``duplicate`` if the order has a bill, ``issued_audited`` if the order was
       frozen without one, and otherwise ``issued``, which freezes it.
     * An edit is ``blocked`` if the order is frozen, even one that is invalid or would change nothing.
-      Otherwise it is ``invalid`` or ``applied``.
+      Otherwise it is ``invalid`` or ``applied``. One that is ``late`` has no effect and is not audited.
     """
-    seq, is_bill = F.col("seq"), F.col("op") == "bill"
-    # Packed into one value, the checked commands are the same for both their readers, which then share one scan.
-    whole = F.any_value(F.struct(*commands.columns, "valid"))
-    checked = with_validity(db, commands).groupBy("seq").agg(whole.alias("command")).select("command.*")
+    return judge_checked(db, check_commands(db, commands), standing).drop("valid", "late")
+
+
+def judge_checked(db: Database, checked: DataFrame, standing: DataFrame) -> DataFrame:
+    """``judge_commands`` for those that ``check_commands`` gave. Their ``order_id`` may have any type."""
+    seq, is_bill, in_time = F.col("seq"), F.col("op") == "bill", ~F.col("late")
     turning_points = (
         checked.groupBy("order_id")
         .agg(
-            F.min(F.when(is_bill, seq)).alias("first_request"),
-            F.min(F.when(~is_bill & F.col("valid") & db.rules.is_billed(), seq)).alias("closed_by_hand"),
+            F.min(F.when(in_time & is_bill, seq)).alias("first_request"),
+            F.min(F.when(in_time & ~is_bill & F.col("valid") & db.rules.is_billed(), seq)).alias("closed_by_hand"),
         )
         .join(standing, "order_id")
         .select(
@@ -95,6 +124,7 @@ def judge_commands(db: Database, commands: DataFrame, standing: DataFrame) -> Da
     frozen = F.col("frozen") | (seq > F.least("issued", "closed_by_hand"))
     outcome = (
         F.when(F.col("frozen").isNull(), "no_order")
+        .when(F.col("late"), "late")
         .when(is_bill & ~seq.eqNullSafe(F.col("issued")), "duplicate")
         .when(is_bill & frozen, "issued_audited")
         .when(is_bill, "issued")
@@ -103,17 +133,17 @@ def judge_commands(db: Database, commands: DataFrame, standing: DataFrame) -> Da
         .otherwise("invalid")
     )
     placed = isolated_lookup(checked, turning_points, "order_id", "left")
-    return placed.select(*commands.columns, outcome.alias("outcome"))
+    return placed.select(*checked.columns, outcome.alias("outcome"))
 
 
 def judged_edits(db: Database) -> DataFrame:
-    """Each of the feed's edits once, with its outcome, leaving bill requests aside."""
+    """Each pending edit once, with its outcome, leaving bill requests aside."""
     standing = standing_of(db, db.orders.withColumn("has_bill", F.lit(False)))
     return judge_commands(db, read_commands(db, "update"), standing)
 
 
 def judged_log(db: Database) -> DataFrame:
-    """Each of the feed's edits and bill requests once, with its outcome."""
+    """Each pending edit and bill request once, with its outcome."""
     standing = standing_of(db, with_has_bill(db, db.orders))
     return judge_commands(db, read_commands(db, "update", "bill"), standing)
 

@@ -1,190 +1,91 @@
-"""Replaying all five kinds of command as one sequence.
+"""Replaying all five kinds of command as one sequence, onto the stored tables."""
 
-Ids change hands during the log, so the replay follows *orders*, each known by the first id it had.
-It settles who holds which id when, readdresses every command to the order that it reached, and then
-judges edits and bill requests exactly as if no id had ever changed.
-"""
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import flag_known, isolated_lookup, lookup, union_all
-from tillwork.operators.mutations import append_rows, change_keys, delete_keys
-from tillwork.operators.ordering import OrderedScan, highest, highest_key
-from tillwork.plans.orders.admission import numbered_new_orders
-from tillwork.plans.orders.audit_log import frauds_after
-from tillwork.plans.orders.change_log import bills_issued_by
-from tillwork.plans.orders.commands import (
-    AUDITED,
-    audited_attempts,
-    judge_commands,
-    orders_after,
-    read_commands,
-    standing_of,
-    with_has_bill,
-    with_outcome,
-    with_validity,
-)
-from tillwork.plans.orders.succession import (
-    BILLED,
-    FROZEN,
-    MOVABLE,
-    VACANT,
-    final_ids,
-    newly_held_ids,
-    renumbering_steps,
-    settle_steps,
-)
-from tillwork.sources.database import Database, Source
-from tillwork.sources.folders import Location
+from tillwork.operators.mutations import delete_keys, move_keys
+from tillwork.plans.orders.audit_log import new_frauds
+from tillwork.plans.orders.billing import bill_totals, issue_bills
+from tillwork.plans.orders.commands import EDITABLE, pending_changes
+from tillwork.plans.orders.lifecycle import named_ids, prepare_commands, replay_commands, stored_state
+from tillwork.sources.changes import Change, write_changes
+from tillwork.sources.counters import counters_after, sequence_positions
+from tillwork.sources.database import Database, Source, open_database
+from tillwork.sources.folders import Folder, Location, run_together
 from tillwork.sources.runs import open_run
+from tillwork.sources.schema import BILLS, COMMANDS, FRAUDS, ID, ID_COUNTERS, LINES, ORDERS, ORIGINS, OUTCOMES
 from tillwork.sources.scratch import materialize
 
 
-def replay_all_commands(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def replay_all_commands(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Replay inserts, edits, bill requests, deletes and renumberings together, in ``seq`` order.
 
-    Each command sees the effect of all earlier ones: a new order can be edited and billed, a freed id
-    can be taken again, and an insert fails if a renumbering took its id first. Stored lines and bills
-    that belong to no stored order count for none. If an order ends under their id, they are set aside in
-    ``dangling_lines`` and ``dangling_bills``.
+    Each command sees the effect of all earlier ones: a new order can be edited and billed, a freed id can be
+    taken again, and an insert fails if a renumbering took its id first. An order acquires the lines and bills
+    that dangle under an id that it takes.
 
-    Writes ``guest_orders``, ``orders_details``, ``bills``, ``frauds`` and ``outcomes``. Returns the final
-    orders with the id each began under, its lines, its bills and the audited attempts on it.
+    Writes ``guest_orders``, ``orders_details``, ``bills`` and ``frauds``, whole or as a ``patch``. A later run
+    goes on from ``outcomes``, ``id_counters`` and ``order_origins``. Returns the final orders with the id each
+    began under, its lines, its bills and the audited attempts on it.
     """
-    db, out = open_run(replay_all_commands, spark, source, out_dir)
-    commands = materialize(read_commands(db, "update", "bill", "delete", "rekey").distinct())
-    inserts, succeeded = _settle_ids(db, commands, numbered_new_orders(db))
-    born = with_outcome(inserts, "admitted")
-    moves = materialize(final_ids(succeeded).select("order_id", "final_id"))
-    deleted = succeeded.where(F.col("to_id").isNull() & (F.col("leaves") == VACANT)).selectExpr("holder AS order_id")
+    db, out = open_run(replay_all_commands, spark, source, out_dir, options=(patch,))
+    _replay(db, out, patch)
+    after = db.after(out.path)
+    orders = orders_with_history(after).join(bill_totals(after.bills), "order_id", "left").fillna(0, ["bill_count"])
+    return orders.select("order_id", "first_id", *EDITABLE, "line_count", "bill_count", "paid_total", "audited_count")
 
-    # New ids lie above all stored ones, so a line or bill up there dangles and no new order inherits it.
-    is_stored = F.col("order_id") <= highest_key(db.orders, "order_id")
-    whole = db.replace(
-        guest_orders=append_rows(db.orders, born),
-        orders_details=db.lines.where(is_stored),
-        bills=db.bills.where(is_stored),
-    )
-    standing = standing_of(whole, with_has_bill(whole, whole.orders))
-    reached = materialize(judge_commands(whole, _readdress(db, commands, succeeded, born), standing))
-    # The guard sees a renumbering as an edit, but deletes pass it by.
-    judged = reached.where(F.col("op") != "delete")
-    orders = materialize(orders_after(whole.orders, judged))
-    new_bills = materialize(bills_issued_by(whole.replace(bills=db.bills), judged, orders))
-    attempts = audited_attempts(judged, orders).withColumn(
-        "order_id", F.when(F.col("op") == "rekey", F.col("new_order_id")).otherwise(F.col("named_id"))
-    )
-
-    taken_over = newly_held_ids(db, out.table("guest_orders").write(_relocate(orders, moves, deleted)))
-    lines, bills = (delete_keys(rows, taken_over, "order_id") for rows in (db.lines, db.bills))
-    out.write_tables(
-        {
-            "frauds": lambda: frauds_after(db, attempts),
-            "orders_details": _relocate(lines, moves.where(is_stored), deleted.where(is_stored)),
-            "bills": append_rows(bills, change_keys(new_bills, moves, "order_id")),
-            "dangling_lines": lookup(db.lines, taken_over, "order_id", "left_semi"),
-            "dangling_bills": lookup(db.bills, taken_over, "order_id", "left_semi"),
-            "outcomes": _outcomes(inserts, reached, succeeded),
-        }
-    )
-    summary = _summarize(whole.replace(guest_orders=orders, bills=append_rows(whole.bills, new_bills)), judged)
-    return change_keys(delete_keys(summary, deleted, "order_id"), moves, "order_id")
 
+def trace_order_commands(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
+    """Tell for every command of ``order_commands`` which order it reached and what it did.
 
-def _settle_ids(db: Database, commands: DataFrame, inserts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The inserts, with those marked ``taken`` whose id was gone, and the steps that succeeded.
+    This is ``replay_all_commands`` for the feed in which an insert may bring its own id, so that a freed id can
+    start a second order. Such an id does not move the sequence of generated ones. The same tables are written.
 
-    Only ids that a delete or a renumbering names can change hands, so only their commands become steps.
+    Returns each command with the id that it gave or drew, its outcome and the amount of its bill. Its order
+    shows by the ``stored_id`` that it first had, or by the ``opened_seq`` of its insert.
     """
-    op = F.col("op")
-    named = F.explode(F.array("order_id", F.when(op == "rekey", F.col("new_order_id"))))
-    contested = commands.where(op.isin("delete", "rekey")).select(named.alias("order_id")).distinct()
+    commanded = open_database(spark, source).following(COMMANDS)
+    db, out = open_run(trace_order_commands, spark, commanded, out_dir, options=(patch,))
+    return _replay(db, out, patch)
 
-    freezes = (op == "update") & F.col("valid") & db.rules.is_billed()
-    in_place = (
-        with_validity(db, isolated_lookup(commands, contested, "order_id", "left_semi"))
-        .where(op.isin("bill", "delete") | freezes)
-        .select(
-            "seq",
-            F.col("order_id").alias("from_id"),
-            F.when(freezes, FROZEN).otherwise(BILLED).alias("needs_below"),
-            F.when(freezes, FROZEN).when(op == "bill", BILLED).otherwise(VACANT).alias("leaves"),
-        )
-    )
-    arrivals = lookup(with_outcome(inserts, "admitted"), contested, "order_id", "left_semi").select(
-        "seq",
-        F.col("order_id").alias("to_id"),
-        F.lit(FROZEN).alias("needs_below"),
-        F.when(db.rules.is_billed(), FROZEN).otherwise(MOVABLE).alias("arrives"),
-    )
-    succeeded = materialize(settle_steps(db, union_all([renumbering_steps(db), in_place, arrivals])))
 
-    turned_away = arrivals.join(succeeded, "seq", "left_anti").select("seq")
-    outcome = F.when(F.col("turned_away"), "taken").otherwise(F.col("outcome"))
-    marked = flag_known(inserts, "seq", turned_away, "turned_away").withColumn("outcome", outcome)
-    return materialize(marked.drop("turned_away")), succeeded
-
-
-def _readdress(db: Database, commands: DataFrame, succeeded: DataFrame, born: DataFrame) -> DataFrame:
-    """Keep each command's id as ``named_id``, and set ``order_id`` to the order that held it then, if any."""
-    ends = F.expr("stack(2, from_id, NULL, to_id, holder)").alias("named_id", "holder")
-    tenures = union_all(
-        [
-            succeeded.where(F.col("leaves") == VACANT).select("seq", ends).dropna(subset=["named_id"]),
-            born.selectExpr("order_id AS named_id", "seq", "order_id AS holder"),
-        ]
-    ).select("named_id", "seq", F.struct("seq", "holder").alias("tenure"))
-    # A command has a null tenure, so it sorts before the change of hands that it causes itself.
-    scan = OrderedScan(["seq", "tenure"], within=["named_id"])
-    timeline = scan.slice(union_all([commands.withColumnRenamed("order_id", "named_id"), tenures]))
-    holder = F.when(F.col("latest").isNotNull(), F.col("latest.holder")).when(
-        F.col("named_id") <= highest_key(db.orders, "order_id"), F.col("named_id")
-    )
+def orders_with_history(db: Database) -> DataFrame:
+    """Every order with its ``first_id``, ``opened_seq``, ``audited_count`` and ``line_count``."""
     return (
-        scan.before(timeline, latest=highest("tenure"))
-        .where(F.col("tenure").isNull())
-        .withColumn("order_id", holder)
-        .select(*commands.columns, "named_id")
-    )
-
-
-def _relocate(rows: DataFrame, moves: DataFrame, deleted: DataFrame) -> DataFrame:
-    """``rows`` under their order's final id, without those of deleted orders."""
-    fates = moves.join(deleted.withColumn("gone", F.lit(True)), "order_id", "full")
-    return (
-        isolated_lookup(rows, fates, "order_id", "left")
-        .where(F.col("gone").isNull())
-        .withColumn("order_id", F.coalesce("final_id", "order_id"))
-        .select(*rows.columns)
-    )
-
-
-def _outcomes(inserts: DataFrame, judged: DataFrame, succeeded: DataFrame) -> DataFrame:
-    """Every command with the id it named or received, and its outcome."""
-    op, outcome, done = F.col("op"), F.col("outcome"), F.col("done")
-    final = (
-        F.when(outcome == "no_order", outcome)
-        .when(op == "delete", F.when(done, "deleted").otherwise("refused"))
-        .when((op == "rekey") & (outcome != "blocked"), F.when(done, "moved").otherwise("refused"))
-        .otherwise(outcome)
-    )
-    others = flag_known(judged, "seq", succeeded.select("seq"), "done").select(
-        "seq", F.col("named_id").alias("order_id"), "op", final.alias("outcome")
+        db.orders.join(db.origins, "order_id", "left")
+        .join(db.lines.groupBy("order_id").agg(F.count("*").alias("line_count")), "order_id", "left")
+        .withColumn("first_id", F.coalesce("first_id", "order_id"))
+        .fillna(0, ["audited_count", "line_count"])
     )
-    return others.unionByName(inserts.select("seq", "order_id", F.lit("insert").alias("op"), "outcome"))
 
 
-def _summarize(db: Database, judged: DataFrame) -> DataFrame:
-    """Each order's final values and totals, still under its first id."""
-    billed = db.bills.groupBy("order_id").agg(
-        F.count("*").alias("bill_count"), F.sum("paid_amount").alias("billed_total")
-    )
-    audited = with_outcome(judged, *AUDITED).groupBy("order_id").agg(F.count("*").alias("audit_count"))
-    return (
-        db.orders.withColumn("original_id", F.col("order_id"))
-        .join(db.lines.groupBy("order_id").agg(F.count("*").alias("line_count")), "order_id", "left")
-        .join(billed, "order_id", "left")
-        .join(audited, "order_id", "left")
-        .fillna(0, ["line_count", "bill_count", "audit_count"])
+def _replay(db: Database, out: Folder, patch: bool) -> DataFrame:
+    pending = pending_changes(db)
+    if db.feed is not COMMANDS:
+        pending = pending.withColumn("order_id", F.when(F.col("op") != "insert", F.col("order_id")))
+    commands, last_id = prepare_commands(db, pending, sequence_positions(db, [ORDERS]).first().last_id)
+    replay = replay_commands(db, commands, materialize(stored_state(db, materialize(named_ids(commands)))))
+    changed, moves = run_together(
+        db.spark, lambda: materialize(replay.changed_ids()), lambda: materialize(replay.line_moves())
     )
+    ids, held = changed.select("order_id"), changed.where("held")
+    vacate, move = partial(delete_keys, keys=ids, key="order_id"), partial(move_keys, moves=moves, key="order_id")
+    bills = materialize(issue_bills(db.replace(orders_details=move(db.lines)), replay.orders_due()))
+    has_history = F.expr("first_id != order_id OR opened_seq IS NOT NULL OR audited_count > 0")
+    changes = {
+        ORDERS: Change(held, ids, vacate),
+        ORIGINS: Change(held.where(has_history), ids, vacate),
+        LINES: Change(keys=moves.select("order_id"), edit=move),
+        BILLS: Change(bills),
+        FRAUDS: Change(lambda: new_frauds(db, replay.attempts())),
+    }
+    counter = db.spark.range(1).select(F.lit(ORDERS.name), F.lit(last_id).cast(ID)).toDF(*ID_COUNTERS.columns)
+    notes = {OUTCOMES.name: replay.trace(bills), ID_COUNTERS.name: counters_after(db, counter)}
+    _, noted = run_together(db.spark, partial(write_changes, db, out, changes, patch), partial(out.write_tables, notes))
+    return noted[OUTCOMES.name]

@@ -1,87 +1,115 @@
 """Which order holds which id while commands free and take ids one after another."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.chains import follow_chains
-from tillwork.operators.joins import isolated_lookup
+from tillwork.operators.joins import flag_known, isolated_lookup
 from tillwork.operators.mutations import change_keys, delete_keys
 from tillwork.operators.sequences import settle
-from tillwork.plans.orders.commands import with_has_bill
+from tillwork.plans.orders.commands import outcomes_of, pending_changes, with_has_bill
 from tillwork.plans.orders.pricing import line_counts, lines_of
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
+from tillwork.sources.schema import ORIGINS
 from tillwork.sources.scratch import materialize
 
 # The state of an id. A frozen order can no longer move, and one with a bill cannot be deleted either.
 MOVABLE, FROZEN, BILLED, VACANT = range(4)
 
 
-def settle_steps(db: Database, steps: DataFrame) -> DataFrame:
-    """The steps that succeed when run in ``seq`` order, each with its ``holder``: the order's first id.
+def identity(start_id: Column, insert_seq: Column | None = None) -> Column:
+    """What an order is known by during a replay: the id it starts under and, unless it is stored, its insert.
+
+    The id alone would not do, since one that has been freed can start another order.
+    """
+    return F.struct(start_id.alias("start_id"), F.lit(insert_seq).cast("bigint").alias("insert_seq"))
+
+
+def settle_steps(db: Database, steps: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """The steps that succeed when run in ``seq`` order, each with the ``identity`` of its order as ``holder``.
 
     A step acts on the order at ``from_id`` if that id's state is below ``needs_below``, and leaves the
     id in state ``leaves``. It also needs ``to_id`` to be vacant, and puts the order there in state
     ``arrives``. A new order has no ``from_id``, and a step that moves nothing has no ``to_id``.
     """
-    steps = materialize(steps.select("seq", "from_id", "needs_below", "leaves", "to_id", "arrives"))
-    met = settle(materialize(needs_of(db, steps))).succeeded
+    steps = steps.select("seq", "from_id", "needs_below", "leaves", "to_id", "arrives")
+    met = settle(materialize(needs_of(db, steps, ids))).succeeded
     # An order was put at an id by the last step that succeeded there, or else it began under that id.
-    origin = F.max_by(F.struct(F.when(F.col("departs"), F.col("provider")), "thing"), "departs")
-    links = met.groupBy("step").agg(origin.alias("origin")).select("step", "origin.*").toDF("node", "parent", "value")
-    return steps.join(follow_chains(links, lambda own, above: above).toDF("seq", "holder"), "seq")
+    departs = F.col("departs")
+    origin = F.struct(F.when(departs, F.col("provider")), identity(F.col("thing"), F.when(~departs, F.col("step"))))
+    ends = (F.max(F.when(side, F.col("thing"))) for side in (departs, ~departs))
+    vacates = F.bool_or(departs & (F.col("leaves") == VACANT))
+    done = met.groupBy("step").agg(F.max_by(origin, departs), *ends, vacates)
+    done = materialize(done.toDF("seq", "origin", "from_id", "to_id", "vacates"))
+    holders = follow_chains(done.select("seq", "origin.*").toDF("node", "parent", "value"), lambda own, above: above)
+    return done.drop("origin").join(holders.toDF("seq", "holder"), "seq")
+
 
+def needs_of(db: Database, steps: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """What each step needs of the id that it ``departs`` from and of the one that it goes to.
 
-def needs_of(db: Database, steps: DataFrame) -> DataFrame:
-    """What each step needs of the id that it ``departs`` from and of the one that it goes to."""
+    ``ids`` says of each ``order_id`` whether it is ``held``, under which ``status``, and whether it ``has_bill``,
+    which then holds any order that comes there. By default those are the stored orders and their own bills.
+    """
     origin, target = "true, from_id, shiftleft(1, needs_below) - 1, leaves", f"false, to_id, {1 << VACANT}, arrives"
     ends = F.expr(f"stack(2, {origin}, {target})")
     needs = steps.select(F.col("seq").alias("step"), ends.alias("departs", "thing", "accepts", "leaves"))
-    state = F.when(F.col("has_bill"), BILLED).when(db.rules.is_billed(), FROZEN).otherwise(MOVABLE)
-    stored = with_has_bill(db, db.orders).select(F.col("order_id").alias("thing"), state.alias("initial"))
-    return isolated_lookup(needs.dropna(subset=["thing"]), stored, "thing", "left").fillna(VACANT, ["initial"])
+    ids = with_has_bill(db, db.orders).withColumn("held", F.lit(True)) if ids is None else ids
+    states = ids.select(F.col("order_id").alias("thing"), "held", "has_bill", db.rules.is_billed().alias("frozen"))
+    if_held = F.when(F.col("has_bill"), BILLED).when(F.col("frozen"), FROZEN).otherwise(MOVABLE)
+    leaves = F.when(~F.col("departs") & F.col("has_bill"), BILLED).otherwise(F.col("leaves"))
+    return (
+        isolated_lookup(needs.dropna(subset=["thing"]), states, "thing", "left")
+        .withColumns({"initial": F.when(F.col("held"), if_held).otherwise(VACANT), "leaves": leaves})
+        .drop("held", "has_bill", "frozen")
+    )
 
 
-def renumbering_steps(db: Database) -> DataFrame:
-    """The feed's renumberings as steps, without those that name a null id or the same id twice."""
+def renumbering_steps(db: Database, rekeys: DataFrame | None = None) -> DataFrame:
+    """``rekeys``, or else the pending ones, as steps, without those that name a null id or the same id twice."""
     return (
-        db.changes.where((F.col("op") == "rekey") & (F.col("order_id") != F.col("new_order_id")))
+        (pending_changes(db, "rekey") if rekeys is None else rekeys)
+        .where(F.col("order_id") != F.col("new_order_id"))
         .selectExpr("seq", "order_id AS from_id", "new_order_id AS to_id")
         .distinct()
         .withColumns({"needs_below": F.lit(FROZEN), "leaves": F.lit(VACANT), "arrives": F.lit(MOVABLE)})
     )
 
 
-def final_ids(succeeded: DataFrame) -> DataFrame:
-    """Each order that moved, by its first ``order_id``, with its ``final_id`` and ``move_count``."""
-    return (
-        succeeded.dropna(subset=["from_id", "to_id"])
-        .groupBy(F.col("holder").alias("order_id"))
-        .agg(F.max_by("to_id", "seq").alias("final_id"), F.count("*").alias("move_count"))
-    )
-
-
-def newly_held_ids(db: Database, final_orders: DataFrame) -> DataFrame:
-    """The ids of ``final_orders`` that no stored order has. What dangles under one is not its new holder's."""
-    return materialize(final_orders.select("order_id").join(db.orders, "order_id", "left_anti"))
+def origins_after(db: Database, change: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """``order_origins``, if there are any, under the ``change`` that a job makes to the ids of the orders."""
+    return {} if db.origins.isEmpty() else {ORIGINS.name: change(db.origins)}
 
 
 def rekey_orders_in_sequence(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Follow orders and their lines through successive renumberings, each of which frees or takes an id.
 
-    Writes ``guest_orders`` and ``orders_details`` under the final ids. Lines that dangled under an id to
-    which an order has moved go to ``dangling_lines`` instead. Returns the orders that moved.
+    Writes ``guest_orders`` and ``orders_details`` under the final ids, and ``outcomes``. Lines that dangled
+    under an id to which an order has moved go to ``dangling_lines`` instead. Returns the orders that moved.
     """
     db, out = open_run(rekey_orders_in_sequence, spark, source, out_dir)
-    moved = materialize(final_ids(settle_steps(db, renumbering_steps(db))))
-    mapping = moved.select("order_id", "final_id")
-    taken_over = newly_held_ids(db, moved.selectExpr("final_id AS order_id"))
+    succeeded = settle_steps(db, renumbering_steps(db))
+    moved = materialize(
+        succeeded.groupBy(F.col("holder.start_id").alias("order_id")).agg(
+            F.max_by("to_id", "seq").alias("final_id"), F.count("*").alias("move_count")
+        )
+    )
+    move = partial(change_keys, mapping=moved.select("order_id", "final_id"), key="order_id")
+    taken_over = materialize(moved.selectExpr("final_id AS order_id").join(db.orders, "order_id", "left_anti"))
+    commands = pending_changes(db, "rekey").select("seq", "order_id", "op").distinct()
+    judged = flag_known(commands, "seq", succeeded.select("seq"), "done")
     out.write_tables(
         {
-            "guest_orders": change_keys(db.orders, mapping, "order_id"),
-            "orders_details": change_keys(delete_keys(db.lines, taken_over, "order_id"), mapping, "order_id"),
+            "guest_orders": move(db.orders),
+            "orders_details": move(delete_keys(db.lines, taken_over, "order_id")),
             "dangling_lines": lines_of(db, taken_over),
+            "outcomes": outcomes_of(judged.withColumn("outcome", F.expr("if(done, 'moved', 'refused')"))),
+            **origins_after(db, move),
         }
     )
     return (

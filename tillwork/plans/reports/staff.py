@@ -37,7 +37,7 @@ def staff_fraud(spark: SparkSession, source: Source, pending: bool = True) -> Da
     """Every attempt to change a billed order, oldest first.
 
     That is the audit table plus, if ``pending``, what the feed's commands would add to it that no job has
-    applied yet.
+    applied yet. An edit that was sent before its order was billed is no attempt, whichever job billed it.
     """
     db = open_database(spark, source)
     return fraud_report(db, materialize(pending_attempts(db, materialize)) if pending else None)
@@ -45,8 +45,7 @@ def staff_fraud(spark: SparkSession, source: Source, pending: bool = True) -> Da
 
 def pending_attempts(db: Database, store: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """The rows that commands without a recorded outcome will try to write. ``store`` may keep the judged commands."""
-    unapplied = db.replace(order_changes=db.changes.join(db.outcomes, "seq", "left_anti"))
-    judged = store(with_outcome(judged_log(unapplied), *EFFECTIVE, *AUDITED))
+    judged = store(with_outcome(judged_log(db), *EFFECTIVE, *AUDITED))
     return attempts_on_stored_orders(db, judged).select("ts", "actor", *ORDERS.columns)
 
 
