@@ -1,6 +1,7 @@
 """Setting up the tables in a catalog namespace, where SQL users can find them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from tillwork.functions.literals import sql_text
 from tillwork.operators.joins import union_all
 from tillwork.sources.database import Database, Source
-from tillwork.sources.folders import Folder, Location
+from tillwork.sources.folders import Folder, Location, run_together
+from tillwork.sources.layouts import Layout, create_table
 from tillwork.sources.runs import open_run
 from tillwork.sources.schema import FRAUDS, STORED_TABLES, Table
 
@@ -21,16 +23,25 @@ def default_namespace(out: Folder) -> str:
     return f"dining_{uuid5(NAMESPACE_URL, out.absolute().path).hex}"
 
 
-def create_tables(db: Database, out: Folder, namespace: str, tables: Sequence[Table] = _TABLES) -> list[str]:
+def create_tables(
+    db: Database,
+    out: Folder,
+    namespace: str,
+    tables: Sequence[Table] = _TABLES,
+    layouts: Mapping[Table, Layout] | None = None,
+) -> list[str]:
     """Write into ``out``, and enter into ``namespace``, the tables that it lacks. Returns their names."""
     catalog, out = db.spark.catalog, out.absolute()
     create = f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {sql_text(out.path)}"
     db.spark.sql(create, args={"name": namespace})
     missing = [table for table in tables if not catalog.tableExists(f"{namespace}.{table.name}")]
-    written = out.write_tables({table.name: db[table] for table in missing})
-    for name, rows in written.items():
-        catalog.createTable(f"{namespace}.{name}", out.table(name).path, "parquet", rows.schema)
-    return list(written)
+
+    def enter(table: Table) -> None:
+        layout = (layouts or {}).get(table, Layout())
+        create_table(f"{namespace}.{table.name}", table, db[table], out.table(table.name), layout)
+
+    run_together(db.spark, *(partial(enter, table) for table in missing))
+    return [table.name for table in missing]
 
 
 def create_database(

@@ -12,17 +12,19 @@ from tillwork.plans.loading.keys import stored_keys, with_new_ids
 from tillwork.plans.loading.staged import KEY_SLOT, checked_rows, contested_claims, rows_for, targets
 from tillwork.plans.orders.audit_log import frauds_after
 from tillwork.plans.orders.billing import closing_effects
+from tillwork.sources.control_totals import write_with_totals
+from tillwork.sources.counters import counters_after
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location, Rows
 from tillwork.sources.runs import open_run
-from tillwork.sources.schema import BILLS, ORDERS, STAGED_ROWS, STORED_TABLES, Table
+from tillwork.sources.schema import BILLS, ID_COUNTERS, ORDERS, STAGED_ROWS, STORED_TABLES, Table
 from tillwork.sources.scratch import materialize
 
 
 def load_rows(db: Database, staged: DataFrame, tables: Sequence[Table], out: Folder) -> tuple[DataFrame, DataFrame]:
     """Append the good rows of ``staged`` to ``tables`` and write the others to ``quarantine``.
 
-    Returns all rows with their ``verdict``, and the accepted ones with their keys.
+    Also writes ``control_totals``. Returns all rows with their ``verdict``, and the accepted ones with their keys.
     """
     judged = materialize(checked_rows(db, staged, tables))
     if any(table.key for table in tables):
@@ -32,7 +34,7 @@ def load_rows(db: Database, staged: DataFrame, tables: Sequence[Table], out: Fol
     judged = judged.withColumn("verdict", F.coalesce("fault", F.lit("accepted")))
     accepted = _with_keys(db, judged.where(F.col("fault").isNull()), tables, ["row_no"])
     quarantine = judged.where(F.col("fault").isNotNull()).select(*STAGED_ROWS.columns, "verdict")
-    out.write_tables({**_tables_after(db, accepted, tables), "quarantine": quarantine})
+    write_with_totals(out, {**tables_after(db, accepted, tables), "quarantine": quarantine})
     return judged, accepted
 
 
@@ -41,7 +43,7 @@ def load_staged_rows(spark: SparkSession, source: Source, out_dir: Location | No
 
     Literals are converted, omitted columns take their default or a new key, and roles and constraints
     are checked. Of two rows with the same key or unique value the first wins. A new bill closes its
-    order. Writes the ten tables, ``frauds`` and ``quarantine``. Returns each row's verdict.
+    order. Writes the ten tables, ``frauds``, ``quarantine`` and ``control_totals``. Returns each row's verdict.
     """
     db, out = open_run(load_staged_rows, spark, source, out_dir)
     judged, _ = load_rows(db, db.staged_rows, STORED_TABLES, out)
@@ -52,8 +54,8 @@ def load_batches_all_or_nothing(spark: SparkSession, source: Source, out_dir: Lo
     """Bulk-load in strict mode: one faulty row refuses its whole insert statement.
 
     An order taken in the wrong role is skipped and harms nobody. A refused batch takes no key or name,
-    so a later batch may use them. Writes the ten tables, ``frauds`` and, whole for resubmission,
-    ``refused_batches``. Returns each batch's fate.
+    so a later batch may use them. Writes the ten tables, ``frauds``, ``control_totals`` and, whole for
+    resubmission, ``refused_batches``. Returns each batch's fate.
     """
     db, out = open_run(load_batches_all_or_nothing, spark, source, out_dir)
     checked = materialize(checked_rows(db, db.staged_rows, STORED_TABLES))
@@ -63,9 +65,7 @@ def load_batches_all_or_nothing(spark: SparkSession, source: Source, out_dir: Lo
     committed = lookup(checked, refusals, "batch_id", "left_anti").where(F.col("fault").isNull())
     accepted = _with_keys(db, committed, STORED_TABLES, ["batch_id", "row_no"])
     refused = lookup(checked.select(*STAGED_ROWS.columns), refusals, "batch_id")
-    out.write_tables(
-        {**_tables_after(db, accepted, STORED_TABLES), "refused_batches": refused}
-    )
+    write_with_totals(out, {**tables_after(db, accepted, STORED_TABLES), "refused_batches": refused})
 
     is_committed = F.col("first_faulty_row").isNull()
     return (
@@ -98,28 +98,30 @@ def _faulty_rows(db: Database, checked: DataFrame) -> DataFrame:
 
 
 def _with_keys(db: Database, accepted: DataFrame, tables: Sequence[Table], order_by: Sequence[str]) -> DataFrame:
-    """Fill in omitted keys. They start above all stored and given ones, so they never collide."""
+    """Fill in omitted keys. They start above all stored, drawn and given ones, so they never collide."""
     keyed = [table for table in tables if table.key]
     if not keyed:
         return accepted
     rows, key = accepted.drop("cols", "vals"), F.col(KEY_SLOT)
     is_keyed = targets(*keyed)
     given = rows.where(is_keyed).select("target_table", key.alias("key_value"))
-    numbered = with_new_ids(rows.where(is_keyed & key.isNull()), stored_keys(db, keyed).unionByName(given), order_by)
+    in_use = union_all([stored_keys(db, keyed), db.id_counters.toDF(*given.columns), given])
+    numbered = with_new_ids(rows.where(is_keyed & key.isNull()), in_use, order_by)
     completed = numbered.drop(KEY_SLOT).withColumnRenamed("new_id", KEY_SLOT)
     return rows.where(~is_keyed | key.isNotNull()).unionByName(completed)
 
 
-def _tables_after(db: Database, accepted: DataFrame, tables: Sequence[Table]) -> dict[str, Rows]:
-    """The new state of every table that the accepted rows change."""
-    changed: dict[str, Rows] = {}
+def tables_after(db: Database, accepted: DataFrame, tables: Sequence[Table]) -> dict[str, Rows]:
+    """The new state of every table that the accepted rows change. Counters, if there are any, pass the new keys."""
+    changed: dict[str, Rows] = {table.name: append_rows(db[table], rows_for(accepted, table)) for table in tables}
     if BILLS in tables:
         new_bills = rows_for(accepted, BILLS).selectExpr(
             "order_id", "row_no AS seq", "received_at AS ts", "current_user() AS actor"
         )
-        effects = closing_effects(db, new_bills)
+        effects = closing_effects(db.replace(guest_orders=changed.get(ORDERS.name, db.orders)), new_bills)
         changed["frauds"] = lambda: frauds_after(db, effects.where(F.col("effect") == "audited"))
         changed[ORDERS.name] = effects.select(*ORDERS.columns)
-    for table in tables:
-        changed[table.name] = append_rows(changed.get(table.name, db[table]), rows_for(accepted, table))
+    if not db.id_counters.isEmpty():
+        keys = accepted.select("target_table", KEY_SLOT).toDF(*ID_COUNTERS.columns)
+        changed[ID_COUNTERS.name] = counters_after(db, keys).join(db.id_counters, "table_name", "left_semi")
     return changed

@@ -18,6 +18,7 @@ from tillwork.sources.database import Database
 from tillwork.sources.schema import FOREIGN_KEYS, ORDERS, Table, column_defaults
 
 KEY_SLOT = "bigint_0"
+FAULTS = ("malformed", "unreadable", "wrong_role", "not_null", "orphan")
 
 
 def slot_of(table: Table, column: str) -> str:
@@ -71,12 +72,8 @@ def well_formed_rows(db: Database, tables: Sequence[Table]) -> DataFrame:
     return db.staged_rows.where(targets(*tables) & well_formed(tables))
 
 
-def checked_rows(db: Database, staged: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Each staged row once, with its slots filled, and the first ``fault`` that it has on its own.
-
-    That is ``malformed``, ``unreadable``, ``wrong_role``, ``not_null``, ``orphan`` or null. Only stored
-    rows serve as parents.
-    """
+def converted_rows(db: Database, staged: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Each staged row once, with its slots filled and the flags ``malformed``, ``unreadable`` and ``not_null``."""
     slots = {slot_of(table, name): data_type for table in tables for name, data_type in table.columns.items()}
     values = {slot: read_literal(F.expr(f"texts[{index}]"), slots[slot]) for index, slot in enumerate(slots)}
     # Being interpreted, array_compact also cuts the generated code in two parts that the JIT will compile.
@@ -87,15 +84,20 @@ def checked_rows(db: Database, staged: DataFrame, tables: Sequence[Table]) -> Da
         .withColumns(values)
         .withColumns({"unreadable": F.expr(unreadable), **_slot_defaults(db, tables)})
     )
-    fault = (
-        F.when(~well_formed(tables), "malformed")
-        .when(F.col("unreadable"), "unreadable")
-        .when(F.col("wrong_role"), "wrong_role")
-        .when(_lacks_a_value(tables), "not_null")
-        .when(F.col("orphan"), "orphan")
-    )
+    flags = (~well_formed(tables)).alias("malformed"), "unreadable", _lacks_a_value(tables).alias("not_null")
+    return rows.select(*staged.columns, *values, *flags)
+
+
+def first_fault() -> Column:
+    """The first of ``FAULTS`` whose flag is set, or null."""
+    return F.coalesce(*(F.when(F.col(fault), fault) for fault in FAULTS))
+
+
+def checked_rows(db: Database, staged: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Each staged row once, with its slots filled and its first ``fault``. Only stored rows serve as parents."""
+    rows = converted_rows(db, staged, tables)
     flagged = _flag_orphans(db, _flag_wrong_roles(db, rows, tables), tables)
-    return flagged.select(*staged.columns, *values, fault.alias("fault"))
+    return flagged.select(*rows.drop(*FAULTS).columns, first_fault().alias("fault"))
 
 
 def contested_claims(db: Database, checked: DataFrame, tables: Sequence[Table]) -> DataFrame:
