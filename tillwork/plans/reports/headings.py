@@ -31,3 +31,5 @@ RUSSIAN_HEADINGS = {
     "staff_rating": {"revenue": "Сумма выручки", "full_name": "Сотрудник"},
     "staff_fraud": {"action_time": "Дата действия", "actor": "Пользователь", "action_text": "Действие"},
 }
+
+HEADINGS = {"english": {}, "russian": RUSSIAN_HEADINGS}

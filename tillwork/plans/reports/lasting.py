@@ -2,23 +2,27 @@
 
 A catalog keeps a view as SQL text, so the reports are stated here once more in Spark SQL. The views store no
 rows. ``close_orders`` shows the latest day in the table ``business_days``. A session that has read a table
-before sees rows that another session added after ``REFRESH TABLE``.
+before sees rows that another session added, a new business day among them, after ``REFRESH TABLE``. The table
+function ``close_orders_on`` needs none of that: it takes the day as an argument.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.functions.literals import sql_text
+from tillwork.functions.literals import sql_name, sql_text
 from tillwork.functions.money import AMOUNT, GROSS
 from tillwork.operators.joins import union_all
 from tillwork.plans.loading.catalog import create_tables, default_namespace
+from tillwork.plans.reports.headings import HEADINGS
 from tillwork.rules import Rules
 from tillwork.sources.database import Source
 from tillwork.sources.folders import Location
+from tillwork.sources.layouts import by_bill_day
 from tillwork.sources.runs import open_run
-from tillwork.sources.schema import FRAUDS, STORED_TABLES, TIME_SHEET
+from tillwork.sources.schema import ARCHIVED_REVENUE, BILLS, FRAUDS, STORED_TABLES, TIME_SHEET
 
 # Each report, and the column of money that it shows, if any.
 REPORT_AMOUNTS = {
@@ -31,33 +35,71 @@ REPORT_AMOUNTS = {
     "staff_fraud": None,
 }
 
-_REPORTED_TABLES = (*(table for table in STORED_TABLES if table is not TIME_SHEET), FRAUDS)
+_REPORTED_TABLES = (*(table for table in STORED_TABLES if table is not TIME_SHEET), FRAUDS, ARCHIVED_REVENUE)
+_CLOSING_COLUMNS = {
+    "order_id": "bigint",
+    "order_date": "timestamp_ntz",
+    "waiter_name": "string",
+    "gross": GROSS,
+    "discount": AMOUNT,
+    "net": AMOUNT,
+    "day_revenue": AMOUNT,
+}
 _FULL_NAME = "concat(secondname, ' ', firstname, ' ', middlename)"
 _PERCENT = "if(discount_sum = 0, '0', CAST(CAST(discount_sum * 100 AS DECIMAL(7,2)) AS STRING))"
 
 
 def install_reports(
-    spark: SparkSession, source: Source, day: date, out_dir: Location | None = None, namespace: str | None = None
+    spark: SparkSession,
+    source: Source,
+    day: date,
+    out_dir: Location | None = None,
+    namespace: str | None = None,
+    headings: str = "english",
+    bills_by_day: bool = False,
 ) -> DataFrame:
-    """Install the seven reports as lasting views, with ``day`` as the business day.
+    """Install the seven reports as lasting views, with ``day`` as the business day, and ``close_orders_on``.
 
     Tables that the namespace lacks are copied into ``out_dir`` and entered, and those that it has are left
-    alone. The views are replaced. Returns each report's rows and money.
+    alone. With ``bills_by_day``, a closing report reads only its day's folder of bills. The reports are
+    replaced, under ``english`` or ``russian`` headings. Returns each report's rows and money.
     """
+    if headings not in HEADINGS:
+        raise ValueError(f"headings must be one of {', '.join(HEADINGS)}")
     db, out = open_run(install_reports, spark, source, out_dir, incremental=True)
     namespace = namespace or default_namespace(out)
-    create_tables(db, out, namespace, _REPORTED_TABLES)
+    create_tables(db, out, namespace, _REPORTED_TABLES, {BILLS: by_bill_day()} if bills_by_day else None)
     days = out.absolute().table("business_days").create()
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quoted(namespace)}.business_days (revision bigint, day date) "
+        f"CREATE TABLE IF NOT EXISTS {sql_name(namespace)}.business_days (revision bigint, day date) "
         f"USING parquet LOCATION {sql_text(days.path)}"
     )
     set_business_day(spark, namespace, day)
-    for name, query in view_queries(_quoted(namespace), db.rules).items():
-        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(namespace)}.{name} AS {query}")
+    for name, query in view_queries(sql_name(namespace), db.rules, _dated_bills(spark, namespace)).items():
+        renamed = HEADINGS[headings].get(name, {})
+        columns = ", ".join(f"`{renamed.get(column, column)}`" for column in spark.sql(query).columns)
+        spark.sql(f"CREATE OR REPLACE VIEW {sql_name(namespace)}.{name} ({columns}) AS {query}")
+    install_closing_function(spark, namespace, db.rules, HEADINGS[headings].get("close_orders", {}))
     return report_totals(spark, namespace)
 
 
+def install_closing_function(spark: SparkSession, namespace: str, rules: Rules, headings: Mapping[str, str]) -> str:
+    """Install or replace ``close_orders_on(day)``, the closing report of any day, in ``namespace``.
+
+    Spark SQL cannot name a namespace in the call of a table function. For sessions that have not chosen one,
+    the function is therefore also entered in ``default``, with the namespace as a prefix. Returns that name.
+    """
+    columns = ", ".join(f"`{headings.get(name, name)}` {data_type}" for name, data_type in _CLOSING_COLUMNS.items())
+    query = _closing_query(sql_name(namespace), rules, _dated_bills(spark, namespace))
+    prefixed = f"{namespace.rpartition('.')[2]}_close_orders_on"
+    for name in (f"{namespace}.close_orders_on", f"default.{prefixed}"):
+        spark.sql(
+            f"CREATE OR REPLACE FUNCTION {sql_name(name)}(report_day DATE) RETURNS TABLE ({columns}) "
+            f"RETURN {query} AND bill_day = report_day"
+        )
+    return prefixed
+
+
 def set_business_day(spark: SparkSession, namespace: str, day: date) -> None:
     """Make ``close_orders`` show ``day``. No view is redefined, and earlier settings stay on record."""
     table = f"{namespace}.business_days"
@@ -76,23 +118,22 @@ def report_totals(spark: SparkSession, namespace: str) -> DataFrame:
     """The ``row_count`` and ``amount`` of each installed ``report``, as its tables stand now."""
     for table in (*(table.name for table in _REPORTED_TABLES), "business_days"):
         spark.catalog.refreshTable(f"{namespace}.{table}")
-    return union_all(
-        spark.table(f"{namespace}.{name}").selectExpr(
+
+    def totals(name: str, amount: str | None) -> DataFrame:
+        in_english = {heading: column for known in HEADINGS.values() for column, heading in known.get(name, {}).items()}
+        report = spark.table(f"{namespace}.{name}").withColumnsRenamed(in_english)
+        return report.selectExpr(
             f"'{name}' AS report", "count(*) AS row_count", f"sum(CAST({amount or 'NULL'} AS {AMOUNT})) AS amount"
         )
-        for name, amount in REPORT_AMOUNTS.items()
-    )
+
+    return union_all(totals(name, amount) for name, amount in REPORT_AMOUNTS.items())
 
 
-def view_queries(db: str, rules: Rules) -> dict[str, str]:
-    """The query of each view over the namespace ``db``. A view comes after those that it reads."""
-    todays_bills = f"""
-        SELECT * FROM {db}.bills
-        WHERE CAST(date_paid AS DATE) = (SELECT max_by(day, revision) FROM {db}.business_days)"""
+def view_queries(db: str, rules: Rules, dated_bills: str) -> dict[str, str]:
+    """The query of each view over the namespace ``db``. None reads another, so each may have its own headings."""
+    business_day = f"(SELECT max_by(day, revision) FROM {db}.business_days)"
     return {
-        "employee_sheet": f"""
-            SELECT employee_id, {_FULL_NAME} AS full_name, title_name AS title
-            FROM {db}.employees JOIN {db}.positions ON title_id = job_title""",
+        "employee_sheet": _staff_query(db),
         "discounts_view": f"""
             SELECT concat({_PERCENT}, ' %') AS discount_label, discount_name
             FROM {db}.discounts WHERE discount_sum != 0""",
@@ -108,32 +149,21 @@ def view_queries(db: str, rules: Rules) -> dict[str, str]:
                    concat({_PERCENT}, {sql_text(rules.discount_infix)}, discount_name) AS discount_label,
                    meal_name, qty, CAST(meal_cost * qty * (1 - discount_sum) AS {AMOUNT}) AS net
             FROM {db}.guest_orders
-            JOIN {db}.employee_sheet ON employee_id = waiter
+            JOIN ({_staff_query(db)}) ON employee_id = waiter
             JOIN {db}.discounts ON discount_id = discount
             JOIN {db}.orders_details USING (order_id)
             JOIN {db}.meals USING (meal_id)
             WHERE status = {sql_text(rules.open_status)}""",
-        "close_orders": f"""
-            SELECT order_id, order_date, full_name AS waiter_name, gross,
-                   CAST(gross * discount_sum AS {AMOUNT}) AS discount,
-                   CAST(gross * (1 - discount_sum) AS {AMOUNT}) AS net,
-                   (SELECT sum(paid_amount) FROM ({todays_bills})) AS day_revenue
-            FROM (
-                SELECT order_id, CAST(sum(meal_cost * qty) AS {GROSS}) AS gross
-                FROM {db}.orders_details JOIN {db}.meals USING (meal_id)
-                WHERE order_id IN (SELECT order_id FROM ({todays_bills}))
-                GROUP BY order_id
-            )
-            JOIN {db}.guest_orders AS orders USING (order_id)
-            JOIN {db}.employee_sheet ON employee_id = waiter
-            JOIN {db}.discounts ON discount_id = orders.discount
-            WHERE status = {sql_text(rules.billed_status)}""",
+        "close_orders": _closing_query(db, rules, f"(SELECT * FROM {dated_bills} WHERE bill_day = {business_day})"),
         "staff_rating": _ranked(
             f"""
             SELECT DISTINCT revenue, {_FULL_NAME} AS full_name
             FROM (
                 SELECT waiter, sum(paid_amount) AS revenue
-                FROM {db}.bills JOIN {db}.guest_orders USING (order_id)
+                FROM (
+                    SELECT waiter, paid_amount FROM {db}.bills JOIN {db}.guest_orders USING (order_id)
+                    UNION ALL SELECT waiter, revenue FROM {db}.archived_revenue
+                )
                 GROUP BY waiter
             )
             JOIN {db}.employees ON employee_id = waiter""",
@@ -149,6 +179,41 @@ def view_queries(db: str, rules: Rules) -> dict[str, str]:
     }
 
 
+def _dated_bills(spark: SparkSession, namespace: str) -> str:
+    """The namespace's bills with a ``bill_day``, which is their partition if they are stored by day."""
+    bills = f"{sql_name(namespace)}.bills"
+    if "bill_day" in spark.table(bills).columns:
+        return bills
+    return f"(SELECT *, CAST(date_paid AS DATE) AS bill_day FROM {bills})"
+
+
+def _staff_query(db: str) -> str:
+    return f"""
+        SELECT employee_id, {_FULL_NAME} AS full_name, title_name AS title
+        FROM {db}.employees JOIN {db}.positions ON title_id = job_title"""
+
+
+def _closing_query(db: str, rules: Rules, bills: str) -> str:
+    """The closing report of the days among ``bills``. A condition on ``bill_day`` reaches both scans of them."""
+    return f"""
+        SELECT order_id, order_date, full_name AS waiter_name, gross,
+               CAST(gross * discount_sum AS {AMOUNT}) AS discount,
+               CAST(gross * (1 - discount_sum) AS {AMOUNT}) AS net,
+               day_revenue
+        FROM (
+            SELECT bill_day, order_id, CAST(sum(meal_cost * qty) AS {GROSS}) AS gross
+            FROM (SELECT DISTINCT bill_day, order_id FROM {bills})
+            JOIN {db}.orders_details USING (order_id)
+            JOIN {db}.meals USING (meal_id)
+            GROUP BY bill_day, order_id
+        )
+        JOIN {db}.guest_orders AS orders USING (order_id)
+        JOIN (SELECT bill_day, sum(paid_amount) AS day_revenue FROM {bills} GROUP BY bill_day) USING (bill_day)
+        JOIN ({_staff_query(db)}) ON employee_id = waiter
+        JOIN {db}.discounts ON discount_id = orders.discount
+        WHERE status = {sql_text(rules.billed_status)}"""
+
+
 def _ranked(entries: str, keys: list[str], band: str, direction: str = "ASC NULLS LAST") -> str:
     """``entries`` in the order of ``keys``, with ``sort_pos``: the SQL form of ``sorted_with_rank``."""
     listed, order = ", ".join(keys), ", ".join(f"{key} {direction}" for key in keys)
@@ -164,7 +229,3 @@ def _ranked(entries: str, keys: list[str], band: str, direction: str = "ASC NULL
         JOIN bands ON bands.band <=> places.band
         JOIN entries ON {" AND ".join(f"entries.{key} <=> places.{key}" for key in keys)}
         ORDER BY sort_pos"""
-
-
-def _quoted(namespace: str) -> str:
-    return ".".join(f"`{part.replace('`', '``')}`" for part in namespace.split("."))
