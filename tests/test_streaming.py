@@ -1,6 +1,6 @@
 """Streams under restarts, redelivery and disorder. Their results on orderly input are checked against SQL."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table, expected_table
 from tests.interruptions import stopped_at
-from tests.one_by_one import Till
+from tests.one_by_one import Till, assert_holds
 from tests.shapes import largest_task_share, plan_of
 from tests.tables import BISTRO, NOON, bag_of, bistro, command, rows_of, save_tables, to_arrow
 from tillwork import Database
@@ -54,11 +54,6 @@ def deliver(spark, inbox):
     return run
 
 
-def assert_holds(db: Database, till: Till, *names: str) -> None:
-    for name in names:
-        assert bag_of(db[TABLES[name]]) == till.tables()[name], name
-
-
 @pytest.mark.parametrize(
     ("job", "table"),
     [
@@ -182,7 +177,7 @@ def test_landing_drops_copies_however_late_and_stores_by_day(out, deliver):
 
 
 def test_a_late_command_is_paired_or_else_kept_as_late(out, deliver):
-    job = monitoring.live_edits_after_bill(out, lateness_days=30)
+    job = monitoring.live_edits_after_bill(out, lateness_days=30, witnesses=1)
     hour, tick, week = timedelta(hours=1), timedelta(microseconds=1), timedelta(weeks=1)
     edits = [command(seq, "update", ts=NOON + gap) for seq, gap in enumerate([timedelta(0), tick, hour, hour + tick])]
     waiting_for_its_request = command(50, "update", 8, ts=NOON + hour)
@@ -195,6 +190,19 @@ def test_a_late_command_is_paired_or_else_kept_as_late(out, deliver):
     assert rows_of(orders.LATE_COMMANDS.read(out), "seq") == [(60,)]
 
 
+def test_a_wrong_clock_stops_no_pairs_and_late_commands_can_be_paired_afterwards(spark, out, inbox, deliver):
+    job, minutes = monitoring.live_edits_after_bill(out, witnesses=3), timedelta(minutes=5)
+    next_year = NOON + timedelta(days=365)
+    deliver(job, [command(1, "bill", 8), command(2, "bill", 9), command(3, "update", ts=datetime(2042, 1, 1))])
+    moving_on = [command(seq, "bill", 9, ts=next_year) for seq in (6, 7)]
+    deliver(job, [command(4, "bill"), command(5, "update", ts=NOON + minutes), *moving_on])
+    deliver(job, [command(8, "update", 8, ts=NOON + minutes)])
+
+    assert rows_of(monitoring.EDITS_AFTER_BILL.read(out), "bill_seq", "update_seq") == [(4, 5)]
+    recovered = monitoring.pairs_of_late_commands(out, spark.read.parquet(str(inbox)))
+    assert rows_of(recovered, "bill_seq", "update_seq", "seconds_after") == [(1, 8, 300)]
+
+
 def test_an_order_is_spread_over_tasks_in_the_batch_in_which_it_gets_busy(scattered):
     scattered.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     kinds = ("if(id < 5, 'bill', 'update') AS op", "true AS is_new", "'till' AS actor")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.times import HOUR, SECOND, day_of, to_micros, whole
-from tillwork.operators.joins import isolated_lookup, union_all
+from tillwork.operators.joins import flag_known, isolated_lookup, union_all
 from tillwork.operators.pruning import near_values_of
 from tillwork.plans.fraud.attempts import attempts_among
+from tillwork.plans.orders.lifecycle import KNOWN_OPS
 from tillwork.sources.batch_tables import AppendTable, KeyedTable
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location, run_together
@@ -37,7 +38,7 @@ LANDED = AppendTable("landed_changes", f"{CHANGES.ddl}, change_day date", partit
 QUARANTINED = AppendTable("quarantined_changes", f"{CHANGES.ddl}, change_day date, reason string")
 
 _HORIZON = AppendTable("horizon", "horizon bigint")
-_KNOWN_OPS = ("insert", "update", "bill", "delete", "rekey")
+_LATEST_TIMES = AppendTable("latest_times", "arrival bigint, seq bigint, at bigint")
 _PAIRS_PER_SALT = 100_000
 
 
@@ -63,17 +64,17 @@ def fraud_alerts(out: Folder, min_attempts: int = 3) -> DataFrame:
     return ATTEMPT_WINDOWS.read(out).where(F.col("attempt_count") >= min_attempts)
 
 
-def live_edits_after_bill(out: Folder, lateness_days: int = 60) -> LiveJob:
+def live_edits_after_bill(out: Folder, lateness_days: int = 60, witnesses: int = 101) -> LiveJob:
     """Pair bill requests with the edits of the same order in the hour after. Writes ``edits_after_bill``.
 
-    A command is paired if it lags the newest of the earlier batches by no more than ``lateness_days``.
-    An older one goes to ``late_commands``, since its partners may have been forgotten.
+    The stream's clock is the median time of its latest commands, once there are so many ``witnesses``. A till
+    with a wrong clock thus does not move it. A command that lags it by more than ``lateness_days`` goes to
+    ``late_commands``, since its partners may have been forgotten, and ``pairs_of_late_commands`` finds those.
     """
 
     def pair(commands: DataFrame, batch: int) -> None:
         at = F.col("at")
-        timed = commands.dropna(subset=["order_id"]).withColumn("at", to_micros("ts"))
-        timed = timed.withColumn("hour", whole(at, HOUR))
+        timed = _with_times(commands)
         earlier = _HORIZON.read_batches(out, [batch - 1] if batch else [])
         horizon = F.lit(earlier.first().horizon if batch else None)
         is_late = (at < horizon).eqNullSafe(True)
@@ -82,17 +83,39 @@ def live_edits_after_bill(out: Folder, lateness_days: int = 60) -> LiveJob:
         hours = fresh.select(F.explode(F.expr("sequence(hour - 1, hour + 1)")).alias("hour"))
         recent = RECENT_COMMANDS.read(out, batch).where(near_values_of(hours, "hour"))
         in_reach = materialize(union_all([fresh.withColumn("is_new", F.lit(True)), recent]).fillna(False, ["is_new"]))
-        moved = earlier.union(timed.select(at - lateness_days * 24 * HOUR)).agg(F.max("horizon").alias("horizon"))
+
+        def move_horizon() -> None:
+            seen = _LATEST_TIMES.read_batches(out, [batch - 1] if batch else [])
+            arrivals = union_all([seen, timed.select(F.lit(batch).alias("arrival"), "seq", "at")])
+            newest_first = arrivals.orderBy(F.desc("arrival"), F.desc("seq"))
+            latest = _LATEST_TIMES.append(out, newest_first.limit(witnesses), batch)
+            clock = F.when(F.count("*") == witnesses, F.get(F.sort_array(F.collect_list(at)), (witnesses - 1) // 2))
+            moved = earlier.union(latest.agg(clock - lateness_days * 24 * HOUR))
+            _HORIZON.append(out, moved.agg(F.max("horizon").alias("horizon")), batch)
+
         run_together(
             out.spark,
             partial(EDITS_AFTER_BILL.append, out, new_pairs(in_reach), batch),
             partial(LATE_COMMANDS.append, out, timed.where(is_late), batch),
-            partial(_HORIZON.append, out, moved, batch),
+            move_horizon,
         )
 
     return command_job(out, pair, "bill", "update")
 
 
+def pairs_of_late_commands(out: Folder, changes: DataFrame) -> DataFrame:
+    """The pairs that ``edits_after_bill`` lacks because one side came too late, from the feed's ``changes`` so far."""
+    late, paired = LATE_COMMANDS.read(out), changes.where(F.col("op").isin("bill", "update"))
+    commands = isolated_lookup(paired, late.select("order_id"), "order_id", "left_semi")
+    timed = _with_times(commands.select("seq", "ts", "actor", "op", "order_id").distinct())
+    return new_pairs(materialize(flag_known(timed, "seq", late.select("seq"), "is_new")))
+
+
+def _with_times(commands: DataFrame) -> DataFrame:
+    timed = commands.dropna(subset=["order_id"]).withColumn("at", to_micros("ts"))
+    return timed.withColumn("hour", whole(F.col("at"), HOUR))
+
+
 def new_pairs(commands: DataFrame, pairs_per_salt: int = _PAIRS_PER_SALT) -> DataFrame:
     """Each request with the edits of its order in the following hour, where one of the two ``is_new``.
 
@@ -132,7 +155,7 @@ def new_pairs(commands: DataFrame, pairs_per_salt: int = _PAIRS_PER_SALT) -> Dat
 
 def live_landing(out: Folder) -> LiveJob:
     """Store each command once: by day in ``landed_changes``, or with a reason in ``quarantined_changes``."""
-    reason = F.when(~F.col("op").isin(*_KNOWN_OPS), "unknown_op").when(
+    reason = F.when(~F.col("op").isin(*KNOWN_OPS), "unknown_op").when(
         (F.col("op") != "insert") & F.col("order_id").isNull(), "no_order_id"
     )
 
@@ -168,7 +191,7 @@ def stream_edits_after_bill(
 ) -> DataFrame:
     """Run the command feed through the live pairing. Returns each bill request with the next hour's edits.
 
-    Commands that come more than ``lateness_days`` behind the newest are kept in ``late_commands``.
+    Commands that come more than ``lateness_days`` behind most of the latest ones are kept in ``late_commands``.
     """
     db, out = open_run(stream_edits_after_bill, spark, source, out_dir, incremental=inbox is not None)
     catch_up(live_edits_after_bill(out, lateness_days), db, to_micros("ts"), inbox)

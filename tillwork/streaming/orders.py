@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.times import day_of
 from tillwork.operators.joins import isolated_lookup, lookup, union_all
-from tillwork.operators.ordering import highest_key
+from tillwork.operators.ordering import highest_key, number_rows
 from tillwork.operators.pruning import near_values_of
 from tillwork.plans.orders.admission import judge_new_orders
 from tillwork.plans.orders.audit_log import numbered_audit_entries
-from tillwork.plans.orders.billing import answer_requests, first_requests, issue_bills, orders_due
-from tillwork.plans.orders.change_log import bills_issued_by
+from tillwork.plans.orders.billing import first_requests, issue_bills, orders_due, request_outcomes
+from tillwork.plans.orders.change_log import bills_issued_by, near_orders_of
 from tillwork.plans.orders.commands import (
     AUDITED,
+    ISSUED,
     audited_attempts,
     decode_commands,
     judge_commands,
@@ -28,57 +29,67 @@ from tillwork.plans.orders.commands import (
     with_outcome,
 )
 from tillwork.sources.batch_tables import AppendTable
+from tillwork.sources.counters import used_ids
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location, run_together
-from tillwork.sources.live_tables import AUDIT_LOG, COMMAND_OUTCOMES, NEW_BILLS, ORDER_STATE
+from tillwork.sources.live_tables import AUDIT_LOG, COMMAND_OUTCOMES, LAST_IDS, NEW_BILLS, NEW_ORDERS, ORDER_STATE
 from tillwork.sources.runs import open_run
 from tillwork.sources.schema import BILLS, CHANGES, FRAUDS, ORDERS, Table
 from tillwork.sources.scratch import materialize
 from tillwork.streaming.feeds import catch_up
-from tillwork.streaming.sinks import LiveJob, command_job
+from tillwork.streaming.sinks import Handler, LiveJob, command_job, stored_batch
 from tillwork.streaming.totals import DAILY_REVENUE, add_to_daily_revenue, revenue_by_day
 
-NEW_ORDERS = AppendTable(
-    "new_orders",
-    "seq bigint, waiter bigint, order_date timestamp_ntz, discount bigint, status string, outcome string",
-    partition_by=["outcome"],
-)
 REJECTED_REQUESTS = AppendTable("rejected_requests", "seq bigint, order_id bigint, outcome string")
 LATE_COMMANDS = AppendTable("late_commands", CHANGES.ddl)
-_LAST_IDS = {table: AppendTable(f"last_{table.key}", f"{table.key} bigint") for table in (BILLS, FRAUDS)}
+
+
+def order_job(db: Database, out: Folder, handle: Handler, *ops: str, **options: tuple[str, ...]) -> LiveJob:
+    """A ``command_job`` on the feed of ``db`` that also skips the commands whose outcome an earlier job recorded."""
+
+    def handle_pending(commands: DataFrame, batch: int) -> None:
+        recorded = db.outcomes.where(near_values_of(commands, "seq"))
+        handle(stored_batch(out, commands.join(recorded, "seq", "left_anti")), batch)
+
+    return command_job(out, handle if db.outcomes.isEmpty() else handle_pending, *ops, feed=db.feed, **options)
 
 
 def live_admission(db: Database, out: Folder) -> LiveJob:
-    """Check the waiter's role on each new order. Writes ``new_orders``, with a partition per outcome."""
+    """Check the waiter's role on each new order, and give it the next id whether it is admitted or not.
+
+    Writes ``new_orders``, with a partition per outcome.
+    """
 
     def admit(inserts: DataFrame, batch: int) -> None:
-        NEW_ORDERS.append(out, judge_new_orders(db, decode_commands(db, inserts)), batch)
+        numbered = partial(number_rows, judge_new_orders(db, decode_commands(db, inserts)), ["seq"], ORDERS.key)
+        _with_next_ids(db, out, ORDERS, batch, lambda after: NEW_ORDERS.append(out, numbered(after), batch))
 
-    return command_job(out, admit, "insert")
+    return order_job(db, out, admit, "insert")
 
 
 def live_billing(db: Database, out: Folder) -> LiveJob:
     """Bill and close each requested order once.
 
-    Writes ``new_bills``, the ``order_state`` of the closed orders, ``rejected_requests`` and, for orders
-    that were frozen already, ``audit_log``.
+    Writes ``new_bills``, the ``order_state`` of the closed orders, ``command_outcomes``, ``rejected_requests``
+    and, for orders that were frozen already, ``audit_log``.
     """
 
     def bill(requests: DataFrame, batch: int) -> None:
-        near = _near_orders_of(db, requests)
+        near = near_orders_of(db, requests)
         requested = materialize(first_requests(requests).join(_current_orders(near, out, requests, batch), "order_id"))
         due = orders_due(requested)
-        issued = _record_bills(db, out, partial(issue_bills, near, due), batch)
+        issued = record_bills(db, out, partial(issue_bills, near, due), batch)
         closed = {"status": F.lit(db.rules.billed_status), "has_bill": F.lit(True), "last_seq": F.col("seq")}
-        rejected = answer_requests(requests, requested, issued).where(F.col("outcome") != "issued")
+        outcomes = request_outcomes(db, requests, requested)
         run_together(
             db.spark,
             partial(ORDER_STATE.upsert, out, due.withColumns(closed), batch),
-            partial(REJECTED_REQUESTS.append, out, rejected, batch),
-            partial(_record_attempts, db, out, due.where(db.rules.is_billed()), batch),
+            partial(COMMAND_OUTCOMES.append, out, outcomes, batch),
+            partial(REJECTED_REQUESTS.append, out, outcomes.where(~F.col("outcome").isin(*ISSUED)), batch),
+            partial(record_attempts, db, out, due.where(db.rules.is_billed()), batch),
         )
 
-    return command_job(out, bill, "bill", columns=("seq", "ts", "actor", "op", "order_id"))
+    return order_job(db, out, bill, "bill", columns=("seq", "ts", "actor", "op", "order_id"))
 
 
 def live_order_guard(db: Database, out: Folder, billing: bool = False) -> LiveJob:
@@ -90,7 +101,7 @@ def live_order_guard(db: Database, out: Folder, billing: bool = False) -> LiveJo
     """
 
     def guard(arrived: DataFrame, batch: int) -> None:
-        near = _near_orders_of(db, arrived)
+        near = near_orders_of(db, arrived)
         orders = materialize(_current_orders(near, out, arrived, batch))
         is_late = (F.col("seq") < F.col("last_seq")).eqNullSafe(True)
         timed = lookup(arrived, orders.select("order_id", "last_seq"), "order_id", "left")
@@ -105,13 +116,13 @@ def live_order_guard(db: Database, out: Folder, billing: bool = False) -> LiveJo
         )
 
         def bill() -> None:
-            issued = _record_bills(db, out, partial(bills_issued_by, near, judged, state), batch)
+            issued = record_bills(db, out, partial(bills_issued_by, near, judged, state), batch)
             add_to_daily_revenue(out, issued, batch)
 
-        audit = partial(_record_attempts, db, out, audited_attempts(judged, state), batch)
+        audit = partial(record_attempts, db, out, audited_attempts(judged, state), batch)
         run_together(db.spark, *([audit, bill] if billing else [audit]))
 
-    return command_job(out, guard, "update", "bill")
+    return order_job(db, out, guard, "update", "bill")
 
 
 def live_books(db: Database, out: Folder) -> LiveJob:
@@ -133,7 +144,7 @@ def stream_admit_orders(
     """Run the command feed through live admission. Returns every new order with its outcome."""
     db, out = open_run(stream_admit_orders, spark, source, out_dir, incremental=inbox is not None)
     catch_up(live_admission(db, out), db, F.col("seq"), inbox)
-    return NEW_ORDERS.read(out)
+    return NEW_ORDERS.read(out).drop(ORDERS.key)
 
 
 def stream_billing(
@@ -179,12 +190,6 @@ def stream_live_reports(
     )
 
 
-def _near_orders_of(db: Database, commands: DataFrame) -> Database:
-    """The database with its large tables cut down, in the scan, to the ranges of orders that a batch names."""
-    is_near = near_values_of(commands, "order_id")
-    return db.restricted(lambda table, rows: rows.where(is_near) if "order_id" in table.columns else rows)
-
-
 def _current_orders(db: Database, out: Folder, commands: DataFrame, batch: int) -> DataFrame:
     """The orders that ``commands`` name, as earlier batches have left them or else as they are stored."""
     named = commands.select("order_id").distinct()
@@ -193,11 +198,13 @@ def _current_orders(db: Database, out: Folder, commands: DataFrame, batch: int)
     return union_all([known, with_has_bill(db.replace(bills=bills), orders).join(known, "order_id", "left_anti")])
 
 
-def _record_bills(db: Database, out: Folder, issue: Callable[[Column], DataFrame], batch: int) -> DataFrame:
+def record_bills(db: Database, out: Folder, issue: Callable[[Column], DataFrame], batch: int) -> DataFrame:
+    """Write the batch's ``new_bills``, which ``issue`` numbers after the id that it is given."""
     return _with_next_ids(db, out, BILLS, batch, lambda after: NEW_BILLS.upsert(out, issue(after), batch))
 
 
-def _record_attempts(db: Database, out: Folder, attempts: DataFrame, batch: int) -> DataFrame:
+def record_attempts(db: Database, out: Folder, attempts: DataFrame, batch: int) -> DataFrame:
+    """Write the batch's part of the ``audit_log``."""
     entries = partial(numbered_audit_entries, db, attempts)
     return _with_next_ids(db, out, FRAUDS, batch, lambda after: AUDIT_LOG.append(out, entries(after), batch))
 
@@ -206,8 +213,8 @@ def _with_next_ids(
     db: Database, out: Folder, table: Table, batch: int, write: Callable[[Column], DataFrame]
 ) -> DataFrame:
     """Have ``write`` number its rows from the last id on, and note the new last one for the next batch."""
-    notes = _LAST_IDS[table]
-    last = notes.read_batches(out, [batch - 1]) if batch else db[table].select(table.key)
+    notes = LAST_IDS[table]
+    last = notes.read_batches(out, [batch - 1]) if batch else used_ids(db, table)
     written = write(highest_key(last, table.key))
     notes.append(out, last.union(written.select(table.key)).agg(F.max(table.key).alias(table.key)), batch)
     return written

@@ -58,7 +58,9 @@ class LiveJob:
         return int(name.split("-")[1]), checkpoints / name
 
 
-def command_job(out: Folder, handle: Handler, *ops: str, columns: tuple[str, ...] = tuple(CHANGES.columns)) -> LiveJob:
+def command_job(
+    out: Folder, handle: Handler, *ops: str, columns: tuple[str, ...] = tuple(CHANGES.columns), feed: Table = CHANGES
+) -> LiveJob:
     """A job that handles each command of the given kinds, or of all, once, however late a copy of it comes.
 
     A batch is checked against the ``seq`` values of earlier ones, of which only the nearby ranges are read.
@@ -72,7 +74,7 @@ def command_job(out: Folder, handle: Handler, *ops: str, columns: tuple[str, ...
         commands = stored_batch(out, unseen)
         run_together(out.spark, lambda: SEEN_COMMANDS.upsert(out, commands, batch), lambda: handle(commands, batch))
 
-    return LiveJob(out, CHANGES, select, handle_unseen)
+    return LiveJob(out, feed, select, handle_unseen)
 
 
 def stored_batch(out: Folder, rows: DataFrame) -> DataFrame:
