@@ -7,22 +7,25 @@ import pytest
 
 from tests.tables import rows_of
 from tillwork.llm.forest import Forest
-from tillwork.llm.neighbours import build_index, search_index
+from tillwork.llm.neighbours import VectorIndex, build_index, meetings, search_index
 from tillwork.llm.queries import nearest_embeddings
+from tillwork.sources.folders import Folder
 
 
 def vectors_of(spark, rows):
-    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "shard": pa.string()})
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "leaves": pa.string()})
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
 def recall(found: list[tuple], vectors: np.ndarray) -> float:
     """The share of the true 20 neighbours, once order and scores are checked. Ids are positions in ``vectors``."""
-    hits = []
+    hits, found = [], sorted(found)
+    assert len(found) == 20 * len(vectors[::20])
     for query in range(0, len(vectors), 20):
         scores = (vectors * vectors[query]).sum(axis=1)
-        truth = [other for other in np.argsort(-scores, kind="stable") if other != query][:20]
-        _, ranks, ids, given = zip(*sorted(row for row in found if row[0] == query))
+        truth = [other for other in np.argsort(-scores, kind="stable")[:21] if other != query][:20]
+        asked, ranks, ids, given = zip(*found[query : query + 20])
+        assert set(asked) == {query}
         assert ranks == tuple(range(1, 21)) and given == pytest.approx(scores[list(ids)], rel=1e-12)
         assert list(ids) == sorted(set(ids) - {query}, key=lambda other: (-scores[other], other))
         hits.append(len(set(ids) & set(truth)) / 20)
@@ -35,24 +38,45 @@ def test_recall_on_the_sample(spark, data_root):
     assert recall(found, np.array(table["embedding"].to_pylist())) > 0.92
 
 
-def test_recall_over_shards_with_uneven_lengths_and_a_third_of_copies(spark):
+def test_recall_over_many_cells_with_uneven_lengths_and_a_third_of_copies(spark, tmp_path):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(3000, 16)) * random.lognormal(0, 0.5, (3000, 1))
     vectors[::3] = 5 * vectors[0]
     rows = vectors_of(spark, enumerate(vectors))
-    index = build_index(rows, trees=8, leaf_size=32, shard_rows=1000)
-    assert recall(rows_of(search_index(index, rows.where("vec_id % 20 = 0"), block_rows=64)), vectors) > 0.92
-    indexed = np.concatenate([Forest.from_bytes(row.forest).ids for row in index.collect()])
-    assert sorted(indexed) == list(range(3000))
+    build_index(rows, trees=8, leaf_rows=32, sample_rows=500).save(Folder(spark, tmp_path))
+    index = VectorIndex.load(Folder(spark, tmp_path))
+    assert recall(rows_of(search_index(index, rows.where("vec_id % 20 = 0"), cell_rows=40)), vectors) > 0.92
+    assert sorted(rows_of(index.vectors, "vec_id") + rows_of(index.copies, "vec_id")) == list(zip(range(3000)))
 
 
-def test_a_search_among_clusters_opens_few_leaves():
+def test_among_clusters_the_work_grows_in_proportion_to_the_rows(spark):
+    random, shuffled = np.random.default_rng(0), []
+    for clusters in (100, 400):
+        vectors = np.repeat(random.normal(size=(clusters, 32)), 60, axis=0) + random.normal(0, 0.1, (60 * clusters, 32))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = vectors_of(spark, enumerate(vectors))
+        index, queries = build_index(rows, leaf_rows=64), rows.where("vec_id % 20 = 0")
+        shuffled.append([side.count() for side in meetings(index, queries, 21, cell_rows=200)])
+        assert index.forests[32].leaf_budget * 64 < 600
+    assert (np.divide(shuffled[1], shuffled[0]) < 5.5).all()
+    assert recall(rows_of(search_index(index, queries, cell_rows=200)), vectors) > 0.92
+
+
+def test_one_queue_yields_the_leaves_of_all_trees_by_the_margins_crossed():
     random = np.random.default_rng(0)
-    vectors = np.repeat(random.normal(size=(100, 32)), 60, axis=0) + random.normal(0, 0.1, (6000, 32))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    forest = Forest.grow(np.arange(6000), vectors, trees=8, leaf_size=64)
-    forest.calibrate(10, 0.96)
-    assert forest.leaf_budget * 64 < 600 and (next(forest.search(vectors[130:131], 10))[0] // 60 == 2).all()
+    forest, queries = Forest.grow(random.normal(size=(400, 8)), trees=3, depth=4), random.normal(size=(5, 8))
+
+    def cost(query: np.ndarray, leaf: int) -> float:
+        tree, node, total = leaf // 16, leaf % 16 + 16, 0.0
+        while node > 1:
+            direction, threshold = forest.directions[tree, node // 2, :-1], forest.thresholds[tree, node // 2]
+            margin = direction @ query / np.linalg.norm(query) - threshold
+            node, total = node // 2, total + margin**2 * ((margin > 0) != node % 2)
+        return total
+
+    for query, leaves in zip(queries, np.column_stack(list(forest.leaves(queries)))):
+        assert sorted(leaves) == list(range(48))
+        assert (np.diff([cost(query, leaf) for leaf in leaves]) > -1e-6).all()
 
 
 def test_odd_rows(spark):
@@ -62,4 +86,5 @@ def test_odd_rows(spark):
     rows = vectors_of(spark, usable + left_out)
     found = sorted(rows_of(search_index(build_index(rows), rows)))
     assert found[:3] == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)] and len(found) == 12
+    assert sorted(rows_of(search_index(build_index(rows, sample_rows=1), rows))) == found
     assert search_index(build_index(vectors_of(spark, [])), rows).collect() == []

@@ -1,94 +1,105 @@
-"""A forest of random-projection trees over one shard of vectors (Dasgupta and Freund, STOC 2008).
+"""A forest of random-projection trees (Dasgupta and Freund, STOC 2008), fitted on a sample of the vectors.
 
-Each node splits its vectors at the median of their projections on a random direction. To rank by inner
-product, the vectors get one more coordinate that makes them equally long (Bachrach et al., RecSys 2014);
-the largest inner product is then the smallest distance.
+Each node splits at the median of the sample's projections on a random direction. To rank by inner product, the
+vectors get one more coordinate that makes them equally long (Bachrach et al., RecSys 2014); the largest inner
+product is then the smallest distance. Every method takes many vectors, which step through the trees together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import heappop, heappush
 from io import BytesIO
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 
-from tillwork.llm.batches import bounds_of
-
-_PROBES = 96
-_SCORES_AT_ONCE = 1 << 23
-
 
 @dataclass
 class Forest:
-    """Trees over distinct ``vectors``, each of which stands for the ascending ``ids`` within its ``id_bounds``.
+    """Trees of one depth. Node 1 is a tree's root, node n has the children 2n and 2n + 1, and leaves count from 0.
 
-    Node 1 is a tree's root, and node n has the children 2n and 2n + 1. ``members`` has a row for each leaf
-    of each tree; a leaf that is one short repeats its last vector. A search opens ``leaf_budget`` leaves.
+    ``radius`` is the length of the longest sampled vector. ``leaf_sizes`` counts the indexed vectors by tree and
+    leaf, and a search opens at least ``leaf_budget`` leaves.
     """
 
-    ids: np.ndarray
-    id_bounds: np.ndarray
-    vectors: np.ndarray
     directions: np.ndarray
     thresholds: np.ndarray
-    members: np.ndarray
+    radius: float
+    leaf_sizes: np.ndarray
     leaf_budget: int = 1
 
     @classmethod
-    def grow(cls, ids: np.ndarray, vectors: np.ndarray, trees: int, leaf_size: int) -> Forest:
-        """Index every vector. The result does not depend on the order of the rows."""
-        as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
-        _, firsts, place, copies = np.unique(as_bytes, return_index=True, return_inverse=True, return_counts=True)
-        scaled = (vectors[firsts] / np.abs(vectors).max()).astype(np.float32)
-        squares = np.square(scaled).sum(axis=1)
-        points = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
-        random, depth = np.random.default_rng(0), ((len(points) - 1) // leaf_size).bit_length()
-        directions, thresholds, leaves = map(np.array, zip(*(_grow_tree(points, depth, random) for _ in range(trees))))
-        ids, members = ids[np.lexsort((ids, place))], np.vstack(leaves)
-        return cls(ids, bounds_of(copies), vectors[firsts], directions[..., :-1].copy(), thresholds, members)
-
-    def calibrate(self, neighbours: int, recall: float) -> None:
-        """Set the budget at which some of the shard's own vectors find this share of their true neighbours."""
-        leaves_needed = [1]
-        for probe in np.random.default_rng(0).permutation(len(self.vectors))[:_PROBES]:
-            nearest = np.argsort(self.vectors @ -_unit(self.vectors[probe]))
-            missing = set(nearest[nearest != probe][:neighbours].tolist())
-            for opened, leaf in enumerate(self.leaves(self.vectors[probe]), 1):
-                found = missing.intersection(self.members[leaf].tolist())
-                leaves_needed += [opened] * len(found)
-                if not (missing := missing - found):
-                    break
-        self.leaf_budget = int(np.quantile(leaves_needed, recall, method="higher"))
-
-    def leaves(self, query: np.ndarray) -> Iterator[int]:
-        """The leaves of all trees from one priority queue, by the summed squares of the margins crossed to them."""
-        margins = (self.directions @ _unit(query) - self.thresholds).tolist()
-        per_tree = self.thresholds.shape[1]
-        queue = [(0.0, tree, 1) for tree in range(len(margins))]
-        while queue:
-            cost, tree, node = heappop(queue)
-            while node < per_tree:
-                margin = margins[tree][node]
-                node = 2 * node + (margin > 0)
-                heappush(queue, (cost + margin * margin, tree, node ^ 1))
+    def grow(cls, sample: np.ndarray, trees: int, depth: int) -> Forest:
+        """Fit trees with 2 ** ``depth`` leaves on at least that many distinct vectors. Depth 0 needs none."""
+        if not depth:
+            return cls(np.zeros((1, 1, sample.shape[1] + 1), np.float32), np.zeros((1, 1)), 1.0, np.zeros((1, 1), int))
+        radius, random = float(np.hypot.reduce(sample, axis=1, initial=0).max()), np.random.default_rng(0)
+        points = _on_sphere(sample, radius)
+        directions, thresholds = map(np.array, zip(*(_grow_tree(points, depth, random) for _ in range(trees))))
+        return cls(directions, thresholds, radius, np.zeros(thresholds.shape, int))
+
+    def route(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of each vector in each tree."""
+        points, (trees, per_tree) = _on_sphere(vectors, self.radius), self.thresholds.shape
+        nodes = np.ones((len(points), trees), np.int32)
+        for tree in range(trees):
+            for _ in range(per_tree.bit_length() - 1):
+                nodes[:, tree] += nodes[:, tree] + (self._margins(points, tree, nodes[:, tree]) > 0)
+        return nodes + (np.arange(trees, dtype=np.int32) - 1) * per_tree
+
+    def leaves(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """Each query's next leaf, until none is left.
+
+        A query has one priority queue for all trees: a row of the branches that it has passed by, each at the
+        summed squares of the margins crossed to get there. Every step descends from the cheapest.
+        """
+        points, (trees, per_tree) = np.pad(_unit(queries), ((0, 0), (0, 1))), self.thresholds.shape
+        rows, depth = np.arange(len(points)), per_tree.bit_length() - 1
+        costs, lengths = np.zeros((len(rows), trees), np.float32), np.full(len(rows), trees)
+        branches = np.tile(2 * per_tree * np.arange(trees, dtype=np.int32) + 1, (len(rows), 1))
+        for _ in range(trees * per_tree):
+            if lengths.max() + depth > costs.shape[1]:
+                room = ((0, 0), (0, depth + costs.shape[1] // 4))
+                costs, branches = np.pad(costs, room, constant_values=np.inf), np.pad(branches, room)
+            cheapest, lengths = costs.argmin(axis=1), lengths - 1
+            cost, (tree, node) = costs[rows, cheapest], np.divmod(branches[rows, cheapest], 2 * per_tree)
+            costs[rows, cheapest], branches[rows, cheapest] = costs[rows, lengths], branches[rows, lengths]
+            costs[rows, lengths] = np.inf
+            while len(inner := np.flatnonzero(node < per_tree)):
+                margins = self._margins(points[inner], tree[inner], node[inner])
+                node[inner] += node[inner] + (margins > 0)
+                costs[inner, lengths[inner]] = cost[inner] + margins**2
+                branches[inner, lengths[inner]] = 2 * per_tree * tree[inner] + (node[inner] ^ 1)
+                lengths[inner] += 1
             yield (tree - 1) * per_tree + node
 
-    def search(self, queries: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query the ids and exact inner products of its ``count`` best candidates, ties to the smaller id."""
-        trees, per_tree = self.thresholds.shape
-        # Among this many leaves, those of some tree hold ``count`` different vectors.
-        enough = trees * ((count - 1) // (len(self.vectors) // per_tree)) + 1
-        budget = int(max(self.leaf_budget, enough))
-        at_once = max(_SCORES_AT_ONCE // (budget * self.members.shape[1]), 1)
-        vectors = self.vectors.astype(np.float64)
-        for start in range(0, len(queries), at_once):
-            some = queries[start : start + at_once].astype(np.float64)
-            opened = np.array([list(islice(self.leaves(query), budget)) for query in some])
-            for query, leaves, scores in zip(some, opened, self._score_leaves(vectors, some, opened)):
-                yield self._best(vectors, query, self.members[leaves].ravel(), scores, count)
+    def open_leaves(self, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted pairs of a query and a leaf. A query goes beyond its budget until one tree gives ``count`` vectors."""
+        opened, held = [], np.zeros((len(queries), len(self.leaf_sizes)), int)
+        for leaves in self.leaves(queries):
+            goes_on = (len(opened) < self.leaf_budget) | (held.max(axis=1) < count)
+            if not goes_on.any():
+                break
+            opened.append(np.where(goes_on, leaves, -1))
+            held[np.arange(len(queries)), leaves // self.leaf_sizes.shape[1]] += self.leaf_sizes.ravel()[leaves]
+        by_query = np.sort(np.column_stack(opened), axis=1)
+        return np.nonzero(by_query >= 0)[0], by_query[by_query >= 0]
+
+    def calibrate(self, probes: np.ndarray, probe_of: np.ndarray, neighbours: np.ndarray, recall: float) -> None:
+        """Set the budget at which ``probes`` find that share of their true ``neighbours``, given by ``probe_of``."""
+        homes, is_found = self.route(neighbours), np.zeros(len(neighbours), bool)
+        for budget, leaves in enumerate(self.leaves(probes), 1):
+            is_found |= (homes == leaves[probe_of, None]).any(axis=1)
+            self.leaf_budget = budget
+            if is_found.sum() >= recall * len(is_found):
+                break
+
+    def cells(self, cell_rows: int) -> np.ndarray:
+        """The cell of each leaf: a run of one tree's leaves with about ``cell_rows`` vectors, named by its first."""
+        runs = (self.leaf_sizes.cumsum(axis=1) - self.leaf_sizes) // cell_rows
+        is_first = np.diff(runs, prepend=-1).ravel() != 0
+        return np.maximum.accumulate(np.arange(runs.size, dtype=np.int32) * is_first)
 
     def to_bytes(self) -> bytes:
         np.savez(buffer := BytesIO(), **vars(self))
@@ -98,30 +109,11 @@ class Forest:
     def from_bytes(cls, data: bytes) -> Forest:
         return cls(**np.load(BytesIO(data), allow_pickle=False))
 
-    def _score_leaves(self, vectors: np.ndarray, queries: np.ndarray, opened: np.ndarray) -> np.ndarray:
-        """Each query's products with the members of its leaves. A leaf is fetched once for all that opened it."""
-        scores, by_leaf = np.empty((opened.size, self.members.shape[1])), np.argsort(opened, axis=None)
-        leaves, starts = np.unique(opened.ravel()[by_leaf], return_index=True)
-        for leaf, visits in zip(leaves, np.split(by_leaf, starts[1:])):
-            scores[visits] = queries[visits // opened.shape[1]] @ vectors.take(self.members[leaf], axis=0).T
-        return scores.reshape(len(queries), -1)
-
-    def _best(
-        self, vectors: np.ndarray, query: np.ndarray, candidates: np.ndarray, scores: np.ndarray, count: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        # A vector comes at most twice per tree, so the best ones are among this many of the highest scores.
-        shortlisted = min(2 * count * len(self.thresholds), len(scores))
-        candidates = np.flatnonzero(np.bincount(candidates[scores >= np.partition(scores, -shortlisted)[-shortlisted]]))
-        # Unlike a matrix product, this rounds a row alike wherever it stands, so copies tie across shards.
-        scores = np.einsum("ij,j->i", vectors.take(candidates, axis=0), query)
-        top = np.lexsort((self.ids[self.id_bounds[candidates]], -scores))[:count]
-        copies = [self.ids[self.id_bounds[place] : self.id_bounds[place + 1]][:count] for place in candidates[top]]
-        ids, scores = np.concatenate(copies), np.repeat(scores[top], list(map(len, copies)))
-        best = np.lexsort((ids, -scores))[:count]
-        return ids[best], scores[best]
-
-
-def _grow_tree(points: np.ndarray, depth: int, random: np.random.Generator) -> tuple[np.ndarray, ...]:
+    def _margins(self, points: np.ndarray, tree: np.ndarray | int, nodes: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", points, self.directions[tree, nodes]) - self.thresholds[tree, nodes]
+
+
+def _grow_tree(points: np.ndarray, depth: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     directions, thresholds = np.zeros((1 << depth, points.shape[1]), np.float32), np.zeros(1 << depth, np.float32)
     order, cuts = np.arange(len(points), dtype=np.int32), np.arange((1 << depth) + 1) * len(points) >> depth
     for level in range(depth):
@@ -136,10 +128,16 @@ def _grow_tree(points: np.ndarray, depth: int, random: np.random.Generator) -> t
             split = np.argpartition(projections, beside_cut)
             thresholds[node] = projections[split[beside_cut]].mean()
             order[start:end] = order[start:end][split]
-    places = np.minimum(cuts[:-1, None] + np.arange(np.diff(cuts).max()), cuts[1:, None] - 1)
-    return directions, thresholds, order[places]
+    return directions, thresholds
+
+
+def _on_sphere(vectors: np.ndarray, radius: float) -> np.ndarray:
+    """Unit vectors with one more coordinate. Those longer than ``radius`` count as just that long."""
+    lengths = np.hypot.reduce(vectors, axis=1, initial=0)[:, None]
+    scale = np.maximum(lengths, radius)
+    return np.hstack([vectors / scale, np.sqrt(1 - np.square(lengths / scale))]).astype(np.float32)
 
 
-def _unit(vector: np.ndarray) -> np.ndarray:
-    scaled = (vector / (np.abs(vector).max() or 1)).astype(np.float32)
-    return scaled / (np.linalg.norm(scaled) or 1)
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.hypot.reduce(vectors, axis=-1, keepdims=True, initial=0)
+    return (vectors / np.where(lengths > 0, lengths, 1)).astype(np.float32)

@@ -1,83 +1,157 @@
-"""Approximate nearest neighbours by inner product, over an index that is an ordinary table.
+"""Approximate nearest neighbours by inner product, through one forest over the whole table.
 
-Vectors are dealt into shards by id, so copies of one vector cannot crowd a task, and each shard has its own
-forest. Queries visit every shard in blocks, and the best candidates of all shards are merged.
+Every vector is routed to a leaf of each tree. A query walks one priority queue over all trees and travels only
+to the cells whose leaves it opens, where their vectors are scored exactly. So the work follows what the data
+needs: a few leaves among clusters, and much of the table where vectors are spread evenly in many dimensions.
 
 Vectors come as ``vec_id`` and ``embedding``; other columns are ignored. A row takes no part if its id or
 vector is null, or if the vector is all zero or has a component that is null or not finite. A repeated id
 counts once, with its least vector. Only vectors of the same length are compared.
 """
 
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwork.llm.batches import as_lists
 from tillwork.llm.forest import Forest
-from tillwork.operators.tasks import portable
+from tillwork.llm.rows import uniform
+from tillwork.operators.joins import isolated_lookup, lookup
+from tillwork.operators.tasks import Batches, map_batches, portable
+from tillwork.sources.folders import Folder
 from tillwork.sources.scratch import materialize
 
+_FOUND = "query_id bigint, vec_id bigint, score double"
+_CELL = ["dimensions", "cell"]
+_PROBES = 256
+_SAMPLED_PER_LEAF = 8
+_QUEUES_AT_ONCE = 1024
+_SCORES_AT_ONCE = 1 << 22
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """A forest per length of vector, the distinct ``vectors`` with their ``leaves``, and the ``copies`` of those.
+
+    A distinct vector goes by its smallest id, and ``copies`` lists the other ids under that ``first_id``.
+    """
+
+    forests: Mapping[int, Forest]
+    vectors: DataFrame
+    copies: DataFrame
+
+    def save(self, folder: Folder) -> None:
+        packed = [(dimensions, forest.to_bytes()) for dimensions, forest in self.forests.items()]
+        forests = folder.spark.createDataFrame(packed, "dimensions int, forest binary")
+        folder.write_tables({"forests": forests, "vectors": self.vectors, "copies": self.copies})
+
+    @classmethod
+    def load(cls, folder: Folder) -> VectorIndex:
+        paths = (folder.table(name).path for name in ("forests", "vectors", "copies"))
+        forests, *rows = map(folder.spark.read.parquet, paths)
+        return cls({dimensions: Forest.from_bytes(data) for dimensions, data in forests.collect()}, *rows)
+
 
 def build_index(
     vectors: DataFrame,
     neighbours: int = 20,
     recall: float = 0.96,
-    trees: int = 16,
-    leaf_size: int = 128,
-    shard_rows: int = 16_384,
-) -> DataFrame:
-    """One row per ``dimensions`` and ``shard``, with its ``forest``. Write it out to keep it.
+    trees: int = 4,
+    leaf_rows: int = 256,
+    sample_rows: int = 65_536,
+) -> VectorIndex:
+    """Index every usable vector in ``trees`` trees, which are fitted on at most ``sample_rows`` of them.
 
-    Every usable vector is indexed. Each shard measures, against brute force on 96 of its own vectors,
-    how many leaves a search must open to find the share ``recall`` of its part of so many ``neighbours``.
-    A task holds about ``shard_rows`` vectors, so lower that for very long ones.
+    A leaf holds about ``leaf_rows`` vectors, or more once a tree has a leaf per eight sampled ones. Lower
+    ``sample_rows`` for very long vectors. The number of leaves that a search opens is set so that 256 of the
+    vectors find the share ``recall`` of so many ``neighbours``, measured by brute force over the whole table.
     """
-    if leaf_size < 2:
-        raise ValueError("leaf_size must be at least 2")
-    shards = max(ceil(vectors.count() / shard_rows), 1)
+    usable = materialize(usable_vectors(vectors))
+    alike = usable.groupBy("dimensions", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("rows"))
+    distinct = materialize(alike)
+    firsts = distinct.where("rows > 1").selectExpr("embedding", "vec_id AS first_id")
+    copies = isolated_lookup(usable, firsts, "embedding").where("vec_id != first_id").select("first_id", "vec_id")
 
-    def grow(key: tuple, shard: pa.Table) -> pa.Table:
-        forest = Forest.grow(*_arrays(shard), trees, leaf_size)
-        forest.calibrate(min(ceil(neighbours / shards) + 2, neighbours), recall)
-        return pa.table({"dimensions": [key[0]], "shard": [key[1]], "forest": [forest.to_bytes()]})
+    total, forests, probes = distinct.count(), {}, {}
+    drawn = distinct.where(uniform("vec_id") * total < sample_rows).orderBy(uniform("vec_id"), "vec_id")
+    sample = drawn.limit(sample_rows).toArrow()
+    for dimensions, ids, values in _by_length(sample):
+        wanted, possible = ceil(len(ids) * total / len(sample) / leaf_rows), max(len(ids) // _SAMPLED_PER_LEAF, 1)
+        forests[dimensions] = Forest.grow(values, trees, min((wanted - 1).bit_length(), possible.bit_length() - 1))
+        probes[dimensions] = ids[:_PROBES], values[:_PROBES]
 
-    sharded = usable_vectors(vectors).withColumn("shard", _dealt(shards))
-    schema = "dimensions int, shard int, forest binary"
-    return materialize(sharded.groupBy("dimensions", "shard").applyInArrow(portable(grow), schema))
+    rows = distinct.select("vec_id", "dimensions", "embedding")
+    routed = materialize(map_batches(rows, partial(_route, forests), f"{rows.schema.toDDL()}, leaves array<int>"))
+    # One count per leaf is collected, so the sample bounds their number.
+    for dimensions, leaf, size in routed.select("dimensions", F.explode("leaves")).groupBy(1, 2).count().collect():
+        if dimensions not in forests:
+            forests[dimensions] = Forest.grow(np.empty((0, dimensions)), trees, depth=0)
+        forests[dimensions].leaf_sizes.flat[leaf] = size
+    _calibrate(forests, probes, routed, neighbours, recall)
+    return VectorIndex(forests, routed, materialize(copies))
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, neighbours: int = 20, skip_own_id: bool = True, block_rows: int = 1024
+    index: VectorIndex, queries: DataFrame, neighbours: int = 20, skip_own_id: bool = True, cell_rows: int = 16_384
 ) -> DataFrame:
     """Each query's nearest vectors, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     The score is the exact inner product in double precision, and ties go to the smaller id. A query gets
-    fewer than ``neighbours`` rows only if the index has fewer. A task holds one shard and about
-    ``block_rows`` queries.
+    fewer than ``neighbours`` rows only if the index has fewer. A task holds about ``cell_rows`` vectors, or at
+    most twice as many, and as many queries.
     """
+    count = neighbours + skip_own_id
+    members, visits = meetings(index, queries, count, cell_rows)
+    met = members.groupBy(*_CELL, "part", "block").cogroup(visits.groupBy(*_CELL, "part", "block"))
+    found = met.applyInArrow(portable(lambda members, visits: _score_cell(members, visits, count)), _FOUND)
+    best = found.withColumn("rank", _nearest_first(F.dense_rank())).where(F.col("rank") <= count).distinct()
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(shard) and len(block):
-            forest = Forest.from_bytes(shard["forest"][0].as_py())
-            query_ids, vectors = _arrays(block)
-            for query_id, (ids, scores) in zip(query_ids, forest.search(vectors, neighbours + skip_own_id)):
-                found.append((np.full(len(ids), query_id), ids, scores))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-    blocks, last_shard = max(ceil(queries.count() / block_rows), 1), index.agg(F.max("shard")).first()[0] or 0
-    shards = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    visits = usable_vectors(queries).withColumn("block", _dealt(blocks))
-    visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))
-    meeting = ("dimensions", "shard", "block")
-    met = shards.groupBy(*meeting).cogroup(visits.groupBy(*meeting))
-    candidates = met.applyInArrow(portable(search), "query_id bigint, vec_id bigint, score double")
+    # Of any number of equal vectors, only those with the smallest ids can be listed.
+    place = F.row_number().over(Window.partitionBy("first_id").orderBy("vec_id"))
+    listable = index.copies.withColumn("place", place).where(F.col("place") < count)
+    listable = listable.groupBy(F.col("first_id").alias("vec_id")).agg(F.collect_list("vec_id").alias("copies"))
+    ids = F.explode(F.expr("array_prepend(coalesce(copies, array()), vec_id)"))
+    candidates = lookup(best, listable, "vec_id", "left").withColumn("vec_id", ids)
     if skip_own_id:
         candidates = candidates.where("query_id != vec_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= neighbours)
+    ranked = candidates.select("query_id", _nearest_first(F.row_number()).alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= neighbours)
+
+
+def meetings(index: VectorIndex, queries: DataFrame, count: int, cell_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The two sides that a search shuffles: the vectors of the visited cells, and each query's visits to them.
+
+    A cell with too many vectors is dealt into parts, and one with too many visitors into blocks.
+    """
+    rows = usable_vectors(queries).select("vec_id", "dimensions", "embedding")
+    plan = partial(_plan_visits, index.forests, count, cell_rows)
+    visits = materialize(map_batches(rows, plan, f"{rows.schema.toDDL()}, cell int, leaves array<int>"))
+    loads = visits.groupBy(*_CELL).agg(F.ceil(F.count("*") / cell_rows).alias("blocks"))
+    layout = materialize(rows.sparkSession.createDataFrame(_layout(index.forests, cell_rows)).join(loads, _CELL))
+
+    def dealt(hands: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), hands)
+
+    def each(hands: str) -> Column:
+        return F.explode(F.expr(f"sequence(0L, {hands} - 1)"))
+
+    members = index.vectors.select(*rows.columns, F.explode("leaves").alias("leaf"))
+    # The layout has a row per leaf, of which the sample allows only so many.
+    members = lookup(members, F.broadcast(layout), ["dimensions", "leaf"])
+    visits = lookup(visits, F.broadcast(layout.where("leaf = cell").drop("leaf")), _CELL)
+    return (
+        members.withColumns({"part": dealt("parts"), "block": each("blocks")}).drop("parts", "blocks"),
+        visits.withColumns({"part": each("parts"), "block": dealt("blocks")}).drop("parts", "blocks"),
+    )
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -88,10 +162,104 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return once.withColumn("dimensions", F.size("embedding"))
 
 
-def _dealt(hands: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(hands)).cast("int")
+def _nearest_first(numbering: Column) -> Column:
+    return numbering.over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+
+
+def _of_each_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    for dimensions in rows["dimensions"].unique().to_pylist():
+        yield dimensions, rows.filter(pc.equal(rows["dimensions"], dimensions))
+
+
+def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for dimensions, alike in _of_each_length(rows):
+        yield dimensions, alike["vec_id"].to_numpy(), _values(alike)
+
+
+def _values(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
+
+
+def _route(forests: Mapping[int, Forest], batches: Batches) -> Batches:
+    """Add ``leaves``. Vectors of a length that the sample missed share one leaf."""
+    for batch in batches:
+        for dimensions, rows in _of_each_length(batch):
+            forest = forests.get(dimensions)
+            leaves = forest.route(_values(rows)) if forest else np.zeros((len(rows), 1), np.int32)
+            yield rows.append_column("leaves", as_lists(leaves.ravel(), np.arange(len(rows) + 1) * leaves.shape[1]))
+
+
+def _calibrate(forests: dict[int, Forest], probes: dict, vectors: DataFrame, count: int, recall: float) -> None:
+    def nearest_to_probes(batches: Batches) -> Batches:
+        for batch in batches:
+            for dimensions, ids, values in _by_length(batch):
+                if dimensions in probes:
+                    probe_ids, scores = probes[dimensions][0], probes[dimensions][1] @ values.T
+                    top = np.argpartition(-scores, min(count, len(ids) - 1), axis=1)[:, : count + 1]
+                    found = [probe_ids.repeat(top.shape[1]), ids[top], np.take_along_axis(scores, top, axis=1)]
+                    yield pa.record_batch(list(map(np.ravel, found)), ["query_id", "vec_id", "score"])
+
+    found = map_batches(vectors, nearest_to_probes, _FOUND).where("query_id != vec_id")
+    truth = found.withColumn("rank", _nearest_first(F.row_number())).where(F.col("rank") <= count)
+    for dimensions, rows in _of_each_length(vectors.join(F.broadcast(materialize(truth)), "vec_id").toArrow()):
+        probe_ids, values = probes[dimensions]
+        probe_of = pc.index_in(rows["query_id"], pa.array(probe_ids)).to_numpy()
+        forests[dimensions].calibrate(values, probe_of, _values(rows), recall)
+
+
+def _layout(forests: Mapping[int, Forest], cell_rows: int) -> pa.Table:
+    """The ``cell`` of every leaf, and the ``parts`` that it needs."""
+    schema = pa.schema({"dimensions": pa.int32(), "leaf": pa.int32(), "cell": pa.int32(), "parts": pa.int64()})
+    tables = [schema.empty_table()]
+    for dimensions, forest in forests.items():
+        cells = forest.cells(cell_rows)
+        parts = np.bincount(cells, forest.leaf_sizes.ravel()).astype(np.int64)[cells] // (2 * cell_rows) + 1
+        tables.append(pa.table([np.full(len(cells), dimensions), np.arange(len(cells)), cells, parts], schema=schema))
+    return pa.concat_tables(tables).combine_chunks()
+
+
+def _plan_visits(forests: Mapping[int, Forest], count: int, cell_rows: int, batches: Batches) -> Batches:
+    """Each query once per ``cell`` that it visits, with the ``leaves`` that it opens there."""
+    for batch in batches:
+        for start in range(0, len(batch), _QUEUES_AT_ONCE):
+            for dimensions, rows in _of_each_length(batch.slice(start, _QUEUES_AT_ONCE)):
+                if forest := forests.get(dimensions):
+                    opener, leaves = forest.open_leaves(_values(rows), count)
+                    cells = forest.cells(cell_rows)[leaves]
+                    firsts = np.flatnonzero(np.diff(opener, prepend=-1) | np.diff(cells, prepend=-1))
+                    visits = rows.take(opener[firsts]).append_column("cell", pa.array(cells[firsts]))
+                    yield visits.append_column("leaves", as_lists(leaves, np.append(firsts, len(leaves))))
+
+
+def _score_cell(members: pa.Table, visits: pa.Table, count: int) -> pa.Table:
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if len(members):
+        members = members.sort_by("leaf")
+        ids, vectors, at_once = members["vec_id"].to_numpy(), _values(members), _SCORES_AT_ONCE // len(members) + 1
+        for some in visits.combine_chunks().to_batches(at_once) if len(visits) else []:
+            queries = _values(some)
+            visit, member = _shortlist(vectors, members["leaf"].to_numpy(), queries, some["leaves"], count)
+            # Unlike a matrix product, this rounds a pair alike wherever it meets, so all trees agree on its score.
+            pieces = np.array_split(np.arange(len(visit)), len(visit) * vectors.shape[1] // _SCORES_AT_ONCE + 1)
+            scores = np.concatenate([(queries[visit[piece]] * vectors[member[piece]]).sum(axis=1) for piece in pieces])
+            order = np.lexsort((ids[member], -scores, visit))
+            best = order[np.arange(len(order)) - np.searchsorted(visit[order], visit[order]) < count]
+            found.append((some["vec_id"].to_numpy()[visit[best]], ids[member[best]], scores[best]))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
-def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), values.reshape(len(rows), -1)
+def _shortlist(
+    vectors: np.ndarray, leaf_of: np.ndarray, queries: np.ndarray, opened: pa.ListArray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The queries' ``count`` best vectors, ties included. Each leaf is scored once, for all that opened it."""
+    leaves, opener = opened.flatten().to_numpy(), opened.value_parent_indices().to_numpy()
+    best, kept = np.full((len(queries), count), -np.inf), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for leaf in np.intersect1d(leaves, leaf_of):
+        rows, (start, end) = opener[leaves == leaf], np.searchsorted(leaf_of, [leaf, leaf + 1])
+        scores = queries[rows] @ vectors[start:end].T
+        best[rows] = np.partition(np.hstack([best[rows], scores]), -count, axis=1)[:, -count:]
+        row, column = np.nonzero(scores >= best[rows, :1])
+        kept.append((rows[row], start + column, scores[row, column]))
+    visit, member, scores = map(np.concatenate, zip(*kept))
+    is_best = scores >= best[visit, 0]
+    return visit[is_best], member[is_best]
