@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from random import Random
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -16,9 +17,9 @@ from tillwork.llm.repeated_spans import remove_repeated_spans
 
 def sentences_of(text: str) -> list[str]:
     sentences = [""]
-    for word, gap in re.findall(r"(\S+)(\s*)", text, re.ASCII):
+    for word, gap in re.findall(r"(\S*?[。؟][。؟」]*|\S+)(\s*)", text, re.ASCII):
         sentences[-1] += word + gap
-        if "\n" in gap or re.search(r"[.!?][\"')\]]?\Z", word):
+        if "\n" in gap or re.search(r"[.!?][\"')\]]?\Z|[。؟]", word):
             sentences.append("")
     return list(filter(None, sentences))
 
@@ -42,9 +43,9 @@ def cleaned_plainly(texts: dict[int, str]) -> dict[int, str]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.text('é.!" \n\xa0', max_size=12), max_size=5))
+@given(st.lists(st.text('é.!" \n\xa0字。؟」\U0001f372', max_size=12), max_size=5))
 def test_sentences_do_not_depend_on_the_neighbouring_texts(texts):
-    words = Words(pa.array(["sliced off", *texts])[1:])
+    words = Words(pa.array(["sliced off", *texts])[1:], all_scripts=True)
     sentences = Sentences(words)
     found = [str(words.data[start:end], "utf-8") for start, end in zip(sentences.starts, sentences.ends)]
     expected = [(place, sentence) for place, text in enumerate(texts) for sentence in sentences_of(text)]
@@ -68,6 +69,20 @@ def test_only_later_uses_of_a_long_enough_passage_go(spark):
     }
 
 
+def test_the_second_of_two_equal_texts_without_spaces_loses_its_sentences(spark):
+    random = Random(0)
+    text = "".join("".join(random.choices("山川田日月火水木金土", k=15)) + "。" for _ in range(40))
+    docs = documents(spark, [(1, text), (2, text), (3, "谢谢。再见。好的。"), (4, "谢谢。再见。好的。")])
+    assert sorted(rows_of(remove_repeated_spans(docs), "doc_id", "removed_chars")) == [(1, 0), (2, 640), (3, 0), (4, 0)]
+
+
+def test_without_word_bounds_every_run_of_three_sentences_is_a_span(spark):
+    short, long = "Thanks. See you. Bye. ", prose(2, 2, words=60)
+    docs = documents(spark, [(1, f"{short}One. {long}"), (2, f"{short}Two. {long}")], ["removed_chars"])
+    cleaned = remove_repeated_spans(docs, span_words=None).orderBy("doc_id")
+    assert rows_of(cleaned, "text", "removed_chars") == [(f"{short}One. {long}", 0), (f"Two. {long}", len(short))]
+
+
 def test_odd_rows_stay_as_they_are(odd_docs, no_docs):
     assert bag_of(remove_repeated_spans(odd_docs)) == Counter((*row, *CLASHING, 0, 0) for row in ODD_ROWS)
     assert remove_repeated_spans(no_docs).collect() == []

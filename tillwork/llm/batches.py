@@ -19,6 +19,11 @@ SLICE_SIZE = 4 << 20
 # The bytes that end a sentence when white space follows, and those that may stand between the two.
 _STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
+# The same for other scripts, where no space need follow: Armenian, Arabic, Indic, Burmese, Ethiopic, Khmer and CJK.
+_WIDE_STOPS = list(map(ord, "։؟۔।॥။።។。！？｡"))
+_WIDE_CLOSERS = list(map(ord, "’”」』）"))
+# Where the blocks of scripts without spaces begin and end: Thai and Lao, Burmese, Khmer, kana, and ideographs.
+_UNSPACED_BLOCKS = [0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0xA000]
 
 
 def apply_in_slices(
@@ -85,18 +90,43 @@ def map_characters(points: np.ndarray, value_of: Callable[[str], int]) -> np.nda
     return table[points]
 
 
+def is_unspaced(points: np.ndarray) -> np.ndarray:
+    """Whether each code point belongs to a script that puts no spaces between words."""
+    return np.searchsorted(_UNSPACED_BLOCKS, points, side="right") % 2 == 1
+
+
+def wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code points from U+0580 to U+FFFF in UTF-8 ``data``, and the bytes at which they start and end."""
+    starts = np.flatnonzero((data >= 0xD6) & (data < 0xF0))
+    lead, second, third = (data.take(starts + offset, mode="clip").astype(np.int32) for offset in range(3))
+    points, has_third = (lead & 0x1F) << 6 | second & 0x3F, lead >= 0xE0
+    return np.where(has_third, points << 6 | third & 0x3F, points), starts, starts + 2 + has_third
+
+
+def _wide_stops(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The byte positions after each run of wide stops and closing marks that has a stop in it."""
+    points, starts, ends = wide_characters(data)
+    is_mark = np.isin(points, _WIDE_STOPS + _WIDE_CLOSERS)
+    points, starts, ends = points[is_mark], starts[is_mark], ends[is_mark]
+    is_last = (ends != np.append(starts, -1)[1:]) | np.isin(ends, text_bounds)
+    stops_so_far = np.isin(points, _WIDE_STOPS).cumsum()[is_last]
+    return ends[is_last][np.diff(stops_so_far, prepend=0) > 0]
+
+
 class Words:
     """The runs between ASCII white space in some texts, as byte ranges ``starts`` to ``ends`` of ``data``.
 
-    ``bounds`` divides the words among the texts, and ``text_bounds`` the bytes.
+    ``bounds`` divides the words among the texts, and ``text_bounds`` the bytes. With ``all_scripts``, a word
+    and its sentence also end at ``stops``: after a sentence stop of a script other than Latin, Greek or Cyrillic.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, all_scripts: bool = False):
         self.data, self.text_bounds = utf8_bytes(texts)
+        self.stops = _wide_stops(self.data, self.text_bounds) if all_scripts else np.empty(0, int)
         solid = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
         is_edge = np.zeros(len(solid) + 1, bool)
         is_edge[1:-1] = solid[1:] != solid[:-1]
-        is_edge[self.text_bounds] = True
+        is_edge[self.text_bounds] = is_edge[self.stops] = True
         self._edges = np.flatnonzero(is_edge)
         self._is_word = solid[self._edges[:-1]]
         self.starts, self.ends = self._edges[:-1][self._is_word], self._edges[1:][self._is_word]
@@ -131,7 +161,7 @@ class Sentences:
         opens = np.zeros(len(last) + 1, bool)
         opens[1:] = np.isin(last, _STOPS) | (np.isin(last, _CLOSERS) & np.isin(before_last, _STOPS))
         opens[np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))] = True
-        opens[words.bounds] = True
+        opens[words.bounds] = opens[np.searchsorted(words.starts, words.stops)] = True
         self.word_bounds = np.flatnonzero(opens)
         self.bounds = np.searchsorted(self.word_bounds, words.bounds)
         self.texts = owners(self.bounds)

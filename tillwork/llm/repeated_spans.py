@@ -12,20 +12,22 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.llm.batches import Sentences, Words, apply_in_slices, as_lists
+from tillwork.llm.batches import Sentences, Words, apply_in_slices, as_lists, is_unspaced, wide_characters
 from tillwork.llm.rows import attach, over_bytes, row_key, spare_name, whole_text
 from tillwork.operators.joins import isolated_lookup
 from tillwork.sources.scratch import materialize
 
 
 def remove_repeated_spans(
-    docs: DataFrame, span_sentences: int = 3, span_words: tuple[int, int] = (20, 25)
+    docs: DataFrame, span_sentences: int = 3, span_words: tuple[int, int] | None = (20, 25)
 ) -> DataFrame:
     """Take out of ``text`` every sentence that lies in a span which came before, and add what that removed.
 
     A span starts at every sentence and holds ``span_sentences`` of them. ``span_words`` evens out their
     length: a span grows until it has the first number of words, so that short stock phrases are left
-    alone, and it ends early once it has the second, so that a passage of few long sentences is found.
+    alone, and it ends early once it has the second, so that a passage of few long sentences is found. With
+    None, every run of exactly ``span_sentences`` is a span. Sentences end at the stops of any script or with
+    their line, and in scripts without spaces two characters count as a word.
 
     Spans are compared without their white space, by a 64-bit hash. The first is the one in the row with
     the smallest id, null last, and then the leftmost, so a text may repeat itself too. Rows that repeat
@@ -47,13 +49,17 @@ def remove_repeated_spans(
     return _cut(attach(docs, row_key(), cuts), name)
 
 
-def hashed_spans(texts: pa.Array, span_sentences: int, span_words: tuple[int, int]) -> pa.ListArray:
+def hashed_spans(texts: pa.Array, span_sentences: int, span_words: tuple[int, int] | None) -> pa.ListArray:
     """Each text's spans, as their ``hash`` and the bytes from ``start`` up to ``end``."""
-    words = Words(texts)
+    words = Words(texts, all_scripts=True)
     sentences = Sentences(words)
     first_words = sentences.word_bounds
-    shortest, longest = (np.searchsorted(first_words, first_words[:-1] + length) for length in span_words)
-    stops = np.clip(np.arange(len(shortest)) + span_sentences, shortest, longest)
+    stops = np.arange(len(sentences.starts)) + span_sentences
+    if span_words:
+        points, places, _ = wide_characters(words.data)
+        unspaced = np.searchsorted(places[is_unspaced(points)], np.append(sentences.starts, len(words.data)))
+        passed = first_words + unspaced / 2
+        stops = np.clip(stops, *(np.searchsorted(passed, passed[:-1] + length) for length in span_words))
     firsts = np.flatnonzero(stops <= sentences.bounds[sentences.texts + 1])
     stops, origins = stops[firsts], words.text_bounds[sentences.texts[firsts]]
 

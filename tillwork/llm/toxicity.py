@@ -2,7 +2,8 @@
 
 A sentence's log odds are a bias plus the weights of the word stems in it. A document is clean only if all
 its sentences are, so its score is their noisy-or. Fitting that score to the labels puts the blame on single
-sentences, and one insult is not diluted by a long, harmless text around it.
+sentences, and one insult is not diluted by a long, harmless text around it. A sentence without any weighted stem
+adds nothing, so length alone raises no score. What no sentence explains goes into one leak per document.
 """
 
 from collections.abc import Iterator
@@ -12,35 +13,56 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.llm.batches import Sentences, Words, apply_in_slices, as_lists, bounds_of, owners, slices, totals
-from tillwork.llm.rows import training_sample
+from tillwork.llm.batches import (
+    Sentences,
+    Words,
+    apply_in_slices,
+    as_lists,
+    bounds_of,
+    is_unspaced,
+    owners,
+    slices,
+    totals,
+    utf8_bytes,
+    wide_characters,
+)
+from tillwork.llm.rows import training_sample, uniform
 from tillwork.llm.rule_ensemble import sigmoid
 from tillwork.operators.tasks import Batches, map_batches
+from tillwork.sources.scratch import materialize
 
 _STEM_LENGTHS = range(3, 9)
 _LEAST_LIFT = 3
 # A log likelihood ratio that about one stem in a million reaches by chance.
 _CLEAR_EVIDENCE = 13
 _STEPS = 400
+# The bias is not learned: with the leak in its place, nothing in the labels would hold it down.
+_BIAS = -12.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A learned lexicon. A stem is the start of a longer word, in lower case, or a whole word and a space."""
+    """A learned lexicon, and the log odds of the ``leak``.
+
+    A stem is the start of a longer word, in lower case, a whole word and a space, or two neighbouring
+    characters of a script without spaces.
+    """
 
     stems: pa.Array
     weights: np.ndarray
     bias: float
+    leak: float
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
-        words = Words(texts)
+        words = Words(texts, all_scripts=True)
         sentences = Sentences(words)
         sentence_of, stem_of = _hits(words, sentences, self.stems)
         log_odds = self.bias + np.bincount(sentence_of, self.weights[stem_of], len(sentences.starts))
-        scores = -np.expm1(-totals(np.logaddexp(0, log_odds), sentences.bounds))
+        hazards = totals(np.logaddexp(0, log_odds) - np.logaddexp(0, self.bias), sentences.bounds)
+        scores = -np.expm1(-hazards - np.logaddexp(0, self.leak) * (np.diff(sentences.bounds) > 0))
 
         worst = np.full(len(texts), -np.inf)
         np.maximum.at(worst, sentences.texts, log_odds)
@@ -55,24 +77,25 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    examples: DataFrame, label: str = "toxic", max_rows: int = 8_000, max_stems: int = 4_096, penalty: float = 0.3
+    examples: DataFrame, label: str = "toxic", max_rows: int = 8_000, max_bytes: int = 64 << 20, penalty: float = 0.3
 ) -> ToxicityModel:
-    """Learn from at most ``max_rows`` documents whose ``label`` is 1 for toxic and 0 for clean.
+    """Learn from whole documents whose ``label`` is 1 for toxic and 0 for clean: ``max_rows`` of ``max_bytes`` at most.
 
-    Spark picks the ``max_stems`` stems that are most typical of toxic documents and finds the sentences
-    that hold them. Only those positions are collected for the fit. Without toxic examples, nothing is toxic.
+    Spark finds all stems that are typical of the toxic ones, and the sentences that hold them. Only those
+    positions are collected for the fit. Without toxic examples, nothing is toxic.
 
     ``penalty`` keeps chance stems out. Those with clear evidence pay none, or an insult that the examples
     only show beside other insults would be explained away.
     """
     sample = training_sample(examples, label, max_rows).withColumn("label", F.col("label").cast("int"))
-    stems, evidence = _suspect_stems(sample, max_stems)
+    sample = _within_bytes(sample, max_bytes)
+    stems, evidence = _suspect_stems(sample)
     shape = "struct<sentences: bigint, hits: array<struct<sentence: bigint, stem: int>>>"
     bags = sample.withColumn("bag", apply_in_slices("text", partial(_bags, stems=stems), shape))
     table = bags.select("doc_id", "label", "class_size", "bag.*").toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    weights, bias = _fit_noisy_or(table, penalty * (evidence < _CLEAR_EVIDENCE))
-    return ToxicityModel(stems.filter(weights > 0), weights[weights > 0], bias)
+    weights, leak = _fit_noisy_or(table, penalty * (evidence < _CLEAR_EVIDENCE))
+    return ToxicityModel(stems.filter(weights > 0), weights[weights > 0], _BIAS, leak)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -80,11 +103,20 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Those come with their number, from 0, their own score and their text. They are the ones that reach 0.5
     alone or, if a text reaches it only by several together, its worst. A null or blank text scores 0.
+    Sentences end at the stops of any script or with their line.
     """
     shape = "struct<score: double, offending: array<struct<sentence: bigint, score: double, text: string>>>"
     return docs.withColumn("toxicity", apply_in_slices("text", lambda texts: model.judge(texts), shape))
 
 
+def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """The rows that fit, in the order of their draw. The window sees only the sizes of a bounded sample."""
+    draw = Window.orderBy(uniform("doc_id") * F.col("class_size"), "doc_id", "label")
+    sizes = sample.select("doc_id", "label", "class_size", F.octet_length("text").alias("bytes"))
+    fitting = sizes.withColumn("bytes", F.sum("bytes").over(draw)).where(F.col("bytes") <= max_bytes)
+    return sample.join(F.broadcast(materialize(fitting)), ["doc_id", "label"], "left_semi")
+
+
 def _stems(words: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """The stems of each length, with the word that each is from. Punctuation divides a word into several."""
     runs = pc.split_pattern_regex(pc.utf8_lower(words.cast(pa.string())), r"[^\pL\pM\pN]+")
@@ -93,6 +125,15 @@ def _stems(words: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
         yield pc.utf8_slice_codeunits(runs.values.filter(lengths > length), 0, length), word_of[lengths > length]
     yield pc.binary_join_element_wise(runs.values.filter(lengths > 0), "", " "), word_of[lengths > 0]
 
+    # The characters of scripts without spaces all take three bytes.
+    data, bounds = utf8_bytes(runs.values)
+    points, starts, _ = wide_characters(data)
+    starts = starts[is_unspaced(points)]
+    run_of = np.searchsorted(bounds, starts, side="right") - 1
+    firsts = np.flatnonzero((np.diff(starts) == 3) & (np.diff(run_of) == 0))
+    pairs = data[starts[firsts, None] + np.arange(6)].view("S6").ravel()
+    yield pa.array(pairs, pa.binary()).cast(pa.string()), word_of[run_of[firsts]]
+
 
 def _hits(words: Words, sentences: Sentences, stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every use of one of ``stems``, in the order of the text, as its sentence and its place in ``stems``."""
@@ -109,7 +150,7 @@ def _count_stems(batches: Batches) -> Batches:
     for batch in batches:
         for label in (0, 1):
             for texts in slices(batch["text"].filter(pc.equal(batch["label"], label)), 1 << 20):
-                words = Words(texts)
+                words = Words(texts, all_scripts=True)
                 sentences = Sentences(words)
                 stems = pa.concat_arrays([stems for stems, _ in _stems(words.distinct()[0])]).unique()
                 sentence_of, stem_of = _hits(words, sentences, stems)
@@ -118,7 +159,7 @@ def _count_stems(batches: Batches) -> Batches:
                 yield pa.record_batch({"stem": stems, "toxic": counts * label, "clean": counts * (1 - label)})
 
 
-def _suspect_stems(sample: DataFrame, max_stems: int) -> tuple[pa.Array, np.ndarray]:
+def _suspect_stems(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
     """The stems that several toxic documents use, and far more of them than clean ones, and the evidence."""
     all_toxic, all_clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     prior, toxic, clean = (all_toxic + 1) / (all_toxic + all_clean + 2), F.col("toxic"), F.col("clean")
@@ -127,13 +168,12 @@ def _suspect_stems(sample: DataFrame, max_stems: int) -> tuple[pa.Array, np.ndar
     share = (toxic + prior) / (toxic + clean + 1)
     evidence = toxic * F.log(share / prior) + clean * F.log((1 - share) / (1 - prior))
     suspects = counts.where((toxic > 1) & (toxic * all_clean >= _LEAST_LIFT * clean * all_toxic))
-    best = suspects.select("stem", evidence.alias("evidence")).orderBy(F.desc("evidence"), "stem").limit(max_stems)
-    table = best.toArrow()
+    table = suspects.select("stem", evidence.alias("evidence")).toArrow().sort_by("stem")
     return table["stem"].combine_chunks(), table["evidence"].to_numpy()
 
 
 def _bags(texts: pa.Array, stems: pa.Array) -> pa.StructArray:
-    words = Words(texts)
+    words = Words(texts, all_scripts=True)
     sentences = Sentences(words)
     sentence_of, stem_of = _hits(words, sentences, stems)
     within_text = sentence_of - sentences.bounds[sentences.texts[sentence_of]]
@@ -143,25 +183,24 @@ def _bags(texts: pa.Array, stems: pa.Array) -> pa.StructArray:
 
 
 def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
-    """Minimise the documents' log loss plus ``penalties @ weights``, with no weight negative, by Adam."""
+    """The weights, none negative, and the leak that minimise the log loss plus ``penalties @ weights``, by Adam."""
     labels, sizes, hits = bags["label"].to_numpy(), bags["sentences"].to_numpy(), bags["hits"].combine_chunks()
     importance = bags["class_size"].to_numpy() / np.bincount(labels)[labels]
     importance = importance * len(labels) / max(importance.sum(), 1)
     number_of, stem_of = (field.to_numpy() for field in hits.flatten().flatten())
     keys, sentence_of = np.unique(owners(hits.offsets.to_numpy()) << 32 | number_of, return_inverse=True)
-    # Sentences without any stem all have the same score, so they are only counted.
-    bag_of = keys >> 32
-    plain = sizes - np.bincount(bag_of, minlength=len(labels))
+    bag_of, leaks = keys >> 32, sizes > 0
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        log_odds = bias + np.bincount(sentence_of, weights[stem_of], len(keys))
-        hazard = np.bincount(bag_of, np.logaddexp(0, log_odds), len(labels)) + plain * np.logaddexp(0, bias)
+    def gradient(weights: np.ndarray, leak: float) -> np.ndarray:
+        log_odds = _BIAS + np.bincount(sentence_of, weights[stem_of], len(keys))
+        hazard = np.bincount(bag_of, np.logaddexp(0, log_odds) - np.logaddexp(0, _BIAS), len(labels))
+        hazard = hazard + leaks * np.logaddexp(0, leak)
         by_bag = importance * np.where(labels == 1, -1 / np.expm1(np.clip(hazard, 1e-30, 30)), 1)
-        by_sentence = by_bag[bag_of] * sigmoid(log_odds)
-        by_bias = by_sentence.sum() + by_bag @ plain * sigmoid(bias)
-        return np.append(np.bincount(stem_of, by_sentence[sentence_of], len(weights)) + penalties, by_bias)
+        by_stem = np.bincount(stem_of, (by_bag[bag_of] * sigmoid(log_odds))[sentence_of], len(weights))
+        return np.append(by_stem + penalties, by_bag @ leaks * sigmoid(leak))
 
-    values, mean, square = np.append(np.zeros(len(penalties)), -12.0), 0.0, 0.0
+    # A leak that started high would explain the few toxic documents of a small sample before any stem could.
+    values, mean, square = np.append(np.zeros(len(penalties)), _BIAS), 0.0, 0.0
     for step in range(1, _STEPS + 1):
         slope = gradient(values[:-1], values[-1])
         mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
