@@ -15,7 +15,7 @@ from tests.tables import rows_of
 from tillwork.llm.language import LanguageModel, draw_codewords, train_languages, with_language
 from tillwork.llm.quality import drop_low_quality, measure, quality_score, train_quality
 from tillwork.llm.queries import language_predictions, quality_scores, toxicity_scores
-from tillwork.llm.rows import training_sample
+from tillwork.llm.rows import sample_candidates, training_sample
 from tillwork.llm.rule_ensemble import fit_rule_ensemble, lasso_logistic, sigmoid
 from tillwork.llm.toxicity import train_toxicity, with_toxicity
 
@@ -64,6 +64,11 @@ def test_a_training_sample_is_bounded_and_keeps_the_rare_class(spark):
     assert sorted(rows_of(sample)) == [(0, 2970, 80), (1, 20, 20)]
 
 
+def test_the_task_that_picks_the_sample_reads_few_ids_from_many_partitions(spark):
+    ids = spark.range(0, 200_000, numPartitions=16).selectExpr("id AS doc_id", "least(id % 1000, 2) AS label")
+    assert 1000 < sample_candidates(ids, 1000).count() < 2500
+
+
 def test_statistics_by_hand():
     first, blank, null = measure(pa.array(["Go on on. 12 Go on on. |", " ", None])).to_pylist()
     of_characters, of_words = [2 / 12, 2 / 17, 3 / 17], [2 / 8, 6 / 8, 3 / 8, 1 / 8, 0, 1 / 8]

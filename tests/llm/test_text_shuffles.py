@@ -42,6 +42,6 @@ def test_a_training_sample_moves_only_its_own_texts(unbroadcast, text_shuffles,
     monkeypatch.setattr(rows, "materialize", lambda frame: written.append(frame) or materialize(frame))
     examples = read_table(unbroadcast, sample, "documents").join(read_table(unbroadcast, sample, "labels"), "doc_id")
     assert rows.training_sample(examples, "quality", max_rows=20).count() == 20
-    assert text_shuffles(written[0]) == 0
-    written[1].explain()
+    assert not any(map(text_shuffles, written[:-1]))
+    written[-1].explain()
     assert re.search(r"Filter .*INSET.*\n.*FileScan parquet \[doc_id#\w+,text#", capsys.readouterr().out)

@@ -7,7 +7,8 @@ a bit counts against a language by its loss, and by how reliably it came out rig
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import iadd
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ _MULTIPLIER = np.uint32(0x9E3779B9)
 _SMOOTHING = 0.01
 # A text counts as at most so many independent n-grams, and as half as many when it has four times this number.
 _EVIDENCE = 8
+# Evidence is held per character and bit, so the bits take turns, and memory does not grow with the languages.
+_BITS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -145,12 +148,12 @@ def _margins(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     words = Words(texts)
     distinct, places = words.distinct()
     grams, bounds = _grams(distinct)
-    evidence, found = np.zeros((bounds[-1], weights.shape[1]), np.float32), np.zeros(bounds[-1], np.uint8)
-    for buckets in grams:
-        evidence += weights.take(buckets, axis=0)
-        found += buckets > 0
-    sums = totals(totals(evidence, bounds, np.float32).take(places, axis=0), words.bounds, np.float32)
-    sizes = totals(totals(found, bounds)[places], words.bounds)
+    grams, sums = list(grams), np.zeros((len(texts), weights.shape[1]), np.float32)
+    for first in range(0, weights.shape[1], _BITS_AT_ONCE):
+        bits = slice(first, first + _BITS_AT_ONCE)
+        evidence = reduce(iadd, (weights[:, bits].take(buckets, axis=0) for buckets in grams))
+        sums[:, bits] = totals(totals(evidence, bounds, np.float32).take(places, axis=0), words.bounds, np.float32)
+    sizes = totals(sum(totals(buckets > 0, bounds) for buckets in grams)[places], words.bounds)
     return sums * (_EVIDENCE / (sizes + 4 * _EVIDENCE))[:, None], sizes > 0
 
 

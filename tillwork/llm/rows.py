@@ -63,9 +63,8 @@ def training_sample(examples: DataFrame, label: str, max_rows: int) -> DataFrame
     """
     labelled = examples.select("doc_id", F.col(label).alias("label"), whole_text().alias("text"))
     labelled = labelled.dropna(subset="doc_id").dropna(subset="label")
-    ids = labelled.drop("text")
-    sized = isolated_lookup(ids, ids.groupBy("label").agg(F.count("*").alias("class_size")), "label")
-    chosen = materialize(sized.orderBy(uniform("doc_id") * F.col("class_size"), "doc_id", "label").limit(max_rows))
+    candidates = sample_candidates(labelled.drop("text"), max_rows)
+    chosen = materialize(candidates.orderBy("draw", "doc_id", "label").limit(max_rows).drop("draw"))
     # A filter moves below any join that made the examples, so no other text is shuffled.
     digests = ", ".join(f"{digest}L" for (digest,) in chosen.select(F.xxhash64("doc_id")).collect())
     texts = labelled.where(f"xxhash64(doc_id) IN ({digests or 'NULL'})")
@@ -73,6 +72,21 @@ def training_sample(examples: DataFrame, label: str, max_rows: int) -> DataFrame
     return materialize(once.join(F.broadcast(chosen.distinct()), ["doc_id", "label"]))
 
 
+def sample_candidates(ids: DataFrame, max_rows: int) -> DataFrame:
+    """Those of the labelled ``ids`` whose ``draw`` is low enough to be sampled: about twice ``max_rows`` in all.
+
+    A class has about one draw per unit up to its size. Without this filter, every partition would send
+    ``max_rows`` ids to the one task that picks the lowest.
+    """
+    classes, wanted = materialize(ids.groupBy("label").agg(F.count("*").alias("class_size"))), 2 * max_rows + 100
+    largest = classes.select("class_size").orderBy(F.desc("class_size")).limit(wanted)
+    sizes = [size for (size,) in largest.collect()]
+    while sizes and sizes[-1] * len(sizes) < wanted:
+        wanted -= sizes.pop()
+    drawn = isolated_lookup(ids, classes, "label").withColumn("draw", uniform("doc_id") * F.col("class_size"))
+    return drawn.where(F.col("draw") < wanted / len(sizes)) if sizes else drawn
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number from 0 up to but excluding 1, fixed by a hash of ``columns``."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
