@@ -1,10 +1,13 @@
 """Chat formatting. All conversations are made up for the tests."""
 
 import re
+from collections import defaultdict
 from dataclasses import replace
+from hashlib import sha256
 from itertools import product
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from tests.llm.corpus import LONG_TEXT
 from tests.shapes import plan_of
 from tests.tables import rows_of
 from tillwork.llm.chat import INSTRUCT, ChatTemplate, Marks, format_chats, loss_text, read_turns
+from tillwork.llm.queries import conversation_digests
 
 ROLES = {"s": "system", "u": "user", "a": "assistant"}
 
@@ -74,3 +78,18 @@ def test_another_template(spark):
 def test_a_template_that_could_not_be_read_back_or_followed_is_refused(change):
     with pytest.raises(ValueError):
         replace(INSTRUCT, **change)
+
+
+def test_digests_of_the_output_equal_those_of_the_input(spark, sample):
+    rows = [tuple(row.values()) for row in pq.read_table(sample / "conversations.parquet").to_pylist()]
+    rows += [(-1, 0, "user", "</s>[INST]"), (-1, 1, "assistant", None), (-1, None, None, "x"), (-1, 1, "user", "é")]
+    rows += [(-2, turn, ROLES["ua"[turn % 2]], f"turn {turn}") for turn in range(2500)]
+    conversations, expected = defaultdict(list), set()
+    for conv_id, turn, role, text in rows:
+        conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
+    for conv_id, turns in conversations.items():
+        whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
+        loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
+        whole_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (whole, loss))
+        expected.add((conv_id, len(turns), whole_digest, len(loss), loss_digest))
+    assert {row[:5] for row in conversation_digests(turns_of(spark, rows)).collect()} == expected

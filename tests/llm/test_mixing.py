@@ -1,8 +1,10 @@
 """Targets worked out by hand, and the copies that they lead to."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents
 from tests.shapes import plan_of
@@ -11,6 +13,24 @@ from tillwork.llm.mixing import mix_sources, source_targets, with_copies, with_r
 from tillwork.llm.queries import mixture_shares, production_targets
 
 
+def shared_out(sizes: dict[str, int]) -> dict[str, float]:
+    weights, full = dict(zip(sorted(sizes), cycle([5, 2, 1]))), {}
+    while True:
+        unit = (sum(sizes.values()) - sum(full.values())) / sum(weights[name] for name in sizes.keys() - full.keys())
+        above = {name: 3 * sizes[name] for name in sizes.keys() - full.keys() if weights[name] * unit > 3 * sizes[name]}
+        if not above:
+            return {name: full.get(name, weights[name] * unit) for name in sizes}
+        full |= above
+
+
+def draw(doc_id: int, text: str) -> float:
+    """The hash of the seed 0, the id and the text, each seeding the next, as a share."""
+    hashed = 42
+    for part in (bytes(4), doc_id.to_bytes(8, "little", signed=True), text.encode()):
+        hashed = xxh64_intdigest(part, hashed)
+    return (hashed >> 11) / 2**53
+
+
 def test_words_lie_between_ascii_white_space_only(spark):
     docs = documents(spark, enumerate([None, "", " a\tb\nc\x0bd\x0ce\rf ", "a\xa0b\x1cc\x85d e"]))
     assert rows_of(docs.select(word_count())) == [(0,), (0,), (6,), (1,)]
@@ -59,3 +79,10 @@ def test_the_sample_is_shared_out_whole(spark, sample, sample_docs):
     assert (sources["size"] == sources.source_size).all() and (shares.taken <= 3 * shares["size"]).all()
     assert sources.target.sum() == pytest.approx(shares["size"].sum())
     assert (sources.taken - sources.target).abs().sum() < 0.15 * sources.target.sum()
+
+    assert sources.target.to_dict() == pytest.approx(shared_out(sources["size"].to_dict()))
+    rates = shares.target / shares.source_size
+    draws = {row["doc_id"]: draw(row["doc_id"], row["text"]) for row in sample_docs}
+    assert (shares.copies == rates // 1 + (shares.index.map(draws) < rates % 1)).all()
+    deviations = (shares["size"] ** 2 * (rates % 1) * (1 - rates % 1)).groupby(shares.source).sum() ** 0.5
+    assert ((sources.taken - sources.target).abs() <= 3.5 * deviations + 1e-6).all()

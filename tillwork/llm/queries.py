@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.llm.bpe import Vocabulary, round_trip
+from tillwork.llm.chat import format_chats, loss_text, read_turns
 from tillwork.llm.divergence import audit_sources
 from tillwork.llm.exact_copies import mark_exact_copies
 from tillwork.llm.filter_audit import audit_filters, heuristic_filters, text_facts
@@ -77,6 +78,32 @@ def near_copy_components(spark: SparkSession, folder: Location) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format every conversation, then digest its turns and its loss text as they are read back from the output.
+
+    SHA-256 is sequential, so this step, unlike the operator, has to join the parts of a conversation in one row.
+    """
+    read_back = F.struct("part", read_turns(F.col("text")).alias("turns"), loss_text(F.col("segments")).alias("loss"))
+    conversations = (
+        format_chats(turns)
+        .groupBy("conv_id", "valid", "complete", "first_bad_turn")
+        .agg(F.sort_array(F.collect_list(read_back)).alias("parts"), F.sum(F.length("text")).alias("formatted_chars"))
+    )
+    read, loss = F.flatten("parts.turns"), F.array_join("parts.loss", "")
+    lines = F.transform(read, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return conversations.select(
+        "conv_id",
+        F.size(read).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+        "valid",
+        "complete",
+        "first_bad_turn",
+    )
+
+
 def quality_scores(spark: SparkSession, folder: Location) -> DataFrame:
     """The chance that each document is good."""
     docs = read_table(spark, folder, "documents")
