@@ -1,8 +1,8 @@
 """How the sources of a language differ in their use of terms, worked out on digests of the terms.
 
 The texts are read once, and each task writes down its tallies. Counts, pairs and ranks are then shuffled as
-integers only. The least and the greatest spelling of a digest show whether it stands for one term. If they
-differ, its terms get new digests, so no count is ever shared. Spellings are joined back to reported terms alone.
+integers only. The least and the greatest spelling of a frequent digest show whether it stands for one term. If
+they differ, its terms get new digests, so no count is ever shared. Only reported terms get their spelling back.
 """
 
 from itertools import count
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.llm.batches import Words, as_lists, owners, slices, utf8_bytes
-from tillwork.operators.joins import lookup, union_all
+from tillwork.operators.joins import broadcast_if_few, lookup, union_all
 from tillwork.operators.ordering import number_rows
 from tillwork.operators.tasks import Batches, map_batches, portable
 from tillwork.sources.scratch import materialize
@@ -21,8 +21,10 @@ from tillwork.sources.scratch import materialize
 SHARE_UNITS = 1_000_000_000
 SMOOTHING = 2
 
-_TALLIES = "language bigint, term string, documents bigint, uses array<struct<group: bigint, count: bigint>>"
-_TERM = ["language", "digest"]
+_TALLIES = "language bigint, term string, documents bigint, uses array<bigint>"
+# One of a tally's uses is a group, with its count in the lowest bits. No text of Spark's has more terms than fit.
+_COUNT_BITS = 32
+_BROADCAST_DIGESTS = 2_000_000
 _SLICE_BYTES = 8 << 20
 # The lowest bits of a digest say how often its term has been split off from others.
 _SPLIT_BITS = 6
@@ -57,8 +59,9 @@ def audit_sources(
     texts = lookup(rows, groups, ["lang", "source"]).select("language", "group", "text")
     tallies, terms = _kept_terms(map_batches(texts, _tally, _TALLIES), min_documents, digest_bits)
 
-    uses = tallies.select(*_TERM, F.inline("uses")).groupBy(*_TERM, "group").agg(F.sum("count").alias("count"))
-    counts = materialize(lookup(uses, terms.select(*_TERM), _TERM, "left_semi"))
+    uses = _only(tallies, terms).select("digest", F.explode("uses").alias("use"))
+    group, count_of_use = F.shiftright("use", _COUNT_BITS), F.col("use").bitwiseAND((1 << _COUNT_BITS) - 1)
+    counts = materialize(uses.groupBy("digest", group.alias("group")).agg(F.sum(count_of_use).alias("count")))
     sized = _with_sizes(groups, counts, terms)
     pairs = _source_pairs(sized, counts, tile_sources, cell_shares)
     parts = [_ranked(pairs, "pair"), _overused_terms(sized, counts, terms, top_terms)]
@@ -91,7 +94,7 @@ def _tally_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
 
     is_new_term = np.diff(term, prepend=-1) != 0
     tallies, uses = (np.flatnonzero(is_new_term | (np.diff(key, prepend=-1) != 0)) for key in (language, group))
-    by_group = pa.StructArray.from_arrays([group[uses], np.add.reduceat(counts, uses)], ["group", "count"])
+    by_group = group[uses] << _COUNT_BITS | np.add.reduceat(counts, uses)
     ends = np.append(tallies, len(term))
     fields = [language[tallies], spellings.take(term[tallies]).cast(pa.string()), np.diff(ends)]
     names = ["language", "term", "documents", "uses"]
@@ -99,42 +102,46 @@ def _tally_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _kept_terms(tallies: DataFrame, min_documents: int, digest_bits: int) -> tuple[DataFrame, DataFrame]:
-    """The tallies with a ``digest``, and the kept terms, each under a digest that no other term of its language has.
+    """The tallies with a ``digest`` of language and term, and the kept terms, each under a digest of its own.
 
     A collision can only add documents to a digest, so those with too few need no check. Tallies that are
     split off also remain under the digest that they shared, which names no kept term.
     """
-    digested, kept = [], []
+    digested, kept, spelling = [], [], ("language", "term")
     for splits in count():
         width = min(digest_bits * (splits + 1), 64 - _SPLIT_BITS)
-        hashed = F.shiftrightunsigned(F.xxhash64(F.lit(splits), "term"), 64 - width)
+        hashed = F.shiftrightunsigned(F.xxhash64(F.lit(splits), *spelling), 64 - width)
         tallies = materialize(tallies.withColumn("digest", F.shiftleft(hashed, _SPLIT_BITS).bitwiseOR(splits)))
         is_frequent = (F.sum("documents") >= min_documents).alias("is_frequent")
-        frequent = materialize(tallies.groupBy(*_TERM).agg(is_frequent).where("is_frequent").select(*_TERM))
-        # Where the frequent digests are few enough to broadcast, Spark applies them before this aggregate.
-        spellings = tallies.groupBy(*_TERM).agg(F.min("term").alias("term"), F.max("term").alias("greatest"))
-        checked = lookup(spellings, frequent, _TERM, "left_semi")
-        checked = materialize(checked.selectExpr(*_TERM, "term", "term != greatest AS collides"))
+        frequent = materialize(tallies.groupBy("digest").agg(is_frequent).where("is_frequent"))
+        collides = F.expr("min(language) != max(language) OR min(term) != max(term) AS collides")
+        least = (F.min(name).alias(name) for name in spelling)
+        checked = materialize(_only(tallies, frequent).groupBy("digest").agg(*least, collides))
         digested.append(tallies)
         kept.append(checked.where("NOT collides"))
         if checked.where("collides").isEmpty():
             return union_all(digested), union_all(kept).drop("collides")
-        tallies = lookup(tallies, checked.where("collides").select(*_TERM), _TERM, "left_semi")
+        tallies = _only(tallies, checked.where("collides"))
+
+
+def _only(tallies: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The tallies of the ``wanted`` digests. Most others are of rare terms, which a broadcast spares any shuffle."""
+    return lookup(tallies, broadcast_if_few(wanted.select("digest"), _BROADCAST_DIGESTS), "digest", "left_semi")
 
 
 def _with_sizes(groups: DataFrame, counts: DataFrame, terms: DataFrame) -> DataFrame:
     """Add the kept ``terms`` of the group's language, and the uses of them in the group and in the language."""
-    sizes = counts.groupBy("language", "group").agg(F.sum("count").alias("size"))
-    language_sizes = sizes.groupBy("language").agg(F.sum("size").alias("language_size"))
-    vocabularies = terms.groupBy("language").agg(F.count("*").alias("terms")).join(language_sizes, "language")
-    sized = lookup(lookup(groups, sizes.drop("language"), "group", "left"), vocabularies, "language", "left")
-    return materialize(sized.fillna(0))
+    sized = groups.join(counts.groupBy("group").agg(F.sum("count").alias("size")), "group", "left")
+    languages = union_all([sized, terms]).groupBy("language")
+    totals = languages.agg(F.count("digest").alias("terms"), F.sum("size").alias("language_size"))
+    return materialize(lookup(sized, totals, "language").fillna(0))
 
 
 def _share(uses: str, size: str) -> Column:
-    """A term's smoothed share of ``size`` uses. Decimals keep the product exact beyond nine billion uses."""
-    scaled = f"CAST({uses} + {SMOOTHING} AS DECIMAL(20,0)) * {SHARE_UNITS}"
-    return F.expr(f"1 + {scaled} div greatest({size} + {SMOOTHING} * terms, 1)")
+    """A term's smoothed share of ``size`` uses. Decimals keep the product exact where a bigint would overflow."""
+    part, whole = f"CAST({uses} + {SMOOTHING} AS BIGINT)", f"greatest({size} + {SMOOTHING} * terms, 1)"
+    narrow, wide = (f"{value} * {SHARE_UNITS} div {whole}" for value in (part, f"CAST({part} AS DECIMAL(20,0))"))
+    return F.expr(f"1 + if({part} < {2**63 // SHARE_UNITS}, {narrow}, {wide})")
 
 
 def _ranked(items: DataFrame, part: str) -> DataFrame:
@@ -144,18 +151,19 @@ def _ranked(items: DataFrame, part: str) -> DataFrame:
 
 def _overused_terms(groups: DataFrame, counts: DataFrame, terms: DataFrame, top_terms: int) -> DataFrame:
     """Find the value that a term needs to be listed, so that only those that reach it are spelled out and ordered."""
-    overall = counts.groupBy(*_TERM).agg(F.sum("count").alias("language_count"))
-    shares = lookup(lookup(counts, overall, _TERM), groups.select("group", "size", "language_size", "terms"), "group")
+    overall = counts.groupBy("digest").agg(F.sum("count").alias("language_count"))
+    sizes = groups.select("group", "size", "language_size", "terms")
+    shares = lookup(lookup(counts, materialize(overall), "digest"), sizes, "group")
     valued = materialize(
         shares.withColumns({"p": _share("count", "size"), "q": _share("language_count", "language_size")})
         .where("p > q")
-        .selectExpr("group", *_TERM, "(p - q) * (p - q) div (p + q) AS value")
+        .selectExpr("group", "digest", "(p - q) * (p - q) div (p + q) AS value")
     )
     place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("value")))
     best = valued.select("group", "value", place.alias("place")).where(F.col("place") <= top_terms)
     needed = best.groupBy("group").agg(F.min("value").alias("needed"))
     finalists = materialize(lookup(valued, materialize(needed), "group").where("value >= needed"))
-    spelled = finalists.join(terms.withColumnRenamed("term", "item"), _TERM)
+    spelled = finalists.join(terms.withColumnRenamed("term", "item"), "digest")
     return _ranked(spelled, "term").where(F.col("rank") <= top_terms)
 
 
@@ -173,7 +181,7 @@ def _source_pairs(groups: DataFrame, counts: DataFrame, tile_sources: int, cell_
             "last_tile": F.expr(f"(sources - 1) div {tile_sources}"),
         }
     ).where("sources > 1")
-    used = lookup(counts.drop("language"), laid_out, "group").withColumns(
+    used = lookup(counts, laid_out, "group").withColumns(
         {"share": _share("count", "size"), "shard": F.pmod(F.xxhash64("digest"), "shards"), "terms": F.lit(0)}
     )
     # Every shard learns what share each source gives a term that it never uses, and the first how many terms there are.

@@ -3,7 +3,9 @@ WITH docs AS (
            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
 ),
-uses AS (SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs),
+uses AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+),
 kept AS (
     SELECT lang, term,
            1 + 1000000000::HUGEINT * (count(*) + 2) // (sum(count(*) + 2) OVER (PARTITION BY lang)) AS q
@@ -15,7 +17,9 @@ counts AS (
     FROM sources JOIN kept USING (lang)
     LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) USING (lang, source, term)
 ),
-shares AS (SELECT *, 1 + 1000000000::HUGEINT * (n + 2) // (sum(n + 2) OVER (PARTITION BY lang, source)) AS p FROM counts),
+shares AS (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 2) // (sum(n + 2) OVER (PARTITION BY lang, source)) AS p FROM counts
+),
 distances AS (
     SELECT a.lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
     FROM shares AS a JOIN shares AS b USING (lang, term) GROUP BY ALL
