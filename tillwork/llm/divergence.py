@@ -24,7 +24,8 @@ SMOOTHING = 2
 _TALLIES = "language bigint, term string, documents bigint, uses array<bigint>"
 # One of a tally's uses is a group, with its count in the lowest bits. No text of Spark's has more terms than fit.
 _COUNT_BITS = 32
-_BROADCAST_DIGESTS = 2_000_000
+_BROADCAST_DIGESTS = 1_000_000
+_LEAST_SHARD_TERMS = 256
 _SLICE_BYTES = 8 << 20
 # The lowest bits of a digest say how often its term has been split off from others.
 _SPLIT_BITS = 6
@@ -171,12 +172,14 @@ def _source_pairs(groups: DataFrame, counts: DataFrame, tile_sources: int, cell_
     """The ``value`` between each group and each other source of its language.
 
     A language's terms are dealt into shards and its sources into tiles. A task takes one shard of two tiles,
-    about ``cell_shares`` shares, and returns one sum per pair of sources, so no term's pairs become rows.
+    at most about ``cell_shares`` shares, and returns one sum per pair of sources, so no term's pairs become rows.
     """
-    shards = F.ceil(F.col("terms") * F.least("sources", F.lit(2 * tile_sources)) / cell_shares)
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for_memory = F.ceil(F.col("terms") * F.least("sources", F.lit(2 * tile_sources)) / cell_shares)
+    for_all_tasks = F.least(F.ceil(F.col("terms") / _LEAST_SHARD_TERMS), F.lit(tasks))
     laid_out = groups.withColumns(
         {
-            "shards": F.greatest(shards, F.lit(1)),
+            "shards": F.greatest(for_memory, for_all_tasks, F.lit(1)),
             "tile": F.expr(f"(group - language) div {tile_sources}"),
             "last_tile": F.expr(f"(sources - 1) div {tile_sources}"),
         }
