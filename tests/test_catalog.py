@@ -8,8 +8,10 @@ import pytest
 from tests.compare import assert_same_table, expected_table, run_sql
 from tests.interruptions import stopped_at
 from tests.shapes import largest_task_share, plan_of
-from tests.tables import NOON, bag_of, bistro
+from tests.tables import NOON, bag_of, bistro, written
+from tillwork import Database
 from tillwork.jobs import with_subqueries
+from tillwork.plans.orders.change_log import apply_change_log
 from tillwork.plans.reports.bucketed import billed_lines, bucketed_line_details
 from tillwork.plans.reports.headings import RUSSIAN_HEADINGS
 from tillwork.plans.reports.lasting import install_reports
@@ -69,8 +71,10 @@ def test_sessions_ask_for_different_days_at_once_and_each_reads_one_partition(sp
 
 
 def test_every_installed_report_can_have_russian_headings(spark, awkward_dir, tmp_path):
-    in_english = bag_of(install_reports(spark, awkward_dir, CLOSING_DAY, tmp_path, "headed", bills_by_day=True))
-    assert bag_of(install_reports(spark, awkward_dir, CLOSING_DAY, tmp_path, "headed", "russian")) == in_english
+    apply_change_log(spark, awkward_dir, tmp_path / "applied")
+    db = Database.from_folders(spark, awkward_dir).replace(frauds=written(spark, tmp_path / "applied", "frauds"))
+    in_english = bag_of(install_reports(spark, db, CLOSING_DAY, tmp_path / "tables", "headed", bills_by_day=True))
+    assert bag_of(install_reports(spark, db, CLOSING_DAY, tmp_path / "tables", "headed", "russian")) == in_english
     reader = spark.newSession()
     for name, headings in RUSSIAN_HEADINGS.items():
         expected = expected_table(name, awkward_dir).rename_columns(headings)

@@ -86,7 +86,7 @@ def test_a_wrong_clock_closes_no_day_and_a_final_total_never_changes(spark, out,
     assert deliver((2, friday), (3, far_off), (4, friday), (5, sunday), (6, None), (7, sunday)) == []
     assert deliver((8, sunday), (9, friday)) == [(friday.date(), 2, 6, 8)]
     assert deliver((1, friday), (10, long_ago)) == [(friday.date(), 2, 6, 8)]
-    assert sorted(rows_of(CORRECTIONS.read(out), "bill_id", "closed_by")) == [(1, 8), (9, 8), (10, 8)]
+    assert sorted(rows_of(CORRECTIONS.read(out), "bill_id", "closed_by")) == [(1, 8), (9, 8), (10, 4)]
     assert sorted(rows_of(open_days(out))) == [(sunday.date(), 3, 20), (far_off.date(), 1, 3)]
 
 

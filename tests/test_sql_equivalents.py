@@ -10,6 +10,9 @@ from tests.compare import assert_same_table, expected_table
 from tests.tables import save_tables
 from tillwork.jobs import all_jobs, sql_files
 
+# These count the rows of what they have made, so they answer even where there are none.
+COUNTING_JOBS = {"install_reports", "load_related_rows"}
+
 
 @pytest.fixture(scope="module")
 def folders(data_root, awkward_dir, tmp_path_factory) -> dict[str, Path]:
@@ -36,7 +39,14 @@ def test_job_matches_its_sql(results, folders, tables, job):
     assert_same_table(results[job, tables].result(), expected_table(job, folders[tables]))
 
 
-@pytest.mark.parametrize("job", sorted(all_jobs().keys() - sql_files().keys() - {"install_reports"}))
+@pytest.mark.parametrize("job", sorted(all_jobs().keys() - sql_files().keys() - COUNTING_JOBS))
 @pytest.mark.parametrize("tables", ["empty"])
 def test_other_jobs_give_no_rows_for_no_rows(results, tables, job):
     assert results[job, tables].result().num_rows == 0
+
+
+@pytest.mark.parametrize("job", ["load_related_rows"])
+@pytest.mark.parametrize("tables", ["empty"])
+def test_control_totals_of_no_rows_are_zero(results, tables, job):
+    totals = results[job, tables].result().to_pylist()
+    assert {row["table_name"] for row in totals if row["row_count"]} == {"id_counters"}

@@ -139,8 +139,14 @@ class Database:
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str, rules: Rules = ENGLISH) -> Database:
-        """Read the tables of a catalog namespace."""
-        return cls(spark, lambda table: spark.table(f"{namespace}.{table.name}"), rules)
+        """Read the tables of a catalog namespace. Those that only jobs write are empty if it lacks them."""
+
+        def load(table: Table) -> DataFrame:
+            name = f"{namespace}.{table.name}"
+            is_there = table in schema.INPUT_TABLES or spark.catalog.tableExists(name)
+            return spark.table(name) if is_there else empty_table(spark, table)
+
+        return cls(spark, load, rules)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, rules: Rules = ENGLISH, **tables: DataFrame) -> Database:
