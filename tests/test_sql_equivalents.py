@@ -48,5 +48,4 @@ def test_other_jobs_give_no_rows_for_no_rows(results, tables, job):
 @pytest.mark.parametrize("job", ["load_related_rows"])
 @pytest.mark.parametrize("tables", ["empty"])
 def test_control_totals_of_no_rows_are_zero(results, tables, job):
-    totals = results[job, tables].result().to_pylist()
-    assert {row["table_name"] for row in totals if row["row_count"]} == {"id_counters"}
+    assert set(results[job, tables].result()["row_count"].to_pylist()) == {0}

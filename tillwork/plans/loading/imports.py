@@ -63,7 +63,7 @@ def import_bills(spark: SparkSession, source: Source, out_dir: Location | None =
 
 
 def _import(db: Database, table: Table, out: Folder) -> tuple[DataFrame, DataFrame]:
-    judged, accepted = load_rows(db, db.staged_rows.where(targets(table)), [table], out)
+    judged, accepted = load_rows(db, db.staged_rows.where(targets(table)), [table], out.write_tables)
     return judged, rows_for(accepted, table)
 
 

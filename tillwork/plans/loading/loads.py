@@ -1,6 +1,7 @@
 """Bulk loads into all tables: row by row, or statement by statement."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +16,18 @@ from tillwork.plans.orders.billing import closing_effects
 from tillwork.sources.control_totals import write_with_totals
 from tillwork.sources.counters import counters_after
 from tillwork.sources.database import Database, Source
-from tillwork.sources.folders import Folder, Location, Rows
+from tillwork.sources.folders import Location, Rows
 from tillwork.sources.runs import open_run
 from tillwork.sources.schema import BILLS, ID_COUNTERS, ORDERS, STAGED_ROWS, STORED_TABLES, Table
 from tillwork.sources.scratch import materialize
 
 
-def load_rows(db: Database, staged: DataFrame, tables: Sequence[Table], out: Folder) -> tuple[DataFrame, DataFrame]:
-    """Append the good rows of ``staged`` to ``tables`` and write the others to ``quarantine``.
+def load_rows(
+    db: Database, staged: DataFrame, tables: Sequence[Table], write: Callable[[Mapping[str, Rows]], object]
+) -> tuple[DataFrame, DataFrame]:
+    """Have ``write`` store ``tables`` with the good rows of ``staged`` appended, and the others as ``quarantine``.
 
-    Also writes ``control_totals``. Returns all rows with their ``verdict``, and the accepted ones with their keys.
+    Returns all rows with their ``verdict``, and the accepted ones with their keys.
     """
     judged = materialize(checked_rows(db, staged, tables))
     if any(table.key for table in tables):
@@ -34,7 +37,7 @@ def load_rows(db: Database, staged: DataFrame, tables: Sequence[Table], out: Fol
     judged = judged.withColumn("verdict", F.coalesce("fault", F.lit("accepted")))
     accepted = _with_keys(db, judged.where(F.col("fault").isNull()), tables, ["row_no"])
     quarantine = judged.where(F.col("fault").isNotNull()).select(*STAGED_ROWS.columns, "verdict")
-    write_with_totals(out, {**tables_after(db, accepted, tables), "quarantine": quarantine})
+    write({**tables_after(db, accepted, tables), "quarantine": quarantine})
     return judged, accepted
 
 
@@ -46,7 +49,7 @@ def load_staged_rows(spark: SparkSession, source: Source, out_dir: Location | No
     order. Writes the ten tables, ``frauds``, ``quarantine`` and ``control_totals``. Returns each row's verdict.
     """
     db, out = open_run(load_staged_rows, spark, source, out_dir)
-    judged, _ = load_rows(db, db.staged_rows, STORED_TABLES, out)
+    judged, _ = load_rows(db, db.staged_rows, STORED_TABLES, partial(write_with_totals, out))
     return judged.select("row_no", "target_table", "verdict")
 
 

@@ -18,7 +18,7 @@ from tillwork.plans.loading.keys import with_new_ids
 from tillwork.plans.loading.loads import tables_after
 from tillwork.plans.loading.staged import KEY_SLOT, converted_rows, first_fault, gives, key_name, rows_for, slot_of
 from tillwork.sources.control_totals import write_with_totals
-from tillwork.sources.counters import counters_after, sequence_positions
+from tillwork.sources.counters import as_counter_rows, counters_after
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location, run_together
 from tillwork.sources.runs import open_run
@@ -51,8 +51,9 @@ def seed_database(spark: SparkSession, source: Source, out_dir: Location | None
 def load_related_rows(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
     """Add the staged rows to the stored tables, each seeing exactly the rows that were accepted before it.
 
-    A well-formed row that omits its key draws the next id of its table, even if it is then rejected. A given
-    key moves no sequence, so a drawn one can be a duplicate too. A new bill closes its order.
+    A well-formed row that omits its key draws the next id above all that its table had used before the run, even
+    if it is then rejected. A given key moves no sequence, so a drawn one can be a duplicate too. A new bill closes
+    its order.
 
     Writes the ten tables, ``frauds``, ``quarantine`` and ``id_counters``. Also writes and returns
     ``control_totals``: the rows, nulls and money of each table, as they were counted during the write.
@@ -97,7 +98,7 @@ def _with_drawn_keys(db: Database) -> tuple[DataFrame, DataFrame]:
     rows, positions = run_together(
         db.spark,
         lambda: (ScratchFolder(db.spark) / "rows").write(routed, partition_by=["destination"]),
-        lambda: materialize(sequence_positions(db, KEYED_TABLES)),
+        lambda: materialize(counters_after(db, *(as_counter_rows(table, db[table]) for table in KEYED_TABLES))),
     )
     draws = (~F.col("malformed") & ~gives(key_name(KEYED_TABLES))).eqNullSafe(True)
     drawn = with_new_ids(rows.where(draws), positions.toDF("target_table", "key_value"), ["row_no"])
@@ -143,7 +144,8 @@ def _flag_present(rows: DataFrame, slot: str, parents: DataFrame) -> DataFrame:
 def _first_comers(db: Database, table: Table, candidates: DataFrame) -> DataFrame:
     """The ``row_no`` of the rows whose key and unique values are neither stored nor those of an accepted row."""
     for column in table.distinct_columns:
-        candidates = isolated_lookup(candidates, db[table].select(column), column, "left_anti")
+        stored = db[table].select(column) if column == table.key else db[table].select(column).distinct()
+        candidates = isolated_lookup(candidates, stored, column, "left_anti")
     if not table.unique:
         return candidates.groupBy(table.key).agg(F.min("row_no").alias("row_no")).select("row_no")
     # A row that loses on one value leaves its other one free for a later row, so the claims are settled in turn.

@@ -43,7 +43,7 @@ def guard_updates(spark: SparkSession, source: Source, out_dir: Location | None
     written = out.write_tables(
         {
             "guest_orders": orders_after(db.orders, judged),
-            "refused_updates": with_outcome(judged, "blocked", "invalid").drop("op", "new_order_id"),
+            "refused_updates": with_outcome(judged, "blocked", "invalid", "late").drop("op", "new_order_id"),
             "outcomes": outcomes_of(judged.where(F.col("outcome") != "blocked")),
         }
     )

@@ -11,11 +11,11 @@ from tillwork.plans.orders.billing import bill_totals, issue_bills
 from tillwork.plans.orders.commands import EDITABLE, pending_changes
 from tillwork.plans.orders.lifecycle import named_ids, prepare_commands, replay_commands, stored_state
 from tillwork.sources.changes import Change, write_changes
-from tillwork.sources.counters import counters_after, sequence_positions
+from tillwork.sources.counters import as_counter_rows, as_key_row, counters_after, last_drawn_id
 from tillwork.sources.database import Database, Source, open_database
 from tillwork.sources.folders import Folder, Location, run_together
 from tillwork.sources.runs import open_run
-from tillwork.sources.schema import BILLS, COMMANDS, FRAUDS, ID, ID_COUNTERS, LINES, ORDERS, ORIGINS, OUTCOMES
+from tillwork.sources.schema import BILLS, COMMANDS, FRAUDS, ID_COUNTERS, LINES, ORDERS, ORIGINS, OUTCOMES
 from tillwork.sources.scratch import materialize
 
 
@@ -69,7 +69,7 @@ def _replay(db: Database, out: Folder, patch: bool) -> DataFrame:
     pending = pending_changes(db)
     if db.feed is not COMMANDS:
         pending = pending.withColumn("order_id", F.when(F.col("op") != "insert", F.col("order_id")))
-    commands, last_id = prepare_commands(db, pending, sequence_positions(db, [ORDERS]).first().last_id)
+    commands, last_id = prepare_commands(db, pending, last_drawn_id(db, ORDERS))
     replay = replay_commands(db, commands, materialize(stored_state(db, materialize(named_ids(commands)))))
     changed, moves = run_together(
         db.spark, lambda: materialize(replay.changed_ids()), lambda: materialize(replay.line_moves())
@@ -85,7 +85,7 @@ def _replay(db: Database, out: Folder, patch: bool) -> DataFrame:
         BILLS: Change(bills),
         FRAUDS: Change(lambda: new_frauds(db, replay.attempts())),
     }
-    counter = db.spark.range(1).select(F.lit(ORDERS.name), F.lit(last_id).cast(ID)).toDF(*ID_COUNTERS.columns)
+    counter = as_counter_rows(ORDERS, as_key_row(db, ORDERS, last_id))
     notes = {OUTCOMES.name: replay.trace(bills), ID_COUNTERS.name: counters_after(db, counter)}
     _, noted = run_together(db.spark, partial(write_changes, db, out, changes, patch), partial(out.write_tables, notes))
     return noted[OUTCOMES.name]

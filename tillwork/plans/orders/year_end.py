@@ -11,7 +11,7 @@ from tillwork.operators.joins import isolated_lookup, lookup, union_all
 from tillwork.operators.mutations import delete_keys
 from tillwork.plans.orders.billing import bill_totals
 from tillwork.plans.orders.succession import origins_after
-from tillwork.sources.counters import as_counter_rows, counters_after, sequence_positions
+from tillwork.sources.counters import as_counter_rows, as_key_row, counters_after, last_drawn_id
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location
 from tillwork.sources.runs import open_run
@@ -61,12 +61,13 @@ def archive_settled_orders(
         return isolated_lookup(rows, months, "order_id").hint("rebalance", "archive_month")
 
     carried = union_all([db.archived_revenue, settled]).groupBy("waiter")
+    last_order = as_key_row(db, ORDERS, last_drawn_id(db, ORDERS))
     tables = {
         **{table.name: live(db[table]) for table in _MOVED_TABLES},
         **{f"archived_{table.name}": archived(db[table]) for table in _MOVED_TABLES},
         **origins_after(db, live),
         ARCHIVED_REVENUE.name: carried.agg(F.sum("bill_count").alias("bill_count"), F.sum("revenue").alias("revenue")),
-        ID_COUNTERS.name: counters_after(db, sequence_positions(db, [ORDERS]), as_counter_rows(BILLS, db.bills)),
+        ID_COUNTERS.name: counters_after(db, as_counter_rows(ORDERS, last_order), as_counter_rows(BILLS, db.bills)),
     }
     written = out.write_tables(tables, partition_by=["archive_month"])
     orders, lines, bills = (union_all([written[f"archived_{t.name}"], written[t.name]]) for t in _MOVED_TABLES)

@@ -4,8 +4,6 @@ The highest stored key does not say: a rejected row uses up its id, rows are del
 a row brings along moves no sequence. So jobs that draw ids note the last one in ``id_counters``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +29,16 @@ def last_used_id(db: Database, table: Table) -> Column:
     return highest_key(used_ids(db, table), table.key)
 
 
-def sequence_positions(db: Database, tables: Sequence[Table]) -> DataFrame:
-    """The ``last_id`` drawn for each table. Until one is drawn, the highest stored key, or else 0, stands for it."""
-    counters = db.id_counters.where(F.col("table_name").isin([table.name for table in tables]))
-    highest = (as_counter_rows(table, db[table].agg(F.max(table.key).alias(table.key))) for table in tables)
-    both = union_all([counters.withColumnRenamed("last_id", "counted"), *highest])
-    return both.groupBy("table_name").agg(F.coalesce(F.max("counted"), F.max("last_id"), F.lit(0)).alias("last_id"))
+def last_drawn_id(db: Database, table: Table) -> int:
+    """Where the table's sequence stands. Until an id is drawn, that is at the highest stored key, or else at 0."""
+    counted = db.id_counters.where(F.col("table_name") == table.name)
+    both = union_all([counted, db[table].select(table.key)])
+    return both.agg(F.coalesce(F.max("last_id"), F.max(table.key), F.lit(0))).first()[0]
+
+
+def as_key_row(db: Database, table: Table, key: int) -> DataFrame:
+    """One row that holds ``key`` under the name of the table's key."""
+    return db.spark.sql(f"SELECT {key}L AS {table.key}")
 
 
 def counters_after(db: Database, *drawn: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def live_waiter_corrections(db: Database, out: Folder) -> LiveJob:
 
     def correct(edits: DataFrame, batch: int) -> None:
         corrections = edits.where(F.array_contains("set_cols", "waiter"))
-        named, is_near = corrections.select("order_id"), near_values_of(corrections, "order_id")
+        named, is_near = corrections.select("order_id").distinct(), near_values_of(corrections, "order_id")
         known = ORDER_STATE.read_keys(out, named, batch)
         first_time, sums = (isolated_lookup(t.where(is_near), named, "order_id", "left_semi") for t in (stored, billed))
         orders = union_all([known, first_time.join(known, "order_id", "left_anti")]).join(sums, "order_id", "left")

@@ -14,7 +14,7 @@ from tillwork.plans.orders.commands import ALTERING, EDITABLE, ISSUED
 from tillwork.plans.orders.full_replay import orders_with_history
 from tillwork.plans.orders.lifecycle import Replay, named_ids, prepare_commands, replay_commands, stored_state
 from tillwork.sources.batch_tables import AppendTable
-from tillwork.sources.counters import sequence_positions
+from tillwork.sources.counters import as_key_row, last_drawn_id
 from tillwork.sources.database import Database, Source, open_database
 from tillwork.sources.folders import Folder, Location, run_together
 from tillwork.sources.live_tables import COMMAND_OUTCOMES, ID_STATE, LAST_IDS, LINE_HOMES, NEW_BILLS
@@ -40,8 +40,8 @@ def live_lifecycle(db: Database, out: Folder) -> LiveJob:
     """
 
     def run(arrived: DataFrame, batch: int) -> None:
-        noted = LAST_IDS[ORDERS].read_batches(out, [batch - 1]) if batch else sequence_positions(db, [ORDERS])
-        commands, last_id = prepare_commands(db, arrived, noted.first()[-1])
+        drawn = LAST_IDS[ORDERS].read_batches(out, [batch - 1]).first()[0] if batch else last_drawn_id(db, ORDERS)
+        commands, last_id = prepare_commands(db, arrived, drawn)
         ids = materialize(_current_state(db, out, materialize(named_ids(commands)), batch))
         replay = replay_commands(db, _mark_late(commands, ids), ids)
 
@@ -57,7 +57,7 @@ def live_lifecycle(db: Database, out: Folder) -> LiveJob:
             bill_and_trace,
             partial(ID_STATE.upsert, out, replay.changed_ids(), batch),
             partial(record_attempts, db, out, replay.attempts(), batch),
-            partial(LAST_IDS[ORDERS].append, out, db.spark.sql(f"SELECT {last_id}L AS order_id"), batch),
+            partial(LAST_IDS[ORDERS].append, out, as_key_row(db, ORDERS, last_id), batch),
         )
 
     return order_job(db, out, run)

@@ -106,7 +106,7 @@ def live_edits_after_bill(out: Folder, lateness_days: int = 60, witnesses: int =
 def pairs_of_late_commands(out: Folder, changes: DataFrame) -> DataFrame:
     """The pairs that ``edits_after_bill`` lacks because one side came too late, from the feed's ``changes`` so far."""
     late, paired = LATE_COMMANDS.read(out), changes.where(F.col("op").isin("bill", "update"))
-    commands = isolated_lookup(paired, late.select("order_id"), "order_id", "left_semi")
+    commands = isolated_lookup(paired, late.select("order_id").distinct(), "order_id", "left_semi")
     timed = _with_times(commands.select("seq", "ts", "actor", "op", "order_id").distinct())
     return new_pairs(materialize(flag_known(timed, "seq", late.select("seq"), "is_new")))
 
