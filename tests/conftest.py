@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.tables import Tables, save_tables
+from tillwork.operators.sequences import RANGE_SIZE_SETTING
 from tillwork.session import build_session
 
 
@@ -40,6 +41,7 @@ def scattered(spark: SparkSession) -> SparkSession:
     """A session that spreads even a few rows over many tasks, as a cluster would with many rows."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(RANGE_SIZE_SETTING, "40")
     return session
 
 

@@ -137,6 +137,13 @@ def test_claims_go_to_the_earliest_claimant_that_gets_everything(frame, random):
     assert bag_of(granted, "thing", "step") == Counter(owners.items()) and passes <= 3
 
 
+def test_uncontested_and_hopeless_steps_are_settled_without_a_pass(scattered):
+    wishes = scattered.range(3000).selectExpr("id AS claimant", "if(id % 3 = 0, 'stored', string(id)) AS claim")
+    needs = as_needs(wishes).withColumn("initial", (F.col("thing") == "stored").cast("int"))
+    granted, passes = settle(needs)
+    assert sorted(rows_of(granted, "step")) == [(step,) for step in range(3000) if step % 3] and passes == 0
+
+
 def test_shared_baskets_equal_counting_every_pair(frame, random):
     baskets = [list(range(-5, 35)), *(random.sample(range(-5, 35), random.randint(0, 6)) for _ in range(200))]
     singles = Counter(item for items in baskets for item in items)

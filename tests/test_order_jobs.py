@@ -14,7 +14,7 @@ from tests.one_by_one import Till
 from tests.tables import NOON, bag_of, bistro, command, load_tables, rows_of, save_tables, written
 from tillwork import Database
 from tillwork.operators import chains
-from tillwork.operators.sequences import settle
+from tillwork.operators.sequences import RANGE_SIZE_SETTING, settle
 from tillwork.plans.orders.admission import admit_orders
 from tillwork.plans.orders.billing import bill_and_rate_staff, close_billed_orders, make_bills
 from tillwork.plans.orders.cascades import cascade_delete, cascade_rekey
@@ -83,6 +83,7 @@ def test_increments_resume_after_a_stop_and_follow_a_growing_log(spark, awkward,
 @pytest.mark.parametrize("tables", ["awkward", "sample", "chairs"])
 def test_full_replay(scattered, awkward_dir, data_root, tmp_path, tables):
     scattered.conf.set("spark.sql.shuffle.partitions", "3")
+    scattered.conf.set(RANGE_SIZE_SETTING, "200")
     chairs = save_tables(tmp_path / "chairs", musical_chairs(seed=1))
     folder = {"awkward": awkward_dir, "sample": data_root / "sf0.01", "chairs": chairs}[tables]
     summary = replay_all_commands(scattered, folder, tmp_path / "out")
@@ -108,6 +109,7 @@ def test_renumberings_in_sequence(scattered, awkward, awkward_dir, tmp_path):
 @pytest.mark.parametrize("partitions", [4, 16])
 def test_a_long_chain_of_renumberings_takes_few_passes_and_can_end_where_it_began(scattered, partitions):
     scattered.conf.set("spark.sql.shuffle.partitions", partitions)
+    scattered.conf.set(RANGE_SIZE_SETTING, 24_100 // partitions)
     hops = pairwise([7, *range(1000, 13_000), 7])
     chain = [command(seq, "rekey", old, to=new) for seq, (old, new) in enumerate(hops)]
     db = bistro(scattered, order_changes=chain)

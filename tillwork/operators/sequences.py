@@ -12,6 +12,7 @@ settled and leave, and the guess for the others is improved in one of two ways:
 """
 
 from itertools import count
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,9 @@ from tillwork.operators.ordering import OrderedScan, highest
 from tillwork.operators.tasks import portable
 from tillwork.sources.scratch import materialize
 
+# How many contested needs make a range. It bounds the memory of a task, while fewer ranges take fewer passes.
+RANGE_SIZE_SETTING = "spark.tillwork.rangeSize"
+
 _BY_THING = OrderedScan(["step"], within=["thing"])
 
 
@@ -44,9 +48,10 @@ def settle(needs: DataFrame) -> Settlement:
     """
     columns, sifted = [*needs.columns, "provider"], _sift(needs)
     succeeded, contested = [sifted.where("alone").select(*columns)], sifted.where("NOT alone")
-    if contested.isEmpty():
+    ranges = ceil(contested.count() / int(needs.sparkSession.conf.get(RANGE_SIZE_SETTING, "250000")))
+    if not ranges:
         return Settlement(succeeded[0], 0)
-    ranged = contested.repartitionByRange("step", "thing").withColumn("range", F.spark_partition_id())
+    ranged = contested.repartitionByRange(ranges, "step", "thing").withColumn("range", F.spark_partition_id())
     guessed = _BY_THING.slice(ranged).withColumns({"guess": F.lit(True), "found": F.col("initial")})
     for attempt in count():
         checked = _check(guessed)
