@@ -22,7 +22,7 @@ SHARE_UNITS = 1_000_000_000
 SMOOTHING = 2
 
 _TALLIES = "language bigint, term string, documents bigint, uses array<bigint>"
-# One of a tally's uses is a group, with its count in the lowest bits. No text of Spark's has more terms than fit.
+# One of a tally's uses is a group, with its count in the lowest bits. Even a text of 2 GiB has fewer terms.
 _COUNT_BITS = 32
 _BROADCAST_DIGESTS = 1_000_000
 _LEAST_SHARD_TERMS = 256
