@@ -75,6 +75,19 @@ def save_tables(folder: Path, tables: Tables) -> Path:
     return folder
 
 
+def save_in_files(folder: Path, tables: Tables, file_rows: int) -> Path:
+    """``save_tables``, with orders, lines and bills in files of ``file_rows`` rows, named after their first row."""
+    split = {name for name in ("guest_orders", "orders_details", "bills") if tables.get(name)}
+    folder.mkdir()
+    for name in {table.name for table in INPUT_TABLES} - split:
+        pq.write_table(to_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
+    for name in split:
+        (table := folder / f"{name}.parquet").mkdir()
+        for start in range(0, len(tables[name]), file_rows):
+            pq.write_table(to_arrow(name, tables[name][start : start + file_rows]), table / f"{start}.parquet")
+    return folder
+
+
 def bistro(spark: SparkSession, rules: Rules = ENGLISH, **replaced: list[tuple]) -> Database:
     """The small restaurant, with some tables replaced."""
     frames = {

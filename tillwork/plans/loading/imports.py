@@ -1,45 +1,55 @@
-"""Loads into a single table. Each writes that table and ``quarantine``, under the rules of the bulk load."""
+"""Loads into a single table, under the rules of the bulk load.
+
+Each writes ``quarantine`` and that table: whole or, as a ``patch``, only its new rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.joins import isolated_lookup, lookup, union_all
-from tillwork.plans.loading.loads import load_rows
+from tillwork.plans.loading.loads import counters_past, insertions, judge_rows, quarantined
 from tillwork.plans.loading.staged import rows_for, targets
+from tillwork.sources.changes import patch_option, write_changes
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location
 from tillwork.sources.runs import open_run
 from tillwork.sources.schema import BILLS, LINES, MEALS, TIME_SHEET, Table
 
 
-def import_time_sheet(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def import_time_sheet(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Import worked shifts whose times come as loosely written text, such as ``2023-06-09 7:05``.
 
     Returns each row's verdict, with the converted shift if it was accepted.
     """
-    db, out = open_run(import_time_sheet, spark, source, out_dir)
-    return _import_with_verdicts(db, TIME_SHEET, out)
+    db, out = open_run(import_time_sheet, spark, source, out_dir, options=patch_option(patch))
+    return _import_with_verdicts(db, TIME_SHEET, out, patch)
 
 
-def import_meals(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def import_meals(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Add new dishes, with generated ids, unique names and a required price.
 
     Returns each row's verdict, with the stored dish if it was accepted.
     """
-    db, out = open_run(import_meals, spark, source, out_dir)
-    return _import_with_verdicts(db, MEALS, out)
+    db, out = open_run(import_meals, spark, source, out_dir, options=patch_option(patch))
+    return _import_with_verdicts(db, MEALS, out, patch)
 
 
-def import_order_lines(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def import_order_lines(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Append order lines, defaulting an omitted quantity to 1. Billed orders accept lines too.
 
     Returns, for each order that received a line, what was added and what it holds now.
     """
-    db, out = open_run(import_order_lines, spark, source, out_dir)
-    _, accepted = _import(db, LINES, out)
+    db, out = open_run(import_order_lines, spark, source, out_dir, options=patch_option(patch))
+    _, accepted, lines = _import(db, LINES, out, patch)
     added = accepted.groupBy("order_id").agg(F.count("*").alias("lines_added"))
     return (
-        isolated_lookup(out.table(LINES.name).read(LINES.ddl), added, "order_id", match_nulls=True)
+        isolated_lookup(lines, added, "order_id", match_nulls=True)
         .groupBy("order_id", "lines_added")
         .agg(
             F.count("*").alias("line_count"),
@@ -49,25 +59,30 @@ def import_order_lines(spark: SparkSession, source: Source, out_dir: Location |
     )
 
 
-def import_bills(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def import_bills(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Insert ready-made bills, at most one per order, each closing its order. Amounts are taken on trust.
 
     Also writes ``guest_orders`` and ``frauds``. Returns the accepted bills and their effect on the order.
     """
-    db, out = open_run(import_bills, spark, source, out_dir)
-    _, accepted = _import(db, BILLS, out)
+    db, out = open_run(import_bills, spark, source, out_dir, options=patch_option(patch))
+    _, accepted, _ = _import(db, BILLS, out, patch)
     effect = F.when(F.col("order_id").isNull(), "none").when(db.rules.is_billed(), "audited").otherwise("closed")
     return lookup(accepted, db.orders.select("order_id", "status"), "order_id", "left").select(
         "row_no", "order_id", "paid_amount", "date_paid", effect.alias("order_effect")
     )
 
 
-def _import(db: Database, table: Table, out: Folder) -> tuple[DataFrame, DataFrame]:
-    judged, accepted = load_rows(db, db.staged_rows.where(targets(table)), [table], out.write_tables)
-    return judged, rows_for(accepted, table)
+def _import(db: Database, table: Table, out: Folder, patch: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The judged rows, the accepted ones, and the table once they are written."""
+    judged, accepted = judge_rows(db, db.staged_rows.where(targets(table)), [table])
+    notes = {**counters_past(db, accepted), "quarantine": quarantined(judged)}
+    written = write_changes(db, out, insertions(db, accepted, [table]), patch, notes)
+    return judged, rows_for(accepted, table), written[table.name]
 
 
-def _import_with_verdicts(db: Database, table: Table, out: Folder) -> DataFrame:
-    judged, accepted = _import(db, table, out)
+def _import_with_verdicts(db: Database, table: Table, out: Folder, patch: bool) -> DataFrame:
+    judged, accepted, _ = _import(db, table, out, patch)
     rejected = judged.where(F.col("verdict") != "accepted").select("row_no", "verdict")
     return union_all([accepted.select("row_no", "verdict", *table.columns), rejected])

@@ -1,66 +1,69 @@
 """Bulk loads into all tables: row by row, or statement by statement."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.claims import granted_claims
 from tillwork.operators.joins import flag_known, isolated_lookup, lookup, union_all
-from tillwork.operators.mutations import append_rows
 from tillwork.plans.loading.keys import stored_keys, with_new_ids
 from tillwork.plans.loading.staged import KEY_SLOT, checked_rows, contested_claims, rows_for, targets
-from tillwork.plans.orders.audit_log import frauds_after
-from tillwork.plans.orders.billing import closing_effects
-from tillwork.sources.control_totals import write_with_totals
+from tillwork.plans.orders.audit_log import new_frauds
+from tillwork.plans.orders.billing import closing, closing_effects
+from tillwork.sources.changes import Change, Changes, patch_option
+from tillwork.sources.control_totals import write_changes_with_totals
 from tillwork.sources.counters import counters_after
 from tillwork.sources.database import Database, Source
-from tillwork.sources.folders import Location, Rows
+from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
-from tillwork.sources.schema import BILLS, ID_COUNTERS, ORDERS, STAGED_ROWS, STORED_TABLES, Table
+from tillwork.sources.schema import BILLS, FRAUDS, ID_COUNTERS, ORDERS, STAGED_ROWS, STORED_TABLES, Table
 from tillwork.sources.scratch import materialize
 
 
-def load_rows(
-    db: Database, staged: DataFrame, tables: Sequence[Table], write: Callable[[Mapping[str, Rows]], object]
-) -> tuple[DataFrame, DataFrame]:
-    """Have ``write`` store ``tables`` with the good rows of ``staged`` appended, and the others as ``quarantine``.
-
-    Returns all rows with their ``verdict``, and the accepted ones with their keys.
-    """
+def judge_rows(db: Database, staged: DataFrame, tables: Sequence[Table]) -> tuple[DataFrame, DataFrame]:
+    """All rows that are ``staged`` for ``tables`` with their ``verdict``, and the accepted ones with their keys."""
     judged = materialize(checked_rows(db, staged, tables))
     if any(table.key for table in tables):
         lost = contested_claims(db, judged, tables).where(F.col("stored") | (F.col("row_no") > F.col("first_row")))
         flagged = flag_known(judged, "row_no", materialize(lost.select("row_no").distinct()), "duplicate")
         judged = flagged.withColumn("fault", F.when(F.col("duplicate"), "duplicate").otherwise(F.col("fault")))
     judged = judged.withColumn("verdict", F.coalesce("fault", F.lit("accepted")))
-    accepted = _with_keys(db, judged.where(F.col("fault").isNull()), tables, ["row_no"])
-    quarantine = judged.where(F.col("fault").isNotNull()).select(*STAGED_ROWS.columns, "verdict")
-    write({**tables_after(db, accepted, tables), "quarantine": quarantine})
-    return judged, accepted
+    return judged, _with_keys(db, judged.where(F.col("fault").isNull()), tables, ["row_no"])
+
+
+def quarantined(judged: DataFrame) -> DataFrame:
+    """The rejected rows as they were staged, with their ``verdict``."""
+    return judged.where(F.col("fault").isNotNull()).select(*STAGED_ROWS.columns, "verdict")
 
 
-def load_staged_rows(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def load_staged_rows(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Bulk-load text rows into all ten tables, appending the good rows and quarantining the rest.
 
     Literals are converted, omitted columns take their default or a new key, and roles and constraints
     are checked. Of two rows with the same key or unique value the first wins. A new bill closes its
-    order. Writes the ten tables, ``frauds``, ``quarantine`` and ``control_totals``. Returns each row's verdict.
+    order. Writes the ten tables and ``frauds``, whole or as a ``patch``, and ``quarantine`` and ``control_totals``.
+    Returns each row's verdict.
     """
-    db, out = open_run(load_staged_rows, spark, source, out_dir)
-    judged, _ = load_rows(db, db.staged_rows, STORED_TABLES, partial(write_with_totals, out))
+    db, out = open_run(load_staged_rows, spark, source, out_dir, options=patch_option(patch))
+    judged, accepted = judge_rows(db, db.staged_rows, STORED_TABLES)
+    notes = {**counters_past(db, accepted), "quarantine": quarantined(judged)}
+    write_changes_with_totals(db, out, insertions(db, accepted, STORED_TABLES), patch, notes)
     return judged.select("row_no", "target_table", "verdict")
 
 
-def load_batches_all_or_nothing(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def load_batches_all_or_nothing(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Bulk-load in strict mode: one faulty row refuses its whole insert statement.
 
     An order taken in the wrong role is skipped and harms nobody. A refused batch takes no key or name,
-    so a later batch may use them. Writes the ten tables, ``frauds``, ``control_totals`` and, whole for
-    resubmission, ``refused_batches``. Returns each batch's fate.
+    so a later batch may use them. Writes the ten tables and ``frauds``, whole or as a ``patch``,
+    ``control_totals`` and, for resubmission, all rows of the ``refused_batches``. Returns each batch's fate.
     """
-    db, out = open_run(load_batches_all_or_nothing, spark, source, out_dir)
+    db, out = open_run(load_batches_all_or_nothing, spark, source, out_dir, options=patch_option(patch))
     checked = materialize(checked_rows(db, db.staged_rows, STORED_TABLES))
     refusals = materialize(
         _faulty_rows(db, checked).groupBy("batch_id").agg(F.min("row_no").alias("first_faulty_row"))
@@ -68,7 +71,8 @@ def load_batches_all_or_nothing(spark: SparkSession, source: Source, out_dir: Lo
     committed = lookup(checked, refusals, "batch_id", "left_anti").where(F.col("fault").isNull())
     accepted = _with_keys(db, committed, STORED_TABLES, ["batch_id", "row_no"])
     refused = lookup(checked.select(*STAGED_ROWS.columns), refusals, "batch_id")
-    write_with_totals(out, {**tables_after(db, accepted, STORED_TABLES), "refused_batches": refused})
+    notes = {**counters_past(db, accepted), "refused_batches": refused}
+    write_changes_with_totals(db, out, insertions(db, accepted, STORED_TABLES), patch, notes)
 
     is_committed = F.col("first_faulty_row").isNull()
     return (
@@ -114,17 +118,23 @@ def _with_keys(db: Database, accepted: DataFrame, tables: Sequence[Table], order
     return rows.where(~is_keyed | key.isNotNull()).unionByName(completed)
 
 
-def tables_after(db: Database, accepted: DataFrame, tables: Sequence[Table]) -> dict[str, Rows]:
-    """The new state of every table that the accepted rows change. Counters, if there are any, pass the new keys."""
-    changed: dict[str, Rows] = {table.name: append_rows(db[table], rows_for(accepted, table)) for table in tables}
+def insertions(db: Database, accepted: DataFrame, tables: Sequence[Table]) -> Changes:
+    """What the accepted rows do to ``tables``. A bill also closes its order, stored or new, or else is audited."""
+    changes = {table: Change(rows_for(accepted, table)) for table in tables}
     if BILLS in tables:
         new_bills = rows_for(accepted, BILLS).selectExpr(
             "order_id", "row_no AS seq", "received_at AS ts", "current_user() AS actor"
         )
-        effects = closing_effects(db.replace(guest_orders=changed.get(ORDERS.name, db.orders)), new_bills)
-        changed["frauds"] = lambda: frauds_after(db, effects.where(F.col("effect") == "audited"))
-        changed[ORDERS.name] = effects.select(*ORDERS.columns)
-    if not db.id_counters.isEmpty():
-        keys = accepted.select("target_table", KEY_SLOT).toDF(*ID_COUNTERS.columns)
-        changed[ID_COUNTERS.name] = counters_after(db, keys).join(db.id_counters, "table_name", "left_semi")
-    return changed
+        insert, close = changes.get(ORDERS, Change()), closing(db, new_bills)
+        effects = closing_effects(db.replace(guest_orders=insert.apply(db.orders)), new_bills)
+        changes[FRAUDS] = Change(lambda: new_frauds(db, effects.where(F.col("effect") == "audited")))
+        changes[ORDERS] = Change(keys=close.keys, edit=lambda orders: close.apply(insert.apply(orders)))
+    return changes
+
+
+def counters_past(db: Database, accepted: DataFrame) -> dict[str, DataFrame]:
+    """``id_counters``, if there are any, moved past the keys of the accepted rows."""
+    if db.id_counters.isEmpty():
+        return {}
+    keys = accepted.select("target_table", KEY_SLOT).toDF(*ID_COUNTERS.columns)
+    return {ID_COUNTERS.name: counters_after(db, keys).join(db.id_counters, "table_name", "left_semi")}

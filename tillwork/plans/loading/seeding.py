@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tillwork.operators.claims import granted_claims
 from tillwork.operators.joins import flag_known, isolated_lookup, lookup, union_all
 from tillwork.plans.loading.keys import with_new_ids
-from tillwork.plans.loading.loads import tables_after
+from tillwork.plans.loading.loads import insertions, quarantined
 from tillwork.plans.loading.staged import KEY_SLOT, converted_rows, first_fault, gives, key_name, rows_for, slot_of
-from tillwork.sources.control_totals import write_with_totals
+from tillwork.sources.changes import patch_option
+from tillwork.sources.control_totals import write_changes_with_totals
 from tillwork.sources.counters import as_counter_rows, counters_after
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location, run_together
@@ -28,7 +29,6 @@ from tillwork.sources.schema import (
     KEYED_TABLES,
     ORDERS,
     POSITIONS,
-    STAGED_ROWS,
     STORED_TABLES,
     TABLES,
     Table,
@@ -48,18 +48,21 @@ def seed_database(spark: SparkSession, source: Source, out_dir: Location | None
     return judged.select("row_no", "target_table", row_id.alias("row_id"), "verdict")
 
 
-def load_related_rows(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def load_related_rows(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Add the staged rows to the stored tables, each seeing exactly the rows that were accepted before it.
 
     A well-formed row that omits its key draws the next id above all that its table had used before the run, even
     if it is then rejected. A given key moves no sequence, so a drawn one can be a duplicate too. A new bill closes
     its order.
 
-    Writes the ten tables, ``frauds``, ``quarantine`` and ``id_counters``. Also writes and returns
-    ``control_totals``: the rows, nulls and money of each table, as they were counted during the write.
+    Writes the ten tables and ``frauds``, whole or as a ``patch``, and ``quarantine`` and ``id_counters``. Also
+    writes and returns ``control_totals``: the rows, nulls and money of each, as they were counted during the write.
+    For a patch, they cover its own files.
     """
-    db, out = open_run(load_related_rows, spark, source, out_dir)
-    return _load(db, out)[1]
+    db, out = open_run(load_related_rows, spark, source, out_dir, options=patch_option(patch))
+    return _load(db, out, patch)[1]
 
 
 def reference_levels() -> Iterator[list[Table]]:
@@ -71,7 +74,7 @@ def reference_levels() -> Iterator[list[Table]]:
         graph.done(*names)
 
 
-def _load(db: Database, out: Folder) -> tuple[DataFrame, DataFrame]:
+def _load(db: Database, out: Folder, patch: bool = False) -> tuple[DataFrame, DataFrame]:
     """All rows with their ``verdict``, and the control totals of what was written."""
     rows, counters = _with_drawn_keys(db)
     parts, present = [rows.where("malformed").withColumn("fault", F.lit("malformed"))], {}
@@ -83,12 +86,9 @@ def _load(db: Database, out: Folder) -> tuple[DataFrame, DataFrame]:
             parts.append(judged)
 
     judged = union_all(parts).withColumn("verdict", F.coalesce("fault", F.lit("accepted")))
-    tables = {
-        **tables_after(db, judged.where(F.isnull("fault")), STORED_TABLES),
-        "quarantine": judged.where(F.isnotnull("fault")).select(*STAGED_ROWS.columns, "verdict"),
-        ID_COUNTERS.name: counters,
-    }
-    return judged, write_with_totals(out, tables)
+    changes = insertions(db, judged.where(F.isnull("fault")), STORED_TABLES)
+    notes = {"quarantine": quarantined(judged), ID_COUNTERS.name: counters}
+    return judged, write_changes_with_totals(db, out, changes, patch, notes)
 
 
 def _with_drawn_keys(db: Database) -> tuple[DataFrame, DataFrame]:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.joins import flag_known
-from tillwork.operators.mutations import append_rows, assigns
+from tillwork.operators.mutations import assigns
 from tillwork.operators.ordering import number_rows
 from tillwork.plans.orders.commands import EDITABLE, outcomes_of, read_commands, with_outcome
 from tillwork.plans.staff.directory import servers
+from tillwork.sources.changes import Change, patch_option, write_changes
 from tillwork.sources.counters import as_counter_rows, counters_after, last_used_id
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
@@ -46,20 +47,20 @@ def numbered_new_orders(db: Database) -> DataFrame:
     return numbered.select("seq", *ORDERS.columns, "outcome")
 
 
-def admit_orders(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def admit_orders(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Give new orders their defaults and ids, and keep those taken by someone who may take orders.
 
-    Writes ``guest_orders``, ``rejected_orders``, ``outcomes`` and ``id_counters``. Returns every new order with
-    its outcome.
+    Writes ``guest_orders``, whole or as a ``patch``, and ``rejected_orders``, ``outcomes`` and ``id_counters``.
+    Returns every new order with its outcome.
     """
-    db, out = open_run(admit_orders, spark, source, out_dir)
+    db, out = open_run(admit_orders, spark, source, out_dir, options=patch_option(patch))
     judged = numbered_new_orders(db)
-    out.write_tables(
-        {
-            "guest_orders": append_rows(db.orders, with_outcome(judged, "admitted")),
-            "rejected_orders": judged.where(F.col("outcome") != "admitted"),
-            "outcomes": outcomes_of(judged.withColumn("op", F.lit("insert"))),
-            "id_counters": counters_after(db, as_counter_rows(ORDERS, judged)),
-        }
-    )
+    notes = {
+        "rejected_orders": judged.where(F.col("outcome") != "admitted"),
+        "outcomes": outcomes_of(judged.withColumn("op", F.lit("insert"))),
+        "id_counters": counters_after(db, as_counter_rows(ORDERS, judged)),
+    }
+    write_changes(db, out, {ORDERS: Change(with_outcome(judged, "admitted"))}, patch, notes)
     return judged

@@ -4,17 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.joins import isolated_lookup, lookup
-from tillwork.operators.mutations import append_rows
 from tillwork.operators.ordering import highest_key, number_rows
-from tillwork.plans.orders.audit_log import frauds_after
+from tillwork.plans.orders.audit_log import new_frauds
 from tillwork.plans.orders.commands import pending_changes, with_has_bill
 from tillwork.plans.orders.pricing import lines_of, price_orders
 from tillwork.plans.staff.directory import employee_names
+from tillwork.sources.changes import Change, patch_option, write_changes
 from tillwork.sources.counters import last_used_id
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
-from tillwork.sources.schema import BILL_AMOUNT, BILLS, ORDERS
+from tillwork.sources.schema import BILL_AMOUNT, BILLS, FRAUDS, ORDERS
 from tillwork.sources.scratch import materialize
 
 
@@ -105,6 +105,16 @@ def closing_effects(db: Database, new_bills: DataFrame) -> DataFrame:
     )
 
 
+def closing(db: Database, new_bills: DataFrame) -> Change:
+    """The change that ``new_bills``, at most one per order, make to the orders."""
+    billed = new_bills.select("order_id")
+
+    def close(orders: DataFrame) -> DataFrame:
+        return closing_effects(db.replace(guest_orders=orders), billed).select(*ORDERS.columns)
+
+    return Change(keys=billed, edit=close)
+
+
 def bill_totals(bills: DataFrame, *keys: str) -> DataFrame:
     """The ``bill_count`` and ``paid_total`` of each order id among ``bills``, and of any further ``keys``."""
     groups = bills.groupBy("order_id", *keys)
@@ -123,63 +133,60 @@ def revenue_by_waiter(db: Database) -> DataFrame:
     return bills.groupBy(F.col("waiter").alias("employee_id")).agg(F.sum("paid_amount").alias("revenue"))
 
 
-def make_bills(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def make_bills(spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False) -> DataFrame:
     """Store the exact net total of each requested order as its one bill.
 
-    An order with no priced line or no known rate gets a bill with a null amount. Writes ``bills``,
-    ``rejected_requests`` and ``outcomes``. Returns every request with its outcome.
+    An order with no priced line or no known rate gets a bill with a null amount. Writes ``bills``, whole or as
+    a ``patch``, and ``rejected_requests`` and ``outcomes``. Returns every request with its outcome.
     """
-    db, out = open_run(make_bills, spark, source, out_dir)
+    db, out = open_run(make_bills, spark, source, out_dir, options=patch_option(patch))
     requests = pending_requests(db)
     requested = requested_orders(db, requests)
     answered = materialize(answer_requests(requests, requested, issue_bills(db, orders_due(requested))))
     is_issued = F.col("outcome") == "issued"
-    out.write_tables(
-        {
-            "bills": append_rows(db.bills, answered.where(is_issued)),
-            "rejected_requests": answered.where(~is_issued).select("seq", "order_id", "outcome"),
-            "outcomes": request_outcomes(db, requests, requested),
-        }
-    )
+    notes = {
+        "rejected_requests": answered.where(~is_issued).select("seq", "order_id", "outcome"),
+        "outcomes": request_outcomes(db, requests, requested),
+    }
+    write_changes(db, out, {BILLS: Change(answered.where(is_issued))}, patch, notes)
     return answered
 
 
-def close_billed_orders(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def close_billed_orders(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Set the billed status on every order that gets a bill, and audit those that were frozen already.
 
-    Writes ``guest_orders``, ``frauds`` and ``outcomes``, where the requests are ``closed`` until a job issues
-    their bills. Returns every order with the effect on it.
+    Writes ``guest_orders`` and ``frauds``, whole or as a ``patch``, and ``outcomes``, where the requests are
+    ``closed`` until a job issues their bills. Returns every order with the effect on it.
     """
-    db, out = open_run(close_billed_orders, spark, source, out_dir)
+    db, out = open_run(close_billed_orders, spark, source, out_dir, options=patch_option(patch))
     due = orders_due(requested_orders(db, pending_requests(db))).join(db.outcomes, "seq", "left_anti")
     effects = closing_effects(db, due.select("order_id", "actor", "ts"))
-    out.write_tables(
-        {
-            "guest_orders": effects.select(*ORDERS.columns),
-            "frauds": lambda: frauds_after(db, frozen_before(db, due)),
-            "outcomes": due.selectExpr("seq", "order_id", "'bill' AS op", "'closed' AS outcome"),
-        }
-    )
+    changes = {ORDERS: closing(db, due), FRAUDS: Change(lambda: new_frauds(db, frozen_before(db, due)))}
+    outcomes = due.selectExpr("seq", "order_id", "'bill' AS op", "'closed' AS outcome")
+    write_changes(db, out, changes, patch, {"outcomes": outcomes})
     return effects.selectExpr("order_id", "old_status", "status", "effect", "actor AS closed_by", "ts AS closed_at")
 
 
-def bill_and_rate_staff(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def bill_and_rate_staff(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Bill and close the requested orders, then report how much each waiter has billed.
 
-    Writes ``bills``, ``guest_orders``, ``frauds`` and ``outcomes``, and reports from the written tables.
+    Writes ``bills``, ``guest_orders`` and ``frauds``, whole or as a ``patch``, and ``outcomes``. It reports from
+    the written tables.
     """
-    db, out = open_run(bill_and_rate_staff, spark, source, out_dir)
+    db, out = open_run(bill_and_rate_staff, spark, source, out_dir, options=patch_option(patch))
     requests = pending_requests(db)
     requested = requested_orders(db, requests)
     due = orders_due(requested)
-    written = out.write_tables(
-        {
-            "bills": lambda: append_rows(db.bills, issue_bills(db, due)),
-            "guest_orders": closing_effects(db, due.select("order_id")).select(*ORDERS.columns),
-            "frauds": lambda: frauds_after(db, frozen_before(db, due)),
-            "outcomes": request_outcomes(db, requests, requested),
-        }
-    )
+    changes = {
+        BILLS: Change(lambda: issue_bills(db, due)),
+        ORDERS: closing(db, due),
+        FRAUDS: Change(lambda: new_frauds(db, frozen_before(db, due))),
+    }
+    written = write_changes(db, out, changes, patch, {"outcomes": request_outcomes(db, requests, requested)})
     after = db.replace(**written)
     bills = after.bills.withColumn("is_new", F.col("bill_id") > highest_key(db.bills, "bill_id"))
     return (

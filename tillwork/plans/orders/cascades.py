@@ -7,23 +7,27 @@ from pyspark.sql import functions as F
 
 from tillwork.operators.joins import isolated_lookup
 from tillwork.operators.mutations import change_keys, delete_keys
-from tillwork.plans.orders.audit_log import frauds_after
+from tillwork.plans.orders.audit_log import new_frauds
 from tillwork.plans.orders.commands import pending_changes, with_has_bill, with_lateness
 from tillwork.plans.orders.pricing import line_counts
-from tillwork.plans.orders.succession import origins_after
+from tillwork.plans.orders.succession import cascading
+from tillwork.sources.changes import Change, patch_option, write_changes
 from tillwork.sources.database import Source
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
+from tillwork.sources.schema import FRAUDS
 from tillwork.sources.scratch import materialize
 
 
-def cascade_delete(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def cascade_delete(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Delete orders together with their lines, refusing those that have a bill.
 
-    Writes ``guest_orders``, ``orders_details`` and ``outcomes``. Returns each command's outcome and the lines it
-    removed.
+    Writes ``guest_orders`` and ``orders_details``, whole or as a ``patch``, and ``outcomes``. Returns each
+    command's outcome and the lines it removed.
     """
-    db, out = open_run(cascade_delete, spark, source, out_dir)
+    db, out = open_run(cascade_delete, spark, source, out_dir, options=patch_option(patch))
     commands = pending_changes(db, "delete").select("seq", "order_id")
     requested = commands.groupBy("order_id").agg(F.min("seq").alias("first_seq"))
     targets = materialize(with_has_bill(db, requested.join(db.orders, "order_id", "left_semi")))
@@ -39,18 +43,20 @@ def cascade_delete(spark: SparkSession, source: Source, out_dir: Location | None
         F.coalesce(F.when(deletes, F.col("lines")), F.lit(0)).alias("lines_removed"),
     )
     remove = partial(delete_keys, keys=deleted, key="order_id")
-    tables = {"guest_orders": remove(db.orders), "orders_details": remove(db.lines), **origins_after(db, remove)}
-    return out.write_tables({**tables, "outcomes": outcomes})["outcomes"].drop("op")
+    written = write_changes(db, out, cascading(db, deleted, remove), patch, {"outcomes": outcomes})
+    return written["outcomes"].drop("op")
 
 
-def cascade_rekey(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def cascade_rekey(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Renumber orders by one mapping and move their lines along, keeping order ids distinct.
 
     All commands are judged against the stored tables: only an order's first counts, and an id that is
-    stored stays taken even if its order moves away. Writes ``guest_orders``, ``orders_details``,
-    ``frauds`` and ``outcomes``. Returns each command's outcome and the lines it moved.
+    stored stays taken even if its order moves away. Writes ``guest_orders``, ``orders_details`` and
+    ``frauds``, whole or as a ``patch``, and ``outcomes``. Returns each command's outcome and the lines it moved.
     """
-    db, out = open_run(cascade_rekey, spark, source, out_dir)
+    db, out = open_run(cascade_rekey, spark, source, out_dir, options=patch_option(patch))
     commands = with_lateness(db, pending_changes(db, "rekey"))
     first = F.min(F.struct("seq", "new_order_id", "ts", "actor", "late"))
     requested = commands.groupBy("order_id").agg(first.alias("first")).select("order_id", "first.*")
@@ -88,6 +94,5 @@ def cascade_rekey(spark: SparkSession, source: Source, out_dir: Location | None
         F.coalesce(F.when(is_first, F.col("lines")), F.lit(0)).alias("lines_moved"),
     )
     move = partial(change_keys, mapping=moves, key="order_id")
-    tables = {"guest_orders": move(db.orders), "orders_details": move(db.lines), **origins_after(db, move)}
-    written = out.write_tables({**tables, "frauds": lambda: frauds_after(db, attempts), "outcomes": outcomes})
-    return written["outcomes"].drop("op")
+    changes = {**cascading(db, moves, move), FRAUDS: Change(lambda: new_frauds(db, attempts))}
+    return write_changes(db, out, changes, patch, {"outcomes": outcomes})["outcomes"].drop("op")

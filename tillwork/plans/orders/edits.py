@@ -1,10 +1,12 @@
 """Merging edits into the orders, with and without the guard on billed ones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.mutations import update_by_key
-from tillwork.plans.orders.audit_log import frauds_after
+from tillwork.plans.orders.audit_log import new_frauds
 from tillwork.plans.orders.commands import (
     EDITABLE,
     attempts_on_stored_orders,
@@ -14,53 +16,59 @@ from tillwork.plans.orders.commands import (
     read_commands,
     with_outcome,
 )
+from tillwork.sources.changes import Change, patch_option, write_changes
 from tillwork.sources.database import Source
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
+from tillwork.sources.schema import FRAUDS, ORDERS
 from tillwork.sources.scratch import materialize
 
 
-def keyed_update(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def keyed_update(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Merge corrections into the orders with no guard: the last write to each column wins.
 
-    Writes ``guest_orders``. Returns the merged orders and whether each one ``changed``.
+    Writes ``guest_orders``, whole or as a ``patch``. Returns the merged orders and whether each one ``changed``.
     """
-    db, out = open_run(keyed_update, spark, source, out_dir)
+    db, out = open_run(keyed_update, spark, source, out_dir, options=patch_option(patch))
     values = F.struct(*EDITABLE)
-    merged = update_by_key(db.orders.withColumn("stored", values), read_commands(db, "update"), "order_id", EDITABLE)
-    out.table("guest_orders").write(merged.drop("stored"))
-    return merged.withColumn("changed", values != F.col("stored")).drop("stored")
+    merge = partial(update_by_key, changes=read_commands(db, "update"), key="order_id", columns=EDITABLE)
+    merged = merge(db.orders.withColumn("stored", values)).withColumn("changed", values != F.col("stored"))
+    write_changes(db, out, {ORDERS: Change(keys=merged.where("changed").select("order_id"), edit=merge)}, patch)
+    return merged.drop("stored")
 
 
-def guard_updates(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def guard_updates(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Apply edits in order, discarding invalid ones and every edit of an order that is already billed.
 
-    Writes ``guest_orders``, ``refused_updates`` and the ``outcomes`` of all edits but the blocked ones, which
-    have yet to be audited. Returns the final orders with their edits counted by outcome.
+    Writes ``guest_orders``, whole or as a ``patch``, ``refused_updates``, and the ``outcomes`` of all edits but the
+    blocked ones, which have yet to be audited. Returns the final orders with their edits counted by outcome.
     """
-    db, out = open_run(guard_updates, spark, source, out_dir)
+    db, out = open_run(guard_updates, spark, source, out_dir, options=patch_option(patch))
     judged = materialize(judged_edits(db))
-    written = out.write_tables(
-        {
-            "guest_orders": orders_after(db.orders, judged),
-            "refused_updates": with_outcome(judged, "blocked", "invalid", "late").drop("op", "new_order_id"),
-            "outcomes": outcomes_of(judged.where(F.col("outcome") != "blocked")),
-        }
-    )
+    applied = with_outcome(judged, "applied").select("order_id")
+    notes = {
+        "refused_updates": with_outcome(judged, "blocked", "invalid", "late").drop("op", "new_order_id"),
+        "outcomes": outcomes_of(judged.where(F.col("outcome") != "blocked")),
+    }
+    changes = {ORDERS: Change(keys=applied, edit=partial(orders_after, judged=judged))}
+    written = write_changes(db, out, changes, patch, notes)
     counts = {f"{outcome}_count": F.col("outcome") == outcome for outcome in ("applied", "blocked", "invalid")}
     tallies = judged.groupBy("order_id").agg(*(F.count_if(match).alias(name) for name, match in counts.items()))
     return written["guest_orders"].join(tallies, "order_id", "left").fillna(0, list(counts))
 
 
-def audit_blocked(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def audit_blocked(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Log every edit of a billed order: who tried it, when, and the whole row they attempted.
 
-    Writes ``frauds``, which it returns, and the ``outcomes`` of the edits that it has logged.
+    Writes ``frauds``, whole or as a ``patch``, and the ``outcomes`` of the logged edits. Returns all of ``frauds``.
     """
-    db, out = open_run(audit_blocked, spark, source, out_dir)
+    db, out = open_run(audit_blocked, spark, source, out_dir, options=patch_option(patch))
     judged = materialize(judged_edits(db))
-    tables = {
-        "frauds": lambda: frauds_after(db, attempts_on_stored_orders(db, judged)),
-        "outcomes": outcomes_of(with_outcome(judged, "blocked")),
-    }
-    return out.write_tables(tables)["frauds"]
+    changes = {FRAUDS: Change(lambda: new_frauds(db, attempts_on_stored_orders(db, judged)))}
+    return write_changes(db, out, changes, patch, {"outcomes": outcomes_of(with_outcome(judged, "blocked"))})["frauds"]

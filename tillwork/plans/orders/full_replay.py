@@ -87,5 +87,4 @@ def _replay(db: Database, out: Folder, patch: bool) -> DataFrame:
     }
     counter = as_counter_rows(ORDERS, as_key_row(db, ORDERS, last_id))
     notes = {OUTCOMES.name: replay.trace(bills), ID_COUNTERS.name: counters_after(db, counter)}
-    _, noted = run_together(db.spark, partial(write_changes, db, out, changes, patch), partial(out.write_tables, notes))
-    return noted[OUTCOMES.name]
+    return write_changes(db, out, changes, patch, notes)[OUTCOMES.name]

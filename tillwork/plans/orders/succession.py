@@ -12,10 +12,11 @@ from tillwork.operators.mutations import change_keys, delete_keys
 from tillwork.operators.sequences import settle
 from tillwork.plans.orders.commands import outcomes_of, pending_changes, with_has_bill
 from tillwork.plans.orders.pricing import line_counts, lines_of
+from tillwork.sources.changes import Change, Changes, patch_option, write_changes
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
-from tillwork.sources.schema import ORIGINS
+from tillwork.sources.schema import LINES, ORDERS, ORIGINS
 from tillwork.sources.scratch import materialize
 
 # The state of an id. A frozen order can no longer move, and one with a bill cannot be deleted either.
@@ -81,18 +82,27 @@ def renumbering_steps(db: Database, rekeys: DataFrame | None = None) -> DataFram
     )
 
 
+def cascading(db: Database, orders: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> Changes:
+    """An ``edit`` that deletes or renumbers ``orders``, for their table and for those whose rows follow them."""
+    tables = [ORDERS, LINES] if db.origins.isEmpty() else [ORDERS, LINES, ORIGINS]
+    return dict.fromkeys(tables, Change(keys=orders.select("order_id"), edit=edit))
+
+
 def origins_after(db: Database, change: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
     """``order_origins``, if there are any, under the ``change`` that a job makes to the ids of the orders."""
     return {} if db.origins.isEmpty() else {ORIGINS.name: change(db.origins)}
 
 
-def rekey_orders_in_sequence(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def rekey_orders_in_sequence(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Follow orders and their lines through successive renumberings, each of which frees or takes an id.
 
-    Writes ``guest_orders`` and ``orders_details`` under the final ids, and ``outcomes``. Lines that dangled
-    under an id to which an order has moved go to ``dangling_lines`` instead. Returns the orders that moved.
+    Writes ``guest_orders`` and ``orders_details`` under the final ids, whole or as a ``patch``, and ``outcomes``.
+    Lines that dangled under an id to which an order has moved go to ``dangling_lines`` instead. Returns the orders
+    that moved.
     """
-    db, out = open_run(rekey_orders_in_sequence, spark, source, out_dir)
+    db, out = open_run(rekey_orders_in_sequence, spark, source, out_dir, options=patch_option(patch))
     succeeded = settle_steps(db, renumbering_steps(db))
     moved = materialize(
         succeeded.groupBy(F.col("holder.start_id").alias("order_id")).agg(
@@ -103,15 +113,13 @@ def rekey_orders_in_sequence(spark: SparkSession, source: Source, out_dir: Locat
     taken_over = materialize(moved.selectExpr("final_id AS order_id").join(db.orders, "order_id", "left_anti"))
     commands = pending_changes(db, "rekey").select("seq", "order_id", "op").distinct()
     judged = flag_known(commands, "seq", succeeded.select("seq"), "done")
-    out.write_tables(
-        {
-            "guest_orders": move(db.orders),
-            "orders_details": move(delete_keys(db.lines, taken_over, "order_id")),
-            "dangling_lines": lines_of(db, taken_over),
-            "outcomes": outcomes_of(judged.withColumn("outcome", F.expr("if(done, 'moved', 'refused')"))),
-            **origins_after(db, move),
-        }
-    )
+    concerned = moved.select("order_id").union(taken_over)
+    lines = Change(keys=concerned, edit=lambda rows: move(delete_keys(rows, taken_over, "order_id")))
+    notes = {
+        "dangling_lines": lines_of(db, taken_over),
+        "outcomes": outcomes_of(judged.withColumn("outcome", F.expr("if(done, 'moved', 'refused')"))),
+    }
+    write_changes(db, out, {**cascading(db, moved, move), LINES: lines}, patch, notes)
     return (
         moved.join(line_counts(db, moved, "line_count"), "order_id", "left")
         .fillna(0, ["line_count"])

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 
 from tillwork.operators.mutations import append_rows
 from tillwork.sources.database import Database, empty_table
-from tillwork.sources.folders import Folder, Rows, built
+from tillwork.sources.folders import Folder, Rows, built, run_together
 from tillwork.sources.patches import Patch, publish_patch, touched_files
 from tillwork.sources.schema import Table
+from tillwork.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows ``added`` to a table, and an ``edit`` that changes or removes only rows that hold one of ``keys``.
+    """Rows ``added`` to a table, and an ``edit`` that changes or removes no stored row but those of ``keys``.
 
     ``keys`` is a single column of the table. The edit may be given any part of the table that has all such rows.
     """
@@ -29,16 +30,40 @@ class Change:
         return edited if self.added is None else append_rows(edited, built(self.added))
 
 
-def write_changes(db: Database, out: Folder, changes: Mapping[Table, Change], patch: bool) -> None:
-    """Write the changed tables whole or, as a ``patch``, only their touched files. ``db.after`` reads both alike."""
-    if patch:
-        publish_patch(out, {table: partial(_as_patch, db, table, change) for table, change in changes.items()})
-    else:
-        out.write_tables({table.name: partial(change.apply, db[table]) for table, change in changes.items()})
+Changes = Mapping[Table, Change]
+
+
+def patch_option(patch: bool) -> tuple:
+    """The ``options`` by which ``open_run`` keeps a patch and whole tables out of one folder."""
+    return (patch,) if patch else ()
+
+
+def write_changes(
+    db: Database, out: Folder, changes: Changes, patch: bool, beside: Mapping[str, Rows] | None = None
+) -> dict[str, DataFrame]:
+    """Write the changed tables whole or, as a ``patch``, only their touched files. ``db.after`` reads both alike.
+
+    The tables ``beside`` them, such as outcomes and rejected rows, are written as they are. Returns all of them by
+    name, each changed table with all the rows that it now has.
+    """
+    if not patch:
+        return out.write_tables({**as_whole_tables(db, changes), **(beside or {})})
+    publish = partial(publish_patch, out, as_patches(db, changes))
+    _, written = run_together(db.spark, publish, partial(out.write_tables, beside or {}))
+    after = db.after(out.path)
+    return {**{table.name: after[table] for table in changes}, **written}
+
+
+def as_whole_tables(db: Database, changes: Changes) -> dict[str, Rows]:
+    return {table.name: partial(change.apply, db[table]) for table, change in changes.items()}
+
+
+def as_patches(db: Database, changes: Changes) -> dict[Table, Callable[[], Patch]]:
+    return {table: partial(_as_patch, db, table, change) for table, change in changes.items()}
 
 
 def _as_patch(db: Database, table: Table, change: Change) -> Patch:
     if change.keys is None:
         return Patch(change.apply(empty_table(db.spark, table)))
-    rows, files = touched_files(db.located(table), change.keys)
+    rows, files = touched_files(db.located(table), materialize(change.keys.distinct()))
     return Patch(change.apply(rows).orderBy(*change.keys.columns), files)

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwork.functions.money import AMOUNT
+from tillwork.sources.changes import Changes, as_patches, as_whole_tables
+from tillwork.sources.database import Database
 from tillwork.sources.folders import Folder, Rows, built, run_together
+from tillwork.sources.patches import PATCH, publish_patch
 from tillwork.sources.schema import BILL_AMOUNT, PRICE
 
 CONTROL_TOTALS = "control_totals"
@@ -27,14 +30,20 @@ def write_with_totals(out: Folder, tables: Mapping[str, Rows], **options: str |
     it holds money, its exact ``amount``. The figures are published together with their table, so a job that
     resumes finds those of the tables that it had finished.
     """
-    noted = run_together(out.spark, *(partial(_write, out.table(name), rows, options) for name, rows in tables.items()))
-    totals = [
-        (name, column, row_count, null_count, amount and Decimal(amount))
-        for name, columns in zip(tables, noted)
-        for column, row_count, null_count, amount in columns
-    ]
-    columns = pa.table(list(zip(*totals)), StructType.fromDDL(_SCHEMA).names)
-    return out.table(CONTROL_TOTALS).write(out.spark.createDataFrame(columns, _SCHEMA).coalesce(1))
+    run_together(out.spark, *(partial(_write, out.table(name), rows, options) for name, rows in tables.items()))
+    return _publish_totals(out, {name: out.table(name) for name in tables})
+
+
+def write_changes_with_totals(
+    db: Database, out: Folder, changes: Changes, patch: bool, beside: Mapping[str, Rows]
+) -> DataFrame:
+    """``write_changes``, and then ``control_totals``. Those of a ``patch`` cover its own files, not the whole table."""
+    if not patch:
+        return write_with_totals(out, {**as_whole_tables(db, changes), **beside})
+    others = (partial(_write, out.table(name), rows, {}) for name, rows in beside.items())
+    run_together(out.spark, partial(publish_patch, out, as_patches(db, changes), _save_observed), *others)
+    patched = {table.name: (out / PATCH).table(table.name) for table in changes}
+    return _publish_totals(out, patched | {name: out.table(name) for name in beside})
 
 
 def read_totals(out: Folder) -> DataFrame:
@@ -42,16 +51,26 @@ def read_totals(out: Folder) -> DataFrame:
     return out.table(CONTROL_TOTALS).read(_SCHEMA)
 
 
-def _write(target: Folder, rows: Rows, options: Mapping[str, str | int]) -> list[list]:
-    def save(path: str) -> None:
-        frame, observation = built(rows), Observation()
-        nulls = [F.count_if(F.isnull(name)).alias(f"nulls {name}") for name in frame.columns]
-        money = [name for name, data_type in frame.dtypes if data_type in (PRICE, BILL_AMOUNT)]
-        sums = [F.sum(name).cast("string").alias(f"sum {name}") for name in money]
-        frame.observe(observation, F.count("*").alias("rows"), *nulls, *sums).write.options(**options).parquet(path)
-        seen = observation.get
-        figures = [(name, seen["rows"], seen[f"nulls {name}"], seen.get(f"sum {name}")) for name in frame.columns]
-        (Folder(target.spark, path) / _NOTE).write_text(json.dumps(figures))
+def _write(target: Folder, rows: Rows, options: Mapping[str, str | int]) -> None:
+    target.publish(lambda path: _save_observed(built(rows), Folder(target.spark, path), **options))
+
 
-    target.publish(save)
-    return json.loads((target / _NOTE).read_text())
+def _save_observed(rows: DataFrame, draft: Folder, **options: str | int) -> None:
+    observation = Observation()
+    nulls = [F.count_if(F.isnull(name)).alias(f"nulls {name}") for name in rows.columns]
+    money = [name for name, data_type in rows.dtypes if data_type in (PRICE, BILL_AMOUNT)]
+    sums = [F.sum(name).cast("string").alias(f"sum {name}") for name in money]
+    rows.observe(observation, F.count("*").alias("rows"), *nulls, *sums).write.options(**options).parquet(draft.path)
+    seen = observation.get
+    figures = [(name, seen["rows"], seen[f"nulls {name}"], seen.get(f"sum {name}")) for name in rows.columns]
+    (draft / _NOTE).write_text(json.dumps(figures))
+
+
+def _publish_totals(out: Folder, written: Mapping[str, Folder]) -> DataFrame:
+    totals = [
+        (name, column, row_count, null_count, amount and Decimal(amount))
+        for name, folder in written.items()
+        for column, row_count, null_count, amount in json.loads((folder / _NOTE).read_text())
+    ]
+    columns = pa.table(list(zip(*totals)), StructType.fromDDL(_SCHEMA).names)
+    return out.table(CONTROL_TOTALS).write(out.spark.createDataFrame(columns, _SCHEMA).coalesce(1))

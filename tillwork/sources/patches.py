@@ -50,12 +50,16 @@ def touched_files(located: DataFrame, keys: DataFrame) -> Patch:
     return Patch(located.where(_is_in(files)).drop(FILE), files)
 
 
-def publish_patch(out: Folder, patches: Mapping[Table, Callable[[], Patch]]) -> None:
-    """Build and write the patches side by side, and reveal them together."""
+def publish_patch(
+    out: Folder,
+    patches: Mapping[Table, Callable[[], Patch]],
+    save: Callable[[DataFrame, Folder], None] = lambda rows, target: rows.write.parquet(target.path),
+) -> None:
+    """Build and ``save`` the patches side by side, and reveal them together."""
 
     def write(draft: Folder, table: Table) -> None:
         rows, replaced = patches[table]()
-        rows.write.parquet(draft.table(table.name).path)
+        save(rows, draft.table(table.name))
         (draft.table(table.name) / _REPLACED).write_text(json.dumps(list(replaced)))
 
     def write_all(path: str) -> None:
@@ -66,11 +70,16 @@ def publish_patch(out: Folder, patches: Mapping[Table, Callable[[], Patch]]) ->
 
 def apply_patch(located: DataFrame, table: Table, patch: Folder) -> DataFrame:
     """The rows of ``table``, which carry ``FILE``, after its ``patch``. One made for other files is refused."""
+    return located.where(~is_replaced(located, table, patch)).unionByName(with_file(patch.read(table.ddl), table))
+
+
+def is_replaced(located: DataFrame, table: Table, patch: Folder) -> Column:
+    """Whether a row of ``located`` lies in a file that ``patch`` takes the place of."""
     replaced = json.loads((patch / _REPLACED).read_text())
     present = {found[1] for path in located.inputFiles() if (found := re.match(_file_pattern(table), path))}
     if lacking := sorted(set(replaced) - present - {""}):
         raise FileNotFoundError(f"{patch.path} replaces {lacking[0]}, which the folders before it do not have")
-    return located.where(~_is_in(replaced)).unionByName(with_file(patch.read(table.ddl), table))
+    return _is_in(replaced)
 
 
 def _file_pattern(table: Table) -> str:
