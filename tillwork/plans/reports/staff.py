@@ -24,7 +24,12 @@ def employee_sheet(spark: SparkSession, source: Source) -> DataFrame:
 def staff_rating(spark: SparkSession, source: Source) -> DataFrame:
     """All-time billed revenue per waiter, highest first. Namesakes with equal revenue show once."""
     db = open_database(spark, source)
-    named = revenue_by_waiter(db).join(employee_names(db), "employee_id")
+    return rating_report(db, revenue_by_waiter(db))
+
+
+def rating_report(db: Database, revenues: DataFrame) -> DataFrame:
+    """The rating for the ``revenue`` of each ``employee_id``. Ids of no employee are left out."""
+    named = revenues.join(employee_names(db), "employee_id")
     return rank_by_revenue(named.select("revenue", "full_name").distinct())
 
 

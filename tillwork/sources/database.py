@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache, reduce
 from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,9 @@ def _file_schema(spark: SparkSession, path: str, modified_at: int) -> StructType
     return spark.read.parquet(path).schema
 
 
-def _folder_version(folder: Folder) -> tuple:
+def folder_version(folder: Folder, tables: Iterable[str] = schema.TABLES) -> tuple:
     """The finished batches, and a digest of the path, length and modification time of each table's files."""
-    paths = [table.path for table in (*map(folder.table, schema.TABLES), folder / PATCH) if table.exists()]
+    paths = [table.path for table in (*map(folder.table, tables), folder / PATCH) if table.exists()]
     files = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return finished_batches(folder), *files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
 
@@ -65,10 +66,19 @@ def _rows_of(table: Table) -> property:
     return property(lambda db: db[table], doc=f"The rows of ``{table.name}``.")
 
 
+class Layer(NamedTuple):
+    """One of the folders that make up a database, with the database ``before`` and ``after`` it."""
+
+    before: Database
+    folder: Folder
+    after: Database
+
+
 class Database:
     """A chain's tables, and the rules and the command ``feed`` that they follow.
 
-    Each table is opened when a job first asks for it.
+    Each table is opened when a job first asks for it. ``layers`` are the folders that it was read from, oldest
+    first, as far back as no table was swapped in between.
     """
 
     positions = _rows_of(schema.POSITIONS)
@@ -102,6 +112,7 @@ class Database:
         self.spark = spark
         self.rules = rules
         self.feed = feed
+        self.layers: tuple[Layer, ...] = ()
         self._load = load
         self._locate = locate
         self._identify = identify
@@ -197,10 +208,12 @@ class Database:
 
         def identify() -> tuple | None:
             earlier = self._identify()
-            return None if earlier is None else (*earlier, _folder_version(folder))
+            return None if earlier is None else (*earlier, folder_version(folder))
 
         feed = schema.COMMANDS if feed_mark(folder, schema.COMMANDS).exists() else self.feed
-        return Database(self.spark, load, self.rules, identify, feed, lambda table: load(table, True).fillna("", FILE))
+        later = Database(self.spark, load, self.rules, identify, feed, lambda table: load(table, True).fillna("", FILE))
+        later.layers = (*self.layers, Layer(self, folder, later))
+        return later
 
     def with_run_id(self, run_id: str) -> Database:
         """This database under a name that stands for its present contents, so that a stopped job can resume on it."""

@@ -38,6 +38,11 @@ def with_streamed_rows(stored: DataFrame, table: Table, folder: Folder) -> DataF
     return stored
 
 
+def has_streamed_rows(table: Table, folder: Folder) -> bool:
+    """Whether a stream has written anything for ``table`` into ``folder``."""
+    return any(folder.table(streamed.name).exists() for streamed, _ in _OVERLAYS.get(table, []))
+
+
 def _adding(*columns: str, where: str = "true") -> Callable[[DataFrame, DataFrame], DataFrame]:
     return lambda stored, rows: append_rows(stored, rows.where(where).selectExpr("*", *columns))
 
