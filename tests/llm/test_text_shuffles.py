@@ -4,7 +4,11 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tests.llm.corpus import CLASHING, ODD_ROWS, documents
+from tests.shapes import plan_of
+from tests.tables import bag_of
 from tillwork.llm import rows
 from tillwork.llm.exact_copies import drop_exact_copies
 from tillwork.llm.queries import read_table
@@ -13,8 +17,9 @@ from tillwork.sources.scratch import materialize
 
 
 @pytest.fixture
-def unbroadcast(spark) -> SparkSession:
+def unbroadcast(spark, monkeypatch) -> SparkSession:
     """A session that joins as it would if both sides were large."""
+    monkeypatch.setattr(rows, "_BROADCAST_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
@@ -37,6 +42,24 @@ def test_verdicts_reach_the_texts_in_one_shuffle(unbroadcast, text_shuffles, dro
     assert sorted(row.text for row in kept.collect()) == [f"text {number}" for number in range(5)]
 
 
+@pytest.mark.parametrize("drop_copies", [drop_exact_copies, drop_near_copies])
+def test_dropping_a_few_rows_moves_no_text(spark, text_shuffles, drop_copies):
+    kept = drop_copies(materialize(spark.range(30).selectExpr("id AS doc_id", "concat('text ', id % 25) text")))
+    assert text_shuffles(kept) == 0
+    assert bag_of(kept, "text") == {(f"text {number}",): 1 for number in range(25)}
+
+
+@pytest.mark.parametrize("session", ["spark", "unbroadcast"])
+def test_the_same_row_of_a_shared_key_stays_whether_verdicts_are_broadcast_or_not(request, text_shuffles, session):
+    twin = (*ODD_ROWS[5][:2], "another source")
+    docs = materialize(documents(request.getfixturevalue(session), [*ODD_ROWS, twin], (*CLASHING, "kept", "rows")))
+    keys = docs.groupBy(rows.row_key().alias("key")).agg(F.count("*").alias("rows"))
+    kept = rows.keep_rows(docs, keys.withColumn("kept", F.expr("NOT key.doc_id <=> 2")))
+    assert text_shuffles(kept) == 1 and ("Broadcast" in plan_of(kept)) == (session == "spark")
+    staying = [ODD_ROWS[0], *ODD_ROWS[2:5], twin, *ODD_ROWS[7:]]
+    assert kept.columns == docs.columns and bag_of(kept) == {(*row, *CLASHING, "kept", "rows"): 1 for row in staying}
+
+
 def test_a_training_sample_moves_only_its_own_texts(unbroadcast, text_shuffles, sample, monkeypatch, capsys):
     written = []
     monkeypatch.setattr(rows, "materialize", lambda frame: written.append(frame) or materialize(frame))

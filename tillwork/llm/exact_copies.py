@@ -33,7 +33,7 @@ def mark_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
 
 def drop_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row for each distinct text: the one with the largest id."""
-    return keep_rows(docs, _verdicts(docs, block_bytes).where("kept").select("key"))
+    return keep_rows(docs, _verdicts(docs, block_bytes))
 
 
 def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tillwork.operators.joins import isolated_lookup
 from tillwork.sources.scratch import materialize
 
+# Measured on keys written out as text, so about 400,000 of them where ids are integers.
+_BROADCAST_BYTES = 16 << 20
+
 
 def whole_text() -> Column:
     """The text, with null as empty."""
@@ -43,16 +46,34 @@ def attach(docs: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
     return isolated_lookup(keyed, facts.toDF(name, *added), name, "left", match_nulls=True).drop(name)
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``row_key`` in ``keys``. Both steps share one shuffle of the texts."""
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs`` per ``row_key`` that is ``kept``. ``verdicts`` has each ``key`` once, with its ``rows``.
+
+    Only two kinds of key need any work: those that go, and those that several rows share. While they measure
+    at most ``_BROADCAST_BYTES`` they are broadcast, and the other texts stay where they are. Beyond that, all
+    texts are shuffled once. The rows are the same either way.
+    """
     key = spare_name(docs)
+    kept = F.col(f"{key}kept")
+    exceptions = materialize(verdicts.where("NOT kept OR rows > 1").select("key", "kept").toDF(key, f"{key}kept"))
+    # The join keeps the window's partitions only if it casts no key.
+    keyed = docs.withColumn(key, row_key().cast(exceptions.schema[key].dataType))
+    size, shared = exceptions.agg(F.sum(F.octet_length(F.col(key).cast("string"))), F.count_if(kept)).first()
+    if (size or 0) > _BROADCAST_BYTES:
+        # An anti join would move below the window.
+        marked = _first_of_each(keyed, key).join(exceptions, key, "left")
+        return marked.where(~kept.eqNullSafe(False)).drop(key, f"{key}kept")
+    staying = keyed.join(F.broadcast(exceptions), key, "left_anti").drop(key)
+    if not shared:
+        return staying
+    return staying.union(_first_of_each(keyed.join(F.broadcast(exceptions.where(kept)), key, "semi"), key).drop(key))
+
+
+def _first_of_each(keyed: DataFrame, key: str) -> DataFrame:
     # Rows with one key may still differ in other columns, so those decide, and a rerun picks the same row.
-    others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
+    others = [f"`{name.replace('`', '``')}`" for name in keyed.columns if name not in ("text", key)]
     place = F.row_number().over(Window.partitionBy(key).orderBy(F.struct(*others).cast("string")))
-    # The join keeps the window's partitions only if it casts no key. A semi join would move below the window.
-    keyed = docs.withColumn(key, row_key().cast(keys.schema[0].dataType))
-    single = keyed.withColumn(f"{key}place", place).where(F.col(f"{key}place") == 1)
-    return single.join(keys.toDF(key).distinct(), key).drop(key, f"{key}place")
+    return keyed.withColumn(f"{key}place", place).where(F.col(f"{key}place") == 1).drop(f"{key}place")
 
 
 def training_sample(examples: DataFrame, label: str, max_rows: int) -> DataFrame:

@@ -40,7 +40,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row of each component: the one with the smallest id."""
-    return keep_rows(docs, _with_first_rows(docs, shingle_words, max_distance).where("key = first").select("key"))
+    keys = _with_first_rows(docs, shingle_words, max_distance).groupBy("key", F.expr("key = first AS kept"))
+    return keep_rows(docs, keys.agg(F.count("*").alias("rows")))
 
 
 def _with_first_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
