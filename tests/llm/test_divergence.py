@@ -68,7 +68,9 @@ def test_the_sample_matches_its_sql(spark, sample):
 
 
 @pytest.mark.parametrize(
-    "shape", [{}, {"digest_bits": 7}, {"tile_sources": 2, "cell_shares": 300}], ids=["plain", "collisions", "tiles"]
+    "shape",
+    [{}, {"digest_bits": 7}, {"tile_sources": 2, "cell_shares": 300}, {"digest_bits": 7, "sieve_rows": 1}],
+    ids=["plain", "collisions", "tiles", "full sieve"],
 )
 def test_odd_rows_match_the_definition(spark, rows, shape):
     names = (*CLASHING, "group", "language", "term", "digest", "part", "item", "value", "rank")
@@ -81,15 +83,24 @@ def test_an_empty_table_gives_no_rows(spark):
     assert audit.collect() == [] and audit.columns == ["lang", "source", "part", "item", "value", "rank"]
 
 
-def test_only_the_collision_check_shuffles_spellings_before_the_last_join(spark, rows, monkeypatch):
-    plans = []
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_only_the_collision_check_shuffles_spellings_before_the_last_join(spark, rows, monkeypatch, broadcast_bytes):
+    plans, session = [], spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     monkeypatch.setattr(divergence, "materialize", lambda frame: plans.append(plan_of(frame)) or materialize(frame))
-    audit_sources(spark.createDataFrame(rows[:50], COLUMNS))
+    audit_sources(session.createDataFrame(rows[:50], COLUMNS))
     shuffled = [columns for plan in plans for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
     assert not [columns for columns in shuffled if re.search(r"\b(term|text)#", columns)]
     assert len([columns for columns in shuffled if re.search(r"digest#.*min#.*max#", columns)]) == 1
 
 
+def test_a_sieve_of_a_tenth_as_many_rows_loses_no_wanted_digest_and_stops_most_others(spark):
+    digests = spark.range(-25_000, 25_000).selectExpr("shiftleft(id, 6) AS digest")
+    wanted = digests.where("digest % 640 = 0")
+    passed = bag_of(divergence._sift(digests, wanted, sieve_rows=500))
+    assert bag_of(wanted) <= passed and passed.total() - 5_000 < 45_000 / 10
+
+
 def test_shares_stay_exact_where_a_bigint_would_overflow(spark):
     huge = spark.sql("SELECT 7000000000001 AS count, 90000000000007 AS size, 11L AS terms")
     assert huge.select(divergence._share("count", "size")).first()[0] == 1 + 10**9 * 7000000000003 // 90000000000029

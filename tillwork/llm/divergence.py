@@ -24,7 +24,8 @@ SMOOTHING = 2
 _TALLIES = "language bigint, term string, documents bigint, uses array<bigint>"
 # One of a tally's uses is a group, with its count in the lowest bits. Even a text of 2 GiB has fewer terms.
 _COUNT_BITS = 32
-_BROADCAST_DIGESTS = 1_000_000
+_BROADCAST_GROUPS = 250_000
+_SIEVE_BITS_PER_DIGEST = 3
 _LEAST_SHARD_TERMS = 256
 _SLICE_BYTES = 8 << 20
 # The lowest bits of a digest say how often its term has been split off from others.
@@ -40,6 +41,7 @@ def audit_sources(
     digest_bits: int = 64 - _SPLIT_BITS,
     tile_sources: int = 128,
     cell_shares: int = 1 << 20,
+    sieve_rows: int = 1 << 20,
 ) -> DataFrame:
     """Rank, for each ``lang`` and ``source``, the other sources by distance and the terms that it overuses.
 
@@ -53,16 +55,19 @@ def audit_sources(
     uses and gives a larger share than the language does.
 
     Only ``lang``, ``source`` and ``text`` are read, with null as empty. Repeated rows all count, and a source
-    without terms still takes part. The last three arguments only shape the work and change no result.
+    without terms still takes part. The last four arguments only shape the work and change no result.
     """
     rows = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")))
     groups = _numbered_groups(rows)
-    texts = lookup(rows, groups, ["lang", "source"]).select("language", "group", "text")
-    tallies, terms = _kept_terms(map_batches(texts, _tally, _TALLIES), min_documents, digest_bits)
+    name = F.unhex(F.sha2(F.to_json(F.array("lang", "source")), 256)).alias("name")
+    numbers = broadcast_if_few(groups.select(name, "language", "group"), _BROADCAST_GROUPS)
+    texts = lookup(rows.select(name, "text"), numbers, "name").select("language", "group", "text")
+    tallies, terms = _kept_terms(map_batches(texts, _tally, _TALLIES), min_documents, digest_bits, sieve_rows)
 
-    uses = _only(tallies, terms).select("digest", F.explode("uses").alias("use"))
+    uses = _sift(tallies, terms, sieve_rows).select("digest", F.explode("uses").alias("use"))
     group, count_of_use = F.shiftright("use", _COUNT_BITS), F.col("use").bitwiseAND((1 << _COUNT_BITS) - 1)
-    counts = materialize(uses.groupBy("digest", group.alias("group")).agg(F.sum(count_of_use).alias("count")))
+    summed = uses.groupBy("digest", group.alias("group")).agg(F.sum(count_of_use).alias("count"))
+    counts = materialize(_only(summed, terms))
     sized = _with_sizes(groups, counts, terms)
     pairs = _source_pairs(sized, counts, tile_sources, cell_shares)
     parts = [_ranked(pairs, "pair"), _overused_terms(sized, counts, terms, top_terms)]
@@ -102,7 +107,9 @@ def _tally_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([*fields, as_lists(by_group, np.searchsorted(uses, ends))], names)
 
 
-def _kept_terms(tallies: DataFrame, min_documents: int, digest_bits: int) -> tuple[DataFrame, DataFrame]:
+def _kept_terms(
+    tallies: DataFrame, min_documents: int, digest_bits: int, sieve_rows: int
+) -> tuple[DataFrame, DataFrame]:
     """The tallies with a ``digest`` of language and term, and the kept terms, each under a digest of its own.
 
     A collision can only add documents to a digest, so those with too few need no check. Tallies that are
@@ -117,17 +124,30 @@ def _kept_terms(tallies: DataFrame, min_documents: int, digest_bits: int) -> tup
         frequent = materialize(tallies.groupBy("digest").agg(is_frequent).where("is_frequent"))
         collides = F.expr("min(language) != max(language) OR min(term) != max(term) AS collides")
         least = (F.min(name).alias(name) for name in spelling)
-        checked = materialize(_only(tallies, frequent).groupBy("digest").agg(*least, collides))
+        spelled = _sift(tallies, frequent, sieve_rows).groupBy("digest").agg(*least, collides, is_frequent)
+        checked = materialize(spelled.where("is_frequent").drop("is_frequent"))
         digested.append(tallies)
         kept.append(checked.where("NOT collides"))
-        if checked.where("collides").isEmpty():
+        if (colliding := checked.where("collides")).isEmpty():
             return union_all(digested), union_all(kept).drop("collides")
-        tallies = _only(tallies, checked.where("collides"))
+        tallies = _only(_sift(tallies, colliding, sieve_rows), colliding)
 
 
-def _only(tallies: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The tallies of the ``wanted`` digests. Most others are of rare terms, which a broadcast spares any shuffle."""
-    return lookup(tallies, broadcast_if_few(wanted.select("digest"), _BROADCAST_DIGESTS), "digest", "left_semi")
+def _sift(tallies: DataFrame, wanted: DataFrame, sieve_rows: int) -> DataFrame:
+    """All tallies of the ``wanted`` digests and of a few others, without a shuffle. Most are of rare terms, and go.
+
+    The sieve is a Bloom filter of at most ``sieve_rows`` rows of 64 bits, however many digests are wanted.
+    """
+    row = F.pmod(F.xxhash64("digest"), F.lit(sieve_rows)).alias("sieve_row")
+    places = (f"int(xxhash64(digest, {seed}) & 63)" for seed in range(_SIEVE_BITS_PER_DIGEST))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    sieve = wanted.groupBy(row).agg(F.bit_or(bits).alias("sieve_bits"))
+    met = tallies.select("*", row).join(F.broadcast(sieve), "sieve_row")
+    return met.where(F.col("sieve_bits").bitwiseAND(bits) == bits).select(*tallies.columns)
+
+
+def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return lookup(rows, wanted.select("digest"), "digest", "left_semi")
 
 
 def _with_sizes(groups: DataFrame, counts: DataFrame, terms: DataFrame) -> DataFrame:
