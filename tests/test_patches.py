@@ -7,10 +7,14 @@ import pytest
 
 from tests.interruptions import stopped_at
 from tests.one_by_one import Till, assert_holds
-from tests.tables import BISTRO, NOON, bistro, command, rows_of, save_tables
+from tests.tables import BISTRO, NOON, bistro, command, rows_of, save_in_files, save_tables
 from tillwork import Database
+from tillwork.plans.integrity.repair import quarantine_violations
 from tillwork.plans.loading.compaction import compact_tables
 from tillwork.plans.orders.change_log import patch_from_change_log
+from tillwork.sources.changes import Change, write_changes
+from tillwork.sources.folders import Folder
+from tillwork.sources.schema import LINES
 
 WRITTEN = ("guest_orders", "bills", "frauds", "outcomes")
 MANY_ORDERS = BISTRO | {"guest_orders": [(order_id, 1, NOON, 2, "open") for order_id in range(1000)]}
@@ -51,3 +55,22 @@ def test_rows_that_lie_in_no_file_are_patched_as_one(spark, tmp_path):
     db = bistro(spark, guest_orders=orders, order_changes=[command(1, "update", discount=3)])
     patch_from_change_log(spark, db, tmp_path)
     assert sorted(rows_of(db.after(tmp_path).orders, "order_id", "discount")) == [(7, 3), (8, 2)]
+
+
+def test_a_bad_line_of_no_order_is_taken_out_of_its_own_file_alone(spark, tmp_path):
+    lines = [(7, 1, 1), (None, 1, 2), (None, 99, 3), (None, 2, 4), (7, 2, 5), (7, 2, 6)]
+    source = save_in_files(tmp_path / "in", BISTRO | {"orders_details": lines}, file_rows=2)
+    set_aside = quarantine_violations(spark, source, out := tmp_path / "out", patch=True)
+    assert rows_of(set_aside) == [("orders_details", "meal_id", "orphan", 1)]
+    assert file_sizes(out / "patch/orders_details.parquet") == [1]
+    assert file_sizes(out / "patch/guest_orders.parquet") == []
+    assert sorted(row.qty for row in Database.from_folders(spark, source, out).lines.collect()) == [1, 2, 4, 5, 6]
+
+
+def test_the_lines_of_one_very_large_order_are_patched_by_many_tasks(scattered, tmp_path):
+    lines = scattered.range(8000).selectExpr("7 AS order_id", "id % 400 AS meal_id", "1 AS qty")
+    db = Database.from_frames(scattered, orders_details=lines)
+    change = Change(keys=db.lines.select("order_id"), edit=lambda rows: rows.replace(7, 8, "order_id"))
+    write_changes(db, Folder(scattered, tmp_path), {LINES: change}, patch=True)
+    sizes = file_sizes(tmp_path / "patch/orders_details.parquet")
+    assert sum(sizes) == 8000 and max(sizes) < 2000

@@ -4,15 +4,16 @@ import re
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_table, expected_table
 from tests.interruptions import stopped_at
 from tests.shapes import plan_of
-from tests.tables import NOON, bag_of, bistro, command, rows_of
+from tests.tables import BISTRO, NOON, bag_of, bistro, command, rows_of, save_in_files
 from tillwork import Database
 from tillwork.plans.orders.admission import admit_orders
-from tillwork.plans.orders.billing import make_bills
+from tillwork.plans.orders.billing import make_bills, revenue_by_waiter
 from tillwork.plans.orders.year_end import archive_settled_orders, read_archive, settled_orders
 from tillwork.plans.reports.staff import staff_rating
 from tillwork.sources.schema import BILLS, LINES, ORDERS
@@ -50,3 +51,21 @@ def test_archived_ids_are_not_drawn_again(spark, tmp_path):
     assert db.after(tmp_path).bills.isEmpty()
     assert rows_of(make_bills(spark, db.after(tmp_path)), "bill_id") == [(5,)]
     assert rows_of(admit_orders(spark, db.after(tmp_path)), "order_id") == [(10,)]
+
+
+def test_a_patch_rewrites_only_the_file_on_the_cutoff_and_never_miscounts_the_revenue(spark, tmp_path):
+    tables = {
+        "guest_orders": [(day, 1, NOON, 1, "billed") for day in range(1, 31)],
+        "bills": [(day, day, Decimal(10), datetime(2024, 1, day)) for day in range(1, 31)],
+    }
+    db = Database.from_folders(spark, save_in_files(tmp_path / "in", BISTRO | tables, file_rows=10))
+    with stopped_at(lambda path: path.endswith("/patch")):
+        archive_settled_orders(spark, db, tmp_path / "15", datetime(2024, 1, 15), patch=True)
+    assert rows_of(revenue_by_waiter(db.after(tmp_path / "15"))) == [(1, 300)]
+
+    for day, rewritten in ((15, 6), (28, 3)):
+        archive_settled_orders(spark, db, out := tmp_path / str(day), datetime(2024, 1, day), patch=True)
+        db = db.after(out)
+        assert pq.read_table(out / "patch/bills.parquet").num_rows == rewritten
+        assert rows_of(db.archived_revenue) == [(1, day - 1, 10 * (day - 1))]
+        assert rows_of(revenue_by_waiter(db)) == [(1, 300)]

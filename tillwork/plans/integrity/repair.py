@@ -6,35 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.joins import flag_known, isolated_lookup, union_all
+from tillwork.sources.changes import Change, patch_option, write_changes
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
 from tillwork.sources.schema import STORED_TABLES, TABLES, Table
 
 
-def quarantine_violations(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def quarantine_violations(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Set aside the stored rows that break a foreign key or a unique column, and the rows that hang on those.
 
     Parents go first, so an employee with an unknown position takes their orders along, and those take
-    their lines and bills. Of rows that share a unique value the lowest key stays. Writes each table and
-    ``<table>_quarantine``. Returns the number of rows set aside, by table, column and violation.
+    their lines and bills. Of rows that share a unique value the lowest key stays. Writes each table, whole or as a
+    ``patch``, and ``<table>_quarantine``. Returns the number of rows set aside, by table, column and violation.
     """
-    db, out = open_run(quarantine_violations, spark, source, out_dir)
+    db, out = open_run(quarantine_violations, spark, source, out_dir, options=patch_option(patch))
     order = TopologicalSorter({table.name: table.parents.values() for table in STORED_TABLES})
     order.prepare()
-    set_aside = []
+    sound, changes, set_aside = db, {}, []
     while names := order.get_ready():
-        marked = {name: _with_violation(db, TABLES[name]) for name in names}
-        written = out.write_tables(
-            {name: rows.where("broken IS NULL").drop("broken") for name, rows in marked.items()}
-            | {f"{name}_quarantine": rows.where("broken IS NOT NULL") for name, rows in marked.items()}
-        )
-        set_aside += [written[f"{name}_quarantine"].select("broken.*") for name in names]
-        db = db.replace(**{name: written[name] for name in names})
+        tables = [TABLES[name] for name in names]
+        broken = {f"{t.name}_quarantine": _with_violation(sound, t).where("broken IS NOT NULL") for t in tables}
+        for table, rows in zip(tables, out.write_tables(broken).values()):
+            changes[table] = _removal(table, rows)
+            sound = sound.replace(**{table.name: changes[table].apply(db[table])})
+            set_aside.append(rows.select("broken.*"))
         order.done(*names)
+    write_changes(db, out, changes, patch)
     return union_all(set_aside).groupBy("table_name", "column_name", "violation").agg(F.count("*").alias("row_count"))
 
 
+def _removal(table: Table, broken: DataFrame) -> Change:
+    """A row without a key can only break a reference, so it goes with all rows that have the same references."""
+    columns = [table.key] if table.key else list(table.parents)
+    keys = broken.select(*columns).distinct()
+    return Change(keys=keys, edit=lambda rows: isolated_lookup(rows, keys, columns, "left_anti", match_nulls=True))
+
+
 def _with_violation(db: Database, table: Table) -> DataFrame:
     """Add ``broken``: the first constraint that the row breaks, or null."""
 

@@ -7,6 +7,7 @@ from tillwork.functions.literals import read_literal
 from tillwork.operators.joins import isolated_lookup, union_all
 from tillwork.operators.ordering import highest_key, number_rows
 from tillwork.plans.loading.staged import literal, well_formed_rows
+from tillwork.sources.changes import Change, patch_option, write_changes
 from tillwork.sources.database import Source
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
@@ -14,12 +15,15 @@ from tillwork.sources.schema import MEALS, PRICE
 from tillwork.sources.scratch import materialize
 
 
-def upsert_price_list(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def upsert_price_list(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Merge the staged dishes into the stored ones by name: reprice known dishes and add new ones.
 
-    The last listed price of a name wins. Writes ``meals``, and returns it with each dish's old price.
+    The last listed price of a name wins. Writes ``meals``, whole or as a ``patch``, and returns it with each
+    dish's old price.
     """
-    db, out = open_run(upsert_price_list, spark, source, out_dir)
+    db, out = open_run(upsert_price_list, spark, source, out_dir, options=patch_option(patch))
     listed = materialize(
         well_formed_rows(db, [MEALS])
         .withColumns({"meal_name": literal("meal_name"), "price": read_literal(literal("meal_cost"), PRICE)})
@@ -27,17 +31,22 @@ def upsert_price_list(spark: SparkSession, source: Source, out_dir: Location | N
         .groupBy("meal_name")
         .agg(F.max("row_no").alias("row_no"), F.max_by("price", "row_no").alias("price"))
     )
-    repriced = isolated_lookup(db.meals, listed, "meal_name", "left").select(
-        "meal_id",
-        "meal_name",
-        F.coalesce("price", "meal_cost").alias("meal_cost"),
-        F.col("meal_cost").alias("old_cost"),
-        F.when(F.col("price") != F.col("meal_cost"), "updated").otherwise("unchanged").alias("action"),
-    )
+
+    def reprice(meals: DataFrame) -> DataFrame:
+        return isolated_lookup(meals, listed, "meal_name", "left").select(
+            "meal_id",
+            "meal_name",
+            F.coalesce("price", "meal_cost").alias("meal_cost"),
+            F.col("meal_cost").alias("old_cost"),
+            F.when(F.col("price") != F.col("meal_cost"), "updated").otherwise("unchanged").alias("action"),
+        )
+
+    repriced = reprice(db.meals)
     unheard_of = listed.join(db.meals.select("meal_name").distinct(), "meal_name", "left_anti")
     inserted = number_rows(unheard_of, ["row_no"], "meal_id", highest_key(db.meals, "meal_id")).selectExpr(
         "meal_id", "meal_name", "price AS meal_cost", "'inserted' AS action"
     )
-    merged = union_all([repriced, inserted])
-    out.table(MEALS.name).write(merged.select(*MEALS.columns))
-    return merged
+    updated = repriced.where("action = 'updated'").select("meal_id")
+    change = Change(inserted, updated, lambda meals: reprice(meals).select(*MEALS.columns))
+    write_changes(db, out, {MEALS: change}, patch)
+    return union_all([repriced, inserted])

@@ -24,7 +24,7 @@ from tillwork.plans.orders.commands import (
     with_has_bill,
     with_outcome,
 )
-from tillwork.sources.changes import Change, write_changes
+from tillwork.sources.changes import Change, patch_option, write_changes
 from tillwork.sources.counters import last_used_id
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
@@ -91,15 +91,17 @@ def patch_from_change_log(spark: SparkSession, source: Source, out_dir: Location
     return after.orders.join(changed, "order_id").join(totals, "order_id", "left").fillna(0, ["bill_count"])
 
 
-def bills_from_change_log(spark: SparkSession, source: Source, out_dir: Location | None = None) -> DataFrame:
+def bills_from_change_log(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
+) -> DataFrame:
     """Bill each order under the discount card that was in force when the bill was requested.
 
-    Writes ``bills``. Returns the new ones with the card and the request behind each.
+    Writes ``bills``, whole or as a ``patch``. Returns the new ones with the card and the request behind each.
     """
-    db, out = open_run(bills_from_change_log, spark, source, out_dir)
+    db, out = open_run(bills_from_change_log, spark, source, out_dir, options=patch_option(patch))
     judged = materialize(judged_log(db))
     issued = materialize(bills_issued_by(db, judged, orders_after(db.orders, judged)))
-    out.table("bills").write(append_rows(db.bills, issued))
+    write_changes(db, out, {BILLS: Change(issued)}, patch)
     return issued.drop("bill_id")
 
 

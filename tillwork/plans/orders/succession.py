@@ -88,11 +88,6 @@ def cascading(db: Database, orders: DataFrame, edit: Callable[[DataFrame], DataF
     return dict.fromkeys(tables, Change(keys=orders.select("order_id"), edit=edit))
 
 
-def origins_after(db: Database, change: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
-    """``order_origins``, if there are any, under the ``change`` that a job makes to the ids of the orders."""
-    return {} if db.origins.isEmpty() else {ORIGINS.name: change(db.origins)}
-
-
 def rekey_orders_in_sequence(
     spark: SparkSession, source: Source, out_dir: Location | None = None, patch: bool = False
 ) -> DataFrame:

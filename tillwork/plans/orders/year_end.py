@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from tillwork.functions.times import month_of
 from tillwork.operators.joins import isolated_lookup, lookup, union_all
 from tillwork.operators.mutations import delete_keys
 from tillwork.plans.orders.billing import bill_totals
-from tillwork.plans.orders.succession import origins_after
+from tillwork.plans.orders.succession import cascading
+from tillwork.sources.changes import Change, patch_option, write_changes
 from tillwork.sources.counters import as_counter_rows, as_key_row, counters_after, last_drawn_id
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location
@@ -40,7 +42,11 @@ def settled_orders(db: Database, cutoff: datetime) -> DataFrame:
 
 
 def archive_settled_orders(
-    spark: SparkSession, source: Source, out_dir: Location | None = None, cutoff: datetime = YEAR_END
+    spark: SparkSession,
+    source: Source,
+    out_dir: Location | None = None,
+    cutoff: datetime = YEAR_END,
+    patch: bool = False,
 ) -> DataFrame:
     """Move the orders that were settled before ``cutoff`` into an archive, with all their lines and bills.
 
@@ -48,28 +54,27 @@ def archive_settled_orders(
     ``archived_revenue`` carries each waiter's totals forward, so the staff rating stays as it was, and
     ``id_counters`` keeps archived ids from being drawn again. For a later cutoff, run on the input and this
     output, into a new folder. Returns the rows and revenue per month and waiter; the live ones have no month.
+
+    A ``patch`` leaves alone the files that hold no settled order. It appears after the archive, and moves the
+    revenue in the same instant as the bills, so the rating is right even while the job runs or lies stopped.
     """
-    db, out = open_run(archive_settled_orders, spark, source, out_dir, options=(cutoff,))
+    db, out = open_run(archive_settled_orders, spark, source, out_dir, options=(cutoff, *patch_option(patch)))
     settled = materialize(settled_orders(db, cutoff))
     months = settled.select("order_id", "archive_month")
 
-    def live(rows: DataFrame) -> DataFrame:
-        return delete_keys(rows, months, "order_id")
-
     def archived(rows: DataFrame) -> DataFrame:
         # Rebalancing makes one file of a quiet month and spreads a busy one over as many tasks as it needs.
         return isolated_lookup(rows, months, "order_id").hint("rebalance", "archive_month")
 
-    carried = union_all([db.archived_revenue, settled]).groupBy("waiter")
     last_order = as_key_row(db, ORDERS, last_drawn_id(db, ORDERS))
     tables = {
-        **{table.name: live(db[table]) for table in _MOVED_TABLES},
         **{f"archived_{table.name}": archived(db[table]) for table in _MOVED_TABLES},
-        **origins_after(db, live),
-        ARCHIVED_REVENUE.name: carried.agg(F.sum("bill_count").alias("bill_count"), F.sum("revenue").alias("revenue")),
         ID_COUNTERS.name: counters_after(db, as_counter_rows(ORDERS, last_order), as_counter_rows(BILLS, db.bills)),
     }
     written = out.write_tables(tables, partition_by=["archive_month"])
+    removals = cascading(db, months, partial(delete_keys, keys=months, key="order_id"))
+    changes = {**removals, BILLS: removals[ORDERS], ARCHIVED_REVENUE: _carried_forward(db, settled)}
+    written |= write_changes(db, out, changes, patch)
     orders, lines, bills = (union_all([written[f"archived_{t.name}"], written[t.name]]) for t in _MOVED_TABLES)
     return _inventory(orders, lines, bills)
 
@@ -83,6 +88,13 @@ def read_archive(
     return rows if month is None else rows.where(F.col("archive_month") == month.replace(day=1))
 
 
+def _carried_forward(db: Database, settled: DataFrame) -> Change:
+    """New totals in the place of all earlier ones."""
+    waiters = union_all([db.archived_revenue, settled]).groupBy("waiter")
+    totals = waiters.agg(F.sum("bill_count").alias("bill_count"), F.sum("revenue").alias("revenue"))
+    return Change(totals, db.archived_revenue.select("waiter"), lambda earlier: earlier.limit(0))
+
+
 def _inventory(orders: DataFrame, lines: DataFrame, bills: DataFrame) -> DataFrame:
     place = ["archive_month", "order_id"]
     held = union_all([lines.groupBy(*place).agg(F.count("*").alias("line_count")), bill_totals(bills, "archive_month")])

@@ -18,7 +18,7 @@ from tillwork.sources.scratch import materialize
 class Change:
     """Rows ``added`` to a table, and an ``edit`` that changes or removes no stored row but those of ``keys``.
 
-    ``keys`` is a single column of the table. The edit may be given any part of the table that has all such rows.
+    ``keys`` has id columns of the table. The edit may be given any part of the table that has all such rows.
     """
 
     added: Rows | None = None
@@ -66,4 +66,5 @@ def _as_patch(db: Database, table: Table, change: Change) -> Patch:
     if change.keys is None:
         return Patch(change.apply(empty_table(db.spark, table)))
     rows, files = touched_files(db.located(table), materialize(change.keys.distinct()))
-    return Patch(change.apply(rows).orderBy(*change.keys.columns), files)
+    # With the other columns in the sort key, the rows of a very large order spread over many files.
+    return Patch(change.apply(rows).orderBy(*change.keys.columns, *table.columns), files)

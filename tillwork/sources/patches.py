@@ -39,12 +39,13 @@ def with_file(scan: DataFrame, table: Table) -> DataFrame:
 
 
 def touched_files(located: DataFrame, keys: DataFrame) -> Patch:
-    """All rows of the files that hold one of ``keys``, a single column, as a patch that changes nothing yet.
+    """All rows of the files that hold one of ``keys``, in which nulls match, as a patch that changes nothing yet.
 
-    Only that column is read to find them, and only in the row groups whose range is near a key.
+    Only the key columns are read to find them, and only in the row groups where the first is near a key.
     """
-    (key,) = keys.columns
-    holding = isolated_lookup(located.where(near_values_of(keys, key)), keys, key, "left_semi")
+    first = keys.columns[0]
+    near = located.where(near_values_of(keys, first) | F.isnull(first))
+    holding = isolated_lookup(near, keys, keys.columns, "left_semi", match_nulls=True)
     # One name per file is collected, which is less than Spark itself keeps to plan the scan.
     files = sorted(name for (name,) in holding.select(FILE).distinct().collect())
     return Patch(located.where(_is_in(files)).drop(FILE), files)
