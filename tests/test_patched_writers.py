@@ -13,6 +13,7 @@ import pytest
 from tests.tables import bag_of, save_in_files
 from tillwork import Database
 from tillwork.jobs import all_jobs
+from tillwork.plans.integrity.recounts import verify_control_totals
 from tillwork.sources.schema import TABLES
 
 WRITERS = [
@@ -20,6 +21,10 @@ WRITERS = [
     "load_batches_all_or_nothing",
     "load_staged_rows",
     "rekey_orders_in_sequence",
+    "quarantine_violations",
+    "archive_settled_orders",
+    "upsert_price_list",
+    "bills_from_change_log",
     "import_bills",
     "import_meals",
     "import_order_lines",
@@ -82,7 +87,7 @@ def test_appending_writes_the_new_rows_alone(runs, folder, awkward, job, table):
 
 
 @pytest.mark.parametrize("job", ["load_staged_rows", "load_related_rows"])
-def test_control_totals_of_a_patch_equal_a_recount_of_its_files(runs, folder, job):
+def test_control_totals_of_a_patch_equal_a_recount_of_its_files(spark, runs, folder, job):
     runs[job, True].result()
     out = folder / f"{job}-True"
     totals = pq.read_table(out / "control_totals.parquet").to_pylist()
@@ -92,6 +97,7 @@ def test_control_totals_of_a_patch_equal_a_recount_of_its_files(runs, folder, jo
         column = pq.read_table(path)[row["column_name"]]
         assert (row["row_count"], row["null_count"]) == (len(column), column.null_count)
         assert row["amount"] is None or row["amount"] == pc.sum(column).as_py()
+    assert bag_of(verify_control_totals(spark, out), "finding") == {("agrees",): len(totals)}
 
 
 @pytest.mark.parametrize("job", ["keyed_update"])

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.sources.control_totals import write_with_totals
-from tillwork.sources.database import Source
+from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
-from tillwork.sources.schema import BILLS, LINES, ORDERS
+from tillwork.sources.schema import BILLS, CHANGES, COMMANDS, LINES, ORDERS, STAGED_ROWS, TABLES, Table
+
+_BY_ORDER = (ORDERS, LINES, BILLS)
+_FEEDS = (CHANGES, COMMANDS, STAGED_ROWS)
 
 
 def compact_tables(
@@ -18,6 +21,25 @@ def compact_tables(
     Returns ``control_totals``: the rows, nulls and money that were written.
     """
     db, out = open_run(compact_tables, spark, source, out_dir, options=(file_rows,))
-    # With the other columns in the sort key, the rows of a very large order spread over many files.
-    tables = {table.name: db[table].orderBy("order_id", *table.columns) for table in (ORDERS, LINES, BILLS)}
-    return write_with_totals(out, tables, maxRecordsPerFile=file_rows)
+    return write_with_totals(out, {table.name: _sorted(db, table) for table in _BY_ORDER}, maxRecordsPerFile=file_rows)
+
+
+def consolidate_database(
+    spark: SparkSession, source: Source, out_dir: Location | None = None, file_rows: int = 2_000_000
+) -> DataFrame:
+    """Fold the input and all outputs so far into one folder, which later jobs list instead of them.
+
+    Writes every table as ``compact_tables`` does. The audit log, outcomes, id counters, origins and archived
+    revenue go along, so no command is applied again, no id is drawn again and the rating stays. Feeds are not
+    copied: list the folder that receives them first. Archives and rejected rows stay where they were written.
+    Returns ``control_totals``.
+    """
+    db, out = open_run(consolidate_database, spark, source, out_dir, options=(file_rows,))
+    tables = [table for table in TABLES.values() if table not in _FEEDS and db.has(table)]
+    return write_with_totals(out, {table.name: _sorted(db, table) for table in tables}, maxRecordsPerFile=file_rows)
+
+
+def _sorted(db: Database, table: Table) -> DataFrame:
+    """With all columns in the sort key, the rows of a very large order spread over many files."""
+    leading = ["order_id"] if table in _BY_ORDER else []
+    return db[table].orderBy(*leading, *table.columns)

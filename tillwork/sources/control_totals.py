@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwork.functions.money import AMOUNT
+from tillwork.operators.joins import union_all
 from tillwork.sources.changes import Changes, as_patches, as_whole_tables
 from tillwork.sources.database import Database
 from tillwork.sources.folders import Folder, Rows, built, run_together
@@ -21,6 +22,7 @@ CONTROL_TOTALS = "control_totals"
 
 _SCHEMA = f"table_name string, column_name string, row_count bigint, null_count bigint, amount {AMOUNT}"
 _NOTE = "_totals.json"
+_MONEY = (PRICE, BILL_AMOUNT, AMOUNT)
 
 
 def write_with_totals(out: Folder, tables: Mapping[str, Rows], **options: str | int) -> DataFrame:
@@ -51,6 +53,33 @@ def read_totals(out: Folder) -> DataFrame:
     return out.table(CONTROL_TOTALS).read(_SCHEMA)
 
 
+def recount_totals(out: Folder) -> DataFrame:
+    """The same figures from the files that ``out`` holds now, in one scan of each. A table with none is left out."""
+    stated = read_totals(out)
+
+    def recount(name: str) -> DataFrame:
+        patched = (out / PATCH).table(name)
+        stored = patched if patched.exists() else out.table(name)
+        return _counted(name, out.spark.read.parquet(stored.path)) if stored.names() else stated.limit(0)
+
+    recounts = (partial(recount, name) for (name,) in stated.select("table_name").distinct().collect())
+    return union_all([stated.limit(0), *run_together(out.spark, *recounts)])
+
+
+def _counted(table_name: str, rows: DataFrame) -> DataFrame:
+    figures = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(name)).alias("null_count"),
+            (F.sum(name) if data_type in _MONEY else F.lit(None)).cast(AMOUNT).alias("amount"),
+        )
+        for name, data_type in rows.dtypes
+    )
+    counted = rows.agg(F.array(*figures).alias("figures"))
+    return counted.select(F.lit(table_name).alias("table_name"), F.inline("figures"))
+
+
 def _write(target: Folder, rows: Rows, options: Mapping[str, str | int]) -> None:
     target.publish(lambda path: _save_observed(built(rows), Folder(target.spark, path), **options))
 
@@ -58,7 +87,7 @@ def _write(target: Folder, rows: Rows, options: Mapping[str, str | int]) -> None
 def _save_observed(rows: DataFrame, draft: Folder, **options: str | int) -> None:
     observation = Observation()
     nulls = [F.count_if(F.isnull(name)).alias(f"nulls {name}") for name in rows.columns]
-    money = [name for name, data_type in rows.dtypes if data_type in (PRICE, BILL_AMOUNT)]
+    money = [name for name, data_type in rows.dtypes if data_type in _MONEY]
     sums = [F.sum(name).cast("string").alias(f"sum {name}") for name in money]
     rows.observe(observation, F.count("*").alias("rows"), *nulls, *sums).write.options(**options).parquet(draft.path)
     seen = observation.get
