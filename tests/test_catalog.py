@@ -12,7 +12,7 @@ from tests.tables import NOON, bag_of, bistro, written
 from tillwork import Database
 from tillwork.jobs import with_subqueries
 from tillwork.plans.orders.change_log import apply_change_log
-from tillwork.plans.reports.bucketed import billed_lines, bucketed_line_details
+from tillwork.plans.reports.bucketed import billed_lines, bucketed_line_details, bucketed_order_ledger, order_ledger
 from tillwork.plans.reports.headings import RUSSIAN_HEADINGS
 from tillwork.plans.reports.lasting import install_reports
 from tillwork.plans.reports.on_demand import serve_closing_on_demand
@@ -49,6 +49,25 @@ def test_an_order_with_half_of_all_lines_is_not_left_to_one_task(unbroadcast, tm
     bucketed_line_details(unbroadcast, db, tmp_path, "house_tab", buckets=8)
     lines = billed_lines(unbroadcast, "house_tab")
     assert lines.count() == 40_000 and largest_task_share(lines) < 0.2
+    ledger = bag_of(order_ledger(unbroadcast, "house_tab"), "line_count", "net", "bill_count", "balance")
+    assert ledger == {(20_000, 2_000_000, 1, 1_999_999): 1, (1, 100, 1, 99): 20_000, (0, None, 1, -1): 19_999}
+
+
+def test_the_ledger_sums_and_joins_the_buckets_where_they_lie(spark, tmp_path):
+    session = spark.newSession()
+    # Room for the dishes and cards, but for none of the three large tables.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    ids = session.range(0, 30_000, numPartitions=4)
+    db = bistro(session).replace(
+        guest_orders=ids.selectExpr("id order_id", "1 waiter", "NULL order_date", "2 discount", "'billed' status"),
+        orders_details=ids.selectExpr("id AS order_id", "1 AS meal_id", "1 AS qty"),
+        bills=ids.selectExpr("id bill_id", "if(id % 3 = 0, 0, id) order_id", "90 paid_amount", "NULL date_paid"),
+    )
+    ledger = bucketed_order_ledger(session, db, tmp_path, buckets=6)
+    plan = plan_of(ledger)
+    assert not re.search(r"\) Exchange", plan)
+    assert plan.count("Bucketed: true") == 3 and len(re.findall(r"\) SortMergeJoin", plan)) == 2
+    assert bag_of(ledger, "bill_count", "balance") == {(10_000, -899_910): 1, (1, 0): 20_000, (0, 90): 9_999}
 
 
 def test_sessions_ask_for_different_days_at_once_and_each_reads_one_partition(spark, awkward_dir, tmp_path):

@@ -1,10 +1,13 @@
 """Orders, lines and bills stored in matching buckets, so that joining them shuffles none of the three."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwork.functions.money import AMOUNT, GROSS, line_gross, net_of
 from tillwork.operators.joins import lookup
 from tillwork.plans.loading.catalog import create_tables, default_namespace
+from tillwork.plans.orders.billing import bill_totals
+from tillwork.plans.orders.pricing import with_rate
 from tillwork.plans.staff.directory import employee_names
 from tillwork.sources.database import Database, Source
 from tillwork.sources.folders import Folder, Location
@@ -31,8 +34,7 @@ def billed_lines(spark: SparkSession, namespace: str) -> DataFrame:
     billed = orders.join(bills.where("NOT crowded").groupBy("order_id").agg(first_bill), "order_id")
     joined = lines.where("NOT crowded").join(billed, "order_id")
 
-    # Grouping on an expression, not on the bucket column, has Spark read a crowded order in many tasks.
-    spread_id = F.col("order_id").bitwiseOR(0).alias("order_id")
+    spread_id = _spread_id()
     if crowded := [row.order_id for row in lines.where("crowded").select(spread_id).dropna().distinct().collect()]:
         first_bills = bills.where("crowded").groupBy(spread_id).agg(first_bill)
         billed = materialize(orders.where(is_one_of(crowded)).join(first_bills, "order_id"))
@@ -40,6 +42,58 @@ def billed_lines(spark: SparkSession, namespace: str) -> DataFrame:
     return joined.drop("crowded")
 
 
+def order_ledger(spark: SparkSession, namespace: str) -> DataFrame:
+    """Every order with the sums of its lines and of its bills, from bucketed tables.
+
+    A bucket's lines and bills are summed and joined where they lie. Those of crowded orders, at most two orders
+    per bucket, are summed in many tasks beforehand, and the sums are broadcast.
+    """
+    db = Database.from_catalog(spark, namespace)
+
+    def line_totals(lines: DataFrame) -> DataFrame:
+        priced = lookup(lines, db.meals.select("meal_id", "meal_cost"), "meal_id", "left").groupBy("order_id")
+        return priced.agg(F.count("*").alias("line_count"), F.sum(line_gross()).cast(GROSS).alias("gross"))
+
+    ledger = spark.table(f"{namespace}.{ORDERS.name}")
+    for table, totals_of in ((LINES, line_totals), (BILLS, bill_totals)):
+        rows = spark.table(f"{namespace}.{table.name}").where("order_id IS NOT NULL")
+        crowded = materialize(totals_of(rows.where("crowded").withColumn("order_id", _spread_id())))
+        apart = {name: f"crowded_{name}" for name in crowded.columns[1:]}
+        ledger = (
+            ledger.join(totals_of(rows.where("NOT crowded")), "order_id", "left")
+            .join(F.broadcast(crowded.withColumnsRenamed(apart)), "order_id", "left")
+            .withColumns({name: F.coalesce(name, other) for name, other in apart.items()})
+        )
+    net = net_of(F.col("gross"), F.col("rate"))
+    return with_rate(db, ledger.fillna(0, ["line_count", "bill_count"]), "left").select(
+        "order_id",
+        "waiter",
+        "status",
+        "line_count",
+        "gross",
+        net.alias("net"),
+        "bill_count",
+        "paid_total",
+        (F.zeroifnull(net) - F.zeroifnull("paid_total")).cast(AMOUNT).alias("balance"),
+    )
+
+
+def bucketed_order_ledger(
+    spark: SparkSession,
+    source: Source,
+    out_dir: Location | None = None,
+    namespace: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Set what every order is worth at current prices against what was billed for it, from bucketed tables.
+
+    The tables are stored as by ``bucketed_line_details``, unless ``namespace`` has them already. Returns each
+    order with its lines, gross, net and bills, and the ``balance`` of net less billed, where a null counts as 0.
+    """
+    db, out = open_run(bucketed_order_ledger, spark, source, out_dir)
+    return order_ledger(spark, _install(db, out, namespace, buckets))
+
+
 def bucketed_line_details(
     spark: SparkSession,
     source: Source,
@@ -54,11 +108,7 @@ def bucketed_line_details(
     and only reports. Returns each billed line with its first bill, waiter, card and dish.
     """
     db, out = open_run(bucketed_line_details, spark, source, out_dir)
-    namespace = namespace or default_namespace(out)
-    if not all(spark.catalog.tableExists(f"{namespace}.{table.name}") for table in (ORDERS, LINES, BILLS)):
-        create_bucketed_tables(db, out, namespace, _bucket_count(out, buckets))
-    create_tables(db, out, namespace, (EMPLOYEES, DISCOUNTS, MEALS))
-
+    namespace = _install(db, out, namespace, buckets)
     stored = Database.from_catalog(spark, namespace, db.rules)
     lines = lookup(billed_lines(spark, namespace), employee_names(stored).toDF("waiter", "waiter_name"), "waiter")
     lines = lookup(lines, stored.discounts.withColumnRenamed("discount_id", "discount"), "discount")
@@ -67,6 +117,20 @@ def bucketed_line_details(
     )
 
 
+def _install(db: Database, out: Folder, namespace: str | None, buckets: int | None) -> str:
+    """Enter what the namespace lacks of the bucketed tables and of those that they refer to, and return its name."""
+    namespace = namespace or default_namespace(out)
+    if not all(db.spark.catalog.tableExists(f"{namespace}.{table.name}") for table in (ORDERS, LINES, BILLS)):
+        create_bucketed_tables(db, out, namespace, _bucket_count(out, buckets))
+    create_tables(db, out, namespace, (EMPLOYEES, DISCOUNTS, MEALS))
+    return namespace
+
+
+def _spread_id() -> Column:
+    """Grouping on this expression, not on the bucket column, has Spark read a crowded order in many tasks."""
+    return F.col("order_id").bitwiseOR(0).alias("order_id")
+
+
 def _bucket_count(out: Folder, wanted: int | None) -> int:
     """The count that the first attempt chose, since tables that a later one adds must match those written."""
     if not (out / "_buckets").names():
