@@ -16,8 +16,9 @@ from tillwork.operators.components import lowest_connected
 from tillwork.operators.cooccurrence import shared_baskets
 from tillwork.operators.intervals import disjoint_parts, merge_intervals, uncovered_points
 from tillwork.operators.joins import isolated_lookup, lookup
-from tillwork.operators.mutations import append_rows
+from tillwork.operators.mutations import append_rows, delete_keys
 from tillwork.operators.ordering import OrderedScan, highest, lowest, number_rows, range_ends, total
+from tillwork.operators.pruning import edit_sifted, sifted_by
 from tillwork.operators.ranking import amount_band, with_rank
 from tillwork.operators.sequences import settle
 
@@ -144,6 +145,27 @@ def test_uncontested_and_hopeless_steps_are_settled_without_a_pass(scattered):
     assert sorted(rows_of(granted, "step")) == [(step,) for step in range(3000) if step % 3] and passes == 0
 
 
+def test_separate_tangles_take_one_pass_however_many_ranges_they_fill(frame, random):
+    needs, states, last_steps, expected = [], {}, {}, Counter()
+    for step in range(180):
+        left, taken = (10 * (step % 10) + place for place in random.sample(range(4), 2))
+        needs += [(step, left, left % 2, 0b10, 0), (step, taken, taken % 2, 0b01, 1)]
+        if states.get(left, left % 2) and not states.get(taken, taken % 2):
+            expected.update((step, thing, last_steps.get(thing)) for thing in (left, taken))
+            states |= {left: 0, taken: 1}
+            last_steps |= {left: step, taken: step}
+    met, passes = settle(frame(needs, "step", "thing", "initial", "accepts", "leaves"))
+    assert bag_of(met, "step", "thing", "provider") == expected and passes == 1
+
+
+def test_sifting_loses_no_key_and_an_edit_around_it_loses_no_row(frame):
+    wanted, others = [-(2**63), -65, -1, 0, 63, 64, 2**26, 2**63 - 1], [None, *range(100, 600)]
+    rows, keys = frame(zip(wanted * 2 + others), "key"), frame(zip([*wanted, 0, None]), "key")
+    sifted = bag_of(sifted_by(rows, keys, "key"))
+    assert sifted >= Counter(zip(wanted * 2)) and sifted.total() < 25
+    assert bag_of(edit_sifted(rows, keys, "key", lambda near: delete_keys(near, keys, "key"))) == Counter(zip(others))
+
+
 def test_shared_baskets_equal_counting_every_pair(frame, random):
     baskets = [list(range(-5, 35)), *(random.sample(range(-5, 35), random.randint(0, 6)) for _ in range(200))]
     singles = Counter(item for items in baskets for item in items)

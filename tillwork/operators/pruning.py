@@ -1,5 +1,6 @@
-"""Filters that let a Parquet scan skip the row groups in which a small table has no key."""
+"""Filters that keep a large table's rows out of scans and shuffles where a smaller one has no key for them."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwork.functions.times import to_micros
 
 _RANGES = 16
+_SIEVE_WORDS = 1 << 20
 
 
 def near_values_of(rows: DataFrame, column: str) -> Column:
@@ -23,3 +25,26 @@ def near_values_of(rows: DataFrame, column: str) -> Column:
     ranges = rows.dropna(subset=[column]).groupBy(F.width_bucket(position, lowest, highest, _RANGES)).agg(*ends)
     tests = (f"`{column}` BETWEEN '{low}'::{data_type} AND '{high}'::{data_type}" for _, low, high in ranges.collect())
     return reduce(or_, map(F.expr, tests), F.lit(False))
+
+
+def sifted_by(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """All ``rows`` whose integer ``column`` is among those of ``keys``, and perhaps others, without a shuffle.
+
+    The keys are broadcast as a bitmap of bounded size, in which distant ones can share a bit. So an exact join
+    has to follow, and it gains less as the bitmap fills up.
+    """
+    return _join_bitmap(rows, keys, column, "left_semi")
+
+
+def edit_sifted(rows: DataFrame, keys: DataFrame, column: str, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``edit(rows)`` for an edit that touches only the rows of ``keys``. Most others go around it and its shuffles."""
+    return _join_bitmap(rows, keys, column, "left_anti").unionByName(edit(sifted_by(rows, keys, column)))
+
+
+def _join_bitmap(rows: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
+    key = f"bigint(`{column}`)"
+    # Neighbouring keys share a word, so dense ids take few. The hash parts keys that lie whole bitmaps apart.
+    word = F.expr(f"(shiftright({key}, 6) ^ xxhash64({key} div {64 * _SIEVE_WORDS})) & {_SIEVE_WORDS - 1}")
+    bit = F.expr(f"shiftleft(1L, int({key} & 63))")
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)

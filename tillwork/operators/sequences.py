@@ -1,9 +1,12 @@
 """Which steps of a sequence succeed, when each one needs things to be as the earlier ones left them.
 
 Most steps share their things with no other, or need a state that nothing can have brought about, and two
-aggregates decide those. For the rest, a guess at all verdicts can be checked in parallel, and only the true
-verdicts pass. They are first guessed to succeed. After each check, the steps before the first wrong guess are
-settled and leave, and the guess for the others is improved in one of two ways:
+aggregates decide those. The rest fall into groups that share no thing with each other. Groups that fit into a task
+are replayed side by side in one pass, however many there are.
+
+For a larger group, a guess at all verdicts can be checked in parallel, and only the true verdicts pass. They are
+first guessed to succeed. After each check, the steps before the first wrong guess are settled and leave, and the
+guess for the others is improved in one of two ways:
 
 * Consecutive ranges of steps are replayed side by side, each from the state that the guess gives it. The
   ranges are cut once, and one more of them is right after each pass, so there are no more passes than ranges.
@@ -11,7 +14,7 @@ settled and leave, and the guess for the others is improved in one of two ways:
   chain at once, however many ranges it crosses.
 """
 
-from itertools import count
+from itertools import count, groupby
 from math import ceil
 from typing import NamedTuple
 
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.chains import follow_chains
+from tillwork.operators.components import lowest_connected
 from tillwork.operators.joins import isolated_lookup, lookup, union_all
 from tillwork.operators.ordering import OrderedScan, highest
 from tillwork.operators.tasks import portable
@@ -48,9 +52,51 @@ def settle(needs: DataFrame) -> Settlement:
     """
     columns, sifted = [*needs.columns, "provider"], _sift(needs)
     succeeded, contested = [sifted.where("alone").select(*columns)], sifted.where("NOT alone")
-    ranges = ceil(contested.count() / int(needs.sparkSession.conf.get(RANGE_SIZE_SETTING, "250000")))
-    if not ranges:
-        return Settlement(succeeded[0], 0)
+    total, size = contested.count(), int(needs.sparkSession.conf.get(RANGE_SIZE_SETTING, "250000"))
+    large, passes = {}, 0
+    if total > size:
+        contested = _grouped(contested)
+        # Fewer rows are collected than there are ranges.
+        large = dict(contested.groupBy("group_id").count().where(F.col("count") > size).collect())
+    is_large, in_large = F.col("group_id").isin(list(large)), sum(large.values())
+    if in_large:
+        met, passes = _guess_and_check(contested.where(is_large).select(*columns), ceil(in_large / size))
+        succeeded.append(met)
+    if in_large < total:
+        lot = F.pmod(F.xxhash64("group_id"), F.lit(ceil((total - in_large) / size)))
+        lots = contested.where(~is_large).select(*needs.columns, lot.alias("lot")).groupBy("lot")
+        succeeded.append(lots.applyInArrow(portable(_replay_groups), succeeded[0].schema))
+        passes = max(passes, 1)
+    return Settlement(union_all(succeeded), passes)
+
+
+def _grouped(contested: DataFrame) -> DataFrame:
+    """Give one ``group_id`` to all steps that things tie together. Only steps with several needs make links."""
+    roots = lowest_connected(contested.select(F.xxhash64("thing"), "group_id")).toDF("group_id", "root")
+    rooted = lookup(contested, roots, "group_id", "left")
+    return materialize(rooted.withColumn("group_id", F.coalesce("root", "group_id")).drop("root"))
+
+
+def _replay_groups(needs: pa.Table) -> pa.Table:
+    """The needs of the steps that succeed, with their ``provider``, out of all the needs of some groups."""
+    needs = needs.drop_columns("lot").sort_by("step")
+    step, initial, accepts, leaves = (
+        needs[name].to_numpy().tolist() for name in ("step", "initial", "accepts", "leaves")
+    )
+    thing = needs["thing"].combine_chunks().dictionary_encode().indices.to_numpy().tolist()
+    state, last_step, providers = dict(zip(thing, initial)), {}, {}
+    for number, places in groupby(range(len(step)), step.__getitem__):
+        own = list(places)
+        if all(accepts[need] >> state[thing[need]] & 1 for need in own):
+            for need in own:
+                providers[need] = last_step.get(thing[need])
+                state[thing[need]], last_step[thing[need]] = leaves[need], number
+    met = needs.take(pa.array(list(providers), pa.int64()))
+    return met.append_column("provider", pa.array(list(providers.values()), pa.int64()))
+
+
+def _guess_and_check(contested: DataFrame, ranges: int) -> Settlement:
+    columns, succeeded = contested.columns, []
     ranged = contested.repartitionByRange(ranges, "step", "thing").withColumn("range", F.spark_partition_id())
     guessed = _BY_THING.slice(ranged).withColumns({"guess": F.lit(True), "found": F.col("initial")})
     for attempt in count():
@@ -74,13 +120,18 @@ def _sift(needs: DataFrame) -> DataFrame:
     """Drop the steps that must fail, and mark those that succeed ``alone``, whatever the others do.
 
     A thing keeps its initial state at least until the first step that accepts it, so all before that one fail.
+    A step's ``group_id`` starts as the hash of one of its things. Equal hashes merely make two groups one.
     """
     step = F.col("step")
     uses = needs.groupBy("thing").agg(F.min(F.when(_met("initial"), step)).alias("opener"), F.max(step).alias("last"))
     prospects = (
         isolated_lookup(needs.select("step", "thing"), uses, "thing")
         .groupBy("step")
-        .agg(F.expr("every((step >= opener) <=> true) AS possible"), F.expr("every(opener = last) AS alone"))
+        .agg(
+            F.expr("every((step >= opener) <=> true) AS possible"),
+            F.expr("every(opener = last) AS alone"),
+            F.expr("min(xxhash64(thing)) AS group_id"),
+        )
     )
     possible = isolated_lookup(needs, prospects.where("possible").drop("possible"), "step")
     return materialize(possible.withColumn("provider", F.lit(None).cast("bigint")))

@@ -74,6 +74,9 @@ class KeyedTable:
         versions, given = self._versions(out, before), [name for name in self.key if name in rows.columns]
         if not self.small and versions.inputFiles():
             versions = versions.where(near_values_of(rows, self.key[0]))
+        if not self.small and versions.isEmpty():
+            # Known to be empty, the table takes the joins with it out of the plan, and with them the shuffle of rows.
+            versions = versions.limit(0)
         touched = isolated_lookup(versions, rows.select(*given).distinct(), given, "left_semi")
         return self._latest(touched).drop("version")
 

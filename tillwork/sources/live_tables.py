@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.mutations import append_rows, delete_keys, move_keys
+from tillwork.operators.pruning import edit_sifted
 from tillwork.sources.batch_tables import AppendTable, KeyedTable
 from tillwork.sources.folders import Folder
 from tillwork.sources.schema import BILL_AMOUNT, BILLS, FRAUDS, ID_COUNTERS, LINES, ORDERS, ORIGINS, OUTCOMES, Table
@@ -53,7 +54,8 @@ def _replacing(where: str = "true") -> Callable[[DataFrame, DataFrame], DataFram
 
 def _rehoming(lines: DataFrame, homes: DataFrame) -> DataFrame:
     home = F.max(F.when(F.col("belong"), F.col("order_id")))
-    return move_keys(lines, homes.groupBy("stored_id").agg(home), "order_id")
+    moves = homes.groupBy("stored_id").agg(home).toDF("order_id", "final_id")
+    return edit_sifted(lines, moves, "order_id", lambda rows: move_keys(rows, moves, "order_id"))
 
 
 _OVERLAYS = {

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillwork.operators.joins import isolated_lookup, lookup, union_all
 from tillwork.operators.mutations import move_keys
-from tillwork.operators.pruning import near_values_of
+from tillwork.operators.pruning import near_values_of, sifted_by
 from tillwork.plans.orders.billing import issue_bills
 from tillwork.plans.orders.change_log import near_orders_of
 from tillwork.plans.orders.commands import ALTERING, EDITABLE, ISSUED
 from tillwork.plans.orders.full_replay import orders_with_history
-from tillwork.plans.orders.lifecycle import Replay, named_ids, prepare_commands, replay_commands, stored_state
+from tillwork.plans.orders.lifecycle import named_ids, prepare_commands, replay_commands, stored_state
 from tillwork.sources.batch_tables import AppendTable
 from tillwork.sources.counters import as_key_row, last_drawn_id
 from tillwork.sources.database import Database, Source, open_database
@@ -46,8 +46,11 @@ def live_lifecycle(db: Database, out: Folder) -> LiveJob:
         replay = replay_commands(db, _mark_late(commands, ids), ids)
 
         def bill_and_trace() -> None:
-            priced = db.replace(orders_details=_move_lines(db, out, replay, batch))
-            issued = record_bills(db, out, partial(issue_bills, priced, replay.orders_due()), batch)
+            moves, due = run_together(
+                db.spark, lambda: materialize(replay.line_moves()), lambda: materialize(replay.orders_due())
+            )
+            priced = db.replace(orders_details=_move_lines(db, out, moves, due, batch))
+            issued = record_bills(db, out, partial(issue_bills, priced, due), batch)
             trace = COMMAND_TRACE.append(out, replay.trace(issued), batch)
             refused = trace.where(~F.col("outcome").isin(*ALTERING, *ISSUED)).select("seq", "outcome")
             REFUSED_COMMANDS.append(out, arrived.join(refused, "seq"), batch)
@@ -89,7 +92,9 @@ def _current_state(db: Database, out: Folder, named: DataFrame, batch: int) -> D
 
 
 def _mark_late(commands: DataFrame, ids: DataFrame) -> DataFrame:
-    progress = ids.select("order_id", "last_seq").dropna()
+    progress = ids.where(F.col("last_seq") > commands.agg(F.min("seq")).scalar()).select("order_id", "last_seq")
+    if progress.isEmpty():
+        return commands
     timed = lookup(commands, progress, "order_id", "left")
     # Only renumberings have a target. The other commands travel by their seq, instead of all meeting under null.
     timed = timed.withColumn("target", F.coalesce("new_order_id", "seq"))
@@ -98,16 +103,15 @@ def _mark_late(commands: DataFrame, ids: DataFrame) -> DataFrame:
     return timed.withColumn("late", F.expr(f"late OR ({overtaken}) IS TRUE")).select(*commands.columns)
 
 
-def _move_lines(db: Database, out: Folder, replay: Replay, batch: int) -> DataFrame:
+def _move_lines(db: Database, out: Folder, moves: DataFrame, due: DataFrame, batch: int) -> DataFrame:
     """Note where the batch takes stored lines, and return those that it moves or bills under their new ids."""
-    moves = materialize(replay.line_moves())
-    concerned = materialize(moves.select("order_id").union(replay.orders_due().select("order_id")).distinct())
+    concerned = materialize(moves.select("order_id").union(due.select("order_id")).distinct())
     known = LINE_HOMES.read_keys(out, concerned, batch)
     at_home = concerned.join(known.where("order_id = stored_id"), "order_id", "left_anti")
     homes = union_all([known.where("belong"), at_home.withColumn("stored_id", F.col("order_id"))])
     homes = materialize(homes.select("stored_id", "order_id"))
-    stored = db.lines.withColumnRenamed("order_id", "stored_id")
-    lines = materialize(isolated_lookup(stored.where(near_values_of(homes, "stored_id")), homes, "stored_id"))
+    stored = db.lines.withColumnRenamed("order_id", "stored_id").where(near_values_of(homes, "stored_id"))
+    lines = materialize(isolated_lookup(sifted_by(stored, homes, "stored_id"), homes, "stored_id"))
 
     ends = F.expr("stack(2, order_id, false, final_id, true)").alias("order_id", "belong")
     moved = lines.select("order_id", "stored_id").distinct().join(moves, "order_id")
