@@ -14,7 +14,7 @@ from tillwork.plans.orders.billing import closing, closing_effects
 from tillwork.sources.changes import Change, Changes, patch_option
 from tillwork.sources.control_totals import write_changes_with_totals
 from tillwork.sources.counters import counters_after
-from tillwork.sources.database import Database, Source
+from tillwork.sources.database import Database, Source, empty_table
 from tillwork.sources.folders import Location
 from tillwork.sources.runs import open_run
 from tillwork.sources.schema import BILLS, FRAUDS, ID_COUNTERS, ORDERS, STAGED_ROWS, STORED_TABLES, Table
@@ -125,10 +125,12 @@ def insertions(db: Database, accepted: DataFrame, tables: Sequence[Table]) -> Ch
         new_bills = rows_for(accepted, BILLS).selectExpr(
             "order_id", "row_no AS seq", "received_at AS ts", "current_user() AS actor"
         )
-        insert, close = changes.get(ORDERS, Change()), closing(db, new_bills)
-        effects = closing_effects(db.replace(guest_orders=insert.apply(db.orders)), new_bills)
+        opened, close = changes.get(ORDERS, Change()).apply(empty_table(db.spark, ORDERS)), closing(db, new_bills)
+        # Stored and new orders are joined apart. Where Spark turns to a broadcast after a shuffle, it deals out the
+        # map tasks by number and not by size, so the few large ones of a union would all go to one task.
+        effects = union_all(closing_effects(db.replace(guest_orders=rows), new_bills) for rows in (db.orders, opened))
         changes[FRAUDS] = Change(lambda: new_frauds(db, effects.where(F.col("effect") == "audited")))
-        changes[ORDERS] = Change(keys=close.keys, edit=lambda orders: close.apply(insert.apply(orders)))
+        changes[ORDERS] = Change(close.apply(opened), close.keys, close.edit)
     return changes
 
 
