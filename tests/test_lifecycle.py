@@ -3,6 +3,7 @@
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from tests.interruptions import stopped_at
 from tests.one_by_one import Till, assert_holds
 from tests.tables import BISTRO, NOON, bag_of, command, load_tables, rows_of, save_tables, to_arrow
 from tillwork import Database
+from tillwork.operators.ordering import OrderedScan
 from tillwork.plans.orders.full_replay import trace_order_commands
 from tillwork.plans.reports.orders import close_orders, open_orders
 from tillwork.plans.reports.staff import staff_fraud, staff_rating
@@ -45,6 +47,16 @@ def test_a_freed_id_starts_a_second_order_and_a_brought_id_moves_no_sequence(spa
     assert rows_of(trace) == [result for _, result in expected]
 
 
+def test_only_commands_at_ids_that_change_hands_are_sorted(spark, tmp_path):
+    edits = [command(seq, "update", 7, discount=3) for seq in range(1, 9)]
+    log = [*edits, command(9, "insert", 1, waiter=1), command(10, "delete", 1), command(11, "bill", 1)]
+    source = save_tables(tmp_path / "in", BISTRO | {"order_commands": log})
+    with patch.object(OrderedScan, "slice", autospec=True, side_effect=OrderedScan.slice) as sorts:
+        trace = rows_of(trace_order_commands(spark, source).orderBy("seq"), "outcome", "stored_id", "opened_seq")
+    assert trace == [("applied", 7, None)] * 8 + [("admitted", None, 9), ("deleted", None, 9), ("no_order", None, None)]
+    assert set(rows_of(sorts.call_args.args[1], "named_id")) == {(1,)}
+
+
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
 def test_the_trace_equals_a_replay_one_by_one(spark, awkward_dir, data_root, tmp_path, tables):
     folder = awkward_dir if tables == "awkward" else data_root / "sf0.01"

@@ -1,8 +1,11 @@
 """What all five kinds of command do together, worked out for a whole log or one batch of a stream.
 
-Ids change hands, so the replay follows *orders*, each under its ``identity``. It settles who holds which id
-when, readdresses every command to the order that it reached, and then judges edits and bill requests exactly as
-if no id had ever changed. Only the ids that the commands name take part.
+Ids change hands, so the replay follows *orders*. It settles who holds which id when, readdresses every command to
+the order that it reached, and then judges edits and bill requests exactly as if no id had ever changed. Only the
+ids that the commands name take part.
+
+An order's *identity* is the ``seq`` of the first command that concerns it: its insert or, for a stored order, the
+first one addressed to its id. That one finds the id held, so it opens no other order.
 
 Lines and bills that dangle under an id go to the first order that takes it. Lines then move on with that
 order, while a bill holds it there for good.
@@ -13,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import flag_known, isolated_lookup, lookup, union_all
+from tillwork.operators.joins import lookup, union_all
 from tillwork.operators.ordering import OrderedScan, highest, number_rows
+from tillwork.operators.pruning import sifted_by
 from tillwork.plans.orders.admission import judge_new_orders
 from tillwork.plans.orders.commands import (
     ALTERING,
@@ -30,7 +34,7 @@ from tillwork.plans.orders.commands import (
     with_has_bill,
     with_outcome,
 )
-from tillwork.plans.orders.succession import BILLED, FROZEN, MOVABLE, VACANT, identity, renumbering_steps, settle_steps
+from tillwork.plans.orders.succession import BILLED, FROZEN, MOVABLE, VACANT, renumbering_steps, settle_steps
 from tillwork.sources.database import Database
 from tillwork.sources.folders import run_together
 from tillwork.sources.scratch import materialize
@@ -43,7 +47,7 @@ _BY_NAMED_ID = OrderedScan(["seq", "tenure"], within=["named_id"])
 
 @dataclass(frozen=True)
 class Replay:
-    """The ``judged`` commands and the ``orders`` that they reached, both with an ``identity`` as ``order_id``.
+    """The ``judged`` commands and the ``orders`` that they reached, both with an identity as ``order_id``.
 
     ``succeeded`` holds the steps that put an order at an id, took it away, or changed whether it may move.
     """
@@ -63,12 +67,10 @@ class Replay:
 
     def line_moves(self) -> DataFrame:
         """The ``order_id`` of lines that end elsewhere, and their ``final_id``, which is null if they are deleted."""
-        stored = self.orders.where("order_id.insert_seq IS NULL").selectExpr("order_id.start_id AS to_id", "order_id")
-        arrivals = self.succeeded.dropna(subset=["to_id"]).selectExpr("to_id", "holder AS order_id", "seq")
-        owner = F.min(F.struct("seq", "order_id"))["order_id"]
-        owners = union_all([stored, arrivals]).groupBy("to_id").agg(owner.alias("order_id"))
-        moved = lookup(owners, self.orders.select("order_id", "final_id"), "order_id").where("NOT to_id <=> final_id")
-        return moved.selectExpr("to_id AS order_id", "final_id")
+        stored = self.orders.where("stored").selectExpr("start_id AS to_id", "final_id")
+        finders = self.succeeded.where("first_there").selectExpr("to_id", "holder AS order_id")
+        owners = union_all([stored, lookup(finders, self.orders.select("order_id", "final_id"), "order_id")])
+        return owners.where("NOT to_id <=> final_id").selectExpr("to_id AS order_id", "final_id")
 
     def orders_due(self) -> DataFrame:
         """The requests that get a bill. An order keeps its id, card and lines from then on, so the final ones count."""
@@ -105,19 +107,20 @@ def prepare_commands(db: Database, changes: DataFrame, last_id: int) -> tuple[Da
 
 
 def named_ids(commands: DataFrame) -> DataFrame:
-    """Each ``order_id`` that prepared commands name, and whether one of them could make it change ``hands``."""
+    """Each ``order_id`` that prepared commands name, and whether one of them could make it change ``hands``.
+
+    ``first_seq`` is the first command addressed to it, and null for an id that is only the target of renumberings.
+    """
     op = F.col("op")
-    named = F.explode(F.array("order_id", F.when(op == "rekey", F.col("new_order_id"))))
-    uses = commands.where(op.isin(*KNOWN_OPS)).select(named.alias("order_id"), "op").dropna()
-    return uses.groupBy("order_id").agg(F.bool_or(op.isin("insert", "delete", "rekey")).alias("hands"))
+    named = F.expr("stack(2, order_id, seq, if(op = 'rekey', new_order_id, NULL), NULL)").alias("order_id", "seq")
+    uses = commands.where(op.isin(*KNOWN_OPS)).select(named, "op").dropna(subset=["order_id"])
+    hands = F.bool_or(op.isin("insert", "delete", "rekey"))
+    return uses.groupBy("order_id").agg(hands.alias("hands"), F.min("seq").alias("first_seq"))
 
 
 def stored_state(db: Database, named: DataFrame) -> DataFrame:
     """Add to each of the ``named`` ids whether it ``has_bill`` and is ``held``, and by which stored order."""
-    orders, bills, origins = (
-        isolated_lookup(rows, named.select("order_id"), "order_id", "left_semi")
-        for rows in (db.orders, db.bills, db.origins)
-    )
+    orders, bills, origins = (sifted_by(rows, named, "order_id") for rows in (db.orders, db.bills, db.origins))
     held = orders.join(origins, "order_id", "left").withColumns(
         {"held": F.lit(True), "first_id": F.coalesce("first_id", "order_id")}
     )
@@ -127,17 +130,19 @@ def stored_state(db: Database, named: DataFrame) -> DataFrame:
 
 def replay_commands(db: Database, commands: DataFrame, ids: DataFrame) -> Replay:
     """Run prepared ``commands`` in ``seq`` order from ``ids``, a stored table in the form of ``stored_state``."""
-    placed = lookup(commands, ids.select("order_id", "hands", F.col("has_bill").alias("at_bill")), "order_id", "left")
-    succeeded = materialize(settle_steps(db, _steps(db, placed.where("NOT late")), ids))
-    at_start, timeline = run_together(
+    ids = ids.withColumn("resident", F.when(F.col("held"), F.col("first_seq")))
+    places = ids.select("order_id", "hands", "resident", F.col("has_bill").alias("at_bill"))
+    placed = materialize(lookup(commands, places, "order_id", "left").fillna(False, ["hands"]))
+    succeeded = materialize(settle_steps(db, _steps(db, placed.where("NOT late")), ids.where("hands")))
+    at_start, addressed = run_together(
         db.spark,
-        lambda: materialize(_reached_orders(commands, ids, succeeded)),
-        lambda: _timeline(flag_known(placed, "seq", succeeded.select("seq"), "done"), succeeded),
+        lambda: materialize(_reached_orders(placed, ids, succeeded)),
+        lambda: _readdress(placed.withColumnRenamed("order_id", "named_id"), succeeded),
     )
-    judged = judge_checked(db, _readdress(timeline), standing_of(db, at_start)).withColumn("outcome", _final_outcome())
-    opened = F.when(F.col("done"), identity(F.col("named_id"), F.col("seq")))
+    judged = judge_checked(db, addressed, standing_of(db, at_start)).withColumn("outcome", _final_outcome())
+    opened = F.when(F.col("done"), F.col("seq"))
     reached = F.when(F.col("op") == "insert", opened).when(F.col("op").isin(*KNOWN_OPS), F.col("order_id"))
-    judged = materialize(judged.withColumn("order_id", reached))
+    judged = materialize(judged.withColumn("order_id", reached).drop("valid", "late", "admission", "at_bill", "done"))
 
     audits = with_outcome(judged, *AUDITED).groupBy("order_id").agg(F.count("*").alias("audits"))
     orders = order_state_after(at_start, judged).join(audits, "order_id", "left")
@@ -166,44 +171,45 @@ def _reached_orders(commands: DataFrame, ids: DataFrame, succeeded: DataFrame) -
     No request can have reached an order before it came to a dangling bill, or it would not have moved. So that
     bill may count as the order's from the start.
     """
-    start_id, seq = F.col("order_id"), F.col("seq")
-    stored = ids.where("held").select(
-        identity(start_id).alias("order_id"), *EDITABLE, "has_bill", "first_id", "opened_seq", "audited_count"
+    start_id, seq = F.col("order_id").alias("start_id"), F.col("seq")
+    history = ("has_bill", "first_id", "opened_seq", "audited_count")
+    stored = ids.dropna(subset=["resident"]).select(
+        F.col("resident").alias("order_id"), start_id, *EDITABLE, *history, F.lit(True).alias("stored")
     )
     admitted = commands.where(F.col("op") == "insert").join(succeeded, "seq", "left_semi")
     opened = admitted.select(
-        identity(start_id, seq).alias("order_id"), *EDITABLE, start_id.alias("first_id"), seq.alias("opened_seq")
+        seq.alias("order_id"), start_id, *EDITABLE, F.col("order_id").alias("first_id"), seq.alias("opened_seq")
     )
-    fates = (
-        flag_known(succeeded, "to_id", ids.where("has_bill").select("order_id"), "meets_bill", row_id="seq")
-        .groupBy(F.col("holder").alias("order_id"))
-        .agg(
-            F.max_by("to_id", F.when(F.isnotnull("to_id"), seq)).alias("last_id"),
-            F.bool_or(F.col("vacates") & F.isnull("to_id")).alias("deleted"),
-            F.bool_or("meets_bill").alias("meets_bill"),
-        )
+    fates = succeeded.groupBy(F.col("holder").alias("order_id")).agg(
+        F.max_by("to_id", F.when(F.isnotnull("to_id"), seq)).alias("last_id"),
+        F.bool_or(F.col("vacates") & F.isnull("to_id")).alias("deleted"),
+        F.bool_or("meets_bill").alias("meets_bill"),
     )
     ends = {
-        "final_id": F.expr("if(deleted, NULL, coalesce(last_id, order_id.start_id))"),
+        "final_id": F.expr("if(deleted, NULL, coalesce(last_id, start_id))"),
         "has_bill": F.expr("has_bill IS TRUE OR meets_bill IS TRUE"),
     }
     orders = union_all([stored, opened]).join(fates, "order_id", "left").withColumns(ends)
     return orders.fillna(0, ["audited_count"]).drop("last_id", "deleted", "meets_bill")
 
 
-def _timeline(commands: DataFrame, succeeded: DataFrame) -> DataFrame:
-    """The commands by ``named_id``, among the tenures that begin or end there, sliced for a scan."""
+def _readdress(commands: DataFrame, succeeded: DataFrame) -> DataFrame:
+    """The commands with the order that held their ``named_id`` then, and whether their step was ``done``.
+
+    Only those at an id that may change hands are sorted in among its tenures. One that finds no order travels by
+    its own ``seq``, which is an identity only if the command opens an order.
+    """
+    unsure = commands.where("hands")
     ends = F.expr("stack(2, if(vacates, from_id, NULL), NULL, to_id, holder)").alias("named_id", "holder")
     tenures = succeeded.select("seq", ends).dropna(subset=["named_id"])
     tenures = tenures.select("named_id", "seq", F.struct("seq", "holder").alias("tenure"))
-    return _BY_NAMED_ID.slice(union_all([commands.withColumnRenamed("order_id", "named_id"), tenures]))
-
-
-def _readdress(timeline: DataFrame) -> DataFrame:
-    """The commands with the order that held their id then, or else with the stored one that may have."""
-    holder = F.when(F.isnotnull("latest"), F.col("latest.holder")).otherwise(identity(F.col("named_id")))
+    timeline = _BY_NAMED_ID.slice(union_all([unsure.select("named_id", "seq"), tenures]))
     scanned = _BY_NAMED_ID.before(timeline, latest=highest("tenure"))
-    return scanned.where(F.isnull("tenure")).withColumn("order_id", holder).drop("tenure", "latest")
+    found = scanned.where("tenure IS NULL AND latest IS NOT NULL").select("seq", "latest")
+    informed = unsure.join(found, "seq", "left").join(succeeded.selectExpr("seq", "true AS done"), "seq", "left")
+    informed = informed.withColumn("resident", F.expr("nvl2(latest, latest.holder, resident)")).drop("latest")
+    addressed = union_all([commands.where("NOT hands"), materialize(informed)]).fillna(False, ["done"])
+    return addressed.withColumn("order_id", F.coalesce("resident", "seq")).drop("hands", "resident")
 
 
 def _final_outcome() -> Column:
@@ -213,7 +219,7 @@ def _final_outcome() -> Column:
     return (
         F.when(~op.isin(*KNOWN_OPS), "ignored")
         .when(F.col("late"), "late")
-        .when((op == "insert") & (admission != "wrong_role") & (guarded != "no_order"), "taken")
+        .when((op == "insert") & ~done & (admission != "wrong_role") & (guarded != "no_order"), "taken")
         .when(op == "insert", admission)
         .when(guarded == "no_order", guarded)
         .when(op == "delete", F.when(done, "deleted").otherwise("refused"))

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.chains import follow_chains
@@ -23,45 +23,50 @@ from tillwork.sources.scratch import materialize
 MOVABLE, FROZEN, BILLED, VACANT = range(4)
 
 
-def identity(start_id: Column, insert_seq: Column | None = None) -> Column:
-    """What an order is known by during a replay: the id it starts under and, unless it is stored, its insert.
-
-    The id alone would not do, since one that has been freed can start another order.
-    """
-    return F.struct(start_id.alias("start_id"), F.lit(insert_seq).cast("bigint").alias("insert_seq"))
-
-
 def settle_steps(db: Database, steps: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """The steps that succeed when run in ``seq`` order, each with the ``identity`` of its order as ``holder``.
+    """The steps that succeed when run in ``seq`` order, each with its order as ``holder``.
 
     A step acts on the order at ``from_id`` if that id's state is below ``needs_below``, and leaves the
     id in state ``leaves``. It also needs ``to_id`` to be vacant, and puts the order there in state
     ``arrives``. A new order has no ``from_id``, and a step that moves nothing has no ``to_id``.
+
+    A stored order is known as the ``resident`` of its id, and a new one by the ``seq`` of its first step. The result
+    also says whether a step ``vacates`` its id, is the ``first_there`` at its new one, and ``meets_bill`` there.
     """
     steps = steps.select("seq", "from_id", "needs_below", "leaves", "to_id", "arrives")
     met = settle(materialize(needs_of(db, steps, ids))).succeeded
     # An order was put at an id by the last step that succeeded there, or else it began under that id.
-    departs = F.col("departs")
-    origin = F.struct(F.when(departs, F.col("provider")), identity(F.col("thing"), F.when(~departs, F.col("step"))))
-    ends = (F.max(F.when(side, F.col("thing"))) for side in (departs, ~departs))
-    vacates = F.bool_or(departs & (F.col("leaves") == VACANT))
-    done = met.groupBy("step").agg(F.max_by(origin, departs), *ends, vacates)
-    done = materialize(done.toDF("seq", "origin", "from_id", "to_id", "vacates"))
-    holders = follow_chains(done.select("seq", "origin.*").toDF("node", "parent", "value"), lambda own, above: above)
-    return done.drop("origin").join(holders.toDF("seq", "holder"), "seq")
+    departs, leaves = F.col("departs"), F.col("leaves")
+    done = materialize(
+        met.groupBy(F.col("step").alias("seq")).agg(
+            F.max(F.when(departs, F.col("provider"))).alias("parent"),
+            F.max(F.when(departs, F.col("resident"))).alias("resident"),
+            F.max(F.when(departs, F.col("thing"))).alias("from_id"),
+            F.max(F.when(~departs, F.col("thing"))).alias("to_id"),
+            F.bool_or(departs & (leaves == VACANT)).alias("vacates"),
+            F.bool_or(~departs & F.isnull("provider")).alias("first_there"),
+            F.bool_or(~departs & (leaves == BILLED)).alias("meets_bill"),
+        )
+    )
+    links = done.selectExpr("seq AS node", "parent", "coalesce(resident, seq) AS value")
+    holders = follow_chains(links, lambda own, above: above)
+    return done.drop("parent", "resident").join(holders.toDF("seq", "holder"), "seq")
 
 
 def needs_of(db: Database, steps: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """What each step needs of the id that it ``departs`` from and of the one that it goes to.
 
-    ``ids`` says of each ``order_id`` whether it is ``held``, under which ``status``, and whether it ``has_bill``,
-    which then holds any order that comes there. By default those are the stored orders and their own bills.
+    ``ids`` says of each ``order_id`` whether it is ``held``, by which ``resident`` and under which ``status``, and
+    whether it ``has_bill``, which then holds any order that comes there. By default those are the stored orders,
+    each known by its id, and their own bills.
     """
     origin, target = "true, from_id, shiftleft(1, needs_below) - 1, leaves", f"false, to_id, {1 << VACANT}, arrives"
     ends = F.expr(f"stack(2, {origin}, {target})")
     needs = steps.select(F.col("seq").alias("step"), ends.alias("departs", "thing", "accepts", "leaves"))
-    ids = with_has_bill(db, db.orders).withColumn("held", F.lit(True)) if ids is None else ids
-    states = ids.select(F.col("order_id").alias("thing"), "held", "has_bill", db.rules.is_billed().alias("frozen"))
+    if ids is None:
+        ids = with_has_bill(db, db.orders).withColumns({"held": F.lit(True), "resident": F.col("order_id")})
+    frozen = db.rules.is_billed().alias("frozen")
+    states = ids.select(F.col("order_id").alias("thing"), "held", "resident", "has_bill", frozen)
     if_held = F.when(F.col("has_bill"), BILLED).when(F.col("frozen"), FROZEN).otherwise(MOVABLE)
     leaves = F.when(~F.col("departs") & F.col("has_bill"), BILLED).otherwise(F.col("leaves"))
     return (
@@ -100,7 +105,7 @@ def rekey_orders_in_sequence(
     db, out = open_run(rekey_orders_in_sequence, spark, source, out_dir, options=patch_option(patch))
     succeeded = settle_steps(db, renumbering_steps(db))
     moved = materialize(
-        succeeded.groupBy(F.col("holder.start_id").alias("order_id")).agg(
+        succeeded.groupBy(F.col("holder").alias("order_id")).agg(
             F.max_by("to_id", "seq").alias("final_id"), F.count("*").alias("move_count")
         )
     )
