@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.mutations import delete_keys, move_keys
+from tillwork.operators.pruning import edit_sifted, sifted_by
 from tillwork.plans.orders.audit_log import new_frauds
 from tillwork.plans.orders.billing import bill_totals, issue_bills
 from tillwork.plans.orders.commands import EDITABLE, pending_changes
@@ -71,17 +72,17 @@ def _replay(db: Database, out: Folder, patch: bool) -> DataFrame:
         pending = pending.withColumn("order_id", F.when(F.col("op") != "insert", F.col("order_id")))
     commands, last_id = prepare_commands(db, pending, last_drawn_id(db, ORDERS))
     replay = replay_commands(db, commands, materialize(stored_state(db, materialize(named_ids(commands)))))
-    changed, moves = run_together(
-        db.spark, lambda: materialize(replay.changed_ids()), lambda: materialize(replay.line_moves())
-    )
+    effects = replay.changed_ids(), replay.line_moves(), replay.orders_due()
+    changed, moves, due = run_together(db.spark, *(partial(materialize, rows) for rows in effects))
     ids, held = changed.select("order_id"), changed.where("held")
     vacate, move = partial(delete_keys, keys=ids, key="order_id"), partial(move_keys, moves=moves, key="order_id")
-    bills = materialize(issue_bills(db.replace(orders_details=move(db.lines)), replay.orders_due()))
+    billable = sifted_by(db.lines, moves.select("order_id").union(due.select("order_id")), "order_id")
+    bills = materialize(issue_bills(db.replace(orders_details=move(billable)), due))
     has_history = F.expr("first_id != order_id OR opened_seq IS NOT NULL OR audited_count > 0")
     changes = {
         ORDERS: Change(held, ids, vacate),
         ORIGINS: Change(held.where(has_history), ids, vacate),
-        LINES: Change(keys=moves.select("order_id"), edit=move),
+        LINES: Change(keys=moves.select("order_id"), edit=lambda lines: edit_sifted(lines, moves, "order_id", move)),
         BILLS: Change(bills),
         FRAUDS: Change(lambda: new_frauds(db, replay.attempts())),
     }
